@@ -43,7 +43,7 @@ def _export_sheets(cleaned: DataFrame, columns: DataFrame, folder: str) -> None:
     write_files(lines.repartition("name").sortWithinPartitions("name", "row_no"), folder)
 
 
-def clean_workbooks(spark: SparkSession, source: str, output: str | None, feed: str) -> DataFrame:
+def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed: str) -> DataFrame:
     """Clean one feed's workbooks into the file folder ``<feed>_csv`` and the table ``<feed>_clean``.
 
     A file keeps every column that has data. The table has the feed's expected columns.
@@ -61,12 +61,12 @@ def clean_workbooks(spark: SparkSession, source: str, output: str | None, feed:
 
 def clean_sales_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the box-office workbooks into CSV files with tidy headers and text."""
-    return clean_workbooks(spark, source, output, SALES_FEED.name)
+    return _clean_workbooks(spark, source, output, SALES_FEED.name)
 
 
 def clean_expert_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the critic-review workbooks into CSV files with tidy headers and text."""
-    return clean_workbooks(spark, source, output, CRITIC_FEED.name)
+    return _clean_workbooks(spark, source, output, CRITIC_FEED.name)
 
 
 def _all_sheet_rows(spark: SparkSession, source: str, output: str | None) -> DataFrame:

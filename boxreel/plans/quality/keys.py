@@ -63,7 +63,7 @@ def check_not_null(spark: SparkSession, staging: str, output: str | None = None)
         return size.unionByName(report.read(f"{feed.table}_offenders").selectExpr("column_name", "rule", "1L AS n"))
 
     rules = {"row_count": "any", "null_rows": "null", "blank_rows": "blank", "unreadable_rows": "unreadable"}
-    counts = (F.expr(f"sum(IF(rule = '{rule}', n_rows, 0)) AS {name}") for name, rule in rules.items())
+    counts = (F.expr(f"sum(IF(rule = '{rule}', n, 0)) AS {name}") for name, rule in rules.items())
     summary = per_table({feed.table: tallies(feed) for feed in FEEDS}).groupBy("table_name", "column_name").agg(*counts)
     return derive(summary, passed="null_rows + blank_rows + unreadable_rows = 0")
 
