@@ -11,8 +11,11 @@ from boxreel.functions.sql import derive
 
 # Smaller probabilities are reported as zero.
 SMALLEST_P = 1e-300
+# From here on the beta function's argument is too close to 1, and Bartlett's chi-squared limit is better.
+_VERY_MANY = 10_000_000
 
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 _ERF = "org.apache.commons.math3.special.Erf"
 
 
@@ -27,9 +30,10 @@ def floored(p: str) -> str:
 
 def f_tail(f: str, df_model: str, df_resid: str) -> str:
     """Upper tail of the F distribution; null without residual degrees of freedom."""
-    x = f"({df_resid}) / (({df_resid}) + ({df_model}) * ({f}))"
-    tail = _call(_BETA, "regularizedBeta", x, f"({df_resid}) / 2", f"({df_model}) / 2")
-    return f"IF(({f}) >= 0 AND ({df_resid}) > 0, {floored(tail)}, NULL)"
+    k, df = f"({df_model})", f"({df_resid})"
+    exact = _call(_BETA, "regularizedBeta", f"{df} / ({df} + {k} * ({f}))", f"{df} / 2", f"{k} / 2")
+    limit = _call(_GAMMA, "regularizedGammaQ", f"{k} / 2", f"({df} / 2 + ({k} - 2) / 4) * log1p({k} * ({f}) / {df})")
+    return f"IF(({f}) >= 0 AND {df} > 0, {floored(f'IF({df} < {_VERY_MANY}, {exact}, {limit})')}, NULL)"
 
 
 def t_two_sided(t: str, df: str) -> str:

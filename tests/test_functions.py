@@ -104,14 +104,16 @@ def test_tails_at_their_limits(spark):
         t_two_sided("60D", "100000"),
         t_two_sided("double(NULL)", "5"),
         f_tail("3D", "2", "10"),
+        f_tail("300D", "2", "20000000"),
         correlation_p("-1D", "1"),
         correlation_p("1D", "0"),
     ]
-    assert list(spark.range(1).selectExpr(*limits).first()) == pytest.approx([0.05, 1, 0, None, 1.6**-5, 0, None], rel=1e-6)
+    expected = [None if p is None else pytest.approx(p, rel=1e-6, abs=0) for p in (0.05, 1, 0, None, 1.6**-5, 1.00003**-1e7, 0, None)]
+    assert list(spark.range(1).selectExpr(*limits).first()) == expected
 
 
 def test_t_critical_values(spark):
     sizes = [1, 2, 3, 5, 30, 1000, 1001]
     rows = with_t_critical(small_table(spark, zip([*sizes, 0, None]), "df bigint"), "df", 0.95)
     got = [row[0] for row in rows.select(F.col("t_critical")).collect()]
-    assert got == pytest.approx([*map(brute_force.t_critical, sizes), None, None], rel=1e-9)
+    assert got == [*(pytest.approx(brute_force.t_critical(df), rel=1e-9) for df in sizes), None, None]

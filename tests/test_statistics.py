@@ -125,7 +125,7 @@ def test_pooled_moments_equal_those_of_all_rows(spark):
     rows = groups(spark, a=[(1e12 + x, 0.1, y) for x, y in zip(X, Y)], b=[(1e12 - 3, 0.1, 8)], none=[(None, 0.1, 1)])
     pooled = Moments.of(rows, ["x", "z", "y"], ["name"]).pooled([])
     got = rows_of(pooled.table.selectExpr("n", pooled.r("x", "y"), pooled.r("z", "y")))[0]
-    assert got == pytest.approx((9, np.corrcoef([*X, -3], [*Y, 8])[0, 1], None), rel=1e-4)
+    assert got == (9, pytest.approx(np.corrcoef([*X, -3], [*Y, 8])[0, 1], rel=1e-4), None)
 
 
 def test_trend_needs_two_different_x(spark):
