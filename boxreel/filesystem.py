@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,16 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The names inside this folder that match a glob."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
         """The last entry in name order that matches a glob inside this folder, if any."""
-        found = self._fs.globStatus(self._new_path(f"{escape_glob(str(self))}/{pattern}"))
+        found = self._matching(pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
     def signature(self) -> str:
@@ -60,6 +68,9 @@ class Location:
             self._fs.delete(partial, False)
             raise FileExistsError(str(self))
 
+    def _matching(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._new_path(f"{escape_glob(str(self))}/{pattern}")) or []
+
 
 class NewFolder(Location):
     """A folder made under a fresh random name. Only such folders are ever removed."""

@@ -10,16 +10,15 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.sql import quoted
-from boxreel.operators.correlation import pearson_and_spearman, stack_pairs
-from boxreel.operators.joins import union_all
+from boxreel.operators.correlation import spearman
 from boxreel.operators.profiling import numeric_cells
 from boxreel.operators.wide import matrices, pairwise_moments
-from boxreel.runtime import small_table
 
 _QUANTILES = 256
 # Each edge is a bin of its own, which keeps heavy ties apart, and so is each gap around the edges.
@@ -47,18 +46,9 @@ def _count_bins(edges: list[np.ndarray], batches: Iterator[pa.RecordBatch]) -> I
         slots = _bins(edges, matrix) + np.arange(k) * (_BINS + 1)
         for partner, chosen in enumerate([*np.isnan(matrix).T, slice(None)]):
             np.add.at(counts[partner], slots[chosen].ravel(), 1)
-    (filled,) = counts.ravel().nonzero()
-    yield pa.record_batch({"slot": filled, "n": counts.ravel()[filled]})
-
-
-def _bin_counts(rows: DataFrame, edges: list[np.ndarray]) -> np.ndarray:
-    """The summed counts, indexed by partner, column and bin; their size depends on neither rows nor tasks."""
-    k = len(edges)
-    parts = rows.mapInArrow(partial(_count_bins, edges), "slot bigint, n bigint")
-    totals = parts.groupBy("slot").agg(F.expr("sum(n) AS n")).toArrow()
-    counts = np.zeros((k + 1) * k * (_BINS + 1))
-    counts[totals["slot"].to_numpy()] = totals["n"].to_numpy()
-    return counts.reshape(k + 1, k, _BINS + 1)[:, :, :_BINS]
+    counts = counts.reshape(k + 1, k, _BINS + 1)[:, :, :_BINS]
+    partner, column, bin_ = counts.nonzero()
+    yield pa.record_batch({"column": column, "partner": partner, "bin": bin_, "n": counts[partner, column, bin_]})
 
 
 def _mid_ranks(counts: np.ndarray) -> np.ndarray:
@@ -66,7 +56,7 @@ def _mid_ranks(counts: np.ndarray) -> np.ndarray:
 
 
 def _widest_angles(shared: np.ndarray, stand_in: np.ndarray) -> np.ndarray:
-    """Per column, how far its bin ranks can lie from its true ranks on the rows counted in ``shared``."""
+    """How far the bin ranks can lie from the true ranks on the rows counted in each line of ``shared``."""
     true = _mid_ranks(shared)
     centred = stand_in - (shared * stand_in).sum(-1, keepdims=True) / np.maximum(shared.sum(-1, keepdims=True), 1)
     # Between edges, the worst case is that all values differ.
@@ -77,25 +67,38 @@ def _widest_angles(shared: np.ndarray, stand_in: np.ndarray) -> np.ndarray:
     return np.where(true_length > 0, np.arccos(np.clip(cosine, -1, 1)), -np.inf)
 
 
-def _bin_ranks(edges: list[np.ndarray], stand_in: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    ranks = np.pad(stand_in, ((0, 0), (0, 1)), constant_values=np.nan)
+def _judge_column(k: int, bins: pd.DataFrame) -> pd.DataFrame:
+    """One column's bin ranks, and their widest angle for each partner. It has at most k + 1 rows per bin."""
+    counts = np.zeros((k + 1, _BINS))
+    counts[bins["partner"], bins["bin"]] = bins["n"]
+    stand_in = _mid_ranks(counts[k])
+    angles = _widest_angles(counts[k] - counts[:k], stand_in)
+    return pd.DataFrame({"column": [bins["column"].iloc[0]], "ranks": [stand_in], "angles": [angles]})
+
+
+def _bin_ranks(edges: list[np.ndarray], ranks: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return ranks[np.arange(len(edges)), _bins(edges, matrix)]
 
 
 def approx_spearman(rows: DataFrame, columns: Sequence[str], max_error: float) -> DataFrame:
     """(col_x, col_y, n, rho) for each pair of different columns, on the rows that have both."""
-    rows = rows.select(*map(quoted, columns))
+    rows, k = rows.select(*map(quoted, columns)), len(columns)
     edges = _edges(rows, columns)
-    counts = _bin_counts(rows, edges)
-    stand_in = _mid_ranks(counts[-1])
-    angles = np.array([_widest_angles(counts[-1] - lacking, stand_in) for lacking in counts[:-1]])
-    doubtful = [(columns[i], columns[j]) for i, j in zip(*np.nonzero(np.triu(angles + angles.T > max_error, 1)))]
-
-    moments = pairwise_moments(rows, columns, partial(_bin_ranks, edges, stand_in))
+    judged = (
+        rows.mapInArrow(partial(_count_bins, edges), "column bigint, partner bigint, bin bigint, n bigint")
+        .groupBy("column", "partner", "bin")
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy("column")
+        .applyInPandas(lambda bins: _judge_column(k, bins), "column bigint, ranks array<double>, angles array<double>")
+    )
+    ranks, angles = np.full((k, _BINS + 1), np.nan), np.zeros((k, k))
+    for found in judged.collect():
+        ranks[found.column, :_BINS], angles[found.column] = found.ranks, found.angles
+
+    moments = pairwise_moments(rows, columns, partial(_bin_ranks, edges, ranks))
     cells = moments.table.where("col_x != col_y").selectExpr("col_x", "col_y", "n", f"{moments.r('x', 'y')} AS rho")
+    doubtful = [(columns[i], columns[j]) for i, j in zip(*np.nonzero(np.triu(angles + angles.T > max_error, 1)))]
     if not doubtful:
         return cells
-    pair = ["col_x", "col_y"]
-    exact = pearson_and_spearman(stack_pairs(rows, doubtful), pair).selectExpr(*pair, "n", "spearman_r AS rho")
-    sure = cells.join(small_table(rows.sparkSession, doubtful, "col_x string, col_y string"), pair, "anti")
-    return union_all([sure, exact])
+    corrected = cells.join(spearman(rows, doubtful), ["col_x", "col_y"], "left")
+    return corrected.selectExpr("col_x", "col_y", "n", "coalesce(spearman_r, rho) AS rho")

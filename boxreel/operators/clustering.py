@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import quoted
-from boxreel.operators.profiling import numeric_cells
+from boxreel.functions.sql import is_finite, quoted
 from boxreel.operators.wide import matrices
 from boxreel.runtime import materialize, small_table
 
@@ -56,23 +57,38 @@ def _group(points: DataFrame, centres: np.ndarray, scale: np.ndarray) -> _Groupi
     return _Grouping(sizes, totals[:, :-2] / np.maximum(sizes, 1)[:, None], totals[:, -1].sum(), np.array(slots[0][2][1:]))
 
 
-def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0, max_passes: int = 300) -> DataFrame:
+def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Up to ``k`` different rows at random. Only if copies crowd the draw are they removed first."""
+    rows = points.select(F.array("*").alias("point"))
+    for candidates in (rows, rows.distinct()):
+        drawn = candidates.orderBy(F.xxhash64("point", F.lit(seed))).take(10 * k)
+        different = list(dict.fromkeys(tuple(row.point) for row in drawn))
+        if len(different) >= k:
+            break
+    return np.array(different[:k], dtype=float)
+
+
+def _scales(points: DataFrame) -> np.ndarray:
+    """One over each column's standard deviation, and zero for a constant."""
+    summary = Summarizer.metrics("std", "min", "max").summary(array_to_vector(F.array("*")))
+    deviation, least, greatest = (vector.toArray() for vector in points.select(summary).first()[0])
+    return np.divide(1, deviation, out=np.zeros_like(deviation), where=least < greatest)
+
+
+def cluster_profiles(
+    rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0, max_passes: int = 300
+) -> DataFrame:
     """Cluster the complete rows, and give each cluster's size and its mean in every column.
 
     Clusters are numbered from 1 by falling size. There are none with fewer than ``k`` different rows.
     """
-    spark, names = rows.sparkSession, ", ".join(map(quoted, columns))
-    complete = f"forall(array({names}), value -> abs(value) < double('inf'))"
-    points = materialize(rows.where(complete).select(*map(quoted, columns)))
-    different = points.selectExpr(f"array({names}) AS point").distinct()
-    seeds = different.orderBy(F.expr(f"xxhash64(point, {int(seed)})")).take(k)
-    if len(seeds) < k:
+    spark, names = rows.sparkSession, [quoted(column) for column in columns]
+    points = materialize(rows.select(names).where(f"forall(array({', '.join(names)}), x -> {is_finite('x')})"))
+    centres = _first_centres(points, k, seed)
+    if len(centres) < k:
         return small_table(spark, [], _SCHEMA)
-    inverse_deviation = F.expr("IF(min(value) = max(value), 0D, try_divide(1D, stddev_pop(value)))")
-    scales = dict(numeric_cells(points, columns).groupBy("column_name").agg(inverse_deviation).collect())
-    scale = np.array([scales[column] for column in columns])
 
-    centres, candidate, own_cost = np.array([row.point for row in seeds], dtype=float), None, np.inf
+    scale, candidate, own_cost = _scales(points), None, np.inf
     for _ in range(max_passes):
         grouping = _group(points, centres, scale)
         if grouping.cost >= _SETTLED * own_cost:

@@ -1,31 +1,41 @@
 """Pearson and Spearman correlations, as tests and as matrices in long form."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.probability import correlation_p
-from boxreel.functions.sql import derive, finite, literal, quoted
+from boxreel.functions.sql import derive, is_finite, literal, quoted
 from boxreel.operators.joins import KeySpread, join_skewed
 from boxreel.operators.moments import Moments, correlation
 from boxreel.operators.ordering import running_totals
 from boxreel.runtime import is_small, materialize, small_table
 
+Pairs = Sequence[tuple[str, str]]
 
-def stack_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """One (col_x, col_y, x, y) point per row and pair of columns; non-finite values are null.
 
-    Without ``by``, each pair also gets an empty point, so that it is reported even for no rows.
-    """
-    points = (
-        f"{literal(a)}, {literal(b)}, {finite(quoted(a))}, {finite(quoted(b))}" for a, b in pairs
-    )
-    stacked = rows.selectExpr(*map(quoted, by), f"stack({len(pairs)}, {', '.join(points)}) AS (col_x, col_y, x, y)")
-    if by:
-        return stacked
-    return stacked.unionByName(small_table(rows.sparkSession, pairs, "col_x string, col_y string"), True)
+def _points(rows: DataFrame, pairs: Pairs, by: Sequence[str]) -> DataFrame:
+    """One (pair, x, y) per row and pair of columns, the pair known by its place in ``pairs``."""
+    xs, ys = (f"array({', '.join(f'double({quoted(name)})' for name in names)})" for names in zip(*pairs))
+    points = rows.selectExpr(*map(quoted, by), f"{xs} AS xs", f"{ys} AS ys").selectExpr("*", "posexplode(xs) AS (pair, x)")
+    return points.selectExpr(*map(quoted, by), "pair", "x", "ys[pair] AS y")
+
+
+def _labelled(results: DataFrame, pairs: Pairs) -> DataFrame:
+    col_x, col_y = (f"array({', '.join(map(literal, names))})[pair]" for names in zip(*pairs))
+    return derive(results, col_x=col_x, col_y=col_y).drop("pair")
+
+
+def pair_moments(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> Moments:
+    """Moments of ``x`` and ``y`` per group and pair (col_x, col_y), each on the rows that have both."""
+    points = _points(rows, pairs, by)
+    if not by:
+        every_pair = small_table(rows.sparkSession, zip(range(len(pairs))), "pair int")
+        points = points.unionByName(every_pair, allowMissingColumns=True)
+    table = _labelled(Moments.of(points, ["x", "y"], [*by, "pair"]).table, pairs)
+    return Moments(table, ("x", "y"), (*by, "col_x", "col_y"))
 
 
 def pearson_test(moments: Moments, x: str = "x", y: str = "y") -> DataFrame:
@@ -35,42 +45,43 @@ def pearson_test(moments: Moments, x: str = "x", y: str = "y") -> DataFrame:
     return tested.selectExpr(*map(quoted, moments.by), "n", "r", p)
 
 
-def _centred_ranks(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each distinct value's average rank on its axis, less the mean rank."""
-    values = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(
-        *map(quoted, by), "stack(2, 'x', x, 'y', y) AS (axis, value)"
-    )
-    counts = values.groupBy(*by, "axis", "value").agg(F.expr("count(*) AS n"))
-    totals = running_totals(counts, ["value"], [*by, "axis"])
-    return materialize(totals.selectExpr(*map(quoted, by), "axis", "value", "before + (n - total) / 2 AS rank"))
-
+def spearman(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
+    """``spearman_r`` for each group and pair (col_x, col_y) that has complete rows.
 
-def pearson_and_spearman(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of ``stack_pairs`` points: ``n``, ``pearson_r`` and ``spearman_r``.
-
-    Ranks are exact, taken among the group's complete points, and ties share their average.
-    Only distinct values are sorted, so heavy ties make the work smaller.
+    Ranks are exact, taken among those rows, and ties share their average. Equal points are
+    counted first and only distinct values are sorted, so heavy ties make the work smaller.
     """
-    ranks = _centred_ranks(points, by)
-    ranked = points
-    for axis in "xy":
-        key = [*by, axis]
-        lookup = ranks.where(f"axis = '{axis}'").selectExpr(*map(quoted, by), f"value AS {axis}", f"rank AS rank_{axis}")
-        ranked = join_skewed(ranked, lookup, key, "left", None if is_small(lookup) else KeySpread.measure(points, key))
-    sums = {f"ranks_{a}{b}": f"sum(IF(x + y IS NULL, NULL, rank_{a} * rank_{b}))" for a, b in ("xy", "xx", "yy")}
-    moments = Moments.of(ranked, ["x", "y"], by, **sums)
-    return moments.table.selectExpr(
-        *map(quoted, by), "n", f"{moments.r('x', 'y')} AS pearson_r", f"{correlation(*sums)} AS spearman_r"
-    )
-
+    group = [*by, "pair"]
+    complete = _points(rows, pairs, by).where(f"{is_finite('x')} AND {is_finite('y')}")
+    points = materialize(complete.groupBy(*group, "x", "y").agg(F.expr("count(*) AS n")))
+    values = points.selectExpr(*map(quoted, group), "n", "posexplode(array(x, y)) AS (axis, value)")
+    counts = values.groupBy(*group, "axis", "value").agg(F.expr("sum(n) AS n"))
+    # Ranks less their mean, so that sums of their products are already centred.
+    ranks = derive(running_totals(counts, ["value"], [*group, "axis"]), rank="before + (n - total) / 2")
+    ranks = materialize(ranks.select(*group, "axis", "value", "rank"))
 
-def matrix_cells(moments: Moments, labels: Mapping[str, str] | None = None) -> DataFrame:
-    """Every ordered pair of the moments' columns as (col_x, col_y, n, r).
-
-    ``labels`` may give SQL for a column's label, where that differs between groups.
-    """
-    label = {column: literal(column) for column in moments.columns} | dict(labels or {})
-    cells = [f"{label[a]}, {label[b]}, n, {moments.r(a, b)}" for a, b in product(moments.columns, repeat=2)]
+    ranked = points
+    for axis, name in enumerate("xy"):
+        lookup = ranks.where(f"axis = {axis}").drop("axis").withColumnsRenamed({"value": name, "rank": f"rank_{name}"})
+        spread = None if is_small(lookup) else KeySpread.measure(points, [*group, name])
+        ranked = join_skewed(ranked, lookup, [*group, name], spread=spread)
+    sums = (f"sum(n * rank_{a} * rank_{b})" for a, b in ("xy", "xx", "yy"))
+    return _labelled(ranked.groupBy(*group).agg(F.expr(f"{correlation(*sums)} AS spearman_r")), pairs)
+
+
+def pearson_and_spearman(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and pair (col_x, col_y): ``n``, ``pearson_r`` and ``spearman_r`` on its complete rows."""
+    moments = pair_moments(rows, pairs, by)
+    ranked = spearman(rows, [(x, y) for x, y in pairs if x != y], by)
+    both = derive(moments.table.join(ranked, list(moments.by), "left"), pearson_r=moments.r("x", "y"))
+    # Against itself, a column needs no ranks to correlate perfectly or not at all.
+    both = derive(both, spearman_r="IF(col_x = col_y, pearson_r, spearman_r)")
+    return both.select(*moments.by, "n", "pearson_r", "spearman_r")
+
+
+def matrix_cells(moments: Moments) -> DataFrame:
+    """Every ordered pair of the moments' columns as (col_x, col_y, n, r)."""
+    cells = [f"{literal(a)}, {literal(b)}, n, {moments.r(a, b)}" for a, b in product(moments.columns, repeat=2)]
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (col_x, col_y, n, r)"
     return moments.table.selectExpr(*map(quoted, moments.by), stacked)
 
@@ -82,8 +93,6 @@ def matrix_grid(moments: Moments) -> DataFrame:
     return moments.table.selectExpr(*map(quoted, moments.by), f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
 
 
-def rank_variables(correlations: DataFrame, strength: str, name: str, count: int) -> DataFrame:
-    """Add ``rank`` to the rows of ``count`` variables: strongest first, nulls last, ties by name."""
-    order = f"{strength} DESC NULLS LAST, {quoted(name)}"
-    strongest = correlations.orderBy(F.expr(strength).desc_nulls_last(), name).limit(count)
-    return strongest.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS rank")
+def rank_variables(correlations: DataFrame, strength: str, name: str) -> DataFrame:
+    """Add ``rank``: strongest first, nulls last, ties by name. The input has one row per column of a table."""
+    return derive(correlations, rank=f"row_number() OVER (ORDER BY {strength} DESC NULLS LAST, {quoted(name)})")

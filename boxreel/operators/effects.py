@@ -46,11 +46,14 @@ def two_way_effects(
     item: str,
     rater: str,
     score: str,
-    item_penalty: float = 1.0,
-    rater_penalty: float = 1.0,
+    penalty: float = 1.0,
     tolerance: float = 1e-6,
+    steps: int | None = None,
 ) -> Effects:
-    """Fit ``score = mean + item effect + rater effect``; no effect is off by more than ``tolerance``."""
+    """Fit ``score = mean + item effect + rater effect``; no effect is off by more than ``tolerance``.
+
+    Where close is enough, as for predictions, ``steps`` ends the search after that many steps.
+    """
     named = scores.selectExpr(f"{quoted(item)} AS item", f"{quoted(rater)} AS rater", f"double({quoted(score)}) AS score")
     sums = named.dropna().groupBy("item", "rater").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total"))
     table, overall = materialize_and_measure(sums, mean="sum(total) / sum(n)")
@@ -60,18 +63,18 @@ def two_way_effects(
         return rows.groupBy("item").agg(
             F.expr("sum(n) AS n"),
             F.expr("sum(total) / sum(n) AS raw_mean"),
-            F.expr(f"sum({amount}) / (sum(n) + {item_penalty!r}D) AS effect"),
+            F.expr(f"sum({amount}) / (sum(n) + {penalty!r}D) AS effect"),
         )
 
     def per_rater(items: DataFrame, amount: str) -> DataFrame:
         rows = cells.joined(items.select("item", "effect"), "item")
         return rows.groupBy("rater").agg(F.expr("sum(n) AS n"), F.expr(f"sum({amount}) AS amount"))
 
-    diagonal = f"(n + {rater_penalty!r}D)"
+    diagonal = f"(n + {penalty!r}D)"
     start = per_rater(per_item(table, centred), f"{centred} - n * effect")
     state = start.selectExpr("rater", "n", "0D AS effect", "amount AS residual", "0D AS direction", "0D AS change")
     step, previous_energy = None, None
-    for _ in range(_MAX_STEPS):
+    for taken in range(1, _MAX_STEPS + 1):
         state = derive(state, guess=f"residual / {diagonal}")
         absorbed = per_rater(per_item(cells.joined(state.select("rater", "guess"), "rater"), "n * guess"), "n * effect")
         state, sums = materialize_and_measure(
@@ -81,13 +84,15 @@ def two_way_effects(
             worst="max(abs(residual))",
         )
         # The penalty makes the system diagonally dominant, so the residual bounds the error.
-        if (sums["worst"] or 0) <= tolerance * min(item_penalty, rater_penalty):
+        if (sums["worst"] or 0) <= tolerance * penalty:
             break
         carry = sums["energy"] / previous_energy if step else 0.0
         step = sums["energy"] / (sums["curvature"] - (carry * sums["energy"] / step if step else 0.0))
         previous_energy = sums["energy"]
         state = derive(state, direction=f"guess + {carry!r}D * direction", change=f"image + {carry!r}D * change")
         state = derive(state, effect=f"effect + {step!r}D * direction", residual=f"residual - {step!r}D * change")
+        if taken == steps:
+            break
     else:
         raise RuntimeError(f"The effects did not settle in {_MAX_STEPS} steps.")
 

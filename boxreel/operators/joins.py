@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.sql import quoted
-from boxreel.runtime import is_small
+from boxreel.runtime import is_small, materialize_and_measure, shuffle_partitions
 
 _SLOTS_PER_PARTITION = 16
 
@@ -27,7 +27,7 @@ class KeySpread:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], weight: str = "1") -> "KeySpread":
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         even = cls(partitions * _SLOTS_PER_PARTITION, {})
         slot = F.expr(even._slot(key)).alias("slot")
         loads = rows.groupBy(slot).agg(F.expr(f"sum(double({weight}))")).collect()
@@ -78,6 +78,13 @@ def narrowed_to(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Data
     return rows.join(keys, list(key), "semi") if not is_small(rows) and is_small(keys) else rows
 
 
+def materialize_with_span(changes: DataFrame, day: str) -> tuple[DataFrame, str]:
+    """``materialize``, and a filter for the span of their dates, with which scans can skip whole files."""
+    number = f"unix_date({quoted(day)})"
+    changes, span = materialize_and_measure(changes, first=f"nvl(min({number}), 1)", last=f"nvl(max({number}), 0)")
+    return changes, f"{quoted(day)} BETWEEN date_from_unix_date({span['first']}) AND date_from_unix_date({span['last']})"
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to each row its group's columns from ``summary``, which has one row per group."""
     if by:

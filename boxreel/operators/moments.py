@@ -59,6 +59,21 @@ class Moments:
         ]
         return replace(shape, table=masked.groupBy(*by).agg(*map(F.expr, formulas)))
 
+    @classmethod
+    def weighted(cls, rows: DataFrame, columns: Sequence[str], weight: str, by: Sequence[str]) -> "Moments":
+        """Moments of complete rows that each count ``weight`` times.
+
+        These are plain sums, so the columns must already lie around zero.
+        """
+        shape, n = cls(rows, tuple(columns), tuple(by)), f"sum({weight})"
+        total = {column: f"sum({weight} * {quoted(column)})" for column in columns}
+        formulas = [f"{n} AS n", *(f"try_divide({total[c]}, {n}) AS {shape.mean(c)}" for c in columns)]
+        for a, b in shape.pairs:
+            raw = f"sum({weight} * {quoted(a)} * {quoted(b)})"
+            centred = f"{raw} - try_divide({total[a]} * {total[b]}, {n})"
+            formulas.append(f"IF(abs({centred}) > {NEGLIGIBLE} * abs({raw}), {centred}, 0D) AS {shape.cross(a, b)}")
+        return replace(shape, table=rows.groupBy(*by).agg(*map(F.expr, formulas)))
+
     @property
     def pairs(self) -> list[tuple[str, str]]:
         return list(combinations_with_replacement(self.columns, 2))

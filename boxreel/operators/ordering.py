@@ -1,7 +1,7 @@
 """Positions, running totals, neighbours and quantiles in a global order.
 
 A window over a whole table or a large group runs in one task. These operators instead cut the
-order into ranges, work inside each range, and combine one small row per range. The ranges are
+order into ranges, work inside each range, and carry one small row into the next. The ranges are
 written out first, because Spark draws their bounds from a sample. Group columns must not be null.
 """
 
@@ -12,14 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxreel.functions.sql import ColumnOrName, quoted
-from boxreel.runtime import materialize
+from boxreel.runtime import materialize, materialize_and_measure
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    return materialize(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range"))
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+    """The rows with the ``_range`` they fall in, and the number of ranges."""
+    ranged = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range")
+    ranged, seen = materialize_and_measure(ranged, ranges="nvl(max(_range), 0) + 1")
+    return ranged, seen["ranges"]
+
+
+def _led_by(carried: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:
+    """Each range in a task of its own, with the rows ``carried`` into it; ``_own`` sorts those first."""
+    rows = ranged.selectExpr("*", "true AS _own").unionByName(carried.selectExpr("*", "false AS _own"), True)
+    return rows.repartitionById(ranges, "_range")
 
 
 def _weight_before_range(rows: DataFrame, range_number: str, weight: str) -> str:
@@ -46,43 +55,28 @@ def running_totals(counts: DataFrame, order: Sequence[ColumnOrName], by: Sequenc
 
     With ``by``, sums run within each group, and ``total`` is added too.
     """
-    ranged = _in_ranges(counts, [*by, *order])
-    earlier = (Window.unboundedPreceding, Window.currentRow)
-    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(*earlier)
-    local = ranged.withColumn("_local", F.sum("n").over(inside))
-    if not by:
-        before = f"{_weight_before_range(ranged, '_range', 'n')} + _local - n AS before"
-        return local.selectExpr(*map(quoted, counts.columns), before)
-    group = Window.partitionBy(*by)
-    ranges = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.expr("sum(n) AS _size"))
-        .withColumns(
-            {
-                "_through": F.sum("_size").over(group.orderBy("_range").rowsBetween(*earlier)),
-                "total": F.sum("_size").over(group),
-            }
-        )
-    )
-    return local.join(ranges, [*by, "_range"]).selectExpr(
-        *map(quoted, counts.columns), "_through - _size + _local - n AS before", "total"
-    )
+    ranged, ranges = _in_ranges(counts, [*by, *order])
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    if by:
+        group = Window.partitionBy(*by)
+        sizes = ranged.groupBy(*by, "_range").agg(F.expr("sum(n) AS _size"))
+        earlier = F.sum("_size").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        carried = sizes.withColumns({"n": earlier, "total": F.sum("_size").over(group)})
+    else:
+        numbers = counts.sparkSession.range(ranges, numPartitions=1).selectExpr("int(id) AS _range")
+        carried = numbers.selectExpr("_range", f"{_weight_before_range(ranged, '_range', 'n')} AS n")
+    inside = Window.partitionBy("_range", *by).orderBy("_own", *order).rowsBetween(*so_far)
+    added = {"before": F.sum("n").over(inside) - F.col("n")} | ({"total": F.max("total").over(inside)} if by else {})
+    return _led_by(carried, ranged, ranges).withColumns(added).where("_own").select(*counts.columns, *added)
 
 
 def with_previous(rows: DataFrame, column: str, order: str, by: Sequence[str]) -> DataFrame:
     """Add ``previous``, the value of ``column`` one row earlier by ``order``, unique in each group."""
-    ranged = _in_ranges(rows, [*by, order])
-    carried = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.max_by(column, order).alias("_last"))
-        .select(*by, "_range", F.lag("_last").over(Window.partitionBy(*by).orderBy("_range")).alias("_carried"))
-    )
-    inside = Window.partitionBy(*by, "_range").orderBy(order)
-    return (
-        ranged.withColumns({"_lag": F.lag(column).over(inside), "_row": F.row_number().over(inside)})
-        .join(carried, [*by, "_range"])
-        .selectExpr(*map(quoted, rows.columns), "IF(_row = 1, _carried, _lag) AS previous")
-    )
+    ranged, ranges = _in_ranges(rows, [*by, order])
+    ends = ranged.groupBy(*by, "_range").agg(F.max_by(column, order).alias(column))
+    carried = ends.withColumn(column, F.lag(column).over(Window.partitionBy(*by).orderBy("_range")))
+    previous = F.lag(column).over(Window.partitionBy("_range", *by).orderBy("_own", order))
+    return _led_by(carried, ranged, ranges).withColumn("previous", previous).where("_own").drop("_range", "_own")
 
 
 def quantile_of_totals(value: str, q: float) -> str:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from boxreel.functions.sql import derive, is_finite, quoted
 from boxreel.operators.joins import attach_summary
+from boxreel.operators.moments import Moments
+from boxreel.operators.ordering import number_rows
 from boxreel.operators.regression import Fit
-from boxreel.runtime import small_table
+from boxreel.runtime import shuffle_partitions, small_table
 
 # Huber's constant, which keeps 95% of the efficiency of least squares under normal errors.
 HUBER_TUNING = 1.345
@@ -111,19 +113,30 @@ def huber_regression(rows: DataFrame, fit: Fit, tuning: float = HUBER_TUNING) ->
     return small_table(spark, results, key_schema + "n bigint, threshold double, intercept double, slopes array<double>")
 
 
-def resampled(rows: DataFrame, identity: str, replicates: int, seed: int) -> DataFrame:
-    """Bootstrap resamples of ``rows``, told apart by ``replicate``; aggregate them without a shuffle.
+def bootstrap_moments(rows: DataFrame, moments: Moments, identity: str, replicates: int, seed: int) -> Moments:
+    """The ``moments`` of complete ``rows`` again for each resample, told apart by ``replicate``.
 
-    Each row enters each resample a Poisson(1) number of times (Hanley and MacGibbon, 2006),
-    which is drawing with replacement without any coordination between tasks. The number is a
-    hash of the row's ``identity``, so results do not depend on row order, partitions or retries.
+    A row enters a resample a Poisson(1) number of times (Hanley and MacGibbon, 2006), which is
+    drawing with replacement without any coordination between tasks. That number is a hash of the
+    row's ``identity``, so results do not depend on row order, partitions or retries. The
+    resamples' means are relative to the original ones.
     """
+    spark, by = rows.sparkSession, [quoted(column) for column in moments.by]
+    deviations = [f"{quoted(column)} - {moments.mean(column)} AS {quoted(column)}" for column in moments.columns]
+    # A number in place of the group's labels keeps the innermost aggregation cheap.
+    groups = number_rows(moments.table, "_group")
+    centred = attach_summary(rows, groups, moments.by).selectExpr("_group", quoted(identity), *deviations)
+
     cumulative = accumulate(math.exp(-1) / math.factorial(times) for times in range(17))
-    times = " ".join(f"WHEN _draw < {limit!r}D THEN {count}" for count, limit in enumerate(cumulative))
+    times = " ".join(f"WHEN _draw < {limit!r}D THEN {count}D" for count, limit in enumerate(cumulative))
     uniform = f"shiftrightunsigned(xxhash64({quoted(identity)}, replicate, {int(seed)}L), 11) / {2.0**53}D"
-    return (
-        rows.selectExpr("*", f"explode(sequence(1, {int(replicates)})) AS replicate")
-        .selectExpr("*", f"{uniform} AS _draw")
-        .selectExpr("*", f"explode(array_repeat(0, CASE {times} ELSE 17 END)) AS _copy")
-        .drop("_draw", "_copy")
+    # Resampling multiplies the work, so it needs more tasks than the size of its input suggests.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    draws = (
+        centred.repartition(tasks, identity)
+        .selectExpr("*", f"explode(sequence(1, {int(replicates)})) AS replicate")
+        .selectExpr("*", f"{uniform} AS _draw", f"CASE {times} ELSE 17D END AS _times")
     )
+    resampled = Moments.weighted(draws, moments.columns, "_times", ["_group", "replicate"]).table
+    labelled = resampled.join(groups.select("_group", *by), "_group").drop("_group")
+    return Moments(labelled, moments.columns, (*moments.by, "replicate"))

@@ -18,7 +18,7 @@ from boxreel.plans.studies.release import release_dataset, run_release_study
 from boxreel.plans.warehouse.children import DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD, PERFORMANCE_LOAD
 from boxreel.plans.warehouse.load import load_delivery, open_warehouse
 from boxreel.runtime import in_parallel, scratch_folder
-from boxreel.schemas import CRITIC_FEED, MOVIE, SALES_FEED, Feed
+from boxreel.schemas import CRITIC_FEED, SALES_FEED, Feed
 from boxreel.sources.store import Store
 
 _STAGED_DATE = "dd/MM/yyyy"
@@ -47,7 +47,7 @@ def workbooks_to_warehouse(
     """Clean, normalise, stage and load the box-office and critic workbooks, and sum up what changed.
 
     Workbooks list no films, so rows find theirs among the stored ones. Without a ``warehouse``
-    this is a trial run on a copy of the warehouse tables in ``source``.
+    this is a trial run on a branch of the warehouse tables in ``source``.
     """
     loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
     normalisers = {SALES_FEED: staged_sales, CRITIC_FEED: staged_critic_reviews}
@@ -62,8 +62,7 @@ def workbooks_to_warehouse(
     with delivery.new_version() as draft:
         unreadable = in_parallel(spark, [lambda: stage(SALES_FEED), lambda: stage(CRITIC_FEED)])
         draft.write("unreadable_files", union_all(unreadable))
-    target = open_warehouse(Store(spark, source), warehouse, MOVIE.name, *(load.table.name for load in loads))
-    return load_delivery(delivery, target, loads, with_listings=False)
+    return load_delivery(delivery, open_warehouse(Store(spark, source), warehouse), loads, with_listings=False)
 
 
 def budget_study_from_staging(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:

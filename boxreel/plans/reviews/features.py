@@ -15,7 +15,7 @@ from boxreel.functions.dates import month_name
 from boxreel.functions.sql import finite, quoted
 from boxreel.operators.approx_ranks import approx_spearman
 from boxreel.operators.clustering import cluster_profiles
-from boxreel.operators.correlation import pearson_and_spearman, rank_variables, stack_pairs
+from boxreel.operators.correlation import pearson_and_spearman, rank_variables
 from boxreel.operators.profiling import approx_numeric_summary, numeric_cells
 from boxreel.operators.wide import pairwise_moments, wide_least_squares
 from boxreel.plans.studies.forecasts import HELD_OUT_FROM
@@ -49,8 +49,8 @@ def approx_spearman_matrix(spark: SparkSession, source: str, max_error: float =
 def feature_score_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the features by the strength of their exact rank correlation with the score."""
     reviews, features = _wide_reviews(spark, source)
-    points = stack_pairs(reviews, [(feature, SCORE) for feature in features]).selectExpr("col_x AS feature", "x", "y")
-    ranked = rank_variables(pearson_and_spearman(points, ["feature"]), "round(abs(spearman_r), 9)", "feature", len(features))
+    correlations = pearson_and_spearman(reviews, [(feature, SCORE) for feature in features])
+    ranked = rank_variables(correlations.withColumnRenamed("col_x", "feature"), "round(abs(spearman_r), 9)", "feature")
     return ranked.select("feature", "rank", "n", "spearman_r", "pearson_r")
 
 

@@ -44,7 +44,7 @@ def predict_user_scores(spark: SparkSession, warehouse: str, held_out_from_day:
     is_held_out = F.dayofmonth("datep") >= held_out_from_day
     training = scored.where(~is_held_out)
     lowest, highest = training.agg(F.min("idvscore"), F.max("idvscore")).first()
-    effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", 2.0, 2.0, tolerance=0.25)
+    effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", penalty=2.0, steps=2)
     appeal = materialize(effects.items.selectExpr("movie_id", "effect AS appeal"))
     habits = effects.raters.selectExpr("reviewer", "effect AS habit")
     held_out = join_skewed(join_skewed(scored.where(is_held_out), appeal, ["movie_id"], "left"), habits, ["reviewer"], "left")

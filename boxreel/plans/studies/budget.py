@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxreel.functions.numbers import money, whole_count
 from boxreel.functions.sql import derive, literal
 from boxreel.functions.text import matches
-from boxreel.operators.correlation import pearson_and_spearman, pearson_test, stack_pairs
+from boxreel.operators.correlation import pair_moments, pearson_and_spearman, pearson_test
 from boxreel.operators.moments import Moments
 from boxreel.runtime import materialize
 from boxreel.schemas import DISTRIBUTION, PERFORMANCE, SALES_FEED
@@ -51,16 +51,19 @@ class BudgetFigures:
 
 
 def budget_moments(figures: DataFrame, outcomes: Sequence[str] = OUTCOMES) -> Moments:
-    """Moments of the budget and each outcome ``variable``, over the films that have both."""
-    points = stack_pairs(figures, [(BUDGET, outcome) for outcome in outcomes]).withColumnRenamed("col_y", "variable")
-    return Moments.of(points, ["x", "y"], ["variable"])
+    """Moments of the budget and each outcome, over the films that have both."""
+    return pair_moments(figures, [(BUDGET, outcome) for outcome in outcomes])
+
+
+def budget_tests(moments: Moments) -> DataFrame:
+    return pearson_test(moments).selectExpr("col_y AS variable", "n", "r", "p")
 
 
 def budget_matrices(figures: DataFrame) -> DataFrame:
     """Both correlation matrices to three decimals, each cell on the films that have both figures."""
     films = figures.where(f"coalesce({', '.join(OUTCOMES)}) IS NOT NULL")
     pairs = list(combinations_with_replacement((BUDGET, *OUTCOMES), 2))
-    cells = pearson_and_spearman(stack_pairs(films, pairs), ["col_x", "col_y"])
+    cells = pearson_and_spearman(films, pairs)
     return (
         cells.selectExpr("*", "explode(array_distinct(array(array(col_x, col_y), array(col_y, col_x)))) AS pair")
         .selectExpr("pair", "n", "stack(2, 'pearson', pearson_r, 'spearman', spearman_r) AS (method, r)")
@@ -70,7 +73,7 @@ def budget_matrices(figures: DataFrame) -> DataFrame:
 
 def run_budget_study(warehouse: Snapshot, output: Store) -> DataFrame:
     figures = BudgetFigures.read(warehouse)
-    tests = derive(pearson_test(budget_moments(figures.rows)), run_source=literal(figures.run_source))
+    tests = derive(budget_tests(budget_moments(figures.rows)), run_source=literal(figures.run_source))
     output.publish({"budget_tests": tests, "budget_matrices": lambda: budget_matrices(figures.rows)})
     return output.read("budget_tests").drop("run_source")
 
@@ -96,5 +99,5 @@ def budget_tests_by_genre(spark: SparkSession, staging: str) -> DataFrame:
         F.when(~matches("genre", "(?i) *+(?:NULL)? *+"), F.trim("genre")).otherwise("unknown").alias("genre"),
         *(read(name).alias(name) for name, read in {BUDGET: money, **outcomes}.items()),
     )
-    points = stack_pairs(materialize(figures), [(BUDGET, outcome) for outcome in outcomes], by=["genre"])
-    return pearson_and_spearman(points.selectExpr("genre", "col_y AS variable", "x", "y"), ["genre", "variable"])
+    tests = pearson_and_spearman(materialize(figures), [(BUDGET, outcome) for outcome in outcomes], by=["genre"])
+    return tests.selectExpr("genre", "col_y AS variable", "n", "pearson_r", "spearman_r")

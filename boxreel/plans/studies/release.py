@@ -87,7 +87,7 @@ def _matrices(dataset: DataFrame) -> DataFrame:
 def _ranking(dataset: DataFrame) -> DataFrame:
     others = _block_matrix(dataset, "opening").where(f"col_x = {literal(CRITICS.mean)} AND col_y != col_x")
     strengths = others.selectExpr("col_y AS variable", "n", "r", "abs(r) AS abs_r")
-    return rank_variables(strengths, "abs_r", "variable", count=3).select("variable", "rank", "n", "r", "abs_r")
+    return rank_variables(strengths, "abs_r", "variable").select("variable", "rank", "n", "r", "abs_r")
 
 
 def _numeric_summary(dataset: DataFrame) -> DataFrame:

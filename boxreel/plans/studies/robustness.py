@@ -9,7 +9,7 @@ from boxreel.functions.sql import literal
 from boxreel.operators.joins import union_all
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import Fit
-from boxreel.operators.robust import huber_regression, resampled
+from boxreel.operators.robust import bootstrap_moments, huber_regression
 from boxreel.plans.studies.models import LOG_BUDGET, partial_tests
 from boxreel.plans.studies.release import MODELS, release_dataset, release_models
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
@@ -99,11 +99,7 @@ def robust_release_models(spark: SparkSession, warehouse: str) -> DataFrame:
 def bootstrap_partials(spark: SparkSession, warehouse: str, replicates: int = 400, seed: int = 0) -> DataFrame:
     """Resampling errors and 95% intervals for the partial correlations, which assume no normality."""
     models = release_models(spark, warehouse, reread=True)
-    films = models.rows.where("x IS NOT NULL").select("outcome", "movie_id", "x", "y", "z")
-    # Resampling multiplies the work, so it needs more tasks than the size of its input suggests.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    draws = resampled(films.repartition(tasks, "movie_id"), "movie_id", replicates, seed)
-    moments = Moments.of(draws, ["x", "z", "y"], ["outcome", "replicate"])
+    moments = bootstrap_moments(models.rows.where("x IS NOT NULL"), models.moments, "movie_id", replicates, seed)
     spread = (
         moments.table.selectExpr("outcome", f"{moments.partial_r('x', 'y', 'z')} AS r")
         .groupBy("outcome")

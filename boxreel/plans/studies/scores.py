@@ -91,7 +91,7 @@ def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | No
     ``warehouse`` this is a trial run.
     """
     delivery, inputs = Store(spark, staging), [USERS.table, MOVIE.name]
-    target = open_warehouse(delivery, warehouse, *inputs)
+    target = open_warehouse(delivery, warehouse)
     if target.notes.get(USER_SCORE_TABLE) != target.fingerprint(inputs):
         target.publish({USER_SCORE_TABLE: USERS.with_mean(USERS.totals(*target.read_all(*inputs)))})
 

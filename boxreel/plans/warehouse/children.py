@@ -16,7 +16,7 @@ from boxreel.functions.sql import derive
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
 from boxreel.operators.constraints import Table, all_present, enforce
-from boxreel.operators.joins import join_skewed, narrowed_to
+from boxreel.operators.joins import join_skewed, materialize_with_span, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.films import refuse_any
 from boxreel.runtime import in_parallel, materialize
@@ -94,15 +94,22 @@ class ChildLoad:
         rows read with a null in place of a value, and ``_skipped`` for keys that were stored or
         repeated. They describe this load alone unless ``keep_reports`` appends them.
         """
-        name = self.table.name
+        name, (day,) = self.table.name, self.dates
         stored = draft.read(name, if_absent=self.table.ddl)
-        rows = materialize(self.resolve(staged, films))
+        (rows, days), first_id = in_parallel(
+            draft.spark,
+            [
+                lambda: materialize_with_span(self.resolve(staged, films), day),
+                lambda: self.id_column and next_id(stored, self.id_column),
+            ],
+        )
         if strict:
             refuse_any(rows.where("unreadable != ''").select("unreadable", "staged.*"), name)
 
         accepted = rows.where("reason IS NULL")
-        keys = one_row_per_key(accepted, narrowed_to(stored, accepted, self.key), self.key, list(self.values))
-        keys = number_rows(keys, self.id_column, next_id(stored, self.id_column)) if self.id_column else materialize(keys)
+        rivals = narrowed_to(stored.where(days) if day in self.key else stored, accepted, self.key)
+        keys = one_row_per_key(accepted, rivals, self.key, list(self.values))
+        keys = number_rows(keys, self.id_column, first_id) if self.id_column else materialize(keys)
         new = self.table.conform(keys.where("NOT is_stored"))
         reports = {
             f"{name}_quarantine": rows.where("reason IS NOT NULL").select("staged.*", "reason"),
@@ -116,7 +123,8 @@ class ChildLoad:
             [
                 lambda: draft.write(name, new, append=True),
                 lambda: draft.write_all(reports, append=keep_reports),
-                lambda: enforce(self.table, new, others=stored, parent=films),
+                # The new rows were just told from the stored ones, so those need no second shuffle.
+                lambda: enforce(self.table, new, parent=films),
             ],
         )
         return inserted

@@ -2,7 +2,7 @@
 
 Every load publishes one new version, after its checks have passed, so a run that stops leaves
 the warehouse as it was and can simply be started again. Without a ``warehouse`` a load is a
-trial run, on a scratch copy of the warehouse tables that lie beside the staging tables. With
+trial run, on a scratch branch of the warehouse tables that lie beside the staging tables. With
 ``strict`` a conflict or an unreadable value raises ``RejectedDelivery`` instead of being reported.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.sql import literal
-from boxreel.operators.joins import union_all
 from boxreel.plans.warehouse.children import (
     CHILD_LOADS,
     DISTRIBUTION_LOAD,
@@ -37,9 +36,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def open_warehouse(staging: Store, warehouse: str | None, *tables: str) -> Store:
-    """The warehouse to load into: the given one, or a trial copy of ``tables``."""
-    return Store(staging.spark, warehouse) if warehouse else staging.scratch_copy(*tables)
+def open_warehouse(staging: Store, warehouse: str | None) -> Store:
+    """The warehouse to load into: the given one, or a trial branch of the one beside the delivery."""
+    return Store(staging.spark, warehouse) if warehouse else staging.branch(*(table.name for table in WAREHOUSE_TABLES))
 
 
 def control_totals(rows: DataFrame, name: str, film_key: Sequence[str] = ("movie_id",)) -> DataFrame:
@@ -103,8 +102,7 @@ def load_delivery(
 def load_warehouse(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
     """Load a whole delivery into the five warehouse tables, and sum up what changed in each."""
     delivery = Store(spark, staging)
-    target = open_warehouse(delivery, warehouse, *(table.name for table in WAREHOUSE_TABLES))
-    return load_delivery(delivery, target, strict=strict)
+    return load_delivery(delivery, open_warehouse(delivery, warehouse), strict=strict)
 
 
 def load_movie(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
@@ -113,7 +111,7 @@ def load_movie(spark: SparkSession, staging: str, warehouse: str | None = None,
     Stored films keep their ids. Listings that would break a unique key are quarantined.
     """
     delivery = Store(spark, staging)
-    with open_warehouse(delivery, warehouse, MOVIE.name).new_version() as draft:
+    with open_warehouse(delivery, warehouse).new_version() as draft:
         loaded = load_films(draft, delivery.read(LISTING_FEED.table), draft.read(MOVIE.name, MOVIE.ddl), strict)
     statuses = loaded.changes.select("movie_id", "status")
     return loaded.films.join(statuses, "movie_id", "left").fillna({"status": "unchanged"})
@@ -122,7 +120,7 @@ def load_movie(spark: SparkSession, staging: str, warehouse: str | None = None,
 def _load_child(load: ChildLoad, spark: SparkSession, staging: str, warehouse: str | None, strict: bool) -> DataFrame:
     """The table after the load, with ``is_new`` marking the inserted rows."""
     delivery = Store(spark, staging)
-    with open_warehouse(delivery, warehouse, MOVIE.name, load.table.name).new_version() as draft:
+    with open_warehouse(delivery, warehouse).new_version() as draft:
         stored = draft.read(load.table.name, load.table.ddl)
         inserted = load.load(draft, delivery.read(load.feed.table), draft.read(MOVIE.name, MOVIE.ddl), strict)
     return inserted.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"), True)

@@ -85,6 +85,10 @@ def is_small(rows: DataFrame) -> bool:
     return limit > 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of known size from a few Python rows, such as model labels or coefficients."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

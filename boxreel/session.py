@@ -9,12 +9,26 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job runs many queries, so compiled code is worth keeping and sharing between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operator makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine tasks are short, so they should set up little: small pages and one shuffle file each.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xmn512m -XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("boxreel").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("boxreel").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

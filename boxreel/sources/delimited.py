@@ -6,14 +6,20 @@ pieces that end between records, and split by regular expressions on the executo
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import escape_glob
-from boxreel.functions.sql import ColumnOrName
+from boxreel.functions.sql import ColumnOrName, derive
 from boxreel.functions.text import matches
+from boxreel.operators.joins import join_skewed
 from boxreel.runtime import materialize, small_table
 
 # What exported files hold in place of a missing value.
@@ -21,7 +27,7 @@ NULL_TOKEN = "NULL"
 
 WHOLE_FILE_BYTES = 8 << 20
 # A prime, so that records of a fixed number of lines cannot straddle every cut.
-LINES_PER_CHUNK = 10_007
+LINES_PER_CHUNK = 4_999
 
 
 @dataclass(frozen=True)
@@ -79,54 +85,65 @@ def split_records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
     return records.select("file_name", "record", split_fields(F.col("record"), dialect).alias("fields"))
 
 
-def _chunks(files: DataFrame, paths: list[str], lines_per_chunk: int) -> DataFrame:
-    """Runs of whole lines, ordered within their file by ``place``."""
-    lines = files.sparkSession.read.text([escape_glob(path) for path in paths], lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
+def _join_lines(lines_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its lines in file order, so runs of them can be joined without a shuffle."""
+    seen = 0
+    for lines in batches:
+        ends = [pc.run_end_encode(lines[origin]).run_ends for origin in ("uri", "block")]
+        cuts = np.unique(np.concatenate([np.arange(0, len(lines), lines_per_chunk), *ends]))
+        text = pc.binary_join(pa.ListArray.from_arrays(cuts, lines["value"]), "\n")
+        origins = lines.select(["uri", "block"]).take(cuts[:-1])
+        yield origins.append_column("line", pa.array(seen + cuts[:-1])).append_column("text", text)
+        seen += len(lines)
+
+
+def _chunks(spark: SparkSession, paths: list[str], dialect: Dialect, lines_per_chunk: int) -> DataFrame:
+    """Runs of whole lines, ordered within their file by ``place``.
+
+    ``opens`` and ``stays_open`` say whether a chunk ends inside quotes if it starts outside or inside them.
+    """
+    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
+    lines = lines.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value")
+    joined = lines.mapInArrow(partial(_join_lines, lines_per_chunk), "uri string, block long, line long, text string")
+    chunks = joined.selectExpr(
+        "url_decode(replace(uri, '+', '%2B')) AS path", "struct(block, line) AS place", r"concat(text, '\n') AS text"
     )
-    chunks = lines.groupBy("uri", F.expr(f"struct(block, line DIV {lines_per_chunk} AS run) AS place")).agg(
-        F.expr(r"concat(array_join(sort_array(collect_list(struct(line, value))).value, '\n'), '\n') AS text")
+    return chunks.withColumns(
+        {
+            "opens": ~matches("text", dialect.balanced),
+            "stays_open": ~matches("text", dialect.inside_quotes + dialect.balanced),
+            "has_record": ~matches("text", r"(?:\r?\n)*+"),
+        }
     )
-    return chunks.selectExpr("url_decode(replace(uri, '+', '%2B')) AS path", "place", "text")
 
 
-def _pieces(chunks: DataFrame, names: DataFrame, dialect: Dialect) -> DataFrame:
-    """Rejoin the chunks that were cut inside quotes.
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """Rejoin the chunks that were cut inside quotes, giving (path, text, starts_file).
 
     A chunk either keeps the quoting state it starts in, flips it, or ends in one state
-    regardless. So the state at each cut follows from a window over one small row per chunk.
+    regardless. So the state at each cut follows from a window over one small row per chunk, and
+    only each file's first chunk and those beside a bad cut have their text shuffled.
     """
-    whole = Window.partitionBy("path").orderBy("place")
-    effects = chunks.select(
-        "path",
-        "place",
-        (~matches("text", dialect.balanced)).alias("opens"),
-        (~matches("text", dialect.inside_quotes + dialect.balanced)).alias("stays_open"),
-        (~matches("text", r"(?:\r?\n)*+")).alias("has_record"),
-    )
-    since_reset = Window.partitionBy("path", "resets").orderBy("place")
-    layout = (
-        effects.withColumn("resets", F.count_if(F.expr("opens = stays_open")).over(whole))
-        .withColumn("ends_open", F.count_if("opens").over(since_reset) % 2 == 1)
-        .select(
-            "path",
-            "place",
-            F.count_if(~F.col("ends_open")).over(whole.rowsBetween(Window.unboundedPreceding, -1)).alias("piece"),
-            (F.col("has_record") & (F.count_if("has_record").over(whole) == 1)).alias("starts_file"),
-        )
+    in_file = "PARTITION BY path ORDER BY place"
+    layout = derive(chunks.drop("text"), resets=f"count_if(opens = stays_open) OVER ({in_file})")
+    layout = derive(layout, ends_open="count_if(opens) OVER (PARTITION BY path, resets ORDER BY place) % 2 = 1")
+    layout = derive(
+        layout,
+        starts_open=f"lag(ends_open, 1, false) OVER ({in_file})",
+        starts_file=f"has_record AND count_if(has_record) OVER ({in_file}) = 1",
+        piece=f"count_if(NOT ends_open) OVER ({in_file}) - int(NOT ends_open)",
     )
-    return (
-        chunks.join(layout.join(names, "path"), ["path", "place"])
-        .groupBy("path", "file_name", "piece")
+    special = layout.where("starts_open OR ends_open OR starts_file").select("path", "place", "piece", "starts_file")
+    marked = chunks.join(materialize(special), ["path", "place"], "left")
+    rejoined = (
+        marked.where("piece IS NOT NULL")
+        .groupBy("path", "piece")
         .agg(
             F.expr("array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"),
             F.expr("bool_or(starts_file) AS starts_file"),
         )
-        .drop("path", "piece")
     )
+    return rejoined.drop("piece").union(marked.where("piece IS NULL").selectExpr("path", "text", "false"))
 
 
 def without_large_content(files: DataFrame) -> DataFrame:
@@ -151,9 +168,9 @@ def read_records(
     # No longer than the file listing that Spark already holds for the scan.
     large = files.where(f"length > {whole_file_bytes}").select("path", "file_name").collect()
     if large:
-        chunks = materialize(_chunks(files, [file.path for file in large], lines_per_chunk))
+        chunks = materialize(_chunks(files.sparkSession, [file.path for file in large], dialect, lines_per_chunk))
         names = small_table(files.sparkSession, large, "path string, file_name string")
-        pieces = pieces.unionByName(_pieces(chunks, names, dialect))
+        pieces = pieces.unionByName(join_skewed(_pieces(chunks), names, ["path"]).drop("path"))
     return split_records(pieces, dialect)
 
 

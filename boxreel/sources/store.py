@@ -9,6 +9,7 @@ Tables that no manifest names are read from ``<name>.parquet``. A store has one
 import copy
 import hashlib
 import json
+import posixpath
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -53,7 +54,11 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """Where a table's Parquet files lie."""
-        return [f"{self.path}/{part}" for part in self._parts(name)]
+        return [self._place(part) for part in self._parts(name)]
+
+    def appended_parts(self, name: str) -> list[str]:
+        """The parts that compaction may merge: all of a table's, unless they are its partitions."""
+        return [] if self._manifest["tables"].get(name, {}).get("partitioned") else self._parts(name)
 
     def file_folder(self, name: str) -> str:
         """Where an output that is not a table lies, such as exported CSV files."""
@@ -62,8 +67,8 @@ class Snapshot:
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
         """Read a table. If it is absent and ``if_absent`` gives a schema, it reads as empty."""
         folders = [escape_glob(folder) for folder in self.folders(name)]
-        if name in self._manifest["tables"]:
-            schema = StructType.fromJson(self._manifest["tables"][name]["schema"])
+        if recorded := self._manifest["tables"].get(name, {}).get("schema"):
+            schema = StructType.fromJson(recorded)
             return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
         if folders:
             return self.spark.read.parquet(*folders)
@@ -80,11 +85,15 @@ class Snapshot:
         signatures = [Location(self.spark, folder).signature() for name in names for folder in self.folders(name)]
         return hashlib.sha256("\n".join(signatures).encode()).hexdigest()
 
+    def _place(self, part: str) -> str:
+        """A part is relative to the store, or the full address of files it shares with another."""
+        return part if ":" in part else f"{self.path}/{part}"
+
     def _parts(self, name: str) -> list[str]:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]["parts"]
         plain = f"{name}.parquet"
-        return [plain] if Location(self.spark, f"{self.path}/{plain}").exists() else []
+        return [plain] if Location(self.spark, self._place(plain)).exists() else []
 
 
 class Draft(Snapshot):
@@ -96,14 +105,14 @@ class Draft(Snapshot):
 
     def create_empty(self, name: str, schema: str) -> None:
         """Start a table afresh, with the given column definitions and no rows."""
-        self._register(name, [], StructType.fromDDL(schema), append=False)
+        self._register(name, [], StructType.fromDDL(schema))
 
     def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
         """Replace a table or add to it, and return the rows as written."""
         part = f"{self._folder}/{name}"
-        rows.write.parquet(f"{self.path}/{part}")
+        rows.write.parquet(self._place(part))
         self._register(name, [part], rows.schema, append)
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(f"{self.path}/{part}"))
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._place(part)))
 
     def write_all(self, tables: Mapping[str, Output], append: bool = False) -> None:
         """Write independent tables at the same time."""
@@ -121,18 +130,36 @@ class Draft(Snapshot):
         Column ``route`` names each row's table, and ``tables`` gives each table's columns.
         """
         root = f"{self._folder}/{next(iter(tables))}"
-        rows.write.partitionBy(route).parquet(f"{self.path}/{root}")
+        rows.write.partitionBy(route).parquet(self._place(root))
         for name, columns in tables.items():
             part = f"{root}/{route}={name}"
-            parts = [part] if Location(self.spark, f"{self.path}/{part}").exists() else []
+            parts = [part] if Location(self.spark, self._place(part)).exists() else []
             self._register(name, parts, StructType([rows.schema[column] for column in columns]), append)
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition: str) -> None:
+        """Rewrite a table only where ``rows`` has values of the column ``partition``, which is not kept."""
+        root = f"{self._folder}/{name}"
+        rows.write.partitionBy(partition).parquet(self._place(root))
+        written = Location(self.spark, self._place(root)).names(f"{partition}=*")
+        kept = [part for part in self._parts(name) if posixpath.basename(part) not in written]
+        self._register(name, [*kept, *(f"{root}/{value}" for value in written)], rows.drop(partition).schema)
+        self._manifest["tables"][name]["partitioned"] = True
+
+    def compact(self, name: str, keep: int = 0) -> None:
+        """Rewrite the many small parts that appends leave as one, but for the ``keep`` largest."""
+        parts = sorted(self.appended_parts(name), key=lambda part: -Location(self.spark, self._place(part)).size())
+        if parts[keep:]:
+            schema, merged = self.read(name).schema, f"{self._folder}/{name}_compacted"
+            rows = self.spark.read.schema(schema).parquet(*(escape_glob(self._place(part)) for part in parts[keep:]))
+            rows.hint("rebalance").write.parquet(self._place(merged))
+            self._register(name, [*parts[:keep], merged], schema)
+
     def new_file_folder(self, name: str) -> str:
         """A path for files that take the place of the earlier output of this name."""
         self._manifest["files"][name] = f"{self._folder}/{name}"
         return self.file_folder(name)
 
-    def _register(self, name: str, parts: list[str], schema: StructType, append: bool) -> None:
+    def _register(self, name: str, parts: list[str], schema: StructType, append: bool = False) -> None:
         earlier = self._parts(name) if append else []
         self._manifest["tables"][name] = {"parts": earlier + parts, "schema": schema.jsonValue()}
 
@@ -166,7 +193,10 @@ class Store(Snapshot):
             draft.write_all(tables)
         return self
 
-    def scratch_copy(self, *names: str) -> "Store":
-        """A scratch store holding those of the named tables that exist, for trial runs."""
-        present = [name for name in names if self.has(name)]
-        return Store(self.spark).publish(dict(zip(present, self.read_all(*present))))
+    def branch(self, *names: str) -> "Store":
+        """A scratch store for trial runs, which starts with the named tables. It shares their files."""
+        trial = Store(self.spark)
+        for name in filter(self.has, names):
+            shared = [str(Location(self.spark, folder)) for folder in self.folders(name)]
+            trial._manifest["tables"][name] = {**self._manifest["tables"].get(name, {}), "parts": shared}
+        return trial

@@ -11,6 +11,9 @@ from boxreel.filesystem import Location, escape_glob
 from boxreel.runtime import in_parallel, scratch_scope
 from boxreel.sources.store import Draft, Store
 
+# Every batch appends a folder to some tables; beyond this many, the smaller half is merged.
+_MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -72,6 +75,9 @@ class StreamJob:
             with scratch_scope(self.spark), self.output.new_version() as draft:
                 apply(batch, draft)
                 draft.notes[progress] = batch_id
+                for name in draft.table_names:
+                    if len(draft.appended_parts(name)) > _MAX_PARTS:
+                        draft.compact(name, keep=_MAX_PARTS // 2)
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)

@@ -1,24 +1,26 @@
 """Keep scores, volumes and tests current. Each batch adds to stored sums; nothing is recomputed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.sql import derive, literal
 from boxreel.operators.changes import add_totals
-from boxreel.operators.correlation import pearson_test
-from boxreel.operators.joins import narrowed_to, union_all
-from boxreel.operators.moments import Moments
-from boxreel.plans.studies.budget import BudgetFigures, budget_moments
+from boxreel.operators.joins import materialize_with_span, narrowed_to, union_all
+from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
 from boxreel.plans.studies.scores import CRITICS, USERS
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
-from boxreel.runtime import materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE, USER_FEED
 from boxreel.sources.store import Draft
 from boxreel.streaming.job import Pace, StreamJob
 
+_REVIEW_KEY = ["url", "reviewer", "datep"]
+
 
-def _with_earlier(draft: Draft, name: str, increments: DataFrame, key: list[str]) -> DataFrame:
-    return add_totals(draft.read(name, if_absent=increments.schema.toDDL()), increments, key)
+def _earlier(draft: Draft, name: str, like: DataFrame) -> DataFrame:
+    """A table as the last batch left it; before the first batch, empty."""
+    return draft.read(name, if_absent=like.schema.toDDL())
 
 
 def stream_window_scores(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -31,18 +33,20 @@ def stream_window_scores(spark: SparkSession, source: str, output: str | None =
     ]
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        added = union_all([side.totals(batch.where(batch.source == side.source), films) for side in sides], True)
-        draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(_with_earlier(draft, "window_scores", added, ["movie_id"]))))
+        added = [side.totals(batch.where(batch.source == side.source), films) for side in sides]
+        added = union_all(added, allow_missing=True)
+        totals = add_totals(_earlier(draft, "window_scores", added), added, ["movie_id"])
+        draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(totals)))
 
     scores = job.run(union_all(streams, allow_missing=True), update).read("window_scores")
     return scores.select("movie_id", CRITICS.mean, CRITICS.count, USERS.mean, USERS.count)
 
 
 def _update_budget_tests(films: DataFrame, draft: Draft) -> None:
-    moments = budget_moments(films)
-    if draft.has("budget_moments"):
-        moments = Moments(moments.table.unionByName(draft.read("budget_moments")), moments.columns).pooled(moments.by)
-    draft.write("budget_tests", pearson_test(Moments(draft.write("budget_moments", moments.table), moments.columns, moments.by)))
+    added = budget_moments(films)
+    moments = replace(added, table=added.table.unionByName(_earlier(draft, "budget_moments", added.table)))
+    written = draft.write("budget_moments", moments.pooled(moments.by).table)
+    draft.write("budget_tests", budget_tests(replace(moments, table=written)))
 
 
 def stream_budget_tests(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -55,26 +59,33 @@ def stream_budget_tests(spark: SparkSession, source: str, output: str | None = N
     return job.run(figures.rows, _update_budget_tests).read("budget_tests")
 
 
-def _update_weeks(batch: DataFrame, draft: Draft) -> None:
-    key = ["url", "reviewer", "datep"]
-    arrived = materialize(batch)
-    history = narrowed_to(draft.read("review_scores", if_absent=arrived.schema.toDDL()), arrived, key)
+def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Log and return the reviews that are new or got a lower score, with the score it replaces."""
+    arrived, days = materialize_with_span(batch, "datep")
+    history = narrowed_to(_earlier(draft, "review_scores", arrived).where(days), arrived, _REVIEW_KEY)
     sightings = arrived.selectExpr("*", "false AS is_old").union(history.selectExpr(*arrived.columns, "true"))
-    reviews = sightings.groupBy(key).agg(
+    reviews = sightings.groupBy(_REVIEW_KEY).agg(
         F.expr("min(idvscore) AS idvscore"),
         F.expr("min(IF(is_old, idvscore, NULL)) AS replaced_score"),
         F.expr("NOT bool_or(is_old) AS is_first"),
     )
-    changes = draft.write("review_scores", reviews.where("is_first OR NOT idvscore <=> replaced_score"), append=True)
-    increments = changes.selectExpr(
+    return draft.write("review_scores", reviews.where("is_first OR NOT idvscore <=> replaced_score"), append=True)
+
+
+def _update_weeks(batch: DataFrame, draft: Draft) -> None:
+    """The weekly table is kept by year, and a batch rewrites only the years that it changes."""
+    added = _changed_reviews(batch, draft).selectExpr(
         "url",
         "date_sub(datep, weekday(datep)) AS week_start",
         "bigint(is_first) AS reviews",
         "bigint(idvscore IS NOT NULL AND replaced_score IS NULL) AS scored",
         "nvl(idvscore, 0L) - nvl(replaced_score, 0L) AS score_sum",
     )
-    weeks = _with_earlier(draft, "weekly_reviews", increments, ["url", "week_start"])
-    draft.write("weekly_reviews", derive(weeks, mean_score="try_divide(score_sum, scored)"))
+    (years,) = added.agg(F.collect_set(F.year("week_start"))).first()
+    earlier = _earlier(draft, "weekly_reviews", added).where(F.year("week_start").isin(years))
+    weeks = add_totals(earlier, added, ["url", "week_start"])
+    weeks = derive(weeks, mean_score="try_divide(score_sum, scored)", year="year(week_start)")
+    draft.replace_partitions("weekly_reviews", weeks.hint("rebalance", "year"), "year")
 
 
 def stream_weekly_review_volume(
@@ -86,5 +97,5 @@ def stream_weekly_review_volume(
     """
     job = StreamJob(spark, "weekly_review_volume", source, output, pace)
     (staged,) = job.open([USER_FEED.table])
-    reviews = USER_REVIEW_LOAD.typed(staged).drop("staged").dropna(subset=["url", "reviewer", "datep"])
+    reviews = USER_REVIEW_LOAD.typed(staged).drop("staged").dropna(subset=_REVIEW_KEY)
     return job.run(reviews, _update_weeks).read("weekly_reviews").drop("score_sum")

@@ -14,13 +14,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xmn256m",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = get_session("local[*]", options)
+    session = get_session("local[*]")
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,7 +9,7 @@ import pytest
 
 from boxreel.operators.approx_ranks import approx_spearman
 from boxreel.operators.clustering import cluster_profiles
-from boxreel.operators.correlation import pearson_and_spearman, pearson_test, stack_pairs
+from boxreel.operators.correlation import pearson_and_spearman, pearson_test
 from boxreel.operators.effects import two_way_effects
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import Fit, trend_points
@@ -60,10 +60,9 @@ def test_pearson_test_on_degenerate_groups(spark):
 
 
 def test_spearman_ranks_after_dropping_incomplete_rows(spark, as_if_large):
-    points = stack_pairs(numbers(spark, x=X, y=Y, w=W), [("x", "y"), ("x", "w")])
-    with_w, with_y = rows_of(pearson_and_spearman(points, ["col_y"]))
-    assert with_w == near(("w", 6, 0.584767, 0.579771))
-    assert with_y == near(("y", 8, 0.923080, 0.946125))
+    with_w, with_y = rows_of(pearson_and_spearman(numbers(spark, x=X, y=Y, w=W), [("x", "y"), ("x", "w")]))
+    assert with_w == near(("x", "w", 6, 0.584767, 0.579771))
+    assert with_y == near(("x", "y", 8, 0.923080, 0.946125))
 
 
 def test_model_summary(spark, as_if_large):
