@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="boxreel", description="Film data jobs on Spark. @FILE reads further arguments, one per line.", fromfile_prefix_chars="@"
     )
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         text = re.sub("[`]+", "", inspect.getdoc(job))
@@ -82,8 +83,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    name, save, show = (options.pop(key) for key in ("job", "save", "show"))
-    spark = SparkSession.getActiveSession() or get_session()
+    name, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
+    spark = SparkSession.getActiveSession() or get_session(master)
     result = jobs()[name](spark, **options)
     if save:
         result = Store(spark, save).publish({name: result}).read(name)

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import literal, quoted
-from boxreel.functions.text import clean_cell, drop_dot_runs, header_to_name
+from boxreel.functions.sql import derive, literal, quoted
+from boxreel.functions.text import clean_cell, drop_dot_runs, header_to_name, is_null_token
 from boxreel.operators.joins import join_skewed
 
 TITLE = "title"
@@ -20,6 +20,31 @@ def clean_table(rows: DataFrame) -> DataFrame:
     return rows.dropna(how="all").withColumns(cleaned)
 
 
+def _named(columns: DataFrame) -> DataFrame:
+    """Add ``column_name`` to rows of (file_name, i, header).
+
+    A column without a header is named by its place, and repeats of a name are numbered.
+    """
+    named = columns.withColumn("name", F.coalesce(header_to_name("header"), F.expr("concat('unnamed_', i)")))
+    counted = derive(named, repeat="row_number() OVER (PARTITION BY file_name, name ORDER BY i)")
+    return derive(counted, column_name="IF(repeat = 1, name, concat(name, '_', repeat))")
+
+
+def tidy_table(rows: DataFrame) -> DataFrame:
+    """``clean_table`` after normalising the headers and dropping the columns without any value."""
+    given = [("", i, header or None) for i, header in enumerate(rows.columns)]
+    headers = _named(small_table(rows.sparkSession, given, "file_name string, i int, header string"))
+    named = rows.toDF(*(name for _, name in sorted(headers.select("i", "column_name").collect())))
+    filled = named.selectExpr(*(f"count({quoted(name)})" for name in named.columns)).first()
+    return clean_table(named.select([quoted(name) for name, cells in zip(named.columns, filled) if cells]))
+
+
+def without_null_tokens(rows: DataFrame) -> DataFrame:
+    """Turn the texts that only spell a missing value into nulls."""
+    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns({name: F.when(~is_null_token(text), text) for name, text in texts.items()})
+
+
 def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
     """The non-empty cells of ``read_sheet_rows`` as (file_name, row_no, col_no, value)."""
     cells = sheet_rows.selectExpr("file_name", "row_no", "posexplode(cells) AS (i, value)")
@@ -38,16 +63,9 @@ def sheet_columns(sheet_rows: DataFrame) -> DataFrame:
             F.expr("max(IF(row_no = 1, value, NULL)) AS header"),
             F.expr("count_if(row_no > 1 AND value IS NOT NULL) AS filled_cells"),
         )
-        .withColumn("name", F.coalesce(header_to_name("header"), F.expr("concat('unnamed_', i)")))
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("file_name", "name").orderBy("i")))
     )
-    return columns.selectExpr(
-        "file_name",
-        "i + 1 AS col_no",
-        "header",
-        "IF(repeat = 1, name, concat(name, '_', repeat)) AS column_name",
-        "filled_cells",
-        "filled_cells > 0 AS kept",
+    return _named(columns).selectExpr(
+        "file_name", "i + 1 AS col_no", "header", "column_name", "filled_cells", "filled_cells > 0 AS kept"
     )
 
 

@@ -7,6 +7,7 @@ can be started again with the same arguments.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.filesystem import Location
 from boxreel.functions.dates import day_first, day_in_year
 from boxreel.functions.text import critic_name
 from boxreel.operators.cleaning import clean_sheets, named_values, sheet_columns
@@ -14,9 +15,10 @@ from boxreel.operators.joins import union_all
 from boxreel.plans.ingest.staging import stage_exports
 from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, unreadable_files, workbook_folder
 from boxreel.plans.studies.budget import run_budget_study
-from boxreel.plans.studies.release import release_dataset, run_release_study
+from boxreel.plans.studies.release import release_dataset, release_study, run_release_study
 from boxreel.plans.warehouse.children import DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD, PERFORMANCE_LOAD
 from boxreel.plans.warehouse.load import load_delivery, open_warehouse
+from boxreel.plans.warehouse.natural_keys import load_natural_key_warehouse, migrate_natural_key_warehouse
 from boxreel.runtime import in_parallel, scratch_folder
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, Feed
 from boxreel.sources.store import Store
@@ -78,8 +80,25 @@ def budget_study_from_staging(spark: SparkSession, staging: str, output: str | N
 def release_study_from_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Stage a folder of CSV exports, load them into a fresh warehouse, and run the release study on it.
 
-    ``output`` gets the folders ``staging``, ``warehouse`` and ``study``.
+    ``output`` gets the folders ``staging``, ``warehouse`` and ``study``. After a stop, the run
+    resumes behind its last finished stage, unless the exports have changed.
     """
     staging, warehouse, study = _stages(spark, output, "staging", "warehouse", "study")
-    load_delivery(stage_exports(spark, source, staging), warehouse, from_empty=True)
+    run = [Location(spark, source).signature(), study.version]
+    if staging.notes.get("staged for") != run:
+        with stage_exports(spark, source, staging).new_version() as draft:
+            draft.notes["staged for"] = run
+    load_delivery(staging, warehouse, from_empty=True)
     return run_release_study(release_dataset(warehouse), study)
+
+
+def release_study_natural_keys(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
+    """Run the release study on the natural-key warehouse of a delivery.
+
+    That form stores no run length, so opening revenue per theatre stands in. ``output`` gets
+    the folders ``natural``, ``warehouse`` and ``study``.
+    """
+    natural, warehouse, study = _stages(spark, output, "natural", "warehouse", "study")
+    load_natural_key_warehouse(spark, staging, natural.path)
+    migrate_natural_key_warehouse(spark, natural.path, warehouse.path)
+    return release_study(spark, warehouse.path, study.path)

@@ -43,6 +43,8 @@ USER_SCORES_PER_RUN = """
     WHERE idvscore IS NOT NULL GROUP BY ALL
 """
 
+REVIEW_TEXTS = "SELECT url, idvscore, reviewer, datep, rev FROM expert_reviews_full"
+
 CATALOG_COLUMNS = " UNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, column_name, CAST(row_number() OVER () AS INTEGER) AS position,
             replace(replace(lower(column_type), 'varchar', 'string'), 'integer', 'int') AS data_type,

@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.sql import literal
-from boxreel.operators.cleaning import clean_table
+from boxreel.operators.cleaning import clean_table, tidy_table, without_null_tokens
 from boxreel.operators.joins import union_all
 from boxreel.runtime import in_parallel
-from boxreel.schemas import FEEDS, LISTING_FEED, Feed
+from boxreel.schemas import FEEDS, LISTING_FEED, SALES_FEED, Feed
 from boxreel.sources.delimited import read_records
 from boxreel.sources.files import Landing
 from boxreel.sources.store import Draft, Snapshot, Store
@@ -82,3 +82,8 @@ def stage_csv_headerless(spark: SparkSession, source: str, staging: str | None =
 def clean_text_cells(spark: SparkSession, staging: str, table: str = LISTING_FEED.table) -> DataFrame:
     """Apply the workbook cleaner's text rules to every column of a staged table."""
     return clean_table(Store(spark, staging).read(table).drop("file_name"))
+
+
+def tidy_staged_table(spark: SparkSession, staging: str, table: str = SALES_FEED.table) -> DataFrame:
+    """Make a staged table fit to read: real nulls, plain headers, clean text, no empty rows or columns."""
+    return tidy_table(without_null_tokens(Store(spark, staging).read(table).drop("file_name")))

@@ -89,6 +89,17 @@ def critic_study(spark: SparkSession, warehouse: str, output: str | None = None)
     return target.read("critic_findings")
 
 
+def critic_study_coefficients(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Coefficients of the critic study's two regressions, with standard errors, tests and 95% intervals."""
+    return ScoreModels(critic_study_dataset(spark, warehouse), MODELS).coefficients()
+
+
+def critic_study_model_checks(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Goodness of fit and residual diagnostics of the critic study's two regressions."""
+    models = ScoreModels(_measures(spark, warehouse), MODELS)
+    return models.statistics().join(models.diagnostics().drop("n"), "outcome")
+
+
 def correlation_grid(spark: SparkSession, warehouse: str) -> DataFrame:
     """The labelled grid of correlations behind the critic study's heatmap."""
     return matrix_grid(_moments(critic_study_dataset(spark, warehouse)))

@@ -131,6 +131,8 @@ RELEASE_DATASET = f"""
         AND worldwide_box_office > 0 AND owr_perf IS NOT NULL
 """
 
+FIRST_RELEASES = f"{RELEASE_DATASET} ORDER BY url, movie_id LIMIT 10"
+
 RELEASE_MATRICES = f"WITH films AS ({RELEASE_DATASET}) " + " UNION ALL ".join(
     f"""SELECT '{block}' AS block, '{x}' AS col_x, '{y}' AS col_y, count(*) AS n, {pearson(x, y)} AS r
         FROM films WHERE {columns[0]} IS NOT NULL"""

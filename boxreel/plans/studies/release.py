@@ -90,6 +90,10 @@ def _ranking(dataset: DataFrame) -> DataFrame:
     return rank_variables(strengths, "abs_r", "variable").select("variable", "rank", "n", "r", "abs_r")
 
 
+def _preview(dataset: DataFrame, rows: int = 10) -> DataFrame:
+    return dataset.orderBy("url", "movie_id").limit(rows)
+
+
 def _numeric_summary(dataset: DataFrame) -> DataFrame:
     return numeric_summary(dataset, [column for column in dataset.columns if column not in MOVIE.columns])
 
@@ -138,7 +142,7 @@ def release_study_worldwide(spark: SparkSession, warehouse: str, output: str | N
 
     def profile(dataset: DataFrame) -> dict[str, Output]:
         return {
-            "release_preview": dataset.orderBy("url").limit(10),
+            "release_preview": _preview(dataset),
             "release_columns": lambda: column_profile(dataset),
             "release_numeric_summary": lambda: _numeric_summary(dataset),
             "release_text_summary": lambda: text_summary(dataset, ["url", "title", "reldate"]),
@@ -196,6 +200,16 @@ def describe_numeric(spark: SparkSession, warehouse: str) -> DataFrame:
     return _numeric_summary(materialize(release_dataset(Store(spark, warehouse)).drop(*MOVIE.columns)))
 
 
+def release_dataset_preview(spark: SparkSession, warehouse: str, rows: int = 10) -> DataFrame:
+    """The release dataset's first films by url, to see what it looks like."""
+    return _preview(release_dataset(Store(spark, warehouse)), rows)
+
+
+def release_dataset_profile(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The type of each column of the release dataset, and how many films have a value in it."""
+    return column_profile(release_dataset(Store(spark, warehouse))).select("column_name", "data_type", "row_count", "non_null")
+
+
 def release_study_attrition(spark: SparkSession, warehouse: str) -> DataFrame:
     """How many films each of the study's conditions removes in turn, and how the mean budget shifts.
 

@@ -18,7 +18,7 @@ from boxreel.operators.constraints import Table, enforce
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import number_rows
 from boxreel.operators.profiling import per_table
-from boxreel.runtime import in_parallel, materialize
+from boxreel.runtime import in_parallel, materialize, small_table
 from boxreel.schemas import CHILD_TABLES, MOVIE, SALES_FEED, WAREHOUSE_TABLES, WIDE_REVIEWS
 from boxreel.sources.store import Store
 
@@ -124,3 +124,14 @@ def repair_expert_reviews(spark: SparkSession, source: str, output: str | None =
     with target.new_version() as draft:
         in_parallel(spark, [lambda: draft.write_all(tables), lambda: enforce(REPAIRED_REVIEWS, repaired)])
     return target.read(REPAIRED_REVIEWS.name)
+
+
+def compact_tables(spark: SparkSession, folder: str, keep: int = 0) -> DataFrame:
+    """Merge the folders that appends have left in each table, but for its ``keep`` largest."""
+    store = Store(spark, folder)
+    before = {name: len(store.folders(name)) for name in store.table_names}
+    scattered = [name for name in before if len(store.appended_parts(name)) > keep + 1]
+    with store.new_version() as draft:
+        in_parallel(spark, [partial(draft.compact, name, keep) for name in scattered])
+    counts = [(name, count, len(store.folders(name))) for name, count in before.items()]
+    return small_table(spark, counts, "table_name string, folders_before int, folders_after int")

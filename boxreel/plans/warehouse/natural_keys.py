@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.dates import tolerant_dmy
 from boxreel.functions.sql import derive
-from boxreel.operators.constraints import Table, enforce
-from boxreel.operators.joins import union_all
+from boxreel.operators.constraints import Table, all_present, enforce
+from boxreel.operators.joins import join_skewed, union_all
+from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.children import (
+    CHILD_LOADS,
     DISTRIBUTION_LOAD,
     EXPERT_REVIEW_LOAD,
     PERFORMANCE_LOAD,
@@ -19,8 +21,8 @@ from boxreel.plans.warehouse.children import (
 )
 from boxreel.plans.warehouse.films import judge_candidates, read_listings, rejected_listings
 from boxreel.plans.warehouse.load import control_totals
-from boxreel.runtime import in_parallel
-from boxreel.schemas import FEEDS, LISTING_FEED
+from boxreel.runtime import in_parallel, materialize
+from boxreel.schemas import FEEDS, LISTING_FEED, MOVIE, WAREHOUSE_TABLES
 from boxreel.sources.store import Store
 
 FILMS = Table(
@@ -70,3 +72,28 @@ def load_natural_key_warehouse(spark: SparkSession, staging: str, output: str |
         )
     film_keys = {FILMS.name: FILMS.primary_key} | {load.table.name: load.film for load in NATURAL_KEY_LOADS}
     return union_all([control_totals(warehouse.read(name), name, key) for name, key in film_keys.items()])
+
+
+def migrate_natural_key_warehouse(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Give a natural-key warehouse ids, so that every load and study runs on it; give its control totals.
+
+    Films without a title or date cannot move, and go to quarantine with their reviews.
+    """
+    source, target = Store(spark, warehouse), Store(spark, output)
+    listed, is_complete = source.read(FILMS.name), all_present(MOVIE.not_null)
+    films = MOVIE.conform(number_rows(listed.where(is_complete), "movie_id", order=["url"]))
+
+    def migrate(load: ChildLoad) -> None:
+        rows = source.read(load.table.name)
+        tied = join_skewed(rows, films.select(*load.film, "movie_id"), load.film, "left")
+        tied = number_rows(tied, load.id_column) if load.id_column else materialize(tied)
+        moved = tied.where("movie_id IS NOT NULL").select([c for c in load.table.columns if c in tied.columns])
+        enforce(load.table, moved)
+        left_behind = tied.where("movie_id IS NULL").select(rows.columns)
+        draft.write_all({load.table.name: moved, f"{load.table.name}_quarantine": left_behind})
+
+    with target.new_version() as draft:
+        film_tables = {MOVIE.name: films, "movie_quarantine": listed.where(f"NOT ({is_complete})")}
+        film_steps = [partial(draft.write_all, film_tables), partial(enforce, MOVIE, films)]
+        in_parallel(spark, [*film_steps, *(partial(migrate, load) for load in CHILD_LOADS)])
+    return union_all([control_totals(target.read(table.name), table.name) for table in WAREHOUSE_TABLES])

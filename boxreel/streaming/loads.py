@@ -49,6 +49,11 @@ def stream_stage_csv(spark: SparkSession, source: str, output: str | None = None
     return union_all([_file_totals(staging, feed) for feed in FEEDS])
 
 
+def _clashing_films(films: DataFrame) -> DataFrame:
+    shared = films.groupBy("title", "reldate").agg(F.expr("count(*) AS films")).where("films > 1")
+    return join_skewed(films, shared, ["title", "reldate"])
+
+
 def _upsert_listings(batch: DataFrame, draft: Draft) -> None:
     listings = read_listings(batch)
     arrived = listings.where("reason IS NULL").groupBy(LISTING).agg(F.expr("max(staged.arrival) AS arrival"))
@@ -56,13 +61,12 @@ def _upsert_listings(batch: DataFrame, draft: Draft) -> None:
     latest = arrived.groupBy("url").agg(F.expr("max_by(struct(title, reldate), arrival) AS version"))
     changes = with_film_ids(latest.select("url", "version.*").join(stored, LISTING, "anti"), stored)
     films = upsert(stored, MOVIE.conform(changes), ["movie_id"])
-    shared = films.groupBy("title", "reldate").agg(F.expr("count(*) AS films")).where("films > 1")
     logs = {
         "movie_versions": arrived.select(LISTING).join(draft.read("movie_versions", _LISTING_SCHEMA), LISTING, "anti"),
         "movie_changes": changes,
         "movie_quarantine": listings.where("reason IS NOT NULL").select("staged.*", "reason").drop("arrival"),
     }
-    current = {MOVIE.name: films, "movie_clashes": lambda: join_skewed(films, shared, ["title", "reldate"])}
+    current = {MOVIE.name: films, "movie_clashes": partial(_clashing_films, films)}
     in_parallel(draft.spark, [partial(draft.write_all, current), partial(draft.write_all, logs, append=True)])
 
 

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from boxreel.plans.end_to_end import workbooks_to_warehouse
 from boxreel.plans.ingest.access import query_warehouse, warehouse_catalog
 from boxreel.plans.ingest.exports import csv_export_round_trip, sorted_sales_export
-from boxreel.plans.ingest.staging import stage_csv_headerless, stage_csv_with_header
+from boxreel.plans.ingest.staging import stage_csv_headerless, stage_csv_with_header, tidy_staged_table
 from boxreel.plans.ingest.workbooks import clean_expert_workbooks, clean_sales_workbooks, workbook_cells, workbook_headers
 from boxreel.runtime import small_table
 from boxreel.schemas import FEEDS, HEADERLESS, WITH_HEADER
 from boxreel.sources.catalog import Schema
+from boxreel.sources.database import Database
 from boxreel.sources.delimited import read_records, split_records
 from boxreel.sources.files import Landing
 from boxreel.sources.store import Store
@@ -184,6 +185,14 @@ def test_cleaning_keeps_every_filled_row_of_the_sample(spark, sample):
     assert cleaned == rows_of(filled)
 
 
+def test_tidying_a_table(spark):
+    rows = [(' "A..." ', "NULL", "|x", 1), (" ", None, "\\N", None), ('""', "", None, None)]
+    source = Store(spark).publish({"t": small_table(spark, rows, "Title string, Empty string, `Títle` string, `No. Seats` int")})
+    tidy = tidy_staged_table(spark, source.path, "t")
+    assert tidy.columns == ["title", "title_2", "no_seats"]
+    assert rows_of(tidy) == [(None, None, None), ("A", "x", 1)]
+
+
 def test_workbooks_reach_the_warehouse_once(spark, awkward, tmp_path):
     warehouse = write_tables(tmp_path, movie=[(1, "u/bare", "Bare", "2020-02-01"), (2, "u/lonely", "Lonely", "2003-03-03")])
     first, second = (rows_of(workbooks_to_warehouse(spark, awkward, warehouse), "table_name", "rows_inserted") for _ in range(2))
@@ -214,3 +223,14 @@ def test_catalog_tables(spark, awkward, tmp_path):
     for _ in range(2):
         schema.drop_table("added")
     assert not schema.has_column("added", "title") and any((tmp_path / "added").iterdir())
+
+
+def test_a_split_database_read_loses_and_doubles_nothing(spark, tmp_path):
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    # An embedded, in-memory database; the password is made up for the test.
+    database = Database("jdbc:derby:memory:split;create=true", {"user": "app", "password": "not-a-secret"})
+    rows = in_order([(None, "no id"), (-(2**62), "低"), (2**62, "🎬"), *((i, "plain") for i in range(20))])
+    database.append(small_table(spark, rows, "id bigint, title string"), "films")
+    read = database.read_query(spark, "SELECT * FROM films", split_by='"id"', partitions=5)
+    assert rows_of(read) == rows and read.rdd.getNumPartitions() == 5
+    assert "not-a-secret" not in repr(database)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from boxreel.filesystem import Location
 from boxreel.sources.store import Store
+from boxreel.streaming import job as stream_job
 from boxreel.streaming import loads, statistics
 from tests.support import arrow_table, assert_matches_sql, rows_of, write_tables
 from tests.test_jobs_against_sql import EXPECTED, OPEN_COLUMNS
@@ -94,3 +95,10 @@ def test_a_review_waits_for_its_listing_across_a_restart(spark, tmp_path):
     assert after([{**listing, "title": ""}]) == [("waiting", 1)]
     assert after([listing]) == after([listing]) == [("released", 1)]
     assert Store(spark, output).read("waiting_reviews").isEmpty()
+
+
+def test_long_streams_merge_their_parts(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_job, "_MAX_PARTS", 2)
+    job = statistics.stream_weekly_review_volume
+    assert_matches_sql(job(spark, awkward, str(tmp_path), stream_job.Pace(backlog_batches=5)), awkward, EXPECTED[job])
+    assert len(Store(spark, tmp_path).folders("review_scores")) <= 2

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from boxreel.plans.end_to_end import release_study_from_csv
+from boxreel.plans import end_to_end
 from boxreel.plans.studies import budget, critic, duckdb_sql, forecasts, release, robustness
 from boxreel.plans.warehouse.duckdb_sql import child_loads, film_load
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
@@ -29,6 +29,11 @@ def dataset(folder: str, sql: str = duckdb_sql.RELEASE_DATASET) -> pd.DataFrame:
     return films.assign(year=[day.year for day in films.reldate])
 
 
+def with_run_length(formula: str) -> str:
+    unfiltered = duckdb_sql.RELEASE_DATASET.replace("AND avg_run_per_theatre > 0", "")
+    return unfiltered.replace("ln(avg_run_per_theatre)", f"ln({formula})")
+
+
 def models(films: pd.DataFrame, scores=release.MODELS):
     """Each model's outcome name and its films, with columns x, y and z."""
     for outcome, score in scores.items():
@@ -63,24 +68,40 @@ def test_release_study(spark, folder, tmp_path):
 
 
 def test_release_study_with_worldwide_run_length(spark, folder, tmp_path):
-    sql = duckdb_sql.RELEASE_DATASET.replace("AND avg_run_per_theatre > 0", "")
-    sql = sql.replace("ln(avg_run_per_theatre)", "ln(worldwide_box_office / theatre_count)")
+    sql = with_run_length("worldwide_box_office / theatre_count")
     result = release.release_study_worldwide(spark, folder, str(tmp_path))
     assert_result(result, findings(dataset(folder, sql), result.columns))
     profile = ("preview", "columns", "numeric_summary", "text_summary")
     assert [Store(spark, tmp_path).read(f"release_{name}").count() for name in profile] == [10, 21, 17, 3]
 
 
-def test_release_study_from_csv(spark, sample, tmp_path):
+def test_release_study_from_csv_resumes_after_a_stop(spark, sample, tmp_path, monkeypatch):
     records = staged_by_hand(sample)
     staged = {feed.table: [fields for _, name, fields in records if name == feed.name] for feed in FEEDS}
     staging = write_tables(tmp_path / "staging", **staged, **{table.name: [] for table in WAREHOUSE_TABLES})
     loads = f"WITH {film_load(False)}, {child_loads('loaded_movie', False)}"
     loaded = {table.name: duck(staging, f"{loads} FROM loaded_{table.name}").to_pylist() for table in WAREHOUSE_TABLES}
     films = dataset(write_tables(tmp_path / "warehouse", **loaded))
-    for _ in range(2):
-        result = release_study_from_csv(spark, sample, str(tmp_path / "run"))
-        assert_result(result, findings(films, result.columns))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(end_to_end, "run_release_study", None)
+        end_to_end.release_study_from_csv(spark, sample, str(tmp_path / "run"))
+    result = end_to_end.release_study_from_csv(spark, sample, str(tmp_path / "run"))
+    assert_result(result, findings(films, result.columns))
+    assert Store(spark, tmp_path / "run" / "warehouse").version == 1
+
+
+def test_release_study_on_natural_keys(spark, sample, tmp_path):
+    result = end_to_end.release_study_natural_keys(spark, sample, str(tmp_path / "run"))
+    migrated = Store(spark, tmp_path / "run" / "warehouse")
+    rows = {table.name: migrated.read(table.name).toArrow().to_pylist() for table in WAREHOUSE_TABLES}
+    films = dataset(write_tables(tmp_path / "tables", **rows), with_run_length("owr_dist / theatre_count"))
+    assert_result(result, findings(films, result.columns))
+
+
+def test_dataset_profile(spark, folder):
+    films = duck(folder, duckdb_sql.RELEASE_DATASET).to_pandas()
+    profile = rows_of(release.release_dataset_profile(spark, folder).drop("data_type"))
+    assert profile == sorted((column, len(films), filled) for column, filled in films.count().items())
 
 
 def test_older_distribution_tables_fall_back_to_opening_per_theatre(spark, awkward):
@@ -146,6 +167,15 @@ def test_critic_study_and_its_charts(spark, folder):
     assert_rows(critic.trend_line_points(spark, folder), points)
 
 
+def test_critic_model_summaries(spark, folder):
+    fits = {outcome: fitted(rows) for outcome, rows in models(dataset(folder, duckdb_sql.CRITIC_DATASET), critic.MODELS)}
+    names = ["intercept", "criticscore_mean", BUDGET]
+    terms = [(outcome, *term) for outcome, fit in fits.items() for term in zip(names, fit.beta, fit.errors)]
+    assert_rows(critic.critic_study_coefficients(spark, folder).select("outcome", "term", "estimate", "std_error"), terms)
+    checks = critic.critic_study_model_checks(spark, folder).select("outcome", "r_squared", "condition_number")
+    assert_rows(checks, [(outcome, fit.r_squared, np.linalg.cond(fit.design)) for outcome, fit in fits.items()])
+
+
 def test_yearly_models_and_cross_validation(spark, folder):
     yearly, folds = [], []
     for outcome, rows in models(dataset(folder)):

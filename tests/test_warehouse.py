@@ -8,9 +8,16 @@ from boxreel.operators.constraints import ConstraintViolation
 from boxreel.plans.studies.scores import USER_SCORE_TABLE, refresh_window_scores, user_window_scores
 from boxreel.plans.warehouse import children, load
 from boxreel.plans.warehouse.films import RejectedDelivery
-from boxreel.plans.warehouse.maintenance import change_film_ids, purge_undated_sales, repair_expert_reviews, restrict_delete
+from boxreel.plans.warehouse.maintenance import (
+    change_film_ids,
+    compact_tables,
+    purge_undated_sales,
+    repair_expert_reviews,
+    restrict_delete,
+)
+from boxreel.plans.warehouse.natural_keys import load_natural_key_warehouse, migrate_natural_key_warehouse
 from boxreel.runtime import small_table
-from boxreel.schemas import WAREHOUSE_TABLES
+from boxreel.schemas import CHILD_TABLES, WAREHOUSE_TABLES
 from boxreel.sources.store import Store
 from tests.awkward import BIG_ID, awkward_tables
 from tests.support import rows_of, write_tables
@@ -144,3 +151,27 @@ def test_repair_numbers_the_rows_and_reports_filled_scores(spark, folder):
     ids = rows_of(repair_expert_reviews(spark, folder, folder), "id")
     assert ids == [(i + 1,) for i in range(len(ids))]
     assert rows_of(Store(spark, folder).read("filled_score_counts")) == [(1, 4)]
+
+
+def test_migration_keeps_each_row_with_its_film(spark, awkward, tmp_path):
+    load_natural_key_warehouse(spark, awkward, str(tmp_path / "old"))
+    migrate_natural_key_warehouse(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    old, new = Store(spark, tmp_path / "old"), Store(spark, tmp_path / "new")
+    for table in CHILD_TABLES:
+        rows = old.read(table.name)
+        moved = new.read(table.name).join(new.read("movie"), "movie_id").select(rows.columns)
+        assert rows_of(moved.union(new.read(f"{table.name}_quarantine"))) == rows_of(rows) != []
+    assert rows_of(new.read("user_reviews_quarantine"), "url") == [("u/undated-0",)]
+
+
+def test_compaction_keeps_every_row(spark, folder):
+    load.load_user_reviews(spark, folder, folder)
+    before = contents(spark, folder)
+    assert ("user_reviews", 2, 1) in rows_of(compact_tables(spark, folder))
+    assert contents(spark, folder) == before
+
+
+def test_a_trial_run_leaves_the_warehouse_alone(spark, folder, tmp_path):
+    files = set(tmp_path.rglob("*"))
+    assert not load.load_performance(spark, folder).where("is_new").isEmpty()
+    assert set(tmp_path.rglob("*")) == files
