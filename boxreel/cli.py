@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.plans import end_to_end
+from boxreel.plans import end_to_end, housekeeping
 from boxreel.plans.ingest import access, exports, staging, workbooks
 from boxreel.plans.quality import keys, matching, parsing, profiles
 from boxreel.plans.reviews import features, raters
@@ -23,11 +23,29 @@ from boxreel.sources.store import Store
 from boxreel.streaming import loads, statistics
 
 _MODULES = (
-    *(workbooks, staging, exports, access),
-    *(parsing, keys, profiles, matching),
-    *(load, natural_keys, maintenance),
-    *(scores, budget, critic, release, robustness, forecasts),
-    *(features, raters, end_to_end, loads, statistics),
+    workbooks,
+    staging,
+    exports,
+    access,
+    parsing,
+    keys,
+    profiles,
+    matching,
+    load,
+    natural_keys,
+    maintenance,
+    scores,
+    budget,
+    critic,
+    release,
+    robustness,
+    forecasts,
+    features,
+    raters,
+    end_to_end,
+    loads,
+    statistics,
+    housekeeping,
 )
 
 
@@ -59,9 +77,8 @@ def _reader(kind: Any) -> Callable[[str], Any]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="boxreel", description="Film data jobs on Spark. @FILE reads further arguments, one per line.", fromfile_prefix_chars="@"
-    )
+    about = "Film data jobs on Spark. @FILE reads further arguments from a file, one per line."
+    parser = argparse.ArgumentParser(prog="boxreel", description=about, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

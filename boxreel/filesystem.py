@@ -34,6 +34,9 @@ class Location:
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def names(self, pattern: str) -> list[str]:
         """The names inside this folder that match a glob."""
         return [status.getPath().getName() for status in self._matching(pattern)]

@@ -3,7 +3,8 @@
 
 def _date(text: str, forms: dict[str, str]) -> str:
     cases = " ".join(
-        f"WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime(regexp_extract({text}, '{pattern}', 1), '{form}')"
+        f"WHEN regexp_full_match({text}, '{pattern}')"
+        f" THEN try_strptime(regexp_extract({text}, '{pattern}', 1), '{form}')"
         for pattern, form in forms.items()
     )
     return f"CAST(CASE WHEN contains({text}, '0000') THEN NULL {cases} END AS DATE)"
@@ -52,7 +53,8 @@ def pearson(x: str, y: str) -> str:
 
 
 def average_rank(value: str, group: str) -> str:
-    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + (count(*) OVER (PARTITION BY {group}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {group}, {value})"
+    return f"rank() OVER (PARTITION BY {group} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 def _incomplete_beta(x: str, a: str, b: str) -> str:

@@ -7,7 +7,8 @@ pass column names or short formulas.
 
 from pyspark.sql import DataFrame
 
-from boxreel.functions.sql import derive
+from boxreel.functions.frames import derive
+from boxreel.functions.sql import literal
 
 # Smaller probabilities are reported as zero.
 SMALLEST_P = 1e-300
@@ -59,7 +60,7 @@ def with_t_critical(rows: DataFrame, df: str, confidence: float) -> DataFrame:
     """
     if not 0 < confidence < 1:
         raise ValueError(f"The confidence must lie between 0 and 1, not {confidence}.")
-    level = f"{confidence!r}D"
+    level = literal(confidence)
     rows = derive(
         rows,
         _df=f"IF({df} > 0, double({df}), NULL)",

@@ -1,31 +1,50 @@
-"""Helpers for stating formulas as Spark SQL text."""
+"""Pieces of Spark SQL text, in which the longer formulas are stated."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
 
 ColumnOrName = Column | str
 
 
 def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
+    """A column name as an identifier."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(text: str) -> str:
-    """Text as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def literal(value: str | float) -> str:
+    """A text or a finite number as a string or double literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"{float(value)!r}D"
+
+
+def array_of(values: Iterable[str]) -> str:
+    return f"array({', '.join(values)})"
+
+
+def struct_of(columns: Iterable[str]) -> str:
+    return f"struct({', '.join(map(quoted, columns))})"
+
+
+def stacked(rows: Sequence[Sequence[str]], names: str) -> str:
+    """A generator that turns each input row into ``rows``, with the comma-separated column ``names``."""
+    return f"stack({len(rows)}, {', '.join(value for row in rows for value in row)}) AS ({names})"
+
+
+def all_present(columns: Iterable[str]) -> str:
+    return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
 
 
 def is_finite(value: str) -> str:
-    """SQL that is true for an ordinary number. Spark orders NaN above infinity."""
+    """True for an ordinary number. Spark orders NaN above infinity."""
     return f"abs(double({value})) < double('inf')"
 
 
-def finite(value: str) -> str:
-    """SQL for a value as a double, with NaN and the infinities turned into null."""
-    return f"IF({is_finite(value)}, double({value}), NULL)"
+def all_finite(columns: Iterable[str]) -> str:
+    return " AND ".join(is_finite(quoted(column)) for column in columns)
 
 
-def derive(rows: DataFrame, **formulas: str) -> DataFrame:
-    """Add or replace columns given as SQL. A formula may use the new names before it."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+def finite(value: str) -> str:
+    """The value as a double, with NaN and the infinities turned into null."""
+    return f"IF({is_finite(value)}, double({value}), NULL)"

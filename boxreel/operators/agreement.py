@@ -1,13 +1,19 @@
-"""How closely pairs of raters agree on the items that both have scored."""
+"""How closely pairs of raters agree on the items that both have scored.
+
+Two exact prunings keep crowded items from pairing everyone with everyone. Raters with too few
+items cannot qualify. And a pair that shares ``m`` items shares one outside the ``m - 1`` most
+crowded, so those hubs make no pairs: their scores travel with each rater and are added afterwards.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.operators.joins import KeySpread, join_skewed
 from boxreel.operators.moments import correlation
 from boxreel.runtime import materialize
 
+# What one shared item, scored a and b, adds to each of a pair's sums.
 _TERMS = {
     "shared": "1",
     "sum_a": "{a}",
@@ -19,46 +25,43 @@ _TERMS = {
 }
 
 
-def rater_agreement(scores: DataFrame, min_shared: int) -> DataFrame:
-    """(rater_a, rater_b, shared, mean_gap, mean_abs_gap, r) for raters sharing ``min_shared`` items.
-
-    ``scores`` has one whole-number ``score`` per ``item`` and ``rater``. Two exact prunings keep
-    crowded items from pairing everyone with everyone. Raters with too few items cannot qualify.
-    And a qualifying pair shares an item outside the ``min_shared - 1`` most crowded ones, so
-    those hubs make no pairs: their scores travel with each rater and are added afterwards.
-    """
-    scores = materialize(scores.selectExpr("item", "rater", "double(score) AS score"))
-    crowds = scores.groupBy("item").agg(F.expr("count(*) AS crowd"))
+def _linking_scores(scores: DataFrame, min_shared: int) -> tuple[DataFrame, list[str]]:
+    """The scores that may bring a pair together, and the columns that hold their rater's hub scores."""
+    crowds = aggregate(scores, ["item"], crowd="count(*)")
     hubs = [row.item for row in crowds.orderBy(F.desc("crowd"), "item").take(min_shared - 1)]
-    hub_scores = [F.max(F.when(F.col("item") == hub, F.col("score"))).alias(f"hub_{i}") for i, hub in enumerate(hubs)]
-    raters = scores.groupBy("rater").agg(F.expr("count(*) AS items"), *hub_scores).where(f"items >= {min_shared}")
+    hub_columns = {f"hub_{i}": F.max(F.when(F.col("item") == hub, F.col("score"))) for i, hub in enumerate(hubs)}
+    raters = scores.groupBy("rater").agg(F.expr("count(*) AS items"), *(c.alias(n) for n, c in hub_columns.items()))
+
     linking = join_skewed(scores.where(~F.col("item").isin(hubs)), crowds.where("crowd > 1"), ["item"])
-    linking = materialize(join_skewed(linking, raters.drop("items"), ["rater"]))
+    linking = join_skewed(linking, raters.where(F.col("items") >= min_shared), ["rater"])
+    return materialize(linking), list(hub_columns)
 
+
+def _pair_sums(linking: DataFrame, hubs: list[str]) -> DataFrame:
     def side(suffix: str) -> DataFrame:
-        return linking.selectExpr("item", *(f"{c} AS {c}_{suffix}" for c in linking.columns if c not in ("item", "crowd")))
+        return project(linking, "item", **{f"{column}_{suffix}": column for column in ("rater", "score", *hubs)})
+
+    def total(term: str) -> str:
+        on_hubs = [f"IF({h}_a + {h}_b IS NULL, 0, {term.format(a=f'{h}_a', b=f'{h}_b')})" for h in hubs]
+        return f"sum({term.format(a='score_a', b='score_b')}) + max({' + '.join(['0', *on_hubs])})"
 
+    # A row's work is its item's crowd, so the remaining large items are split by that.
     spread = KeySpread.measure(linking, ["item"], weight="crowd")
     pairs = join_skewed(side("a"), side("b"), ["item"], spread=spread).where("rater_a < rater_b")
-    hub_columns = [f"hub_{i}_{suffix}" for i in range(len(hubs)) for suffix in "ab"]
-    sums = pairs.groupBy("rater_a", "rater_b").agg(
-        *(F.expr(f"sum({term.format(a='score_a', b='score_b')}) AS {name}") for name, term in _TERMS.items()),
-        *(F.expr(f"max({column}) AS {column}") for column in hub_columns),
-    )
+    return aggregate(pairs, ["rater_a", "rater_b"], **{name: total(term) for name, term in _TERMS.items()})
 
-    def with_hubs(name: str, term: str) -> str:
-        shared = [(f"hub_{i}_a", f"hub_{i}_b") for i in range(len(hubs))]
-        return " + ".join([name, *(f"IF({a} + {b} IS NULL, 0, {term.format(a=a, b=b)})" for a, b in shared)])
 
-    def centred(a: str, b: str) -> str:
-        return f"(shared * sum_{a}{b} - sum_{a} * sum_{b})"
+def rater_agreement(scores: DataFrame, min_shared: int) -> DataFrame:
+    """(rater_a, rater_b, shared, mean_gap, mean_abs_gap, r) for raters sharing ``min_shared`` items.
 
-    totals = derive(sums, **{name: with_hubs(name, term) for name, term in _TERMS.items()})
-    return totals.where(f"shared >= {min_shared}").selectExpr(
-        "rater_a",
-        "rater_b",
-        "shared",
-        "(sum_a - sum_b) / shared AS mean_gap",
-        "sum_gap / shared AS mean_abs_gap",
-        f"{correlation(centred('a', 'b'), centred('a', 'a'), centred('b', 'b'))} AS r",
+    ``scores`` has one whole-number ``score`` per ``item`` and ``rater``, so plain sums are exact.
+    """
+    scores = materialize(project(scores, "item", "rater", score="double(score)"))
+    sums = derive(
+        _pair_sums(*_linking_scores(scores, min_shared)).where(F.col("shared") >= min_shared),
+        s_aa="shared * sum_aa - sum_a * sum_a",
+        s_ab="shared * sum_ab - sum_a * sum_b",
+        s_bb="shared * sum_bb - sum_b * sum_b",
     )
+    gaps = {"mean_gap": "(sum_a - sum_b) / shared", "mean_abs_gap": "sum_gap / shared"}
+    return project(sums, "rater_a", "rater_b", "shared", **gaps, r=correlation("s_ab", "s_aa", "s_bb"))

@@ -13,11 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import quoted
+from boxreel.functions.frames import aggregate, project
 from boxreel.operators.correlation import spearman
-from boxreel.operators.profiling import numeric_cells
+from boxreel.operators.profiling import approx_quantiles
 from boxreel.operators.wide import matrices, pairwise_moments
 
 _QUANTILES = 256
@@ -26,15 +25,13 @@ _BINS = 2 * (_QUANTILES + 1) + 1
 
 
 def _edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
-    levels = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
-    quantiles = F.expr(f"percentile_approx(value, array({levels}), {8 * _QUANTILES})")
-    found = dict(numeric_cells(rows, columns).groupBy("column_name").agg(quantiles).collect())
-    return [np.unique(found[column] or []) for column in columns]
+    levels = np.linspace(0, 1, _QUANTILES + 1)
+    return [np.unique(found) for found in approx_quantiles(rows, columns, levels, rank_error=1 / (8 * _QUANTILES))]
 
 
 def _bins(edges: list[np.ndarray], matrix: np.ndarray) -> np.ndarray:
     """Odd bins hold values equal to an edge and even ones those between; ``_BINS`` is missing."""
-    bins = [np.searchsorted(e, column, "left") + np.searchsorted(e, column, "right") for e, column in zip(edges, matrix.T)]
+    bins = [e.searchsorted(column, "left") + e.searchsorted(column, "right") for e, column in zip(edges, matrix.T)]
     return np.where(np.isnan(matrix), _BINS, np.array(bins).T)
 
 
@@ -80,25 +77,31 @@ def _bin_ranks(edges: list[np.ndarray], ranks: np.ndarray, matrix: np.ndarray) -
     return ranks[np.arange(len(edges)), _bins(edges, matrix)]
 
 
-def approx_spearman(rows: DataFrame, columns: Sequence[str], max_error: float) -> DataFrame:
-    """(col_x, col_y, n, rho) for each pair of different columns, on the rows that have both."""
-    rows, k = rows.select(*map(quoted, columns)), len(columns)
-    edges = _edges(rows, columns)
+def _ranks_and_angles(rows: DataFrame, edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The bin ranks by column and bin, and the angles by column and partner. Fetches one row per column."""
+    k = len(edges)
+    counted = rows.mapInArrow(partial(_count_bins, edges), "column long, partner long, bin long, n long")
     judged = (
-        rows.mapInArrow(partial(_count_bins, edges), "column bigint, partner bigint, bin bigint, n bigint")
-        .groupBy("column", "partner", "bin")
-        .agg(F.expr("sum(n) AS n"))
+        aggregate(counted, ["column", "partner", "bin"], n="sum(n)")
         .groupBy("column")
-        .applyInPandas(lambda bins: _judge_column(k, bins), "column bigint, ranks array<double>, angles array<double>")
+        .applyInPandas(lambda bins: _judge_column(k, bins), "column long, ranks array<double>, angles array<double>")
     )
     ranks, angles = np.full((k, _BINS + 1), np.nan), np.zeros((k, k))
     for found in judged.collect():
         ranks[found.column, :_BINS], angles[found.column] = found.ranks, found.angles
+    return ranks, angles
+
 
+def approx_spearman(rows: DataFrame, columns: Sequence[str], max_error: float) -> DataFrame:
+    """(col_x, col_y, n, rho) for each pair of different columns, on the rows that have both."""
+    rows = project(rows, *columns)
+    edges = _edges(rows, columns)
+    ranks, angles = _ranks_and_angles(rows, edges)
     moments = pairwise_moments(rows, columns, partial(_bin_ranks, edges, ranks))
-    cells = moments.table.where("col_x != col_y").selectExpr("col_x", "col_y", "n", f"{moments.r('x', 'y')} AS rho")
-    doubtful = [(columns[i], columns[j]) for i, j in zip(*np.nonzero(np.triu(angles + angles.T > max_error, 1)))]
+    cells = project(moments.table.where("col_x != col_y"), "col_x", "col_y", "n", rho=moments.r("x", "y"))
+
+    doubtful = [(columns[i], columns[j]) for i, j in np.argwhere(np.triu(angles + angles.T > max_error, 1))]
     if not doubtful:
         return cells
     corrected = cells.join(spearman(rows, doubtful), ["col_x", "col_y"], "left")
-    return corrected.selectExpr("col_x", "col_y", "n", "coalesce(spearman_r, rho) AS rho")
+    return project(corrected, "col_x", "col_y", "n", rho="coalesce(spearman_r, rho)")

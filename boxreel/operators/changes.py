@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, project, union_labelled
 from boxreel.functions.sql import literal, quoted
-from boxreel.operators.joins import join_skewed, union_all
+from boxreel.operators.joins import join_skewed
 
 
 def one_row_per_key(rows: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -15,16 +16,16 @@ def one_row_per_key(rows: DataFrame, stored: DataFrame, key: Sequence[str], valu
     The keys not yet ``stored`` are what an insert that skips conflicts would add. One aggregate
     does the work of a window and an anti-join, so hot keys shrink before the only shuffle.
     """
-    # A lone value needs no struct, which keeps the aggregation hash-based.
-    ordered = ", ".join(f"{quoted(value)} IS NULL, {quoted(value)}" for value in values)
-    rank = f"struct({ordered})" if len(values) > 1 else quoted(values[0]) if values else "0"
-    winner = [f"_rank.{quoted(v)}" if len(values) > 1 else f"_rank AS {quoted(v)}" for v in values]
-    names = [quoted(column) for column in key]
-    claims = rows.selectExpr(*names, f"{rank} AS _rank", "false AS _stored").union(stored.selectExpr(*names, "NULL", "true"))
-    keys = claims.groupBy(*key).agg(
-        F.expr("min(_rank) AS _rank"), F.expr("count_if(NOT _stored) AS n_rows"), F.expr("bool_or(_stored) AS is_stored")
-    )
-    return keys.where("n_rows > 0").selectExpr(*names, *winner, "n_rows", "is_stored")
+    if len(values) > 1:
+        packed = "struct(" + ", ".join(f"{quoted(value)} IS NULL, {quoted(value)}" for value in values) + ")"
+        unpacked = {value: f"_values.{quoted(value)}" for value in values}
+    else:
+        # A lone value needs no struct, which keeps the aggregation hash-based.
+        packed, unpacked = quoted(values[0]) if values else "0", dict.fromkeys(values, "_values")
+    arriving = project(rows, *key, _values=packed, is_stored="false")
+    claims = arriving.union(project(stored, *key, _values="NULL", is_stored="true"))
+    keys = aggregate(claims, key, _values="min(_values)", n_rows="count_if(NOT is_stored)", is_stored="max(is_stored)")
+    return project(keys.where("n_rows > 0"), *key, **unpacked, n_rows="n_rows", is_stored="is_stored")
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,8 +35,8 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
 def add_totals(target: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``increments`` to a table of sums and counts, column by column and key by key."""
-    sums = [F.expr(f"sum({quoted(column)}) AS {quoted(column)}") for column in increments.columns if column not in key]
-    return target.select(*increments.columns).union(increments).groupBy(*key).agg(*sums)
+    sums = {column: f"sum({quoted(column)})" for column in increments.columns if column not in key}
+    return aggregate(target.select(*increments.columns).union(increments), key, **sums)
 
 
 def next_id(stored: DataFrame, column: str) -> int:
@@ -45,13 +46,13 @@ def next_id(stored: DataFrame, column: str) -> int:
 
 def rekey(rows: DataFrame, mapping: DataFrame, column: str) -> DataFrame:
     """Change ``column`` by a map of (old_id, new_id), all ids at once; ``is_mapped`` tells where."""
-    lookup = mapping.selectExpr(f"old_id AS {quoted(column)}", "new_id AS _new_id")
+    lookup = project(mapping, **{column: "old_id"}, _new_id="new_id")
     changed = join_skewed(rows, lookup, [column], "left").withColumn(column, F.coalesce("_new_id", column))
-    return changed.select(*rows.columns, F.expr("_new_id IS NOT NULL AS is_mapped"))
+    return project(changed, *rows.columns, is_mapped="_new_id IS NOT NULL")
 
 
 def count_children(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Add, under each name in ``children``, how many of that table's rows point at the parent."""
-    pointers = union_all([rows.selectExpr(quoted(key), f"{literal(name)} AS _child") for name, rows in children.items()])
-    counts = pointers.groupBy(key).agg(*(F.expr(f"count_if(_child = {literal(n)}) AS {quoted(n)}") for n in children))
+    pointers = union_labelled("_child", {name: rows.select(key) for name, rows in children.items()})
+    counts = aggregate(pointers, [key], **{name: f"count_if(_child = {literal(name)})" for name in children})
     return parents.join(counts, key, "left").fillna(0, list(children))

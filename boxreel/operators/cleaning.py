@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, literal, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import literal, quoted
 from boxreel.functions.text import clean_cell, drop_dot_runs, header_to_name, is_null_token
 from boxreel.operators.joins import join_skewed
+from boxreel.runtime import small_table
 
 TITLE = "title"
 
@@ -45,35 +47,39 @@ def without_null_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~is_null_token(text), text) for name, text in texts.items()})
 
 
+def _every_cell(sheet_rows: DataFrame) -> DataFrame:
+    return sheet_rows.selectExpr("file_name", "row_no", "posexplode(cells) AS (i, value)")
+
+
 def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
     """The non-empty cells of ``read_sheet_rows`` as (file_name, row_no, col_no, value)."""
-    cells = sheet_rows.selectExpr("file_name", "row_no", "posexplode(cells) AS (i, value)")
-    return cells.where("value IS NOT NULL").selectExpr("file_name", "row_no", "i + 1 AS col_no", "value")
+    filled = _every_cell(sheet_rows).where("value IS NOT NULL")
+    return filled.selectExpr("file_name", "row_no", "i + 1 AS col_no", "value")
 
 
 def sheet_columns(sheet_rows: DataFrame) -> DataFrame:
-    """Every sheet's columns: the header, the name it gets, and whether any cell below is filled.
-
-    A column without a header is named by its place, and repeats of a name are numbered.
-    """
-    columns = (
-        sheet_rows.selectExpr("file_name", "row_no", "posexplode(cells) AS (i, value)")
-        .groupBy("file_name", "i")
-        .agg(
-            F.expr("max(IF(row_no = 1, value, NULL)) AS header"),
-            F.expr("count_if(row_no > 1 AND value IS NOT NULL) AS filled_cells"),
-        )
+    """Every sheet's columns: the header, the name it gets, and whether any cell below is filled."""
+    columns = aggregate(
+        _every_cell(sheet_rows),
+        ["file_name", "i"],
+        header="max(IF(row_no = 1, value, NULL))",
+        filled_cells="count_if(row_no > 1 AND value IS NOT NULL)",
     )
     return _named(columns).selectExpr(
         "file_name", "i + 1 AS col_no", "header", "column_name", "filled_cells", "filled_cells > 0 AS kept"
     )
 
 
-def clean_sheets(sheet_rows: DataFrame, columns: DataFrame) -> DataFrame:
+def sheet_layouts(sheet_rows: DataFrame) -> DataFrame:
+    """Per sheet its kept columns in order, as ``layout``. The format allows 16,384 at most."""
+    kept = "sort_array(collect_list(IF(kept, struct(col_no, column_name), NULL)))"
+    return aggregate(sheet_columns(sheet_rows), ["file_name"], layout=kept)
+
+
+def clean_sheets(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """The rows below each header as (file_name, row_no, names, values), without empty columns.
 
-    Sheets differ in layout, so each row carries its sheet's column ``names`` beside its cleaned
-    ``values``. ``columns`` is the result of ``sheet_columns``.
+    Sheets differ in layout, so each row carries its sheet's column ``names`` beside its cleaned ``values``.
     """
 
     def cleaned(column: Column) -> Column:
@@ -81,18 +87,12 @@ def clean_sheets(sheet_rows: DataFrame, columns: DataFrame) -> DataFrame:
         return F.when(column["column_name"] == TITLE, drop_dot_runs(text)).otherwise(text)
 
     body = sheet_rows.where("row_no > 1").select("file_name", "row_no", "cells")
-    return join_skewed(body, sheet_layouts(columns), ["file_name"]).select(
+    return join_skewed(body, layouts, ["file_name"]).select(
         "file_name", "row_no", F.expr("layout.column_name AS names"), F.transform("layout", cleaned).alias("values")
     )
 
 
-def sheet_layouts(columns: DataFrame) -> DataFrame:
-    """Per sheet its kept columns in order, as ``layout``. The format allows 16,384 at most."""
-    kept = "sort_array(collect_list(IF(kept, struct(col_no, column_name), NULL))) AS layout"
-    return columns.groupBy("file_name").agg(F.expr(kept))
-
-
 def named_values(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
     """The rows of ``clean_sheets`` with one column per name, null where a sheet lacks it."""
-    picks = (f"get(values, int(array_position(names, {literal(name)})) - 1) AS {quoted(name)}" for name in names)
-    return cleaned.selectExpr("file_name", "row_no", *picks)
+    picks = {name: f"get(values, int(array_position(names, {literal(name)})) - 1)" for name in names}
+    return project(cleaned, "file_name", "row_no", **picks)

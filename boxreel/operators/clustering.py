@@ -15,11 +15,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import is_finite, quoted
+from boxreel.functions.frames import aggregate, project
+from boxreel.functions.sql import array_of, is_finite, quoted
 from boxreel.operators.wide import matrices
 from boxreel.runtime import materialize, small_table
 
+# The share of its cost that a grouping must keep when every row moves to its nearest centre.
 _SETTLED = 0.998
+_MAX_PASSES = 300
 _SCHEMA = "cluster int, feature string, n bigint, size bigint, centre double, overall_mean double"
 
 
@@ -51,10 +54,10 @@ def _assign(centres: np.ndarray, scale: np.ndarray, batches: Iterator[pa.RecordB
 
 def _group(points: DataFrame, centres: np.ndarray, scale: np.ndarray) -> _Grouping:
     parts = points.mapInArrow(partial(_assign, centres, scale), "slot bigint, total double, farthest array<double>")
-    slots = sorted(parts.groupBy("slot").agg(F.sum("total"), F.max("farthest")).collect())
-    totals = np.array([total for _, total, _ in slots]).reshape(len(centres), -1)
-    sizes = totals[:, -2]
-    return _Grouping(sizes, totals[:, :-2] / np.maximum(sizes, 1)[:, None], totals[:, -1].sum(), np.array(slots[0][2][1:]))
+    slots = sorted(aggregate(parts, ["slot"], total="sum(total)", farthest="max(farthest)").collect())
+    totals = np.array([slot.total for slot in slots]).reshape(len(centres), -1)
+    sums, sizes, costs = totals[:, :-2], totals[:, -2], totals[:, -1]
+    return _Grouping(sizes, sums / np.maximum(sizes, 1)[:, None], costs.sum(), np.array(slots[0].farthest[1:]))
 
 
 def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
@@ -75,36 +78,37 @@ def _scales(points: DataFrame) -> np.ndarray:
     return np.divide(1, deviation, out=np.zeros_like(deviation), where=least < greatest)
 
 
-def cluster_profiles(
-    rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0, max_passes: int = 300
-) -> DataFrame:
-    """Cluster the complete rows, and give each cluster's size and its mean in every column.
-
-    Clusters are numbered from 1 by falling size. There are none with fewer than ``k`` different rows.
-    """
-    spark, names = rows.sparkSession, [quoted(column) for column in columns]
-    points = materialize(rows.select(names).where(f"forall(array({', '.join(names)}), x -> {is_finite('x')})"))
-    centres = _first_centres(points, k, seed)
-    if len(centres) < k:
-        return small_table(spark, [], _SCHEMA)
-
+def _settled_grouping(points: DataFrame, centres: np.ndarray) -> _Grouping:
+    """Lloyd's algorithm. A cluster that empties starts again at the row farthest from its centre."""
     scale, candidate, own_cost = _scales(points), None, np.inf
-    for _ in range(max_passes):
+    for _ in range(_MAX_PASSES):
         grouping = _group(points, centres, scale)
         if grouping.cost >= _SETTLED * own_cost:
-            break
+            return candidate
         gain = grouping.sizes @ np.square((grouping.means - centres) * scale).sum(axis=1)
         candidate, own_cost, centres = grouping, grouping.cost - gain, grouping.means.copy()
         if not grouping.sizes.all():
             centres[grouping.sizes.argmin()], own_cost = grouping.farthest_row, np.inf
-    else:
-        raise RuntimeError(f"The clusters did not settle in {max_passes} passes.")
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes.")
+
+
+def cluster_profiles(rows: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+    """Cluster the complete rows, and give each cluster's size and its mean in every column.
+
+    Clusters are numbered from 1 by falling size. There are none with fewer than ``k`` different rows.
+    """
+    is_complete = f"forall({array_of(map(quoted, columns))}, x -> {is_finite('x')})"
+    points = materialize(project(rows, *columns).where(is_complete))
+    centres = _first_centres(points, k, seed)
+    if len(centres) < k:
+        return small_table(rows.sparkSession, [], _SCHEMA)
 
-    n = int(candidate.sizes.sum())
-    overall = candidate.sizes @ candidate.means / n
+    grouping = _settled_grouping(points, centres)
+    n = int(grouping.sizes.sum())
+    overall = grouping.sizes @ grouping.means / n
     profiles = [
-        (number, column, n, int(candidate.sizes[cluster]), candidate.means[cluster, i], overall[i])
-        for number, cluster in enumerate(np.argsort(-candidate.sizes, kind="stable"), start=1)
+        (number, column, n, int(grouping.sizes[cluster]), grouping.means[cluster, i], overall[i])
+        for number, cluster in enumerate(np.argsort(-grouping.sizes, kind="stable"), start=1)
         for i, column in enumerate(columns)
     ]
-    return small_table(spark, profiles, _SCHEMA)
+    return small_table(rows.sparkSession, profiles, _SCHEMA)

@@ -3,26 +3,23 @@
 from itertools import cycle
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, project
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import materialize_and_measure
+from boxreel.runtime import materialize, materialize_and_measure
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its lower end, at that node's own least neighbour."""
-    least = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-    return join_skewed(links, least, ["low"], "left").selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-    )
+    least = aggregate(links, ["high"], least="min(low)").withColumnRenamed("high", "low")
+    looked_up = join_skewed(links, least, ["low"], "left")
+    return project(looked_up, "high", low="coalesce(least, low)", moved="least IS NOT NULL")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.expr("min(low) AS least"))
-    return join_skewed(links, least, ["high"]).selectExpr(
-        "IF(low = least, high, low) AS high", "least AS low", "low != least AS moved"
-    )
+    looked_up = join_skewed(links, aggregate(links, ["high"], least="min(low)"), ["high"])
+    return project(looked_up, high="IF(low = least, high, low)", low="least", moved="low != least")
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -31,13 +28,10 @@ def least_connected(edges: DataFrame) -> DataFrame:
     A chain needs a number of steps logarithmic in its length. No step gathers a node's
     neighbours, and each is written out, so neither hubs nor lost executors hold it up.
     """
-    step = edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved")
-    quiet_steps = 0
-    for next_step in cycle([_large_star, _small_star]):
-        distinct = step.groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
-        links, seen = materialize_and_measure(distinct, moved="count_if(moved)")
-        quiet_steps = 0 if seen["moved"] else quiet_steps + 1
-        if quiet_steps == 2:
-            break
-        step = next_step(links.drop("moved"))
-    return links.selectExpr("high AS node", "low AS root")
+    links = materialize(project(edges.where("a != b"), high="greatest(a, b)", low="least(a, b)").distinct())
+    steps, quiet_steps = cycle([_small_star, _large_star]), 0
+    while quiet_steps < 2:
+        relinked = aggregate(next(steps)(links), ["high", "low"], moved="bool_or(moved)")
+        relinked, seen = materialize_and_measure(relinked, moves="count_if(moved)")
+        links, quiet_steps = relinked.drop("moved"), 0 if seen["moves"] else quiet_steps + 1
+    return project(links, node="high", root="low")

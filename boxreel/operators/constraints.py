@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import literal, quoted
-from boxreel.operators.joins import join_skewed, narrowed_to, union_all
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
+from boxreel.functions.sql import all_present, literal, quoted, stacked, struct_of
+from boxreel.operators.joins import join_skewed, narrowed_to
+from boxreel.runtime import small_table
 
 _EXAMPLES_SHOWN = 5
 
@@ -33,11 +34,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Only this table's columns, in order and cast to their types."""
-        return rows.selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in self.columns.items()))
-
-
-def all_present(columns: Sequence[str]) -> str:
-    return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)
+        return project(rows, **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in self.columns.items()})
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,40 +42,35 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Keys that contain a null are exempt, as in SQL.
     """
-    versions = rows.where(all_present(key)).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    counts = versions.groupBy(*key).agg(F.expr("sum(_copies) AS n_rows"), F.expr("count(*) AS n_versions"))
-    return counts.where("n_rows > 1")
+    versions = aggregate(rows.where(all_present(key)), rows.columns, _copies="count(*)")
+    return aggregate(versions, key, n_rows="sum(_copies)", n_versions="count(*)").where("n_rows > 1")
 
 
 def compare_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per candidate key, telling how far it is from being a primary key.
-
-    All candidates are counted from one shuffle of the rows, grouped by all their columns.
-    """
+    """One row per candidate key, telling how far it is from being a primary key. The rows are read once."""
     columns = list(dict.fromkeys(column for key in candidates for column in key))
-    finest = rows.groupBy(*columns).agg(F.expr("count(*) AS n"))
-
-    def masked(key: Sequence[str]) -> str:
-        complete = all_present(key)
-        cells = (f"IF({complete if c in key else 'false'}, {quoted(c)}, NULL) AS {quoted(c)}" for c in columns)
-        return f"struct({literal(','.join(key))} AS candidate, {complete} AS complete, {', '.join(cells)}, n)"
-
-    keys = finest.selectExpr(f"inline(array({', '.join(map(masked, candidates))}))")
-    names = ", ".join(literal(",".join(key)) for key in candidates)
-    every_candidate = rows.sparkSession.sql(f"SELECT explode(array({names})) AS candidate, false AS complete, 0L AS n")
-    groups = keys.groupBy("candidate", "complete", *columns).agg(F.expr("sum(n) AS n")).drop(*columns)
-    return (
-        groups.unionByName(every_candidate)
-        .groupBy("candidate")
-        .agg(
-            F.expr("sum(IF(complete, 0, n)) AS null_rows"),
-            F.expr("count_if(complete) AS distinct_keys"),
-            F.expr("count_if(complete AND n > 1) AS repeated_keys"),
-            F.expr("sum(IF(complete, n - 1, 0)) AS surplus_rows"),
-            F.expr("max(IF(complete, n, 0)) AS largest_group"),
-        )
-        .selectExpr("*", "null_rows = 0 AND surplus_rows = 0 AS is_key")
+    keys = {",".join(key): key for key in candidates}
+
+    def key_value(key: Sequence[str]) -> list[str]:
+        """Null outside the key, and throughout if the key is incomplete, so that those rows form one group."""
+        return [f"IF({all_present(key) if c in key else 'false'}, {quoted(c)}, NULL)" for c in columns]
+
+    per_candidate = [(literal(name), all_present(key), *key_value(key)) for name, key in keys.items()]
+    values = aggregate(rows, columns, n="count(*)").selectExpr(
+        "n", stacked(per_candidate, ", ".join(["candidate", "complete", *map(quoted, columns)]))
+    )
+    groups = aggregate(values, ["candidate", "complete", *columns], n="sum(n)").drop(*columns)
+    every_candidate = small_table(rows.sparkSession, [(name, False, 0) for name in keys], groups.schema)
+    counts = aggregate(
+        groups.union(every_candidate),
+        ["candidate"],
+        null_rows="sum(IF(complete, 0, n))",
+        distinct_keys="count_if(complete)",
+        repeated_keys="count_if(complete AND n > 1)",
+        surplus_rows="sum(IF(complete, n - 1, 0))",
+        largest_group="max(IF(complete, n, 0))",
     )
+    return derive(counts, is_key="null_rows = 0 AND surplus_rows = 0")
 
 
 def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -86,6 +78,13 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
     return join_skewed(rows.where(all_present(key)), parent.select(*key), key, "anti")
 
 
+def _clashes(rows: DataFrame, others: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    holders = project(rows, *key, _is_new="true")
+    if others is not None:
+        holders = holders.union(project(narrowed_to(others, rows, key), *key, _is_new="false"))
+    return aggregate(holders.where(all_present(key)), key, _clash="count(*) > 1 AND bool_or(_is_new)").where("_clash")
+
+
 def violations(
     table: Table, rows: DataFrame, others: DataFrame | None = None, parent: DataFrame | None = None
 ) -> DataFrame:
@@ -93,24 +92,18 @@ def violations(
 
     ``others`` are the rows the table keeps besides them; faults among those alone do not count.
     """
-
-    def found(kind: str, columns: Sequence[str], offenders: DataFrame) -> DataFrame:
-        rule = literal(f"{table.name} {kind} ({', '.join(columns)})")
-        return offenders.selectExpr(f"{rule} AS rule", f"to_json(struct({', '.join(map(quoted, columns))})) AS offender")
-
-    required = list(dict.fromkeys(table.primary_key + table.not_null))
-    faults = [found("not null", required, rows.where(f"NOT ({all_present(required)})"))]
-    for key in (table.primary_key, *table.unique):
-        holders = rows.selectExpr(*map(quoted, key), "true AS _new")
-        if others is not None:
-            holders = holders.union(narrowed_to(others, rows, key).selectExpr(*map(quoted, key), "false"))
-        counts = holders.where(all_present(key)).groupBy(*key).agg(F.expr("count(*) > 1 AND bool_or(_new) AS _clash"))
-        faults.append(found("unique", key, counts.where("_clash")))
+    required = tuple(dict.fromkeys(table.primary_key + table.not_null))
+    faults = [("not null", required, rows.where(f"NOT ({all_present(required)})"))]
+    faults += [("unique", key, _clashes(rows, others, key)) for key in (table.primary_key, *table.unique)]
     if parent is not None:
         key = list(table.foreign_key)
         used = rows.where(all_present(key)).select(key).distinct()
-        faults.append(found("foreign key", key, used.join(parent.select(key), key, "anti")))
-    return union_all(faults)
+        faults.append(("foreign key", key, used.join(parent.select(key), key, "anti")))
+    described = {
+        f"{table.name} {kind} ({', '.join(columns)})": project(offenders, offender=f"to_json({struct_of(columns)})")
+        for kind, columns, offenders in faults
+    }
+    return union_labelled("rule", described)
 
 
 def enforce(table: Table, rows: DataFrame, others: DataFrame | None = None, parent: DataFrame | None = None) -> None:

@@ -1,30 +1,30 @@
-"""Pearson and Spearman correlations, as tests and as matrices in long form."""
+"""Pearson and Spearman correlations, as tests and as matrices."""
 
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.probability import correlation_p
-from boxreel.functions.sql import derive, is_finite, literal, quoted
+from boxreel.functions.sql import all_finite, array_of, literal, quoted, stacked
 from boxreel.operators.joins import KeySpread, join_skewed
 from boxreel.operators.moments import Moments, correlation
 from boxreel.operators.ordering import running_totals
-from boxreel.runtime import is_small, materialize, small_table
+from boxreel.runtime import is_small, materialize
 
 Pairs = Sequence[tuple[str, str]]
 
 
 def _points(rows: DataFrame, pairs: Pairs, by: Sequence[str]) -> DataFrame:
     """One (pair, x, y) per row and pair of columns, the pair known by its place in ``pairs``."""
-    xs, ys = (f"array({', '.join(f'double({quoted(name)})' for name in names)})" for names in zip(*pairs))
-    points = rows.selectExpr(*map(quoted, by), f"{xs} AS xs", f"{ys} AS ys").selectExpr("*", "posexplode(xs) AS (pair, x)")
-    return points.selectExpr(*map(quoted, by), "pair", "x", "ys[pair] AS y")
+    xs, ys = (array_of(f"double({quoted(name)})" for name in names) for names in zip(*pairs))
+    exploded = project(rows, *by, xs=xs, ys=ys).selectExpr("*", "posexplode(xs) AS (pair, x)")
+    return project(exploded, *by, "pair", "x", y="ys[pair]")
 
 
 def _labelled(results: DataFrame, pairs: Pairs) -> DataFrame:
-    col_x, col_y = (f"array({', '.join(map(literal, names))})[pair]" for names in zip(*pairs))
+    col_x, col_y = (f"{array_of(map(literal, names))}[pair]" for names in zip(*pairs))
     return derive(results, col_x=col_x, col_y=col_y).drop("pair")
 
 
@@ -32,7 +32,7 @@ def pair_moments(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> Momen
     """Moments of ``x`` and ``y`` per group and pair (col_x, col_y), each on the rows that have both."""
     points = _points(rows, pairs, by)
     if not by:
-        every_pair = small_table(rows.sparkSession, zip(range(len(pairs))), "pair int")
+        every_pair = project(rows.sparkSession.range(len(pairs), numPartitions=1), pair="int(id)")
         points = points.unionByName(every_pair, allowMissingColumns=True)
     table = _labelled(Moments.of(points, ["x", "y"], [*by, "pair"]).table, pairs)
     return Moments(table, ("x", "y"), (*by, "col_x", "col_y"))
@@ -40,9 +40,25 @@ def pair_moments(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> Momen
 
 def pearson_test(moments: Moments, x: str = "x", y: str = "y") -> DataFrame:
     """Per group ``n``, ``r`` and its two-sided ``p``, which is 1 for two points."""
-    tested = derive(moments.table, r=moments.r(x, y))
-    p = f"IF(n = 2 AND r IS NOT NULL, 1D, {correlation_p('r', 'n - 2')}) AS p"
-    return tested.selectExpr(*map(quoted, moments.by), "n", "r", p)
+    p = f"IF(n = 2 AND r IS NOT NULL, 1D, {correlation_p('r', 'n - 2')})"
+    return project(moments.table, *moments.by, "n", r=moments.r(x, y), p=p)
+
+
+def partial_test(moments: Moments, x: str = "x", y: str = "y", given: str = "z") -> DataFrame:
+    """Per group ``n``, the partial correlation ``r`` and two two-sided probabilities.
+
+    ``p`` treats the residuals as plain data, with n - 2 degrees of freedom. ``p_adjusted`` also
+    counts the one spent on ``given``, and equals the p of ``x`` in the regression on both.
+    """
+    tests = {"p": correlation_p("r", "n - 2"), "p_adjusted": correlation_p("r", "n - 3")}
+    return project(moments.table, *moments.by, "n", r=moments.partial_r(x, y, given), **tests)
+
+
+def _centred_ranks(points: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each distinct value's average rank on axis 0 (x) or 1 (y), less the mean rank."""
+    values = points.selectExpr(*map(quoted, group), "n", "posexplode(array(x, y)) AS (axis, value)")
+    totals = running_totals(aggregate(values, [*group, "axis", "value"], n="sum(n)"), ["value"], [*group, "axis"])
+    return materialize(project(totals, *group, "axis", "value", rank="before + (n - total) / 2"))
 
 
 def spearman(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
@@ -50,47 +66,40 @@ def spearman(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame
 
     Ranks are exact, taken among those rows, and ties share their average. Equal points are
     counted first and only distinct values are sorted, so heavy ties make the work smaller.
+    Group columns must not be null.
     """
     group = [*by, "pair"]
-    complete = _points(rows, pairs, by).where(f"{is_finite('x')} AND {is_finite('y')}")
-    points = materialize(complete.groupBy(*group, "x", "y").agg(F.expr("count(*) AS n")))
-    values = points.selectExpr(*map(quoted, group), "n", "posexplode(array(x, y)) AS (axis, value)")
-    counts = values.groupBy(*group, "axis", "value").agg(F.expr("sum(n) AS n"))
-    # Ranks less their mean, so that sums of their products are already centred.
-    ranks = derive(running_totals(counts, ["value"], [*group, "axis"]), rank="before + (n - total) / 2")
-    ranks = materialize(ranks.select(*group, "axis", "value", "rank"))
-
-    ranked = points
-    for axis, name in enumerate("xy"):
-        lookup = ranks.where(f"axis = {axis}").drop("axis").withColumnsRenamed({"value": name, "rank": f"rank_{name}"})
-        spread = None if is_small(lookup) else KeySpread.measure(points, [*group, name])
+    complete = _points(rows, pairs, by).where(all_finite(["x", "y"]))
+    points = materialize(aggregate(complete, [*group, "x", "y"], n="count(*)"))
+    ranks, ranked = _centred_ranks(points, group), points
+    for axis, name in enumerate(["x", "y"]):
+        lookup = project(ranks.where(f"axis = {axis}"), *group, **{name: "value", f"rank_{name}": "rank"})
+        spread = KeySpread() if is_small(lookup) else KeySpread.measure(points, [*group, name])
         ranked = join_skewed(ranked, lookup, [*group, name], spread=spread)
-    sums = (f"sum(n * rank_{a} * rank_{b})" for a, b in ("xy", "xx", "yy"))
-    return _labelled(ranked.groupBy(*group).agg(F.expr(f"{correlation(*sums)} AS spearman_r")), pairs)
+    rho = correlation("sum(n * rank_x * rank_y)", "sum(n * rank_x * rank_x)", "sum(n * rank_y * rank_y)")
+    return _labelled(aggregate(ranked, group, spearman_r=rho), pairs)
 
 
 def pearson_and_spearman(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
     """Per group and pair (col_x, col_y): ``n``, ``pearson_r`` and ``spearman_r`` on its complete rows."""
     moments = pair_moments(rows, pairs, by)
-    ranked = spearman(rows, [(x, y) for x, y in pairs if x != y], by)
-    both = derive(moments.table.join(ranked, list(moments.by), "left"), pearson_r=moments.r("x", "y"))
+    both = moments.table.join(spearman(rows, [(x, y) for x, y in pairs if x != y], by), list(moments.by), "left")
     # Against itself, a column needs no ranks to correlate perfectly or not at all.
-    both = derive(both, spearman_r="IF(col_x = col_y, pearson_r, spearman_r)")
-    return both.select(*moments.by, "n", "pearson_r", "spearman_r")
+    spearman_r = "IF(col_x = col_y, pearson_r, spearman_r)"
+    return project(both, *moments.by, "n", pearson_r=moments.r("x", "y"), spearman_r=spearman_r)
 
 
 def matrix_cells(moments: Moments) -> DataFrame:
     """Every ordered pair of the moments' columns as (col_x, col_y, n, r)."""
-    cells = [f"{literal(a)}, {literal(b)}, n, {moments.r(a, b)}" for a, b in product(moments.columns, repeat=2)]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (col_x, col_y, n, r)"
-    return moments.table.selectExpr(*map(quoted, moments.by), stacked)
+    cells = [(literal(a), literal(b), "n", moments.r(a, b)) for a, b in product(moments.columns, repeat=2)]
+    return moments.table.selectExpr(*map(quoted, moments.by), stacked(cells, "col_x, col_y, n, r"))
 
 
 def matrix_grid(moments: Moments) -> DataFrame:
     """The matrix as a labelled grid: a row and a column for each variable."""
-    rows = [", ".join([literal(a), *(moments.r(a, b) for b in moments.columns)]) for a in moments.columns]
+    lines = [(literal(a), *(moments.r(a, b) for b in moments.columns)) for a in moments.columns]
     names = ", ".join(map(quoted, ["variable", *moments.columns]))
-    return moments.table.selectExpr(*map(quoted, moments.by), f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
+    return moments.table.selectExpr(*map(quoted, moments.by), stacked(lines, names))
 
 
 def rank_variables(correlations: DataFrame, strength: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Additive effects of two crossed factors, such as films and the people who score them.
 
-The effects minimise the squared errors plus a penalty times the squared effects. Given one
-factor's effects, the other's are shrunken means, so only the first are unknown. They are found
+The effects minimise the squared errors plus a penalty times the squared effects. Given the
+raters' effects, the items' are shrunken means, so only the raters' are unknown. They are found
 by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which needs
 one pass per step. Both sets of effects stay distributed; only three numbers per step are fetched.
 """
@@ -9,9 +9,9 @@ one pass per step. Both sets of effects stay distributed; only three numbers per
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import literal, quoted
 from boxreel.operators.joins import KeySpread, join_skewed
 from boxreel.runtime import is_small, materialize_and_measure
 
@@ -31,14 +31,67 @@ class Effects:
 
 
 class _Cells:
-    """Count and sum of the scores for each (item, rater), with skew-safe lookups by either."""
+    """The count ``n`` and the ``total`` of the scores for each item and rater, and sums over them."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, penalty: float):
         self.table = table
-        self._spreads = {} if is_small(table) else {key: KeySpread.measure(table, [key]) for key in ("item", "rater")}
-
-    def joined(self, values: DataFrame, key: str) -> DataFrame:
-        return join_skewed(self.table, values, [key], spread=self._spreads.get(key, KeySpread(1, {})))
+        self.penalty = penalty
+        sides = ("item", "rater")
+        self._spreads = {side: KeySpread() if is_small(table) else KeySpread.measure(table, [side]) for side in sides}
+
+    def with_values(self, side: str, values: DataFrame, column: str) -> DataFrame:
+        """The cells with one column of a table of items or of raters."""
+        return join_skewed(self.table, values.select(side, column), [side], spread=self._spreads[side])
+
+    def item_effects(self, cells: DataFrame, amount: str) -> DataFrame:
+        """The effects with which the items best explain an amount given per cell."""
+        effect = f"sum({amount}) / (sum(n) + {literal(self.penalty)})"
+        return aggregate(cells, ["item"], n="sum(n)", raw_mean="sum(total) / sum(n)", effect=effect)
+
+    def rater_sums(self, items: DataFrame, **sums: str) -> DataFrame:
+        """Aggregates per rater over the cells, each with its item's ``effect``."""
+        return aggregate(self.with_values("item", items, "effect"), ["rater"], **sums)
+
+
+def _with_correction(cells: _Cells, raters: DataFrame) -> DataFrame:
+    """Add each rater's own best ``correction``, and its ``impact`` on the residuals once items adapt."""
+    raters = derive(raters, correction=f"residual / (n + {literal(cells.penalty)})")
+    items = cells.item_effects(cells.with_values("rater", raters, "correction"), "n * correction")
+    absorbed = cells.rater_sums(items, absorbed="sum(n * effect)")
+    return derive(raters.join(absorbed, "rater"), impact="residual - absorbed").drop("absorbed")
+
+
+def _rater_effects(cells: _Cells, centred: str, tolerance: float, steps: int | None) -> DataFrame:
+    items = cells.item_effects(cells.table, centred)
+    raters = cells.rater_sums(items, n="sum(n)", residual=f"sum({centred} - n * effect)")
+    raters = derive(raters, effect="0D", direction="0D", direction_impact="0D")
+    energy = stride = None
+    for taken in range(_MAX_STEPS):
+        if taken == steps:
+            return raters
+        raters, sums = materialize_and_measure(
+            _with_correction(cells, raters),
+            energy="sum(residual * correction)",
+            curvature="sum(impact * correction)",
+            worst="nvl(max(abs(residual)), 0)",
+        )
+        # The penalty makes the system diagonally dominant, so the residual bounds the error.
+        if sums["worst"] <= tolerance * cells.penalty:
+            return raters
+        carry = sums["energy"] / energy if taken else 0.0
+        energy = sums["energy"]
+        stride = energy / (sums["curvature"] - (carry * energy / stride if taken else 0.0))
+        raters = derive(
+            raters,
+            direction=f"correction + {literal(carry)} * direction",
+            direction_impact=f"impact + {literal(carry)} * direction_impact",
+        )
+        raters = derive(
+            raters,
+            effect=f"effect + {literal(stride)} * direction",
+            residual=f"residual - {literal(stride)} * direction_impact",
+        )
+    raise RuntimeError(f"The effects did not settle in {_MAX_STEPS} steps.")
 
 
 def two_way_effects(
@@ -54,48 +107,11 @@ def two_way_effects(
 
     Where close is enough, as for predictions, ``steps`` ends the search after that many steps.
     """
-    named = scores.selectExpr(f"{quoted(item)} AS item", f"{quoted(rater)} AS rater", f"double({quoted(score)}) AS score")
-    sums = named.dropna().groupBy("item", "rater").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total"))
-    table, overall = materialize_and_measure(sums, mean="sum(total) / sum(n)")
-    cells, centred = _Cells(table), f"(total - n * {overall['mean'] or 0.0!r}D)"
-
-    def per_item(rows: DataFrame, amount: str) -> DataFrame:
-        return rows.groupBy("item").agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(total) / sum(n) AS raw_mean"),
-            F.expr(f"sum({amount}) / (sum(n) + {penalty!r}D) AS effect"),
-        )
-
-    def per_rater(items: DataFrame, amount: str) -> DataFrame:
-        rows = cells.joined(items.select("item", "effect"), "item")
-        return rows.groupBy("rater").agg(F.expr("sum(n) AS n"), F.expr(f"sum({amount}) AS amount"))
-
-    diagonal = f"(n + {penalty!r}D)"
-    start = per_rater(per_item(table, centred), f"{centred} - n * effect")
-    state = start.selectExpr("rater", "n", "0D AS effect", "amount AS residual", "0D AS direction", "0D AS change")
-    step, previous_energy = None, None
-    for taken in range(1, _MAX_STEPS + 1):
-        state = derive(state, guess=f"residual / {diagonal}")
-        absorbed = per_rater(per_item(cells.joined(state.select("rater", "guess"), "rater"), "n * guess"), "n * effect")
-        state, sums = materialize_and_measure(
-            derive(state.join(absorbed.drop("n"), "rater"), image="residual - amount").drop("amount"),
-            energy="sum(residual * guess)",
-            curvature="sum(image * guess)",
-            worst="max(abs(residual))",
-        )
-        # The penalty makes the system diagonally dominant, so the residual bounds the error.
-        if (sums["worst"] or 0) <= tolerance * penalty:
-            break
-        carry = sums["energy"] / previous_energy if step else 0.0
-        step = sums["energy"] / (sums["curvature"] - (carry * sums["energy"] / step if step else 0.0))
-        previous_energy = sums["energy"]
-        state = derive(state, direction=f"guess + {carry!r}D * direction", change=f"image + {carry!r}D * change")
-        state = derive(state, effect=f"effect + {step!r}D * direction", residual=f"residual - {step!r}D * change")
-        if taken == steps:
-            break
-    else:
-        raise RuntimeError(f"The effects did not settle in {_MAX_STEPS} steps.")
-
-    items = per_item(cells.joined(state.select("rater", "effect"), "rater"), f"{centred} - n * effect")
-    raters = state.selectExpr(f"rater AS {quoted(rater)}", "n", "effect")
-    return Effects(overall["mean"], items.withColumnRenamed("item", item), raters)
+    named = project(scores, item=quoted(item), rater=quoted(rater), score=f"double({quoted(score)})").dropna()
+    counted = aggregate(named, ["item", "rater"], n="count(*)", total="sum(score)")
+    table, overall = materialize_and_measure(counted, mean="sum(total) / sum(n)")
+    cells, centred = _Cells(table, penalty), f"(total - n * {literal(overall['mean'] or 0)})"
+
+    raters = _rater_effects(cells, centred, tolerance, steps).select("rater", "n", "effect")
+    items = cells.item_effects(cells.with_values("rater", raters, "effect"), f"{centred} - n * effect")
+    return Effects(overall["mean"], items.withColumnRenamed("item", item), raters.withColumnRenamed("rater", rater))

@@ -2,45 +2,48 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive
 from boxreel.functions.sql import quoted
 from boxreel.runtime import is_small, materialize_and_measure, shuffle_partitions
 
 _SLOTS_PER_PARTITION = 16
+_PIECES_PER_PARTITION = 4
+
+
+def _slot(key: Sequence[str], slots: int) -> str:
+    return f"pmod(xxhash64({', '.join(map(quoted, key))}), {slots})"
 
 
 @dataclass(frozen=True)
 class KeySpread:
-    """Over how many tasks to spread each hot key.
+    """Into how many pieces to split each hot key. The default splits none.
 
     Keys are counted in a fixed number of hash slots, so measuring costs one scan of the key
-    columns and yields a histogram whose size does not depend on the data.
+    columns and fetches a histogram whose size does not depend on the data.
     """
 
-    slots: int
-    fan_out: Mapping[int, int]
+    slots: int = 1
+    pieces_by_slot: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], weight: str = "1") -> "KeySpread":
+        """``weight`` is SQL for the work that one row causes."""
         partitions = shuffle_partitions(rows.sparkSession)
-        even = cls(partitions * _SLOTS_PER_PARTITION, {})
-        slot = F.expr(even._slot(key)).alias("slot")
-        loads = rows.groupBy(slot).agg(F.expr(f"sum(double({weight}))")).collect()
-        piece = sum(load for _, load in loads) / (4 * partitions)
-        return cls(even.slots, {slot: math.ceil(load / piece) for slot, load in loads if load > 2 * piece})
+        slots = partitions * _SLOTS_PER_PARTITION
+        histogram = aggregate(derive(rows, _slot=_slot(key, slots)), ["_slot"], load=f"sum(double({weight}))")
+        loads = dict(histogram.collect())
+        piece = sum(loads.values()) / (partitions * _PIECES_PER_PARTITION)
+        return cls(slots, {slot: math.ceil(load / piece) for slot, load in loads.items() if load > 2 * piece})
 
-    def ways(self, key: Sequence[str]) -> str:
+    def pieces(self, key: Sequence[str]) -> str:
         """SQL for the number of pieces that a row's key is split into."""
-        entries = ", ".join(f"{slot}L, {ways}" for slot, ways in self.fan_out.items())
-        return f"coalesce(try_element_at(map({entries}), {self._slot(key)}), 1)"
-
-    def _slot(self, key: Sequence[str]) -> str:
-        return f"pmod(xxhash64({', '.join(map(quoted, key))}), {self.slots})"
+        entries = ", ".join(f"{slot}L, {pieces}" for slot, pieces in self.pieces_by_slot.items())
+        return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)"
 
 
 def join_skewed(
@@ -52,27 +55,38 @@ def join_skewed(
     a task. Otherwise the hot keys are salted, and only their ``lookup`` rows are repeated.
     Pass ``spread`` to reuse a measurement of the same keys.
     """
+    on = list(on)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be of type '{how}'.")
-    on = list(on)
-    if spread is None and not (is_small(lookup) or is_small(rows)):
-        spread = KeySpread.measure(rows, on)
-    if spread is None or not spread.fan_out:
+    if spread is None:
+        spread = KeySpread() if is_small(lookup) or is_small(rows) else KeySpread.measure(rows, on)
+    if not spread.pieces_by_slot:
         return rows.join(lookup, on, how)
     if rows.select(on).dtypes != lookup.select(on).dtypes:
         raise TypeError(f"The key {on} must have the same types on both sides to hash alike.")
-    # The partition id also spreads rows that are exact copies of each other.
-    row_hash = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
-    salted = rows.selectExpr("*", f"int(pmod({row_hash}, {spread.ways(on)})) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {spread.ways(on)} - 1)) AS _salt")
+
+    # The partition id spreads exact copies too. Floats are left out: a retried task may round
+    # them differently, and a row that changed its salt would be lost or doubled.
+    stable = [quoted(name) for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    row_hash = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
+    salted = derive(rows, _salt=f"int(pmod({row_hash}, {spread.pieces(on)}))")
+    repeated = derive(lookup, _salt=f"explode(sequence(0, {spread.pieces(on)} - 1))")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row its group's columns from ``summary``, which has one row per group."""
+    if by:
+        return join_skewed(rows, summary, by)
+    (only,) = summary.collect()
+    return rows.withColumns({column.name: F.lit(only[column.name]).cast(column.dataType) for column in summary.schema})
+
+
 def narrowed_to(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those ``rows`` whose key occurs in ``changes``.
 
     A small change filters a large table as it is scanned, which spares the table's shuffle in
-    the join that follows. A large change leaves the table as it is.
+    the step that follows. A large change leaves the table as it is.
     """
     keys = changes.select(*key)
     return rows.join(keys, list(key), "semi") if not is_small(rows) and is_small(keys) else rows
@@ -82,16 +96,5 @@ def materialize_with_span(changes: DataFrame, day: str) -> tuple[DataFrame, str]
     """``materialize``, and a filter for the span of their dates, with which scans can skip whole files."""
     number = f"unix_date({quoted(day)})"
     changes, span = materialize_and_measure(changes, first=f"nvl(min({number}), 1)", last=f"nvl(max({number}), 0)")
-    return changes, f"{quoted(day)} BETWEEN date_from_unix_date({span['first']}) AND date_from_unix_date({span['last']})"
-
-
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to each row its group's columns from ``summary``, which has one row per group."""
-    if by:
-        return join_skewed(rows, summary, by)
-    (only,) = summary.collect()
-    return rows.withColumns({column.name: F.lit(only[column.name]).cast(column.dataType) for column in summary.schema})
-
-
-def union_all(frames: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
+    first, last = (f"date_from_unix_date({span[end]})" for end in ("first", "last"))
+    return changes, f"{quoted(day)} BETWEEN {first} AND {last}"

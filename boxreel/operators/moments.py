@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import is_finite, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import all_finite, quoted
 from boxreel.runtime import materialize
 
 # A variable with less than this share of its variation left is taken as fully explained.
@@ -24,6 +24,10 @@ def correlation(sxy: str, sxx: str, syy: str) -> str:
     return f"IF(abs({r}) > 1 - 1e-14, signum({sxy}), {r})"
 
 
+def _partition(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
+
+
 @dataclass(frozen=True)
 class Moments:
     """One row per group, with its count ``n`` and the moments of ``columns``.
@@ -42,22 +46,17 @@ class Moments:
         A group without such rows keeps its row, with ``n`` zero. ``extra`` names further SQL
         aggregates to take over all rows in the same pass.
         """
-        shape = cls(rows, tuple(columns), tuple(by))
+        layout = cls(rows, tuple(columns), tuple(by))
         value = {column: f"_value_{i}" for i, column in enumerate(columns)}
-        complete = " AND ".join(is_finite(quoted(column)) for column in columns)
-        masked = rows.selectExpr("*", *(f"IF({complete}, double({quoted(c)}), NULL) AS {v}" for c, v in value.items()))
+        masked = derive(rows, **{value[c]: f"IF({all_finite(columns)}, double({quoted(c)}), NULL)" for c in columns})
         # Merging partial results leaves rounding dust, so constants are recognised by their range.
-        constant = {column: f"min({v}) = max({v})" for column, v in value.items()}
-        formulas = [
-            "count(_value_0) AS n",
-            *(f"IF({constant[c]}, min({v}), avg({v})) AS {shape.mean(c)}" for c, v in value.items()),
-            *(
-                f"IF({constant[a]} OR {constant[b]}, 0D, regr_sxy({value[a]}, {value[b]})) AS {shape.cross(a, b)}"
-                for a, b in shape.pairs
-            ),
-            *(f"{formula} AS {name}" for name, formula in extra.items()),
-        ]
-        return replace(shape, table=masked.groupBy(*by).agg(*map(F.expr, formulas)))
+        constant = {column: f"min({name}) = max({name})" for column, name in value.items()}
+        formulas = {"n": "count(_value_0)"}
+        for column, name in value.items():
+            formulas[layout.mean(column)] = f"IF({constant[column]}, min({name}), avg({name}))"
+        for a, b in layout.pairs:
+            formulas[layout.cross(a, b)] = f"IF({constant[a]} OR {constant[b]}, 0D, regr_sxy({value[a]}, {value[b]}))"
+        return replace(layout, table=aggregate(masked, by, **formulas, **extra))
 
     @classmethod
     def weighted(cls, rows: DataFrame, columns: Sequence[str], weight: str, by: Sequence[str]) -> "Moments":
@@ -65,14 +64,14 @@ class Moments:
 
         These are plain sums, so the columns must already lie around zero.
         """
-        shape, n = cls(rows, tuple(columns), tuple(by)), f"sum({weight})"
+        layout, n = cls(rows, tuple(columns), tuple(by)), f"sum({weight})"
         total = {column: f"sum({weight} * {quoted(column)})" for column in columns}
-        formulas = [f"{n} AS n", *(f"try_divide({total[c]}, {n}) AS {shape.mean(c)}" for c in columns)]
-        for a, b in shape.pairs:
+        formulas = {"n": n} | {layout.mean(column): f"try_divide({total[column]}, {n})" for column in columns}
+        for a, b in layout.pairs:
             raw = f"sum({weight} * {quoted(a)} * {quoted(b)})"
             centred = f"{raw} - try_divide({total[a]} * {total[b]}, {n})"
-            formulas.append(f"IF(abs({centred}) > {NEGLIGIBLE} * abs({raw}), {centred}, 0D) AS {shape.cross(a, b)}")
-        return replace(shape, table=rows.groupBy(*by).agg(*map(F.expr, formulas)))
+            formulas[layout.cross(a, b)] = f"IF(abs({centred}) > {NEGLIGIBLE} * abs({raw}), {centred}, 0D)"
+        return replace(layout, table=aggregate(rows, by, **formulas))
 
     @property
     def pairs(self) -> list[tuple[str, str]]:
@@ -91,8 +90,12 @@ class Moments:
     def slope(self, y: str, x: str) -> str:
         return f"try_divide({self.cross(x, y)}, {self.cross(x, x)})"
 
+    def line_at(self, y: str, x: str, value: str) -> str:
+        """The least-squares line of ``y`` on ``x``, where ``x`` has the given value."""
+        return f"({self.mean(y)} + {self.slope(y, x)} * ({value} - {self.mean(x)}))"
+
     def intercept(self, y: str, x: str) -> str:
-        return f"({self.mean(y)} - {self.slope(y, x)} * {self.mean(x)})"
+        return self.line_at(y, x, "0")
 
     def partial_r(self, a: str, b: str, given: str) -> str:
         """The correlation of what straight lines on ``given`` leave of ``a`` and ``b``."""
@@ -100,9 +103,10 @@ class Moments:
         def left(u: str, v: str) -> str:
             return f"({self.cross(u, v)} - {self.slope(u, given)} * {self.cross(v, given)})"
 
-        varies = " AND ".join(f"{left(u, u)} > {NEGLIGIBLE} * {self.cross(u, u)}" for u in (a, b))
-        r = correlation(left(a, b), left(a, a), left(b, b))
-        return f"IF(n >= 3 AND {varies}, IF(n = 3, signum({left(a, b)}), {r}), NULL)"
+        both_vary = " AND ".join(f"{left(u, u)} > {NEGLIGIBLE} * {self.cross(u, u)}" for u in (a, b))
+        # Three points leave their residuals only one direction.
+        r = f"IF(n = 3, signum({left(a, b)}), {correlation(left(a, b), left(a, a), left(b, b))})"
+        return f"IF(n >= 3 AND {both_vary}, {r}, NULL)"
 
     def stored(self) -> "Moments":
         """The same moments, computed once for several uses."""
@@ -110,50 +114,41 @@ class Moments:
 
     def pooled(self, by: Sequence[str]) -> "Moments":
         """Merge the rows that share ``by``, such as the moments of several batches."""
-        formulas = self._pooling(lambda aggregate, value: f"{aggregate}({value})")
-        return Moments(self._with_offsets(by).groupBy(*by).agg(*map(F.expr, formulas)), self.columns, tuple(by))
+        formulas = self._pooling(lambda function, value: f"{function}({value})")
+        return Moments(aggregate(self._anchored(by), by, **formulas), self.columns, tuple(by))
 
     def of_other_folds(self, fold: str) -> "Moments":
         """For each group, the pooled moments of the groups that differ from it only in ``fold``."""
         shared = [column for column in self.by if column != fold]
         frame = f"{_partition(shared)} ORDER BY {quoted(fold)} ROWS BETWEEN"
 
-        def over_others(aggregate: str, value: str) -> str:
-            before = f"{aggregate}({value}) OVER ({frame} UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            after = f"{aggregate}({value}) OVER ({frame} 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
-            if aggregate == "sum":
-                return f"(coalesce({before}, 0) + coalesce({after}, 0))"
-            return f"{'least' if aggregate == 'min' else 'greatest'}({before}, {after})"
-
-        table = self._with_offsets(shared).selectExpr(*map(quoted, self.by), *self._pooling(over_others))
-        return replace(self, table=table)
-
-    def _with_offsets(self, by: Sequence[str]) -> DataFrame:
-        """Means as offsets from the largest part's, so that pooling does not cancel large numbers."""
-        means = [self.mean(column) for column in self.columns]
-        anchors = [f"max_by({mean}, n) OVER ({_partition(by)}) AS _anchor_{mean}" for mean in means]
-        offsets = [f"{mean} - _anchor_{mean} AS _offset_{mean}" for mean in means]
-        return self.table.selectExpr("*", *anchors).selectExpr("*", *offsets)
-
-    def _pooling(self, total: Callable[[str, str], str]) -> list[str]:
-        n = total("sum", "n")
-        offset = {column: f"_offset_{self.mean(column)}" for column in self.columns}
-        shift = {column: f"try_divide({total('sum', f'n * {d}')}, {n})" for column, d in offset.items()}
-        constant = {
-            c: f"{total('max', self.cross(c, c))} = 0 AND {total('min', self.mean(c))} = {total('max', self.mean(c))}"
-            for c in self.columns
-        }
-        formulas = [f"{n} AS n"]
+        def over_others(function: str, value: str) -> str:
+            before = f"{function}({value}) OVER ({frame} UNBOUNDED PRECEDING AND 1 PRECEDING)"
+            after = f"{function}({value}) OVER ({frame} 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+            combined = {"sum": "(nvl({}, 0) + nvl({}, 0))", "min": "least({}, {})", "max": "greatest({}, {})"}
+            return combined[function].format(before, after)
+
+        return replace(self, table=project(self._anchored(shared), *self.by, **self._pooling(over_others)))
+
+    def _anchored(self, by: Sequence[str]) -> DataFrame:
+        """Add the largest part's means. Pooling works with offsets from them, so large numbers do not cancel."""
+        means = map(self.mean, self.columns)
+        return derive(self.table, **{f"_anchor_{mean}": f"max_by({mean}, n) OVER ({_partition(by)})" for mean in means})
+
+    def _pooling(self, over_parts: Callable[[str, str], str]) -> dict[str, str]:
+        """The pooled moments, given how to take a sum, min or max over the parts."""
+        n = over_parts("sum", "n")
+        formulas, offset, shift, constant = {"n": n}, {}, {}, {}
         for column in self.columns:
             mean = self.mean(column)
-            moved = f"{total('max', f'_anchor_{mean}')} + {shift[column]}"
-            formulas.append(f"IF({constant[column]}, {total('min', mean)}, {moved}) AS {mean}")
+            lowest, highest = over_parts("min", mean), over_parts("max", mean)
+            offset[column] = f"({mean} - _anchor_{mean})"
+            shift[column] = f"try_divide({over_parts('sum', f'n * {offset[column]}')}, {n})"
+            constant[column] = f"{over_parts('max', self.cross(column, column))} = 0 AND {lowest} = {highest}"
+            anchor = over_parts("max", f"_anchor_{mean}")
+            formulas[mean] = f"IF({constant[column]}, {lowest}, {anchor} + {shift[column]})"
         for a, b in self.pairs:
-            about_anchor = total("sum", f"{self.cross(a, b)} + n * {offset[a]} * {offset[b]}")
+            about_anchor = over_parts("sum", f"{self.cross(a, b)} + n * {offset[a]} * {offset[b]}")
             about_mean = f"{about_anchor} - {n} * {shift[a]} * {shift[b]}"
-            formulas.append(f"IF({constant[a]} OR {constant[b]}, 0D, {about_mean}) AS {self.cross(a, b)}")
+            formulas[self.cross(a, b)] = f"IF({constant[a]} OR {constant[b]}, 0D, {about_mean})"
         return formulas
-
-
-def _partition(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""

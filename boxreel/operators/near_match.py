@@ -2,44 +2,36 @@
 
 from pyspark.sql import DataFrame
 
+from boxreel.functions.frames import derive, project
+
 _SEGMENTS = 16
 
 
-def _signatures(rows: DataFrame, lengths: str, periods: str) -> DataFrame:
-    """Cut the text as if it had each of ``lengths``, and hash what surrounds each segment."""
-    return (
-        rows.selectExpr("text", "day", f"explode({lengths}) AS size")
-        .where("size > 0")
-        .selectExpr("*", f"least(size, {_SEGMENTS}) AS segments")
-        .selectExpr("*", "explode(sequence(0L, segments - 1)) AS i")
-        .selectExpr(
-            "text",
-            "day",
-            "xxhash64(size, i, left(text, int(size * i DIV segments)),"
-            " right(text, int(size - size * (i + 1) DIV segments))) AS signature",
-        )
-        .selectExpr("*", f"explode({periods}) AS period")
-    )
+def _signatures(rows: DataFrame, length_slack: int, day_slack: int, period_days: int) -> DataFrame:
+    """For each segment of a text, a hash of what surrounds it; repeated for each period near its day.
+
+    With ``length_slack`` the text is also cut where a slightly shorter or longer one would be.
+    """
+    lengths = f"sequence(greatest(length(text) - {length_slack}, 1), length(text) + {length_slack})"
+    sized = derive(rows.select("text", "day").distinct(), size=f"explode({lengths})")
+    segments = derive(derive(sized, parts=f"least(size, {_SEGMENTS})"), i="explode(sequence(0L, parts - 1))")
+    before, after = "left(text, int(size * i DIV parts))", "right(text, int(size - size * (i + 1) DIV parts))"
+    signed = project(segments, "text", "day", signature=f"xxhash64(size, i, {before}, {after})")
+    first, last = (f"floor((unix_date(day) + {days}) / {period_days})" for days in (-day_slack, day_slack))
+    return derive(signed, period=f"explode(sequence({first}, {last}))")
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_days: int) -> DataFrame:
-    """All near pairs of two tables of (text, day): (text, day, target_text, target_day, edits).
+    """All near pairs of two tables of non-empty (text, day): (text, day, target_text, target_day, edits).
 
     One edit falls inside one segment of the target and leaves the text around it intact. So
     pairs are found by an equi-join on those surroundings and on a period of days, and only
     texts that already agree on nearly every character are ever compared.
     """
-    width = 2 * max_days + 1
-    around = f"sequence(floor((unix_date(day) - {max_days}) / {width}), floor((unix_date(day) + {max_days}) / {width}))"
-    left = _signatures(probes.select("text", "day").distinct(), "sequence(length(text) - 1, length(text) + 1)", around)
-    right = _signatures(
-        targets.select("text", "day").distinct(), "array(length(text))", f"array(floor(unix_date(day) / {width}))"
-    ).withColumnsRenamed({"text": "target_text", "day": "target_day"})
+    period_days = 2 * max_days + 1
+    left = _signatures(probes, 1, max_days, period_days)
+    right = _signatures(targets, 0, 0, period_days).withColumnsRenamed({"text": "target_text", "day": "target_day"})
     # Size estimates do not see the explosions, so they must not lead to a broadcast.
-    return (
-        left.join(right.hint("merge"), ["signature", "period"])
-        .where(f"abs(datediff(day, target_day)) <= {max_days}")
-        .selectExpr("text", "day", "target_text", "target_day", "levenshtein(text, target_text, 1) AS edits")
-        .where("edits >= 0")
-        .distinct()
-    )
+    candidates = left.join(right.hint("merge"), ["signature", "period"]).drop("signature", "period")
+    close = candidates.where(f"abs(datediff(day, target_day)) <= {max_days}")
+    return derive(close, edits="levenshtein(text, target_text, 1)").where("edits >= 0").distinct()

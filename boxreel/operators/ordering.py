@@ -2,7 +2,7 @@
 
 A window over a whole table or a large group runs in one task. These operators instead cut the
 order into ranges, work inside each range, and carry one small row into the next. The ranges are
-written out first, because Spark draws their bounds from a sample. Group columns must not be null.
+written out first, because Spark draws their bounds from a sample.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,33 +11,34 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import ColumnOrName, quoted
-from boxreel.runtime import materialize, materialize_and_measure
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import ColumnOrName, all_present, array_of, literal, quoted
+from boxreel.runtime import materialize_and_measure
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
-    """The rows with the ``_range`` they fall in, and the number of ranges."""
-    ranged = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range")
+def _stored_with_range(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with their partition fixed in ``_range``, and the number of ranges."""
+    ranged = derive(rows, _range="spark_partition_id()")
     ranged, seen = materialize_and_measure(ranged, ranges="nvl(max(_range), 0) + 1")
     return ranged, seen["ranges"]
 
 
+def _sum_of_earlier_ranges(ranged: DataFrame, ranges: int, weight: str) -> str:
+    """SQL for the summed ``weight`` of the ranges before a row's. Fetches one number per range."""
+    sizes = dict(aggregate(ranged, ["_range"], size=f"sum({weight})").collect()) if ranges > 1 else {}
+    offsets = accumulate((sizes.get(number, 0) for number in range(ranges - 1)), initial=0)
+    return f"{array_of(f'{offset}L' for offset in offsets)}[_range]"
+
+
 def _led_by(carried: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:
     """Each range in a task of its own, with the rows ``carried`` into it; ``_own`` sorts those first."""
-    rows = ranged.selectExpr("*", "true AS _own").unionByName(carried.selectExpr("*", "false AS _own"), True)
+    rows = derive(ranged, _own="true").unionByName(derive(carried, _own="false"), allowMissingColumns=True)
     return rows.repartitionById(ranges, "_range")
 
 
-def _weight_before_range(rows: DataFrame, range_number: str, weight: str) -> str:
-    """SQL for the summed weight of all earlier ranges. Fetches one number per range."""
-    sizes = dict(rows.groupBy(F.expr(range_number)).agg(F.expr(f"sum({weight})")).collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    return f"array({', '.join(f'{offset}L' for offset in offsets)})[{range_number}]"
-
-
 def number_rows(rows: DataFrame, name: str, start: int = 1, order: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Add consecutive numbers from ``start``. Without ``order`` this needs no shuffle.
 
@@ -45,54 +46,55 @@ def number_rows(rows: DataFrame, name: str, start: int = 1, order: Sequence[Colu
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    earlier = _weight_before_range(placed, f"int(shiftright(_place, {_ROW_BITS}))", "1")
-    return placed.withColumn(name, F.expr(f"{start} + {earlier} + _place % {1 << _ROW_BITS}")).drop("_place")
+    ranged, ranges = _stored_with_range(derive(rows, _place=f"monotonically_increasing_id() % {1 << _ROW_BITS}"))
+    number = f"{start} + {_sum_of_earlier_ranges(ranged, ranges, '1')} + _place"
+    return ranged.withColumn(name, F.expr(number)).drop("_range", "_place")
 
 
 def running_totals(counts: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """To rows with distinct sort keys and a count ``n``, add ``before``, the sum of earlier counts.
 
-    With ``by``, sums run within each group, and ``total`` is added too.
+    With ``by``, sums run within each group, and the group's ``total`` is added too.
     """
-    ranged, ranges = _in_ranges(counts, [*by, *order])
-    so_far = (Window.unboundedPreceding, Window.currentRow)
+    ranged, ranges = _stored_with_range(counts.repartitionByRange(*by, *order))
+    in_range = Window.partitionBy("_range", *by).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, 0)
+    added = {"before": F.sum("n").over(in_range) - F.col("n")}
     if by:
         group = Window.partitionBy(*by)
-        sizes = ranged.groupBy(*by, "_range").agg(F.expr("sum(n) AS _size"))
-        earlier = F.sum("_size").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-        carried = sizes.withColumns({"n": earlier, "total": F.sum("_size").over(group)})
+        earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = aggregate(ranged, [*by, "_range"], _size="sum(n)").withColumns(
+            {"n": F.sum("_size").over(earlier_ranges), "total": F.sum("_size").over(group)}
+        )
+        added["total"] = F.max("total").over(in_range)
     else:
-        numbers = counts.sparkSession.range(ranges, numPartitions=1).selectExpr("int(id) AS _range")
-        carried = numbers.selectExpr("_range", f"{_weight_before_range(ranged, '_range', 'n')} AS n")
-    inside = Window.partitionBy("_range", *by).orderBy("_own", *order).rowsBetween(*so_far)
-    added = {"before": F.sum("n").over(inside) - F.col("n")} | ({"total": F.max("total").over(inside)} if by else {})
+        numbers = counts.sparkSession.range(ranges, numPartitions=1)
+        carried = project(numbers, _range="int(id)", n=_sum_of_earlier_ranges(ranged, ranges, "n"))
     return _led_by(carried, ranged, ranges).withColumns(added).where("_own").select(*counts.columns, *added)
 
 
 def with_previous(rows: DataFrame, column: str, order: str, by: Sequence[str]) -> DataFrame:
     """Add ``previous``, the value of ``column`` one row earlier by ``order``, unique in each group."""
-    ranged, ranges = _in_ranges(rows, [*by, order])
-    ends = ranged.groupBy(*by, "_range").agg(F.max_by(column, order).alias(column))
-    carried = ends.withColumn(column, F.lag(column).over(Window.partitionBy(*by).orderBy("_range")))
+    ranged, ranges = _stored_with_range(rows.repartitionByRange(*by, order))
+    range_ends = ranged.groupBy(*by, "_range").agg(F.max_by(column, order).alias(column))
+    carried = range_ends.withColumn(column, F.lag(column).over(Window.partitionBy(*by).orderBy("_range")))
     previous = F.lag(column).over(Window.partitionBy("_range", *by).orderBy("_own", order))
     return _led_by(carried, ranged, ranges).withColumn("previous", previous).where("_own").drop("_range", "_own")
 
 
-def quantile_of_totals(value: str, q: float) -> str:
+def quantile_of_totals(column: str, q: float) -> str:
     """SQL aggregate for quantile ``q``, over distinct values with their ``before`` and ``total``.
 
     It lies at position ``q * (total - 1)`` of the sorted values, interpolated linearly.
     """
-    position = f"{q!r}D * (total - 1)"
-    low, high = (f"max(IF(before <= {side}({position}), double({value}), NULL))" for side in ("floor", "ceil"))
+    position, value = f"{literal(q)} * (total - 1)", f"double({quoted(column)})"
+    low = f"max(IF(before <= floor({position}), {value}, NULL))"
+    high = f"max(IF(before <= ceil({position}), {value}, NULL))"
     return f"{low} + max({position} - floor({position})) * ({high} - {low})"
 
 
 def exact_quantiles(rows: DataFrame, column: str, quantiles: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """Exact quantiles of a column's non-null values, without gathering them in one task."""
-    group = list(by) or ["_all"]
-    values = rows.where(f"{quoted(column)} IS NOT NULL").withColumn("_all", F.lit(0))
-    totals = running_totals(values.groupBy(*group, column).agg(F.expr("count(*) AS n")), [column], group)
-    formulas = [F.expr(f"{quantile_of_totals(quoted(column), q)} AS {name}") for name, q in quantiles.items()]
-    return totals.groupBy(*by).agg(*formulas)
+    group = list(by) or ["_everything"]
+    values = derive(rows.where(all_present([column])), _everything="0")
+    totals = running_totals(aggregate(values, [*group, column], n="count(*)"), [column], group)
+    return aggregate(totals, by, **{name: quantile_of_totals(column, q) for name, q in quantiles.items()})

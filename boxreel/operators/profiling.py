@@ -1,30 +1,39 @@
 """Column profiles and summaries, exact and approximate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import finite, is_finite, literal, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import array_of, finite, is_finite, literal, quoted
 from boxreel.functions.text import is_null_token
-from boxreel.operators.joins import union_all
 from boxreel.operators.ordering import exact_quantiles
-from boxreel.runtime import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
-    """The cells as (column_name, value), plus a null per column so that none goes unreported."""
-    values = ", ".join(f"CAST({quoted(column)} AS {kind})" for column in columns)
-    names = f"array({', '.join(map(literal, columns))})"
-    cells = rows.selectExpr(f"posexplode(array({values})) AS (i, value)").selectExpr(f"{names}[i] AS column_name", "value")
-    return cells.unionByName(small_table(rows.sparkSession, zip(columns), "column_name string"), True)
+    """Every cell as (i, value), i being its column's place. A null per column keeps each one reported."""
+    values = array_of(f"CAST({quoted(column)} AS {kind})" for column in columns)
+    every_column = project(rows.sparkSession.range(len(columns), numPartitions=1), i="int(id)", value="NULL")
+    return rows.selectExpr(f"posexplode({values}) AS (i, value)").union(every_column)
 
 
-def numeric_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every cell, as a double that is null unless finite."""
-    return _cells(rows, columns, "double").selectExpr("column_name", f"{finite('value')} AS value")
+def _numeric_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return derive(_cells(rows, columns, "double"), value=finite("value"))
+
+
+def _named(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put ``column_name`` in the place of ``i``."""
+    return summary.selectExpr(f"{array_of(map(literal, columns))}[i] AS column_name", "*").drop("i")
+
+
+def _suspect_cells(name: str, kind: str) -> Column:
+    """Aggregate counting the cells that are present but hold no real value."""
+    if kind == "string":
+        return F.count_if(is_null_token(quoted(name)))
+    return F.expr(f"count_if(NOT {is_finite(quoted(name))})" if kind in ("float", "double") else "0L")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -32,70 +41,69 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     ``token_count`` counts the filled texts that only spell a missing value.
     """
-    present, suspect = [], []
-    for name, kind in rows.dtypes:
-        present.append(f"count({quoted(name)})")
-        if kind == "string":
-            suspect.append(F.count_if(is_null_token(quoted(name))))
-        else:
-            suspect.append(F.expr(f"count_if(NOT {is_finite(quoted(name))})" if kind in ("float", "double") else "0L"))
     totals = rows.agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({', '.join(present)}) AS present"),
-        F.array(*suspect).alias("suspect"),
+        F.expr("count(*) AS total"),
+        F.expr(array_of(f"count({quoted(name)})" for name in rows.columns)).alias("counts"),
+        F.array(*(_suspect_cells(name, kind) for name, kind in rows.dtypes)).alias("suspect"),
     )
-    described = ", ".join(f"{i}, {literal(name)}, {literal(kind)}" for i, (name, kind) in enumerate(rows.dtypes))
-    return totals.selectExpr("*", f"stack({len(present)}, {described}) AS (i, column_name, data_type)").selectExpr(
-        "column_name",
-        "data_type",
-        "row_count",
-        "present[i] - IF(data_type = 'string', 0, suspect[i]) AS non_null",
-        "row_count - present[i] AS null_count",
-        "IF(data_type = 'string', 0, suspect[i]) AS non_finite",
-        "IF(data_type = 'string', suspect[i], 0) AS token_count",
+    profile = project(
+        totals.selectExpr("*", "posexplode(counts) AS (i, present)"),
+        "i",
+        data_type=f"{array_of(literal(kind) for _, kind in rows.dtypes)}[i]",
+        row_count="total",
+        non_null="present - IF(data_type = 'string', 0, suspect[i])",
+        null_count="total - present",
+        non_finite="present - non_null",
+        token_count="suspect[i] - non_finite",
     )
+    return _named(profile, rows.columns)
 
 
 def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column the count, mean, sample deviation, extremes and exact quartiles."""
-    cells = numeric_cells(rows, columns)
-    basics = cells.groupBy("column_name").agg(
-        F.expr("count(value) AS n"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS stddev"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
+    """Per column the count, mean, sample deviation, extremes and exact quartiles of its finite values."""
+    cells = _numeric_cells(rows, columns)
+    basics = aggregate(
+        cells,
+        ["i"],
+        n="count(value)",
+        mean="avg(value)",
+        stddev="stddev_samp(value)",
+        minimum="min(value)",
+        maximum="max(value)",
     )
-    summary = basics.join(exact_quantiles(cells, "value", QUARTILES, ["column_name"]), "column_name", "left")
-    return summary.select("column_name", "n", "mean", "stddev", "minimum", *QUARTILES, "maximum")
+    summary = basics.join(exact_quantiles(cells, "value", QUARTILES, ["i"]), "i", "left")
+    return _named(summary.select("i", "n", "mean", "stddev", "minimum", *QUARTILES, "maximum"), columns)
+
+
+def _approx_quantiles(levels: Sequence[float], rank_error: float) -> str:
+    return f"percentile_approx(value, {array_of(map(literal, levels))}, {round(1 / rank_error)})"
 
 
 def approx_numeric_summary(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column the exact count and extremes, and quartiles off by at most ``rank_error`` in rank."""
-    levels = ", ".join(map(str, QUARTILES.values()))
-    summary = numeric_cells(rows, columns).groupBy("column_name").agg(
-        F.expr("count(value) AS n"),
-        F.expr("min(value) AS minimum"),
-        F.expr(f"percentile_approx(value, array({levels}), {round(1 / rank_error)}) AS quartiles"),
-        F.expr("max(value) AS maximum"),
+    summary = aggregate(
+        _numeric_cells(rows, columns),
+        ["i"],
+        n="count(value)",
+        minimum="min(value)",
+        maximum="max(value)",
+        quartiles=_approx_quantiles(list(QUARTILES.values()), rank_error),
     )
-    quartiles = (f"quartiles[{i}] AS {name}" for i, name in enumerate(QUARTILES))
-    return summary.selectExpr("column_name", "n", "minimum", *quartiles, "maximum")
+    quartiles = {name: f"quartiles[{place}]" for place, name in enumerate(QUARTILES)}
+    return _named(project(summary, "i", "n", "minimum", **quartiles, maximum="maximum"), columns)
 
 
-def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column the count, distinct count and most frequent value; ties go to the first in order."""
-    counts = _cells(rows, columns, "string").groupBy("column_name", "value").agg(F.expr("count(value) AS n"))
-    summary = counts.groupBy("column_name").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("count(value) AS n_distinct"),
-        F.expr("min(struct(-n AS rarity, value)) AS top"),
-    )
-    return summary.selectExpr(
-        "column_name", "n", "n_distinct", "top.value AS top_value", "nullif(-top.rarity, 0) AS top_count"
-    )
+def approx_quantiles(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[float], rank_error: float
+) -> list[list[float]]:
+    """For each column, the quantiles of its finite values; an empty list if it has none."""
+    found = dict(aggregate(_numeric_cells(rows, columns), ["i"], found=_approx_quantiles(levels, rank_error)).collect())
+    return [found[i] or [] for i in range(len(columns))]
 
 
-def per_table(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Results of the same shape, stacked under a leading ``table_name``."""
-    return union_all([rows.selectExpr(f"{literal(name)} AS table_name", "*") for name, rows in results.items()])
+def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column the count, distinct count and most frequent value; ties go to the first in order."""
+    counts = aggregate(_cells(rows, columns, "string"), ["i", "value"], n="count(value)")
+    summary = aggregate(counts, ["i"], n="sum(n)", n_distinct="count(value)", top="min(struct(-n AS rarity, value))")
+    top = {"top_value": "top.value", "top_count": "nullif(-top.rarity, 0)"}
+    return _named(project(summary, "i", "n", "n_distinct", **top), columns)

@@ -8,24 +8,38 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement, product
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from boxreel.functions.probability import chi_squared_2_tail, f_tail, t_two_sided, with_t_critical
-from boxreel.functions.sql import derive, is_finite, literal, quoted
+from boxreel.functions.frames import derive, null_unless, project
+from boxreel.functions.probability import f_tail, t_two_sided, with_t_critical
+from boxreel.functions.sql import all_finite, literal, quoted, stacked
 from boxreel.operators.joins import attach_summary
 from boxreel.operators.moments import NEGLIGIBLE, Moments
-from boxreel.operators.ordering import with_previous
-from boxreel.runtime import materialize
 
 
 def _cell(i: int, j: int) -> str:
     return f"swept_{min(i, j)}_{max(i, j)}"
 
 
+def _swept(moments: Moments, response: str, predictors: Sequence[str]) -> DataFrame:
+    """Add the matrix of centred sums, the response last, after sweeping each predictor.
+
+    The predictors' block is then their negated inverse, the last column holds the coefficients,
+    and its last cell the residual sum of squares. An unusable pivot makes every cell null.
+    """
+    names = [*predictors, response]
+    cells = list(combinations_with_replacement(range(len(names)), 2))
+    table = derive(moments.table, **{_cell(i, j): moments.cross(names[i], names[j]) for i, j in cells})
+    for p, predictor in enumerate(predictors):
+        usable = f"n >= {len(names)} AND {_cell(p, p)} > {NEGLIGIBLE} * {moments.cross(predictor, predictor)}"
+        pivot = f"IF({usable}, {_cell(p, p)}, NULL)"
+        swept = {_cell(i, j): f"{_cell(i, j)} - {_cell(i, p)} * {_cell(j, p)} / {pivot}" for i, j in cells}
+        swept |= {_cell(i, p): f"{_cell(i, p)} / {pivot}" for i in range(len(names))}
+        swept[_cell(p, p)] = f"-1 / {pivot}"
+        table = derive(table, **swept)
+    return table
+
+
 @dataclass(frozen=True)
 class Fit:
     """One fitted model per row of ``table``, which also keeps the moments' columns.
@@ -35,39 +49,35 @@ class Fit:
     exactly zero for a perfect fit. The methods that take column names return SQL over ``table``.
     """
 
-    table: DataFrame
     moments: Moments
     response: str
     predictors: tuple[str, ...]
 
     @classmethod
     def of(cls, moments: Moments, response: str, predictors: Sequence[str]) -> "Fit":
-        names, k = [*predictors, response], len(predictors)
-        cells = list(combinations_with_replacement(range(k + 1), 2))
-        table = derive(moments.table, **{_cell(i, j): moments.cross(names[i], names[j]) for i, j in cells})
-        for p, predictor in enumerate(predictors):
-            usable = f"n > {k} AND {_cell(p, p)} > {NEGLIGIBLE} * {moments.cross(predictor, predictor)}"
-            pivot = f"IF({usable}, {_cell(p, p)}, NULL)"
-            swept = {_cell(i, j): f"{_cell(i, j)} - {_cell(i, p)} * {_cell(j, p)} / {pivot}" for i, j in cells}
-            swept |= {_cell(i, p): f"{_cell(i, p)} / {pivot}" for i in range(k + 1)}
-            table = derive(table, **swept | {_cell(p, p): f"-1 / {pivot}"})
-        fit = cls(table, moments, response, tuple(predictors))
-        total = moments.cross(response, response)
-        explained = " + ".join(f"{fit.coefficient(x)} * {moments.mean(x)}" for x in predictors)
+        k, total = len(predictors), moments.cross(response, response)
+        at_means = " + ".join(f"{_cell(i, k)} * {moments.mean(x)}" for i, x in enumerate(predictors))
         table = derive(
-            table,
-            intercept=f"{moments.mean(response)} - ({explained})",
+            _swept(moments, response, predictors),
+            intercept=f"{moments.mean(response)} - ({at_means})",
             df_resid=f"n - {k + 1}",
             sse=f"IF(df_resid > 0 AND {_cell(k, k)} > {NEGLIGIBLE} * {total}, 1, 0) * abs({_cell(k, k)})",
             variance="try_divide(sse, df_resid)",
             r_squared=f"1 - try_divide(sse, {total})",
         )
-        return replace(fit, table=table)
+        return cls(replace(moments, table=table), response, tuple(predictors))
+
+    @property
+    def table(self) -> DataFrame:
+        return self.moments.table
+
+    @property
+    def by(self) -> list[str]:
+        return list(self.moments.by)
 
     def stored(self) -> "Fit":
         """The same models, computed once for several uses."""
-        table = materialize(self.table)
-        return replace(self, table=table, moments=replace(self.moments, table=table))
+        return replace(self, moments=self.moments.stored())
 
     def coefficient(self, predictor: str) -> str:
         return _cell(self.predictors.index(predictor), len(self.predictors))
@@ -92,136 +102,61 @@ class Fit:
         """
         label = {x: literal(x) for x in self.predictors} | dict(labels or {})
         at_origin = self.leverage(["0"] * len(self.predictors))
-        terms = [
-            f"'intercept', intercept, sqrt(variance * ({at_origin}))",
-            *(f"{label[x]}, {self.coefficient(x)}, {self.std_error(x)}" for x in self.predictors),
-        ]
-        stacked = f"stack({len(terms)}, {', '.join(terms)}) AS (term, estimate, std_error)"
-        rows = self.table.selectExpr(*self._by, "n", "df_resid", stacked)
-        return derive(with_t_critical(rows, "df_resid", confidence), t="try_divide(estimate, std_error)").selectExpr(
-            *self._by,
+        terms = [("'intercept'", "intercept", f"sqrt(variance * ({at_origin}))")]
+        terms += [(label[x], self.coefficient(x), self.std_error(x)) for x in self.predictors]
+        models = with_t_critical(self.table, "df_resid", confidence)
+        return project(
+            models.selectExpr("*", stacked(terms, "term, estimate, std_error")),
+            *self.by,
             "term",
             "n",
             "estimate",
             "std_error",
-            "t",
-            f"{t_two_sided('t', 'df_resid')} AS p",
-            "estimate - t_critical * std_error AS ci_low",
-            "estimate + t_critical * std_error AS ci_high",
+            t="try_divide(estimate, std_error)",
+            p=t_two_sided("t", "df_resid"),
+            ci_low="estimate - t_critical * std_error",
+            ci_high="estimate + t_critical * std_error",
         )
 
     def statistics(self) -> DataFrame:
         """Goodness of fit per model; null where the model is unsolved or leaves no residual."""
-        k = len(self.predictors)
-        total = self.moments.cross(self.response, self.response)
-        defined = [f"IF(sse > 0, {name}, NULL) AS {name}" for name in ("sse", "df_resid", "r_squared")]
-        fits = derive(
-            self.table.selectExpr(*self._by, "n", total, *defined),
+        k, total = len(self.predictors), self.moments.cross(self.response, self.response)
+        return project(
+            null_unless(self.table, "sse > 0", ["sse", "df_resid", "r_squared"]),
+            *self.by,
+            "n",
+            "df_resid",
+            "r_squared",
             adj_r_squared="1 - (1 - r_squared) * (n - 1) / df_resid",
             f_stat=f"({total} - sse) / {k} / (sse / df_resid)",
-        )
-        return derive(
-            fits,
             f_p=f_tail("f_stat", str(k), "df_resid"),
             log_likelihood="-n / 2 * (ln(2 * pi() * try_divide(sse, n)) + 1)",
-            aic=f"{2 * (k + 1)} - 2 * log_likelihood",
-            bic=f"{k + 1} * ln(n) - 2 * log_likelihood",
-        ).drop(total, "sse")
+            aic=f"2 * {k + 1} - 2 * log_likelihood",
+            bic=f"ln(n) * {k + 1} - 2 * log_likelihood",
+        )
 
     def residuals(self, rows: DataFrame) -> DataFrame:
-        """The complete ``rows`` with their ``residual``, ``leverage`` and ``cooks_distance``, and ``n``."""
-        complete = " AND ".join(is_finite(quoted(column)) for column in self.moments.columns)
-        models = self.table.drop(*(set(rows.columns) - set(self.moments.by)))
+        """The complete ``rows`` with their model's ``n`` and their residual, leverage and Cook's distance."""
+        models = self.table.drop(*(set(rows.columns) - set(self.by)))
         fitted = " + ".join(f"{self.coefficient(x)} * {quoted(x)}" for x in self.predictors)
         influence = f"pow(residual, 2) * leverage / ({len(self.predictors) + 1} * variance * pow(1 - leverage, 2))"
-        return derive(
-            attach_summary(rows.where(complete), models, self.moments.by),
+        return project(
+            attach_summary(rows.where(all_finite(self.moments.columns)), models, self.by),
+            *rows.columns,
+            "n",
             residual=f"{quoted(self.response)} - (intercept + {fitted})",
             leverage=self.leverage([quoted(x) for x in self.predictors]),
             cooks_distance=f"IF(variance > 0 AND leverage < 1 - 1e-10, {influence}, NULL)",
-        ).select(*rows.columns, "n", "residual", "leverage", "cooks_distance")
+        )
 
     def errors_on(self, held_out: Moments) -> DataFrame:
         """Each model's root mean squared error, ``rmse``, on rows known only by their moments."""
         weight = {self.response: "1"} | {x: f"-{self.coefficient(x)}" for x in self.predictors}
-        bias = " + ".join(f"{w} * {held_out.mean(column)}" for column, w in weight.items())
+        bias = " + ".join(f"{weight[column]} * {held_out.mean(column)}" for column in weight)
         spread = " + ".join(f"{weight[a]} * {weight[b]} * {held_out.cross(a, b)}" for a, b in product(weight, repeat=2))
-        models = self.table.selectExpr(*self._by, "n AS n_train", "intercept", *map(self.coefficient, self.predictors))
-        rmse = f"sqrt(pow({bias} - intercept, 2) + abs(try_divide({spread}, n))) AS rmse"
-        return models.join(held_out.table, list(held_out.by)).selectExpr(*self._by, "n_train", "n AS n_test", rmse)
-
-    def diagnostics(self, rows: DataFrame, order: str) -> DataFrame:
-        """Per model, tests of the residuals' normality, their serial correlation, and conditioning.
-
-        ``order`` is the unique column by which residuals count as consecutive.
-        """
-        by = list(self.moments.by)
-        residuals = self.residuals(rows).select(*by, order, "residual")
-        shape = (
-            with_previous(residuals, "residual", order, by)
-            .groupBy(*by)
-            .agg(
-                F.expr("skewness(residual) AS skew"),
-                F.expr("kurtosis(residual) + 3 AS kurtosis"),
-                F.expr("try_divide(sum(pow(residual - previous, 2)), sum(pow(residual, 2))) AS durbin_watson"),
-            )
-        )
-        means = ["1D", *map(self.moments.mean, self.predictors)]
-        spreads = [self.moments.cross(a, b) for a, b in product(self.predictors, repeat=2)]
-        condition = _condition_number("n", F.expr(f"array({', '.join(means)})"), F.array(*spreads))
-        models = self.table.join(shape, by, "left") if by else attach_summary(self.table, shape, by)
-        tested = _with_normality_tests(models.withColumn("condition_number", condition))
-        shown = "skew kurtosis jarque_bera jarque_bera_p omnibus omnibus_p durbin_watson condition_number".split()
-        return tested.selectExpr(*self._by, "n", *(f"IF(sse > 0, {name}, NULL) AS {name}" for name in shown))
-
-    @property
-    def _by(self) -> list[str]:
-        return [quoted(column) for column in self.moments.by]
-
-
-@F.pandas_udf(DoubleType())
-def _condition_number(counts: pd.Series, means: pd.Series, spreads: pd.Series) -> pd.Series:
-    """Largest over smallest singular value of each model's design, intercept included."""
-
-    def of_model(n: int, mean: np.ndarray, spread: np.ndarray) -> float | None:
-        k = len(mean) - 1
-        factor = np.zeros((k + 1, k + 1))
-        try:
-            factor[0], factor[1:, 1:] = np.sqrt(n) * mean, np.linalg.cholesky(spread.reshape(k, k)).T
-            return np.linalg.cond(factor)
-        except np.linalg.LinAlgError:
-            return None
-
-    return pd.Series([of_model(*model) if model[0] else None for model in zip(counts, means, spreads)], dtype=float)
-
-
-def _with_normality_tests(shapes: DataFrame) -> DataFrame:
-    """Jarque-Bera, and the K² of D'Agostino, Belanger and D'Agostino (1990), which needs eight rows."""
-    constants = derive(
-        shapes,
-        _m="IF(n >= 8, double(n), NULL)",
-        _beta2="3 * (_m * _m + 27 * _m - 70) * (_m + 1) * (_m + 3) / ((_m - 2) * (_m + 5) * (_m + 7) * (_m + 9))",
-        _w2="sqrt(2 * (_beta2 - 1)) - 1",
-        _root_beta1="6 * (_m * _m - 5 * _m + 2) / ((_m + 7) * (_m + 9))"
-        " * sqrt(6 * (_m + 3) * (_m + 5) / (_m * (_m - 2) * (_m - 3)))",
-        _a="6 + 8 / _root_beta1 * (2 / _root_beta1 + sqrt(1 + 4 / pow(_root_beta1, 2)))",
-    )
-    scores = derive(
-        constants,
-        _skew="skew * sqrt((_m + 1) * (_m + 3) / (6 * (_m - 2)))",
-        _kurtosis="(kurtosis - 3 * (_m - 1) / (_m + 1))"
-        " / sqrt(24 * _m * (_m - 2) * (_m - 3) / (pow(_m + 1, 2) * (_m + 3) * (_m + 5)))",
-        _z_skew="asinh(_skew * sqrt((_w2 - 1) / 2)) / sqrt(ln(_w2) / 2)",
-        _z_kurtosis="(1 - 2 / (9 * _a) - cbrt(try_divide(1 - 2 / _a, 1 + _kurtosis * sqrt(2 / (_a - 4)))))"
-        " / sqrt(2 / (9 * _a))",
-    )
-    return derive(
-        scores,
-        jarque_bera="n / 6 * (pow(skew, 2) + pow(kurtosis - 3, 2) / 4)",
-        jarque_bera_p=chi_squared_2_tail("jarque_bera"),
-        omnibus="pow(_z_skew, 2) + pow(_z_kurtosis, 2)",
-        omnibus_p=chi_squared_2_tail("omnibus"),
-    )
+        rmse = f"sqrt(pow({bias} - intercept, 2) + abs(try_divide({spread}, n)))"
+        models = project(self.table, *self.by, "intercept", *map(self.coefficient, self.predictors), n_train="n")
+        return project(models.join(held_out.table, self.by), *self.by, "n_train", n_test="n", rmse=rmse)
 
 
 def net_of(rows: DataFrame, moments: Moments, control: str, names: Mapping[str, str]) -> DataFrame:
@@ -229,20 +164,15 @@ def net_of(rows: DataFrame, moments: Moments, control: str, names: Mapping[str,
 
     The values are null for fewer than three rows or a constant control.
     """
-    left = [
-        f"IF(n >= 3, {quoted(column)} - {moments.mean(column)}"
-        f" - {moments.slope(column, control)} * ({quoted(control)} - {moments.mean(control)}), NULL) AS {quoted(name)}"
+    residuals = {
+        name: f"IF(n >= 3, {quoted(column)} - {moments.line_at(column, control, quoted(control))}, NULL)"
         for column, name in names.items()
-    ]
-    return attach_summary(rows, moments.table, moments.by).selectExpr(*map(quoted, rows.columns), *left)
+    }
+    return project(attach_summary(rows, moments.table, moments.by), *rows.columns, **residuals)
 
 
 def trend_points(points: DataFrame, by: Sequence[str], count: int = 100) -> DataFrame:
     """Evenly spaced (i, x, y_hat) on each group's line of ``y`` on ``x``, from least to greatest x."""
-    lines = Moments.of(points.where("x IS NOT NULL AND y IS NOT NULL"), ["x", "y"], by, low="min(x)", high="max(x)")
-    steps = lines.table.where("low < high").selectExpr("*", f"explode(sequence(0, {count - 1})) AS i")
-    return derive(
-        steps,
-        x=f"low + i * (high - low) / {count - 1}",
-        y_hat=f"{lines.mean('y')} + {lines.slope('y', 'x')} * (x - {lines.mean('x')})",
-    ).select(*by, "i", "x", "y_hat")
+    lines = Moments.of(points.where(all_finite(["x", "y"])), ["x", "y"], by, low="min(x)", high="max(x)")
+    steps = derive(lines.table.where("low < high"), i=f"explode(sequence(0, {count - 1}))")
+    return project(steps, *by, "i", x=f"low + i * (high - low) / {count - 1}", y_hat=lines.line_at("y", "x", "x"))

@@ -1,26 +1,26 @@
-"""Estimates that lean less on normal errors: Huber regression and the bootstrap."""
+"""Huber regression, in which large errors count linearly instead of squared."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, is_finite, quoted
+from boxreel.functions.frames import aggregate, derive
+from boxreel.functions.sql import all_finite, array_of, quoted
 from boxreel.operators.joins import attach_summary
-from boxreel.operators.moments import Moments
-from boxreel.operators.ordering import number_rows
 from boxreel.operators.regression import Fit
-from boxreel.runtime import shuffle_partitions, small_table
+from boxreel.runtime import small_table
 
 # Huber's constant, which keeps 95% of the efficiency of least squares under normal errors.
 HUBER_TUNING = 1.345
 
 _SETTLED = 1e-9
 _MAX_PASSES = 500
+_STATE_COLUMNS = "threshold double, centre array<double>, scale array<double>, beta array<double>"
+_RESULT_COLUMNS = "n bigint, threshold double, intercept double, slopes array<double>"
 
 
 @dataclass
@@ -35,6 +35,14 @@ class _Descent:
     fallback: np.ndarray | None = None
     settled: bool = False
 
+    @classmethod
+    def starting_at(cls, fit: Fit, model: Row, tuning: float) -> "_Descent":
+        centre = [model[fit.moments.mean(x)] for x in fit.predictors]
+        scale = [math.sqrt(model[fit.moments.cross(x, x)] / model.n) for x in fit.predictors]
+        slopes = np.multiply([model[fit.coefficient(x)] for x in fit.predictors], scale)
+        beta = np.append(model[fit.moments.mean(fit.response)], slopes)
+        return cls(tuning * math.sqrt(model.variance), centre, scale, beta)
+
     def advance(self, sums: Row) -> None:
         """Take a Newton step; if the last one overshot, take the reweighted step, which cannot."""
         if self.fallback is not None and sums.loss > self.loss * (1 + 1e-12):
@@ -43,100 +51,68 @@ class _Descent:
         size = len(self.beta)
         reweighted = np.linalg.solve(np.reshape(sums.weighted, (size, size)), sums.gradient)
         curvature = np.reshape(sums.curvature, (size, size))
-        regular = np.linalg.matrix_rank(curvature) == size
-        step = np.linalg.solve(curvature, sums.gradient) if regular else reweighted
+        step = np.linalg.solve(curvature, sums.gradient) if np.linalg.matrix_rank(curvature) == size else reweighted
         self.loss, self.fallback = sums.loss, self.beta + reweighted
         self.beta = self.beta + step
         self.settled = np.abs(step).max() <= _SETTLED * self.threshold + 1e-14 * np.abs(self.beta).max()
 
-    def estimates(self) -> list:
+    def state(self) -> tuple:
+        return self.threshold, self.centre, self.scale, self.beta.tolist()
+
+    def estimates(self) -> tuple:
         slopes = self.beta[1:] / self.scale
-        return [self.threshold, float(self.beta[0] - slopes @ self.centre), slopes.tolist()]
+        return self.threshold, float(self.beta[0] - slopes @ self.centre), slopes.tolist()
 
 
-def _huber_sums(rows: DataFrame, fit: Fit, models: DataFrame) -> list[Row]:
+def _loss_and_slopes(rows: DataFrame, fit: Fit, states: DataFrame) -> DataFrame:
+    """Per model, at its current estimates: the loss, its gradient and two kinds of curvature."""
     terms = ["1D", *(f"({quoted(x)} - centre[{i}]) / scale[{i}]" for i, x in enumerate(fit.predictors))]
+    products = [f"{a} * {b}" for a, b in product(terms, repeat=2)]
     fitted = " + ".join(f"beta[{i}] * {term}" for i, term in enumerate(terms))
     errors = derive(
-        attach_summary(rows, models, fit.moments.by),
+        attach_summary(rows, states, fit.by),
         _error=f"{quoted(fit.response)} - ({fitted})",
         _pull="greatest(-threshold, least(threshold, _error))",
         _weight="threshold / greatest(threshold, abs(_error))",
     )
 
     def sums(weight: str, factors: Sequence[str]) -> str:
-        return f"array({', '.join(f'sum({weight} * {factor})' for factor in factors)})"
-
-    products = [f"{a} * {b}" for a, b in product(terms, repeat=2)]
-    totals = errors.groupBy(*fit.moments.by).agg(
-        F.expr("sum(_pull * (_error - _pull / 2)) AS loss"),
-        F.expr(f"{sums('_pull', terms)} AS gradient"),
-        F.expr(f"{sums('IF(_weight = 1, 1, 0)', products)} AS curvature"),
-        F.expr(f"{sums('_weight', products)} AS weighted"),
+        return array_of(f"sum({weight} * {factor})" for factor in factors)
+
+    return aggregate(
+        errors,
+        fit.by,
+        loss="sum(_pull * (_error - _pull / 2))",
+        gradient=sums("_pull", terms),
+        curvature=sums("IF(_weight = 1, 1, 0)", products),
+        weighted=sums("_weight", products),
     )
-    return totals.collect()
 
 
 def huber_regression(rows: DataFrame, fit: Fit, tuning: float = HUBER_TUNING) -> DataFrame:
     """Refit a few least-squares models under Huber's loss: n, threshold, intercept, slopes.
 
     The threshold is ``tuning`` residual standard deviations of ``fit`` and stays fixed. Each
-    step is one aggregation over ``rows`` for all models, returning one row per model.
+    step is one aggregation over ``rows`` for all models, and fetches one row per model.
     """
-    spark, moments, by = rows.sparkSession, fit.moments, list(fit.moments.by)
-    rows = rows.where(" AND ".join(is_finite(quoted(column)) for column in moments.columns))
-    key_schema = "".join(f"{quoted(name)} {kind}, " for name, kind in fit.table.select(by).dtypes)
-    ordinary = {tuple(model[column] for column in by): model for model in fit.table.collect()}
-    descents = {}
-    for key, model in ordinary.items():
-        if model.sse:
-            scale = [math.sqrt(model[moments.cross(x, x)] / model.n) for x in fit.predictors]
-            slopes = np.multiply([model[fit.coefficient(x)] for x in fit.predictors], scale)
-            start = np.array([model[moments.mean(fit.response)], *slopes])
-            centre = [model[moments.mean(x)] for x in fit.predictors]
-            descents[key] = _Descent(tuning * math.sqrt(model.variance), centre, scale, start)
-
-    state_schema = key_schema + "threshold double, centre array<double>, scale array<double>, beta array<double>"
+
+    def by_model(table: DataFrame) -> dict[tuple, Row]:
+        return {tuple(row[column] for column in fit.by): row for row in table.collect()}
+
+    def model_table(values: dict[tuple, tuple], columns: str) -> DataFrame:
+        keys = [f"{quoted(name)} {kind}" for name, kind in fit.table.select(fit.by).dtypes]
+        return small_table(rows.sparkSession, [key + row for key, row in values.items()], ", ".join([*keys, columns]))
+
+    complete, models = rows.where(all_finite(fit.moments.columns)), by_model(fit.table)
+    descents = {key: _Descent.starting_at(fit, model, tuning) for key, model in models.items() if model.sse}
     for _ in range(_MAX_PASSES):
-        moving = [(*key, d.threshold, d.centre, d.scale, d.beta.tolist()) for key, d in descents.items() if not d.settled]
+        moving = {key: descent.state() for key, descent in descents.items() if not descent.settled}
         if not moving:
             break
-        for sums in _huber_sums(rows, fit, small_table(spark, moving, state_schema)):
-            descents[tuple(sums[column] for column in by)].advance(sums)
+        for key, sums in by_model(_loss_and_slopes(complete, fit, model_table(moving, _STATE_COLUMNS))).items():
+            descents[key].advance(sums)
     else:
         raise RuntimeError(f"The Huber regression did not settle in {_MAX_PASSES} passes.")
 
-    results = [
-        (*key, model.n, *(descents[key].estimates() if key in descents else [None] * 3))
-        for key, model in ordinary.items()
-    ]
-    return small_table(spark, results, key_schema + "n bigint, threshold double, intercept double, slopes array<double>")
-
-
-def bootstrap_moments(rows: DataFrame, moments: Moments, identity: str, replicates: int, seed: int) -> Moments:
-    """The ``moments`` of complete ``rows`` again for each resample, told apart by ``replicate``.
-
-    A row enters a resample a Poisson(1) number of times (Hanley and MacGibbon, 2006), which is
-    drawing with replacement without any coordination between tasks. That number is a hash of the
-    row's ``identity``, so results do not depend on row order, partitions or retries. The
-    resamples' means are relative to the original ones.
-    """
-    spark, by = rows.sparkSession, [quoted(column) for column in moments.by]
-    deviations = [f"{quoted(column)} - {moments.mean(column)} AS {quoted(column)}" for column in moments.columns]
-    # A number in place of the group's labels keeps the innermost aggregation cheap.
-    groups = number_rows(moments.table, "_group")
-    centred = attach_summary(rows, groups, moments.by).selectExpr("_group", quoted(identity), *deviations)
-
-    cumulative = accumulate(math.exp(-1) / math.factorial(times) for times in range(17))
-    times = " ".join(f"WHEN _draw < {limit!r}D THEN {count}D" for count, limit in enumerate(cumulative))
-    uniform = f"shiftrightunsigned(xxhash64({quoted(identity)}, replicate, {int(seed)}L), 11) / {2.0**53}D"
-    # Resampling multiplies the work, so it needs more tasks than the size of its input suggests.
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    draws = (
-        centred.repartition(tasks, identity)
-        .selectExpr("*", f"explode(sequence(1, {int(replicates)})) AS replicate")
-        .selectExpr("*", f"{uniform} AS _draw", f"CASE {times} ELSE 17D END AS _times")
-    )
-    resampled = Moments.weighted(draws, moments.columns, "_times", ["_group", "replicate"]).table
-    labelled = resampled.join(groups.select("_group", *by), "_group").drop("_group")
-    return Moments(labelled, moments.columns, (*moments.by, "replicate"))
+    estimates = {key: descents[key].estimates() if key in descents else (None,) * 3 for key in models}
+    return model_table({key: (model.n, *estimates[key]) for key, model in models.items()}, _RESULT_COLUMNS)

@@ -1,16 +1,60 @@
-"""Reproducible stratified samples."""
+"""Samples and resamples. Draws are hashes of a row's identity, so row order and retries play no part."""
+
+import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import literal, quoted
+from boxreel.operators.joins import attach_summary
+from boxreel.operators.moments import Moments
+from boxreel.operators.ordering import number_rows
+from boxreel.runtime import shuffle_partitions
+
+# Higher Poisson(1) counts are rarer than a double can express next to 1.
+_HIGHEST_COUNT = 17
+
 
 def stratified_sample(rows: DataFrame, stratum: str, identity: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` different rows per stratum, adding ``draw``, ``stratum_rows`` and ``weight``.
 
-    The rows with the lowest seeded hash of their ``identity`` are drawn, whatever the row order.
-    Spark keeps only ``size`` per stratum in each task before it shuffles.
+    Spark keeps only ``size`` rows per stratum in each task before it shuffles.
     """
     lottery = Window.partitionBy(stratum).orderBy(F.xxhash64(identity, F.lit(seed)), identity)
-    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(f"draw <= {int(size)}")
-    sizes = rows.groupBy(stratum).agg(F.expr("count(*) AS stratum_rows"))
-    return drawn.join(sizes, stratum).selectExpr("*", f"stratum_rows / least(stratum_rows, {int(size)}) AS weight")
+    drawn = rows.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)
+    sizes = aggregate(rows, [stratum], stratum_rows="count(*)")
+    return derive(drawn.join(sizes, stratum), weight=f"stratum_rows / least(stratum_rows, {int(size)})")
+
+
+def _poisson_count(uniform: str) -> str:
+    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(_HIGHEST_COUNT))
+    cases = " ".join(f"WHEN {uniform} < {literal(limit)} THEN {count}D" for count, limit in enumerate(cumulative))
+    return f"CASE {cases} ELSE {_HIGHEST_COUNT}D END"
+
+
+def bootstrap_moments(rows: DataFrame, moments: Moments, identity: str, replicates: int, seed: int) -> Moments:
+    """The ``moments`` of complete ``rows`` again for each resample, told apart by ``replicate``.
+
+    A row enters a resample a Poisson(1) number of times (Hanley and MacGibbon, 2006), which is
+    drawing with replacement without any coordination between tasks. The resamples' means are
+    relative to the original ones.
+    """
+    spark = rows.sparkSession
+    # A number in place of the group's labels keeps the innermost aggregation cheap.
+    groups = number_rows(moments.table, "_group")
+    deviations = {column: f"{quoted(column)} - {moments.mean(column)}" for column in moments.columns}
+    centred = project(attach_summary(rows, groups, moments.by), "_group", identity, **deviations)
+
+    # Resampling multiplies the work, so it needs more tasks than the size of its input suggests.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    copies = derive(centred.repartition(tasks, identity), replicate=f"explode(sequence(1, {int(replicates)}))")
+    draws = derive(
+        copies,
+        _uniform=f"shiftrightunsigned(xxhash64({quoted(identity)}, replicate, {int(seed)}L), 11) / {literal(2**53)}",
+        _times=_poisson_count("_uniform"),
+    )
+    resampled = Moments.weighted(draws, moments.columns, "_times", ["_group", "replicate"]).table
+    labelled = resampled.join(project(groups, "_group", *moments.by), "_group").drop("_group")
+    return Moments(labelled, moments.columns, (*moments.by, "replicate"))

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import quoted
 
 # A sketch keeps the 2**14 smallest hashes: exact up to there, and 0.8% standard error beyond.
@@ -44,19 +45,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], top: int, error: fl
     counting (Manku and Motwani, 2002). The long tail is never shuffled, and no count is short
     by more than ``error * total``. A null value carries the batch's total, so it ranks first.
     """
-    texts = rows.selectExpr(*(f"CAST({quoted(column)} AS string) AS {quoted(column)}" for column in columns))
+    texts = project(rows, **{column: f"string({quoted(column)})" for column in columns})
     kept = texts.mapInArrow(partial(_frequent_in_batches, top, error), "column_name string, value string, n bigint")
-    counts = kept.groupBy("column_name", "value").agg(F.expr("sum(n) AS approx_count"))
-    place = "row_number() OVER (PARTITION BY column_name ORDER BY approx_count DESC, value NULLS FIRST) AS place"
-    return (
-        counts.selectExpr("*", place)
-        .where(f"place <= {top + 1}")
-        .selectExpr(
-            "column_name",
-            "place - 1 AS rank",
-            "value",
-            "approx_count",
-            "max(approx_count) OVER (PARTITION BY column_name) AS total",
-        )
-        .where("rank > 0")
-    )
+    counts = aggregate(kept, ["column_name", "value"], approx_count="sum(n)")
+    place = "row_number() OVER (PARTITION BY column_name ORDER BY approx_count DESC, value NULLS FIRST)"
+    leaders = derive(counts, place=place).where(F.col("place") <= top + 1)
+    ranked = derive(leaders, rank="place - 1", total="max(approx_count) OVER (PARTITION BY column_name)")
+    return ranked.where("rank > 0").select("column_name", "rank", "value", "approx_count", "total")

@@ -6,12 +6,14 @@ their Arrow batches with matrix products, and Spark merges one small row per pai
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from boxreel.functions.sql import literal, quoted
+from boxreel.functions.frames import derive
+from boxreel.functions.sql import array_of, literal, quoted
 from boxreel.operators.moments import Moments
 from boxreel.runtime import small_table
 
@@ -19,8 +21,10 @@ Transform = Callable[[np.ndarray], np.ndarray]
 
 # Predictors count as collinear if their correlation matrix has an eigenvalue below this.
 _SINGULAR = 1e-11
-_PAIR_SCHEMA = (
-    "i bigint, j bigint, n bigint, mean_0 double, mean_1 double, cross_0_0 double, cross_0_1 double, cross_1_1 double"
+# A centred sum below this share of the raw one has lost too many digits to be trusted.
+_CANCELLED = 1e-4
+_PAIR_COLUMNS = (
+    "i long, j long, n long, mean_0 double, mean_1 double, cross_0_0 double, cross_0_1 double, cross_1_1 double"
 )
 
 
@@ -32,44 +36,63 @@ def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield matrix
 
 
-def complete_rows(matrix: np.ndarray) -> np.ndarray:
+def _complete_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix[~np.isnan(matrix).any(axis=1)]
 
 
-def _batch_moments(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
-    """At [i, j], over the rows having both: the count, i's mean, i's square sum, the product sum."""
-    present = ~np.isnan(matrix)
-    centre = np.array([np.median(column[seen][:101]) if seen.any() else 0 for column, seen in zip(matrix.T, present.T)])
-    shifted, mask = np.where(present, matrix - centre, 0), present.astype(float)
-    n, raw_square = mask.T @ mask, np.square(shifted).T @ mask
-    offset = shifted.T @ mask / np.maximum(n, 1)
-    mean, square = centre[:, None] + offset, raw_square - n * offset**2
-    cross = shifted.T @ shifted - n * offset * offset.T
-    # Where a pair's rows lie far from the column's centre the subtraction cancels; redo those.
-    for i, j in zip(*np.nonzero(square < 1e-4 * raw_square)):
-        x, y = matrix[:, [i, j]][present[:, i] & present[:, j]].T
-        dx, dy = x - x[0], y - y[0]
-        mean[i, j] = x[0] + dx.mean()
-        dx, dy = dx - dx.mean(), dy - dy.mean()
-        square[i, j], cross[i, j], cross[j, i] = dx @ dx, dx @ dy, dx @ dy
-    return n, mean, square, cross
-
-
-def _merged(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-    """The pairwise update of Chan, Golub and LeVeque (1979)."""
-    (n_a, mean_a, square_a, cross_a), (n_b, mean_b, square_b, cross_b) = left, right
-    share, gap = n_b / np.maximum(n_a + n_b, 1), mean_b - mean_a
-    mean = np.where(n_a > 0, mean_a + share * gap, mean_b)
-    return n_a + n_b, mean, square_a + square_b + n_a * share * gap**2, cross_a + cross_b + n_a * share * gap * gap.T
-
-
-def _task_moments(transform: Transform | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_batch_moments(transform(matrix) if transform else matrix) for matrix in matrices(batches))
+def _typical_value(column: np.ndarray) -> float:
+    present = column[~np.isnan(column)]
+    return np.median(present) if len(present) else 0.0
+
+
+class _PairSums(NamedTuple):
+    """Square matrices. At [i, j], over the rows having both columns: their count, and column i's moments."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray
+    cross: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "_PairSums":
+        present = ~np.isnan(matrix)
+        centre = np.array([_typical_value(column) for column in matrix.T])
+        shifted, mask = np.where(present, matrix - centre, 0), present.astype(float)
+        n, raw_square = mask.T @ mask, np.square(shifted).T @ mask
+        offset = shifted.T @ mask / np.maximum(n, 1)
+        sums = cls(n, centre[:, None] + offset, raw_square - n * offset**2, shifted.T @ shifted - n * offset * offset.T)
+        # Where a pair's rows lie far from the column's centre the subtraction cancels; redo those.
+        for i, j in zip(*np.nonzero(sums.square < _CANCELLED * raw_square)):
+            x, y = matrix[:, [i, j]][present[:, i] & present[:, j]].T
+            dx, dy = x - x[0], y - y[0]
+            sums.mean[i, j] = x[0] + dx.mean()
+            dx, dy = dx - dx.mean(), dy - dy.mean()
+            sums.square[i, j] = dx @ dx
+            sums.cross[i, j] = sums.cross[j, i] = dx @ dy
+        return sums
+
+    def merged(self, other: "_PairSums") -> "_PairSums":
+        """The pairwise update of Chan, Golub and LeVeque (1979)."""
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / np.maximum(n, 1)
+        return _PairSums(
+            n,
+            np.where(self.n > 0, self.mean + share * gap, other.mean),
+            self.square + other.square + self.n * share * gap**2,
+            self.cross + other.cross + self.n * share * gap * gap.T,
+        )
+
+    def as_batch(self) -> pa.RecordBatch:
+        i, j = np.triu_indices(len(self.n))
+        means = {"mean_0": self.mean[i, j], "mean_1": self.mean[j, i]}
+        crosses = {"cross_0_0": self.square[i, j], "cross_0_1": self.cross[i, j], "cross_1_1": self.square[j, i]}
+        return pa.record_batch({"i": i, "j": j, "n": self.n[i, j].astype(np.int64), **means, **crosses})
+
+
+def _task_sums(transform: Transform | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (_PairSums.of(transform(matrix) if transform else matrix) for matrix in matrices(batches))
     if first := next(parts, None):
-        n, mean, square, cross = reduce(_merged, parts, first)
-        i, j = np.triu_indices(len(n))
-        columns = [i, j, n[i, j].astype(np.int64), mean[i, j], mean[j, i], square[i, j], cross[i, j], square[j, i]]
-        yield pa.record_batch(columns, names=[field.split()[0] for field in _PAIR_SCHEMA.split(",")])
+        yield reduce(_PairSums.merged, parts, first).as_batch()
 
 
 def pairwise_moments(rows: DataFrame, columns: Sequence[str], transform: Transform | None = None) -> Moments:
@@ -78,13 +101,32 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], transform: Transfo
     Pairs are unordered, include a column with itself, and keep the order of ``columns``.
     ``transform`` may change each batch's matrix first.
     """
-    spark, names = rows.sparkSession, f"array({', '.join(map(literal, columns))})"
-    parts = rows.select(*map(quoted, columns)).mapInArrow(partial(_task_moments, transform), _PAIR_SCHEMA)
-    every_pair = spark.range(len(columns), numPartitions=1).selectExpr(
+    parts = rows.select(*map(quoted, columns)).mapInArrow(partial(_task_sums, transform), _PAIR_COLUMNS)
+    every_pair = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "id AS i", f"explode(sequence(id, {len(columns) - 1})) AS j", "0L AS n"
     )
-    labelled = parts.unionByName(every_pair, True).selectExpr("*", f"{names}[i] AS col_x", f"{names}[j] AS col_y")
-    return Moments(labelled, ("x", "y")).pooled(["col_x", "col_y"])
+    pooled = Moments(parts.unionByName(every_pair, allowMissingColumns=True), ("x", "y")).pooled(["i", "j"])
+    names = array_of(map(literal, columns))
+    labelled = derive(pooled.table, col_x=f"{names}[i]", col_y=f"{names}[j]")
+    return Moments(labelled, pooled.columns, ("col_x", "col_y"))
+
+
+def _solve(n: int, means: np.ndarray, crosses: np.ndarray) -> list[tuple[float, float]]:
+    """Estimates and standard errors, the intercept's first, from moments with the response last.
+
+    Empty if the predictors are collinear or there are too few rows.
+    """
+    centre, sxx, sxy = means[:-1], crosses[:-1, :-1], crosses[:-1, -1]
+    scale = np.sqrt(np.outer(sxx.diagonal(), sxx.diagonal()))
+    eigenvalues, vectors = np.linalg.eigh(sxx / scale)
+    if n <= len(means) or (eigenvalues <= _SINGULAR).any():
+        return []
+    inverse = (vectors / eigenvalues) @ vectors.T / scale
+    slopes = inverse @ sxy
+    slopes += inverse @ (sxy - sxx @ slopes)
+    variance = max(crosses[-1, -1] - slopes @ sxy, 0) / (n - len(means))
+    errors = np.sqrt(variance * np.append(1 / n + centre @ inverse @ centre, inverse.diagonal()))
+    return list(zip(np.append(means[-1] - slopes @ centre, slopes), errors))
 
 
 def wide_least_squares(rows: DataFrame, response: str, predictors: Sequence[str]) -> DataFrame:
@@ -94,25 +136,15 @@ def wide_least_squares(rows: DataFrame, response: str, predictors: Sequence[str]
     collinear or there are too few rows. Only the moments, one row per pair, are fetched.
     """
     names = [*predictors, response]
-    place = {name: i for i, name in enumerate(names)}
-    n, mean, cross = 0, np.zeros(len(names)), np.zeros((len(names), len(names)))
-    for pair in pairwise_moments(rows, names, complete_rows).table.where("n > 0").collect():
-        i, j = place[pair.col_x], place[pair.col_y]
-        n, mean[i], cross[i, j], cross[j, i] = pair.n, pair.mean_0, pair.cross_0_1, pair.cross_0_1
-
-    used = np.flatnonzero(cross.diagonal()[:-1] > 0)
-    scale = np.sqrt(np.outer(cross.diagonal()[used], cross.diagonal()[used]))
-    eigenvalues, vectors = np.linalg.eigh(cross[np.ix_(used, used)] / scale)
-    solved = {}
-    if n > len(used) + 1 and (eigenvalues > _SINGULAR).all():
-        inverse = (vectors / eigenvalues) @ vectors.T / scale
-        slopes = inverse @ cross[used, -1]
-        slopes += inverse @ (cross[used, -1] - cross[np.ix_(used, used)] @ slopes)
-        variance = max(cross[-1, -1] - slopes @ cross[used, -1], 0) / (n - len(used) - 1)
-        estimates = [mean[-1] - slopes @ mean[used], *slopes]
-        errors = np.sqrt(variance * np.array([1 / n + mean[used] @ inverse @ mean[used], *inverse.diagonal()]))
-        solved = dict(zip(["intercept", *(names[i] for i in used)], zip(estimates, errors)))
-
+    n, means, crosses = 0, np.zeros(len(names)), np.zeros((len(names), len(names)))
+    for pair in pairwise_moments(rows, names, _complete_rows).table.where("n > 0").collect():
+        n, means[pair.i] = pair.n, pair.mean_0
+        crosses[pair.i, pair.j] = crosses[pair.j, pair.i] = pair.cross_0_1
+
+    varying = np.flatnonzero(crosses.diagonal()[:-1] > 0)
+    used = np.append(varying, len(predictors))
+    fitted_terms = ["intercept", *(predictors[i] for i in varying)]
+    solved = dict(zip(fitted_terms, _solve(n, means[used], crosses[np.ix_(used, used)])))
     terms = [(term, n, *solved.get(term, (None, None))) for term in ["intercept", *predictors]]
     table = small_table(rows.sparkSession, terms, "term string, n bigint, estimate double, std_error double")
-    return table.selectExpr("*", "try_divide(estimate, std_error) AS t")
+    return derive(table, t="try_divide(estimate, std_error)")

@@ -4,24 +4,28 @@ Each stage publishes its tables whole and replaces its own earlier output, so a
 can be started again with the same arguments.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import Location
 from boxreel.functions.dates import day_first, day_in_year
+from boxreel.functions.frames import union_all
 from boxreel.functions.text import critic_name
-from boxreel.operators.cleaning import clean_sheets, named_values, sheet_columns
-from boxreel.operators.joins import union_all
+from boxreel.operators.cleaning import clean_sheets, named_values, sheet_layouts
 from boxreel.plans.ingest.staging import stage_exports
 from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, unreadable_files, workbook_folder
 from boxreel.plans.studies.budget import run_budget_study
-from boxreel.plans.studies.release import release_dataset, release_study, run_release_study
+from boxreel.plans.studies.release import release_study, run_release_study
+from boxreel.plans.studies.release_data import release_dataset
 from boxreel.plans.warehouse.children import DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD, PERFORMANCE_LOAD
 from boxreel.plans.warehouse.load import load_delivery, open_warehouse
 from boxreel.plans.warehouse.natural_keys import load_natural_key_warehouse, migrate_natural_key_warehouse
 from boxreel.runtime import in_parallel, scratch_folder
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, Feed
-from boxreel.sources.store import Store
+from boxreel.sources.files import Landing
+from boxreel.sources.store import Draft, Store
 
 _STAGED_DATE = "dd/MM/yyyy"
 
@@ -31,18 +35,27 @@ def _stages(spark: SparkSession, output: str | None, *names: str) -> list[Store]
     return [Store(spark, f"{root}/{name}") for name in names]
 
 
-def staged_sales(sheets: DataFrame) -> DataFrame:
+def _staged_sales(sheets: DataFrame) -> DataFrame:
     """Cleaned box-office rows in staging form. A release day without a year takes the report's."""
     released = F.coalesce(day_first("release_date"), day_in_year("release_date", "year"))
     return sheets.withColumns({"year1": F.col("year"), "date_normalized": F.date_format(released, _STAGED_DATE)})
 
 
-def staged_critic_reviews(sheets: DataFrame) -> DataFrame:
+def _staged_critic_reviews(sheets: DataFrame) -> DataFrame:
     """Cleaned critic rows in staging form, with one spelling for each critic and each day."""
     written = F.date_format(day_first("datep"), _STAGED_DATE)
     return sheets.withColumns({"reviewer_normalized": critic_name("reviewer"), "date_normalized": written})
 
 
+def _stage_workbooks(draft: Draft, folder: Landing, feed: Feed) -> DataFrame:
+    """Write one feed's staging table, and return its unreadable files."""
+    sheet_rows = decode_workbooks(folder, feed.name)
+    cleaned = named_values(clean_sheets(sheet_rows, sheet_layouts(sheet_rows)), SHEET_COLUMNS[feed.name])
+    staged = _staged_sales(cleaned) if feed is SALES_FEED else _staged_critic_reviews(cleaned)
+    draft.write(feed.table, staged.select(*feed.columns, "file_name"))
+    return unreadable_files(sheet_rows)
+
+
 def workbooks_to_warehouse(
     spark: SparkSession, source: str, warehouse: str | None = None, staging: str | None = None
 ) -> DataFrame:
@@ -51,19 +64,11 @@ def workbooks_to_warehouse(
     Workbooks list no films, so rows find theirs among the stored ones. Without a ``warehouse``
     this is a trial run on a branch of the warehouse tables in ``source``.
     """
-    loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
-    normalisers = {SALES_FEED: staged_sales, CRITIC_FEED: staged_critic_reviews}
     folder, delivery = workbook_folder(spark, source, *SHEET_COLUMNS), Store(spark, staging)
-
-    def stage(feed: Feed) -> DataFrame:
-        sheet_rows = decode_workbooks(folder, feed.name)
-        cleaned = named_values(clean_sheets(sheet_rows, sheet_columns(sheet_rows)), SHEET_COLUMNS[feed.name])
-        draft.write(feed.table, normalisers[feed](cleaned).select(*feed.columns, "file_name"))
-        return unreadable_files(sheet_rows)
-
     with delivery.new_version() as draft:
-        unreadable = in_parallel(spark, [lambda: stage(SALES_FEED), lambda: stage(CRITIC_FEED)])
-        draft.write("unreadable_files", union_all(unreadable))
+        steps = [partial(_stage_workbooks, draft, folder, feed) for feed in (SALES_FEED, CRITIC_FEED)]
+        draft.write("unreadable_files", union_all(in_parallel(spark, steps)))
+    loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
     return load_delivery(delivery, open_warehouse(Store(spark, source), warehouse), loads, with_listings=False)
 
 
@@ -86,7 +91,8 @@ def release_study_from_csv(spark: SparkSession, source: str, output: str | None
     staging, warehouse, study = _stages(spark, output, "staging", "warehouse", "study")
     run = [Location(spark, source).signature(), study.version]
     if staging.notes.get("staged for") != run:
-        with stage_exports(spark, source, staging).new_version() as draft:
+        with staging.new_version() as draft:
+            stage_exports(draft, source)
             draft.notes["staged for"] = run
     load_delivery(staging, warehouse, from_empty=True)
     return run_release_study(release_dataset(warehouse), study)

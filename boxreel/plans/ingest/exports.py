@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import escape_glob
+from boxreel.functions.csv import NULL_TOKEN
 from boxreel.functions.dates import day_first
-from boxreel.functions.sql import literal, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import literal, struct_of
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import running_totals
 from boxreel.schemas import LISTING_FEED, SALES_FEED, WITH_HEADER
-from boxreel.sources.delimited import NULL_TOKEN, read_records, write_csv
+from boxreel.sources.delimited import read_records, write_csv
 from boxreel.sources.store import Store
 
+_SORT_COLUMNS = ["title", "reldate"]
+
 
 def csv_export_round_trip(
     spark: SparkSession, source: str, output: str | None = None, table: str = LISTING_FEED.table
@@ -24,9 +28,9 @@ def csv_export_round_trip(
     with Store(spark, output).new_version() as draft:
         folder = draft.new_file_folder(f"{table}_csv")
         write_csv(rows, folder)
-    files = spark.read.format("binaryFile").load(escape_glob(folder)).selectExpr("*", "path AS file_name")
-    cells = (f"nullif(fields[{i}], {literal(NULL_TOKEN)}) AS {quoted(name)}" for i, name in enumerate(rows.columns))
-    return read_records(files, WITH_HEADER).selectExpr(*cells)
+    files = derive(spark.read.format("binaryFile").load(escape_glob(folder)), file_name="path")
+    cells = {name: f"nullif(fields[{i}], {literal(NULL_TOKEN)})" for i, name in enumerate(rows.columns)}
+    return project(read_records(files, WITH_HEADER), **cells)
 
 
 def sorted_sales_export(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
@@ -35,13 +39,14 @@ def sorted_sales_export(spark: SparkSession, staging: str, output: str | None =
     The table's files, taken in name order, are in that order. Tied rows share a position.
     """
     reports = Store(spark, staging).read(SALES_FEED.table).withColumn("reldate", day_first("date_normalized"))
-    order = [F.asc_nulls_last("title"), F.asc_nulls_last("reldate")]
+    order = [F.asc_nulls_last(column) for column in _SORT_COLUMNS]
     # Sorting by origin as well lets a very large tie run on over several files.
-    in_order = reports.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
+    in_order = derive(reports, origin="spark_partition_id()").orderBy(*order, "origin").drop("origin")
     written = Store(spark, output).publish({"sorted_sales": in_order}).read("sorted_sales")
 
-    key = "struct(title, reldate) AS key"
-    ties = written.groupBy("title", "reldate").agg(F.expr("count(*) AS n"))
-    positions = running_totals(ties, order).selectExpr(key, "before + 1 AS position")
-    placed = join_skewed(written.selectExpr(key, "worldwide_box_office"), positions, ["key"])
+    # As a struct, a key also matches itself when its title or date is null.
+    key = struct_of(_SORT_COLUMNS)
+    ties = running_totals(aggregate(written, _SORT_COLUMNS, n="count(*)"), order)
+    positions = project(ties, key=key, position="before + 1")
+    placed = join_skewed(project(written, "worldwide_box_office", key=key), positions, ["key"])
     return placed.select("position", "key.*", "worldwide_box_office")

@@ -1,4 +1,4 @@
-"""Load CSV exports into the all-text staging tables.
+"""Load CSV exports into the all-text staging tables, and clean those.
 
 ``source`` is a landing folder of ``.csv`` files, or a folder that holds them packed in a table
 named ``csv_exports``. Staged rows keep their ``file_name``, and malformed records go to
@@ -10,14 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.functions.sql import literal
+from boxreel.functions.frames import derive, project, union_all
+from boxreel.functions.sql import array_of, literal
 from boxreel.operators.cleaning import clean_table, tidy_table, without_null_tokens
-from boxreel.operators.joins import union_all
 from boxreel.runtime import in_parallel
 from boxreel.schemas import FEEDS, LISTING_FEED, SALES_FEED, Feed
 from boxreel.sources.delimited import read_records
 from boxreel.sources.files import Landing
-from boxreel.sources.store import Draft, Snapshot, Store
+from boxreel.sources.store import Draft, Store
 
 
 def export_folder(spark: SparkSession, source: str, feeds: Sequence[Feed], restore_to: str | None = None) -> Landing:
@@ -27,56 +27,56 @@ def export_folder(spark: SparkSession, source: str, feeds: Sequence[Feed], resto
 def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False) -> None:
     """Read a feed's files once, sending each record to the staging table or to its quarantine."""
     quarantine = f"{feed.table}_quarantine"
-    records = read_records(files, feed.dialect).selectExpr(
-        "*",
-        f"CASE WHEN fields IS NULL THEN 'unclosed_quote'"
-        f" WHEN array_size(fields) != {len(feed.columns)} THEN 'field_count' END AS reason",
+    records = derive(
+        read_records(files, feed.dialect),
+        reason=f"""CASE WHEN fields IS NULL THEN 'unclosed_quote'
+            WHEN array_size(fields) != {len(feed.columns)} THEN 'field_count' END""",
     )
-    routed = records.selectExpr(
-        *(f"IF(reason IS NULL, get(fields, {i}), NULL) AS {column}" for i, column in enumerate(feed.columns)),
+    routed = project(
+        records,
         "file_name",
-        "IF(reason IS NULL, NULL, record) AS record",
         "reason",
-        f"IF(reason IS NULL, {literal(feed.table)}, {literal(quarantine)}) AS target",
+        record="IF(reason IS NULL, NULL, record)",
+        target=f"IF(reason IS NULL, {literal(feed.table)}, {literal(quarantine)})",
+        **{column: f"IF(reason IS NULL, get(fields, {i}), NULL)" for i, column in enumerate(feed.columns)},
     )
     tables = {feed.table: [*feed.columns, "file_name"], quarantine: ["file_name", "record", "reason"]}
     draft.write_routed(routed, "target", tables, append)
 
 
-def stage_exports(spark: SparkSession, source: str, staging: Store, feeds: Sequence[Feed] = FEEDS) -> Store:
+def stage_exports(draft: Draft, source: str, feeds: Sequence[Feed] = FEEDS) -> None:
     """Make the feeds' staging tables hold exactly the records now in ``source``."""
-    folder = export_folder(spark, source, feeds)
+    folder = export_folder(draft.spark, source, feeds)
 
     def stage(feed: Feed) -> None:
         stage_files(draft, feed, folder.read(feed.name))
 
-    with staging.new_version() as draft:
-        in_parallel(spark, [partial(stage, feed) for feed in feeds])
-    return staging
+    in_parallel(draft.spark, [partial(stage, feed) for feed in feeds])
 
 
-def staged_records(staging: Snapshot, feeds: Sequence[Feed]) -> DataFrame:
-    """The rows of several staging tables as (file_name, feed, fields)."""
+def _stage_and_list(source: str, staging: Store, feeds: Sequence[Feed]) -> DataFrame:
+    """Stage the feeds, and give the rows of all their tables as (file_name, feed, fields)."""
+    with staging.new_version() as draft:
+        stage_exports(draft, source, feeds)
     return union_all(
-        [
-            staging.read(feed.table).selectExpr(
-                "file_name", f"{literal(feed.name)} AS feed", f"array({', '.join(feed.columns)}) AS fields"
-            )
-            for feed in feeds
-        ]
+        project(staging.read(feed.table), "file_name", feed=literal(feed.name), fields=array_of(feed.columns))
+        for feed in feeds
     )
 
 
+def stage_csv(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
+    """Stage the exports of all four feeds, in place of the delivery staged before."""
+    return _stage_and_list(source, Store(spark, staging), FEEDS)
+
+
 def stage_csv_with_header(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Stage the film and critic-review exports, which have a header and double their quotes."""
-    feeds = [feed for feed in FEEDS if feed.dialect.header]
-    return staged_records(stage_exports(spark, source, Store(spark, staging), feeds), feeds)
+    return _stage_and_list(source, Store(spark, staging), [feed for feed in FEEDS if feed.dialect.header])
 
 
 def stage_csv_headerless(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
     """Stage the box-office and user-review exports, which have no header and escape with an apostrophe."""
-    feeds = [feed for feed in FEEDS if not feed.dialect.header]
-    return staged_records(stage_exports(spark, source, Store(spark, staging), feeds), feeds)
+    return _stage_and_list(source, Store(spark, staging), [feed for feed in FEEDS if not feed.dialect.header])
 
 
 def clean_text_cells(spark: SparkSession, staging: str, table: str = LISTING_FEED.table) -> DataFrame:

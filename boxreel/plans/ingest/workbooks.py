@@ -7,10 +7,11 @@ named ``workbooks``. Files that cannot be read are listed in ``unreadable_files`
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.functions.csv import csv_line
+from boxreel.functions.frames import project
 from boxreel.operators.cleaning import clean_sheets, named_values, sheet_cells, sheet_columns, sheet_layouts
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, WIDE_REVIEW_BASE
-from boxreel.sources.delimited import csv_line
 from boxreel.sources.files import Landing, safe_file_name, write_files
 from boxreel.sources.store import Store
 from boxreel.sources.workbooks import read_sheet_rows
@@ -32,14 +33,11 @@ def unreadable_files(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.where("error IS NOT NULL").select("file_name", "error")
 
 
-def _export_sheets(cleaned: DataFrame, columns: DataFrame, folder: str) -> None:
+def _export_sheets(cleaned: DataFrame, layouts: DataFrame, folder: str) -> None:
     """One CSV file per workbook, streamed in sheet order; a sheet's row limit bounds each file."""
-    headers = sheet_layouts(columns).selectExpr("file_name", "1 AS row_no", "layout.column_name AS values")
-    lines = headers.unionByName(cleaned.drop("names")).select(
-        F.concat(safe_file_name(F.regexp_replace("file_name", r"\.xlsx\z", "")), F.lit(".csv")).alias("name"),
-        "row_no",
-        csv_line("values").alias("content"),
-    )
+    headers = project(layouts, "file_name", row_no="1", values="layout.column_name")
+    name = F.concat(safe_file_name(F.regexp_replace("file_name", r"\.xlsx\z", "")), F.lit(".csv"))
+    lines = headers.unionByName(cleaned.drop("names")).withColumns({"name": name, "content": csv_line("values")})
     write_files(lines.repartition("name").sortWithinPartitions("name", "row_no"), folder)
 
 
@@ -49,23 +47,27 @@ def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed:
     A file keeps every column that has data. The table has the feed's expected columns.
     """
     sheet_rows = decode_workbooks(workbook_folder(spark, source, feed), feed)
-    columns = materialize(sheet_columns(sheet_rows))
-    cleaned = clean_sheets(sheet_rows, columns)
-    tables = {f"{feed}_clean": named_values(cleaned, SHEET_COLUMNS[feed]), "unreadable_files": unreadable_files(sheet_rows)}
-    target = Store(spark, output)
+    layouts = materialize(sheet_layouts(sheet_rows))
+    cleaned, target = clean_sheets(sheet_rows, layouts), Store(spark, output)
     with target.new_version() as draft:
-        folder = draft.new_file_folder(f"{feed}_csv")
-        in_parallel(spark, [lambda: draft.write_all(tables), lambda: _export_sheets(cleaned, columns, folder)])
+        in_parallel(
+            spark,
+            [
+                lambda: _export_sheets(cleaned, layouts, draft.new_file_folder(f"{feed}_csv")),
+                lambda: draft.write(f"{feed}_clean", named_values(cleaned, SHEET_COLUMNS[feed])),
+                lambda: draft.write("unreadable_files", unreadable_files(sheet_rows)),
+            ],
+        )
     return target.read(f"{feed}_clean")
 
 
 def clean_sales_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the box-office workbooks into CSV files with tidy headers and text."""
+    """Clean the box-office workbooks into CSV files with tidy headers and text, and give their rows."""
     return _clean_workbooks(spark, source, output, SALES_FEED.name)
 
 
 def clean_expert_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the critic-review workbooks into CSV files with tidy headers and text."""
+    """Clean the critic-review workbooks into CSV files with tidy headers and text, and give their rows."""
     return _clean_workbooks(spark, source, output, CRITIC_FEED.name)
 
 

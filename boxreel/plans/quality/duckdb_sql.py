@@ -14,8 +14,9 @@ DATE_READINGS = f"""
 
 FIGURE_READINGS = f"""
     SELECT column_name, raw_text, count(*) AS n,
-        CAST(IF(column_name = 'theatre_count', {whole_count("raw_text")}, {money("raw_text")}) AS DECIMAL(14,2)) AS amount,
-        CASE WHEN amount IS NOT NULL THEN 'ok' WHEN regexp_matches(raw_text, '[0-9.-]') THEN 'bad' ELSE 'missing' END AS status
+        IF(column_name = 'theatre_count', {whole_count("raw_text")}, {money("raw_text")})::DECIMAL(14,2) AS amount,
+        CASE WHEN amount IS NOT NULL THEN 'ok'
+            WHEN regexp_matches(raw_text, '[0-9.-]') THEN 'bad' ELSE 'missing' END AS status
     FROM sales_raw UNPIVOT (raw_text FOR column_name IN (international_box_office, domestic_box_office,
         worldwide_box_office, production_budget, opening_weekend, theatre_count, avg_run_per_theatre))
     GROUP BY column_name, raw_text
@@ -76,8 +77,8 @@ CANDIDATE_KEY_COUNTS = " UNION ALL ".join(
 MISSING_FILMS = f"""
     SELECT table_name, film_ref, reldate, count(*) AS orphan_rows FROM (
         SELECT 'sales_raw' AS table_name, title AS film_ref, reldate
-        FROM (SELECT title, {day_first("date_normalized")} AS reldate FROM sales_raw) ANTI JOIN movie USING (title, reldate)
-        WHERE reldate IS NOT NULL
+        FROM (SELECT title, {day_first("date_normalized")} AS reldate FROM sales_raw)
+        ANTI JOIN movie USING (title, reldate) WHERE reldate IS NOT NULL
         UNION ALL SELECT 'userreviews_raw', url, NULL FROM userreviews_raw ANTI JOIN movie USING (url)
         UNION ALL SELECT 'expertreviews_raw', url, NULL FROM expertreviews_raw ANTI JOIN movie USING (url)
     ) WHERE film_ref IS NOT NULL GROUP BY ALL
@@ -100,7 +101,8 @@ REVIEW_OUTCOMES = f"""
         FROM staged LEFT JOIN movie USING (url) LEFT JOIN known USING (feed, movie_id, author, day)
     )
     SELECT feed, outcome, count(one) AS n FROM (
-        SELECT feed, unnest(['missing_key', 'bad_date', 'unknown_film', 'already_stored', 'inserted', 'repeated']) AS outcome
+        SELECT feed,
+            unnest(['missing_key', 'bad_date', 'unknown_film', 'already_stored', 'inserted', 'repeated']) AS outcome
         FROM (VALUES ('user'), ('critic')) feeds(feed)
     ) LEFT JOIN judged USING (feed, outcome) GROUP BY ALL
 """
@@ -149,7 +151,8 @@ URL_GROUPS = f"""
     ), links AS (
         SELECT a.url, b.url AS other FROM listings a JOIN listings b USING (title, reldate)
     ), reach(url, other) AS (
-        SELECT url, other FROM links UNION SELECT reach.url, links.other FROM reach JOIN links ON links.url = reach.other
+        SELECT url, other FROM links
+        UNION SELECT reach.url, links.other FROM reach JOIN links ON links.url = reach.other
     )
     SELECT url, min(other) AS group_url, count(*) AS group_size,
         count(*) FILTER (other IN (SELECT url FROM movie)) AS stored_films

@@ -1,14 +1,12 @@
 """Check a staged delivery against the warehouse's keys before loading it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
+from boxreel.functions.sql import array_of, literal, stacked
 from boxreel.operators.changes import one_row_per_key
 from boxreel.operators.constraints import compare_keys, orphans, repeated_keys
-from boxreel.operators.joins import union_all
-from boxreel.operators.profiling import per_table
 from boxreel.plans.warehouse.children import EXPERT_REVIEW_LOAD, USER_REVIEW_LOAD, ChildLoad
 from boxreel.schemas import CRITIC_FEED, FEEDS, LISTING_FEED, MOVIE, SALES_FEED, USER_FEED, Feed
 from boxreel.sources.store import Store
@@ -28,24 +26,25 @@ UNIQUE_KEYS = {
     "user_review": (USER_FEED, ("url", "reviewer", "day")),
     "expert_review": (CRITIC_FEED, ("url", "reviewer_normalized", "day")),
 }
+# The columns by which each feed's rows find their film.
+FILM_KEYS = {SALES_FEED: ("title", "day"), USER_FEED: ("url",), CRITIC_FEED: ("url",)}
 
 
 def _dated(store: Store, *feeds: Feed) -> dict[Feed, DataFrame]:
     """Each feed's staged rows, with their date read into ``day``."""
-    tables = store.read_all(*(feed.table for feed in feeds))
-    return {feed: rows.withColumn("day", day_first(REQUIRED[feed][-1])) for feed, rows in zip(feeds, tables)}
+    tables = store.read_by_name(feed.table for feed in feeds)
+    return {feed: tables[feed.table].withColumn("day", day_first(REQUIRED[feed][-1])) for feed in feeds}
 
 
 def _not_null_offenders(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """A row for each required cell that fails, with its ``column_name`` and the ``rule`` it breaks."""
 
-    def verdict(column: str) -> str:
+    def broken_rule(column: str) -> str:
         unreadable = "WHEN day IS NULL THEN 'unreadable'" if column == columns[-1] else ""
         return f"CASE WHEN {column} IS NULL THEN 'null' WHEN trim({column}) = '' THEN 'blank' {unreadable} END"
 
-    verdicts = ", ".join(f"{literal(column)}, {verdict(column)}" for column in columns)
-    cells = rows.selectExpr("*", f"stack({len(columns)}, {verdicts}) AS (column_name, rule)")
-    return cells.where("rule IS NOT NULL").drop("day")
+    cells = stacked([(literal(column), broken_rule(column)) for column in columns], "column_name, rule")
+    return rows.selectExpr("*", cells).where("rule IS NOT NULL").drop("day")
 
 
 def check_not_null(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
@@ -57,31 +56,33 @@ def check_not_null(spark: SparkSession, staging: str, output: str | None = None)
     offenders = {f"{feed.table}_offenders": _not_null_offenders(rows, REQUIRED[feed]) for feed, rows in staged.items()}
     report = Store(spark, output).publish(offenders)
 
-    def tallies(feed: Feed) -> DataFrame:
-        columns = f"explode(array({', '.join(map(literal, REQUIRED[feed]))})) AS column_name"
-        size = staged[feed].selectExpr("count(*) AS n").selectExpr(columns, "'any' AS rule", "n")
-        return size.unionByName(report.read(f"{feed.table}_offenders").selectExpr("column_name", "rule", "1L AS n"))
-
-    rules = {"row_count": "any", "null_rows": "null", "blank_rows": "blank", "unreadable_rows": "unreadable"}
-    counts = (F.expr(f"sum(IF(rule = '{rule}', n, 0)) AS {name}") for name, rule in rules.items())
-    summary = per_table({feed.table: tallies(feed) for feed in FEEDS}).groupBy("table_name", "column_name").agg(*counts)
-    return derive(summary, passed="null_rows + blank_rows + unreadable_rows = 0")
+    def offences_and_size(feed: Feed) -> DataFrame:
+        size = aggregate(staged[feed], [], size="count(*)")
+        per_column = derive(size, column_name=f"explode({array_of(map(literal, REQUIRED[feed]))})")
+        offences = report.read(f"{feed.table}_offenders").select("column_name", "rule")
+        return offences.unionByName(per_column, allowMissingColumns=True)
+
+    counts = aggregate(
+        union_labelled("table_name", {feed.table: offences_and_size(feed) for feed in FEEDS}),
+        ["table_name", "column_name"],
+        row_count="max(size)",
+        null_rows="count_if(rule = 'null')",
+        blank_rows="count_if(rule = 'blank')",
+        unreadable_rows="count_if(rule = 'unreadable')",
+    )
+    return derive(counts, passed="null_rows + blank_rows + unreadable_rows = 0")
 
 
 def check_unique_keys(spark: SparkSession, staging: str) -> DataFrame:
     """List the key values that occur more than once; a single version means plain repeats."""
     staged = _dated(Store(spark, staging), *FEEDS)
-    return union_all(
-        [
-            repeated_keys(staged[feed].select(*feed.columns, "day"), key).selectExpr(
-                f"{literal(name)} AS key_name",
-                f"array({', '.join(f'string({column})' for column in key)}) AS key_values",
-                "n_rows",
-                "n_versions",
-            )
-            for name, (feed, key) in UNIQUE_KEYS.items()
-        ]
-    )
+
+    def repeats(feed: Feed, key: tuple[str, ...]) -> DataFrame:
+        values = array_of(f"string({column})" for column in key)
+        found = repeated_keys(staged[feed].select(*feed.columns, "day"), key)
+        return found.selectExpr(f"{values} AS key_values", "n_rows", "n_versions")
+
+    return union_labelled("key_name", {name: repeats(feed, key) for name, (feed, key) in UNIQUE_KEYS.items()})
 
 
 def check_candidate_keys(spark: SparkSession, staging: str) -> DataFrame:
@@ -91,47 +92,49 @@ def check_candidate_keys(spark: SparkSession, staging: str) -> DataFrame:
     return compare_keys(reviews, [widest[:width] for width in range(1, len(widest) + 1)])
 
 
-def check_foreign_keys(spark: SparkSession, staging: str, output: str | None = None, warehouse: str | None = None) -> DataFrame:
+def check_foreign_keys(
+    spark: SparkSession, staging: str, output: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """List the films that staged rows point at but the warehouse lacks.
 
     The rows themselves are written to ``<table>_orphans``. The warehouse defaults to ``staging``.
     """
-    film_keys = {SALES_FEED: ["title", "day"], USER_FEED: ["url"], CRITIC_FEED: ["url"]}
-    staged = _dated(Store(spark, staging), *film_keys)
+    staged = _dated(Store(spark, staging), *FILM_KEYS)
     films = Store(spark, warehouse or staging).read(MOVIE.name).withColumnRenamed("reldate", "day")
-    report = Store(spark, output).publish(
-        {f"{feed.table}_orphans": orphans(staged[feed], films, key) for feed, key in film_keys.items()}
+    lost = {f"{feed.table}_orphans": orphans(staged[feed], films, key) for feed, key in FILM_KEYS.items()}
+    report = Store(spark, output).publish(lost)
+
+    def missing_films(feed: Feed) -> DataFrame:
+        name, *day = FILM_KEYS[feed]
+        return project(report.read(f"{feed.table}_orphans"), film_ref=name, reldate="day" if day else "date(NULL)")
+
+    missing = union_labelled("table_name", {feed.table: missing_films(feed) for feed in FILM_KEYS})
+    return aggregate(missing, missing.columns, orphan_rows="count(*)")
+
+
+def _outcomes(child: ChildLoad, staged: DataFrame, films: DataFrame, stored: DataFrame) -> DataFrame:
+    key_if_accepted = {column: f"IF(reason IS NULL, {column}, NULL)" for column in child.key}
+    rows = project(child.resolve(staged, films), "reason", **key_if_accepted)
+    totals = aggregate(
+        one_row_per_key(rows, derive(stored, reason="NULL"), rows.columns),
+        [],
+        missing_key="sum(n_rows) FILTER (WHERE reason = 'missing_key')",
+        bad_date="sum(n_rows) FILTER (WHERE reason = 'bad_date')",
+        unknown_film="sum(n_rows) FILTER (WHERE reason = 'unknown_film')",
+        already_stored="sum(n_rows) FILTER (WHERE is_stored)",
+        inserted="count(*) FILTER (WHERE reason IS NULL AND NOT is_stored)",
+        repeated="sum(n_rows - 1) FILTER (WHERE reason IS NULL AND NOT is_stored)",
     )
-    missing = {
-        feed.table: report.read(f"{feed.table}_orphans").selectExpr(
-            f"{key[0]} AS film_ref", f"{'day' if 'day' in key else 'date(NULL)'} AS reldate"
-        )
-        for feed, key in film_keys.items()
-    }
-    return per_table(missing).groupBy("table_name", "film_ref", "reldate").agg(F.expr("count(*) AS orphan_rows"))
-
-
-def _outcomes(load: ChildLoad, staged: DataFrame, films: DataFrame, stored: DataFrame) -> DataFrame:
-    keys = load.resolve(staged, films).selectExpr("reason", *(f"IF(reason IS NULL, {c}, NULL) AS {c}" for c in load.key))
-    counted = one_row_per_key(keys, derive(stored, reason="NULL"), ["reason", *load.key])
-    shares = {
-        **{reason: f"IF(reason = '{reason}', n_rows, 0)" for reason in ("missing_key", "bad_date", "unknown_film")},
-        "already_stored": "IF(is_stored, n_rows, 0)",
-        "inserted": "IF(reason IS NULL AND NOT is_stored, 1, 0)",
-        "repeated": "IF(reason IS NULL AND NOT is_stored, n_rows - 1, 0)",
-    }
-    totals = counted.selectExpr(*(f"coalesce(sum({share}), 0) AS {outcome}" for outcome, share in shares.items()))
-    return totals.unpivot([], list(shares), "outcome", "n")
+    return totals.unpivot([], totals.columns, "outcome", "n").fillna(0)
 
 
 def review_load_outcomes(spark: SparkSession, staging: str, warehouse: str | None = None) -> DataFrame:
     """Count what loading would do with every staged review. The warehouse defaults to ``staging``."""
     loads = {"user": USER_REVIEW_LOAD, "critic": EXPERT_REVIEW_LOAD}
-    staged = Store(spark, staging).read_all(*(load.feed.table for load in loads.values()))
-    films, *stored = Store(spark, warehouse or staging).read_all(MOVIE.name, *(load.table.name for load in loads.values()))
-    return union_all(
-        [
-            _outcomes(load, rows, films, known).selectExpr(f"{literal(feed)} AS feed", "*")
-            for (feed, load), rows, known in zip(loads.items(), staged, stored)
-        ]
-    )
+    staged = Store(spark, staging).read_by_name(child.feed.table for child in loads.values())
+    stored = Store(spark, warehouse or staging).read_by_name([MOVIE.name, *(c.table.name for c in loads.values())])
+    outcomes = {
+        feed: _outcomes(child, staged[child.feed.table], stored[MOVIE.name], stored[child.table.name])
+        for feed, child in loads.items()
+    }
+    return union_labelled("feed", outcomes)

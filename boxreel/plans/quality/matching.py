@@ -1,39 +1,40 @@
 """Find the films that exact matching misses or splits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first
+from boxreel.functions.frames import aggregate, project
 from boxreel.functions.text import fold_title
+from boxreel.operators.changes import one_row_per_key
 from boxreel.operators.components import least_connected
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.near_match import near_matches
-from boxreel.plans.warehouse.films import LISTING, read_listings
+from boxreel.plans.warehouse.films import LISTING, TITLE_AND_DATE, read_listings
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import LISTING_FEED, MOVIE, SALES_FEED
 from boxreel.sources.store import Store
 
 
-def sales_near_matches(spark: SparkSession, staging: str, warehouse: str | None = None, max_days: int = 14) -> DataFrame:
+def _with_folded_title(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("text", fold_title("title"))).where("text != ''")
+
+
+def sales_near_matches(
+    spark: SparkSession, staging: str, warehouse: str | None = None, max_days: int = 14
+) -> DataFrame:
     """Suggest films for the box-office reports that match none exactly.
 
     A film is suggested if its folded title is at most one edit away and its date at most
     ``max_days``. All such films are listed. The warehouse defaults to ``staging``.
     """
-    films = Store(spark, warehouse or staging).read(MOVIE.name).selectExpr("movie_id", "title", "reldate AS day")
+    films = project(Store(spark, warehouse or staging).read(MOVIE.name), "movie_id", "title", day="reldate")
     reports = Store(spark, staging).read(SALES_FEED.table).select("title", day_first("date_normalized").alias("day"))
-    claims = reports.selectExpr("title", "day", "false AS is_film").union(films.selectExpr("title", "day", "true"))
-    unmatched = claims.groupBy("title", "day").agg(F.expr("bool_or(is_film) AS is_film")).where("NOT is_film").dropna()
-    unmatched, films = in_parallel(
-        spark,
-        [
-            lambda: materialize(unmatched.select("title", "day", fold_title("title").alias("text"))).where("text != ''"),
-            lambda: materialize(films.select("movie_id", "day", fold_title("title").alias("text"))).where("text != ''"),
-        ],
-    )
+    unmatched = one_row_per_key(reports.dropna(), films, ["title", "day"]).where("NOT is_stored")
+    unmatched, films = in_parallel(spark, [lambda: _with_folded_title(unmatched), lambda: _with_folded_title(films)])
+
     pairs = materialize(near_matches(unmatched, films, max_days))
-    targets = films.selectExpr("movie_id", "text AS target_text", "day AS target_day")
-    suggestions = join_skewed(targets, pairs, ["target_text", "target_day"]).join(unmatched, ["text", "day"])
+    targets = project(films, "movie_id", target_text="text", target_day="day")
+    suggestions = join_skewed(join_skewed(unmatched, pairs, ["text", "day"]), targets, ["target_text", "target_day"])
     return suggestions.selectExpr(
         "title AS sales_title", "day AS sales_date", "movie_id", "edits", "datediff(day, target_day) AS day_gap"
     )
@@ -45,14 +46,15 @@ def film_identity_groups(spark: SparkSession, staging: str, warehouse: str | Non
     A group is named by its first url. The warehouse defaults to ``staging``.
     """
     listed = read_listings(Store(spark, staging).read(LISTING_FEED.table)).where("reason IS NULL")
-    stored = Store(spark, warehouse or staging).read(MOVIE.name)
-    listings = materialize(listed.selectExpr(*LISTING, "false AS is_stored").union(stored.selectExpr(*LISTING, "true")))
+    stored = project(Store(spark, warehouse or staging).read(MOVIE.name), *LISTING, is_stored="true")
+    listings = materialize(stored.union(project(listed, *LISTING, is_stored="false")))
+
     # Linking each url to the first one of its title and date connects them without pairing them all.
-    shared = listings.groupBy("title", "reldate").agg(F.expr("min(url) AS a"), F.expr("max(url) AS last")).where("a != last")
-    edges = join_skewed(listings, shared, ["title", "reldate"]).selectExpr("a", "url AS b")
-    roots = least_connected(edges).withColumnRenamed("node", "url")
+    shared = aggregate(listings, TITLE_AND_DATE, first="min(url)", last="max(url)").where("first != last")
+    links = project(join_skewed(listings, shared, TITLE_AND_DATE), a="first", b="url")
+    roots = least_connected(links).withColumnRenamed("node", "url")
 
-    urls = listings.groupBy("url").agg(F.expr("bool_or(is_stored) AS is_stored"))
-    members = materialize(urls.join(roots, "url", "left").selectExpr("url", "coalesce(root, url) AS group_url", "is_stored"))
-    groups = members.groupBy("group_url").agg(F.expr("count(*) AS group_size"), F.expr("count_if(is_stored) AS stored_films"))
+    urls = aggregate(listings, ["url"], is_stored="bool_or(is_stored)").join(roots, "url", "left")
+    members = materialize(project(urls, "url", "is_stored", group_url="coalesce(root, url)"))
+    groups = aggregate(members, ["group_url"], group_size="count(*)", stored_films="count_if(is_stored)")
     return join_skewed(members, groups, ["group_url"]).select("url", "group_url", "group_size", "stored_films")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first, month_name, strict_dmy, tolerant_dmy
+from boxreel.functions.frames import aggregate, project, union_all
 from boxreel.functions.numbers import has_figure, integer, money, number, whole_count
-from boxreel.operators.joins import union_all
 from boxreel.schemas import CRITIC_FEED, LISTING_FEED, MONEY, SALES_FEED, USER_FEED, WIDE_REVIEWS
 from boxreel.sources.store import Store
 
@@ -27,31 +27,32 @@ FIGURE_COLUMNS = [
 
 
 def _counted(texts: DataFrame) -> DataFrame:
-    return texts.where("raw_text IS NOT NULL").groupBy(*texts.columns).agg(F.expr("count(*) AS n"))
+    return aggregate(texts.where("raw_text IS NOT NULL"), texts.columns, n="count(*)")
 
 
 def parse_dates(spark: SparkSession, staging: str) -> DataFrame:
     """Every date text of a delivery under the four date rules, side by side."""
-    tables = Store(spark, staging).read_all(*DATE_COLUMNS)
-    texts = union_all([rows.selectExpr(f"{column} AS raw_text") for rows, column in zip(tables, DATE_COLUMNS.values())])
+    tables = Store(spark, staging).read_by_name(DATE_COLUMNS)
+    texts = union_all(project(tables[name], raw_text=column) for name, column in DATE_COLUMNS.items())
     rules = {"strict_dmy": strict_dmy, "month_name": month_name, "tolerant": tolerant_dmy, "day_first": day_first}
     return _counted(texts).withColumns({name: read("raw_text") for name, read in rules.items()})
 
 
 def parse_sales_figures(spark: SparkSession, staging: str) -> DataFrame:
     """Every figure text of the box-office reports, with its amount and whether it is ok, missing or bad."""
-    texts = _counted(Store(spark, staging).read(SALES_FEED.table).unpivot([], FIGURE_COLUMNS, "column_name", "raw_text"))
-    amount = F.when(F.expr("column_name = 'theatre_count'"), whole_count("raw_text").cast(MONEY))
-    status = F.when(F.expr("amount IS NOT NULL"), "ok").when(has_figure("raw_text"), "bad").otherwise("missing")
-    return texts.withColumn("amount", amount.otherwise(money("raw_text"))).withColumn("status", status)
+    texts = Store(spark, staging).read(SALES_FEED.table).unpivot([], FIGURE_COLUMNS, "column_name", "raw_text")
+    is_count = F.col("column_name") == "theatre_count"
+    amount = F.when(is_count, whole_count("raw_text").cast(MONEY)).otherwise(money("raw_text"))
+    status = F.when(F.isnotnull("amount"), "ok").when(has_figure("raw_text"), "bad").otherwise("missing")
+    return _counted(texts).withColumn("amount", amount).withColumn("status", status)
 
 
 def parse_scores(spark: SparkSession, staging: str) -> DataFrame:
     """Every score text as a strict integer and as a lenient number, to show what each rule loses."""
     users, critics, listings = Store(spark, staging).read_all(USER_FEED.table, CRITIC_FEED.table, LISTING_FEED.table)
     texts = [
-        users.selectExpr("'user' AS source", "idvscore AS raw_text"),
-        critics.selectExpr("'critic' AS source", "idvscore AS raw_text"),
+        project(users, source="'user'", raw_text="idvscore"),
+        project(critics, source="'critic'", raw_text="idvscore"),
         listings.unpivot([], ["metascore", "userscore"], "source", "raw_text"),
     ]
     return _counted(union_all(texts)).withColumns({"as_integer": integer("raw_text"), "as_number": number("raw_text")})

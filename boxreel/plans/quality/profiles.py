@@ -3,32 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, union_labelled
 from boxreel.functions.numbers import to_decimal
-from boxreel.operators.profiling import column_profile, per_table, text_summary
+from boxreel.operators.profiling import column_profile, text_summary
 from boxreel.operators.sketches import distinct_estimate, frequent_values
-from boxreel.schemas import EXPERT_REVIEWS, FEEDS, USER_FEED, USER_REVIEWS, WIDE_REVIEWS
+from boxreel.schemas import EXPERT_REVIEWS, FEEDS, STAGING_NAMES, USER_FEED, USER_REVIEWS, WIDE_REVIEWS
 from boxreel.sources.store import Store
 
 
 def profile_columns(spark: SparkSession, staging: str) -> DataFrame:
     """The type and the filled, null and non-finite counts of every staged and wide column."""
-    names = [*(feed.table for feed in FEEDS), WIDE_REVIEWS]
-    return per_table({name: column_profile(rows) for name, rows in zip(names, Store(spark, staging).read_all(*names))})
+    tables = Store(spark, staging).read_by_name([*STAGING_NAMES, WIDE_REVIEWS])
+    return union_labelled("table_name", {name: column_profile(rows) for name, rows in tables.items()})
 
 
 def describe_categorical(spark: SparkSession, staging: str) -> DataFrame:
     """The count, exact distinct count and most frequent value of every staged column."""
-    tables = Store(spark, staging).read_all(*(feed.table for feed in FEEDS))
-    return per_table({feed.table: text_summary(rows, feed.columns) for feed, rows in zip(FEEDS, tables)})
+    tables = Store(spark, staging).read_by_name(STAGING_NAMES)
+    return union_labelled("table_name", {feed.table: text_summary(tables[feed.table], feed.columns) for feed in FEEDS})
 
 
 def score_value_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Count the reviews per score, to two decimals, with a row for the missing ones."""
-    names = [WIDE_REVIEWS, EXPERT_REVIEWS.name, USER_REVIEWS.name]
-    tables = dict(zip(names, Store(spark, warehouse).read_all(*names)))
-    scores = {name: rows.selectExpr("try_cast(idvscore AS decimal(14,2)) AS idvscore") for name, rows in tables.items()}
-    scores[WIDE_REVIEWS] = tables[WIDE_REVIEWS].select(to_decimal(F.col("idvscore"), 14).alias("idvscore"))
-    return per_table(scores).groupBy("table_name", "idvscore").agg(F.expr("count(*) AS n"))
+    tables = Store(spark, warehouse).read_by_name([WIDE_REVIEWS, EXPERT_REVIEWS.name, USER_REVIEWS.name])
+    scores = {name: rows.selectExpr("double(idvscore) AS given") for name, rows in tables.items()}
+    counts = aggregate(union_labelled("table_name", scores), ["table_name", "given"], n="count(*)")
+    rounded = counts.withColumn("idvscore", to_decimal(F.col("given"), 14))
+    return aggregate(rounded, ["table_name", "idvscore"], n="sum(n)")
 
 
 def approx_distinct_reviewers(spark: SparkSession, staging: str) -> DataFrame:

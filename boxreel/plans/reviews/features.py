@@ -5,18 +5,20 @@ Null, NaN and infinite cells all count as missing.
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import month_name
-from boxreel.functions.sql import finite, quoted
+from boxreel.functions.frames import derive, project
+from boxreel.functions.sql import array_of, finite, literal, quoted
 from boxreel.operators.approx_ranks import approx_spearman
 from boxreel.operators.clustering import cluster_profiles
 from boxreel.operators.correlation import pearson_and_spearman, rank_variables
-from boxreel.operators.profiling import approx_numeric_summary, numeric_cells
+from boxreel.operators.profiling import approx_numeric_summary, approx_quantiles
 from boxreel.operators.wide import pairwise_moments, wide_least_squares
 from boxreel.plans.studies.forecasts import HELD_OUT_FROM
 from boxreel.schemas import WIDE_REVIEW_BASE, WIDE_REVIEWS
@@ -72,20 +74,22 @@ def cluster_review_styles(spark: SparkSession, source: str, styles: int = 8, see
 
 
 def _with_model_inputs(reviews: DataFrame, features: list[str], training: DataFrame) -> DataFrame:
-    """Add the vector ``features``: which words occur, and the word features held to their training range."""
-    quantiles = F.expr("percentile_approx(value, array(0.002, 0.5, 0.998), 2000)")
-    ranges = dict(numeric_cells(training, features).groupBy("column_name").agg(quantiles).collect())
-    bounds = ", ".join("array({!r}D, {!r}D, {!r}D)".format(*ranges[name] or (0.0, 0.0, 0.0)) for name in features)
-    held = f"(value, bound) -> greatest(bound[0], least(bound[2], nvl({finite('value')}, bound[1])))"
-    prepared = reviews.withColumns(
-        {
-            "numbers": array_to_vector(F.expr(f"zip_with(array({', '.join(map(quoted, features))}), array({bounds}), {held})")),
-            "words": F.regexp_extract_all(F.expr("nvl(rev, '')"), F.lit(r"\p{L}+"), 0),
-        }
-    )
-    hashed = HashingTF(inputCol="words", outputCol="word_flags", numFeatures=_WORD_BUCKETS, binary=True).transform(prepared)
-    sized = hashed.withMetadata("numbers", {"ml_attr": {"num_attrs": len(features)}})
-    return VectorAssembler(inputCols=["numbers", "word_flags"], outputCol="features").transform(sized)
+    """Add the vector ``features``: which words occur, and the word features.
+
+    A missing feature takes its training median, and an extreme one is held to the usual range.
+    """
+    ranges = approx_quantiles(training, features, (0.002, 0.5, 0.998), rank_error=0.0005)
+    usual = array_of(array_of(map(literal, found or (0, 0, 0))) for found in ranges)
+    tamed = f"(value, usual) -> greatest(usual[0], least(usual[2], nvl({finite('value')}, usual[1])))"
+    numbers = array_to_vector(F.expr(f"zip_with({array_of(map(quoted, features))}, {usual}, {tamed})"))
+    words = F.regexp_extract_all(F.coalesce("rev", F.lit("")), F.lit(r"\p{L}+"), 0)
+    prepared = reviews.withColumns({"numbers": numbers, "words": words})
+    steps = [
+        VectorSizeHint(inputCol="numbers", size=len(features), handleInvalid="optimistic"),
+        HashingTF(inputCol="words", outputCol="word_flags", numFeatures=_WORD_BUCKETS, binary=True),
+        VectorAssembler(inputCols=["numbers", "word_flags"], outputCol="features"),
+    ]
+    return PipelineModel(steps).transform(prepared)
 
 
 def predict_missing_review_scores(spark: SparkSession, source: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -94,13 +98,15 @@ def predict_missing_review_scores(spark: SparkSession, source: str, held_out_fro
     The scored reviews from ``held_out_from`` on are predicted too, to show how good the estimates are.
     """
     reviews, features = _wide_reviews(spark, source)
-    actual = F.expr(f"IF({SCORE} BETWEEN 0 AND 100, double({SCORE}), NULL)")
-    split = F.when(actual.isNull(), "missing").when(month_name("datep") >= held_out_from, "held_out").otherwise("training")
-    reviews = reviews.withColumns({"actual": actual, "split": split})
+    reviews = derive(
+        reviews.withColumn("is_late", month_name("datep") >= held_out_from),
+        actual=f"IF({SCORE} BETWEEN 0 AND 100, double({SCORE}), NULL)",
+        split="CASE WHEN actual IS NULL THEN 'missing' WHEN is_late THEN 'held_out' ELSE 'training' END",
+    )
     trains, shown = "split = 'training'", ["url", "reviewer", "datep", "split", "actual"]
     if reviews.where(trains).isEmpty():
-        return reviews.selectExpr(*shown, "double(NULL) AS predicted")
+        return project(reviews, *shown, predicted="double(NULL)")
     prepared = _with_model_inputs(reviews, features, reviews.where(trains)).select(*shown, "features")
     model = LinearRegression(labelCol="actual", solver="normal", regParam=2.0).fit(prepared.where(trains))
-    predicted = model.transform(prepared.where(f"NOT {trains}"))
-    return predicted.selectExpr(*shown, "greatest(0D, least(100D, prediction)) AS predicted")
+    scored = model.transform(prepared.where(f"NOT {trains}"))
+    return project(scored, *shown, predicted="greatest(0D, least(100D, prediction))")

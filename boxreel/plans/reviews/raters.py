@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import project
 from boxreel.operators.agreement import rater_agreement
 from boxreel.operators.effects import two_way_effects
 from boxreel.operators.joins import join_skewed
@@ -45,9 +46,9 @@ def predict_user_scores(spark: SparkSession, warehouse: str, held_out_from_day:
     training = scored.where(~is_held_out)
     lowest, highest = training.agg(F.min("idvscore"), F.max("idvscore")).first()
     effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", penalty=2.0, steps=2)
-    appeal = materialize(effects.items.selectExpr("movie_id", "effect AS appeal"))
-    habits = effects.raters.selectExpr("reviewer", "effect AS habit")
-    held_out = join_skewed(join_skewed(scored.where(is_held_out), appeal, ["movie_id"], "left"), habits, ["reviewer"], "left")
+    appeal = materialize(project(effects.items, "movie_id", appeal="effect"))
+    held_out = join_skewed(scored.where(is_held_out), appeal, ["movie_id"], "left")
+    held_out = join_skewed(held_out, project(effects.raters, "reviewer", habit="effect"), ["reviewer"], "left")
     estimate = F.expr("nvl(appeal, 0) + nvl(habit, 0)") + effects.mean
     predicted = F.greatest(F.lit(lowest), F.least(F.lit(highest), estimate))
     return held_out.select("review_id", "idvscore", predicted.alias("predicted"))

@@ -7,8 +7,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import derive, project
 from boxreel.functions.numbers import money, whole_count
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.sql import literal, stacked
 from boxreel.functions.text import matches
 from boxreel.operators.correlation import pair_moments, pearson_and_spearman, pearson_test
 from boxreel.operators.moments import Moments
@@ -36,11 +37,14 @@ class BudgetFigures:
             raise ValueError(f"distribution has neither {RUN_LENGTH} nor the theatre_count to derive it from.")
         own_opening = "d.opening_weekend_revenue" if "opening_weekend_revenue" in has else "NULL"
         opening = f"double(coalesce({own_opening}, p.opening_weekend_revenue))"
-        theatres = "theatre_count" if "theatre_count" in has else "NULL"
         run_length = RUN_LENGTH if RUN_LENGTH in has else f"try_divide({opening}, theatre_count)"
-        films = performance.where(f"{BUDGET} IS NOT NULL").alias("p").join(distribution.alias("d"), "movie_id")
-        figures = zip((BUDGET, theatres, opening, run_length), (BUDGET, *OUTCOMES))
-        rows = films.selectExpr(*(f"double({value}) AS {name}" for value, name in figures))
+        rows = project(
+            performance.where(f"{BUDGET} IS NOT NULL").alias("p").join(distribution.alias("d"), "movie_id"),
+            production_budget=f"double({BUDGET})",
+            theatre_count="double(theatre_count)" if "theatre_count" in has else "double(NULL)",
+            opening_weekend_revenue=opening,
+            avg_run_per_theatre=f"double({run_length})",
+        )
         return cls(rows, "stored" if RUN_LENGTH in has else "opening_per_theatre")
 
     @classmethod
@@ -64,11 +68,10 @@ def budget_matrices(figures: DataFrame) -> DataFrame:
     films = figures.where(f"coalesce({', '.join(OUTCOMES)}) IS NOT NULL")
     pairs = list(combinations_with_replacement((BUDGET, *OUTCOMES), 2))
     cells = pearson_and_spearman(films, pairs)
-    return (
-        cells.selectExpr("*", "explode(array_distinct(array(array(col_x, col_y), array(col_y, col_x)))) AS pair")
-        .selectExpr("pair", "n", "stack(2, 'pearson', pearson_r, 'spearman', spearman_r) AS (method, r)")
-        .selectExpr("method", "pair[0] AS col_x", "pair[1] AS col_y", "n", "bround(r, 3) AS r")
-    )
+    mirrored = derive(cells, pair="explode(array_distinct(array(array(col_x, col_y), array(col_y, col_x))))")
+    methods = stacked([("'pearson'", "pearson_r"), ("'spearman'", "spearman_r")], "method, r")
+    both = mirrored.selectExpr("*", methods)
+    return project(both, "method", col_x="pair[0]", col_y="pair[1]", n="n", r="bround(r, 3)")
 
 
 def run_budget_study(warehouse: Snapshot, output: Store) -> DataFrame:

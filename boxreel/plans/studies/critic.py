@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.functions.sql import literal
+from boxreel.functions.frames import derive, project
+from boxreel.functions.sql import literal, stacked
 from boxreel.operators.correlation import matrix_grid
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import net_of, trend_points
 from boxreel.operators.sampling import stratified_sample
 from boxreel.plans.studies.models import LOG_BUDGET, ScoreModels, with_logs
 from boxreel.plans.studies.scores import CRITICS, all_time_scores
-from boxreel.runtime import materialize
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE
 from boxreel.sources.store import Store
 
@@ -26,6 +27,20 @@ CHARTS = {
     "theatres_partial": ("critic_residual", "theatre_residual"),
     "opening_partial": ("critic_residual", "opening_residual"),
 }
+_FINDINGS = (
+    "outcome",
+    "n",
+    "r",
+    "trend_slope",
+    "trend_intercept",
+    "partial_r",
+    "partial_p",
+    "intercept",
+    "coef_score",
+    "coef_budget",
+    "p_score",
+    "r_squared",
+)
 
 
 def critic_study_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -34,17 +49,13 @@ def critic_study_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
         MOVIE.name, PERFORMANCE.name, DISTRIBUTION.name, CRITICS.table
     )
     measures = ["theatre_count", "opening_weekend_revenue", "production_budget"]
-    figures = (
-        distribution.alias("d")
-        .join(performance.alias("p"), "movie_id")
-        .selectExpr(
-            "movie_id",
-            "theatre_count",
-            "coalesce(d.opening_weekend_revenue, p.opening_weekend_revenue) AS opening_weekend_revenue",
-            "production_budget",
-        )
-        .where(" AND ".join(f"{measure} > 0" for measure in measures))
-    )
+    figures = project(
+        distribution.alias("d").join(performance.alias("p"), "movie_id"),
+        "movie_id",
+        "theatre_count",
+        opening_weekend_revenue="coalesce(d.opening_weekend_revenue, p.opening_weekend_revenue)",
+        production_budget="production_budget",
+    ).where(" AND ".join(f"{measure} > 0" for measure in measures))
     scores = all_time_scores(reviews, CRITICS).drop(CRITICS.count)
     return with_logs(films.select(*MOVIE.columns).join(figures, "movie_id").join(scores, "movie_id"), *measures)
 
@@ -57,9 +68,13 @@ def _measures(spark: SparkSession, warehouse: str) -> DataFrame:
     return materialize(critic_study_dataset(spark, warehouse).select("movie_id", "reldate", *RESIDUALS, LOG_BUDGET))
 
 
+def _with_residuals(films: DataFrame) -> DataFrame:
+    return net_of(films, _moments(films), LOG_BUDGET, RESIDUALS)
+
+
 def _trend_lines(with_residuals: DataFrame) -> DataFrame:
-    charts = ", ".join(f"{literal(chart)}, {x}, {y}" for chart, (x, y) in CHARTS.items())
-    return trend_points(with_residuals.selectExpr(f"stack({len(CHARTS)}, {charts}) AS (chart, x, y)"), ["chart"])
+    charts = stacked([(literal(chart), x, y) for chart, (x, y) in CHARTS.items()], "chart, x, y")
+    return trend_points(with_residuals.selectExpr(charts), ["chart"])
 
 
 def critic_study(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
@@ -71,16 +86,12 @@ def critic_study(spark: SparkSession, warehouse: str, output: str | None = None)
     target = Store(spark, output)
     with target.new_version() as draft:
         dataset = draft.write("critic_dataset", critic_study_dataset(spark, warehouse))
-        models, moments = ScoreModels(dataset, MODELS), _moments(dataset)
-        residuals = net_of(dataset, moments, LOG_BUDGET, RESIDUALS)
-        findings = models.findings().select(
-            *("outcome", "n", "r", "trend_slope", "trend_intercept", "partial_r", "partial_p"),
-            *("intercept", "coef_score", "coef_budget", "p_score", "r_squared"),
-        )
+        models = ScoreModels(dataset, MODELS)
+        findings, residuals = in_parallel(spark, [models.findings, lambda: _with_residuals(dataset)])
         draft.write_all(
             {
-                "critic_findings": findings,
-                "critic_grid": matrix_grid(moments),
+                "critic_findings": findings.select(*_FINDINGS),
+                "critic_grid": matrix_grid(_moments(dataset)),
                 "critic_residuals": residuals.select("movie_id", *RESIDUALS.values()),
                 "critic_trend_lines": lambda: _trend_lines(residuals),
                 **models.reports("critic"),
@@ -107,18 +118,16 @@ def correlation_grid(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def budget_residuals(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each film's critic score, log theatres and log opening revenue, net of what its budget explains."""
-    films = _measures(spark, warehouse)
-    return net_of(films, _moments(films), LOG_BUDGET, RESIDUALS).select("movie_id", *RESIDUALS.values())
+    return _with_residuals(_measures(spark, warehouse)).select("movie_id", *RESIDUALS.values())
 
 
 def trend_line_points(spark: SparkSession, warehouse: str) -> DataFrame:
     """The fitted lines of the critic study's four scatter charts, as a hundred points each."""
-    films = _measures(spark, warehouse)
-    return _trend_lines(net_of(films, _moments(films), LOG_BUDGET, RESIDUALS))
+    return _trend_lines(_with_residuals(_measures(spark, warehouse)))
 
 
 def scatter_sample(spark: SparkSession, warehouse: str, per_year: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of films per release year for the scatter charts, weighted back to the whole."""
-    films = _measures(spark, warehouse).selectExpr("*", "year(reldate) AS release_year")
+    films = derive(_measures(spark, warehouse), release_year="year(reldate)")
     drawn = stratified_sample(films, "release_year", "movie_id", per_year, seed)
     return drawn.selectExpr("release_year", "draw", "stratum_rows AS year_films", "weight", "movie_id", *RESIDUALS)

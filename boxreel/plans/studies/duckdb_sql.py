@@ -43,9 +43,12 @@ FILM_OVERVIEW = """
             coalesce(d.opening_weekend_revenue, p.opening_weekend_revenue) AS opening
         FROM movie LEFT JOIN performance p USING (movie_id) LEFT JOIN distribution d USING (movie_id)
     )
-    LEFT JOIN (SELECT movie_id, count(idvscore) AS n, avg(idvscore) AS mean FROM expert_reviews GROUP BY 1) c USING (movie_id)
     LEFT JOIN (
-        SELECT movie_id, count(idvscore) AS n, avg(idvscore) AS mean, median(idvscore) AS middle FROM user_reviews GROUP BY 1
+        SELECT movie_id, count(idvscore) AS n, avg(idvscore) AS mean FROM expert_reviews GROUP BY 1
+    ) c USING (movie_id)
+    LEFT JOIN (
+        SELECT movie_id, count(idvscore) AS n, avg(idvscore) AS mean, median(idvscore) AS middle
+        FROM user_reviews GROUP BY 1
     ) u USING (movie_id)
 """
 
@@ -61,12 +64,14 @@ def _budget_figures(prefix: str = "") -> str:
 
 _OUTCOMES = ["theatre_count", "opening_weekend_revenue", "avg_run_per_theatre"]
 _BUDGET_TESTS = " UNION ALL ".join(
-    f"""SELECT '{y}' AS variable, {_TESTED} FROM (SELECT count({y}) AS n, {pearson("production_budget", y)} AS r FROM figures)"""
+    f"""SELECT '{y}' AS variable, {_TESTED}
+        FROM (SELECT count({y}) AS n, {pearson("production_budget", y)} AS r FROM figures)"""
     for y in _OUTCOMES
 )
 BUDGET_TESTS = f"WITH figures AS ({_budget_figures()}) {_BUDGET_TESTS}"
 BUDGET_TESTS_OF_DELIVERY = f"""
-    WITH {film_load(False)}, {child_loads("loaded_movie", False)}, figures AS ({_budget_figures("loaded_")}) {_BUDGET_TESTS}
+    WITH {film_load(False)}, {child_loads("loaded_movie", False)}, figures AS ({_budget_figures("loaded_")})
+    {_BUDGET_TESTS}
 """
 
 
@@ -89,7 +94,8 @@ BUDGET_MATRICES = f"""
         SELECT * FROM ({_budget_figures()}) WHERE coalesce({", ".join(_OUTCOMES)}) IS NOT NULL
         UNION ALL BY NAME SELECT NULL AS movie_id
     )
-    SELECT unnest(['pearson', 'spearman']) AS method, col_x, col_y, n, round_even(unnest([pearson_r, spearman_r]), 3) AS r
+    SELECT unnest(['pearson', 'spearman']) AS method, col_x, col_y, n,
+        round_even(unnest([pearson_r, spearman_r]), 3) AS r
     FROM ({both_correlations(_FIGURE_PAIRS, "col_x, col_y")})
 """
 
@@ -97,7 +103,9 @@ GENRE_CORRELATIONS = both_correlations(
     f"""SELECT CASE WHEN upper(trim(genre, ' ')) NOT IN ('', 'NULL') THEN trim(genre, ' ') ELSE 'unknown' END AS genre,
             unnest(['theatre_count', 'opening_weekend', 'avg_run_per_theatre']) AS variable,
             {money("production_budget")}::DOUBLE AS x,
-            unnest([{whole_count("theatre_count")}, {money("opening_weekend")}, {money("avg_run_per_theatre")}])::DOUBLE AS y
+            unnest([
+                {whole_count("theatre_count")}, {money("opening_weekend")}, {money("avg_run_per_theatre")}
+            ])::DOUBLE AS y
         FROM (SELECT DISTINCT * FROM sales_raw)""",
     "genre, variable",
 )

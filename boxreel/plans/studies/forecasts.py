@@ -9,9 +9,11 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxreel.functions.frames import derive, project
+from boxreel.functions.sql import array_of, literal
 from boxreel.operators.ordering import exact_quantiles
 from boxreel.plans.studies.models import LOG_BUDGET
-from boxreel.plans.studies.release import release_dataset
+from boxreel.plans.studies.release_data import release_dataset
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
 from boxreel.runtime import materialize
 from boxreel.sources.store import Store
@@ -25,15 +27,16 @@ def _score_features(side: ScoreWindow) -> list[str]:
 
 
 def _split(films: DataFrame, features: Sequence[str], target: str, held_out_from: date) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out films as (movie_id, target, features)."""
-    rows = materialize(films.selectExpr("movie_id", "reldate", f"double({target}) AS target", f"array({', '.join(features)}) AS x"))
+    """Training and held-out films with their ``target``, and their inputs as array ``x`` and vector ``features``."""
+    rows = materialize(project(films, "movie_id", "reldate", target=f"double({target})", x=array_of(features)))
     rows = rows.withColumn("features", array_to_vector("x"))
     return rows.where(F.col("reldate") < held_out_from), rows.where(F.col("reldate") >= held_out_from)
 
 
 def _linear_term(model: LinearRegressionModel | LogisticRegressionModel) -> str:
     """The fitted line as SQL over ``x``, so that scoring ships no model and stays in generated code."""
-    terms = (f"{weight!r}D * x[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist()))
+    terms = (f"{literal(weight)} * x[{i}]" for i, weight in enumerate(model.coefficients.toArray()))
+    # Trained on a single label, a classifier's intercept is infinite, for which there is no literal.
     return f"(double('{model.intercept}') + {' + '.join(terms)})"
 
 
@@ -42,10 +45,9 @@ def predict_opening_revenue(spark: SparkSession, warehouse: str, held_out_from:
     films = release_dataset(Store(spark, warehouse), [CRITICS])
     features = [LOG_BUDGET, "log_theatre_count", *_score_features(CRITICS)]
     training, held_out = _split(films, features, "log_opening_weekend_revenue", held_out_from)
-    if training.isEmpty():
-        return held_out.selectExpr("movie_id", "target AS actual", "double(NULL) AS predicted")
-    model = LinearRegression(labelCol="target", solver="normal", regParam=1e-6).fit(training)
-    return held_out.selectExpr("movie_id", "target AS actual", f"{_linear_term(model)} AS predicted")
+    learner = LinearRegression(labelCol="target", solver="normal", regParam=1e-6)
+    predicted = "double(NULL)" if training.isEmpty() else _linear_term(learner.fit(training))
+    return project(held_out, "movie_id", actual="target", predicted=predicted)
 
 
 def predict_long_run(spark: SparkSession, warehouse: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
@@ -56,8 +58,8 @@ def predict_long_run(spark: SparkSession, warehouse: str, held_out_from: date =
     training, held_out = _split(films, features, "avg_run_per_theatre", held_out_from)
     (median,) = exact_quantiles(training, "target", {"median": 0.5}).first()
     if median is None:
-        return held_out.where("false").selectExpr("movie_id", "boolean(NULL) AS long_run", "double(NULL) AS probability")
-    long_run = F.col("target") > median
-    model = LogisticRegression(family="binomial", regParam=0.01).fit(training.withColumn("label", long_run.cast("double")))
-    chance = F.expr(f"1 / (1 + exp(-{_linear_term(model)})) AS probability")
-    return held_out.select("movie_id", long_run.alias("long_run"), chance)
+        return project(held_out.where("false"), "movie_id", long_run="boolean(NULL)", probability="double(NULL)")
+
+    long_run = f"target > {literal(median)}"
+    model = LogisticRegression(family="binomial", regParam=0.01).fit(derive(training, label=f"double({long_run})"))
+    return project(held_out, "movie_id", long_run=long_run, probability=f"1 / (1 + exp(-{_linear_term(model)}))")

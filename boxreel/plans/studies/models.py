@@ -6,8 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from boxreel.functions.frames import derive
 from boxreel.functions.probability import correlation_p
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.sql import literal, stacked
+from boxreel.operators.correlation import partial_test
+from boxreel.operators.diagnostics import diagnose
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import Fit
 from boxreel.runtime import small_table
@@ -34,9 +37,8 @@ class ScoreModels:
     @cached_property
     def rows(self) -> DataFrame:
         """A row per model and film. ``x`` is null for a film without the model's score."""
-        models = ", ".join(f"{literal(y)}, {literal(x)}, {x}, {y}" for y, x in self.scores.items())
-        stacked = f"stack({len(self.scores)}, {models}) AS (outcome, score, x, y)"
-        return self.dataset.selectExpr("movie_id", "year(reldate) AS release_year", f"{LOG_BUDGET} AS z", stacked)
+        models = stacked([(literal(y), literal(x), x, y) for y, x in self.scores.items()], "outcome, score, x, y")
+        return self.dataset.selectExpr("movie_id", "year(reldate) AS release_year", f"{LOG_BUDGET} AS z", models)
 
     @cached_property
     def moments(self) -> Moments:
@@ -55,9 +57,10 @@ class ScoreModels:
     def findings(self) -> DataFrame:
         """A row per model with its plain and partial correlation, trend line and regression."""
         fit, moments = self.fit, self.fit.moments
-        correlated = derive(fit.table, r=moments.r("x", "y"), partial_r=moments.partial_r("x", "y", "z"))
         return derive(
-            correlated,
+            fit.table,
+            r=moments.r("x", "y"),
+            partial_r=moments.partial_r("x", "y", "z"),
             partial_p=correlation_p("partial_r", "n - 2"),
             trend_slope=moments.slope("y", "x"),
             trend_intercept=moments.intercept("y", "x"),
@@ -73,23 +76,13 @@ class ScoreModels:
         return self.fit.statistics().drop("score")
 
     def diagnostics(self) -> DataFrame:
-        return self.fit.diagnostics(self.rows, order="movie_id").drop("score")
+        return diagnose(self.fit, self.rows, order="movie_id").drop("score")
 
     def reports(self, study: str) -> dict[str, Output]:
         """The partial correlations and the three parts of each model's summary, by table name."""
         return {
-            f"{study}_partials": partial_tests(self.fit.moments),
+            f"{study}_partials": partial_test(self.fit.moments),
             f"{study}_coefficients": self.coefficients,
             f"{study}_fit": self.statistics,
             f"{study}_diagnostics": self.diagnostics,
         }
-
-
-def partial_tests(moments: Moments) -> DataFrame:
-    """Each model's partial correlation given budget.
-
-    ``p`` treats the residuals as plain data, with n - 2 degrees of freedom. ``p_adjusted`` also
-    counts the one spent on the budget, and equals the score's p in the regression.
-    """
-    partials = moments.table.selectExpr(*moments.by, "n", f"{moments.partial_r('x', 'y', 'z')} AS r")
-    return derive(partials, p=correlation_p("r", "n - 2"), p_adjusted=correlation_p("r", "n - 3"))

@@ -1,92 +1,64 @@
 """The release study: do critics drive a film's opening while users sustain its run?"""
 
-from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, literal
-from boxreel.operators.correlation import matrix_cells, rank_variables
-from boxreel.operators.joins import union_all
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
+from boxreel.functions.sql import all_present, array_of, literal
+from boxreel.operators.correlation import matrix_cells, partial_test, rank_variables
 from boxreel.operators.moments import Moments
 from boxreel.operators.profiling import column_profile, numeric_summary, text_summary
-from boxreel.plans.studies.models import LOG_BUDGET, ScoreModels, partial_tests, with_logs
+from boxreel.plans.studies.models import LOG_BUDGET, ScoreModels
+from boxreel.plans.studies.release_data import (
+    ALL_POSITIVE,
+    MODELS,
+    film_figures,
+    outcomes_of,
+    release_dataset,
+    release_models,
+)
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
-from boxreel.runtime import materialize
-from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE
-from boxreel.sources.store import Output, Snapshot, Store
-
-MODELS = {
-    "log_theatre_count": CRITICS.mean,
-    "log_opening_weekend_revenue": CRITICS.mean,
-    "log_avg_run_per_theatre": USERS.mean,
-    "log_mult_after_opening": USERS.mean,
-}
-BLOCKS = {"opening": CRITICS.mean, "sustaining": USERS.mean}
-# The ways to measure how long a film ran.
-RUN_LENGTHS = {
-    "stored": "avg_run_per_theatre",
-    "opening_per_theatre": "try_divide(double(owr_dist), theatre_count)",
-    "worldwide_per_theatre": "try_divide(double(worldwide_box_office), theatre_count)",
-}
-
-_MEASURES = ("theatre_count", "owr_dist", "avg_run_per_theatre", "production_budget", "worldwide_box_office")
-_ALL_POSITIVE = " AND ".join(f"{measure} > 0" for measure in _MEASURES)
-
-
-def _film_figures(
-    warehouse: Snapshot, windows: Sequence[ScoreWindow], run_source: str | None, how: str = "inner"
-) -> DataFrame:
-    films, performance, distribution, *reviews = warehouse.read_all(
-        MOVIE.name, PERFORMANCE.name, DISTRIBUTION.name, *(window.table for window in windows)
-    )
-    run_source = run_source or ("stored" if "avg_run_per_theatre" in distribution.columns else "opening_per_theatre")
-    figures = films.join(distribution.withColumnRenamed("opening_weekend_revenue", "owr_dist"), "movie_id", how)
-    figures = figures.join(performance.withColumnRenamed("opening_weekend_revenue", "owr_perf"), "movie_id", how)
-    figures = derive(figures, avg_run_per_theatre=RUN_LENGTHS[run_source]).select(*MOVIE.columns, *_MEASURES, "owr_perf")
-    for window, rows in zip(windows, reviews):
-        figures = figures.join(window.scores(rows, films), "movie_id", "left")
-    return figures
-
-
-def release_dataset(
-    warehouse: Snapshot, windows: Sequence[ScoreWindow] = (CRITICS, USERS), run_source: str | None = None
-) -> DataFrame:
-    """The films whose figures are all positive, with their window scores, multiplier and logs.
-
-    ``run_source`` picks one of ``RUN_LENGTHS``. By default it is the stored run length or, where
-    the table has none, opening revenue per theatre.
-    """
-    usable = _film_figures(warehouse, windows, run_source).where(f"{_ALL_POSITIVE} AND owr_perf IS NOT NULL")
-    return with_logs(
-        derive(usable, opening_weekend_revenue="owr_dist", mult_after_opening="double(worldwide_box_office) / owr_dist"),
-        *("theatre_count", "opening_weekend_revenue", "production_budget", "avg_run_per_theatre", "mult_after_opening"),
-    )
-
-
-def release_models(spark: SparkSession, warehouse: str, reread: bool = False) -> ScoreModels:
-    """The four models with the default windows. ``reread`` keeps the films for further passes."""
-    dataset = release_dataset(Store(spark, warehouse)).select("movie_id", "reldate", LOG_BUDGET, *BLOCKS.values(), *MODELS)
-    return ScoreModels(materialize(dataset) if reread else dataset, MODELS)
-
-
-def _windows(critics_before: int, critics_after: int, users_start_after: int, users_end_after: int) -> list[ScoreWindow]:
-    return [CRITICS.between(-critics_before, critics_after), USERS.between(users_start_after + 1, users_end_after)]
-
-
-def _block_matrix(dataset: DataFrame, block: str) -> DataFrame:
-    score = BLOCKS[block]
-    columns = [score, *(outcome for outcome in MODELS if MODELS[outcome] == score), LOG_BUDGET]
-    return matrix_cells(Moments.of(dataset, columns)).selectExpr(f"{literal(block)} AS block", "*")
+from boxreel.runtime import in_parallel, materialize
+from boxreel.schemas import MOVIE
+from boxreel.sources.store import Store
+
+BLOCKS = {"opening": CRITICS, "sustaining": USERS}
+_FINDINGS = (
+    "outcome",
+    "score",
+    "dataset_rows",
+    "n",
+    "r",
+    "partial_r",
+    "partial_p",
+    "coef_score",
+    "p_score",
+    "r_squared",
+)
+# What a film needs, in turn, to be in all four models.
+_CONDITIONS = (
+    "true",
+    all_present(["theatre_count", "owr_dist"]),
+    all_present(["production_budget", "worldwide_box_office", "owr_perf"]),
+    all_present(["avg_run_per_theatre"]),
+    ALL_POSITIVE,
+    all_present([CRITICS.mean]),
+    all_present([USERS.mean]),
+)
+
+
+def _block_matrix(dataset: DataFrame, side: ScoreWindow) -> DataFrame:
+    return matrix_cells(Moments.of(dataset, [side.mean, *outcomes_of(side), LOG_BUDGET]))
 
 
 def _matrices(dataset: DataFrame) -> DataFrame:
-    return union_all([_block_matrix(dataset, block) for block in BLOCKS])
+    return union_labelled("block", {block: _block_matrix(dataset, side) for block, side in BLOCKS.items()})
 
 
 def _ranking(dataset: DataFrame) -> DataFrame:
-    others = _block_matrix(dataset, "opening").where(f"col_x = {literal(CRITICS.mean)} AND col_y != col_x")
-    strengths = others.selectExpr("col_y AS variable", "n", "r", "abs(r) AS abs_r")
+    others = _block_matrix(dataset, CRITICS).where(f"col_x = {literal(CRITICS.mean)} AND col_y != col_x")
+    strengths = project(others, "n", "r", variable="col_y", abs_r="abs(r)")
     return rank_variables(strengths, "abs_r", "variable").select("variable", "rank", "n", "r", "abs_r")
 
 
@@ -98,76 +70,70 @@ def _numeric_summary(dataset: DataFrame) -> DataFrame:
     return numeric_summary(dataset, [column for column in dataset.columns if column not in MOVIE.columns])
 
 
-def run_release_study(
-    dataset: DataFrame, output: Store, more_reports: Callable[[DataFrame], Mapping[str, Output]] = lambda dataset: {}
-) -> DataFrame:
+def run_release_study(dataset: DataFrame, output: Store, with_profile: bool = False) -> DataFrame:
     """Write the dataset and every result drawn from it, as tables whose names start with ``release_``."""
+    descriptions = {"release_matrices": _matrices, "release_ranking": _ranking}
+    if with_profile:
+        descriptions |= {
+            "release_preview": _preview,
+            "release_columns": column_profile,
+            "release_numeric_summary": _numeric_summary,
+            "release_text_summary": partial(text_summary, columns=["url", "title", "reldate"]),
+        }
     with output.new_version() as draft:
-        dataset = draft.write("release_dataset", dataset)
-        models = ScoreModels(dataset, MODELS)
-        findings = models.findings().select(
-            "outcome", "score", "dataset_rows", "n", "r", "partial_r", "partial_p", "coef_score", "p_score", "r_squared"
-        )
-        draft.write_all(
-            {
-                "release_findings": findings,
-                "release_matrices": lambda: _matrices(dataset),
-                "release_ranking": lambda: _ranking(dataset),
-                **models.reports("release"),
-                **more_reports(dataset),
-            }
-        )
+        films = draft.write("release_dataset", dataset)
+
+        def write_models() -> None:
+            models = ScoreModels(films, MODELS)
+            draft.write_all({"release_findings": models.findings().select(*_FINDINGS), **models.reports("release")})
+
+        described = {name: partial(describe, films) for name, describe in descriptions.items()}
+        in_parallel(draft.spark, [write_models, partial(draft.write_all, described)])
     return output.read("release_findings")
 
 
-def release_study(
+def release_study_dataset(
     spark: SparkSession,
     warehouse: str,
-    output: str | None = None,
     critics_before: int = 7,
     critics_after: int = 3,
     users_start_after: int = 3,
     users_end_after: int = 28,
 ) -> DataFrame:
-    """Run the release study, and give one row of findings for each of its four outcomes.
+    """Per film its box-office figures, critic scores around release and user scores after it.
 
-    Writes the dataset, both matrices, the ranking, the partial correlations and the model summaries.
+    The bounds are days from release. All are included, except ``users_start_after``.
     """
-    windows = _windows(critics_before, critics_after, users_start_after, users_end_after)
-    return run_release_study(release_dataset(Store(spark, warehouse), windows), Store(spark, output))
-
-
-def release_study_worldwide(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
-    """Run the release study with worldwide revenue per theatre as run length, and profile its dataset."""
-
-    def profile(dataset: DataFrame) -> dict[str, Output]:
-        return {
-            "release_preview": _preview(dataset),
-            "release_columns": lambda: column_profile(dataset),
-            "release_numeric_summary": lambda: _numeric_summary(dataset),
-            "release_text_summary": lambda: text_summary(dataset, ["url", "title", "reldate"]),
-        }
-
-    dataset = release_dataset(Store(spark, warehouse), run_source="worldwide_per_theatre")
-    return run_release_study(dataset, Store(spark, output), profile)
+    windows = [CRITICS.between(-critics_before, critics_after), USERS.between(users_start_after + 1, users_end_after)]
+    return release_dataset(Store(spark, warehouse), windows)
 
 
-def release_study_dataset(
+def release_study(
     spark: SparkSession,
     warehouse: str,
+    output: str | None = None,
     critics_before: int = 7,
     critics_after: int = 3,
     users_start_after: int = 3,
     users_end_after: int = 28,
 ) -> DataFrame:
-    """Per film its box-office figures, critic scores around release and user scores after it."""
-    windows = _windows(critics_before, critics_after, users_start_after, users_end_after)
-    return release_dataset(Store(spark, warehouse), windows)
+    """Run the release study, and give one row of findings for each of its four outcomes.
+
+    Writes the dataset, both matrices, the ranking, the partial correlations and the model summaries.
+    """
+    dataset = release_study_dataset(spark, warehouse, critics_before, critics_after, users_start_after, users_end_after)
+    return run_release_study(dataset, Store(spark, output))
+
+
+def release_study_worldwide(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Run the release study with worldwide revenue per theatre as run length, and profile its dataset."""
+    dataset = release_dataset(Store(spark, warehouse), run_source="worldwide_per_theatre")
+    return run_release_study(dataset, Store(spark, output), with_profile=True)
 
 
 def release_study_matrices(spark: SparkSession, warehouse: str) -> DataFrame:
     """Correlation matrices of the opening and the sustaining block, each on its complete films."""
-    return _matrices(release_models(spark, warehouse, reread=True).dataset)
+    return _matrices(release_models(Store(spark, warehouse), reread=True).dataset)
 
 
 def critic_alignment_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -177,22 +143,22 @@ def critic_alignment_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def release_study_partials(spark: SparkSession, warehouse: str) -> DataFrame:
     """Partial correlations of critic and user scores with the four outcomes, given budget."""
-    return partial_tests(release_models(spark, warehouse).moments)
+    return partial_test(release_models(Store(spark, warehouse)).moments)
 
 
 def release_study_coefficients(spark: SparkSession, warehouse: str) -> DataFrame:
     """Coefficients of the four regressions, with standard errors, tests and 95% intervals."""
-    return release_models(spark, warehouse).coefficients()
+    return release_models(Store(spark, warehouse)).coefficients()
 
 
 def release_study_fit(spark: SparkSession, warehouse: str) -> DataFrame:
     """Goodness of fit of the four regressions."""
-    return release_models(spark, warehouse).statistics()
+    return release_models(Store(spark, warehouse)).statistics()
 
 
 def release_study_diagnostics(spark: SparkSession, warehouse: str) -> DataFrame:
     """Normality, serial correlation in film id order, and conditioning of the four regressions."""
-    return release_models(spark, warehouse, reread=True).diagnostics()
+    return release_models(Store(spark, warehouse), reread=True).diagnostics()
 
 
 def describe_numeric(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -207,7 +173,8 @@ def release_dataset_preview(spark: SparkSession, warehouse: str, rows: int = 10)
 
 def release_dataset_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """The type of each column of the release dataset, and how many films have a value in it."""
-    return column_profile(release_dataset(Store(spark, warehouse))).select("column_name", "data_type", "row_count", "non_null")
+    profile = column_profile(release_dataset(Store(spark, warehouse)))
+    return profile.select("column_name", "data_type", "row_count", "non_null")
 
 
 def release_study_attrition(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -216,20 +183,17 @@ def release_study_attrition(spark: SparkSession, warehouse: str) -> DataFrame:
     Stage 1 is all films. They then need distribution figures (2), performance figures (3), a
     run length (4), positive figures (5), a critic score (6) and a user score (7).
     """
-    conditions = [
-        "true",
-        "theatre_count IS NOT NULL AND owr_dist IS NOT NULL",
-        "production_budget IS NOT NULL AND worldwide_box_office IS NOT NULL AND owr_perf IS NOT NULL",
-        "avg_run_per_theatre IS NOT NULL",
-        _ALL_POSITIVE,
-        f"{CRITICS.count} > 0",
-        f"{USERS.count} > 0",
-    ]
-    kept = [" AND ".join(conditions[: stage + 1]) for stage in range(len(conditions))]
-    totals = _film_figures(Store(spark, warehouse), (CRITICS, USERS), None, how="left").agg(
-        F.expr(f"array({', '.join(f'count_if({stays})' for stays in kept)}) AS counts"),
-        F.expr(f"array({', '.join(f'avg(IF({stays}, double(production_budget), NULL))' for stays in kept)}) AS budgets"),
+    kept = [" AND ".join(_CONDITIONS[: stage + 1]) for stage in range(len(_CONDITIONS))]
+    totals = aggregate(
+        film_figures(Store(spark, warehouse), (CRITICS, USERS), how="left"),
+        [],
+        counts=array_of(f"count_if({stays})" for stays in kept),
+        budgets=array_of(f"avg(double(production_budget)) FILTER (WHERE {stays})" for stays in kept),
     )
-    return totals.selectExpr("*", "posexplode(counts) AS (i, films)").selectExpr(
-        "i + 1 AS stage", "films", "counts[greatest(i - 1, 0)] - films AS lost", "budgets[i] AS mean_budget"
+    return project(
+        derive(totals, i=f"explode(sequence(0, {len(kept) - 1}))"),
+        stage="i + 1",
+        films="counts[i]",
+        lost="counts[greatest(i - 1, 0)] - counts[i]",
+        mean_budget="budgets[i]",
     )

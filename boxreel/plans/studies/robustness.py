@@ -3,15 +3,15 @@
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import literal
-from boxreel.operators.joins import union_all
+from boxreel.functions.frames import aggregate, derive, null_unless, project, union_all
+from boxreel.functions.sql import array_of, literal, stacked
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import Fit
-from boxreel.operators.robust import bootstrap_moments, huber_regression
-from boxreel.plans.studies.models import LOG_BUDGET, partial_tests
-from boxreel.plans.studies.release import MODELS, release_dataset, release_models
+from boxreel.operators.robust import huber_regression
+from boxreel.operators.sampling import bootstrap_moments
+from boxreel.plans.studies.models import LOG_BUDGET
+from boxreel.plans.studies.release_data import MODELS, outcomes_of, release_dataset, release_models
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
 from boxreel.runtime import materialize, small_table
 from boxreel.sources.store import Store
@@ -23,49 +23,43 @@ WINDOW_GRID = {CRITICS: ((-14, -7, -3), (0, 3, 7)), USERS: ((1, 4, 8), (14, 28,
 def _window_points(films: DataFrame, reviews: DataFrame, side: ScoreWindow) -> DataFrame:
     """A point per film, window and outcome, from a single pass over the reviews."""
     first_days, last_days = WINDOW_GRID[side]
-    windows = list(product(first_days, last_days))
-    outcomes = [outcome for outcome, score in MODELS.items() if score == side.mean]
+    windows, outcomes = list(product(first_days, last_days)), outcomes_of(side)
 
-    def scores(first: int, last: int) -> str:
+    def scores_in(first: int, last: int) -> str:
         inside = f"IF(day_offset BETWEEN {first} AND {last}, idvscore, NULL)"
         return f"struct({first} AS first_day, {last} AS last_day, avg({inside}) AS x, count({inside}) AS reviews)"
 
-    per_film = (
-        side.dated_scores(reviews, films)
-        .where(f"day_offset BETWEEN {min(first_days)} AND {max(last_days)}")
-        .groupBy("movie_id")
-        .agg(F.expr(f"array({', '.join(scores(*window) for window in windows)}) AS windows"))
+    in_any = side.dated_scores(reviews, films).where(f"day_offset BETWEEN {min(first_days)} AND {max(last_days)}")
+    per_film = aggregate(in_any, ["movie_id"], windows=array_of(scores_in(*window) for window in windows))
+    per_outcome = per_film.join(films, "movie_id").selectExpr(
+        "windows", f"{LOG_BUDGET} AS z", stacked([(literal(y), y) for y in outcomes], "outcome, y")
     )
-    stacked = f"stack({len(outcomes)}, {', '.join(f'{literal(y)}, {y}' for y in outcomes)}) AS (outcome, y)"
-    points = per_film.join(films, "movie_id").selectExpr("windows", f"{LOG_BUDGET} AS z", stacked)
-    labels = [(outcome, *window, 0) for outcome, window in product(outcomes, windows)]
-    return points.selectExpr("outcome", "y", "z", "inline(windows)").unionByName(
-        small_table(films.sparkSession, labels, "outcome string, first_day int, last_day int, reviews bigint"), True
+    every_combination = small_table(
+        films.sparkSession,
+        [(outcome, *window, 0) for outcome, window in product(outcomes, windows)],
+        "outcome string, first_day int, last_day int, reviews bigint",
     )
+    points = per_outcome.selectExpr("outcome", "y", "z", "inline(windows)")
+    return points.unionByName(every_combination, allowMissingColumns=True)
 
 
 def window_sensitivity(spark: SparkSession, warehouse: str) -> DataFrame:
     """The release study's partial correlations under nine critic and nine user windows."""
     store = Store(spark, warehouse)
     films = materialize(release_dataset(store, windows=()).select("movie_id", "reldate", LOG_BUDGET, *MODELS))
-    reviews = store.read_all(*(side.table for side in WINDOW_GRID))
-    points = union_all([_window_points(films, rows, side) for side, rows in zip(WINDOW_GRID, reviews)])
+    reviews = store.read_by_name(side.table for side in WINDOW_GRID)
+    points = union_all(_window_points(films, reviews[side.table], side) for side in WINDOW_GRID)
     moments = Moments.of(points, ["x", "z", "y"], ["outcome", "first_day", "last_day"], reviews="sum(reviews)")
-    return moments.table.selectExpr(*moments.by, "n", "reviews", f"{moments.partial_r('x', 'y', 'z')} AS partial_r")
+    return project(moments.table, *moments.by, "n", "reviews", partial_r=moments.partial_r("x", "y", "z"))
 
 
 def models_by_release_year(spark: SparkSession, warehouse: str) -> DataFrame:
     """Fit the four regressions separately for each release year."""
-    fit = Fit.of(release_models(spark, warehouse).yearly_moments(), "y", ["x", "z"])
-    estimates = {
-        "intercept": "intercept",
-        "coef_score": fit.coefficient("x"),
-        "coef_budget": fit.coefficient("z"),
-        "se_score": fit.std_error("x"),
-        "r_squared": "r_squared",
-    }
-    defined = (f"IF(df_resid > 0 AND r_squared IS NOT NULL, {value}, NULL) AS {name}" for name, value in estimates.items())
-    return fit.table.selectExpr("outcome", "release_year", "n", *defined)
+    fit = Fit.of(release_models(Store(spark, warehouse)).yearly_moments(), "y", ["x", "z"])
+    slopes = {"coef_score": fit.coefficient("x"), "coef_budget": fit.coefficient("z"), "se_score": fit.std_error("x")}
+    estimates = ["intercept", *slopes, "r_squared"]
+    models = null_unless(derive(fit.table, **slopes), "df_resid > 0 AND r_squared IS NOT NULL", estimates)
+    return models.select(*fit.by, "n", *estimates)
 
 
 def cross_validate_models(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -73,41 +67,33 @@ def cross_validate_models(spark: SparkSession, warehouse: str) -> DataFrame:
 
     All folds are trained and scored from the yearly moments, so the films are read only once.
     """
-    years = release_models(spark, warehouse).yearly_moments().stored()
-    others = years.of_other_folds("release_year").stored()
-    full = Fit.of(others, "y", ["x", "z"]).errors_on(years).withColumnRenamed("rmse", "rmse_full")
-    budget = Fit.of(others, "y", ["z"]).errors_on(years).selectExpr(*years.by, "rmse AS rmse_budget")
-    errors = (f"IF(n_train > 3 AND rmse_full IS NOT NULL, {name}, NULL) AS {name}" for name in ("rmse_budget", "rmse_full"))
-    return full.join(budget, list(years.by)).selectExpr(*years.by, "n_train", "n_test", *errors)
+    years = release_models(Store(spark, warehouse)).yearly_moments().stored()
+    others, fold = years.of_other_folds("release_year").stored(), list(years.by)
+    budget = Fit.of(others, "y", ["z"]).errors_on(years).withColumnRenamed("rmse", "rmse_budget")
+    full = project(Fit.of(others, "y", ["x", "z"]).errors_on(years), *fold, rmse_full="rmse")
+    return null_unless(budget.join(full, fold), "n_train > 3 AND rmse_full IS NOT NULL", ["rmse_budget", "rmse_full"])
 
 
 def influential_films(spark: SparkSession, warehouse: str) -> DataFrame:
     """The films whose Cook's distance exceeds 4/n in a regression, such as those with misread amounts."""
-    models = release_models(spark, warehouse, reread=True)
+    models = release_models(Store(spark, warehouse), reread=True)
     influential = models.fit.residuals(models.rows).where("cooks_distance * n > 4")
     return influential.select("outcome", "movie_id", "residual", "leverage", "cooks_distance")
 
 
 def robust_release_models(spark: SparkSession, warehouse: str) -> DataFrame:
     """Refit the four regressions under Huber's loss, so that extreme outcomes weigh less."""
-    models = release_models(spark, warehouse, reread=True)
-    return huber_regression(models.rows, models.fit).selectExpr(
-        "outcome", "n", "threshold", "intercept", "slopes[0] AS coef_score", "slopes[1] AS coef_budget"
-    )
+    models = release_models(Store(spark, warehouse), reread=True)
+    refitted = huber_regression(models.rows, models.fit)
+    return project(refitted, "outcome", "n", "threshold", "intercept", coef_score="slopes[0]", coef_budget="slopes[1]")
 
 
 def bootstrap_partials(spark: SparkSession, warehouse: str, replicates: int = 400, seed: int = 0) -> DataFrame:
     """Resampling errors and 95% intervals for the partial correlations, which assume no normality."""
-    models = release_models(spark, warehouse, reread=True)
-    moments = bootstrap_moments(models.rows.where("x IS NOT NULL"), models.moments, "movie_id", replicates, seed)
-    spread = (
-        moments.table.selectExpr("outcome", f"{moments.partial_r('x', 'y', 'z')} AS r")
-        .groupBy("outcome")
-        .agg(
-            F.expr("stddev_samp(r) AS std_error"),
-            F.expr("percentile(r, 0.025) AS ci_low"),
-            F.expr("percentile(r, 0.975) AS ci_high"),
-        )
-    )
-    defined = (f"IF(r IS NULL, NULL, {name}) AS {name}" for name in ("std_error", "ci_low", "ci_high"))
-    return partial_tests(models.moments).join(spread, "outcome", "left").selectExpr("outcome", "n", "r", *defined)
+    models = release_models(Store(spark, warehouse), reread=True)
+    resamples = bootstrap_moments(models.rows.where("x IS NOT NULL"), models.moments, "movie_id", replicates, seed)
+    partial_r = resamples.partial_r("x", "y", "z")
+    spread = {"std_error": "stddev_samp(r)", "ci_low": "percentile(r, 0.025)", "ci_high": "percentile(r, 0.975)"}
+    intervals = aggregate(derive(resamples.table, r=partial_r), ["outcome"], **spread)
+    observed = project(models.moments.table, "outcome", "n", r=partial_r)
+    return null_unless(observed.join(intervals, "outcome", "left"), "r IS NOT NULL", spread)

@@ -3,15 +3,14 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
 from boxreel.operators.changes import add_totals, upsert
-from boxreel.operators.joins import join_skewed, union_all
+from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import quantile_of_totals
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.plans.warehouse.load import open_warehouse
-from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_TABLES
+from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_NAMES
 from boxreel.sources.store import Store
 
 
@@ -44,12 +43,12 @@ class ScoreWindow:
         """All scores of known films as (movie_id, idvscore, day_offset)."""
         scores = reviews.where("idvscore IS NOT NULL").select("movie_id", self.date_column, "idvscore")
         dated = join_skewed(scores, films.select("movie_id", "reldate"), ["movie_id"])
-        return dated.selectExpr("movie_id", "idvscore", f"datediff({self.date_column}, reldate) AS day_offset")
+        return project(dated, "movie_id", "idvscore", day_offset=f"datediff({self.date_column}, reldate)")
 
     def totals(self, reviews: DataFrame, films: DataFrame) -> DataFrame:
         """Sum and count of the window's scores per film. Unlike means, these can be added to later."""
         inside = self.dated_scores(reviews, films).where(f"day_offset BETWEEN {self.first_day} AND {self.last_day}")
-        return inside.groupBy("movie_id").agg(F.expr(f"sum(idvscore) AS {self.total}"), F.expr(f"count(*) AS {self.count}"))
+        return aggregate(inside, ["movie_id"], **{self.total: "sum(idvscore)", self.count: "count(*)"})
 
     def with_mean(self, totals: DataFrame) -> DataFrame:
         return derive(totals, **{self.mean: f"{self.total} / {self.count}"})
@@ -67,8 +66,8 @@ USER_SCORE_TABLE = "user_window_scores"
 
 def all_time_scores(reviews: DataFrame, side: ScoreWindow) -> DataFrame:
     """Mean and count of each film's scores, whatever their date."""
-    scored = reviews.where("idvscore IS NOT NULL").groupBy("movie_id")
-    return scored.agg(F.expr(f"avg(idvscore) AS {side.mean}"), F.expr(f"count(*) AS {side.count}"))
+    scored = reviews.where("idvscore IS NOT NULL")
+    return aggregate(scored, ["movie_id"], **{side.mean: "avg(idvscore)", side.count: "count(*)"})
 
 
 def critic_window_scores(spark: SparkSession, warehouse: str, days_before: int = 7, days_after: int = 3) -> DataFrame:
@@ -83,6 +82,12 @@ def user_window_scores(spark: SparkSession, warehouse: str, start_after: int = 3
     return window.scores(*Store(spark, warehouse).read_all(window.table, MOVIE.name))
 
 
+def _score_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
+    before = project(old, "movie_id", old_n=USERS.count, old_mean=USERS.mean)
+    after = project(changed, "movie_id", new_n=USERS.count, new_mean=USERS.mean)
+    return before.join(after, "movie_id", "right").fillna({"old_n": 0})
+
+
 def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | None = None) -> DataFrame:
     """Load a delivery's user reviews and add them to the stored window scores; list the changed films.
 
@@ -99,71 +104,67 @@ def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | No
     with target.new_version() as draft:
         added = USERS.totals(USER_REVIEW_LOAD.load(draft, delivery.read(USER_FEED.table), films), films)
         changed = USERS.with_mean(add_totals(old.join(added, "movie_id", "semi"), added, ["movie_id"]))
-        before = old.selectExpr("movie_id", f"{USERS.count} AS old_n", f"{USERS.mean} AS old_mean")
-        report = changed.join(before, "movie_id", "left").selectExpr(
-            "movie_id", "coalesce(old_n, 0) AS old_n", "old_mean", f"{USERS.count} AS new_n", f"{USERS.mean} AS new_mean"
-        )
-        draft.write_all({USER_SCORE_TABLE: upsert(old, changed, ["movie_id"]), "user_score_changes": report})
+        merged = upsert(old, changed, ["movie_id"])
+        draft.write_all({USER_SCORE_TABLE: merged, "user_score_changes": _score_changes(old, changed)})
         draft.notes[USER_SCORE_TABLE] = draft.fingerprint(inputs)
     return target.read("user_score_changes")
 
 
 def score_curve_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     """Review volume and scores for each day before and after release, to guide the choice of windows."""
-    films, *reviews = Store(spark, warehouse).read_all(MOVIE.name, USERS.table, CRITICS.table)
-    scores = union_all(
-        [
-            side.dated_scores(rows, films).selectExpr(f"{literal(side.source)} AS source", "*")
-            for side, rows in zip((USERS, CRITICS), reviews)
-        ]
-    )
-    days = scores.groupBy("source", "day_offset").agg(
-        F.expr("count(*) AS reviews"), F.expr("count(DISTINCT movie_id) AS films"), F.expr("sum(idvscore) AS total")
+    stored = Store(spark, warehouse).read_by_name([MOVIE.name, USERS.table, CRITICS.table])
+    scores = {side.source: side.dated_scores(stored[side.table], stored[MOVIE.name]) for side in (USERS, CRITICS)}
+    days = aggregate(
+        union_labelled("source", scores),
+        ["source", "day_offset"],
+        reviews="count(*)",
+        films="count(DISTINCT movie_id)",
+        total="sum(idvscore)",
     )
     # These windows see one row per day, so the calendar bounds them.
     so_far = "OVER (PARTITION BY source ORDER BY day_offset)"
-    return days.selectExpr(
-        "source",
-        "day_offset",
-        "reviews",
-        "films",
-        "total / reviews AS mean_score",
-        f"sum(total) {so_far} / sum(reviews) {so_far} AS running_mean",
-        f"sum(reviews) {so_far} / sum(reviews) OVER (PARTITION BY source) AS running_share",
+    return derive(
+        days,
+        mean_score="total / reviews",
+        running_mean=f"sum(total) {so_far} / sum(reviews) {so_far}",
+        running_share=f"sum(reviews) {so_far} / sum(reviews) OVER (PARTITION BY source)",
+    ).drop("total")
+
+
+def _user_score_summary(reviews: DataFrame) -> DataFrame:
+    """The median comes from each film's count per score, so the score scale bounds the window."""
+    histogram = derive(
+        aggregate(reviews.where("idvscore IS NOT NULL"), ["movie_id", "idvscore"], n="count(*)"),
+        before="sum(n) OVER (PARTITION BY movie_id ORDER BY idvscore) - n",
+        total="sum(n) OVER (PARTITION BY movie_id)",
+    )
+    return aggregate(
+        histogram,
+        ["movie_id"],
+        users_n="sum(n)",
+        userscore_mean="sum(n * idvscore) / sum(n)",
+        userscore_median=quantile_of_totals("idvscore", 0.5),
     )
 
 
 def film_scorecard(spark: SparkSession, warehouse: str) -> DataFrame:
     """One overview row per film, with its revenue ratios and its all-time critic and user scores."""
-    films, performance, distribution, users, critics = Store(spark, warehouse).read_all(*(t.name for t in WAREHOUSE_TABLES))
-    # The median comes from each film's count per score, so the score scale bounds the window.
-    histogram = users.where("idvscore IS NOT NULL").groupBy("movie_id", "idvscore").agg(F.expr("count(*) AS n"))
-    user_scores = derive(
-        histogram,
-        before="sum(n) OVER (PARTITION BY movie_id ORDER BY idvscore) - n",
-        total="sum(n) OVER (PARTITION BY movie_id)",
-    ).groupBy("movie_id").agg(
-        F.expr("sum(n) AS users_n"),
-        F.expr("sum(n * idvscore) / sum(n) AS userscore_mean"),
-        F.expr(f"{quantile_of_totals('idvscore', 0.5)} AS userscore_median"),
-    )
-    figures = (
-        films.select("movie_id")
-        .join(performance.withColumnRenamed("opening_weekend_revenue", "owr_perf"), "movie_id", "left")
-        .join(distribution.withColumnRenamed("opening_weekend_revenue", "owr_dist"), "movie_id", "left")
-        .join(all_time_scores(critics, CRITICS), "movie_id", "left")
-        .join(user_scores, "movie_id", "left")
+    films, performance, distribution, users, critics = Store(spark, warehouse).read_all(*WAREHOUSE_NAMES)
+    revenues = project(
+        films.join(performance.alias("p"), "movie_id", "left").join(distribution.alias("d"), "movie_id", "left"),
+        "movie_id",
+        "theatre_count",
+        worldwide="double(worldwide_box_office)",
+        opening="coalesce(d.opening_weekend_revenue, p.opening_weekend_revenue)",
     )
-    ratios = derive(figures, opening="coalesce(owr_dist, owr_perf)", ratio="try_divide(double(worldwide_box_office), opening)")
-    return ratios.selectExpr(
+    ratios = project(
+        revenues,
         "movie_id",
-        "opening AS opening_weekend_revenue",
-        "try_divide(double(opening), theatre_count) AS opening_per_theatre",
-        "try_divide(double(worldwide_box_office), theatre_count) AS worldwide_per_theatre",
-        "IF(ratio > 0, ratio, NULL) AS multiplier",
-        "coalesce(critics_n, 0) AS critics_n",
-        "coalesce(users_n, 0) AS users_n",
-        "criticscore_mean",
-        "userscore_mean",
-        "userscore_median",
+        opening_weekend_revenue="opening",
+        opening_per_theatre="try_divide(double(opening), theatre_count)",
+        worldwide_per_theatre="try_divide(worldwide, theatre_count)",
+        multiplier="IF(worldwide * opening > 0, try_divide(worldwide, opening), NULL)",
     )
+    scored = ratios.join(all_time_scores(critics, CRITICS), "movie_id", "left")
+    scored = scored.join(_user_score_summary(users), "movie_id", "left").fillna(0, [CRITICS.count, USERS.count])
+    return scored.select(*ratios.columns, CRITICS.count, USERS.count, CRITICS.mean, USERS.mean, "userscore_median")

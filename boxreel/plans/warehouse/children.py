@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first, strict_dmy
+from boxreel.functions.frames import derive, project
 from boxreel.functions.numbers import has_figure, integer, money, whole_count
-from boxreel.functions.sql import derive
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
-from boxreel.operators.constraints import Table, all_present, enforce
+from boxreel.operators.constraints import Table, enforce
 from boxreel.operators.joins import join_skewed, materialize_with_span, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.films import refuse_any
@@ -33,56 +33,66 @@ from boxreel.schemas import (
 from boxreel.sources.store import Draft
 
 
+def _is_filled(text: str) -> Column:
+    return ~is_blank(text)
+
+
+def _is_no_date_at_all(text: str) -> Column:
+    return _is_filled(text) & day_first(text).isNull()
+
+
 @dataclass(frozen=True)
 class Reading:
     """How a staged text becomes a value. ``is_stated`` tells an unreadable text from a missing one."""
 
     source: str
     read: Callable[[str], Column] = F.col
-    is_stated: Callable[[str], Column] = lambda text: ~is_blank(text)
+    is_stated: Callable[[str], Column] = _is_filled
 
 
 @dataclass(frozen=True)
 class ChildLoad:
     """The load of one table from one feed.
 
-    ``texts`` are the staged columns that identify a row as they stand, and ``dates`` those that
-    do so once read. ``film`` names the ones that find the film, and ``key`` the table's natural
-    key. Among rows with one key, the lowest by ``values`` wins.
+    A staged row is identified by its ``texts``, as they stand, and by the ``date`` read into
+    ``date_column``. ``film`` names those of them that find the film, and ``key`` the table's
+    natural key. Among rows with one key, the lowest by ``values`` wins.
     """
 
     table: Table
     feed: Feed
     texts: tuple[str, ...]
-    dates: Mapping[str, Reading]
+    date_column: str
+    date: Reading
     film: tuple[str, ...]
     key: tuple[str, ...]
     values: Mapping[str, Reading]
     id_column: str | None = None
 
+    @property
+    def readings(self) -> dict[str, Reading]:
+        return {self.date_column: self.date, **self.values}
+
     def typed(self, staged: DataFrame) -> DataFrame:
         """The identifying columns and values of each staged row, and the row itself as ``staged``."""
-        readings = (reading.read(reading.source).alias(name) for name, reading in {**self.dates, **self.values}.items())
-        return staged.select(*self.texts, *readings, F.struct("*").alias("staged"))
+        columns = [reading.read(reading.source).alias(name) for name, reading in self.readings.items()]
+        return staged.select(*self.texts, *columns, F.struct("*").alias("staged"))
 
     def resolve(self, staged: DataFrame, films: DataFrame) -> DataFrame:
         """Every staged row, typed and tied to its film, or else with the ``reason`` why not.
 
         Only rows with a reason or with ``unreadable`` columns keep their ``staged`` text.
         """
-        has_key = " AND ".join(f"staged.{c} IS NOT NULL" for c in (*self.texts, *(d.source for d in self.dates.values())))
-        known = films.selectExpr(*dict.fromkeys(self.film + self.table.foreign_key), "true AS has_film")
-        failed = [
+        known = project(films, *dict.fromkeys(self.film + self.table.foreign_key), has_film="true")
+        rows = join_skewed(self.typed(staged), known, self.film, "left")
+        lacks_key = " OR ".join(f"staged.{column} IS NULL" for column in (*self.texts, self.date.source))
+        reason = f"""CASE WHEN {lacks_key} THEN 'missing_key' WHEN {self.date_column} IS NULL THEN 'bad_date'
+            WHEN has_film IS NULL THEN 'unknown_film' END"""
+        unreadable = [
             F.when(F.isnull(name) & reading.is_stated(f"staged.{reading.source}"), reading.source)
-            for name, reading in {**self.dates, **self.values}.items()
+            for name, reading in self.readings.items()
         ]
-        rows = join_skewed(self.typed(staged), known, self.film, "left").withColumn("unreadable", F.concat_ws(",", *failed))
-        rows = derive(
-            rows,
-            reason=f"""CASE WHEN NOT ({has_key}) THEN 'missing_key'
-                WHEN NOT ({all_present(list(self.dates))}) THEN 'bad_date'
-                WHEN has_film IS NULL THEN 'unknown_film' END""",
-        )
+        rows = rows.withColumns({"reason": F.expr(reason), "unreadable": F.concat_ws(",", *unreadable)})
         return derive(rows, staged="IF(reason IS NULL AND unreadable = '', NULL, staged)").drop("has_film")
 
     def load(
@@ -94,48 +104,55 @@ class ChildLoad:
         rows read with a null in place of a value, and ``_skipped`` for keys that were stored or
         repeated. They describe this load alone unless ``keep_reports`` appends them.
         """
-        name, (day,) = self.table.name, self.dates
-        stored = draft.read(name, if_absent=self.table.ddl)
-        (rows, days), first_id = in_parallel(
+        (rows, in_date_span), (stored, first_id) = in_parallel(
             draft.spark,
-            [
-                lambda: materialize_with_span(self.resolve(staged, films), day),
-                lambda: self.id_column and next_id(stored, self.id_column),
-            ],
+            [lambda: materialize_with_span(self.resolve(staged, films), self.date_column), lambda: self._stored(draft)],
         )
         if strict:
-            refuse_any(rows.where("unreadable != ''").select("unreadable", "staged.*"), name)
+            refuse_any(rows.where("unreadable != ''").select("unreadable", "staged.*"), self.table.name)
 
         accepted = rows.where("reason IS NULL")
-        rivals = narrowed_to(stored.where(days) if day in self.key else stored, accepted, self.key)
-        keys = one_row_per_key(accepted, rivals, self.key, list(self.values))
+        rivals = stored.where(in_date_span) if self.date_column in self.key else stored
+        keys = one_row_per_key(accepted, narrowed_to(rivals, accepted, self.key), self.key, list(self.values))
         keys = number_rows(keys, self.id_column, first_id) if self.id_column else materialize(keys)
         new = self.table.conform(keys.where("NOT is_stored"))
-        reports = {
-            f"{name}_quarantine": rows.where("reason IS NOT NULL").select("staged.*", "reason"),
-            f"{name}_unreadable": accepted.where("unreadable != ''").select("staged.*", "unreadable"),
-            f"{name}_skipped": keys.where("is_stored OR n_rows > 1").selectExpr(
-                *self.key, "IF(is_stored, 'already_stored', 'repeated') AS reason", "n_rows - int(NOT is_stored) AS n_rows"
-            ),
-        }
         inserted, *_ = in_parallel(
             draft.spark,
             [
-                lambda: draft.write(name, new, append=True),
-                lambda: draft.write_all(reports, append=keep_reports),
+                lambda: draft.write(self.table.name, new, append=True),
+                lambda: draft.write_all(self._reports(rows, keys), append=keep_reports),
                 # The new rows were just told from the stored ones, so those need no second shuffle.
                 lambda: enforce(self.table, new, parent=films),
             ],
         )
         return inserted
 
+    def _stored(self, draft: Draft) -> tuple[DataFrame, int | None]:
+        """The stored rows and, if the table has ids of its own, the first free one."""
+        stored = draft.read(self.table.name, if_absent=self.table.ddl)
+        return stored, next_id(stored, self.id_column) if self.id_column else None
+
+    def _reports(self, rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
+        unreadable = rows.where("reason IS NULL AND unreadable != ''")
+        return {
+            f"{self.table.name}_quarantine": rows.where("reason IS NOT NULL").select("staged.*", "reason"),
+            f"{self.table.name}_unreadable": unreadable.select("staged.*", "unreadable"),
+            f"{self.table.name}_skipped": project(
+                keys.where("is_stored OR n_rows > 1"),
+                *self.key,
+                reason="IF(is_stored, 'already_stored', 'repeated')",
+                n_rows="IF(is_stored, n_rows, n_rows - 1)",
+            ),
+        }
+
 
 PERFORMANCE_LOAD = ChildLoad(
     PERFORMANCE,
     SALES_FEED,
     texts=("title",),
-    # A good date in another form is dropped here too, but it is not unreadable.
-    dates={"reldate": Reading("date_normalized", strict_dmy, lambda text: ~is_blank(text) & day_first(text).isNull())},
+    date_column="reldate",
+    # A good date in another form is dropped here too, but it does not stop a strict load.
+    date=Reading("date_normalized", strict_dmy, _is_no_date_at_all),
     film=("title", "reldate"),
     key=("movie_id",),
     values={
@@ -148,7 +165,8 @@ DISTRIBUTION_LOAD = ChildLoad(
     DISTRIBUTION,
     SALES_FEED,
     texts=("title",),
-    dates={"reldate": Reading("date_normalized", day_first)},
+    date_column="reldate",
+    date=Reading("date_normalized", day_first),
     film=("title", "reldate"),
     key=("movie_id",),
     values={
@@ -161,7 +179,8 @@ USER_REVIEW_LOAD = ChildLoad(
     USER_REVIEWS,
     USER_FEED,
     texts=("url", "reviewer"),
-    dates={"datep": Reading("datep", day_first)},
+    date_column="datep",
+    date=Reading("datep", day_first),
     film=("url",),
     key=("movie_id", "reviewer", "datep"),
     values={"idvscore": Reading("idvscore", integer)},
@@ -171,7 +190,8 @@ EXPERT_REVIEW_LOAD = ChildLoad(
     EXPERT_REVIEWS,
     CRITIC_FEED,
     texts=("url", "reviewer_normalized"),
-    dates={"review_date": Reading("date_normalized", day_first)},
+    date_column="review_date",
+    date=Reading("date_normalized", day_first),
     film=("url",),
     key=("movie_id", "reviewer_normalized", "review_date"),
     values={"idvscore": Reading("idvscore", integer), "reviewer": Reading("reviewer")},

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first
-from boxreel.functions.sql import derive
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import struct_of
 from boxreel.operators.changes import next_id, upsert
 from boxreel.operators.constraints import enforce
 from boxreel.operators.joins import join_skewed
@@ -16,6 +17,7 @@ from boxreel.schemas import MOVIE
 from boxreel.sources.store import Draft
 
 LISTING = ["url", "title", "reldate"]
+TITLE_AND_DATE = ["title", "reldate"]
 
 
 class RejectedDelivery(ValueError):
@@ -44,33 +46,34 @@ def judge_candidates(listings: DataFrame, stored: DataFrame | None = None) -> Da
 
     A url may have one version only, and a title and date may belong to one url only.
     """
-    claims = listings.selectExpr(*LISTING, "false AS is_stored")
+    claims = project(listings, *LISTING, is_stored="false")
     if stored is not None:
-        claims = claims.union(stored.selectExpr(*LISTING, "true"))
-    claims = materialize(
-        claims.groupBy(LISTING).agg(F.expr("bool_or(NOT is_stored) AS is_listed"), F.expr("bool_or(is_stored) AS is_stored"))
-    )
+        claims = claims.union(project(stored, *LISTING, is_stored="true"))
+    claims = materialize(aggregate(claims, LISTING, is_listed="bool_or(NOT is_stored)", is_stored="bool_or(is_stored)"))
+
     candidates = claims.where("is_listed")
-    urls = candidates.groupBy("url").agg(F.expr("count(*) > 1 AS url_taken")).where("url_taken")
-    names = claims.groupBy("title", "reldate").agg(F.expr("count(*) > 1 AS name_taken")).where("name_taken")
-    judged = join_skewed(join_skewed(candidates, urls, ["url"], "left"), names, ["title", "reldate"], "left")
-    conflict = "CASE WHEN url_taken THEN 'url_conflict' WHEN name_taken THEN 'title_date_conflict' END AS conflict"
-    return materialize(judged.selectExpr(*LISTING, "is_stored", conflict))
+    contested_urls = aggregate(candidates, ["url"], url_taken="count(*) > 1").where("url_taken")
+    contested_names = aggregate(claims, TITLE_AND_DATE, name_taken="count(*) > 1").where("name_taken")
+    judged = join_skewed(candidates, contested_urls, ["url"], "left")
+    judged = join_skewed(judged, contested_names, TITLE_AND_DATE, "left")
+    conflict = "CASE WHEN url_taken THEN 'url_conflict' WHEN name_taken THEN 'title_date_conflict' END"
+    return materialize(project(judged, *LISTING, "is_stored", conflict=conflict))
 
 
 def rejected_listings(listings: DataFrame, judged: DataFrame) -> DataFrame:
     """The staged rows that are unusable or in conflict, each with its ``reason``."""
-    listing = f"struct({', '.join(LISTING)}) AS listing"
-    conflicts = judged.where("conflict IS NOT NULL").selectExpr(listing, "conflict")
-    rows = join_skewed(listings.selectExpr(listing, "staged", "reason"), conflicts, ["listing"], "left")
+    # As a struct, a listing also matches itself when its title or date is null.
+    listing = struct_of(LISTING)
+    conflicts = project(judged.where("conflict IS NOT NULL"), "conflict", listing=listing)
+    rows = join_skewed(project(listings, "staged", "reason", listing=listing), conflicts, ["listing"], "left")
     return rows.selectExpr("staged.*", "coalesce(reason, conflict) AS reason").where("reason IS NOT NULL")
 
 
 def with_film_ids(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Give one listing per url its stored ``movie_id`` or a new one, and a ``status`` saying which."""
-    matched = versions.select(LISTING).join(stored.select("url", "movie_id"), "url", "left")
+    matched = versions.select(LISTING).join(project(stored, "url", stored_id="movie_id"), "url", "left")
     return number_rows(matched, "new_id", next_id(stored, "movie_id")).selectExpr(
-        "coalesce(movie_id, new_id) AS movie_id", *LISTING, "IF(movie_id IS NULL, 'inserted', 'updated') AS status"
+        "coalesce(stored_id, new_id) AS movie_id", *LISTING, "IF(stored_id IS NULL, 'inserted', 'updated') AS status"
     )
 
 
@@ -82,21 +85,22 @@ class FilmLoad:
     changes: DataFrame
 
 
-def load_films(draft: Draft, staged: DataFrame, stored: DataFrame, strict: bool = False) -> FilmLoad:
-    """Upsert listings by url, writing the film table, its changes and its quarantine."""
-    listings = read_listings(staged)
+def load_films(draft: Draft, staged: DataFrame, strict: bool = False) -> FilmLoad:
+    """Upsert listings by url, writing the film table, ``movie_changes`` and ``movie_quarantine``."""
+    listings, stored = read_listings(staged), MOVIE.conform(draft.read(MOVIE.name, if_absent=MOVIE.ddl))
     judged = judge_candidates(listings.where("reason IS NULL"), stored)
     rejected = rejected_listings(listings, judged)
     if strict:
         refuse_any(rejected.where("reason != 'missing_key'").select(*LISTING, "reason"), MOVIE.name)
+
     changes = with_film_ids(judged.where("conflict IS NULL AND NOT is_stored"), stored)
-    films, changes, *_ = in_parallel(
+    films, written_changes, *_ = in_parallel(
         draft.spark,
         [
-            lambda: draft.write(MOVIE.name, upsert(MOVIE.conform(stored), MOVIE.conform(changes), ["movie_id"])),
+            lambda: draft.write(MOVIE.name, upsert(stored, MOVIE.conform(changes), ["movie_id"])),
             lambda: draft.write("movie_changes", changes),
             lambda: draft.write("movie_quarantine", rejected),
             lambda: enforce(MOVIE, changes, others=stored.join(changes, "movie_id", "anti")),
         ],
     )
-    return FilmLoad(films, changes)
+    return FilmLoad(films, written_changes)

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive
 from boxreel.functions.sql import literal
 from boxreel.plans.warehouse.children import (
     CHILD_LOADS,
@@ -23,12 +23,14 @@ from boxreel.plans.warehouse.children import (
 )
 from boxreel.plans.warehouse.films import load_films
 from boxreel.runtime import in_parallel, small_table
-from boxreel.schemas import LISTING_FEED, MOVIE, WAREHOUSE_TABLES
+from boxreel.schemas import LISTING_FEED, MOVIE, WAREHOUSE_NAMES, WAREHOUSE_TABLES
 from boxreel.sources.store import Draft, Snapshot, Store
 
-SUMMARY = "load_summary"
+_SUMMARY = "load_summary"
+_SUMMARY_COLUMNS = """table_name string, rows_before bigint, rows_inserted bigint, rows_updated bigint,
+    rows_after bigint, films bigint, value_sum decimal(38,2)"""
 # The column whose sum serves as each table's control total.
-CONTROL_COLUMNS = {
+_CONTROL_COLUMNS = {
     "performance": "production_budget",
     "distribution": "theatre_count",
     "user_reviews": "idvscore",
@@ -38,25 +40,43 @@ CONTROL_COLUMNS = {
 
 def open_warehouse(staging: Store, warehouse: str | None) -> Store:
     """The warehouse to load into: the given one, or a trial branch of the one beside the delivery."""
-    return Store(staging.spark, warehouse) if warehouse else staging.branch(*(table.name for table in WAREHOUSE_TABLES))
+    return Store(staging.spark, warehouse) if warehouse else staging.branch(WAREHOUSE_NAMES)
 
 
 def control_totals(rows: DataFrame, name: str, film_key: Sequence[str] = ("movie_id",)) -> DataFrame:
     """One row to reconcile a table by: its rows, its films and the sum of its control column."""
-    value = f"CAST({CONTROL_COLUMNS.get(name, 0)} AS decimal(14,2))"
-    return rows.agg(
-        F.expr(f"{literal(name)} AS table_name"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count(DISTINCT {', '.join(film_key)}) AS films"),
-        F.expr(f"CAST(coalesce(sum({value}), 0) AS decimal(38,2)) AS value_sum"),
+    value = f"CAST({_CONTROL_COLUMNS.get(name, 0)} AS decimal(18,2))"
+    return aggregate(
+        rows,
+        [],
+        table_name=literal(name),
+        row_count="count(*)",
+        films=f"count(DISTINCT {', '.join(film_key)})",
+        value_sum=f"CAST(coalesce(sum({value}), 0) AS decimal(38,2))",
     )
 
 
-def _summary_row(draft: Draft, name: str, inserted: int, updated: int = 0) -> tuple:
+def _summary_row(draft: Draft, name: str, inserted: int = 0, updated: int = 0) -> tuple:
     _, after, films, value_sum = control_totals(draft.read(name), name).first()
     return name, after - inserted, inserted, updated, after, films, value_sum
 
 
+def _load_tables(draft: Draft, staged: dict[str, DataFrame], loads: Sequence[ChildLoad], strict: bool) -> DataFrame:
+    """The films go first, if there are listings, so that the other loads find the new ones."""
+    film_changes = {}
+    if LISTING_FEED.table in staged:
+        changes = load_films(draft, staged[LISTING_FEED.table], strict).changes
+        film_changes = dict(changes.groupBy("status").count().collect())
+    films = draft.read(MOVIE.name)
+
+    def load_child(child: ChildLoad) -> tuple:
+        inserted = child.load(draft, staged[child.feed.table], films, strict)
+        return _summary_row(draft, child.table.name, inserted.count())
+
+    steps = [partial(_summary_row, draft, MOVIE.name, **film_changes), *(partial(load_child, load) for load in loads)]
+    return small_table(draft.spark, in_parallel(draft.spark, steps), _SUMMARY_COLUMNS)
+
+
 def load_delivery(
     staging: Snapshot,
     warehouse: Store,
@@ -65,38 +85,21 @@ def load_delivery(
     strict: bool = False,
     from_empty: bool = False,
 ) -> DataFrame:
-    """Load the films, then their figures and reviews, and publish all tables together.
+    """Run several loads, publish their tables together, and return the ``load_summary`` written with them.
 
     ``from_empty`` ignores what the warehouse holds. If its newest version is already the result
     of this very load, as after a stop just behind the publish, nothing is done.
     """
-    spark = warehouse.spark
     feeds = sorted({load.feed.table for load in loads} | ({LISTING_FEED.table} if with_listings else set()))
-    delivery = [staging.fingerprint(feeds), [load.table.name for load in loads], strict, from_empty]
-    if warehouse.notes.get("loaded") == [warehouse.version, *delivery]:
-        return warehouse.read(SUMMARY)
-
-    staged = dict(zip(feeds, staging.read_all(*feeds)))
-    with warehouse.new_version() as draft:
-        for table in WAREHOUSE_TABLES:
-            if from_empty or not draft.has(table.name):
-                draft.create_empty(table.name, table.ddl)
-        changes = {}
-        if with_listings:
-            loaded = load_films(draft, staged[LISTING_FEED.table], draft.read(MOVIE.name), strict)
-            changes = dict(loaded.changes.groupBy("status").count().collect())
-        films = draft.read(MOVIE.name)
-
-        def load_child(load: ChildLoad) -> tuple:
-            return _summary_row(draft, load.table.name, load.load(draft, staged[load.feed.table], films, strict).count())
-
-        film_summary = partial(_summary_row, draft, MOVIE.name, changes.get("inserted", 0), changes.get("updated", 0))
-        summary = in_parallel(spark, [film_summary, *(partial(load_child, load) for load in loads)])
-        counts = ", ".join(f"rows_{stage} bigint" for stage in ("before", "inserted", "updated", "after"))
-        schema = f"table_name string, {counts}, films bigint, value_sum decimal(38,2)"
-        draft.write(SUMMARY, small_table(spark, summary, schema).coalesce(1))
-        draft.notes["loaded"] = [draft.version, *delivery]
-    return warehouse.read(SUMMARY)
+    this_load = [staging.fingerprint(feeds), [load.table.name for load in loads], strict, from_empty]
+    if warehouse.notes.get("loaded") != [warehouse.version, *this_load]:
+        with warehouse.new_version() as draft:
+            for table in WAREHOUSE_TABLES:
+                if from_empty or not draft.has(table.name):
+                    draft.create_empty(table.name, table.ddl)
+            draft.write(_SUMMARY, _load_tables(draft, staging.read_by_name(feeds), loads, strict))
+            draft.notes["loaded"] = [draft.version, *this_load]
+    return warehouse.read(_SUMMARY)
 
 
 def load_warehouse(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
@@ -112,37 +115,49 @@ def load_movie(spark: SparkSession, staging: str, warehouse: str | None = None,
     """
     delivery = Store(spark, staging)
     with open_warehouse(delivery, warehouse).new_version() as draft:
-        loaded = load_films(draft, delivery.read(LISTING_FEED.table), draft.read(MOVIE.name, MOVIE.ddl), strict)
+        loaded = load_films(draft, delivery.read(LISTING_FEED.table), strict)
     statuses = loaded.changes.select("movie_id", "status")
     return loaded.films.join(statuses, "movie_id", "left").fillna({"status": "unchanged"})
 
 
-def _load_child(load: ChildLoad, spark: SparkSession, staging: str, warehouse: str | None, strict: bool) -> DataFrame:
+def _load_child(child: ChildLoad, delivery: Store, warehouse: str | None, strict: bool) -> DataFrame:
     """The table after the load, with ``is_new`` marking the inserted rows."""
-    delivery = Store(spark, staging)
     with open_warehouse(delivery, warehouse).new_version() as draft:
-        stored = draft.read(load.table.name, load.table.ddl)
-        inserted = load.load(draft, delivery.read(load.feed.table), draft.read(MOVIE.name, MOVIE.ddl), strict)
-    return inserted.selectExpr("*", "true AS is_new").unionByName(stored.selectExpr("*", "false AS is_new"), True)
-
-
-def load_performance(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+        staged, films, stored = in_parallel(
+            draft.spark,
+            [
+                lambda: delivery.read(child.feed.table),
+                lambda: draft.read(MOVIE.name, if_absent=MOVIE.ddl),
+                lambda: draft.read(child.table.name, if_absent=child.table.ddl),
+            ],
+        )
+        inserted = child.load(draft, staged, films, strict)
+    return derive(inserted, is_new="true").unionByName(derive(stored, is_new="false"), allowMissingColumns=True)
+
+
+def load_performance(
+    spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add budget and revenue for the films that lack them, from reports dated ``dd/MM/yyyy``."""
-    return _load_child(PERFORMANCE_LOAD, spark, staging, warehouse, strict)
+    return _load_child(PERFORMANCE_LOAD, Store(spark, staging), warehouse, strict)
 
 
-def load_distribution(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+def load_distribution(
+    spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add opening revenue, theatre count and run length for the films that lack them."""
-    return _load_child(DISTRIBUTION_LOAD, spark, staging, warehouse, strict)
+    return _load_child(DISTRIBUTION_LOAD, Store(spark, staging), warehouse, strict)
 
 
-def load_user_reviews(spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+def load_user_reviews(
+    spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add each user review whose film, author and day are not stored yet, with its lowest score."""
-    return _load_child(USER_REVIEW_LOAD, spark, staging, warehouse, strict)
+    return _load_child(USER_REVIEW_LOAD, Store(spark, staging), warehouse, strict)
 
 
 def load_expert_reviews(
     spark: SparkSession, staging: str, warehouse: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Add each critic review whose film, critic and day are not stored yet, with its lowest score."""
-    return _load_child(EXPERT_REVIEW_LOAD, spark, staging, warehouse, strict)
+    return _load_child(EXPERT_REVIEW_LOAD, Store(spark, staging), warehouse, strict)

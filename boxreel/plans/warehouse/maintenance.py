@@ -1,9 +1,10 @@
-"""Changes to stored tables: new ids, deletions, repairs and compaction.
+"""Changes to stored tables: new ids, deletions and repairs.
 
 Each job writes new versions of the tables it changes to ``output``. Pass the input folder as
 the output to make them the current ones there; earlier versions keep their files.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -11,26 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import month_name
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
 from boxreel.functions.numbers import to_decimal
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.sql import literal
 from boxreel.operators.changes import count_children, rekey
 from boxreel.operators.constraints import Table, enforce
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import number_rows
-from boxreel.operators.profiling import per_table
-from boxreel.runtime import in_parallel, materialize, small_table
-from boxreel.schemas import CHILD_TABLES, MOVIE, SALES_FEED, WAREHOUSE_TABLES, WIDE_REVIEWS
-from boxreel.sources.store import Store
+from boxreel.runtime import in_parallel, materialize
+from boxreel.schemas import MOVIE, SALES_FEED, WAREHOUSE_NAMES, WAREHOUSE_TABLES, WIDE_REVIEWS
+from boxreel.sources.store import Draft, Store
 
 ID_MAP = Table(
-    "movie_id_map", {"old_id": "bigint", "new_id": "bigint"}, ("old_id",), unique=(("new_id",),), not_null=("new_id",)
+    "movie_id_map",
+    {"old_id": "bigint", "new_id": "bigint"},
+    primary_key=("old_id",),
+    unique=(("new_id",),),
+    not_null=("new_id",),
 )
 REPAIRED_REVIEWS = Table(
     "expert_reviews_small",
-    {"id": "bigint", "url": "string", "reviewer": "string", "rev": "string", "idvscore": "decimal(5,2)", "datep": "date"},
+    {
+        "id": "bigint",
+        "url": "string",
+        "reviewer": "string",
+        "rev": "string",
+        "idvscore": "decimal(5,2)",
+        "datep": "date",
+    },
     primary_key=("id",),
     not_null=("idvscore",),
 )
+# The report column that counts each child table's rows.
+_BLOCKERS = {
+    "performance": "performance_rows",
+    "distribution": "distribution_rows",
+    "user_reviews": "user_review_rows",
+    "expert_reviews": "expert_review_rows",
+}
+
+
+def _write_with_new_ids(draft: Draft, table: Table, rows: DataFrame, every_film: DataFrame) -> None:
+    orphans = f"{table.name}_orphans"
+    target = f"IF(is_mapped, {literal(table.name)}, {literal(orphans)})"
+    routed = project(rekey(rows, every_film, "movie_id"), *rows.columns, target=target)
+    draft.write_routed(routed, "target", {table.name: rows.columns, orphans: rows.columns})
+    # Only the keys that new ids could break are checked.
+    films = project(every_film, movie_id="new_id") if table.foreign_key else None
+    enforce(replace(table, unique=()), draft.read(table.name), parent=films)
 
 
 def change_film_ids(warehouse: Store, output: Store, mapping: DataFrame) -> None:
@@ -38,38 +67,34 @@ def change_film_ids(warehouse: Store, output: Store, mapping: DataFrame) -> None
 
     Films that the map leaves out keep their id. Child rows without a film go to ``<table>_orphans``.
     """
-    stored = dict(zip((t.name for t in WAREHOUSE_TABLES), warehouse.read_all(*(t.name for t in WAREHOUSE_TABLES))))
-    mapping = ID_MAP.conform(mapping)
-    every_film = rekey(stored[MOVIE.name].selectExpr("movie_id AS old_id", "movie_id AS new_id"), mapping, "new_id")
+    stored, mapping = warehouse.read_by_name(WAREHOUSE_NAMES), ID_MAP.conform(mapping)
+    unchanged = project(stored[MOVIE.name], old_id="movie_id", new_id="movie_id")
     with output.new_version() as draft:
-        full_map, _ = in_parallel(
-            draft.spark, [lambda: draft.write(ID_MAP.name, ID_MAP.conform(every_film)), lambda: enforce(ID_MAP, mapping)]
+        every_film, _ = in_parallel(
+            draft.spark,
+            [
+                lambda: draft.write(ID_MAP.name, ID_MAP.conform(rekey(unchanged, mapping, "new_id"))),
+                lambda: enforce(ID_MAP, mapping),
+            ],
         )
-        new_ids = full_map.selectExpr("new_id AS movie_id")
-
-        def carry_over(table: Table) -> None:
-            rows, orphans = stored[table.name], f"{table.name}_orphans"
-            target = f"IF(is_mapped, {literal(table.name)}, {literal(orphans)})"
-            routed = derive(rekey(rows, full_map, "movie_id"), target=target).drop("is_mapped")
-            draft.write_routed(routed, "target", {table.name: rows.columns, orphans: rows.columns})
-            # Only the keys that new ids could break are checked.
-            keys = Table(table.name, table.columns, table.primary_key, foreign_key=table.foreign_key)
-            enforce(keys, draft.read(table.name), parent=new_ids if table.foreign_key else None)
-
-        in_parallel(draft.spark, [partial(carry_over, table) for table in WAREHOUSE_TABLES])
+        rewrites = [partial(_write_with_new_ids, draft, t, stored[t.name], every_film) for t in WAREHOUSE_TABLES]
+        in_parallel(draft.spark, rewrites)
 
 
 def cascade_key_update(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Renumber the films by release date in all five tables, and list every row's old and new film id."""
     source, target = Store(spark, warehouse), Store(spark, output)
-    films = source.read(MOVIE.name).selectExpr("reldate", "movie_id AS old_id")
+    films = project(source.read(MOVIE.name), "reldate", old_id="movie_id")
     change_film_ids(source, target, number_rows(films, "new_id", order=["reldate", "old_id"]))
 
-    own_ids = {t.name: "NULL" if t.primary_key == MOVIE.primary_key else t.primary_key[0] for t in WAREHOUSE_TABLES}
-    rows = per_table({name: target.read(name).selectExpr(f"bigint({own}) AS own", "movie_id") for name, own in own_ids.items()})
-    old_ids = target.read(ID_MAP.name).selectExpr("new_id AS movie_id", "old_id AS old_movie_id")
+    def film_ids(table: Table) -> DataFrame:
+        (key,) = table.primary_key
+        return project(target.read(table.name), "movie_id", own_id="bigint(NULL)" if key == "movie_id" else key)
+
+    rows = union_labelled("table_name", {table.name: film_ids(table) for table in WAREHOUSE_TABLES})
+    old_ids = project(target.read(ID_MAP.name), movie_id="new_id", old_movie_id="old_id")
     return join_skewed(rows, old_ids, ["movie_id"]).selectExpr(
-        "table_name", "coalesce(own, old_movie_id) AS row_id", "old_movie_id", "movie_id"
+        "table_name", "coalesce(own_id, old_movie_id) AS row_id", "old_movie_id", "movie_id"
     )
 
 
@@ -77,14 +102,13 @@ def restrict_delete(
     spark: SparkSession, warehouse: str, output: str | None = None, released_before: date = date(2005, 1, 1)
 ) -> DataFrame:
     """Delete the old films that no figures or reviews point at, and show what blocks the others."""
-    films, *children = Store(spark, warehouse).read_all(MOVIE.name, *(table.name for table in CHILD_TABLES))
-    counts = [f"{table.name.removesuffix('s')}_rows" for table in CHILD_TABLES]
-    requested = films.where(F.col("reldate") < released_before).select("movie_id")
-    verdicts = count_children(requested, dict(zip(counts, children)), "movie_id")
-    verdicts = materialize(derive(verdicts, deleted=f"{' + '.join(counts)} = 0"))
+    stored = Store(spark, warehouse).read_by_name(WAREHOUSE_NAMES)
+    requested = stored[MOVIE.name].where(F.col("reldate") < released_before).select("movie_id")
+    counts = count_children(requested, {column: stored[name] for name, column in _BLOCKERS.items()}, "movie_id")
+    verdicts = materialize(derive(counts, deleted=f"{' + '.join(_BLOCKERS.values())} = 0"))
     Store(spark, output).publish(
         {
-            MOVIE.name: films.join(verdicts.where("deleted"), "movie_id", "anti"),
+            MOVIE.name: stored[MOVIE.name].join(verdicts.where("deleted"), "movie_id", "anti"),
             "blocked_films": verdicts.where("NOT deleted").drop("deleted"),
         }
     )
@@ -97,8 +121,8 @@ def purge_undated_sales(spark: SparkSession, staging: str, output: str | None =
     routed = derive(reports, target=f"IF(date_normalized IS NULL, 'undated_sales', {literal(SALES_FEED.table)})")
     with target.new_version() as draft:
         draft.write_routed(routed, "target", {SALES_FEED.table: reports.columns, "undated_sales": reports.columns})
-    kept = target.read(SALES_FEED.table).selectExpr(*SALES_FEED.columns, "false AS removed")
-    return kept.union(target.read("undated_sales").selectExpr(*SALES_FEED.columns, "true"))
+    kept = project(target.read(SALES_FEED.table), *SALES_FEED.columns, removed="false")
+    return kept.union(project(target.read("undated_sales"), *SALES_FEED.columns, removed="true"))
 
 
 def repair_expert_reviews(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -107,31 +131,15 @@ def repair_expert_reviews(spark: SparkSession, source: str, output: str | None =
     A score that is missing or does not fit becomes 0; ``filled_scores`` lists those rows and
     ``filled_score_counts`` counts them.
     """
-    narrow = Store(spark, source).read(WIDE_REVIEWS).select(
-        "url",
-        "reviewer",
-        "rev",
-        month_name("datep").alias("datep"),
-        to_decimal(F.col("idvscore"), 5).alias("idvscore"),
-        F.expr("idvscore AS given_score"),
-    )
-    numbered = number_rows(narrow, "id")
+    wide, target = Store(spark, source).read(WIDE_REVIEWS), Store(spark, output)
+    narrow = project(wide, "url", "reviewer", "rev", "datep", given_score="idvscore")
+    typed = narrow.withColumns({"datep": month_name("datep"), "idvscore": to_decimal(F.col("given_score"), 5)})
+    numbered = number_rows(typed, "id")
     repaired = REPAIRED_REVIEWS.conform(numbered.fillna({"idvscore": 0}))
+
     filled = numbered.where("idvscore IS NULL").select("id", "given_score")
-    counts = filled.selectExpr("count_if(given_score IS NULL) AS null_scores", "count(given_score) AS unfit_scores")
+    counts = aggregate(filled, [], null_scores="count_if(given_score IS NULL)", unfit_scores="count(given_score)")
     tables = {REPAIRED_REVIEWS.name: repaired, "filled_scores": filled, "filled_score_counts": counts}
-    target = Store(spark, output)
     with target.new_version() as draft:
         in_parallel(spark, [lambda: draft.write_all(tables), lambda: enforce(REPAIRED_REVIEWS, repaired)])
     return target.read(REPAIRED_REVIEWS.name)
-
-
-def compact_tables(spark: SparkSession, folder: str, keep: int = 0) -> DataFrame:
-    """Merge the folders that appends have left in each table, but for its ``keep`` largest."""
-    store = Store(spark, folder)
-    before = {name: len(store.folders(name)) for name in store.table_names}
-    scattered = [name for name in before if len(store.appended_parts(name)) > keep + 1]
-    with store.new_version() as draft:
-        in_parallel(spark, [partial(draft.compact, name, keep) for name in scattered])
-    counts = [(name, count, len(store.folders(name))) for name, count in before.items()]
-    return small_table(spark, counts, "table_name string, folders_before int, folders_after int")

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.dates import tolerant_dmy
-from boxreel.functions.sql import derive
-from boxreel.operators.constraints import Table, all_present, enforce
-from boxreel.operators.joins import join_skewed, union_all
+from boxreel.functions.frames import derive, union_all
+from boxreel.functions.sql import all_present
+from boxreel.operators.constraints import Table, enforce
+from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.children import (
     CHILD_LOADS,
@@ -22,11 +23,14 @@ from boxreel.plans.warehouse.children import (
 from boxreel.plans.warehouse.films import judge_candidates, read_listings, rejected_listings
 from boxreel.plans.warehouse.load import control_totals
 from boxreel.runtime import in_parallel, materialize
-from boxreel.schemas import FEEDS, LISTING_FEED, MOVIE, WAREHOUSE_TABLES
-from boxreel.sources.store import Store
+from boxreel.schemas import LISTING_FEED, MOVIE, STAGING_NAMES, WAREHOUSE_NAMES
+from boxreel.sources.store import Draft, Store
 
 FILMS = Table(
-    "movie", {"url": "string", "title": "string", "reldate": "date"}, primary_key=("url",), unique=(("title", "reldate"),)
+    "movie",
+    {"url": "string", "title": "string", "reldate": "date"},
+    primary_key=("url",),
+    unique=(("title", "reldate"),),
 )
 
 
@@ -42,7 +46,7 @@ def _without_ids(load: ChildLoad, leave_out: str | None = None) -> ChildLoad:
 NATURAL_KEY_LOADS = (
     _without_ids(PERFORMANCE_LOAD),
     _without_ids(DISTRIBUTION_LOAD, leave_out="avg_run_per_theatre"),
-    _without_ids(replace(USER_REVIEW_LOAD, dates={"datep": Reading("datep", tolerant_dmy)})),
+    _without_ids(replace(USER_REVIEW_LOAD, date=Reading("datep", tolerant_dmy))),
     _without_ids(EXPERT_REVIEW_LOAD),
 )
 
@@ -52,26 +56,32 @@ def load_natural_key_warehouse(spark: SparkSession, staging: str, output: str |
 
     A film needs only a url here; its title and date may be missing.
     """
-    names = [feed.table for feed in FEEDS]
-    staged = dict(zip(names, Store(spark, staging).read_all(*names)))
+    staged, warehouse = Store(spark, staging).read_by_name(STAGING_NAMES), Store(spark, output)
     listings = derive(read_listings(staged[LISTING_FEED.table]), reason="IF(url IS NULL, 'missing_key', NULL)")
     judged = judge_candidates(listings.where("reason IS NULL"))
     films = FILMS.conform(judged.where("conflict IS NULL"))
-
-    warehouse = Store(spark, output)
     with warehouse.new_version() as draft:
-        for load in NATURAL_KEY_LOADS:
-            draft.create_empty(load.table.name, load.table.ddl)
+        for child in NATURAL_KEY_LOADS:
+            draft.create_empty(child.table.name, child.table.ddl)
         in_parallel(
             spark,
             [
                 lambda: draft.write_all({FILMS.name: films, "movie_quarantine": rejected_listings(listings, judged)}),
                 lambda: enforce(FILMS, films),
-                *(partial(load.load, draft, staged[load.feed.table], films) for load in NATURAL_KEY_LOADS),
+                *(partial(child.load, draft, staged[child.feed.table], films) for child in NATURAL_KEY_LOADS),
             ],
         )
-    film_keys = {FILMS.name: FILMS.primary_key} | {load.table.name: load.film for load in NATURAL_KEY_LOADS}
-    return union_all([control_totals(warehouse.read(name), name, key) for name, key in film_keys.items()])
+    film_keys = {FILMS.name: FILMS.primary_key} | {child.table.name: child.film for child in NATURAL_KEY_LOADS}
+    return union_all(control_totals(warehouse.read(name), name, key) for name, key in film_keys.items())
+
+
+def _migrate_child(draft: Draft, child: ChildLoad, rows: DataFrame, films: DataFrame) -> None:
+    tied = join_skewed(rows, films.select(*child.film, "movie_id"), child.film, "left")
+    tied = number_rows(tied, child.id_column) if child.id_column else materialize(tied)
+    moved = tied.where("movie_id IS NOT NULL").select([name for name in child.table.columns if name in tied.columns])
+    left_behind = tied.where("movie_id IS NULL").select(rows.columns)
+    enforce(child.table, moved)
+    draft.write_all({child.table.name: moved, f"{child.table.name}_quarantine": left_behind})
 
 
 def migrate_natural_key_warehouse(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
@@ -79,21 +89,17 @@ def migrate_natural_key_warehouse(spark: SparkSession, warehouse: str, output: s
 
     Films without a title or date cannot move, and go to quarantine with their reviews.
     """
-    source, target = Store(spark, warehouse), Store(spark, output)
-    listed, is_complete = source.read(FILMS.name), all_present(MOVIE.not_null)
-    films = MOVIE.conform(number_rows(listed.where(is_complete), "movie_id", order=["url"]))
-
-    def migrate(load: ChildLoad) -> None:
-        rows = source.read(load.table.name)
-        tied = join_skewed(rows, films.select(*load.film, "movie_id"), load.film, "left")
-        tied = number_rows(tied, load.id_column) if load.id_column else materialize(tied)
-        moved = tied.where("movie_id IS NOT NULL").select([c for c in load.table.columns if c in tied.columns])
-        enforce(load.table, moved)
-        left_behind = tied.where("movie_id IS NULL").select(rows.columns)
-        draft.write_all({load.table.name: moved, f"{load.table.name}_quarantine": left_behind})
-
+    stored, target = Store(spark, warehouse).read_by_name(WAREHOUSE_NAMES), Store(spark, output)
+    is_complete = all_present(MOVIE.not_null)
+    films = MOVIE.conform(number_rows(stored[FILMS.name].where(is_complete), "movie_id", order=["url"]))
+    incomplete = stored[FILMS.name].where(f"NOT ({is_complete})")
     with target.new_version() as draft:
-        film_tables = {MOVIE.name: films, "movie_quarantine": listed.where(f"NOT ({is_complete})")}
-        film_steps = [partial(draft.write_all, film_tables), partial(enforce, MOVIE, films)]
-        in_parallel(spark, [*film_steps, *(partial(migrate, load) for load in CHILD_LOADS)])
-    return union_all([control_totals(target.read(table.name), table.name) for table in WAREHOUSE_TABLES])
+        in_parallel(
+            spark,
+            [
+                lambda: draft.write_all({MOVIE.name: films, "movie_quarantine": incomplete}),
+                lambda: enforce(MOVIE, films),
+                *(partial(_migrate_child, draft, child, stored[child.table.name], films) for child in CHILD_LOADS),
+            ],
+        )
+    return union_all(control_totals(target.read(name), name) for name in WAREHOUSE_NAMES)

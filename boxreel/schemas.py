@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass
 
+from boxreel.functions.csv import Dialect
 from boxreel.operators.constraints import Table
-from boxreel.sources.delimited import Dialect
 
 MONEY = "decimal(14,2)"
 
@@ -20,6 +20,10 @@ class Feed:
     def table(self) -> str:
         return f"{self.name}_raw"
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{column} string" for column in self.columns)
+
 
 WITH_HEADER = Dialect(header=True, escape='"')
 HEADERLESS = Dialect(header=False, escape="'")
@@ -72,6 +76,7 @@ CRITIC_FEED = Feed(
     ("url", "reviewer", "datep", "idvscore", "reviewer_normalized", "date_normalized"),
 )
 FEEDS = (LISTING_FEED, SALES_FEED, USER_FEED, CRITIC_FEED)
+STAGING_NAMES = tuple(feed.table for feed in FEEDS)
 
 MOVIE = Table(
     "movie",
@@ -127,6 +132,7 @@ EXPERT_REVIEWS = Table(
 )
 CHILD_TABLES = (PERFORMANCE, DISTRIBUTION, USER_REVIEWS, EXPERT_REVIEWS)
 WAREHOUSE_TABLES = (MOVIE, *CHILD_TABLES)
+WAREHOUSE_NAMES = tuple(table.name for table in WAREHOUSE_TABLES)
 
 # The wide critic export has these columns, and after them one float column per word feature.
 WIDE_REVIEWS = "expert_reviews_full"

@@ -1,88 +1,45 @@
-"""CSV in the dialects of database exports, read without loss and in parallel.
+"""Read and write CSV files without loss and in parallel.
 
-Spark's CSV reader cannot split a file whose quoted fields hold line breaks, rewrites those
-breaks, and pads or cuts records of the wrong width. Here files are read as text, large ones in
-pieces that end between records, and split by regular expressions on the executors.
+Spark's CSV reader cannot split a file whose quoted fields hold line breaks, and it pads or cuts
+records of the wrong width. Here small files are read whole, with no shuffle. Large ones are
+read in chunks of lines, and only the ends of records that straddle two chunks are shuffled.
 """
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import escape_glob
-from boxreel.functions.sql import ColumnOrName, derive
+from boxreel.functions.csv import NULL_TOKEN, Dialect, find_records, split_fields
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.text import matches
 from boxreel.operators.joins import join_skewed
 from boxreel.runtime import materialize, small_table
 
-# What exported files hold in place of a missing value.
-NULL_TOKEN = "NULL"
-
 WHOLE_FILE_BYTES = 8 << 20
-# A prime, so that records of a fixed number of lines cannot straddle every cut.
-LINES_PER_CHUNK = 4_999
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """Comma-separated UTF-8 with double quotes. Inside them, ``escape`` protects a quote or itself."""
-
-    header: bool
-    escape: str = '"'
-
-    @property
-    def inside_quotes(self) -> str:
-        """Pattern for quoted text up to and including its closing quote."""
-        if self.escape == '"':
-            return r'(?:[^"]++|"")*+"'
-        escape = re.escape(self.escape)
-        return rf'(?:[^"{escape}]++|{escape}["{escape}]?+)*+"'
+LINES_PER_CHUNK = 5_000
+# Spark cannot hold much more in one row. It takes a stray quote to make a record this long.
+LONGEST_RECORD_BYTES = 512 << 20
 
-    @property
-    def balanced(self) -> str:
-        """Pattern for text that closes every quote it opens."""
-        return rf'(?:[^"]++|"{self.inside_quotes})*+'
 
+def _with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
+    """Turn (file_name, record, is_first, is_whole) into (file_name, record, fields), without headers."""
+    data = records.where("NOT is_first") if dialect.header else records
+    return data.select("file_name", "record", F.when(data.is_whole, split_fields(data.record, dialect)).alias("fields"))
 
-def _unquoted(field: Column, dialect: Dialect) -> Column:
-    escape = re.escape(dialect.escape)
-    runs = F.regexp_extract_all(field, F.lit(rf'[^"]++|"{dialect.inside_quotes}'), 0)
-
-    def plain(run: Column) -> Column:
-        inner = F.regexp_replace(run, rf'\A"|{escape}(["{escape}])(?!\z)|"\z', "$1")
-        return F.when(run.startswith('"'), inner).otherwise(run)
-
-    return F.array_join(F.transform(runs, plain), "")
-
-
-def split_fields(record: Column, dialect: Dialect) -> Column:
-    """A record's fields, or null if it leaves a quote open. Only unquoted empty fields are null."""
-    field = rf'((?:[^",]++|"{dialect.inside_quotes})*+),'
-    raw = F.when(~record.contains('"'), F.split(record, ",")).when(
-        matches(record, dialect.balanced), F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
-    )
-    return F.transform(raw, lambda text: F.when(text.contains('"'), _unquoted(text, dialect)).when(text != "", text))
 
+def split_records(texts: DataFrame, dialect: Dialect) -> DataFrame:
+    """Turn whole files, as (file_name, text), into (file_name, record, fields).
 
-def split_records(pieces: DataFrame, dialect: Dialect) -> DataFrame:
-    """Turn (file_name, text, starts_file) into (file_name, record, fields).
-
-    Empty lines and the header are skipped. An unclosed quote takes the rest of the text.
+    Empty lines and the header are skipped. ``fields`` is null for a record with an unclosed quote.
     """
-    record = rf'(?s)(?:[^"\r\n]++|\r(?!\n)|"{dialect.inside_quotes}|".*+)++'
-    records = pieces.select(
-        "file_name", "starts_file", F.posexplode(F.regexp_extract_all("text", F.lit(record), 0)).alias("i", "record")
-    )
-    if dialect.header:
-        records = records.where("i > 0 OR NOT starts_file")
-    return records.select("file_name", "record", split_fields(F.col("record"), dialect).alias("fields"))
+    records = texts.select("file_name", F.posexplode(find_records("text", dialect)).alias("i", "record"))
+    return _with_fields(derive(records, is_first="i = 0", is_whole="true"), dialect)
 
 
 def _join_lines(lines_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,81 +54,98 @@ def _join_lines(lines_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iter
         seen += len(lines)
 
 
-def _chunks(spark: SparkSession, paths: list[str], dialect: Dialect, lines_per_chunk: int) -> DataFrame:
+def _chunks(spark: SparkSession, names_by_path: dict[str, str], dialect: Dialect) -> DataFrame:
     """Runs of whole lines, ordered within their file by ``place``.
 
-    ``opens`` and ``stays_open`` say whether a chunk ends inside quotes if it starts outside or inside them.
+    A chunk ``opens`` if it ends inside quotes when it starts outside them. When it starts inside
+    them it may end inside too, ``stays_open``, or even never end the record it is in, ``runs_on``.
     """
-    lines = spark.read.text([escape_glob(path) for path in paths], lineSep="\n")
-    lines = lines.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value")
-    joined = lines.mapInArrow(partial(_join_lines, lines_per_chunk), "uri string, block long, line long, text string")
-    chunks = joined.selectExpr(
-        "url_decode(replace(uri, '+', '%2B')) AS path", "struct(block, line) AS place", r"concat(text, '\n') AS text"
+    lines = spark.read.text([escape_glob(path) for path in names_by_path], lineSep="\n")
+    lines = project(lines, "value", uri="_metadata.file_path", block="_metadata.file_block_start")
+    chunks = project(
+        lines.mapInArrow(partial(_join_lines, LINES_PER_CHUNK), "uri string, block long, line long, text string"),
+        path="url_decode(replace(uri, '+', '%2B'))",
+        place="struct(block, line)",
+        text=r"concat(text, '\n')",
     )
-    return chunks.withColumns(
+    names = small_table(spark, names_by_path.items(), "path string, file_name string")
+    from_inside = F.concat(F.lit('"'), "text")
+    return join_skewed(chunks, names, ["path"]).withColumns(
         {
             "opens": ~matches("text", dialect.balanced),
-            "stays_open": ~matches("text", dialect.inside_quotes + dialect.balanced),
+            "stays_open": ~matches(from_inside, dialect.balanced),
+            "runs_on": matches(from_inside, dialect.record),
             "has_record": ~matches("text", r"(?:\r?\n)*+"),
+            "bytes": F.octet_length("text"),
         }
     )
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """Rejoin the chunks that were cut inside quotes, giving (path, text, starts_file).
+def _seams(chunks: DataFrame) -> DataFrame:
+    """The chunks that start a file or touch a record that straddles a cut, with that record's number.
 
     A chunk either keeps the quoting state it starts in, flips it, or ends in one state
-    regardless. So the state at each cut follows from a window over one small row per chunk, and
-    only each file's first chunk and those beside a bad cut have their text shuffled.
+    regardless. So the state at each cut follows from windows over one small row per chunk.
     """
-    in_file = "PARTITION BY path ORDER BY place"
-    layout = derive(chunks.drop("text"), resets=f"count_if(opens = stays_open) OVER ({in_file})")
-    layout = derive(layout, ends_open="count_if(opens) OVER (PARTITION BY path, resets ORDER BY place) % 2 = 1")
-    layout = derive(
-        layout,
-        starts_open=f"lag(ends_open, 1, false) OVER ({in_file})",
-        starts_file=f"has_record AND count_if(has_record) OVER ({in_file}) = 1",
-        piece=f"count_if(NOT ends_open) OVER ({in_file}) - int(NOT ends_open)",
+    so_far = "OVER (PARTITION BY path ORDER BY place)"
+    steps = [
+        {"resets": f"count_if(opens = stays_open) {so_far}"},
+        {"ends_open": "count_if(opens) OVER (PARTITION BY path, resets ORDER BY place) % 2 = 1"},
+        {"starts_open": f"lag(ends_open, 1, false) {so_far}"},
+        {"tail_no": f"count_if(NOT (starts_open AND runs_on)) {so_far}"},
+        {"tail_bytes": "sum(IF(starts_open AND runs_on, bytes, 0)) OVER (PARTITION BY path, tail_no)"},
+        {"tail": f"struct(tail_no AS number, tail_bytes <= {LONGEST_RECORD_BYTES} AS fits)"},
+        {"head": f"lag(tail) {so_far}", "starts_file": f"has_record AND count_if(has_record) {so_far} = 1"},
+    ]
+    for formulas in steps:
+        chunks = derive(chunks, **formulas)
+    flags = ["starts_open", "ends_open", "starts_file"]
+    return chunks.where(" OR ".join(flags)).select("path", "place", "head", "tail", *flags)
+
+
+def _chunk_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+    """The records of each chunk. Those it shares with a neighbour are only a ``part_of`` one."""
+    text = F.expr("""IF(starts_open, concat('"', text), text)""")
+    found = chunks.withColumn("found", find_records(text, dialect))
+    return derive(
+        derive(found, last="size(found) - 1").selectExpr("*", "posexplode(found) AS (i, match)"),
+        record="IF(starts_open AND i = 0, substring(match, 2), match)",
+        part_of="CASE WHEN starts_open AND i = 0 THEN head WHEN ends_open AND i = last THEN tail END",
+        is_first="nvl(starts_file, false) AND i = 0",
     )
-    special = layout.where("starts_open OR ends_open OR starts_file").select("path", "place", "piece", "starts_file")
-    marked = chunks.join(materialize(special), ["path", "place"], "left")
-    rejoined = (
-        marked.where("piece IS NOT NULL")
-        .groupBy("path", "piece")
-        .agg(
-            F.expr("array_join(sort_array(collect_list(struct(place, text))).text, '') AS text"),
-            F.expr("bool_or(starts_file) AS starts_file"),
-        )
+
+
+def _large_file_records(spark: SparkSession, names_by_path: dict[str, str], dialect: Dialect) -> DataFrame:
+    chunks = materialize(_chunks(spark, names_by_path, dialect))
+    chunks = chunks.join(materialize(_seams(chunks)), ["path", "place"], "left")
+    whole = _chunk_records(chunks, dialect).where("part_of IS NULL")
+    parts = _chunk_records(chunks.where("starts_open OR ends_open"), dialect).where("part_of IS NOT NULL")
+    rejoined = aggregate(
+        derive(parts, is_whole="part_of.fits", kept_apart="IF(is_whole, NULL, place)"),
+        ["path", "file_name", "part_of", "is_whole", "kept_apart"],
+        record="array_join(sort_array(collect_list(struct(place, record))).record, '')",
+        is_first="bool_or(is_first)",
     )
-    return rejoined.drop("piece").union(marked.where("piece IS NULL").selectExpr("path", "text", "false"))
+    columns = ["file_name", "record", "is_first", "is_whole"]
+    return _with_fields(derive(whole, is_whole="true").select(columns).union(rejoined.select(columns)), dialect)
 
 
 def without_large_content(files: DataFrame) -> DataFrame:
-    """The same files, with no content fetched for those that ``read_records`` takes in pieces."""
-    large = files.where(f"length > {WHOLE_FILE_BYTES}").withColumn("content", F.lit(None))
+    """The same files, with no content fetched for those that ``read_records`` takes in chunks."""
+    large = derive(files.where(f"length > {WHOLE_FILE_BYTES}"), content="NULL")
     return files.where(f"length <= {WHOLE_FILE_BYTES}").unionByName(large)
 
 
-def read_records(
-    files: DataFrame,
-    dialect: Dialect,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_chunk: int = LINES_PER_CHUNK,
-) -> DataFrame:
-    """The records of files given as (file_name, path, length, content); see ``split_records``.
+def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Like ``split_records``, for files of any size given as (file_name, path, length, content).
 
-    Small files are read whole, with no shuffle. Larger ones are spread over many tasks.
+    A record too long for one row comes in several, each without ``fields``.
     """
-    pieces = files.where(f"length <= {whole_file_bytes}").selectExpr(
-        "file_name", "CAST(content AS string) AS text", "true AS starts_file"
-    )
-    # No longer than the file listing that Spark already holds for the scan.
-    large = files.where(f"length > {whole_file_bytes}").select("path", "file_name").collect()
-    if large:
-        chunks = materialize(_chunks(files.sparkSession, [file.path for file in large], dialect, lines_per_chunk))
-        names = small_table(files.sparkSession, large, "path string, file_name string")
-        pieces = pieces.unionByName(join_skewed(_pieces(chunks), names, ["path"]).drop("path"))
-    return split_records(pieces, dialect)
+    small = project(files.where(f"length <= {WHOLE_FILE_BYTES}"), "file_name", text="string(content)")
+    records = split_records(small, dialect)
+    # These names are a part of the file listing that Spark already holds for the scan.
+    large = dict(files.where(f"length > {WHOLE_FILE_BYTES}").select("path", "file_name").collect())
+    return records.union(_large_file_records(files.sparkSession, large, dialect)) if large else records
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -186,13 +160,3 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
-
-
-def csv_line(fields: ColumnOrName) -> Column:
-    """An array of texts as one record in the form of ``write_csv``, for rows of varying width."""
-
-    def written(text: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.coalesce(F.when(matches(text, r'[^",\r\n]++'), text), in_quotes, F.lit(NULL_TOKEN))
-
-    return F.concat(F.array_join(F.transform(fields, written), ","), F.lit("\n"))

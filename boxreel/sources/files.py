@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import Location, escape_glob
+from boxreel.functions.frames import project
 from boxreel.functions.sql import ColumnOrName
 from boxreel.runtime import scratch_folder, small_table
 from boxreel.sources.store import Store
@@ -41,7 +42,6 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = _file_system(folder)
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    written = 0
     for name, parts in groupby(pieces, key=itemgetter("name")):
         target = f"{root}/{name}"
         unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
@@ -50,19 +50,18 @@ def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator
             for part in parts:
                 stream.write(part["content"])
         system.move(unfinished, target)
-        written += 1
-    yield pa.record_batch({"files": pa.array([written], pa.int64())})
+    return iter(())
 
 
-def write_files(pieces: DataFrame, folder: str) -> int:
-    """Write named files from the executors, and return how many there are.
+def write_files(pieces: DataFrame, folder: str) -> None:
+    """Write files with chosen names from the executors, which Spark's own writers cannot.
 
     Consecutive rows with one ``name`` are the ``content`` of one file. Each file appears whole,
     so a repeated task only writes the same bytes again.
     """
     write = partial(_write_partition, str(Location(pieces.sparkSession, folder)))
-    counts = pieces.selectExpr("name", "CAST(content AS binary) AS content").mapInArrow(write, "files bigint")
-    return counts.agg(F.sum("files")).first()[0] or 0
+    writing = project(pieces, "name", content="binary(content)").mapInArrow(write, "nothing int")
+    writing.write.format("noop").mode("append").save()
 
 
 def _of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
@@ -71,12 +70,12 @@ def _of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder where the files of one or more feeds arrive."""
+    """A folder where the files of one or more feeds arrive. ``folder`` is a full address."""
 
     spark: SparkSession
     folder: str
     extension: str
-    unpacked_files: int | None = None
+    has_encoded_names: bool = False
 
     @classmethod
     def at(
@@ -93,13 +92,19 @@ class Landing:
         The table named ``packed`` has the columns ``file_name``, ``feed`` and the content.
         """
         store = Store(spark, source)
+        if not Location(spark, store.path).exists():
+            raise FileNotFoundError(f"There is no folder {store.path}.")
         if not store.has(packed):
             return cls(spark, str(Location(spark, store.path)), extension)
         files = _of_feeds(store.read(packed), feeds)
         (content,) = set(files.columns) - {"file_name", "feed"}
         name = F.concat_ws("/", safe_file_name("feed"), safe_file_name("file_name"))
         folder = str(Location(spark, restore_to or scratch_folder(spark, packed)))
-        return cls(spark, folder, "", write_files(files.withColumns({"name": name, "content": files[content]}), folder))
+        write_files(files.withColumns({"name": name, "content": files[content]}), folder)
+        return cls(spark, folder, extension="", has_encoded_names=True)
+
+    def file_count(self) -> int:
+        return Location(self.spark, self.folder).file_count()
 
     def read(self, *feeds: str) -> DataFrame:
         """One row per file of the given feeds, or of all: feed, file_name, path, length, content."""
@@ -123,7 +128,7 @@ class Landing:
         name = F.regexp_replace(relative, r"\A[^/]*/", "")
         described = files.select(
             F.regexp_extract(relative, r"\A([^/]*(?=/)|[A-Za-z]*)", 1).alias("feed"),
-            (name if self.unpacked_files is None else F.url_decode(name)).alias("file_name"),
+            (F.url_decode(name) if self.has_encoded_names else name).alias("file_name"),
             "path",
             "length",
             "content",

@@ -10,7 +10,7 @@ import copy
 import hashlib
 import json
 import posixpath
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -44,34 +44,26 @@ class Snapshot:
 
     @property
     def table_names(self) -> list[str]:
+        """The tables that jobs have published here."""
         return sorted(self._manifest["tables"])
 
+    @property
+    def file_folders(self) -> dict[str, str]:
+        """Where the outputs that are not tables lie, such as exported CSV files."""
+        return {name: self._place(part) for name, part in self._manifest["files"].items()}
+
     def has(self, name: str) -> bool:
         return name in self._manifest["tables"] or bool(self._parts(name))
 
-    def has_files(self, name: str) -> bool:
-        return name in self._manifest["files"]
-
     def folders(self, name: str) -> list[str]:
         """Where a table's Parquet files lie."""
         return [self._place(part) for part in self._parts(name)]
 
-    def appended_parts(self, name: str) -> list[str]:
-        """The parts that compaction may merge: all of a table's, unless they are its partitions."""
-        return [] if self._manifest["tables"].get(name, {}).get("partitioned") else self._parts(name)
-
-    def file_folder(self, name: str) -> str:
-        """Where an output that is not a table lies, such as exported CSV files."""
-        return f"{self.path}/{self._manifest['files'][name]}"
-
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
-        """Read a table. If it is absent and ``if_absent`` gives a schema, it reads as empty."""
-        folders = [escape_glob(folder) for folder in self.folders(name)]
-        if recorded := self._manifest["tables"].get(name, {}).get("schema"):
-            schema = StructType.fromJson(recorded)
-            return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
-        if folders:
-            return self.spark.read.parquet(*folders)
+        """Read a table. If it is absent and ``if_absent`` gives its columns, it reads as empty."""
+        if self.has(name):
+            recorded = self._entry(name).get("schema")
+            return self._read_parts(self._parts(name), recorded and StructType.fromJson(recorded))
         if if_absent is None:
             raise FileNotFoundError(f"There is no table '{name}' in {self.path}.")
         return small_table(self.spark, [], if_absent)
@@ -80,21 +72,33 @@ class Snapshot:
         """Read several tables, listing their files at the same time."""
         return in_parallel(self.spark, [partial(self.read, name) for name in names])
 
-    def fingerprint(self, names: Sequence[str]) -> str:
+    def read_by_name(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        names = list(names)
+        return dict(zip(names, self.read_all(*names)))
+
+    def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when any of the named tables is rewritten or grows."""
         signatures = [Location(self.spark, folder).signature() for name in names for folder in self.folders(name)]
         return hashlib.sha256("\n".join(signatures).encode()).hexdigest()
 
-    def _place(self, part: str) -> str:
-        """A part is relative to the store, or the full address of files it shares with another."""
-        return part if ":" in part else f"{self.path}/{part}"
+    def _entry(self, name: str) -> dict[str, Any]:
+        return self._manifest["tables"].get(name, {})
 
     def _parts(self, name: str) -> list[str]:
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]["parts"]
+        if entry := self._entry(name):
+            return entry["parts"]
         plain = f"{name}.parquet"
         return [plain] if Location(self.spark, self._place(plain)).exists() else []
 
+    def _place(self, part: str) -> str:
+        """A part is relative to the store, or the full address of files it shares with another."""
+        return part if ":" in part else f"{self.path}/{part}"
+
+    def _read_parts(self, parts: Sequence[str], schema: StructType | None) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.load([escape_glob(self._place(part)) for part in parts], "parquet", schema)
+
 
 class Draft(Snapshot):
     """The next version of a store, visible only to the job that writes it."""
@@ -103,61 +107,55 @@ class Draft(Snapshot):
         super().__init__(spark, path, manifest)
         self._folder = folder
 
-    def create_empty(self, name: str, schema: str) -> None:
+    def create_empty(self, name: str, columns: str) -> None:
         """Start a table afresh, with the given column definitions and no rows."""
-        self._register(name, [], StructType.fromDDL(schema))
+        self._register(name, [], StructType.fromDDL(columns))
 
-    def write(self, name: str, rows: DataFrame, append: bool = False) -> DataFrame:
+    def write(self, name: str, rows: Output, append: bool = False) -> DataFrame:
         """Replace a table or add to it, and return the rows as written."""
-        part = f"{self._folder}/{name}"
+        rows, part = rows if isinstance(rows, DataFrame) else rows(), f"{self._folder}/{name}"
         rows.write.parquet(self._place(part))
         self._register(name, [part], rows.schema, append)
-        return self.spark.read.schema(rows.schema).parquet(escape_glob(self._place(part)))
+        return self._read_parts([part], rows.schema)
 
     def write_all(self, tables: Mapping[str, Output], append: bool = False) -> None:
         """Write independent tables at the same time."""
-
-        def write(name: str, rows: Output) -> None:
-            self.write(name, rows if isinstance(rows, DataFrame) else rows(), append)
-
-        in_parallel(self.spark, [partial(write, name, rows) for name, rows in tables.items()])
+        in_parallel(self.spark, [partial(self.write, name, rows, append) for name, rows in tables.items()])
 
     def write_routed(
         self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]], append: bool = False
     ) -> None:
-        """Fill several tables in one pass.
-
-        Column ``route`` names each row's table, and ``tables`` gives each table's columns.
-        """
-        root = f"{self._folder}/{next(iter(tables))}"
-        rows.write.partitionBy(route).parquet(self._place(root))
+        """Fill several tables in one pass: column ``route`` names each row's, and ``tables`` gives their columns."""
+        parts = self._write_partitions(next(iter(tables)), rows, route)
         for name, columns in tables.items():
-            part = f"{root}/{route}={name}"
-            parts = [part] if Location(self.spark, self._place(part)).exists() else []
-            self._register(name, parts, StructType([rows.schema[column] for column in columns]), append)
+            own = [part for part in parts if posixpath.basename(part) == f"{route}={name}"]
+            self._register(name, own, StructType([rows.schema[column] for column in columns]), append)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition: str) -> None:
         """Rewrite a table only where ``rows`` has values of the column ``partition``, which is not kept."""
-        root = f"{self._folder}/{name}"
-        rows.write.partitionBy(partition).parquet(self._place(root))
-        written = Location(self.spark, self._place(root)).names(f"{partition}=*")
-        kept = [part for part in self._parts(name) if posixpath.basename(part) not in written]
-        self._register(name, [*kept, *(f"{root}/{value}" for value in written)], rows.drop(partition).schema)
-        self._manifest["tables"][name]["partitioned"] = True
+        parts = [*self._parts(name), *self._write_partitions(name, rows, partition)]
+        newest = {posixpath.basename(part): part for part in parts}
+        self._register(name, list(newest.values()), rows.drop(partition).schema)
+        self._entry(name)["partitioned"] = True
 
     def compact(self, name: str, keep: int = 0) -> None:
         """Rewrite the many small parts that appends leave as one, but for the ``keep`` largest."""
-        parts = sorted(self.appended_parts(name), key=lambda part: -Location(self.spark, self._place(part)).size())
-        if parts[keep:]:
-            schema, merged = self.read(name).schema, f"{self._folder}/{name}_compacted"
-            rows = self.spark.read.schema(schema).parquet(*(escape_glob(self._place(part)) for part in parts[keep:]))
-            rows.hint("rebalance").write.parquet(self._place(merged))
-            self._register(name, [*parts[:keep], merged], schema)
+        if len(self._parts(name)) <= keep + 1 or self._entry(name).get("partitioned"):
+            return
+        parts = sorted(self._parts(name), key=lambda part: -Location(self.spark, self._place(part)).size())
+        schema, merged = StructType.fromJson(self._entry(name)["schema"]), f"{self._folder}/{name}_compacted"
+        self._read_parts(parts[keep:], schema).hint("rebalance").write.parquet(self._place(merged))
+        self._register(name, [*parts[:keep], merged], schema)
 
     def new_file_folder(self, name: str) -> str:
         """A path for files that take the place of the earlier output of this name."""
         self._manifest["files"][name] = f"{self._folder}/{name}"
-        return self.file_folder(name)
+        return self._place(self._manifest["files"][name])
+
+    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
+        root = f"{self._folder}/{name}"
+        rows.write.partitionBy(column).parquet(self._place(root))
+        return [f"{root}/{value}" for value in Location(self.spark, self._place(root)).names(f"{column}=*")]
 
     def _register(self, name: str, parts: list[str], schema: StructType, append: bool = False) -> None:
         earlier = self._parts(name) if append else []
@@ -193,10 +191,16 @@ class Store(Snapshot):
             draft.write_all(tables)
         return self
 
-    def branch(self, *names: str) -> "Store":
+    def branch(self, names: Iterable[str]) -> "Store":
         """A scratch store for trial runs, which starts with the named tables. It shares their files."""
         trial = Store(self.spark)
         for name in filter(self.has, names):
             shared = [str(Location(self.spark, folder)) for folder in self.folders(name)]
-            trial._manifest["tables"][name] = {**self._manifest["tables"].get(name, {}), "parts": shared}
+            trial._manifest["tables"][name] = {**self._entry(name), "parts": shared}
         return trial
+
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier versions that the newest one no longer uses. No job removes them."""
+        parts = [*self._manifest["files"].values(), *(part for name in self.table_names for part in self._parts(name))]
+        unused = set(Location(self.spark, self.path).names("v[0-9]*-*")) - {part.split("/")[0] for part in parts}
+        return sorted(self._place(name) for name in unused if not name.startswith(f"v{self.version + 1}-"))

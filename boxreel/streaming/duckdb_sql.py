@@ -32,6 +32,9 @@ REVIEWED_URLS = f"""
 WEEKLY_REVIEWS = f"""
     SELECT url, date_trunc('week', day)::DATE AS week_start, count(*) AS reviews, count(score) AS scored,
         avg(score) AS mean_score
-    FROM (SELECT url, reviewer, {day_first("datep")} AS day, min({integer("idvscore")}) AS score FROM userreviews_raw GROUP BY ALL)
+    FROM (
+        SELECT url, reviewer, {day_first("datep")} AS day, min({integer("idvscore")}) AS score
+        FROM userreviews_raw GROUP BY ALL
+    )
     WHERE url IS NOT NULL AND reviewer IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 """

@@ -1,7 +1,7 @@
 """What every streaming job needs: table folders as streams, and an exactly-once sink."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.filesystem import Location, escape_glob
 from boxreel.runtime import in_parallel, scratch_scope
+from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
 from boxreel.sources.store import Draft, Store
 
 # Every batch appends a folder to some tables; beyond this many, the smaller half is merged.
 _MAX_PARTS = 32
+_RUNNING_BATCH_FILES = 1000
+_DECLARED_COLUMNS = {feed.table: feed.ddl for feed in FEEDS} | {table.name: table.ddl for table in WAREHOUSE_TABLES}
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,14 @@ class Pace:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def batch_size(self, waiting_files: int) -> int:
-        return self.files_per_batch or max(math.ceil(waiting_files / self.backlog_batches), 1)
+    def source_options(self, waiting_files: int) -> dict[str, str]:
+        least = _RUNNING_BATCH_FILES if self.interval else 1
+        files = self.files_per_batch or max(math.ceil(waiting_files / self.backlog_batches), least)
+        # By default Spark would skip a late file whose time stamp is a week old.
+        return {"maxFilesPerTrigger": str(files), "maxFileAge": "36500d"}
+
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 class StreamJob:
@@ -41,59 +50,60 @@ class StreamJob:
         self.pace = pace
         self.state_folder = f"{self.output.path}/streams/{name}"
 
-    def open(self, streamed: Sequence[str], start_from: Sequence[str] = ()) -> list[DataFrame]:
-        """Read tables as streams, after copying the tables in ``start_from`` that the output lacks.
+    def open(
+        self, streamed: Sequence[str], copied: Sequence[str] = (), created: Mapping[str, str] | None = None
+    ) -> list[DataFrame]:
+        """Read tables as streams, after giving the output the tables that it starts with.
 
-        A folder of Parquet files is followed as files are added. Any other table is replayed
-        from a copy in several files, made once so that a restart finds the same ones.
+        On the first run ``copied`` come from the source, and ``created`` start empty with the
+        given columns. A streamed table that is a folder of Parquet files is followed as files
+        are added. Any other is replayed from a copy in several files, which a restart finds again.
         """
-        live = {name: f"{self.source.path}/{name}.parquet" for name in streamed}
-        live = {name: folder for name, folder in live.items() if Location(self.spark, folder).is_folder()}
-        to_cut = [name for name in streamed if name not in live and not self.output.has_files(f"{name}_replay")]
-        to_copy = [name for name in start_from if self.source.has(name) and not self.output.has(name)]
-        if to_cut or to_copy:
+        folders = {name: f"{self.source.path}/{name}.parquet" for name in streamed}
+        replayed = [name for name in streamed if not Location(self.spark, folders[name]).is_folder()]
+        to_cut = [name for name in replayed if f"{name}_replay" not in self.output.file_folders]
+        to_copy = [name for name in copied if not self.output.has(name)]
+        to_create = {name: columns for name, columns in (created or {}).items() if not self.output.has(name)}
+        if to_cut or to_copy or to_create:
             with self.output.new_version() as draft:
-                copies = {name: partial(self.source.read, name) for name in to_copy}
-                cuts = [partial(self._cut, draft, name) for name in to_cut]
-                in_parallel(self.spark, [partial(draft.write_all, copies), *cuts])
-        folders = [live.get(name) or self.output.file_folder(f"{name}_replay") for name in streamed]
-        return in_parallel(self.spark, [partial(self._follow, escape_glob(folder)) for folder in folders])
+                steps = [partial(self._cut, draft, name) for name in to_cut]
+                steps += [partial(self._copy, draft, name) for name in to_copy]
+                steps += [partial(draft.create_empty, name, columns) for name, columns in to_create.items()]
+                in_parallel(self.spark, steps)
+        folders |= {name: self.output.file_folders[f"{name}_replay"] for name in replayed}
+        return in_parallel(self.spark, [partial(self._follow, name, folders[name]) for name in streamed])
 
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None]) -> Store:
-        """Publish one version of the output for each batch.
-
-        The batch's number is published with its tables, so a batch that Spark repeats after a
-        stop is recognised and not applied twice.
-        """
-
-        def apply_once(batch: DataFrame, batch_id: int) -> None:
-            progress = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-            if batch_id <= self.output.notes.get(progress, -1):
-                # Stateful operators save their state only when the batch is consumed.
-                batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope(self.spark), self.output.new_version() as draft:
-                apply(batch, draft)
-                draft.notes[progress] = batch_id
-                for name in draft.table_names:
-                    if len(draft.appended_parts(name)) > _MAX_PARTS:
-                        draft.compact(name, keep=_MAX_PARTS // 2)
-
-        trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+        """Publish one version of the output for each batch, and return the output when the stream ends."""
+        writer = stream.writeStream.foreachBatch(partial(self._apply_once, apply)).trigger(**self.pace.trigger())
         writer.start(checkpointLocation=f"{self.state_folder}/checkpoint").awaitTermination()
         return self.output
 
+    def _apply_once(self, apply: Callable[[DataFrame, Draft], None], batch: DataFrame, batch_id: int) -> None:
+        """A batch's number is published with its tables, so one that Spark repeats after a stop is recognised."""
+        progress = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if batch_id <= self.output.notes.get(progress, -1):
+            # Stateful operators save their state only when the batch is consumed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(self.spark), self.output.new_version() as draft:
+            apply(batch, draft)
+            draft.notes[progress] = batch_id
+            for name in draft.table_names:
+                if len(draft.folders(name)) > _MAX_PARTS:
+                    draft.compact(name, keep=_MAX_PARTS // 2)
+
+    def _copy(self, draft: Draft, name: str) -> None:
+        draft.write(name, self.source.read(name, if_absent=_DECLARED_COLUMNS[name]))
+
     def _cut(self, draft: Draft, name: str) -> None:
         rows = self.source.read(name)
         per_file = math.ceil(rows.count() / self.pace.backlog_batches)
         rows.write.option("maxRecordsPerFile", per_file).parquet(draft.new_file_folder(f"{name}_replay"))
 
-    def _follow(self, folder: str) -> DataFrame:
-        waiting = self.spark.read.parquet(folder)
-        reader = self.spark.readStream.schema(waiting.schema).options(**self.file_options(len(waiting.inputFiles())))
-        return reader.parquet(folder)
-
-    def file_options(self, waiting_files: int) -> dict[str, str]:
-        """Source options. By default Spark would skip a late file whose time stamp is a week old."""
-        return {"maxFilesPerTrigger": str(self.pace.batch_size(waiting_files)), "maxFileAge": "36500d"}
+    def _follow(self, name: str, folder: str) -> DataFrame:
+        """The files' own columns count, since an older table may lack some; an empty folder has the declared ones."""
+        path, declared = escape_glob(folder), _DECLARED_COLUMNS[name]
+        waiting = len(self.spark.read.schema(declared).parquet(path).inputFiles())
+        schema = self.spark.read.parquet(path).schema if waiting else declared
+        return self.spark.readStream.schema(schema).options(**self.pace.source_options(waiting)).parquet(path)

@@ -6,68 +6,78 @@ No row is too late, so what has been seen is kept in tables rather than in water
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from boxreel.functions.frames import aggregate, derive, project, union_all, union_labelled
 from boxreel.functions.sql import literal
-from boxreel.operators.changes import one_row_per_key, upsert
-from boxreel.operators.joins import join_skewed, narrowed_to, union_all
+from boxreel.operators.changes import next_id, one_row_per_key, upsert
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.plans.ingest.staging import export_folder, stage_files
 from boxreel.plans.warehouse.children import EXPERT_REVIEW_LOAD, USER_REVIEW_LOAD
-from boxreel.plans.warehouse.films import LISTING, read_listings, with_film_ids
-from boxreel.runtime import in_parallel, materialize
+from boxreel.plans.warehouse.films import LISTING, TITLE_AND_DATE, read_listings, with_film_ids
+from boxreel.runtime import in_parallel, materialize, materialize_and_measure
 from boxreel.schemas import CRITIC_FEED, FEEDS, LISTING_FEED, MOVIE, USER_FEED, USER_REVIEWS, Feed
 from boxreel.sources.delimited import without_large_content
-from boxreel.sources.store import Draft, Snapshot
+from boxreel.sources.store import Draft
 from boxreel.streaming.job import Pace, StreamJob
 
-_LISTING_SCHEMA = "url string, title string, reldate date"
+_LISTING_COLUMNS = "url string, title string, reldate date"
 _CRITIC_KEY = ["url", "reviewer_normalized", "review_date"]
-_CRITIC_SCHEMA = "url string, reviewer_normalized string, review_date date, idvscore int, reviewer string"
+_CRITIC_COLUMNS = "url string, reviewer_normalized string, review_date date, idvscore int, reviewer string"
+_FIRST_REVIEW_ID = "first streamed review id"
 
 
-def _file_totals(staging: Snapshot, feed: Feed) -> DataFrame:
-    rows = staging.read(feed.table, if_absent=", ".join(f"{column} string" for column in (*feed.columns, "file_name")))
-    return rows.groupBy("file_name").agg(
-        F.expr(f"{literal(feed.name)} AS feed"),
-        F.expr("count(*) AS records"),
-        F.expr(f"sum({' + '.join(f'int({column} IS NULL)' for column in feed.columns)}) AS null_fields"),
-        F.expr(f"sum({' + '.join(f'nvl(length({column}), 0L)' for column in feed.columns)}) AS characters"),
+def _stage_batch(batch: DataFrame, draft: Draft) -> None:
+    files, counts = materialize_and_measure(batch, **{feed.name: f"count_if(feed = '{feed.name}')" for feed in FEEDS})
+
+    def stage(feed: Feed) -> None:
+        stage_files(draft, feed, files.where(files.feed == feed.name), append=True)
+
+    in_parallel(draft.spark, [partial(stage, feed) for feed in FEEDS if counts[feed.name]])
+
+
+def _file_totals(staged: DataFrame, feed: Feed) -> DataFrame:
+    return aggregate(
+        staged,
+        ["file_name"],
+        feed=literal(feed.name),
+        records="count(*)",
+        null_fields=" + ".join(f"count_if({column} IS NULL)" for column in feed.columns),
+        characters=f"sum(length(concat_ws('', {', '.join(feed.columns)})))",
     )
 
 
 def stream_stage_csv(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append each CSV export to its staging table once, and give the staged totals per file."""
-    job = StreamJob(spark, "stage_csv", source, output, pace)
-    folder, names = export_folder(spark, source, FEEDS, f"{job.state_folder}/files"), [feed.name for feed in FEEDS]
-    files = folder.read_stream(*names, **job.file_options(len(folder.read(*names).inputFiles())))
-
-    def stage(batch: DataFrame, draft: Draft) -> None:
-        batch = materialize(batch)
-        in_parallel(spark, [partial(stage_files, draft, f, batch.where(batch.feed == f.name), append=True) for f in FEEDS])
-
-    staging = job.run(without_large_content(files), stage)
-    return union_all([_file_totals(staging, feed) for feed in FEEDS])
+    job, feeds = StreamJob(spark, "stage_csv", source, output, pace), [feed.name for feed in FEEDS]
+    job.open([], created={feed.table: f"{feed.ddl}, file_name string" for feed in FEEDS})
+    folder = export_folder(spark, source, FEEDS, restore_to=f"{job.state_folder}/files")
+    files = folder.read_stream(*feeds, **pace.source_options(folder.file_count()))
+    staging = job.run(without_large_content(files), _stage_batch)
+    return union_all(_file_totals(staging.read(feed.table), feed) for feed in FEEDS)
 
 
 def _clashing_films(films: DataFrame) -> DataFrame:
-    shared = films.groupBy("title", "reldate").agg(F.expr("count(*) AS films")).where("films > 1")
-    return join_skewed(films, shared, ["title", "reldate"])
+    shared = aggregate(films, TITLE_AND_DATE, films="count(*)").where("films > 1")
+    return join_skewed(films, shared, TITLE_AND_DATE)
 
 
 def _upsert_listings(batch: DataFrame, draft: Draft) -> None:
-    listings = read_listings(batch)
-    arrived = listings.where("reason IS NULL").groupBy(LISTING).agg(F.expr("max(staged.arrival) AS arrival"))
-    arrived, stored = materialize(arrived), draft.read(MOVIE.name, MOVIE.ddl)
-    latest = arrived.groupBy("url").agg(F.expr("max_by(struct(title, reldate), arrival) AS version"))
-    changes = with_film_ids(latest.select("url", "version.*").join(stored, LISTING, "anti"), stored)
-    films = upsert(stored, MOVIE.conform(changes), ["movie_id"])
+    listings, stored = read_listings(batch), draft.read(MOVIE.name)
+    arrived = materialize(aggregate(listings.where("reason IS NULL"), LISTING, arrival="max(staged.arrival)"))
+
+    def write_films() -> None:
+        latest = aggregate(arrived, ["url"], version="max_by(struct(title, reldate), arrival)")
+        changes = with_film_ids(latest.select("url", "version.*").join(stored, LISTING, "anti"), stored)
+        films = upsert(stored, MOVIE.conform(changes), ["movie_id"])
+        current = {MOVIE.name: films, "movie_clashes": partial(_clashing_films, films)}
+        log_changes = partial(draft.write, "movie_changes", changes, append=True)
+        in_parallel(draft.spark, [partial(draft.write_all, current), log_changes])
+
     logs = {
-        "movie_versions": arrived.select(LISTING).join(draft.read("movie_versions", _LISTING_SCHEMA), LISTING, "anti"),
-        "movie_changes": changes,
+        "movie_versions": arrived.select(LISTING).join(draft.read("movie_versions"), LISTING, "anti"),
         "movie_quarantine": listings.where("reason IS NOT NULL").select("staged.*", "reason").drop("arrival"),
     }
-    current = {MOVIE.name: films, "movie_clashes": partial(_clashing_films, films)}
-    in_parallel(draft.spark, [partial(draft.write_all, current), partial(draft.write_all, logs, append=True)])
+    in_parallel(draft.spark, [write_films, partial(draft.write_all, logs, append=True)])
 
 
 def stream_upsert_movie(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -76,13 +86,15 @@ def stream_upsert_movie(spark: SparkSession, source: str, output: str | None = N
     Films that come to share a title and date are reported in ``movie_clashes``, not rejected.
     """
     job = StreamJob(spark, "upsert_movie", source, output, pace)
-    (listings,) = job.open([LISTING_FEED.table], start_from=[MOVIE.name])
-    arrival = "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index) AS arrival"
-    tables = job.run(listings.selectExpr("*", arrival), _upsert_listings)
-    versions = tables.read("movie_versions").groupBy("url").agg(F.expr("count(*) AS versions"))
-    inserted = tables.read("movie_changes").where("status = 'inserted'").selectExpr("url", "true AS is_new")
+    logs = {"movie_versions": _LISTING_COLUMNS, "movie_changes": f"{MOVIE.ddl}, status string"}
+    (listings,) = job.open([LISTING_FEED.table], copied=[MOVIE.name], created=logs)
+    arrival = "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index)"
+    tables = job.run(derive(listings, arrival=arrival), _upsert_listings)
+
+    versions = aggregate(tables.read("movie_versions"), ["url"], versions="count(*)")
+    inserted = project(tables.read("movie_changes").where("status = 'inserted'"), "url", is_new="true")
     films = tables.read(MOVIE.name).join(versions, "url", "left").join(inserted, "url", "left")
-    return films.selectExpr(*MOVIE.columns, "nvl(versions, 0) AS versions", "nvl(is_new, false) AS is_new")
+    return project(films, *MOVIE.columns, versions="nvl(versions, 0)", is_new="nvl(is_new, false)")
 
 
 def stream_load_user_reviews(
@@ -90,36 +102,33 @@ def stream_load_user_reviews(
 ) -> DataFrame:
     """Store each film, user and day once, from the first batch that has it, and give the added reviews."""
     job = StreamJob(spark, "load_user_reviews", source, output, pace)
-    (staged,) = job.open([USER_FEED.table], start_from=[USER_REVIEWS.name])
+    (staged,) = job.open([USER_FEED.table], copied=[USER_REVIEWS.name])
     films = job.source.read(MOVIE.name)
+    first_id = job.output.notes.get(_FIRST_REVIEW_ID) or next_id(job.output.read(USER_REVIEWS.name), "review_id")
 
     def load(batch: DataFrame, draft: Draft) -> None:
-        inserted = USER_REVIEW_LOAD.load(draft, batch, films, keep_reports=True)
-        if draft.notes.get("first streamed review") is None:
-            draft.notes["first streamed review"] = inserted.agg(F.min("review_id")).first()[0]
+        USER_REVIEW_LOAD.load(draft, batch, films, keep_reports=True)
+        draft.notes[_FIRST_REVIEW_ID] = first_id
 
-    tables = job.run(staged, load)
-    added = tables.read(USER_REVIEWS.name).where(F.col("review_id") >= F.lit(tables.notes.get("first streamed review")))
-    return added.drop("review_id")
+    return job.run(staged, load).read(USER_REVIEWS.name).where(f"review_id >= {first_id}").drop("review_id")
 
 
 def _release_reviews(stored_urls: DataFrame, batch: DataFrame, draft: Draft) -> None:
     batch = materialize(batch)
-    listed = batch.where("is_listing").select("url").distinct()
-    known = stored_urls.union(draft.read("listed_films", "url string"))
-    known = known.union(draft.write("listed_films", listed.join(known, "url", "anti"), append=True))
+    known = stored_urls.union(draft.read("listed_films"))
+    newly_listed = batch.where("is_listing").select("url").distinct().join(known, "url", "anti")
+    known = known.union(draft.write("listed_films", newly_listed, append=True))
 
     arrived = batch.where("NOT is_listing").drop("is_listing")
-    pending = arrived.unionByName(draft.read("waiting_reviews", _CRITIC_SCHEMA))
-    released = narrowed_to(draft.read("released_reviews", _CRITIC_SCHEMA), arrived, _CRITIC_KEY)
-    unseen = one_row_per_key(pending, released, _CRITIC_KEY, list(EXPERT_REVIEW_LOAD.values))
-    unseen = unseen.where("NOT is_stored").select(*pending.columns)
-    sorted_out = materialize(join_skewed(unseen, known.selectExpr("url", "true AS has_film"), ["url"], "left"))
+    pending = arrived.unionByName(draft.read("waiting_reviews"))
+    released = narrowed_to(draft.read("released_reviews"), arrived, _CRITIC_KEY)
+    unseen = one_row_per_key(pending, released, _CRITIC_KEY, list(EXPERT_REVIEW_LOAD.values)).where("NOT is_stored")
+    matched = materialize(join_skewed(unseen.select(pending.columns), derive(known, has_film="true"), ["url"], "left"))
     in_parallel(
         draft.spark,
         [
-            lambda: draft.write("released_reviews", sorted_out.where("has_film").drop("has_film"), append=True),
-            lambda: draft.write("waiting_reviews", sorted_out.where("has_film IS NULL").drop("has_film")),
+            lambda: draft.write("released_reviews", matched.where("has_film").drop("has_film"), append=True),
+            lambda: draft.write("waiting_reviews", matched.where("has_film IS NULL").drop("has_film")),
         ],
     )
 
@@ -132,19 +141,16 @@ def stream_reviews_await_film(
     Gives each reviewed url with whether its film was stored, was listed later, or is still awaited.
     """
     job = StreamJob(spark, "reviews_await_film", source, output, pace)
-    listings, staged = job.open([LISTING_FEED.table, CRITIC_FEED.table])
+    state = {"listed_films": "url string", "waiting_reviews": _CRITIC_COLUMNS, "released_reviews": _CRITIC_COLUMNS}
+    listings, staged = job.open([LISTING_FEED.table, CRITIC_FEED.table], created=state)
     stored_urls = materialize(job.source.read(MOVIE.name).select("url").distinct())
-    reviews = EXPERT_REVIEW_LOAD.typed(staged).dropna(subset=_CRITIC_KEY).drop("staged")
     events = [
-        reviews.selectExpr("*", "false AS is_listing"),
-        read_listings(listings).where("reason IS NULL").selectExpr("url", "true AS is_listing"),
+        derive(EXPERT_REVIEW_LOAD.typed(staged).dropna(subset=_CRITIC_KEY).drop("staged"), is_listing="false"),
+        project(read_listings(listings).where("reason IS NULL"), "url", is_listing="true"),
     ]
     tables = job.run(union_all(events, allow_missing=True), partial(_release_reviews, stored_urls))
 
-    held = [tables.read(f"{s}_reviews").selectExpr("*", f"{literal(s)} AS status") for s in ("released", "waiting")]
-    urls = union_all(held).groupBy("url", "status").agg(
-        F.expr("count(*) AS reviews"), F.expr("min(review_date) AS first_date"), F.expr("max(review_date) AS last_date")
-    )
-    return urls.join(stored_urls.selectExpr("url", "'stored' AS origin"), "url", "left").selectExpr(
-        "url", "nvl(origin, status) AS status", "reviews", "first_date", "last_date"
-    )
+    held = union_labelled("status", {status: tables.read(f"{status}_reviews") for status in ("released", "waiting")})
+    summary = {"reviews": "count(*)", "first_date": "min(review_date)", "last_date": "max(review_date)"}
+    urls = aggregate(held, ["url", "status"], **summary).join(derive(stored_urls, is_stored="true"), "url", "left")
+    return derive(urls, status="IF(is_stored, 'stored', status)").drop("is_stored")

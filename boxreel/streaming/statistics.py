@@ -1,13 +1,15 @@
 """Keep scores, volumes and tests current. Each batch adds to stored sums; nothing is recomputed."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.functions.sql import derive, literal
+from boxreel.functions.frames import aggregate, derive, project, union_all
+from boxreel.functions.sql import literal
 from boxreel.operators.changes import add_totals
-from boxreel.operators.joins import materialize_with_span, narrowed_to, union_all
+from boxreel.operators.joins import materialize_with_span, narrowed_to
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
 from boxreel.plans.studies.scores import CRITICS, USERS
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
@@ -15,38 +17,38 @@ from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE, USER_FEED
 from boxreel.sources.store import Draft
 from boxreel.streaming.job import Pace, StreamJob
 
+_SIDES = (CRITICS, USERS)
+_SCORE_COLUMNS = "movie_id bigint, " + ", ".join(f"{s.total} bigint, {s.count} bigint, {s.mean} double" for s in _SIDES)
+_TEST_COLUMNS = "variable string, n bigint, r double, p double"
 _REVIEW_KEY = ["url", "reviewer", "datep"]
+_REVIEW_COLUMNS = "url string, reviewer string, datep date, idvscore int"
+_WEEK_COLUMNS = "url string, week_start date, reviews bigint, scored bigint, score_sum bigint, mean_score double"
 
 
-def _earlier(draft: Draft, name: str, like: DataFrame) -> DataFrame:
-    """A table as the last batch left it; before the first batch, empty."""
-    return draft.read(name, if_absent=like.schema.toDDL())
+def _update_scores(films: DataFrame, batch: DataFrame, draft: Draft) -> None:
+    added = [side.totals(batch.where(batch.source == side.source), films) for side in _SIDES]
+    totals = add_totals(draft.read("window_scores"), union_all(added, allow_missing=True), ["movie_id"])
+    draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(totals)))
 
 
 def stream_window_scores(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each film's opening critic score and post-opening user score current in ``window_scores``."""
-    job, sides = StreamJob(spark, "window_scores", source, output, pace), (CRITICS, USERS)
-    films = job.source.read(MOVIE.name)
-    streams = [
-        reviews.selectExpr("movie_id", side.date_column, "idvscore", f"{literal(side.source)} AS source")
-        for side, reviews in zip(sides, job.open([side.table for side in sides]))
+    job = StreamJob(spark, "window_scores", source, output, pace)
+    streams = job.open([side.table for side in _SIDES], created={"window_scores": _SCORE_COLUMNS})
+    reviews = [
+        project(stream, "movie_id", side.date_column, "idvscore", source=literal(side.source))
+        for side, stream in zip(_SIDES, streams)
     ]
-
-    def update(batch: DataFrame, draft: Draft) -> None:
-        added = [side.totals(batch.where(batch.source == side.source), films) for side in sides]
-        added = union_all(added, allow_missing=True)
-        totals = add_totals(_earlier(draft, "window_scores", added), added, ["movie_id"])
-        draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(totals)))
-
-    scores = job.run(union_all(streams, allow_missing=True), update).read("window_scores")
-    return scores.select("movie_id", CRITICS.mean, CRITICS.count, USERS.mean, USERS.count)
+    tables = job.run(union_all(reviews, allow_missing=True), partial(_update_scores, job.source.read(MOVIE.name)))
+    return tables.read("window_scores").select("movie_id", CRITICS.mean, CRITICS.count, USERS.mean, USERS.count)
 
 
 def _update_budget_tests(films: DataFrame, draft: Draft) -> None:
-    added = budget_moments(films)
-    moments = replace(added, table=added.table.unionByName(_earlier(draft, "budget_moments", added.table)))
-    written = draft.write("budget_moments", moments.pooled(moments.by).table)
-    draft.write("budget_tests", budget_tests(replace(moments, table=written)))
+    moments = budget_moments(films)
+    if draft.has("budget_moments"):
+        moments = replace(moments, table=moments.table.unionByName(draft.read("budget_moments"))).pooled(moments.by)
+    moments = replace(moments, table=draft.write("budget_moments", moments.table))
+    draft.write("budget_tests", budget_tests(moments))
 
 
 def stream_budget_tests(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -55,34 +57,36 @@ def stream_budget_tests(spark: SparkSession, source: str, output: str | None = N
     A stream-to-stream join holds each row until its partner comes, however much later.
     """
     job = StreamJob(spark, "budget_tests", source, output, pace)
-    figures = BudgetFigures.of(*job.open([PERFORMANCE.name, DISTRIBUTION.name]))
-    return job.run(figures.rows, _update_budget_tests).read("budget_tests")
+    streams = job.open([PERFORMANCE.name, DISTRIBUTION.name], created={"budget_tests": _TEST_COLUMNS})
+    return job.run(BudgetFigures.of(*streams).rows, _update_budget_tests).read("budget_tests")
 
 
 def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
     """Log and return the reviews that are new or got a lower score, with the score it replaces."""
-    arrived, days = materialize_with_span(batch, "datep")
-    history = narrowed_to(_earlier(draft, "review_scores", arrived).where(days), arrived, _REVIEW_KEY)
-    sightings = arrived.selectExpr("*", "false AS is_old").union(history.selectExpr(*arrived.columns, "true"))
-    reviews = sightings.groupBy(_REVIEW_KEY).agg(
-        F.expr("min(idvscore) AS idvscore"),
-        F.expr("min(IF(is_old, idvscore, NULL)) AS replaced_score"),
-        F.expr("NOT bool_or(is_old) AS is_first"),
+    arrived, in_date_span = materialize_with_span(batch, "datep")
+    history = narrowed_to(draft.read("review_scores").where(in_date_span), arrived, _REVIEW_KEY)
+    reviews = aggregate(
+        derive(arrived, is_old="false").union(project(history, *arrived.columns, is_old="true")),
+        _REVIEW_KEY,
+        idvscore="min(idvscore)",
+        replaced_score="min(idvscore) FILTER (WHERE is_old)",
+        is_first="NOT bool_or(is_old)",
     )
     return draft.write("review_scores", reviews.where("is_first OR NOT idvscore <=> replaced_score"), append=True)
 
 
 def _update_weeks(batch: DataFrame, draft: Draft) -> None:
     """The weekly table is kept by year, and a batch rewrites only the years that it changes."""
-    added = _changed_reviews(batch, draft).selectExpr(
+    added = project(
+        _changed_reviews(batch, draft),
         "url",
-        "date_sub(datep, weekday(datep)) AS week_start",
-        "bigint(is_first) AS reviews",
-        "bigint(idvscore IS NOT NULL AND replaced_score IS NULL) AS scored",
-        "nvl(idvscore, 0L) - nvl(replaced_score, 0L) AS score_sum",
+        week_start="date_sub(datep, weekday(datep))",
+        reviews="bigint(is_first)",
+        scored="bigint(idvscore IS NOT NULL AND replaced_score IS NULL)",
+        score_sum="nvl(idvscore, 0L) - nvl(replaced_score, 0L)",
     )
     (years,) = added.agg(F.collect_set(F.year("week_start"))).first()
-    earlier = _earlier(draft, "weekly_reviews", added).where(F.year("week_start").isin(years))
+    earlier = draft.read("weekly_reviews").where(F.year("week_start").isin(years))
     weeks = add_totals(earlier, added, ["url", "week_start"])
     weeks = derive(weeks, mean_score="try_divide(score_sum, scored)", year="year(week_start)")
     draft.replace_partitions("weekly_reviews", weeks.hint("rebalance", "year"), "year")
@@ -96,6 +100,6 @@ def stream_weekly_review_volume(
     A review counts once, with its lowest score, so a late repeat may correct a past week.
     """
     job = StreamJob(spark, "weekly_review_volume", source, output, pace)
-    (staged,) = job.open([USER_FEED.table])
+    (staged,) = job.open([USER_FEED.table], created={"review_scores": _REVIEW_COLUMNS, "weekly_reviews": _WEEK_COLUMNS})
     reviews = USER_REVIEW_LOAD.typed(staged).drop("staged").dropna(subset=_REVIEW_KEY)
     return job.run(reviews, _update_weeks).read("weekly_reviews").drop("score_sum")

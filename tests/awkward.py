@@ -37,7 +37,12 @@ def _warehouse() -> dict[str, list]:
     return {
         "movie": films,
         "performance": [
-            (film, figure(draw.randint(1, 6) * 10**6), figure(draw.randint(10**5, 10**9)), figure(draw.randint(10**3, 10**7)))
+            (
+                film,
+                figure(draw.randint(1, 6) * 10**6),
+                figure(draw.randint(10**5, 10**9)),
+                figure(draw.randint(10**3, 10**7)),
+            )
             for film, _ in reviewed[1:]
         ],
         "distribution": [
@@ -45,7 +50,9 @@ def _warehouse() -> dict[str, list]:
             for film, _ in reviewed[:1] + reviewed[2:]
         ],
         "user_reviews": [(BIG_ID + 2 * i, *row) for i, row in enumerate([*users, (3, "old", "2020-02-01", 9)])],
-        "expert_reviews": [(5 * i, row[0], None, *row[1:]) for i, row in enumerate([*critics, (3, "old", "2020-02-01", 9)])],
+        "expert_reviews": [
+            (5 * i, row[0], None, *row[1:]) for i, row in enumerate([*critics, (3, "old", "2020-02-01", 9)])
+        ],
     }
 
 
@@ -69,11 +76,26 @@ def _listings() -> list[dict]:
         *[(f"u/undated-{i}", "Undated", day) for i, day in enumerate([None, "", "NULL", "31/02/2020", "01/02/2020\n"])],
         ("u/dots", ' "|| Wait... what. \u00a0', "2020-02-01T10:00:00"),
     ]
-    texts = ["a\r\nb", "lone\rreturn", '""', "| |x", "\\", 'say \\"hi\\"', "null", "#note", ",", "\u2003\x1f", "x " * 20_000]
+    texts = [
+        "a\r\nb",
+        "lone\rreturn",
+        '""',
+        "| |x",
+        "\\",
+        'say \\"hi\\"',
+        "null",
+        "#note",
+        ",",
+        "\u2003\x1f",
+        "x " * 20_000,
+    ]
     return [
         *({"url": url, "title": title, "reldate": day} for url, title, day in rows),
         *({"url": text, "title": "...", "summary": text, "reldate": text} for text in texts),
-        *({"metascore": score, "userscore": score} for score in ("tbd", "1e1", "1e999", ".5", "7.", "7,5", "NaN", "7d")),
+        *(
+            {"metascore": score, "userscore": score}
+            for score in ("tbd", "1e1", "1e999", ".5", "7.", "7,5", "NaN", "7d")
+        ),
         {},
     ]
 
@@ -95,7 +117,11 @@ def _sales() -> list[dict]:
         ("Twins", "18/12/2004", "3", "1", "4"),
         ("Twn", "01/01/2005", "3", "1", "4"),
         ("...", "01/01/2005", "3", "1", "4"),
-        *[(title, day, "1", "1", "1") for title in (None, "", "😀", "\uffee") for day in (None, "", "NULL", "01/02/2020")],
+        *[
+            (title, day, "1", "1", "1")
+            for title in (None, "", "😀", "\uffee")
+            for day in (None, "", "NULL", "01/02/2020")
+        ],
     ]
     columns = ("title", "date_normalized", "production_budget", "theatre_count", "opening_weekend")
     genres = ["Drama", "Drama", " Drama ", "drama", None, " nUll ", ""]
@@ -109,7 +135,10 @@ def _staged_reviews() -> list[tuple]:
     """(url, score, author, day)"""
     return [
         ("u/1", "1", "old", "01/02/2020"),
-        *[("u/1", score, "new", day) for score, day in [("7", "20/02/2008"), (" +3 ", "2008-02-20"), ("x", "20/2/2008")]],
+        *[
+            ("u/1", score, "new", day)
+            for score, day in [("7", "20/02/2008"), (" +3 ", "2008-02-20"), ("x", "20/2/2008")]
+        ],
         *[("u/1", "8", "copies", "21/02/2008")] * 30,
         *[("u/4", score, f"odd {score}", "20/05/2001") for score in ("7.0", "-1", "2147483648", "", None, "NULL", "٣")],
         *[("u/4", "5", author, "20/05/2001") for author in ("", "NULL", None, "ann ")],
@@ -155,7 +184,11 @@ def _files() -> dict[str, list]:
             ("notes", "other feed", workbook([["Note"], ["kept"]])),
         ],
         "csv_exports": [
-            ("a.csv", "userreviews", 'u/1,,"",NULL\r\n\n"a,\r\n\'"b\'\'",it\'s,"it\'s",\\\nshort,row\n1,2,3,"open\n1,2,3,4'),
+            (
+                "a.csv",
+                "userreviews",
+                'u/1,,"",NULL\r\n\n"a,\r\n\'"b\'\'",it\'s,"it\'s",\\\nshort,row\n1,2,3,"open\n1,2,3,4',
+            ),
             ("é *.csv", "expertreviews", '"head\ner"\nu/1,"""Kim""",, 7 ,kim,"\\"\n1,2,3,4,5,6,7\n'),
             ("empty.csv", "sales", ""),
             ("header.csv", "metaclean", "url,title"),

@@ -7,6 +7,9 @@ from functools import cached_property
 
 import numpy as np
 
+from boxreel.schemas import FEEDS
+from tests.support import read_pandas
+
 
 def t_two_sided(t: float, df: int) -> float:
     """By integrating the density, with t = sqrt(df) / tan(angle)."""
@@ -93,6 +96,17 @@ def csv_records(text: str, escape: str) -> list[list[str | None] | None]:
     return [record for record in [*records, None if inside else [*fields, field]] if record != [None]]
 
 
+def staged_by_hand(folder: str) -> list[tuple]:
+    feeds = {feed.name: feed for feed in FEEDS}
+    return [
+        (name, feed, record)
+        for name, feed, text in read_pandas(folder, "csv_exports").itertuples(index=False)
+        if feed in feeds
+        for record in csv_records(text, feeds[feed].dialect.escape)[feeds[feed].dialect.header :]
+        if record and len(record) == len(feeds[feed].columns)
+    ]
+
+
 def folded(title: str) -> str:
     return "".join(filter(str.isalnum, unicodedata.normalize("NFD", title).lower()))
 

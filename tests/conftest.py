@@ -8,7 +8,9 @@ from boxreel.session import get_session
 from tests.awkward import awkward_tables
 from tests.support import configured, write_tables
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

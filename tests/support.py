@@ -77,27 +77,35 @@ def rows_of(frame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(0, 0) if cell is None else (1, repr(cell) if isinstance(cell, list) else cell) for cell in row])
+    def sort_key(cell) -> tuple:
+        if cell is None or cell != cell:
+            return 0, cell is not None
+        return 1, repr(cell) if isinstance(cell, list) else cell
+
+    return sorted(rows, key=lambda row: [sort_key(cell) for cell in row])
 
 
 def assert_records(actual: list[dict], expected: list[dict], rel: float = 1e-7, tolerance: float = 1e-9) -> None:
-    """The same records in any order. Floats may differ by rounding, and an expected NaN is a null."""
+    """The same records in any order. Floats may differ by rounding."""
     assert len(actual) == len(expected)
     if not expected:
         return
-    expected = [{name: None if value != value else value for name, value in record.items()} for record in expected]
     inexact = {name for record in actual + expected for name, value in record.items() if isinstance(value, float)}
     names = sorted(expected[0], key=lambda name: name in inexact)
-    for got, wanted in zip(*(in_order([record[name] for name in names] for record in side) for side in (actual, expected))):
+    sides = [in_order([record[name] for name in names] for record in side) for side in (actual, expected)]
+    for got, wanted in zip(*sides):
         for name, a, b in zip(names, got, wanted):
             is_probability = re.search(r"(^|_)p($|_)", name)
             if name in inexact and a is not None and b is not None:
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=0 if is_probability else tolerance), (name, got, wanted)
+                close = math.isclose(a, b, rel_tol=rel, abs_tol=0 if is_probability else tolerance)
+                assert close or (math.isnan(a) and math.isnan(b)), (name, got, wanted)
             else:
                 assert a == b, (name, got, wanted)
 
 
 def assert_result(frame, expected: list[dict], **tolerances: float) -> None:
+    """An expected NaN, which is how pandas marks a missing value, stands for a null."""
+    expected = [{name: None if value != value else value for name, value in record.items()} for record in expected]
     if expected:
         assert frame.columns == list(expected[0])
     assert_records(frame.toArrow().to_pylist(), expected, **tolerances)
@@ -149,7 +157,9 @@ def workbook(sheet: str | list[list], strings: str = "", settings: str = "") ->
     codes = {164: "d mmm yyyy", 165: "h:mm", 166: "[Red]0.0&quot; days&quot;"}
     formats = "".join(f'<numFmt numFmtId="{number}" formatCode="{code}"/>' for number, code in codes.items())
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, *codes))
-    related = "".join(f'<Relationship Id="r{i}" Type="{links}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets))
+    related = "".join(
+        f'<Relationship Id="r{i}" Type="{links}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)
+    )
     tabs = '<sheets><sheet sheetId="2" r:id="r0"/><sheet sheetId="1" r:id="r1"/></sheets>'
     first_tab = sheet if isinstance(sheet, str) else sheet_xml(sheet)
     parts = {

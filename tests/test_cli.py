@@ -15,7 +15,8 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, awkward, tmp_path):
     main(["user_window_scores", awkward, "--start-after", "-1", "--end-after", "4", "--save", str(tmp_path)])
-    assert rows_of(Store(spark, tmp_path).read("user_window_scores")) == rows_of(user_window_scores(spark, awkward, -1, 4))
+    saved = Store(spark, tmp_path).read("user_window_scores")
+    assert rows_of(saved) == rows_of(user_window_scores(spark, awkward, -1, 4))
 
 
 def test_sql_values_are_given_as_json(spark, awkward, capsys):

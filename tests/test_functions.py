@@ -57,7 +57,12 @@ CASES = {
         "null": None,
     },
     numbers.integer: {" 7 ": 7, "+7": 7, "09": 9, **dict.fromkeys(["", "7.0", "NULL", "7\n", "\t7", "2147483648"])},
-    numbers.number: {"7.5": 7.5, " 1e1": 10.0, "-.5": -0.5, **dict.fromkeys(["NaN", "inf", "7,5", "8/10", "1e999", "7f"])},
+    numbers.number: {
+        "7.5": 7.5,
+        " 1e1": 10.0,
+        "-.5": -0.5,
+        **dict.fromkeys(["NaN", "inf", "7,5", "8/10", "1e999", "7f"]),
+    },
     dates.strict_dmy: {"01/02/2020": FEB_1, **dict.fromkeys(["1/2/2020", "2020-02-01", "31/02/2020", " 01/02/2020"])},
     dates.tolerant_dmy: {" 1/2/2020": FEB_1, **dict.fromkeys(["\\N", "null", "2020-02-01", "31/2/2020", "1-2-2020"])},
     dates.month_name: {
@@ -69,7 +74,9 @@ CASES = {
         **dict.fromkeys(["01/02/2020", "1-2-2020", " 2020-2-1 ", "2020-02-01T23:59:59", " Feb 1 2020"], FEB_1),
         "10/10/1582": date(1582, 10, 10),
         "29/2/2000": date(2000, 2, 29),
-        **dict.fromkeys(["soon", "2020", "1/2/20", "1/2-2020", "29/2/1900", "1/1/0000", "2020-02-01 10:00", "1/2/2020\n"]),
+        **dict.fromkeys(
+            ["soon", "2020", "1/2/20", "1/2-2020", "29/2/1900", "1/1/0000", "2020-02-01 10:00", "1/2/2020\n"]
+        ),
     },
 }
 
@@ -82,7 +89,11 @@ def test_rule(spark, rule):
 
 
 def test_day_in_year(spark):
-    rows = small_table(spark, [("February 1", "2020"), ("Feb. 1st", " 2020"), ("February 30", "2020"), ("May 2", None)], "d string, y string")
+    rows = small_table(
+        spark,
+        [("February 1", "2020"), ("Feb. 1st", " 2020"), ("February 30", "2020"), ("May 2", None)],
+        "d string, y string",
+    )
     assert [row[0] for row in rows.select(dates.day_in_year("d", "y")).collect()] == [FEB_1, FEB_1, None, None]
 
 
@@ -108,7 +119,10 @@ def test_tails_at_their_limits(spark):
         correlation_p("-1D", "1"),
         correlation_p("1D", "0"),
     ]
-    expected = [None if p is None else pytest.approx(p, rel=1e-6, abs=0) for p in (0.05, 1, 0, None, 1.6**-5, 1.00003**-1e7, 0, None)]
+    expected = [
+        None if p is None else pytest.approx(p, rel=1e-6, abs=0)
+        for p in (0.05, 1, 0, None, 1.6**-5, 1.00003**-1e7, 0, None)
+    ]
     assert list(spark.range(1).selectExpr(*limits).first()) == expected
 
 

@@ -12,9 +12,15 @@ from boxreel.plans.end_to_end import workbooks_to_warehouse
 from boxreel.plans.ingest.access import query_warehouse, warehouse_catalog
 from boxreel.plans.ingest.exports import csv_export_round_trip, sorted_sales_export
 from boxreel.plans.ingest.staging import stage_csv_headerless, stage_csv_with_header, tidy_staged_table
-from boxreel.plans.ingest.workbooks import clean_expert_workbooks, clean_sales_workbooks, workbook_cells, workbook_headers
+from boxreel.plans.ingest.workbooks import (
+    clean_expert_workbooks,
+    clean_sales_workbooks,
+    workbook_cells,
+    workbook_headers,
+)
 from boxreel.runtime import small_table
-from boxreel.schemas import FEEDS, HEADERLESS, WITH_HEADER
+from boxreel.schemas import HEADERLESS, WITH_HEADER
+from boxreel.sources import delimited
 from boxreel.sources.catalog import Schema
 from boxreel.sources.database import Database
 from boxreel.sources.delimited import read_records, split_records
@@ -22,46 +28,52 @@ from boxreel.sources.files import Landing
 from boxreel.sources.store import Store
 from boxreel.sources.workbooks import read_sheet_rows
 from boxreel.streaming.loads import stream_stage_csv
-from tests.brute_force import csv_records
+from tests.brute_force import csv_records, staged_by_hand
 from tests.support import configured, in_order, read_pandas, rows_of, workbook, write_tables
 
 TRICKY = ['"', '"', "'", ",", "\n", "\r\n", "\r", "\\", " ", "a", "é🎬", "#", "NULL"]
 tricky_text = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 
 
-def staged_by_hand(folder: str) -> list[tuple]:
-    feeds = {feed.name: feed for feed in FEEDS}
-    return [
-        (name, feed, record)
-        for name, feed, text in read_pandas(folder, "csv_exports").itertuples(index=False)
-        if feed in feeds
-        for record in csv_records(text, feeds[feed].dialect.escape)[feeds[feed].dialect.header :]
-        if record and len(record) == len(feeds[feed].columns)
-    ]
+@pytest.fixture
+def tiny_chunks(monkeypatch):
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 100)
+    monkeypatch.setattr(delimited, "LINES_PER_CHUNK", 3)
 
 
 @pytest.mark.parametrize("dialect", [WITH_HEADER, HEADERLESS], ids=["doubled", "apostrophe"])
 @settings(max_examples=8)
 @given(texts=st.lists(tricky_text, min_size=60, max_size=60))
 def test_any_text_splits_as_it_does_by_hand(spark, dialect, texts):
-    pieces = small_table(spark, [(str(i), text, True) for i, text in enumerate(texts)], "file_name string, text string, starts_file boolean")
-    expected = [(str(i), r) for i, text in enumerate(texts) for r in csv_records(text, dialect.escape)[dialect.header :]]
+    pieces = small_table(spark, [(str(i), text) for i, text in enumerate(texts)], "file_name string, text string")
+    expected = [
+        (str(i), r) for i, text in enumerate(texts) for r in csv_records(text, dialect.escape)[dialect.header :]
+    ]
     assert rows_of(split_records(pieces, dialect), "file_name", "fields") == in_order(expected)
 
 
 @pytest.mark.parametrize("dialect", [WITH_HEADER, HEADERLESS], ids=["doubled", "apostrophe"])
-def test_large_files_are_cut_only_between_records(spark, tmp_path, dialect):
+def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, tiny_chunks, dialect):
     draw = random.Random(8)
     texts = {f"sales {i}+é%20[x].csv": "\n" * 5 * i + "".join(draw.choices(TRICKY, k=1500)) + "z" for i in range(4)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
     files = Landing.at(spark, str(tmp_path), ".csv", "packed", []).read("sales")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        records = rows_of(read_records(files, dialect, whole_file_bytes=100, lines_per_chunk=3), "file_name", "fields")
+        records = rows_of(read_records(files, dialect), "file_name", "fields")
     expected = [(name, r) for name, text in texts.items() for r in csv_records(text, dialect.escape)[dialect.header :]]
     assert records == in_order(expected)
 
 
+def test_a_stray_quote_in_a_large_file_is_quarantined_in_parts(spark, tmp_path, tiny_chunks, monkeypatch):
+    monkeypatch.setattr(delimited, "LONGEST_RECORD_BYTES", 50)
+    swallowed = 'u,"stray,a,d\n' + "u,1,a,d\n" * 30
+    (tmp_path / "userreviews.csv").write_text("u,0,a,d\n" * 4 + swallowed)
+    assert stage_csv_headerless(spark, str(tmp_path), str(tmp_path / "staged")).count() == 4
+    parts = rows_of(Store(spark, tmp_path / "staged").read("userreviews_raw_quarantine"), "record")
+    assert len(parts) == 11 and sum(len(part) for (part,) in parts) == len(swallowed)
+
+
 def test_staging_matches_reading_by_hand(spark, tables):
     staged = stage_csv_with_header(spark, tables).union(stage_csv_headerless(spark, tables))
     assert rows_of(staged) == in_order(staged_by_hand(tables))
@@ -156,7 +168,8 @@ def test_headers(spark, awkward):
 
 
 def test_cleaned_rows(spark, awkward, as_if_large):
-    assert rows_of(clean_sales_workbooks(spark, awkward), "row_no", "release_date", "title", "theatre_count", "url") == [
+    sales = clean_sales_workbooks(spark, awkward)
+    assert rows_of(sales, "row_no", "release_date", "title", "theatre_count", "url") == [
         (2, "2020-02-01", "Bare", "2433", None),
         (4, "March 3rd", "Lonely", "12", None),
         (5, None, None, None, None),
@@ -171,7 +184,7 @@ def test_cleaning_a_folder_writes_one_csv_per_workbook_and_a_rerun_replaces_them
         (tmp_path / delivery / name).parent.mkdir(parents=True)
         (tmp_path / delivery / name).write_bytes(workbook([["Title", "Empty", "Extra"], ["É..", None, "a,b"], [" "]]))
         clean_sales_workbooks(spark, str(tmp_path / delivery), str(tmp_path / "out"))
-        folder = Path(Store(spark, tmp_path / "out").file_folder("sales_csv"))
+        folder = Path(Store(spark, tmp_path / "out").file_folders["sales_csv"])
         return {file.name: file.read_text("utf-8") for file in folder.iterdir()}
 
     expected = 'title,extra\nÉ,"a,b"\nNULL,NULL\n'
@@ -181,24 +194,36 @@ def test_cleaning_a_folder_writes_one_csv_per_workbook_and_a_rerun_replaces_them
 
 def test_cleaning_keeps_every_filled_row_of_the_sample(spark, sample):
     filled = workbook_cells(spark, sample).where("row_no > 1").select("file_name", "row_no").distinct()
-    cleaned = [row for job in (clean_expert_workbooks, clean_sales_workbooks) for row in rows_of(job(spark, sample), *filled.columns)]
+    cleaned = [
+        row
+        for job in (clean_expert_workbooks, clean_sales_workbooks)
+        for row in rows_of(job(spark, sample), *filled.columns)
+    ]
     assert cleaned == rows_of(filled)
 
 
 def test_tidying_a_table(spark):
     rows = [(' "A..." ', "NULL", "|x", 1), (" ", None, "\\N", None), ('""', "", None, None)]
-    source = Store(spark).publish({"t": small_table(spark, rows, "Title string, Empty string, `Títle` string, `No. Seats` int")})
+    source = Store(spark).publish(
+        {"t": small_table(spark, rows, "Title string, Empty string, `Títle` string, `No. Seats` int")}
+    )
     tidy = tidy_staged_table(spark, source.path, "t")
     assert tidy.columns == ["title", "title_2", "no_seats"]
     assert rows_of(tidy) == [(None, None, None), ("A", "x", 1)]
 
 
 def test_workbooks_reach_the_warehouse_once(spark, awkward, tmp_path):
-    warehouse = write_tables(tmp_path, movie=[(1, "u/bare", "Bare", "2020-02-01"), (2, "u/lonely", "Lonely", "2003-03-03")])
-    first, second = (rows_of(workbooks_to_warehouse(spark, awkward, warehouse), "table_name", "rows_inserted") for _ in range(2))
+    warehouse = write_tables(
+        tmp_path, movie=[(1, "u/bare", "Bare", "2020-02-01"), (2, "u/lonely", "Lonely", "2003-03-03")]
+    )
+    first, second = (
+        rows_of(workbooks_to_warehouse(spark, awkward, warehouse), "table_name", "rows_inserted") for _ in range(2)
+    )
     assert first == [("distribution", 2), ("expert_reviews", 1), ("movie", 0), ("performance", 2)]
     assert {inserted for _, inserted in second} == {0}
-    assert rows_of(Store(spark, warehouse).read("expert_reviews")) == [(1, 1, "By Zoë  O'Neil", "zoe o'neil", date(2020, 2, 2), 70)]
+    assert rows_of(Store(spark, warehouse).read("expert_reviews")) == [
+        (1, 1, "By Zoë  O'Neil", "zoe o'neil", date(2020, 2, 2), 70)
+    ]
 
 
 def test_jobs_accept_an_empty_delivery(spark, empty):
@@ -214,7 +239,8 @@ def test_parameters_are_values_and_must_be_given(spark, awkward):
 
 
 def test_catalog_tables(spark, awkward, tmp_path):
-    assert rows_of(warehouse_catalog(spark, awkward, str(tmp_path))) == rows_of(warehouse_catalog(spark, awkward, str(tmp_path)))
+    first, second = (rows_of(warehouse_catalog(spark, awkward, str(tmp_path))) for _ in range(2))
+    assert first == second
     schema = Schema(spark, "films")
     schema.append("movie", small_table(spark, [("2020-02-01", "77")], "reldate string, movie_id string"))
     schema.create_table_as("added", schema.read("movie").where("movie_id = 77"), str(tmp_path / "added"))

@@ -75,9 +75,14 @@ def test_exact_quantiles(spark):
 
 
 def test_one_whole_row_wins_with_nulls_last(spark):
-    rows = small_table(spark, [(1, None, "a"), (1, 5, None), (1, 5, "z"), (1, 6, "b"), (2, None, None)], "k int, a int, b string")
+    rows = small_table(
+        spark, [(1, None, "a"), (1, 5, None), (1, 5, "z"), (1, 6, "b"), (2, None, None)], "k int, a int, b string"
+    )
     stored = small_table(spark, [(2,), (2,), (3,)], "k int")
-    assert rows_of(one_row_per_key(rows, stored, ["k"], ["a", "b"])) == [(1, 5, "z", 4, False), (2, None, None, 1, True)]
+    assert rows_of(one_row_per_key(rows, stored, ["k"], ["a", "b"])) == [
+        (1, 5, "z", 4, False),
+        (2, None, None, 1, True),
+    ]
 
 
 def test_upsert_lets_null_overwrite(spark):
@@ -138,5 +143,7 @@ def test_frequent_values_list_even_a_flat_column(spark):
 
 def test_distinct_estimate_ignores_repeats_and_order(spark):
     values = spark.range(200_000)
-    estimate, again = (rows.agg(distinct_estimate("id")).first()[0] for rows in (values, values.union(values).coalesce(1)))
+    estimate, again = (
+        rows.agg(distinct_estimate("id")).first()[0] for rows in (values, values.union(values).coalesce(1))
+    )
     assert estimate == again == pytest.approx(200_000, rel=0.03)

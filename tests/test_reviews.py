@@ -56,7 +56,8 @@ def test_approximate_quartiles(spark, tables):
         values = frame[row.column_name].dropna()
         assert (row.n, row.minimum, row.maximum) == (len(values), min(values, default=None), max(values, default=None))
         for q, value in zip((0.25, 0.5, 0.75), (row.p25, row.p50, row.p75)):
-            assert (values < value).sum() <= (q + 0.005) * row.n + 1 and (values <= value).sum() >= (q - 0.005) * row.n - 1
+            assert (values < value).sum() <= (q + 0.005) * row.n + 1
+            assert (values <= value).sum() >= (q - 0.005) * row.n - 1
 
 
 def test_review_styles_are_settled(spark, sample):
@@ -137,6 +138,7 @@ def test_frequent_urls_and_users(spark, tables):
     for column in ("url", "reviewer"):
         counts, listed = read_pandas(tables, "userreviews_raw")[column].value_counts(), got[got.column_name == column]
         allowed = 0.0005 * counts.sum()
-        assert listed["rank"].tolist() == list(range(1, min(len(counts), 20) + 1)) and (listed.total == counts.sum()).all()
+        assert listed["rank"].tolist() == list(range(1, min(len(counts), 20) + 1))
+        assert (listed.total == counts.sum()).all()
         assert listed.approx_count.tolist() == pytest.approx(counts[listed.value].tolist(), abs=allowed)
         assert (counts.drop(listed.value) <= counts[listed.value].min() + 2 * allowed).all()

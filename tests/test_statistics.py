@@ -10,6 +10,7 @@ import pytest
 from boxreel.operators.approx_ranks import approx_spearman
 from boxreel.operators.clustering import cluster_profiles
 from boxreel.operators.correlation import pearson_and_spearman, pearson_test
+from boxreel.operators.diagnostics import diagnose
 from boxreel.operators.effects import two_way_effects
 from boxreel.operators.moments import Moments
 from boxreel.operators.regression import Fit, trend_points
@@ -69,22 +70,28 @@ def test_model_summary(spark, as_if_large):
     rows = numbers(spark, id=X, x=X, y=Y, z=Z)
     moments = Moments.of(rows, ["x", "z", "y"])
     fit = Fit.of(moments, "y", ["x", "z"])
-    lines = moments.table.selectExpr(moments.partial_r("x", "y", "z"), moments.slope("y", "x"), moments.intercept("y", "x"))
+    lines = moments.table.selectExpr(
+        moments.partial_r("x", "y", "z"), moments.slope("y", "x"), moments.intercept("y", "x")
+    )
     assert rows_of(lines)[0] == near((0.913280, 1.380952, -0.714286))
     assert rows_of(fit.coefficients(), "term", "estimate", "std_error", "p") == [
         near(("intercept", -0.550306, 1.329271, 0.696041)),
         near(("x", 1.440945, 0.287414, 0.004058)),
         near(("z", -0.111986, 0.256157, 0.680220)),
     ]
-    assert rows_of(fit.statistics())[0] == near((8, 5, 0.857523, 0.800532, 15.046708, 0.007662, -13.412619, 32.825238, 33.063562))
-    diagnostics = rows_of(fit.diagnostics(rows, "id"), "durbin_watson", "skew", "kurtosis", "jarque_bera", "condition_number")
+    assert rows_of(fit.statistics())[0] == near(
+        (8, 5, 0.857523, 0.800532, 15.046708, 0.007662, -13.412619, 32.825238, 33.063562)
+    )
+    diagnostics = rows_of(
+        diagnose(fit, rows, "id"), "durbin_watson", "skew", "kurtosis", "jarque_bera", "condition_number"
+    )
     assert diagnostics[0] == near((2.539834, -0.192787, 1.613426, 0.690418, 15.520935))
 
 
 def test_omnibus_follows_its_null_distribution(spark):
     draws = np.random.default_rng(3).normal(size=(2, 3000 * 40))
     rows = numbers(spark, id=np.arange(draws.shape[1]), x=draws[0], y=draws[1]).selectExpr("*", "id % 3000 AS sample")
-    tests = Fit.of(Moments.of(rows, ["x", "y"], ["sample"]), "y", ["x"]).diagnostics(rows, "id").toPandas()
+    tests = diagnose(Fit.of(Moments.of(rows, ["x", "y"], ["sample"]), "y", ["x"]), rows, "id").toPandas()
     assert tests.omnibus.mean() == pytest.approx(2, abs=0.12)
     assert (tests.omnibus_p < 0.1).mean() == pytest.approx(0.1, abs=0.02)
 
@@ -109,7 +116,8 @@ def test_degenerate_models(spark):
         ("two", None, None, None),
     ]
     assert {row[2:] for row in rows_of(fit.statistics())} == {(None,) * 8}
-    assert {row[2:] for row in rows_of(fit.diagnostics(rows.selectExpr("*", "x + 10 * z AS id"), "id"))} == {(None,) * 8}
+    diagnostics = diagnose(fit, rows.selectExpr("*", "x + 10 * z AS id"), "id")
+    assert {row[2:] for row in rows_of(diagnostics)} == {(None,) * 8}
 
 
 def test_any_number_of_predictors(spark):

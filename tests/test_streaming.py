@@ -23,7 +23,9 @@ def deliver(folder: Path, table: str, rows: list) -> None:
     pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("job", [job for job in EXPECTED if job.__name__.startswith("stream")], ids=lambda job: job.__name__)
+@pytest.mark.parametrize(
+    "job", [job for job in EXPECTED if job.__name__.startswith("stream")], ids=lambda job: job.__name__
+)
 def test_stops_around_a_publish_neither_lose_nor_double_rows(spark, awkward, tmp_path, monkeypatch, job):
     publish, calls = Location.create_text, count(1)
 
@@ -59,7 +61,9 @@ def test_the_last_listing_wins_and_ids_never_change(spark, tmp_path):
     source, output = write_tables(tmp_path, movie=[(7, "a", "A", "2020-02-01")]), str(tmp_path / "out")
 
     def after(*listings: tuple[str, str]) -> list:
-        deliver(tmp_path, "metaclean_raw", [{"url": url, "title": title, "reldate": "1/2/2020"} for url, title in listings])
+        deliver(
+            tmp_path, "metaclean_raw", [{"url": url, "title": title, "reldate": "1/2/2020"} for url, title in listings]
+        )
         return rows_of(loads.stream_upsert_movie(spark, source, output).drop("reldate"))
 
     assert after(("b", "Z"), ("b", "B")) == [(7, "a", "A", 0, False), (8, "b", "B", 2, True)]

@@ -9,12 +9,12 @@ import pytest
 
 from boxreel.plans import end_to_end
 from boxreel.plans.studies import budget, critic, duckdb_sql, forecasts, release, robustness
+from boxreel.plans.studies.release_data import MODELS
 from boxreel.plans.warehouse.duckdb_sql import child_loads, film_load
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
 from boxreel.sources.store import Store
-from tests.brute_force import Ols, correlation_p, partial_r, pearson, t_critical
+from tests.brute_force import Ols, correlation_p, partial_r, pearson, staged_by_hand, t_critical
 from tests.support import assert_result, duck, read_pandas, rows_of, write_tables
-from tests.test_ingest import staged_by_hand
 
 BUDGET = "log_production_budget"
 
@@ -34,7 +34,7 @@ def with_run_length(formula: str) -> str:
     return unfiltered.replace("ln(avg_run_per_theatre)", f"ln({formula})")
 
 
-def models(films: pd.DataFrame, scores=release.MODELS):
+def models(films: pd.DataFrame, scores=MODELS):
     """Each model's outcome name and its films, with columns x, y and z."""
     for outcome, score in scores.items():
         yield outcome, films.assign(x=films[score], y=films[outcome], z=films[BUDGET]).dropna(subset="x")
@@ -44,12 +44,14 @@ def fitted(rows: pd.DataFrame) -> Ols:
     return Ols.of(rows.y, rows.x, rows.z)
 
 
-def findings(films: pd.DataFrame, columns: list[str], scores=release.MODELS) -> list[dict]:
+def findings(films: pd.DataFrame, columns: list[str], scores=MODELS) -> list[dict]:
     records = []
     for outcome, rows in models(films, scores):
         n, fit, partial = len(rows), fitted(rows), partial_r(rows.x, rows.y, rows.z)
         known = dict(outcome=outcome, score=scores[outcome], dataset_rows=len(films), n=n, r=pearson(rows.x, rows.y))
-        known |= dict(partial_r=partial, partial_p=correlation_p(partial, n - 2), p_score=fit.p(1), r_squared=fit.r_squared)
+        known |= dict(
+            partial_r=partial, partial_p=correlation_p(partial, n - 2), p_score=fit.p(1), r_squared=fit.r_squared
+        )
         known |= zip(["trend_intercept", "trend_slope"], Ols.of(rows.y, rows.x).beta)
         known |= zip(["intercept", "coef_score", "coef_budget"], fit.beta)
         records.append({column: known[column] for column in columns})
@@ -63,7 +65,9 @@ def assert_rows(frame, rows, **tolerances) -> None:
 def test_release_study(spark, folder, tmp_path):
     result = release.release_study(spark, folder, str(tmp_path))
     assert_result(result, findings(dataset(folder), result.columns))
-    sizes = {name: Store(spark, tmp_path).read(f"release_{name}").count() for name in ("matrices", "ranking", "coefficients")}
+    sizes = {
+        name: Store(spark, tmp_path).read(f"release_{name}").count() for name in ("matrices", "ranking", "coefficients")
+    }
     assert sizes == {"matrices": 32, "ranking": 3, "coefficients": 12}
 
 
@@ -108,7 +112,8 @@ def test_older_distribution_tables_fall_back_to_opening_per_theatre(spark, awkwa
     source = Store(spark, awkward)
     tables = {table.name: source.read(table.name).drop("avg_run_per_theatre") for table in WAREHOUSE_TABLES}
     films = release.release_dataset(Store(spark).publish(tables)).toPandas()
-    assert films.avg_run_per_theatre.tolist() == pytest.approx((films.owr_dist.astype(float) / films.theatre_count).tolist())
+    per_theatre = films.owr_dist.astype(float) / films.theatre_count
+    assert films.avg_run_per_theatre.tolist() == pytest.approx(per_theatre.tolist())
     assert budget.BudgetFigures.of(tables["performance"], tables["distribution"]).run_source == "opening_per_theatre"
     with pytest.raises(ValueError, match="theatre_count"):
         budget.BudgetFigures.of(tables["performance"], tables["distribution"].drop("theatre_count"))
@@ -116,7 +121,9 @@ def test_older_distribution_tables_fall_back_to_opening_per_theatre(spark, awkwa
 
 def test_partials(spark, folder):
     columns = ["outcome", "score", "n", "partial_r", "partial_p", "p_score"]
-    assert_rows(release.release_study_partials(spark, folder), [row.values() for row in findings(dataset(folder), columns)])
+    assert_rows(
+        release.release_study_partials(spark, folder), [row.values() for row in findings(dataset(folder), columns)]
+    )
 
 
 def test_coefficients(spark, folder):
@@ -124,9 +131,11 @@ def test_coefficients(spark, folder):
     for outcome, rows in models(dataset(folder)):
         fit = fitted(rows)
         margin = t_critical(fit.df) * fit.errors
-        for i, term in enumerate(["intercept", release.MODELS[outcome], BUDGET]):
+        for i, term in enumerate(["intercept", MODELS[outcome], BUDGET]):
             beta, error = fit.beta[i], fit.errors[i]
-            expected.append((outcome, term, len(rows), beta, error, beta / error, fit.p(i), beta - margin[i], beta + margin[i]))
+            expected.append(
+                (outcome, term, len(rows), beta, error, beta / error, fit.p(i), beta - margin[i], beta + margin[i])
+            )
     assert_rows(release.release_study_coefficients(spark, folder), expected)
 
 
@@ -149,7 +158,9 @@ def test_diagnostics(spark, folder):
         jarque_bera = len(rows) / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)
         serial = np.square(np.diff(fit.residuals)).sum() / fit.sse
         expected.append((outcome, len(rows), skew, kurtosis, jarque_bera, serial, np.linalg.cond(fit.design)))
-    assert_rows(release.release_study_diagnostics(spark, folder).drop("jarque_bera_p", "omnibus", "omnibus_p"), expected)
+    assert_rows(
+        release.release_study_diagnostics(spark, folder).drop("jarque_bera_p", "omnibus", "omnibus_p"), expected
+    )
 
 
 def test_critic_study_and_its_charts(spark, folder):
@@ -157,8 +168,12 @@ def test_critic_study_and_its_charts(spark, folder):
     result = critic.critic_study(spark, folder)
     assert_result(result, findings(films, result.columns, critic.MODELS))
 
-    films = films.assign(**{name: Ols.of(films[column], films[BUDGET]).residuals for column, name in critic.RESIDUALS.items()})
-    assert_result(critic.budget_residuals(spark, folder), films[["movie_id", *critic.RESIDUALS.values()]].to_dict("records"))
+    films = films.assign(
+        **{name: Ols.of(films[column], films[BUDGET]).residuals for column, name in critic.RESIDUALS.items()}
+    )
+    assert_result(
+        critic.budget_residuals(spark, folder), films[["movie_id", *critic.RESIDUALS.values()]].to_dict("records")
+    )
     points = [
         (chart, i, at, Ols.of(films[y], films[x]).beta @ [1, at])
         for chart, (x, y) in critic.CHARTS.items()
@@ -168,10 +183,14 @@ def test_critic_study_and_its_charts(spark, folder):
 
 
 def test_critic_model_summaries(spark, folder):
-    fits = {outcome: fitted(rows) for outcome, rows in models(dataset(folder, duckdb_sql.CRITIC_DATASET), critic.MODELS)}
+    fits = {
+        outcome: fitted(rows) for outcome, rows in models(dataset(folder, duckdb_sql.CRITIC_DATASET), critic.MODELS)
+    }
     names = ["intercept", "criticscore_mean", BUDGET]
     terms = [(outcome, *term) for outcome, fit in fits.items() for term in zip(names, fit.beta, fit.errors)]
-    assert_rows(critic.critic_study_coefficients(spark, folder).select("outcome", "term", "estimate", "std_error"), terms)
+    assert_rows(
+        critic.critic_study_coefficients(spark, folder).select("outcome", "term", "estimate", "std_error"), terms
+    )
     checks = critic.critic_study_model_checks(spark, folder).select("outcome", "r_squared", "condition_number")
     assert_rows(checks, [(outcome, fit.r_squared, np.linalg.cond(fit.design)) for outcome, fit in fits.items()])
 
@@ -197,7 +216,11 @@ def test_influential_films(spark, folder):
         fit = fitted(rows)
         leverage = np.square(np.linalg.qr(fit.design).Q).sum(axis=1)
         distance = fit.residuals**2 * leverage / (3 * fit.sse / fit.df * (1 - leverage) ** 2)
-        expected += [(outcome, *film) for film in zip(rows.movie_id, fit.residuals, leverage, distance) if film[-1] > 4 / len(rows)]
+        expected += [
+            (outcome, *film)
+            for film in zip(rows.movie_id, fit.residuals, leverage, distance)
+            if film[-1] > 4 / len(rows)
+        ]
     assert_rows(robustness.influential_films(spark, folder), expected)
 
 
@@ -218,14 +241,16 @@ def test_window_sensitivity_and_window_parameters(spark, folder):
     for side, bounds in robustness.WINDOW_GRID.items():
         scores = read_pandas(folder, side.table).dropna(subset="idvscore").join(films.reldate, "movie_id", "inner")
         offsets = pd.to_timedelta(scores[side.date_column] - scores.reldate).dt.days
-        for window, outcome in product(product(*bounds), (y for y, x in release.MODELS.items() if x == side.mean)):
+        for window, outcome in product(product(*bounds), (y for y, x in MODELS.items() if x == side.mean)):
             inside = scores[offsets.between(*window)]
             rows = films.join(inside.groupby("movie_id").idvscore.mean(), how="inner")
             expected[outcome, *window] = (len(rows), len(inside), partial_r(rows.idvscore, rows[outcome], rows[BUDGET]))
     assert_rows(robustness.window_sensitivity(spark, folder), [key + values for key, values in expected.items()])
 
     counted = release.release_study_dataset(spark, folder, 14, 0, 7, 56).selectExpr("sum(critics_n)", "sum(users_n)")
-    assert rows_of(counted) == [(expected["log_theatre_count", -14, 0][1], expected["log_mult_after_opening", 8, 56][1])]
+    assert rows_of(counted) == [
+        (expected["log_theatre_count", -14, 0][1], expected["log_mult_after_opening", 8, 56][1])
+    ]
 
 
 def test_bootstrap_is_close_to_resampling_by_hand(spark, sample):
@@ -248,7 +273,8 @@ def test_scatter_sample(spark, folder):
     for year, size in films.year.value_counts().items():
         assert sorted(drawn.draw[drawn.release_year == year]) == list(range(1, min(size, 20) + 1))
     margin = 5 * films.criticscore_mean.std() / math.sqrt(len(drawn))
-    assert np.average(drawn.criticscore_mean, weights=drawn.weight) == pytest.approx(films.criticscore_mean.mean(), abs=margin)
+    estimate = np.average(drawn.criticscore_mean, weights=drawn.weight)
+    assert estimate == pytest.approx(films.criticscore_mean.mean(), abs=margin)
 
 
 def test_opening_revenue_forecast_beats_the_plain_model(spark, sample):

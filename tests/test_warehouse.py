@@ -5,12 +5,12 @@ from datetime import date
 import pytest
 
 from boxreel.operators.constraints import ConstraintViolation
+from boxreel.plans.housekeeping import compact_tables, list_outputs
 from boxreel.plans.studies.scores import USER_SCORE_TABLE, refresh_window_scores, user_window_scores
 from boxreel.plans.warehouse import children, load
 from boxreel.plans.warehouse.films import RejectedDelivery
 from boxreel.plans.warehouse.maintenance import (
     change_film_ids,
-    compact_tables,
     purge_undated_sales,
     repair_expert_reviews,
     restrict_delete,
@@ -69,7 +69,8 @@ def test_every_staged_review_is_accounted_for(spark, folder):
     store = Store(spark, folder)
     skipped = sum(n for (n,) in rows_of(store.read("user_reviews_skipped"), "n_rows"))
     assert inserted + skipped + store.read("user_reviews_quarantine").count() == store.read("userreviews_raw").count()
-    assert rows_of(store.read("user_reviews_unreadable"), "idvscore") == [("2147483648",), ("7.0",), ("NULL",), ("x",), ("٣",)]
+    unreadable = rows_of(store.read("user_reviews_unreadable"), "idvscore")
+    assert unreadable == [("2147483648",), ("7.0",), ("NULL",), ("x",), ("٣",)]
 
 
 @pytest.mark.parametrize(
@@ -77,9 +78,19 @@ def test_every_staged_review_is_accounted_for(spark, folder):
     [
         (load.load_movie, "metaclean_raw", [LISTING, LISTING, {"url": "u/3"}], {**LISTING, "title": "Other"}),
         (load.load_movie, "metaclean_raw", [{**LISTING, "reldate": ""}], {**LISTING, "reldate": "soon"}),
-        (load.load_performance, "sales_raw", [{**REPORT, "date_normalized": "1/2/2020"}], {**REPORT, "production_budget": "1.2.3"}),
+        (
+            load.load_performance,
+            "sales_raw",
+            [{**REPORT, "date_normalized": "1/2/2020"}],
+            {**REPORT, "production_budget": "1.2.3"},
+        ),
         (load.load_distribution, "sales_raw", [{**REPORT, "theatre_count": "N/A"}], {**REPORT, "theatre_count": "-"}),
-        (load.load_user_reviews, "userreviews_raw", [("u/1", " ", "ann", "1/2/2020")], ("u/1", "7.0", "bo", "1/2/2020")),
+        (
+            load.load_user_reviews,
+            "userreviews_raw",
+            [("u/1", " ", "ann", "1/2/2020")],
+            ("u/1", "7.0", "bo", "1/2/2020"),
+        ),
     ],
 )
 def test_strict_loads_stop_at_faults_and_write_nothing(spark, tmp_path, job, table, harmless, faulty):
@@ -122,7 +133,8 @@ def test_swapped_ids_reach_the_children(spark, folder):
     store = Store(spark, folder)
     before = reviews_by_url(store)
     change_film_ids(store, store, small_table(spark, [(3, 6), (6, 3)], "old_id int, new_id int"))
-    assert rows_of(store.read("movie").where("movie_id IN (3, 6, 9)"), "movie_id", "url") == [(3, "u/2"), (6, "u/1"), (9, "u/3")]
+    first_films = store.read("movie").where("movie_id IN (3, 6, 9)")
+    assert rows_of(first_films, "movie_id", "url") == [(3, "u/2"), (6, "u/1"), (9, "u/3")]
     assert reviews_by_url(store) == before
     assert rows_of(store.read("performance_orphans"), "movie_id") == [(999,)]
 
@@ -171,6 +183,17 @@ def test_compaction_keeps_every_row(spark, folder):
     assert contents(spark, folder) == before
 
 
+def test_replaced_versions_are_listed_as_retired(spark, tmp_path):
+    store = Store(spark, tmp_path).publish({"a": spark.range(1)}).publish({"b": spark.range(1)})
+    (first,) = store.folders("a")
+    store.publish({"a": spark.range(2)})
+    assert rows_of(list_outputs(spark, str(tmp_path))) == [
+        ("retired", None, first.removesuffix("/a")),
+        ("table", "a", *store.folders("a")),
+        ("table", "b", *store.folders("b")),
+    ]
+
+
 def test_a_trial_run_leaves_the_warehouse_alone(spark, folder, tmp_path):
     files = set(tmp_path.rglob("*"))
     assert not load.load_performance(spark, folder).where("is_new").isEmpty()
