@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project, union_labelled
-from boxreel.functions.sql import all_present, literal, quoted, stacked, struct_of
-from boxreel.operators.joins import join_skewed, narrowed_to
+from boxreel.functions.sql import all_present, array_of, literal, quoted, stacked, struct_of
+from boxreel.operators.joins import join_skewed
 from boxreel.runtime import small_table
 
 _EXAMPLES_SHOWN = 5
+# When a group of equal values breaks a rule, given how many of its rows are new and how many are not.
+_BROKEN = {"not null": "_new > 0", "unique": "_new > 0 AND _new + _others > 1", "foreign key": "_others = 0"}
 
 
 class ConstraintViolation(ValueError):
@@ -78,11 +81,15 @@ def orphans(rows: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame
     return join_skewed(rows.where(all_present(key)), parent.select(*key), key, "anti")
 
 
-def _clashes(rows: DataFrame, others: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    holders = project(rows, *key, _is_new="true")
-    if others is not None:
-        holders = holders.union(project(narrowed_to(others, rows, key), *key, _is_new="false"))
-    return aggregate(holders.where(all_present(key)), key, _clash="count(*) > 1 AND bool_or(_is_new)").where("_clash")
+class _Rule(NamedTuple):
+    kind: str
+    columns: tuple[str, ...]
+
+
+def _rules(table: Table, with_foreign_key: bool) -> list[_Rule]:
+    rules = [_Rule("not null", tuple(dict.fromkeys(table.primary_key + table.not_null)))]
+    rules += [_Rule("unique", key) for key in (table.primary_key, *table.unique)]
+    return [*rules, _Rule("foreign key", table.foreign_key)] if with_foreign_key else rules
 
 
 def violations(
@@ -91,19 +98,32 @@ def violations(
     """The rules that ``rows`` would break, as (rule, offender) with the offending values in JSON.
 
     ``others`` are the rows the table keeps besides them; faults among those alone do not count.
+    All rules are checked by one aggregate over (rule, values), so each input is read once.
     """
-    required = tuple(dict.fromkeys(table.primary_key + table.not_null))
-    faults = [("not null", required, rows.where(f"NOT ({all_present(required)})"))]
-    faults += [("unique", key, _clashes(rows, others, key)) for key in (table.primary_key, *table.unique)]
-    if parent is not None:
-        key = list(table.foreign_key)
-        used = rows.where(all_present(key)).select(key).distinct()
-        faults.append(("foreign key", key, used.join(parent.select(key), key, "anti")))
-    described = {
-        f"{table.name} {kind} ({', '.join(columns)})": project(offenders, offender=f"to_json({struct_of(columns)})")
-        for kind, columns, offenders in faults
-    }
-    return union_labelled("rule", described)
+    rules = _rules(table, with_foreign_key=parent is not None)
+    columns = list(dict.fromkeys(column for rule in rules for column in rule.columns))
+
+    def values_under(number: int, rule: _Rule) -> list[str]:
+        """The not-null rule concerns the rows with a null, and the keys concern the others."""
+        concerned = f"({all_present(rule.columns)}) = {rule.kind != 'not null'}"
+        cells = [f"CAST({quoted(c) if c in rule.columns else 'NULL'} AS {table.columns[c]})" for c in columns]
+        return [f"IF({concerned}, {number}, NULL)", *cells]
+
+    def claims(source: DataFrame, *kinds: str) -> DataFrame:
+        per_rule = [values_under(number, rule) for number, rule in enumerate(rules) if rule.kind in kinds]
+        return source.selectExpr(stacked(per_rule, ", ".join(["_rule", *map(quoted, columns)])))
+
+    context = {"unique": others, "foreign key": parent}
+    sources = {kind: claims(source, kind) for kind, source in context.items() if source is not None}
+    groups = aggregate(
+        union_labelled("_source", {"new": claims(rows, *_BROKEN), **sources}).where("_rule IS NOT NULL"),
+        ["_rule", *columns],
+        _new="count_if(_source = 'new')",
+        _others="count_if(_source != 'new')",
+    )
+    names = array_of(literal(f"{table.name} {rule.kind} ({', '.join(rule.columns)})") for rule in rules)
+    broken = groups.where(f"{array_of(_BROKEN[rule.kind] for rule in rules)}[_rule]")
+    return project(broken, rule=f"{names}[_rule]", offender=f"to_json({struct_of(columns)})")
 
 
 def enforce(table: Table, rows: DataFrame, others: DataFrame | None = None, parent: DataFrame | None = None) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from boxreel.functions.dates import day_first, strict_dmy
 from boxreel.functions.frames import derive, project
 from boxreel.functions.numbers import has_figure, integer, money, whole_count
+from boxreel.functions.sql import literal
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
 from boxreel.operators.constraints import Table, enforce
@@ -120,7 +121,8 @@ class ChildLoad:
             draft.spark,
             [
                 lambda: draft.write(self.table.name, new, append=True),
-                lambda: draft.write_all(self._reports(rows, keys), append=keep_reports),
+                lambda: draft.write(f"{self.table.name}_skipped", self._skipped(keys), append=keep_reports),
+                lambda: self._report_faults(draft, rows, append=keep_reports),
                 # The new rows were just told from the stored ones, so those need no second shuffle.
                 lambda: enforce(self.table, new, parent=films),
             ],
@@ -132,18 +134,21 @@ class ChildLoad:
         stored = draft.read(self.table.name, if_absent=self.table.ddl)
         return stored, next_id(stored, self.id_column) if self.id_column else None
 
-    def _reports(self, rows: DataFrame, keys: DataFrame) -> dict[str, DataFrame]:
-        unreadable = rows.where("reason IS NULL AND unreadable != ''")
-        return {
-            f"{self.table.name}_quarantine": rows.where("reason IS NOT NULL").select("staged.*", "reason"),
-            f"{self.table.name}_unreadable": unreadable.select("staged.*", "unreadable"),
-            f"{self.table.name}_skipped": project(
-                keys.where("is_stored OR n_rows > 1"),
-                *self.key,
-                reason="IF(is_stored, 'already_stored', 'repeated')",
-                n_rows="IF(is_stored, n_rows, n_rows - 1)",
-            ),
-        }
+    def _report_faults(self, draft: Draft, rows: DataFrame, append: bool) -> None:
+        quarantine, unreadable = f"{self.table.name}_quarantine", f"{self.table.name}_unreadable"
+        target = f"IF(reason IS NULL, {literal(unreadable)}, {literal(quarantine)}) AS target"
+        faults = rows.where("staged IS NOT NULL").selectExpr("staged.*", "reason", "unreadable", target)
+        columns = rows.schema["staged"].dataType.names
+        tables = {quarantine: [*columns, "reason"], unreadable: [*columns, "unreadable"]}
+        draft.write_routed(faults, "target", tables, append)
+
+    def _skipped(self, keys: DataFrame) -> DataFrame:
+        return project(
+            keys.where("is_stored OR n_rows > 1"),
+            *self.key,
+            reason="IF(is_stored, 'already_stored', 'repeated')",
+            n_rows="IF(is_stored, n_rows, n_rows - 1)",
+        )
 
 
 PERFORMANCE_LOAD = ChildLoad(

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, settings
 
 from boxreel.session import get_session
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import STAGE_ATTEMPTS, configured, write_tables
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -16,7 +16,7 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]")
+    session = get_session("local[*]", {"spark.stage.maxConsecutiveAttempts": str(STAGE_ATTEMPTS)})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
 
+STAGE_ATTEMPTS = 100
 FEATURES = ["wc", "tone", "wps", "posemo", "filler"]
 COLUMNS = {
     **{feed.table: dict.fromkeys(feed.columns, "string") for feed in FEEDS},
