@@ -1,6 +1,7 @@
 """Learn from earlier films and predict the later ones, which play no part in training."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,22 +16,35 @@ from boxreel.operators.ordering import exact_quantiles
 from boxreel.plans.studies.models import LOG_BUDGET
 from boxreel.plans.studies.release_data import release_dataset
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
-from boxreel.runtime import materialize
+from boxreel.runtime import materialize_and_measure, small_table
 from boxreel.sources.store import Store
 
 HELD_OUT_FROM = date(2020, 1, 1)
 
 
-def _score_features(side: ScoreWindow) -> list[str]:
-    """With a flag for a missing score, a linear model learns its own stand-in for it."""
-    return [f"nvl({side.mean}, 0)", f"double({side.mean} IS NULL)", f"log1p(nvl({side.count}, 0))"]
+@dataclass(frozen=True)
+class _Split:
+    """Films with their ``target``, and their inputs as the array ``x`` and the vector ``features``."""
 
+    training: DataFrame
+    held_out: DataFrame
+    training_films: int
 
-def _split(films: DataFrame, features: Sequence[str], target: str, held_out_from: date) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out films with their ``target``, and their inputs as array ``x`` and vector ``features``."""
-    rows = materialize(project(films, "movie_id", "reldate", target=f"double({target})", x=array_of(features)))
-    rows = rows.withColumn("features", array_to_vector("x"))
-    return rows.where(F.col("reldate") < held_out_from), rows.where(F.col("reldate") >= held_out_from)
+    @classmethod
+    def of(
+        cls, films: DataFrame, target: str, figures: Sequence[str], sides: Sequence[ScoreWindow], held_out_from: date
+    ) -> "_Split":
+        """A score enters as its distance from the training mean, shrunk the fewer reviews it rests on."""
+        scores = [column for side in sides for column in (side.mean, side.count)]
+        rows = project(films, "movie_id", "reldate", *figures, *scores, target=f"double({target})")
+        rows, seen = materialize_and_measure(
+            rows.withColumn("trains", F.col("reldate") < held_out_from),
+            films="count_if(trains)",
+            **{side.source: f"nvl(avg(IF(trains, {side.mean}, NULL)), 0)" for side in sides},
+        )
+        shrunk = [f"nvl(({s.mean} - {literal(seen[s.source])}) * {s.count} / ({s.count} + 1), 0)" for s in sides]
+        rows = derive(rows, x=array_of([*figures, *shrunk])).withColumn("features", array_to_vector("x"))
+        return cls(rows.where("trains"), rows.where("NOT trains"), seen["films"])
 
 
 def _linear_term(model: LinearRegressionModel | LogisticRegressionModel) -> str:
@@ -43,23 +57,22 @@ def _linear_term(model: LinearRegressionModel | LogisticRegressionModel) -> str:
 def predict_opening_revenue(spark: SparkSession, warehouse: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Predict the later films' log opening revenue from budget, theatres and early critic scores."""
     films = release_dataset(Store(spark, warehouse), [CRITICS])
-    features = [LOG_BUDGET, "log_theatre_count", *_score_features(CRITICS)]
-    training, held_out = _split(films, features, "log_opening_weekend_revenue", held_out_from)
+    figures = [LOG_BUDGET, "log_theatre_count"]
+    split = _Split.of(films, "log_opening_weekend_revenue", figures, [CRITICS], held_out_from)
     learner = LinearRegression(labelCol="target", solver="normal", regParam=1e-6)
-    predicted = "double(NULL)" if training.isEmpty() else _linear_term(learner.fit(training))
-    return project(held_out, "movie_id", actual="target", predicted=predicted)
+    predicted = _linear_term(learner.fit(split.training)) if split.training_films else "double(NULL)"
+    return project(split.held_out, "movie_id", actual="target", predicted=predicted)
 
 
 def predict_long_run(spark: SparkSession, warehouse: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """The chance that each later film outruns the earlier films' median, from its opening and its scores."""
     films = release_dataset(Store(spark, warehouse)).where(f"{USERS.mean} IS NOT NULL")
-    opening = [LOG_BUDGET, "log_theatre_count", "log_opening_weekend_revenue"]
-    features = [*opening, *_score_features(CRITICS), *_score_features(USERS)]
-    training, held_out = _split(films, features, "avg_run_per_theatre", held_out_from)
-    (median,) = exact_quantiles(training, "target", {"median": 0.5}).first()
-    if median is None:
-        return project(held_out.where("false"), "movie_id", long_run="boolean(NULL)", probability="double(NULL)")
+    split = _Split.of(films, "avg_run_per_theatre", ["log_opening_weekend_revenue"], [CRITICS, USERS], held_out_from)
+    if not split.training_films:
+        return small_table(spark, [], "movie_id bigint, long_run boolean, probability double")
 
+    (median,) = exact_quantiles(split.training, "target", {"median": 0.5}).first()
     long_run = f"target > {literal(median)}"
-    model = LogisticRegression(family="binomial", regParam=0.01).fit(derive(training, label=f"double({long_run})"))
-    return project(held_out, "movie_id", long_run=long_run, probability=f"1 / (1 + exp(-{_linear_term(model)}))")
+    labelled = derive(split.training, label=f"double({long_run})")
+    odds = f"exp({_linear_term(LogisticRegression(family='binomial', regParam=0.01).fit(labelled))})"
+    return project(split.held_out, "movie_id", long_run=long_run, probability=f"1 - 1 / (1 + {odds})")

@@ -11,13 +11,16 @@ from boxreel.schemas import FEEDS
 from tests.support import read_pandas
 
 
+def floored(p: float) -> float:
+    return p if p >= 1e-300 else 0.0
+
+
 def t_two_sided(t: float, df: int) -> float:
     """By integrating the density, with t = sqrt(df) / tan(angle)."""
     nodes, weights = np.polynomial.legendre.leggauss(400)
     top = math.atan2(math.sqrt(df), abs(t))
     area = top / 2 * weights @ np.sin(top * (nodes + 1) / 2) ** (df - 1)
-    p = 2 * area * math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi)
-    return p if p >= 1e-300 else 0.0
+    return floored(2 * area * math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(math.pi))
 
 
 def t_critical(df: int) -> float:

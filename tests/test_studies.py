@@ -13,7 +13,7 @@ from boxreel.plans.studies.release_data import MODELS
 from boxreel.plans.warehouse.duckdb_sql import child_loads, film_load
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
 from boxreel.sources.store import Store
-from tests.brute_force import Ols, correlation_p, partial_r, pearson, staged_by_hand, t_critical
+from tests.brute_force import Ols, correlation_p, floored, partial_r, pearson, staged_by_hand, t_critical
 from tests.support import assert_result, duck, read_pandas, rows_of, write_tables
 
 BUDGET = "log_production_budget"
@@ -144,7 +144,7 @@ def test_fit(spark, folder):
     for outcome, rows in models(dataset(folder)):
         n, fit = len(rows), fitted(rows)
         unexplained, likelihood = 1 - fit.r_squared, -n / 2 * (math.log(2 * math.pi * fit.sse / n) + 1)
-        f_test = (fit.r_squared / 2 / (unexplained / fit.df), unexplained ** (fit.df / 2))
+        f_test = (fit.r_squared / 2 / (unexplained / fit.df), floored(unexplained ** (fit.df / 2)))
         criteria = (likelihood, 6 - 2 * likelihood, 3 * math.log(n) - 2 * likelihood)
         expected.append((outcome, n, fit.df, fit.r_squared, 1 - unexplained * (n - 1) / fit.df, *f_test, *criteria))
     assert_rows(release.release_study_fit(spark, folder), expected)
