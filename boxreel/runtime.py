@@ -61,6 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new folder. It needs no success marker, since nothing points at it until this returns."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
@@ -68,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner its real size.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxreel.filesystem import Location, NewFolder, escape_glob
-from boxreel.runtime import in_parallel, scratch_folder, small_table
+from boxreel.runtime import in_parallel, scratch_folder, small_table, write_parquet
 
 # A table's rows, or a function that works them out.
 Output = DataFrame | Callable[[], DataFrame]
@@ -114,7 +114,7 @@ class Draft(Snapshot):
     def write(self, name: str, rows: Output, append: bool = False) -> DataFrame:
         """Replace a table or add to it, and return the rows as written."""
         rows, part = rows if isinstance(rows, DataFrame) else rows(), f"{self._folder}/{name}"
-        rows.write.parquet(self._place(part))
+        write_parquet(rows, self._place(part))
         self._register(name, [part], rows.schema, append)
         return self._read_parts([part], rows.schema)
 
@@ -144,7 +144,7 @@ class Draft(Snapshot):
             return
         parts = sorted(self._parts(name), key=lambda part: -Location(self.spark, self._place(part)).size())
         schema, merged = StructType.fromJson(self._entry(name)["schema"]), f"{self._folder}/{name}_compacted"
-        self._read_parts(parts[keep:], schema).hint("rebalance").write.parquet(self._place(merged))
+        write_parquet(self._read_parts(parts[keep:], schema).hint("rebalance"), self._place(merged))
         self._register(name, [*parts[:keep], merged], schema)
 
     def new_file_folder(self, name: str) -> str:
@@ -154,7 +154,7 @@ class Draft(Snapshot):
 
     def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
         root = f"{self._folder}/{name}"
-        rows.write.partitionBy(column).parquet(self._place(root))
+        write_parquet(rows, self._place(root), partition_by=column)
         return [f"{root}/{value}" for value in Location(self.spark, self._place(root)).names(f"{column}=*")]
 
     def _register(self, name: str, parts: list[str], schema: StructType, append: bool = False) -> None:

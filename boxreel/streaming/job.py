@@ -83,8 +83,6 @@ class StreamJob:
         """A batch's number is published with its tables, so one that Spark repeats after a stop is recognised."""
         progress = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         if batch_id <= self.output.notes.get(progress, -1):
-            # Stateful operators save their state only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(self.spark), self.output.new_version() as draft:
             apply(batch, draft)

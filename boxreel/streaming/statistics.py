@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project, union_all
-from boxreel.functions.sql import literal
+from boxreel.functions.sql import all_present, literal
 from boxreel.operators.changes import add_totals
 from boxreel.operators.joins import materialize_with_span, narrowed_to
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
@@ -19,6 +19,7 @@ from boxreel.streaming.job import Pace, StreamJob
 
 _SIDES = (CRITICS, USERS)
 _SCORE_COLUMNS = "movie_id bigint, " + ", ".join(f"{s.total} bigint, {s.count} bigint, {s.mean} double" for s in _SIDES)
+_FIGURE_TABLES = (PERFORMANCE.name, DISTRIBUTION.name)
 _TEST_COLUMNS = "variable string, n bigint, r double, p double"
 _REVIEW_KEY = ["url", "reviewer", "datep"]
 _REVIEW_COLUMNS = "url string, reviewer string, datep date, idvscore int"
@@ -43,8 +44,19 @@ def stream_window_scores(spark: SparkSession, source: str, output: str | None =
     return tables.read("window_scores").select("movie_id", CRITICS.mean, CRITICS.count, USERS.mean, USERS.count)
 
 
-def _update_budget_tests(films: DataFrame, draft: Draft) -> None:
-    moments = budget_moments(films)
+def _newly_paired(batch: DataFrame, draft: Draft) -> BudgetFigures:
+    """The films whose second row came with this batch. Rows without a partner stay in ``waiting_figures``."""
+    pending = batch.unionByName(draft.read("waiting_figures", if_absent=batch.schema.toDDL()))
+    films = derive(
+        aggregate(pending, ["movie_id"], **{name: f"any_value({name}, true)" for name in _FIGURE_TABLES}),
+        target=f"IF({all_present(_FIGURE_TABLES)}, 'paired_figures', 'waiting_figures')",
+    )
+    draft.write_routed(films, "target", {"paired_figures": batch.columns, "waiting_figures": batch.columns})
+    return BudgetFigures.of(*(draft.read("paired_figures").select(f"{name}.*") for name in _FIGURE_TABLES))
+
+
+def _update_budget_tests(batch: DataFrame, draft: Draft) -> None:
+    moments = budget_moments(_newly_paired(batch, draft).rows)
     if draft.has("budget_moments"):
         moments = replace(moments, table=moments.table.unionByName(draft.read("budget_moments"))).pooled(moments.by)
     moments = replace(moments, table=draft.write("budget_moments", moments.table))
@@ -54,11 +66,13 @@ def _update_budget_tests(films: DataFrame, draft: Draft) -> None:
 def stream_budget_tests(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep ``budget_tests`` current while performance and distribution rows arrive separately.
 
-    A stream-to-stream join holds each row until its partner comes, however much later.
+    A row waits for its partner however long that takes. Unlike a stream-to-stream join, which
+    would then keep every row for ever, this forgets a film once it has been counted.
     """
     job = StreamJob(spark, "budget_tests", source, output, pace)
-    streams = job.open([PERFORMANCE.name, DISTRIBUTION.name], created={"budget_tests": _TEST_COLUMNS})
-    return job.run(BudgetFigures.of(*streams).rows, _update_budget_tests).read("budget_tests")
+    streams = job.open(_FIGURE_TABLES, created={"budget_tests": _TEST_COLUMNS})
+    rows = [project(stream, "movie_id", **{name: "struct(*)"}) for name, stream in zip(_FIGURE_TABLES, streams)]
+    return job.run(union_all(rows, allow_missing=True), _update_budget_tests).read("budget_tests")
 
 
 def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
