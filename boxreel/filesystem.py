@@ -31,6 +31,9 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength()
 
@@ -86,5 +89,5 @@ class NewFolder(Location):
         self._fs.delete(self._path, True)
 
     def discard_on_exit(self) -> None:
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -20,6 +20,7 @@ from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.text import matches
 from boxreel.operators.joins import join_skewed
 from boxreel.runtime import materialize, small_table
+from boxreel.sources.files import plain_path
 
 WHOLE_FILE_BYTES = 8 << 20
 LINES_PER_CHUNK = 5_000
@@ -64,7 +65,7 @@ def _chunks(spark: SparkSession, names_by_path: dict[str, str], dialect: Dialect
     lines = project(lines, "value", uri="_metadata.file_path", block="_metadata.file_block_start")
     chunks = project(
         lines.mapInArrow(partial(_join_lines, LINES_PER_CHUNK), "uri string, block long, line long, text string"),
-        path="url_decode(replace(uri, '+', '%2B'))",
+        path=plain_path("uri"),
         place="struct(block, line)",
         text=r"concat(text, '\n')",
     )

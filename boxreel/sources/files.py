@@ -8,7 +8,6 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -21,10 +20,13 @@ from pyspark.sql import functions as F
 from boxreel.filesystem import Location, escape_glob
 from boxreel.functions.frames import project
 from boxreel.functions.sql import ColumnOrName
-from boxreel.runtime import scratch_folder, small_table
+from boxreel.runtime import scratch_folder
 from boxreel.sources.store import Store
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+def plain_path(uri: str) -> str:
+    """SQL for a path without the percent-encoding that Spark's file metadata gives it."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
 def safe_file_name(name: ColumnOrName) -> Column:
@@ -59,7 +61,9 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     Consecutive rows with one ``name`` are the ``content`` of one file. Each file appears whole,
     so a repeated task only writes the same bytes again.
     """
-    write = partial(_write_partition, str(Location(pieces.sparkSession, folder)))
+    location = Location(pieces.sparkSession, folder)
+    location.make_folder()
+    write = partial(_write_partition, str(location))
     writing = project(pieces, "name", content="binary(content)").mapInArrow(write, "nothing int")
     writing.write.format("noop").mode("append").save()
 
@@ -68,14 +72,15 @@ def _of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return files.where(F.col("feed").isin(*feeds)) if feeds else files
 
 
-@dataclass(frozen=True)
 class Landing:
-    """A folder where the files of one or more feeds arrive. ``folder`` is a full address."""
+    """A folder where the files of one or more feeds arrive, listed once for all of them."""
 
-    spark: SparkSession
-    folder: str
-    extension: str
-    has_encoded_names: bool = False
+    def __init__(self, spark: SparkSession, folder: str, extension: str = "", has_encoded_names: bool = False):
+        self._spark = spark
+        self._folder = str(Location(spark, folder))
+        self._has_encoded_names = has_encoded_names
+        self._options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{extension}"}
+        self._files = spark.read.load(escape_glob(self._folder), "binaryFile", **self._options)
 
     @classmethod
     def at(
@@ -92,43 +97,34 @@ class Landing:
         The table named ``packed`` has the columns ``file_name``, ``feed`` and the content.
         """
         store = Store(spark, source)
-        if not Location(spark, store.path).exists():
-            raise FileNotFoundError(f"There is no folder {store.path}.")
         if not store.has(packed):
-            return cls(spark, str(Location(spark, store.path)), extension)
+            return cls(spark, store.path, extension)
         files = _of_feeds(store.read(packed), feeds)
         (content,) = set(files.columns) - {"file_name", "feed"}
         name = F.concat_ws("/", safe_file_name("feed"), safe_file_name("file_name"))
-        folder = str(Location(spark, restore_to or scratch_folder(spark, packed)))
+        folder = restore_to or scratch_folder(spark, packed)
         write_files(files.withColumns({"name": name, "content": files[content]}), folder)
-        return cls(spark, folder, extension="", has_encoded_names=True)
+        return cls(spark, folder, has_encoded_names=True)
 
     def file_count(self) -> int:
-        return Location(self.spark, self.folder).file_count()
+        return Location(self._spark, self._folder).file_count()
 
     def read(self, *feeds: str) -> DataFrame:
         """One row per file of the given feeds, or of all: feed, file_name, path, length, content."""
-        pattern = "{" + ",".join(feeds) + "}*" if feeds else "*"
-        if Location(self.spark, self.folder).last_match(pattern) is None:
-            return self._described(small_table(self.spark, [], _FILE_SCHEMA), feeds)
-        root = escape_glob(self.folder) + (f"/{pattern}" if feeds else "")
-        return self._described(self.spark.read.format("binaryFile").load(root, **self._options), feeds)
+        return self._described(self._files, feeds)
 
     def read_stream(self, *feeds: str, **options: str) -> DataFrame:
         """The same rows as a stream, each file once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._described(reader.load(f"{escape_glob(self.folder)}/*", **self._options, **options), feeds)
-
-    @property
-    def _options(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{self.extension}"}
+        reader = self._spark.readStream.options(**self._options, **options)
+        return self._described(reader.load(escape_glob(self._folder), "binaryFile", self._files.schema), feeds)
 
     def _described(self, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
-        relative = F.expr(f"substring(path, {len(self.folder) + 2})")
+        """The feed comes from the file metadata, so Spark skips other feeds' files without opening them."""
+        relative = F.expr(f"substring({plain_path('_metadata.file_path')}, {len(self._folder) + 2})")
         name = F.regexp_replace(relative, r"\A[^/]*/", "")
         described = files.select(
             F.regexp_extract(relative, r"\A([^/]*(?=/)|[A-Za-z]*)", 1).alias("feed"),
-            (F.url_decode(name) if self.has_encoded_names else name).alias("file_name"),
+            (F.url_decode(name) if self._has_encoded_names else name).alias("file_name"),
             "path",
             "length",
             "content",

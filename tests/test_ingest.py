@@ -58,7 +58,7 @@ def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path
     texts = {f"sales {i}+é%20[x].csv": "\n" * 5 * i + "".join(draw.choices(TRICKY, k=1500)) + "z" for i in range(4)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    files = Landing.at(spark, str(tmp_path), ".csv", "packed", []).read("sales")
+    files = Landing(spark, str(tmp_path), ".csv").read("sales")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = rows_of(read_records(files, dialect), "file_name", "fields")
     expected = [(name, r) for name, text in texts.items() for r in csv_records(text, dialect.escape)[dialect.header :]]
@@ -74,6 +74,14 @@ def test_a_stray_quote_in_a_large_file_is_quarantined_in_parts(spark, tmp_path,
     assert len(parts) == 11 and sum(len(part) for (part,) in parts) == len(swallowed)
 
 
+def test_files_of_other_feeds_are_not_opened(spark, tmp_path):
+    (tmp_path / "sales_1.csv").write_text("kept")
+    (tmp_path / "metaclean_1.csv").write_text("gone before it is read")
+    landing = Landing(spark, str(tmp_path), ".csv")
+    (tmp_path / "metaclean_1.csv").unlink()
+    assert rows_of(landing.read("sales"), "file_name", "content") == [("sales_1.csv", b"kept")]
+
+
 def test_staging_matches_reading_by_hand(spark, tables):
     staged = stage_csv_with_header(spark, tables).union(stage_csv_headerless(spark, tables))
     assert rows_of(staged) == in_order(staged_by_hand(tables))
