@@ -26,7 +26,7 @@ _BINS = 2 * (_QUANTILES + 1) + 1
 
 def _edges(rows: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
     levels = np.linspace(0, 1, _QUANTILES + 1)
-    return [np.unique(found) for found in approx_quantiles(rows, columns, levels, rank_error=1 / (8 * _QUANTILES))]
+    return [np.unique(found) for found in approx_quantiles(rows, columns, levels)]
 
 
 def _bins(edges: list[np.ndarray], matrix: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import array_of, finite, is_finite, literal, quoted
 from boxreel.functions.text import is_null_token
 from boxreel.operators.ordering import exact_quantiles
+from boxreel.operators.sketches import quantile_estimates
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -75,30 +76,18 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _named(summary.select("i", "n", "mean", "stddev", "minimum", *QUARTILES, "maximum"), columns)
 
 
-def _approx_quantiles(levels: Sequence[float], rank_error: float) -> str:
-    return f"percentile_approx(value, {array_of(map(literal, levels))}, {round(1 / rank_error)})"
+def approx_numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column the exact count and extremes of its finite values, and their approximate quartiles."""
+    levels = {"minimum": 0, **QUARTILES, "maximum": 1}
+    estimates = quantile_estimates(_numeric_cells(rows, columns), "value", list(levels.values()), ["i"])
+    quantiles = {name: f"quantiles[{place}]" for place, name in enumerate(levels)}
+    return _named(project(estimates, "i", "n", **quantiles), columns)
 
 
-def approx_numeric_summary(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Per column the exact count and extremes, and quartiles off by at most ``rank_error`` in rank."""
-    summary = aggregate(
-        _numeric_cells(rows, columns),
-        ["i"],
-        n="count(value)",
-        minimum="min(value)",
-        maximum="max(value)",
-        quartiles=_approx_quantiles(list(QUARTILES.values()), rank_error),
-    )
-    quartiles = {name: f"quartiles[{place}]" for place, name in enumerate(QUARTILES)}
-    return _named(project(summary, "i", "n", "minimum", **quartiles, maximum="maximum"), columns)
-
-
-def approx_quantiles(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[float], rank_error: float
-) -> list[list[float]]:
-    """For each column, the quantiles of its finite values; an empty list if it has none."""
-    found = dict(aggregate(_numeric_cells(rows, columns), ["i"], found=_approx_quantiles(levels, rank_error)).collect())
-    return [found[i] or [] for i in range(len(columns))]
+def approx_quantiles(rows: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> list[list[float]]:
+    """For each column, the approximate quantiles of its finite values; an empty list if it has none."""
+    estimates = quantile_estimates(_numeric_cells(rows, columns), "value", levels, ["i"])
+    return [found.quantiles or [] for found in sorted(estimates.collect())]
 
 
 def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

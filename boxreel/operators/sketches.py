@@ -1,26 +1,53 @@
-"""Frequent values and distinct counts from summaries of bounded size."""
+"""Distinct counts, quantiles and frequent values from summaries of bounded size."""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project
-from boxreel.functions.sql import quoted
+from boxreel.functions.sql import all_present, array_of, literal, quoted
 
-# A sketch keeps the 2**14 smallest hashes: exact up to there, and 0.8% standard error beyond.
-_SKETCH_BITS = 14
+# A theta sketch keeps the 2**13 smallest hashes: exact up to there, and 1.1% standard error beyond.
+_THETA_BITS = 13
+# A KLL sketch of this size is exact up to as many values, and within 0.07% in rank beyond, 99 times in 100.
+_KLL_SIZE = 4096
+_TASKS_PER_MERGE = 500
 
 
-def distinct_estimate(column: str) -> Column:
-    """Aggregate estimating a non-null column's distinct values.
+def _in_two_merges(rows: DataFrame, by: Sequence[str], column: str, sketch: str, merge: str) -> DataFrame:
+    """Per group the count ``n`` and the ``sketch`` of a column.
+
+    A hot group has a sketch from every task, so they are merged in bundles before they are merged into one.
+    """
+    bundled = derive(rows, _bundle=f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
+    bundles = aggregate(bundled, [*by, "_bundle"], n=f"count({quoted(column)})", sketch=sketch)
+    return aggregate(bundles, by, n="sum(n)", sketch=merge)
+
+
+def distinct_estimates(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Per group the count ``n`` of a column's non-null values, and an ``estimate`` of the distinct ones.
 
     Unlike Spark's HyperLogLog sketch, a theta sketch gives the same answer for any row order.
     """
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(column), _SKETCH_BITS))
+    sketch = f"theta_sketch_agg(xxhash64({quoted(column)}), {_THETA_BITS})"
+    merge = f"theta_union_agg(sketch, {_THETA_BITS})"
+    sketches = _in_two_merges(rows.where(all_present([column])), by, column, sketch, merge)
+    return project(sketches, *by, "n", estimate="theta_sketch_estimate(sketch)")
+
+
+def quantile_estimates(rows: DataFrame, column: str, levels: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Per group the count ``n`` of a double column's values, and the array ``quantiles``, null without any.
+
+    Levels 0 and 1 give the exact extremes. The others are randomised, and may differ a little between runs.
+    """
+    sketch = f"kll_sketch_agg_double({quoted(column)}, {_KLL_SIZE})"
+    merge = f"kll_merge_agg_double(sketch, {_KLL_SIZE})"
+    quantiles = f"IF(n > 0, kll_sketch_get_quantile_double(sketch, {array_of(map(literal, levels))}), NULL)"
+    return project(_in_two_merges(rows, by, column, sketch, merge), *by, "n", quantiles=quantiles)
 
 
 def _frequent_in_batches(top: int, error: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

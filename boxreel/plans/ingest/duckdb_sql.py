@@ -29,12 +29,6 @@ SALES_POSITIONS = f"""
     FROM (SELECT *, {day_first("date_normalized")} AS reldate FROM sales_raw)
 """
 
-COMPLETE_FINANCES = """
-    SELECT movie_id, title, reldate, production_budget, worldwide_box_office, opening_weekend_revenue AS owr_perf
-    FROM movie JOIN performance USING (movie_id)
-    WHERE production_budget + worldwide_box_office + opening_weekend_revenue IS NOT NULL
-"""
-
 USER_SCORES_PER_RUN = """
     SELECT run, movie_id, avg(idvscore) AS userscore_mean, count(*) AS users_n
     FROM user_reviews JOIN movie USING (movie_id)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boxreel.functions.frames import aggregate, union_labelled
 from boxreel.functions.numbers import to_decimal
 from boxreel.operators.profiling import column_profile, text_summary
-from boxreel.operators.sketches import distinct_estimate, frequent_values
+from boxreel.operators.sketches import distinct_estimates, frequent_values
 from boxreel.schemas import EXPERT_REVIEWS, FEEDS, STAGING_NAMES, USER_FEED, USER_REVIEWS, WIDE_REVIEWS
 from boxreel.sources.store import Store
 
@@ -34,8 +34,8 @@ def score_value_counts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, staging: str) -> DataFrame:
     """Estimate how many different users reviewed each url of a delivery."""
-    reviews = Store(spark, staging).read(USER_FEED.table).where("url IS NOT NULL AND reviewer IS NOT NULL")
-    return reviews.groupBy("url").agg(F.expr("count(*) AS row_count"), distinct_estimate("reviewer").alias("reviewers"))
+    reviews = Store(spark, staging).read(USER_FEED.table).where("url IS NOT NULL")
+    return distinct_estimates(reviews, "reviewer", by=["url"]).toDF("url", "row_count", "reviewers")
 
 
 def approx_frequent_values(spark: SparkSession, staging: str, top: int = 20, error: float = 0.0005) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import month_name
-from boxreel.functions.frames import derive, project
-from boxreel.functions.sql import array_of, finite, literal, quoted
+from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.sql import array_of, is_finite, literal, quoted
 from boxreel.operators.approx_ranks import approx_spearman
 from boxreel.operators.clustering import cluster_profiles
 from boxreel.operators.correlation import pearson_and_spearman, rank_variables
-from boxreel.operators.profiling import approx_numeric_summary, approx_quantiles
+from boxreel.operators.profiling import approx_numeric_summary
 from boxreel.operators.wide import pairwise_moments, wide_least_squares
 from boxreel.plans.studies.forecasts import HELD_OUT_FROM
 from boxreel.schemas import WIDE_REVIEW_BASE, WIDE_REVIEWS
@@ -76,12 +76,13 @@ def cluster_review_styles(spark: SparkSession, source: str, styles: int = 8, see
 def _with_model_inputs(reviews: DataFrame, features: list[str], training: DataFrame) -> DataFrame:
     """Add the vector ``features``: which words occur, and the word features.
 
-    A missing feature takes its training median, and an extreme one is held to the usual range.
+    Features are percentages or of that size, so they are held to ±100. A missing one takes its training mean.
     """
-    ranges = approx_quantiles(training, features, (0.002, 0.5, 0.998), rank_error=0.0005)
-    usual = array_of(array_of(map(literal, found or (0, 0, 0))) for found in ranges)
-    tamed = f"(value, usual) -> greatest(usual[0], least(usual[2], nvl({finite('value')}, usual[1])))"
-    numbers = array_to_vector(F.expr(f"zip_with({array_of(map(quoted, features))}, {usual}, {tamed})"))
+    held = f"IF({is_finite('value')}, greatest(-100D, least(100D, value)), NULL)"
+    values = f"transform({array_of(map(quoted, features))}, value -> {held})"
+    cells = training.selectExpr(f"posexplode({values}) AS (i, value)")
+    means = array_of(literal(mean or 0) for _, mean in sorted(aggregate(cells, ["i"], mean="avg(value)").collect()))
+    numbers = array_to_vector(F.expr(f"zip_with({values}, {means}, (value, mean) -> nvl(value, mean))"))
     words = F.regexp_extract_all(F.coalesce("rev", F.lit("")), F.lit(r"\p{L}+"), 0)
     prepared = reviews.withColumns({"numbers": numbers, "words": words})
     steps = [

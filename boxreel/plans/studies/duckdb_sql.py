@@ -1,7 +1,7 @@
 """What the studies return, stated in DuckDB SQL as an independent check."""
 
 from boxreel.functions.duckdb_sql import average_rank, correlation_p, money, pearson, whole_count
-from boxreel.plans.warehouse.duckdb_sql import child_loads, film_load
+from boxreel.plans.warehouse.duckdb_sql import child_loads
 
 
 def _window_scores(reviews: str, day: str, first: int, last: int, side: str) -> str:
@@ -63,16 +63,18 @@ def _budget_figures(prefix: str = "") -> str:
 
 
 _OUTCOMES = ["theatre_count", "opening_weekend_revenue", "avg_run_per_theatre"]
-_BUDGET_TESTS = " UNION ALL ".join(
-    f"""SELECT '{y}' AS variable, {_TESTED}
-        FROM (SELECT count({y}) AS n, {pearson("production_budget", y)} AS r FROM figures)"""
-    for y in _OUTCOMES
-)
-BUDGET_TESTS = f"WITH figures AS ({_budget_figures()}) {_BUDGET_TESTS}"
-BUDGET_TESTS_OF_DELIVERY = f"""
-    WITH {film_load(False)}, {child_loads("loaded_movie", False)}, figures AS ({_budget_figures("loaded_")})
-    {_BUDGET_TESTS}
-"""
+
+
+def budget_tests(prefix: str = "") -> str:
+    """The three tests on the tables ``<prefix>performance`` and ``<prefix>distribution``."""
+    return " UNION ALL ".join(
+        f"""SELECT '{y}' AS variable, {_TESTED}
+            FROM (SELECT count({y}) AS n, {pearson("production_budget", y)} AS r FROM ({_budget_figures(prefix)}))"""
+        for y in _OUTCOMES
+    )
+
+
+BUDGET_TESTS = budget_tests()
 
 
 def both_correlations(points: str, group: str) -> str:

@@ -20,7 +20,7 @@ from boxreel.filesystem import NewFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
 _scoped_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch", default=None)
 
@@ -35,13 +35,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    application, shared = spark.sparkContext.applicationId, _shared_folder(spark)
     with _application_lock:
-        if application not in _application_folders:
-            folder = NewFolder(spark, _shared_folder(spark), "boxreel")
+        if (application, shared) not in _application_folders:
+            folder = NewFolder(spark, shared, "boxreel")
             folder.discard_on_exit()
-            _application_folders[application] = str(folder)
-        return _application_folders[application]
+            _application_folders[application, shared] = str(folder)
+        return _application_folders[application, shared]
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

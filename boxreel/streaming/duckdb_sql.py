@@ -4,7 +4,7 @@ Columns that depend on the order of arrival are left out.
 """
 
 from boxreel.functions.duckdb_sql import day_first, integer
-from boxreel.plans.studies.duckdb_sql import CRITIC_WINDOW_SCORES, USER_WINDOW_SCORES
+from boxreel.plans.studies.duckdb_sql import CRITIC_WINDOW_SCORES, USER_WINDOW_SCORES, budget_tests
 from boxreel.plans.warehouse.duckdb_sql import MERGED_USER_REVIEWS
 
 _LISTINGS = f"""
@@ -14,6 +14,8 @@ _LISTINGS = f"""
 
 BOTH_WINDOW_SCORES = f"SELECT * FROM ({CRITIC_WINDOW_SCORES}) FULL JOIN ({USER_WINDOW_SCORES}) USING (movie_id)"
 
+FINAL_BUDGET_TESTS = budget_tests()
+
 ADDED_REVIEW_KEYS = f"SELECT movie_id, reviewer, datep FROM ({MERGED_USER_REVIEWS}) WHERE is_new"
 
 LISTED_VERSIONS = f"""

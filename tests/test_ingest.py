@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from boxreel.plans.end_to_end import workbooks_to_warehouse
-from boxreel.plans.ingest.access import query_warehouse, warehouse_catalog
+from boxreel.plans.ingest.access import extract_film_finances, query_warehouse, warehouse_catalog
 from boxreel.plans.ingest.exports import csv_export_round_trip, sorted_sales_export
 from boxreel.plans.ingest.staging import stage_csv_headerless, stage_csv_with_header, tidy_staged_table
 from boxreel.plans.ingest.workbooks import (
@@ -259,10 +259,22 @@ def test_catalog_tables(spark, awkward, tmp_path):
     assert not schema.has_column("added", "title") and any((tmp_path / "added").iterdir())
 
 
-def test_a_split_database_read_loses_and_doubles_nothing(spark, tmp_path):
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An embedded, in-memory database. The password is made up for the test."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    # An embedded, in-memory database; the password is made up for the test.
-    database = Database("jdbc:derby:memory:split;create=true", {"user": "app", "password": "not-a-secret"})
+    return Database(f"jdbc:derby:memory:{tmp_path.name};create=true", {"user": "app", "password": "not-a-secret"})
+
+
+def test_extracted_finances_keep_their_values(spark, awkward, database):
+    tables = Store(spark, awkward).read_by_name(["movie", "performance"])
+    for name, rows in tables.items():
+        database.append(rows, f'"{name}"')
+    expected = tables["movie"].drop("url").join(tables["performance"], "movie_id").dropna()
+    assert rows_of(extract_film_finances(spark, database)) == rows_of(expected)
+
+
+def test_a_split_database_read_loses_and_doubles_nothing(spark, database):
     rows = in_order([(None, "no id"), (-(2**62), "低"), (2**62, "🎬"), *((i, "plain") for i in range(20))])
     database.append(small_table(spark, rows, "id bigint, title string"), "films")
     read = database.read_query(spark, "SELECT * FROM films", split_by='"id"', partitions=5)

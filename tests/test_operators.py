@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxreel.operators import sketches
 from boxreel.operators.changes import one_row_per_key, upsert
 from boxreel.operators.components import least_connected
 from boxreel.operators.constraints import ConstraintViolation, Table, enforce, violations
 from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.near_match import near_matches
 from boxreel.operators.ordering import exact_quantiles, number_rows, running_totals, with_previous
-from boxreel.operators.sketches import distinct_estimate, frequent_values
+from boxreel.operators.sketches import distinct_estimates, frequent_values, quantile_estimates
 from boxreel.runtime import small_table
 from tests.brute_force import edit_distance
 from tests.support import configured, rows_of
@@ -141,9 +142,17 @@ def test_frequent_values_list_even_a_flat_column(spark):
     assert [(rank, count, total) for _, rank, _, count, total in found[2:]] == [(rank, 1, 50_000) for rank in (1, 2, 3)]
 
 
-def test_distinct_estimate_ignores_repeats_and_order(spark):
+def test_distinct_estimate_ignores_repeats_and_order(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
     values = spark.range(200_000)
-    estimate, again = (
-        rows.agg(distinct_estimate("id")).first()[0] for rows in (values, values.union(values).coalesce(1))
-    )
+    estimate = distinct_estimates(values, "id", []).first().estimate
+    again = distinct_estimates(values.union(values).coalesce(1), "id", []).first().estimate
     assert estimate == again == pytest.approx(200_000, rel=0.03)
+
+
+def test_estimated_quantiles_are_close_and_their_extremes_exact(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    values = spark.range(0, 1_000_001, numPartitions=9).selectExpr("double(id) AS value")
+    least, *quartiles, greatest = quantile_estimates(values, "value", [0, 0.25, 0.5, 0.75, 1], []).first().quantiles
+    assert (least, greatest) == (0, 1_000_000)
+    assert quartiles == pytest.approx([250_000, 500_000, 750_000], abs=2_000)
