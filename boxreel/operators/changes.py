@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, project, union_labelled
 from boxreel.functions.sql import literal, quoted
-from boxreel.operators.joins import join_skewed
+from boxreel.operators.joins import is_small_change, join_skewed, narrowed_to
 
 
 def one_row_per_key(rows: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +36,11 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def add_totals(target: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``increments`` to a table of sums and counts, column by column and key by key."""
     sums = {column: f"sum({quoted(column)})" for column in increments.columns if column not in key}
-    return aggregate(target.select(*increments.columns).union(increments), key, **sums)
+    target = target.select(*key, *sums)
+    summed = aggregate(narrowed_to(target, increments, key).unionByName(increments), key, **sums)
+    if not is_small_change(increments, target, key):
+        return summed
+    return target.join(increments.select(*key), list(key), "anti").union(summed)
 
 
 def next_id(stored: DataFrame, column: str) -> int:

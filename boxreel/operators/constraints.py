@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import aggregate, derive, project, union_labelled
+from boxreel.functions.frames import aggregate, derive, project, union_all
 from boxreel.functions.sql import all_present, array_of, literal, quoted, stacked, struct_of
-from boxreel.operators.joins import join_skewed
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.runtime import small_table
 
 _EXAMPLES_SHOWN = 5
@@ -98,28 +98,30 @@ def violations(
     """The rules that ``rows`` would break, as (rule, offender) with the offending values in JSON.
 
     ``others`` are the rows the table keeps besides them; faults among those alone do not count.
-    All rules are checked by one aggregate over (rule, values), so each input is read once.
+    All rules are checked by one aggregate over (rule, values).
     """
     rules = _rules(table, with_foreign_key=parent is not None)
     columns = list(dict.fromkeys(column for rule in rules for column in rule.columns))
 
-    def values_under(number: int, rule: _Rule) -> list[str]:
+    def values_under(rule: _Rule) -> list[str]:
         """The not-null rule concerns the rows with a null, and the keys concern the others."""
         concerned = f"({all_present(rule.columns)}) = {rule.kind != 'not null'}"
         cells = [f"CAST({quoted(c) if c in rule.columns else 'NULL'} AS {table.columns[c]})" for c in columns]
-        return [f"IF({concerned}, {number}, NULL)", *cells]
+        return [f"IF({concerned}, {rules.index(rule)}, NULL)", *cells]
 
-    def claims(source: DataFrame, *kinds: str) -> DataFrame:
-        per_rule = [values_under(number, rule) for number, rule in enumerate(rules) if rule.kind in kinds]
-        return source.selectExpr(stacked(per_rule, ", ".join(["_rule", *map(quoted, columns)])))
+    def claims(source: DataFrame, under: Sequence[_Rule], is_new: bool = False) -> DataFrame:
+        names = ", ".join(["_rule", *map(quoted, columns)])
+        return source.selectExpr(f"{is_new} AS _is_new", stacked([values_under(rule) for rule in under], names))
 
-    context = {"unique": others, "foreign key": parent}
-    sources = {kind: claims(source, kind) for kind, source in context.items() if source is not None}
+    sources = [claims(rows, rules, is_new=True)]
+    for rule in rules:
+        if (context := {"unique": others, "foreign key": parent}.get(rule.kind)) is not None:
+            sources.append(claims(narrowed_to(context.select(*rule.columns), rows, rule.columns), [rule]))
     groups = aggregate(
-        union_labelled("_source", {"new": claims(rows, *_BROKEN), **sources}).where("_rule IS NOT NULL"),
+        union_all(sources).where("_rule IS NOT NULL"),
         ["_rule", *columns],
-        _new="count_if(_source = 'new')",
-        _others="count_if(_source != 'new')",
+        _new="count_if(_is_new)",
+        _others="count_if(NOT _is_new)",
     )
     names = array_of(literal(f"{table.name} {rule.kind} ({', '.join(rule.columns)})") for rule in rules)
     broken = groups.where(f"{array_of(_BROKEN[rule.kind] for rule in rules)}[_rule]")

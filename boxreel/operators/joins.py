@@ -46,20 +46,39 @@ class KeySpread:
         return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)"
 
 
+def is_small_change(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the keys of ``changes`` can be broadcast while ``table`` cannot."""
+    return not is_small(table) and is_small(changes.select(*key))
+
+
+def narrowed_to(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose key occurs in ``changes``.
+
+    A small change filters a large table as it is scanned, which spares the table's shuffle in
+    the step that follows. A large change leaves the table as it is.
+    """
+    if not is_small_change(changes, table, key):
+        return table
+    return table.join(changes.select(*key), list(key), "semi").select(*table.columns)
+
+
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", spread: KeySpread | None = None
 ) -> DataFrame:
     """Equi-join in which ``rows`` may have hot keys. ``how`` is inner, left, semi or anti.
 
-    A ``lookup`` within the broadcast limit needs no shuffle, and small ``rows`` cannot overload
-    a task. Otherwise the hot keys are salted, and only their ``lookup`` rows are repeated.
-    Pass ``spread`` to reuse a measurement of the same keys.
+    If either side is within the broadcast limit, the other is not shuffled. Otherwise the hot
+    keys are salted, and only their ``lookup`` rows are repeated. Pass ``spread`` to reuse a
+    measurement of the same keys.
     """
     on = list(on)
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A salted join cannot be of type '{how}'.")
-    if spread is None:
-        spread = KeySpread() if is_small(lookup) or is_small(rows) else KeySpread.measure(rows, on)
+    if spread is None and is_small(lookup):
+        return rows.join(lookup, on, how)
+    if spread is None and is_small(rows):
+        return rows.join(lookup if how == "inner" else narrowed_to(lookup, rows, on), on, how)
+    spread = spread or KeySpread.measure(rows, on)
     if not spread.pieces_by_slot:
         return rows.join(lookup, on, how)
     if rows.select(on).dtypes != lookup.select(on).dtypes:
@@ -82,16 +101,6 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
     return rows.withColumns({column.name: F.lit(only[column.name]).cast(column.dataType) for column in summary.schema})
 
 
-def narrowed_to(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those ``rows`` whose key occurs in ``changes``.
-
-    A small change filters a large table as it is scanned, which spares the table's shuffle in
-    the step that follows. A large change leaves the table as it is.
-    """
-    keys = changes.select(*key)
-    return rows.join(keys, list(key), "semi") if not is_small(rows) and is_small(keys) else rows
-
-
 def materialize_with_span(changes: DataFrame, day: str) -> tuple[DataFrame, str]:
     """``materialize``, and a filter for the span of their dates, with which scans can skip whole files."""
     number = f"unix_date({quoted(day)})"

@@ -5,7 +5,7 @@ from boxreel.plans.studies.duckdb_sql import both_correlations
 
 CRITIC_PAIRS = f"""
     WITH latest AS (
-        SELECT movie_id, reviewer_normalized AS critic, arg_max(idvscore, review_date) AS score
+        SELECT movie_id, reviewer_normalized AS critic, arg_max(idvscore, review_date)::BIGINT AS score
         FROM expert_reviews WHERE idvscore IS NOT NULL GROUP BY ALL
     )
     SELECT a.critic AS critic_a, b.critic AS critic_b, count(*) AS films, avg(a.score - b.score) AS mean_gap,

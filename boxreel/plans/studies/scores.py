@@ -5,11 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.frames import aggregate, derive, project, union_labelled
-from boxreel.operators.changes import add_totals, upsert
-from boxreel.operators.joins import join_skewed
+from boxreel.operators.changes import add_totals
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import quantile_of_totals
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.plans.warehouse.load import open_warehouse
+from boxreel.runtime import materialize
 from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_NAMES
 from boxreel.sources.store import Store
 
@@ -82,10 +83,16 @@ def user_window_scores(spark: SparkSession, warehouse: str, start_after: int = 3
     return window.scores(*Store(spark, warehouse).read_all(window.table, MOVIE.name))
 
 
-def _score_changes(old: DataFrame, changed: DataFrame) -> DataFrame:
-    before = project(old, "movie_id", old_n=USERS.count, old_mean=USERS.mean)
-    after = project(changed, "movie_id", new_n=USERS.count, new_mean=USERS.mean)
-    return before.join(after, "movie_id", "right").fillna({"old_n": 0})
+def _score_changes(old: DataFrame, added: DataFrame) -> DataFrame:
+    before = project(narrowed_to(old, added, ["movie_id"]), "movie_id", n=USERS.count, total=USERS.total)
+    return project(
+        added.join(before, "movie_id", "left"),
+        "movie_id",
+        old_n="nvl(n, 0)",
+        old_mean="total / n",
+        new_n=f"old_n + {USERS.count}",
+        new_mean=f"(nvl(total, 0) + {USERS.total}) / new_n",
+    )
 
 
 def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | None = None) -> DataFrame:
@@ -102,10 +109,10 @@ def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | No
 
     old, films = target.read_all(USER_SCORE_TABLE, MOVIE.name)
     with target.new_version() as draft:
-        added = USERS.totals(USER_REVIEW_LOAD.load(draft, delivery.read(USER_FEED.table), films), films)
-        changed = USERS.with_mean(add_totals(old.join(added, "movie_id", "semi"), added, ["movie_id"]))
-        merged = upsert(old, changed, ["movie_id"])
-        draft.write_all({USER_SCORE_TABLE: merged, "user_score_changes": _score_changes(old, changed)})
+        inserted = USER_REVIEW_LOAD.load(draft, delivery.read(USER_FEED.table), films)
+        added = materialize(USERS.totals(inserted, films))
+        merged = USERS.with_mean(add_totals(old, added, ["movie_id"]))
+        draft.write_all({USER_SCORE_TABLE: merged, "user_score_changes": _score_changes(old, added)})
         draft.notes[USER_SCORE_TABLE] = draft.fingerprint(inputs)
     return target.read("user_score_changes")
 

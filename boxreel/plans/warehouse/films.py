@@ -10,7 +10,7 @@ from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import struct_of
 from boxreel.operators.changes import next_id, upsert
 from boxreel.operators.constraints import enforce
-from boxreel.operators.joins import join_skewed
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import MOVIE
@@ -48,7 +48,7 @@ def judge_candidates(listings: DataFrame, stored: DataFrame | None = None) -> Da
     """
     claims = project(listings, *LISTING, is_stored="false")
     if stored is not None:
-        claims = claims.union(project(stored, *LISTING, is_stored="true"))
+        claims = claims.union(project(narrowed_to(stored, listings, TITLE_AND_DATE), *LISTING, is_stored="true"))
     claims = materialize(aggregate(claims, LISTING, is_listed="bool_or(NOT is_stored)", is_stored="bool_or(is_stored)"))
 
     candidates = claims.where("is_listed")
@@ -71,7 +71,8 @@ def rejected_listings(listings: DataFrame, judged: DataFrame) -> DataFrame:
 
 def with_film_ids(versions: DataFrame, stored: DataFrame) -> DataFrame:
     """Give one listing per url its stored ``movie_id`` or a new one, and a ``status`` saying which."""
-    matched = versions.select(LISTING).join(project(stored, "url", stored_id="movie_id"), "url", "left")
+    ids = narrowed_to(project(stored, "url", stored_id="movie_id"), versions, ["url"])
+    matched = versions.select(LISTING).join(ids, "url", "left")
     return number_rows(matched, "new_id", next_id(stored, "movie_id")).selectExpr(
         "coalesce(stored_id, new_id) AS movie_id", *LISTING, "IF(stored_id IS NULL, 'inserted', 'updated') AS status"
     )

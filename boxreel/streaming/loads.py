@@ -20,7 +20,10 @@ from boxreel.sources.delimited import without_large_content
 from boxreel.sources.store import Draft
 from boxreel.streaming.job import Pace, StreamJob
 
-_LISTING_COLUMNS = "url string, title string, reldate date"
+_FILM_REPORTS = {
+    "movie_versions": "url string, title string, reldate date",
+    "movie_changes": f"{MOVIE.ddl}, status string",
+}
 _CRITIC_KEY = ["url", "reviewer_normalized", "review_date"]
 _CRITIC_COLUMNS = "url string, reviewer_normalized string, review_date date, idvscore int, reviewer string"
 _FIRST_REVIEW_ID = "first streamed review id"
@@ -56,28 +59,42 @@ def stream_stage_csv(spark: SparkSession, source: str, output: str | None = None
     return union_all(_file_totals(staging.read(feed.table), feed) for feed in FEEDS)
 
 
-def _clashing_films(films: DataFrame) -> DataFrame:
+def _clashing_films(films: DataFrame, changes: DataFrame, draft: Draft) -> DataFrame:
+    """The films that share a title and date. After the first batch, a clash is an earlier one or a change."""
+    if draft.has("movie_clashes"):
+        suspects = changes.select(TITLE_AND_DATE).union(draft.read("movie_clashes").select(TITLE_AND_DATE))
+        films = narrowed_to(films, suspects, TITLE_AND_DATE)
     shared = aggregate(films, TITLE_AND_DATE, films="count(*)").where("films > 1")
-    return join_skewed(films, shared, TITLE_AND_DATE)
+    return join_skewed(films, shared, TITLE_AND_DATE).select(*MOVIE.columns, "films")
 
 
-def _upsert_listings(batch: DataFrame, draft: Draft) -> None:
-    listings, stored = read_listings(batch), draft.read(MOVIE.name)
-    arrived = materialize(aggregate(listings.where("reason IS NULL"), LISTING, arrival="max(staged.arrival)"))
+def _unseen(listings: DataFrame, table: DataFrame) -> DataFrame:
+    return listings.select(LISTING).join(narrowed_to(table, listings, ["url"]), LISTING, "anti")
 
-    def write_films() -> None:
-        latest = aggregate(arrived, ["url"], version="max_by(struct(title, reldate), arrival)")
-        changes = with_film_ids(latest.select("url", "version.*").join(stored, LISTING, "anti"), stored)
-        films = upsert(stored, MOVIE.conform(changes), ["movie_id"])
-        current = {MOVIE.name: films, "movie_clashes": partial(_clashing_films, films)}
-        log_changes = partial(draft.write, "movie_changes", changes, append=True)
-        in_parallel(draft.spark, [partial(draft.write_all, current), log_changes])
 
+def _merge_latest(arrived: DataFrame, draft: Draft) -> None:
+    stored = draft.read(MOVIE.name)
+    latest = aggregate(arrived, ["url"], version="max_by(struct(title, reldate), arrival)").select("url", "version.*")
+    changes = with_film_ids(_unseen(latest, stored), stored)
+    films = upsert(stored, MOVIE.conform(changes), ["movie_id"])
+    in_parallel(
+        draft.spark,
+        [
+            lambda: draft.write(MOVIE.name, films),
+            lambda: draft.write("movie_changes", changes, append=True),
+            lambda: draft.write("movie_clashes", _clashing_films(films, changes, draft)),
+        ],
+    )
+
+
+def _upsert_listings(batch: DataFrame, draft: Draft) -> None:
+    listings = read_listings(batch)
+    arrived = materialize(aggregate(listings.where("reason IS NULL"), LISTING, arrival="max(staged.arrival)"))
     logs = {
-        "movie_versions": arrived.select(LISTING).join(draft.read("movie_versions"), LISTING, "anti"),
+        "movie_versions": _unseen(arrived, draft.read("movie_versions")),
         "movie_quarantine": listings.where("reason IS NOT NULL").select("staged.*", "reason").drop("arrival"),
     }
-    in_parallel(draft.spark, [write_films, partial(draft.write_all, logs, append=True)])
+    in_parallel(draft.spark, [lambda: _merge_latest(arrived, draft), lambda: draft.write_all(logs, append=True)])
 
 
 def stream_upsert_movie(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -86,8 +103,7 @@ def stream_upsert_movie(spark: SparkSession, source: str, output: str | None = N
     Films that come to share a title and date are reported in ``movie_clashes``, not rejected.
     """
     job = StreamJob(spark, "upsert_movie", source, output, pace)
-    logs = {"movie_versions": _LISTING_COLUMNS, "movie_changes": f"{MOVIE.ddl}, status string"}
-    (listings,) = job.open([LISTING_FEED.table], copied=[MOVIE.name], created=logs)
+    (listings,) = job.open([LISTING_FEED.table], copied=[MOVIE.name], created=_FILM_REPORTS)
     arrival = "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index)"
     tables = job.run(derive(listings, arrival=arrival), _upsert_listings)
 
@@ -115,7 +131,8 @@ def stream_load_user_reviews(
 
 def _release_reviews(stored_urls: DataFrame, batch: DataFrame, draft: Draft) -> None:
     batch = materialize(batch)
-    known = stored_urls.union(draft.read("listed_films"))
+    # A review that is already waiting can only be released by a listing in this batch.
+    known = narrowed_to(stored_urls.union(draft.read("listed_films")), batch, ["url"])
     newly_listed = batch.where("is_listing").select("url").distinct().join(known, "url", "anti")
     known = known.union(draft.write("listed_films", newly_listed, append=True))
 

@@ -13,6 +13,7 @@ from boxreel.operators.joins import materialize_with_span, narrowed_to
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
 from boxreel.plans.studies.scores import CRITICS, USERS
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
+from boxreel.runtime import materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE, USER_FEED
 from boxreel.sources.store import Draft
 from boxreel.streaming.job import Pace, StreamJob
@@ -27,8 +28,9 @@ _WEEK_COLUMNS = "url string, week_start date, reviews bigint, scored bigint, sco
 
 
 def _update_scores(films: DataFrame, batch: DataFrame, draft: Draft) -> None:
-    added = [side.totals(batch.where(batch.source == side.source), films) for side in _SIDES]
-    totals = add_totals(draft.read("window_scores"), union_all(added, allow_missing=True), ["movie_id"])
+    per_side = [side.totals(batch.where(batch.source == side.source), films) for side in _SIDES]
+    added = materialize(union_all(per_side, allow_missing=True))
+    totals = add_totals(draft.read("window_scores"), added, ["movie_id"])
     draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(totals)))
 
 
