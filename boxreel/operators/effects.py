@@ -6,14 +6,15 @@ by preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989
 one pass per step. Both sets of effects stay distributed; only three numbers per step are fetched.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import literal, quoted
-from boxreel.operators.joins import KeySpread, join_skewed
-from boxreel.runtime import is_small, materialize_and_measure
+from boxreel.operators.joins import repeated_join
+from boxreel.runtime import materialize, materialize_and_measure
 
 _MAX_STEPS = 1000
 
@@ -30,18 +31,14 @@ class Effects:
     raters: DataFrame
 
 
+@dataclass(frozen=True)
 class _Cells:
-    """The count ``n`` and the ``total`` of the scores for each item and rater, and sums over them."""
-
-    def __init__(self, table: DataFrame, penalty: float):
-        self.table = table
-        self.penalty = penalty
-        sides = ("item", "rater")
-        self._spreads = {side: KeySpread() if is_small(table) else KeySpread.measure(table, [side]) for side in sides}
+    """The count ``n`` and the ``total`` of the scores for each item and rater, and joins to them."""
 
-    def with_values(self, side: str, values: DataFrame, column: str) -> DataFrame:
-        """The cells with one column of a table of items or of raters."""
-        return join_skewed(self.table, values.select(side, column), [side], spread=self._spreads[side])
+    table: DataFrame
+    join_items: Callable[[DataFrame], DataFrame]
+    join_raters: Callable[[DataFrame], DataFrame]
+    penalty: float
 
     def item_effects(self, cells: DataFrame, amount: str) -> DataFrame:
         """The effects with which the items best explain an amount given per cell."""
@@ -50,13 +47,13 @@ class _Cells:
 
     def rater_sums(self, items: DataFrame, **sums: str) -> DataFrame:
         """Aggregates per rater over the cells, each with its item's ``effect``."""
-        return aggregate(self.with_values("item", items, "effect"), ["rater"], **sums)
+        return aggregate(self.join_items(items.select("item", "effect")), ["rater"], **sums)
 
 
 def _with_correction(cells: _Cells, raters: DataFrame) -> DataFrame:
     """Add each rater's own best ``correction``, and its ``impact`` on the residuals once items adapt."""
     raters = derive(raters, correction=f"residual / (n + {literal(cells.penalty)})")
-    items = cells.item_effects(cells.with_values("rater", raters, "correction"), "n * correction")
+    items = cells.item_effects(cells.join_raters(raters.select("rater", "correction")), "n * correction")
     absorbed = cells.rater_sums(items, absorbed="sum(n * effect)")
     return derive(raters.join(absorbed, "rater"), impact="residual - absorbed").drop("absorbed")
 
@@ -110,8 +107,9 @@ def two_way_effects(
     named = project(scores, item=quoted(item), rater=quoted(rater), score=f"double({quoted(score)})").dropna()
     counted = aggregate(named, ["item", "rater"], n="count(*)", total="sum(score)")
     table, overall = materialize_and_measure(counted, mean="sum(total) / sum(n)")
-    cells, centred = _Cells(table, penalty), f"(total - n * {literal(overall['mean'] or 0)})"
-
-    raters = _rater_effects(cells, centred, tolerance, steps).select("rater", "n", "effect")
-    items = cells.item_effects(cells.with_values("rater", raters, "effect"), f"{centred} - n * effect")
+    centred = f"(total - n * {literal(overall['mean'] or 0)})"
+    with repeated_join(table, ["item"]) as join_items, repeated_join(table, ["rater"]) as join_raters:
+        cells = _Cells(table, join_items, join_raters, penalty)
+        raters = _rater_effects(cells, centred, tolerance, steps).select("rater", "n", "effect")
+        items = materialize(cells.item_effects(join_raters(raters.drop("n")), f"{centred} - n * effect"))
     return Effects(overall["mean"], items.withColumnRenamed("item", item), raters.withColumnRenamed("rater", rater))

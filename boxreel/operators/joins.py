@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -40,10 +41,21 @@ class KeySpread:
         piece = sum(loads.values()) / (partitions * _PIECES_PER_PARTITION)
         return cls(slots, {slot: math.ceil(load / piece) for slot, load in loads.items() if load > 2 * piece})
 
-    def pieces(self, key: Sequence[str]) -> str:
-        """SQL for the number of pieces that a row's key is split into."""
+    def salted(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``_salt``, the piece of its key that each row falls in."""
+        # The partition id spreads exact copies too. Floats are left out: a retried task may round
+        # them differently, and a row that changed its salt would be lost or doubled.
+        stable = [quoted(name) for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+        row_hash = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
+        return derive(rows, _salt=f"int(pmod({row_hash}, {self._pieces(key)}))")
+
+    def repeated(self, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Each row once for every ``_salt`` of its key."""
+        return derive(lookup, _salt=f"explode(sequence(0, {self._pieces(key)} - 1))")
+
+    def _pieces(self, key: Sequence[str]) -> str:
         entries = ", ".join(f"{slot}L, {pieces}" for slot, pieces in self.pieces_by_slot.items())
-        return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)"
+        return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)" if entries else "1"
 
 
 def is_small_change(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> bool:
@@ -83,14 +95,26 @@ def join_skewed(
         return rows.join(lookup, on, how)
     if rows.select(on).dtypes != lookup.select(on).dtypes:
         raise TypeError(f"The key {on} must have the same types on both sides to hash alike.")
+    return spread.salted(rows, on).join(spread.repeated(lookup, on), [*on, "_salt"], how).drop("_salt")
+
 
-    # The partition id spreads exact copies too. Floats are left out: a retried task may round
-    # them differently, and a row that changed its salt would be lost or doubled.
-    stable = [quoted(name) for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    row_hash = f"xxhash64({', '.join(['spark_partition_id()', *stable])})"
-    salted = derive(rows, _salt=f"int(pmod({row_hash}, {spread.pieces(on)}))")
-    repeated = derive(lookup, _salt=f"explode(sequence(0, {spread.pieces(on)} - 1))")
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+@contextmanager
+def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins stored ``rows`` to one lookup after another, as ``join_skewed`` would.
+
+    Large ``rows`` are salted, shuffled and sorted once and cached that way, so each join moves
+    only its lookup. A lost part of the cache is rebuilt from the stored rows.
+    """
+    if is_small(rows):
+        yield lambda lookup: rows.join(lookup, list(on))
+        return
+    spread, key = KeySpread.measure(rows, on), [*on, "_salt"]
+    arranged = spread.salted(rows, on).repartition(shuffle_partitions(rows.sparkSession), *key)
+    arranged = arranged.sortWithinPartitions(*key).persist()
+    try:
+        yield lambda lookup: arranged.join(spread.repeated(lookup, on), key).drop("_salt")
+    finally:
+        arranged.unpersist()
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:

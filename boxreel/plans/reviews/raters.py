@@ -7,7 +7,6 @@ from boxreel.functions.frames import project
 from boxreel.operators.agreement import rater_agreement
 from boxreel.operators.effects import two_way_effects
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import materialize
 from boxreel.schemas import EXPERT_REVIEWS, USER_REVIEWS
 from boxreel.sources.store import Store
 
@@ -46,7 +45,7 @@ def predict_user_scores(spark: SparkSession, warehouse: str, held_out_from_day:
     training = scored.where(~is_held_out)
     lowest, highest = training.agg(F.min("idvscore"), F.max("idvscore")).first()
     effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", penalty=2.0, steps=2)
-    appeal = materialize(project(effects.items, "movie_id", appeal="effect"))
+    appeal = project(effects.items, "movie_id", appeal="effect")
     held_out = join_skewed(scored.where(is_held_out), appeal, ["movie_id"], "left")
     held_out = join_skewed(held_out, project(effects.raters, "reviewer", habit="effect"), ["reviewer"], "left")
     estimate = F.expr("nvl(appeal, 0) + nvl(habit, 0)") + effects.mean

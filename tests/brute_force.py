@@ -77,7 +77,7 @@ class Ols:
 
 
 def partial_r(x, y, z) -> float:
-    return pearson(Ols.of(x, z).residuals, Ols.of(y, z).residuals)
+    return pearson(Ols.of(x, z).residuals, Ols.of(y, z).residuals) if len(x) >= 3 else math.nan
 
 
 def csv_records(text: str, escape: str) -> list[list[str | None] | None]:

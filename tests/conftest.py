@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, settings
 
 from boxreel.session import get_session
 from tests.awkward import awkward_tables
-from tests.support import STAGE_ATTEMPTS, configured, write_tables
+from tests.support import AS_IF_LARGE, STAGE_ATTEMPTS, configured, write_tables
 
 settings.register_profile(
     "spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -23,9 +23,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with configured(spark, options):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

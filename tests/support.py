@@ -17,6 +17,8 @@ import pyarrow.parquet as pq
 
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
 
+# Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 STAGE_ATTEMPTS = 100
 FEATURES = ["wc", "tone", "wps", "posemo", "filler"]
 COLUMNS = {

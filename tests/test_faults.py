@@ -8,8 +8,8 @@ from boxreel.plans.quality.matching import film_identity_groups
 from boxreel.plans.studies.budget import budget_study_matrices
 from boxreel.plans.warehouse.load import load_warehouse
 from boxreel.plans.warehouse.maintenance import cascade_key_update
-from tests.support import STAGE_ATTEMPTS, assert_matches_sql
-from tests.test_jobs_against_sql import EXPECTED
+from tests.expected import assert_as_expected
+from tests.support import STAGE_ATTEMPTS
 
 
 @pytest.fixture
@@ -31,4 +31,4 @@ def losing_shuffle_files(spark):
 
 @pytest.mark.parametrize("job", [load_warehouse, cascade_key_update, film_identity_groups, budget_study_matrices])
 def test_results_survive_lost_shuffle_files(spark, sample, as_if_large, losing_shuffle_files, job):
-    assert_matches_sql(job(spark, sample), sample, EXPECTED[job])
+    assert_as_expected(job, job(spark, sample), sample)

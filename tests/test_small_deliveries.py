@@ -9,8 +9,8 @@ from boxreel.sources.store import Store
 from boxreel.streaming import loads
 from boxreel.streaming.job import Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, configured, write_tables
-from tests.test_jobs_against_sql import EXPECTED, OPEN_COLUMNS
+from tests.expected import assert_as_expected
+from tests.support import configured, write_tables
 
 EXTRA_FILMS = range(10_000, 50_000)
 
@@ -36,7 +36,7 @@ def test_loads_leave_the_stored_rows_where_they_are(spark, folder, job):
     before = shuffled_bytes(spark)
     result = job(spark, folder)
     assert 0 < shuffled_bytes(spark) - before < len(EXTRA_FILMS)
-    assert_matches_sql(result, folder, EXPECTED[job], OPEN_COLUMNS[job])
+    assert_as_expected(job, result, folder)
 
 
 def test_only_the_first_batch_of_listings_checks_every_film_for_clashes(spark, folder):
@@ -50,4 +50,4 @@ def test_only_the_first_batch_of_listings_checks_every_film_for_clashes(spark, f
 
 @pytest.mark.parametrize("job", [refresh_window_scores, loads.stream_upsert_movie, loads.stream_reviews_await_film])
 def test_narrowing_changes_no_result(spark, folder, job):
-    assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
+    assert_as_expected(job, job(spark, folder), folder)

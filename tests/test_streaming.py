@@ -13,8 +13,8 @@ from boxreel.filesystem import Location
 from boxreel.sources.store import Store
 from boxreel.streaming import job as stream_job
 from boxreel.streaming import loads, statistics
-from tests.support import arrow_table, assert_matches_sql, rows_of, write_tables
-from tests.test_jobs_against_sql import EXPECTED, OPEN_COLUMNS
+from tests.expected import EXPECTED, assert_as_expected
+from tests.support import arrow_table, rows_of, write_tables
 
 
 def deliver(folder: Path, table: str, rows: list) -> None:
@@ -23,9 +23,7 @@ def deliver(folder: Path, table: str, rows: list) -> None:
     pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize(
-    "job", [job for job in EXPECTED if job.__name__.startswith("stream")], ids=lambda job: job.__name__
-)
+@pytest.mark.parametrize("job", [job for job in EXPECTED if job.__name__.startswith("stream")])
 def test_stops_around_a_publish_neither_lose_nor_double_rows(spark, awkward, tmp_path, monkeypatch, job):
     publish, calls = Location.create_text, count(1)
 
@@ -40,7 +38,7 @@ def test_stops_around_a_publish_neither_lose_nor_double_rows(spark, awkward, tmp
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="made up for the test"):
             job(spark, awkward, str(tmp_path))
-    assert_matches_sql(job(spark, awkward, str(tmp_path)), awkward, EXPECTED[job], OPEN_COLUMNS.get(job, ()))
+    assert_as_expected(job, job(spark, awkward, str(tmp_path)), awkward)
 
 
 def test_each_csv_file_is_staged_once_however_old(spark, tmp_path):
@@ -104,5 +102,5 @@ def test_a_review_waits_for_its_listing_across_a_restart(spark, tmp_path):
 def test_long_streams_merge_their_parts(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(stream_job, "_MAX_PARTS", 2)
     job = statistics.stream_weekly_review_volume
-    assert_matches_sql(job(spark, awkward, str(tmp_path), stream_job.Pace(backlog_batches=5)), awkward, EXPECTED[job])
+    assert_as_expected(job, job(spark, awkward, str(tmp_path), stream_job.Pace(backlog_batches=5)), awkward)
     assert len(Store(spark, tmp_path).folders("review_scores")) <= 2
