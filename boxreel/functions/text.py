@@ -8,9 +8,7 @@ from pyspark.sql.types import StringType
 from boxreel.functions.sql import ColumnOrName
 
 # Unicode white space, no-break spaces included, and the four ASCII separator controls.
-_SPACE = r"[\s\x1c-\x1f]"
-# The look-behind keeps the search linear on long runs of inner spaces.
-_OUTER_SPACE = rf"(?U)\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x10000))))
 # Texts that exports write for a missing value: nothing, NULL and \N.
 _NULL_TOKEN = r"(?i)\A *+(?:NULL|\\N)? *+\z"
 
@@ -20,9 +18,13 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def _replaced(text: ColumnOrName, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends; ``trim`` only knows the plain space."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def blank_to_null(text: ColumnOrName) -> Column:
@@ -41,8 +43,8 @@ def is_null_token(text: ColumnOrName) -> Column:
 
 def clean_cell(text: ColumnOrName) -> Column:
     """Put a cell on one line, without double quotes, leading pipes or padding. Empty is null."""
-    one_line = strip(F.regexp_replace(text, r"[\r\n]", " "))
-    return blank_to_null(strip(F.regexp_replace(one_line, r'\A["|]++|"', "")))
+    one_line = strip(_replaced(_replaced(text, "\r", " "), "\n", " "))
+    return blank_to_null(strip(F.ltrim(_replaced(one_line, '"', ""), F.lit("|"))))
 
 
 def drop_dot_runs(text: ColumnOrName) -> Column:
@@ -73,5 +75,5 @@ def fold_title(title: ColumnOrName) -> Column:
 
 def critic_name(byline: ColumnOrName) -> Column:
     """One spelling for a critic's bylines: no leading ``By``, case, accents or extra spaces."""
-    words = F.regexp_replace(strip(lower_without_accents(byline)), rf"(?U){_SPACE}+", " ")
+    words = F.regexp_replace(strip(lower_without_accents(byline)), f"[{_SPACES}]+", " ")
     return blank_to_null(F.regexp_replace(words, r"\Aby ", ""))
