@@ -22,3 +22,13 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, awkward, tmp_path)
 def test_sql_values_are_given_as_json(spark, awkward, capsys):
     main(["query_warehouse", awkward, "SELECT url FROM movie WHERE movie_id = :id", "--values", '{"id": -5}'])
     assert "u/lonely" in capsys.readouterr().out
+
+
+def test_from_files_to_a_warehouse_table(spark, tmp_path, capsys):
+    landing, staging, warehouse = (tmp_path / name for name in ("landing", "staging", "warehouse"))
+    landing.mkdir()
+    (landing / "metaclean.csv").write_text(f"header\nu/1,Made-up Film{',' * 11}01/02/2020\n")
+    main(["stage_csv", str(landing), "--staging", str(staging)])
+    main(["load_warehouse", str(staging), "--warehouse", str(warehouse), "--strict"])
+    main(["read_table", str(warehouse), "movie"])
+    assert "1|u/1|Made-up Film|2020-02-01|" in capsys.readouterr().out
