@@ -59,11 +59,10 @@ def owners(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row is the first or differs from the one before."""
-    changed = np.arange(len(columns[0])) == 0
-    for column in columns:
-        changed[1:] |= column[1:] != column[:-1]
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before."""
+    changed = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=changed[1:])
     return changed
 
 

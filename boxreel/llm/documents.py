@@ -19,6 +19,11 @@ def texts(docs: DataFrame, *others: str) -> DataFrame:
     return project(docs, *others, doc_id="bigint(doc_id)", text=TEXT)
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """Mark narrow rows that grow with the corpus for a join to its texts: never broadcast, and no sort of the texts."""
+    return facts.hint("shuffle_hash")
+
+
 def wrapped(docs: DataFrame, /, **formulas: str) -> DataFrame:
     """Each row as one column ``row`` beside the formulas, so that no working name can clash with the caller's."""
     return project(docs, row="struct(*)", **formulas)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import literal
-from boxreel.llm.documents import ORDERING_ID, TEXT, wrapped
+from boxreel.llm.documents import ORDERING_ID, TEXT, per_document, wrapped
 from boxreel.llm.kneser_ney import KneserNey
 from boxreel.llm.scratch import settle
 from boxreel.operators.joins import join_skewed
@@ -44,7 +44,7 @@ def _thresholds(held_out: DataFrame, calibration: Calibration) -> tuple[DataFram
 
 def _verdicts(docs: DataFrame, trusted: DataFrame, order: int, calibration: Calibration) -> DataFrame:
     rows = project(docs, "doc_id", "lang", "text", digest=_DIGEST)
-    trusted = materialize(trusted.select("doc_id").distinct())
+    trusted = per_document(materialize(trusted.select("doc_id").distinct()))
     # Chosen by text, so that the model has seen no copy of a text that calibrates it.
     is_held_out = f"pmod(digest, {calibration.held_out_one_in}) = 0"
     model = KneserNey.train(rows.where(f"NOT {is_held_out} AND text != ''").join(trusted, "doc_id", "semi"), order)
@@ -79,4 +79,4 @@ def keep_fluent(
     """The rows of ``docs``, unchanged, that ``classify_quality`` keeps."""
     rejected = project(_verdicts(docs, trusted, order, calibration).where("NOT kept"), "digest", "key", id=ORDERING_ID)
     rows = wrapped(docs, id=ORDERING_ID, digest=_DIGEST, key=_LANGUAGE_KEY)
-    return rows.join(rejected, ["id", "digest", "key"], "anti").select("row.*")
+    return rows.join(per_document(rejected), ["id", "digest", "key"], "anti").select("row.*")
