@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, project
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import materialize, materialize_and_measure
+from boxreel.runtime import Passes, materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -29,9 +29,9 @@ def least_connected(edges: DataFrame) -> DataFrame:
     neighbours, and each is written out, so neither hubs nor lost executors hold it up.
     """
     links = materialize(project(edges.where("a != b"), high="greatest(a, b)", low="least(a, b)").distinct())
-    steps, quiet_steps = cycle([_small_star, _large_star]), 0
+    steps, passes, quiet_steps = cycle([_small_star, _large_star]), Passes(), 0
     while quiet_steps < 2:
         relinked = aggregate(next(steps)(links), ["high", "low"], moved="bool_or(moved)")
-        relinked, seen = materialize_and_measure(relinked, moves="count_if(moved)")
+        relinked, seen = passes.store(relinked, moves="count_if(moved)")
         links, quiet_steps = relinked.drop("moved"), 0 if seen["moves"] else quiet_steps + 1
     return project(links, node="high", root="low")

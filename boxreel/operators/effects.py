@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import literal, quoted
 from boxreel.operators.joins import repeated_join
-from boxreel.runtime import materialize, materialize_and_measure
+from boxreel.runtime import Passes, materialize, materialize_and_measure
 
 _MAX_STEPS = 1000
 
@@ -58,15 +58,13 @@ def _with_correction(cells: _Cells, raters: DataFrame) -> DataFrame:
     return derive(raters.join(absorbed, "rater"), impact="residual - absorbed").drop("absorbed")
 
 
-def _rater_effects(cells: _Cells, centred: str, tolerance: float, steps: int | None) -> DataFrame:
+def _rater_effects(cells: _Cells, centred: str, tolerance: float) -> DataFrame:
     items = cells.item_effects(cells.table, centred)
     raters = cells.rater_sums(items, n="sum(n)", residual=f"sum({centred} - n * effect)")
     raters = derive(raters, effect="0D", direction="0D", direction_impact="0D")
-    energy = stride = None
+    passes, energy, stride = Passes(), None, None
     for taken in range(_MAX_STEPS):
-        if taken == steps:
-            return raters
-        raters, sums = materialize_and_measure(
+        raters, sums = passes.store(
             _with_correction(cells, raters),
             energy="sum(residual * correction)",
             curvature="sum(impact * correction)",
@@ -92,24 +90,15 @@ def _rater_effects(cells: _Cells, centred: str, tolerance: float, steps: int | N
 
 
 def two_way_effects(
-    scores: DataFrame,
-    item: str,
-    rater: str,
-    score: str,
-    penalty: float = 1.0,
-    tolerance: float = 1e-6,
-    steps: int | None = None,
+    scores: DataFrame, item: str, rater: str, score: str, penalty: float = 1.0, tolerance: float = 1e-6
 ) -> Effects:
-    """Fit ``score = mean + item effect + rater effect``; no effect is off by more than ``tolerance``.
-
-    Where close is enough, as for predictions, ``steps`` ends the search after that many steps.
-    """
+    """Fit ``score = mean + item effect + rater effect``; no effect is off by more than ``tolerance``."""
     named = project(scores, item=quoted(item), rater=quoted(rater), score=f"double({quoted(score)})").dropna()
     counted = aggregate(named, ["item", "rater"], n="count(*)", total="sum(score)")
     table, overall = materialize_and_measure(counted, mean="sum(total) / sum(n)")
     centred = f"(total - n * {literal(overall['mean'] or 0)})"
     with repeated_join(table, ["item"]) as join_items, repeated_join(table, ["rater"]) as join_raters:
         cells = _Cells(table, join_items, join_raters, penalty)
-        raters = _rater_effects(cells, centred, tolerance, steps).select("rater", "n", "effect")
+        raters = _rater_effects(cells, centred, tolerance).select("rater", "n", "effect")
         items = materialize(cells.item_effects(join_raters(raters.drop("n")), f"{centred} - n * effect"))
     return Effects(overall["mean"], items.withColumnRenamed("item", item), raters.withColumnRenamed("rater", rater))

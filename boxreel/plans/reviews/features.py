@@ -76,10 +76,11 @@ def cluster_review_styles(spark: SparkSession, source: str, styles: int = 8, see
 def _with_model_inputs(reviews: DataFrame, features: list[str], training: DataFrame) -> DataFrame:
     """Add the vector ``features``: which words occur, and the word features.
 
-    Features are percentages or of that size, so they are held to ±100. A missing one takes its training mean.
+    Features go through a scaled inverse hyperbolic sine, which leaves percentages nearly as they are
+    and tames huge counts without making any two values alike. A missing one takes its training mean.
     """
-    held = f"IF({is_finite('value')}, greatest(-100D, least(100D, value)), NULL)"
-    values = f"transform({array_of(map(quoted, features))}, value -> {held})"
+    tamed = f"IF({is_finite('value')}, 100 * sign(value) * asinh(abs(value) / 100), NULL)"
+    values = f"transform({array_of(map(quoted, features))}, value -> {tamed})"
     cells = training.selectExpr(f"posexplode({values}) AS (i, value)")
     means = array_of(literal(mean or 0) for _, mean in sorted(aggregate(cells, ["i"], mean="avg(value)").collect()))
     numbers = array_to_vector(F.expr(f"zip_with({values}, {means}, (value, mean) -> nvl(value, mean))"))

@@ -35,16 +35,19 @@ def critic_agreement(spark: SparkSession, warehouse: str, min_films: int = 5) ->
     )
 
 
-def predict_user_scores(spark: SparkSession, warehouse: str, held_out_from_day: int = 25) -> DataFrame:
+def predict_user_scores(
+    spark: SparkSession, warehouse: str, held_out_from_day: int = 25, tolerance: float = 0.001
+) -> DataFrame:
     """Predict user scores as the film's appeal plus the user's habit.
 
-    Reviews written late in their month are held out and predicted; the others train the model.
+    Reviews written late in their month are held out and predicted; the others train the model,
+    until no appeal or habit is off by more than ``tolerance``.
     """
     scored = Store(spark, warehouse).read(USER_REVIEWS.name).where("idvscore IS NOT NULL")
     is_held_out = F.dayofmonth("datep") >= held_out_from_day
     training = scored.where(~is_held_out)
     lowest, highest = training.agg(F.min("idvscore"), F.max("idvscore")).first()
-    effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", penalty=2.0, steps=2)
+    effects = two_way_effects(training, "movie_id", "reviewer", "idvscore", penalty=2.0, tolerance=tolerance)
     appeal = project(effects.items, "movie_id", appeal="effect")
     held_out = join_skewed(scored.where(is_held_out), appeal, ["movie_id"], "left")
     held_out = join_skewed(held_out, project(effects.raters, "reviewer", habit="effect"), ["reviewer"], "left")

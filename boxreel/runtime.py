@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -66,22 +67,48 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
 
 
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
     Unlike a cache, the table survives lost executors, cuts the lineage and tells the
     planner its real size.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    return _stored_at(scratch_folder(rows.sparkSession, "table"), rows)
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also evaluating the given SQL aggregates in the same pass."""
+def write_and_measure(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, /, **metrics: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """What ``write`` makes of ``rows``, and the given SQL aggregates over them from the same pass."""
     observation = Observation()
     columns = [F.expr(f"{formula} AS {name}") for name, formula in metrics.items()]
-    return materialize(rows.observe(observation, *columns)), observation.get
+    return write(rows.observe(observation, *columns)), observation.get
+
+
+def materialize_and_measure(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also evaluating the given SQL aggregates in the same pass."""
+    return write_and_measure(materialize, rows, **metrics)
+
+
+class Passes:
+    """The scratch tables of an iteration, in which each pass reads only the one before."""
+
+    def __init__(self):
+        self._newest: NewFolder | None = None
+
+    def store(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_and_measure``, then free the table of the pass before."""
+        spark, superseded = rows.sparkSession, self._newest
+        self._newest = NewFolder(spark, _scoped_folder.get() or _application_folder(spark), "pass")
+        stored = write_and_measure(partial(_stored_at, str(self._newest)), rows, **metrics)
+        if superseded:
+            superseded.discard()
+        return stored
 
 
 def is_small(rows: DataFrame) -> bool:

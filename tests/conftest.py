@@ -30,6 +30,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of generated tables with the usual dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

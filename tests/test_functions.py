@@ -131,3 +131,16 @@ def test_t_critical_values(spark):
     rows = with_t_critical(small_table(spark, zip([*sizes, 0, None]), "df bigint"), "df", 0.95)
     got = [row[0] for row in rows.select(F.col("t_critical")).collect()]
     assert got == [*(pytest.approx(brute_force.t_critical(df), rel=1e-9) for df in sizes), None, None]
+
+
+def test_the_tail_does_not_jump_where_its_formula_changes(spark):
+    cases = small_table(spark, [(f, k) for f in (0.01, 1.0, 4.0, 30.0) for k in (1, 2, 9)], "f double, k int")
+    tails = cases.selectExpr(*(f_tail("f", "k", df) for df in ("9999999", "1e7")))
+    for below, above in tails.collect():
+        assert below == pytest.approx(above, rel=1e-6, abs=0)
+
+
+def test_the_critical_value_is_right_on_both_sides_of_its_last_refinement(spark):
+    sizes = with_t_critical(small_table(spark, [(1000,), (1001,)], "df int"), "df", 0.95)
+    for df, critical in sizes.collect():
+        assert critical == pytest.approx(brute_force.t_critical(df), rel=1e-9)
