@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import derive, project
+from boxreel.operators.joins import KeySpread, join_skewed
 
 _SEGMENTS = 16
 
@@ -32,6 +33,7 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_days: int) -> DataFr
     left = _signatures(probes, 1, max_days, period_days)
     right = _signatures(targets, 0, 0, period_days).withColumnsRenamed({"text": "target_text", "day": "target_day"})
     # Size estimates do not see the explosions, so they must not lead to a broadcast.
-    candidates = left.join(right.hint("merge"), ["signature", "period"]).drop("signature", "period")
+    key = ["signature", "period"]
+    candidates = join_skewed(left, right.hint("merge"), key, spread=KeySpread.measure(left, key)).drop(*key)
     close = candidates.where(f"abs(datediff(day, target_day)) <= {max_days}")
     return derive(close, edits="levenshtein(text, target_text, 1)").where("edits >= 0").distinct()

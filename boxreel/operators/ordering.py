@@ -6,17 +6,17 @@ written out first, because Spark draws their bounds from a sample.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project
-from boxreel.functions.sql import ColumnOrName, all_present, array_of, literal, quoted
-from boxreel.runtime import materialize_and_measure
+from boxreel.functions.sql import ColumnOrName, all_present, literal, quoted
+from boxreel.runtime import materialize, materialize_and_measure
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
+_BROADCAST_RANGES = 1_000_000
 
 
 def _stored_with_range(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -26,11 +26,10 @@ def _stored_with_range(rows: DataFrame) -> tuple[DataFrame, int]:
     return ranged, seen["ranges"]
 
 
-def _sum_of_earlier_ranges(ranged: DataFrame, ranges: int, weight: str) -> str:
-    """SQL for the summed ``weight`` of the ranges before a row's. Fetches one number per range."""
-    sizes = dict(aggregate(ranged, ["_range"], size=f"sum({weight})").collect()) if ranges > 1 else {}
-    offsets = accumulate((sizes.get(number, 0) for number in range(ranges - 1)), initial=0)
-    return f"{array_of(f'{offset}L' for offset in offsets)}[_range]"
+def _earlier_ranges(ranged: DataFrame, weight: str) -> DataFrame:
+    """For each range, ``_earlier``: the summed ``weight`` of those before it. One row per partition meets in a task."""
+    sizes = aggregate(ranged, ["_range"], _size=f"sum({weight})").coalesce(1)
+    return project(sizes, "_range", _earlier="sum(_size) OVER (PARTITION BY _range < 0 ORDER BY _range) - _size")
 
 
 def _led_by(carried: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:
@@ -47,8 +46,12 @@ def number_rows(rows: DataFrame, name: str, start: int = 1, order: Sequence[Colu
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged, ranges = _stored_with_range(derive(rows, _place=f"monotonically_increasing_id() % {1 << _ROW_BITS}"))
-    number = f"{start} + {_sum_of_earlier_ranges(ranged, ranges, '1')} + _place"
-    return ranged.withColumn(name, F.expr(number)).drop("_range", "_place")
+    if ranges == 1:
+        ranged = derive(ranged, _earlier="0")
+    else:
+        offsets = materialize(_earlier_ranges(ranged, "1"))
+        ranged = ranged.join(offsets.hint("broadcast") if ranges <= _BROADCAST_RANGES else offsets, "_range")
+    return ranged.withColumn(name, F.expr(f"{start} + _earlier + _place")).drop("_range", "_place", "_earlier")
 
 
 def running_totals(counts: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -67,8 +70,7 @@ def running_totals(counts: DataFrame, order: Sequence[ColumnOrName], by: Sequenc
         )
         added["total"] = F.max("total").over(in_range)
     else:
-        numbers = counts.sparkSession.range(ranges, numPartitions=1)
-        carried = project(numbers, _range="int(id)", n=_sum_of_earlier_ranges(ranged, ranges, "n"))
+        carried = _earlier_ranges(ranged, "n").withColumnRenamed("_earlier", "n")
     return _led_by(carried, ranged, ranges).withColumns(added).where("_own").select(*counts.columns, *added)
 
 
