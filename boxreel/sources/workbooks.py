@@ -5,8 +5,10 @@ the format caps a tab at 1,048,576 rows. Only the unpacking runs in Python.
 """
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -19,7 +21,12 @@ from pyspark.sql import DataFrame
 
 # The spreadsheet standard's built-in number formats that show a day.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+# The bytes are in memory by the time they are decoded, so even an OSError can only mean a damaged file.
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError),
+    *(OSError, EOFError, LookupError, ValueError, OverflowError, RuntimeError),
+)
+_BATCH_BYTES = 4 << 20
 _ROW_SCHEMA = pa.schema(
     [("file_name", pa.string()), ("row_no", pa.int32()), ("cells", pa.list_(pa.string())), ("error", pa.string())]
 )
@@ -92,15 +99,30 @@ def _first_tab(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             row.clear()
 
 
+def _row_batches(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for row_no, cells in _first_tab(content):
+        rows.append({"file_name": name, "row_no": row_no, "cells": cells})
+        size += len(name) + 8 * len(cells) + sum(map(len, filter(None, cells)))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _ROW_SCHEMA)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ROW_SCHEMA)
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A sheet's batches wait, compressed to about the size of its file, until all of it has proved readable."""
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for file in (file for batch in batches for file in batch.to_pylist()):
-        name = file["file_name"]
+        name, waiting = file["file_name"], pa.BufferOutputStream()
         try:
-            rows = [{"file_name": name, "row_no": n, "cells": cells} for n, cells in _first_tab(file["content"])]
-            decoded = pa.RecordBatch.from_pylist(rows, _ROW_SCHEMA)
+            with pa.ipc.new_stream(waiting, _ROW_SCHEMA, options=compressed) as writer:
+                for rows in _row_batches(name, file["content"]):
+                    writer.write(rows)
         except _DAMAGE as error:
-            decoded = pa.RecordBatch.from_pylist([{"file_name": name, "error": repr(error)}], _ROW_SCHEMA)
-        yield decoded
+            yield pa.RecordBatch.from_pylist([{"file_name": name, "error": repr(error)}], _ROW_SCHEMA)
+        else:
+            yield from pa.ipc.open_stream(waiting.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def read_sheet_rows(files: DataFrame) -> DataFrame:
