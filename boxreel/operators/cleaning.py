@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import literal, quoted
-from boxreel.functions.text import clean_cell, drop_dot_runs, header_to_name, is_null_token
+from boxreel.functions.text import clean_cell, drop_dot_runs, header_to_name
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import small_table
+from boxreel.runtime import materialize_and_measure, small_table
 
 TITLE = "title"
 
@@ -32,19 +32,22 @@ def _named(columns: DataFrame) -> DataFrame:
     return derive(counted, column_name="IF(repeat = 1, name, concat(name, '_', repeat))")
 
 
-def tidy_table(rows: DataFrame) -> DataFrame:
-    """``clean_table`` after normalising the headers and dropping the columns without any value."""
+def without_null_tokens(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Turn the texts that are one of ``tokens``, in any case, into nulls."""
+    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
+    spellings = [token.upper() for token in tokens]
+    return rows.withColumns({name: F.when(~F.upper(text).isin(spellings), text) for name, text in texts.items()})
+
+
+def tidy_table(rows: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Normalise the headers, clean the cells, null the ``null_tokens``, then drop empty rows and columns."""
     given = [("", i, header or None) for i, header in enumerate(rows.columns)]
     headers = _named(small_table(rows.sparkSession, given, "file_name string, i int, header string"))
     named = rows.toDF(*(name for _, name in sorted(headers.select("i", "column_name").collect())))
-    filled = named.selectExpr(*(f"count({quoted(name)})" for name in named.columns)).first()
-    return clean_table(named.select([quoted(name) for name, cells in zip(named.columns, filled) if cells]))
-
-
-def without_null_tokens(rows: DataFrame) -> DataFrame:
-    """Turn the texts that only spell a missing value into nulls."""
-    texts = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
-    return rows.withColumns({name: F.when(~is_null_token(text), text) for name, text in texts.items()})
+    counts = {f"filled_{i}": f"count({quoted(name)})" for i, name in enumerate(named.columns)}
+    cleaned, filled = materialize_and_measure(without_null_tokens(clean_table(named), null_tokens), **counts)
+    kept = [quoted(name) for name, count in zip(named.columns, counts) if filled[count]]
+    return cleaned.where(" OR ".join(f"{name} IS NOT NULL" for name in kept) or "false").select(kept)
 
 
 def _every_cell(sheet_rows: DataFrame) -> DataFrame:

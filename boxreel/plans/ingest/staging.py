@@ -2,30 +2,34 @@
 
 ``source`` is a landing folder of ``.csv`` files, or a folder that holds them packed in a table
 named ``csv_exports``. Staged rows keep their ``file_name``, and malformed records go to
-``<table>_quarantine``.
+``<table>_quarantine``. Files of no feed or of another kind are listed in ``skipped_files``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.functions.frames import derive, project, union_all
+from boxreel.functions.frames import aggregate, derive, project, union_all, union_labelled
 from boxreel.functions.sql import array_of, literal
-from boxreel.operators.cleaning import clean_table, tidy_table, without_null_tokens
+from boxreel.operators.cleaning import clean_table, tidy_table
 from boxreel.runtime import in_parallel
-from boxreel.schemas import FEEDS, LISTING_FEED, SALES_FEED, Feed
+from boxreel.schemas import FEED_NAMES, FEEDS, LISTING_FEED, SALES_FEED, Feed
 from boxreel.sources.delimited import read_records
-from boxreel.sources.files import Landing
+from boxreel.sources.files import Landing, NamedFiles, skipped_files
 from boxreel.sources.store import Draft, Store
 
+PACKED_EXPORTS = "csv_exports"
+# The texts that deliveries write for a missing value.
+NULL_TOKENS = ("NULL", "N/A", "\\N")
 
-def export_folder(spark: SparkSession, source: str, feeds: Sequence[Feed], restore_to: str | None = None) -> Landing:
-    return Landing.at(spark, source, ".csv", "csv_exports", [feed.name for feed in feeds], restore_to)
 
+def export_folder(spark: SparkSession, source: str, feeds: Sequence[Feed], **options: str | None) -> Landing:
+    return Landing.at(spark, source, ".csv", PACKED_EXPORTS, [feed.name for feed in feeds], **options).required()
 
-def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False) -> None:
-    """Read a feed's files once, sending each record to the staging table or to its quarantine."""
+
+def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False) -> list[DataFrame]:
+    """Read a feed's files once into the staging table and its quarantine, and return the rows written to each."""
     quarantine = f"{feed.table}_quarantine"
     records = derive(
         read_records(files, feed.dialect),
@@ -41,32 +45,38 @@ def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False
         **{column: f"IF(reason IS NULL, get(fields, {i}), NULL)" for i, column in enumerate(feed.columns)},
     )
     tables = {feed.table: [*feed.columns, "file_name"], quarantine: ["file_name", "record", "reason"]}
-    draft.write_routed(routed, "target", tables, append)
+    return draft.write_routed(routed, "target", tables, append)
 
 
-def stage_exports(draft: Draft, source: str, feeds: Sequence[Feed] = FEEDS) -> None:
+def stage_exports(draft: Draft, source: str, feeds: Sequence[Feed] = FEEDS, feed: str | None = None) -> None:
     """Make the feeds' staging tables hold exactly the records now in ``source``."""
-    folder = export_folder(draft.spark, source, feeds)
+    folder = export_folder(draft.spark, source, feeds, feed=feed)
 
-    def stage(feed: Feed) -> None:
-        stage_files(draft, feed, folder.read(feed.name))
+    def stage(staged: Feed) -> None:
+        stage_files(draft, staged, folder.read(staged.name))
 
-    in_parallel(draft.spark, [partial(stage, feed) for feed in feeds])
+    report = partial(draft.write, "skipped_files", lambda: skipped_files(folder.listing(*FEED_NAMES)))
+    in_parallel(draft.spark, [*(partial(stage, staged) for staged in feeds), report])
 
 
-def _stage_and_list(source: str, staging: Store, feeds: Sequence[Feed]) -> DataFrame:
+def _stage_and_list(source: str, staging: Store, feeds: Sequence[Feed], feed: str | None = None) -> DataFrame:
     """Stage the feeds, and give the rows of all their tables as (file_name, feed, fields)."""
     with staging.new_version() as draft:
-        stage_exports(draft, source, feeds)
+        stage_exports(draft, source, feeds, feed)
     return union_all(
         project(staging.read(feed.table), "file_name", feed=literal(feed.name), fields=array_of(feed.columns))
         for feed in feeds
     )
 
 
-def stage_csv(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
-    """Stage the exports of all four feeds, in place of the delivery staged before."""
-    return _stage_and_list(source, Store(spark, staging), FEEDS)
+def stage_csv(spark: SparkSession, source: str, staging: str | None = None, feed: str | None = None) -> DataFrame:
+    """Stage the exports of all four feeds, in place of the delivery staged before.
+
+    With a ``feed``, only its table is replaced, by the file or folder ``source`` whatever it is called.
+    """
+    if feed not in (None, *FEED_NAMES):
+        raise ValueError(f"There is no feed '{feed}'; the feeds are {', '.join(FEED_NAMES)}.")
+    return _stage_and_list(source, Store(spark, staging), [one for one in FEEDS if feed in (None, one.name)], feed)
 
 
 def stage_csv_with_header(spark: SparkSession, source: str, staging: str | None = None) -> DataFrame:
@@ -79,11 +89,49 @@ def stage_csv_headerless(spark: SparkSession, source: str, staging: str | None =
     return _stage_and_list(source, Store(spark, staging), [feed for feed in FEEDS if not feed.dialect.header])
 
 
+def _append_feed(draft: Draft, feed: Feed, files: NamedFiles) -> DataFrame:
+    """Append a feed's files, and give a row for each of their records."""
+    loaded, malformed = stage_files(draft, feed, files.read(feed.name), append=True)
+    return project(loaded, "file_name", is_loaded="true").union(project(malformed, "file_name", is_loaded="false"))
+
+
+def append_csv_to_staging(
+    spark: SparkSession,
+    source: str,
+    feed: str = "",
+    staging: str | None = None,
+    more: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Append a named CSV file or folder to the staging table of ``feed``, and give all staged rows afterwards.
+
+    ``more`` maps further paths to their feeds; packed files bring their own. Names and sizes do
+    not matter, and nothing is de-duplicated. ``appended_files`` reports each file with its loaded
+    and malformed records, and its problem if it is missing, empty or has no known feed. Without
+    ``staging`` this is a trial run, on a branch of the staging tables in ``source``.
+    """
+    files = NamedFiles(spark, {source: feed, **(more or {})}, ".csv", PACKED_EXPORTS)
+    target = Store(spark, staging) if staging else Store(spark, source).branch(one.table for one in FEEDS)
+    with target.new_version() as draft:
+        records = in_parallel(spark, [partial(_append_feed, draft, one, files) for one in FEEDS])
+        report = aggregate(
+            union_all([files.listing(*FEED_NAMES), *records], allow_missing=True),
+            ["file_name"],
+            records="count_if(is_loaded)",
+            malformed="count_if(NOT is_loaded)",
+            problem="max(problem)",
+        )
+        draft.write("appended_files", report)
+    tables = {one.table: project(target.read(one.table), "file_name", fields=array_of(one.columns)) for one in FEEDS}
+    return union_labelled("table_name", tables)
+
+
 def clean_text_cells(spark: SparkSession, staging: str, table: str = LISTING_FEED.table) -> DataFrame:
     """Apply the workbook cleaner's text rules to every column of a staged table."""
     return clean_table(Store(spark, staging).read(table).drop("file_name"))
 
 
-def tidy_staged_table(spark: SparkSession, staging: str, table: str = SALES_FEED.table) -> DataFrame:
-    """Make a staged table fit to read: real nulls, plain headers, clean text, no empty rows or columns."""
-    return tidy_table(without_null_tokens(Store(spark, staging).read(table).drop("file_name")))
+def tidy_staged_table(
+    spark: SparkSession, staging: str, table: str = SALES_FEED.table, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Make a staged table fit to read: plain headers, clean text, real nulls, no empty rows or columns."""
+    return tidy_table(Store(spark, staging).read(table).drop("file_name"), null_tokens)

@@ -1,79 +1,145 @@
 """Read and clean folders of workbooks.
 
 ``source`` is a landing folder of ``.xlsx`` files, or a folder that holds them packed in a table
-named ``workbooks``. Files that cannot be read are listed in ``unreadable_files`` and stop nothing.
+named ``workbooks``. Files that are damaged or empty are listed in ``unreadable_files``, and those
+of no feed or of another kind in ``skipped_files``. None of them stops a job.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.functions.csv import csv_line
-from boxreel.functions.frames import project
+from boxreel.functions.csv import NULL_TOKEN, Dialect, csv_line
+from boxreel.functions.frames import derive, project
+from boxreel.functions.sql import literal
 from boxreel.operators.cleaning import clean_sheets, named_values, sheet_cells, sheet_columns, sheet_layouts
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, WIDE_REVIEW_BASE
-from boxreel.sources.files import Landing, safe_file_name, write_files
-from boxreel.sources.store import Store
+from boxreel.sources.delimited import read_records
+from boxreel.sources.files import Landing, NamedFiles, plain_file_name, safe_file_name, skipped_files, write_files
+from boxreel.sources.store import Draft, Store
 from boxreel.sources.workbooks import read_sheet_rows
 
+PACKED_WORKBOOKS = "workbooks"
 # The columns that each feed's sheets are expected to have, once their headers are normalised.
 SHEET_COLUMNS = {SALES_FEED.name: ("year", *SALES_FEED.columns[1:-1]), CRITIC_FEED.name: WIDE_REVIEW_BASE}
 
 
-def workbook_folder(spark: SparkSession, source: str, *feeds: str) -> Landing:
-    return Landing.at(spark, source, ".xlsx", packed="workbooks", feeds=feeds)
+def workbook_folder(spark: SparkSession, source: str, *feeds: str, feed: str | None = None) -> Landing:
+    return Landing.at(spark, source, ".xlsx", PACKED_WORKBOOKS, feeds, feed).required()
 
 
-def decode_workbooks(folder: Landing, *feeds: str) -> DataFrame:
+def decode_workbooks(folder: Landing | NamedFiles, *feeds: str) -> DataFrame:
     """The sheet rows of the feeds' workbooks, decoded once for all later steps."""
     return materialize(read_sheet_rows(folder.read(*feeds)))
 
 
-def unreadable_files(sheet_rows: DataFrame) -> DataFrame:
-    return sheet_rows.where("error IS NOT NULL").select("file_name", "error")
+def report_files(draft: Draft, listing: DataFrame, sheet_rows: DataFrame) -> None:
+    """Write ``unreadable_files`` and ``skipped_files``."""
+    damaged = sheet_rows.where("error IS NOT NULL").select("file_name", "error")
+    unreadable = damaged.union(listing.where("problem IN ('empty', 'missing')").select("file_name", "problem"))
+    draft.write_all({"unreadable_files": unreadable, "skipped_files": skipped_files(listing)})
 
 
 def _export_sheets(cleaned: DataFrame, layouts: DataFrame, folder: str) -> None:
-    """One CSV file per workbook, streamed in sheet order; a sheet's row limit bounds each file."""
+    """One CSV file per workbook, streamed in sheet order; a sheet's row limit bounds each file.
+
+    ``a.xlsx`` gives ``a.csv``. Any other name is followed by ``~.csv``, so that no two coincide.
+    """
     headers = project(layouts, "file_name", row_no="1", values="layout.column_name")
-    name = F.concat(safe_file_name(F.regexp_replace("file_name", r"\.xlsx\z", "")), F.lit(".csv"))
+    name = F.regexp_replace(F.concat(safe_file_name("file_name"), F.lit("~.csv")), r"(?<!~)\.xlsx~(?=\.csv\z)", "")
     lines = headers.unionByName(cleaned.drop("names")).withColumns({"name": name, "content": csv_line("values")})
     write_files(lines.repartition("name").sortWithinPartitions("name", "row_no"), folder)
 
 
-def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed: str) -> DataFrame:
+def _exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files of ``_export_sheets`` back, under the names of their workbooks."""
+    stem = "left(file_name, length(file_name) - 4)"
+    name = plain_file_name(f"IF(endswith({stem}, '~'), left({stem}, length({stem}) - 1), concat({stem}, '.xlsx'))")
+    records = read_records(derive(Landing(spark, folder, feed="").read(), file_name=name), Dialect(header=False))
+    in_file = "OVER (PARTITION BY file_name ORDER BY position)"
+    return project(
+        records,
+        "file_name",
+        record_no=f"row_number() {in_file} - 1",
+        header=f"first(fields) {in_file}",
+        cells=f"transform(fields, cell -> nullif(cell, {literal(NULL_TOKEN)}))",
+    ).where("record_no > 0")
+
+
+def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed: str, any_name: bool) -> DataFrame:
     """Clean one feed's workbooks into the file folder ``<feed>_csv`` and the table ``<feed>_clean``.
 
     A file keeps every column that has data. The table has the feed's expected columns.
     """
-    sheet_rows = decode_workbooks(workbook_folder(spark, source, feed), feed)
-    layouts = materialize(sheet_layouts(sheet_rows))
-    cleaned, target = clean_sheets(sheet_rows, layouts), Store(spark, output)
-    with target.new_version() as draft:
+    folder, target = workbook_folder(spark, source, feed, feed=feed if any_name else None), Store(spark, output)
+    sheet_rows = decode_workbooks(folder, feed)
+
+    def clean(draft: Draft) -> None:
+        layouts = materialize(sheet_layouts(sheet_rows))
+        cleaned = materialize(clean_sheets(sheet_rows, layouts))
         in_parallel(
             spark,
             [
                 lambda: _export_sheets(cleaned, layouts, draft.new_file_folder(f"{feed}_csv")),
                 lambda: draft.write(f"{feed}_clean", named_values(cleaned, SHEET_COLUMNS[feed])),
-                lambda: draft.write("unreadable_files", unreadable_files(sheet_rows)),
             ],
         )
+
+    with target.new_version() as draft:
+        steps = [lambda: clean(draft), lambda: report_files(draft, folder.listing(*SHEET_COLUMNS), sheet_rows)]
+        in_parallel(spark, steps)
     return target.read(f"{feed}_clean")
 
 
-def clean_sales_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the box-office workbooks into CSV files with tidy headers and text, and give their rows."""
-    return _clean_workbooks(spark, source, output, SALES_FEED.name)
+def clean_sales_workbooks(
+    spark: SparkSession, source: str, output: str | None = None, any_name: bool = False
+) -> DataFrame:
+    """Clean the box-office workbooks into CSV files with tidy headers and text, and give their rows.
+
+    With ``any_name``, every workbook in ``source`` is taken for one.
+    """
+    return _clean_workbooks(spark, source, output, SALES_FEED.name, any_name)
+
+
+def clean_expert_workbooks(
+    spark: SparkSession, source: str, output: str | None = None, any_name: bool = False
+) -> DataFrame:
+    """Clean the critic-review workbooks into CSV files with tidy headers and text, and give their rows.
+
+    With ``any_name``, every workbook in ``source`` is taken for one.
+    """
+    return _clean_workbooks(spark, source, output, CRITIC_FEED.name, any_name)
+
 
+def clean_named_workbooks(
+    spark: SparkSession, source: str, output: str | None = None, more: Sequence[str] = ()
+) -> DataFrame:
+    """Clean any workbooks, whatever their names and columns, into one CSV file each in ``cleaned_csv``.
 
-def clean_expert_workbooks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Clean the critic-review workbooks into CSV files with tidy headers and text, and give their rows."""
-    return _clean_workbooks(spark, source, output, CRITIC_FEED.name)
+    ``source`` and ``more`` are files or folders. Gives the records as read back from the written files.
+    """
+    files = NamedFiles(spark, dict.fromkeys([source, *more], ""), ".xlsx", PACKED_WORKBOOKS)
+    sheet_rows = decode_workbooks(files)
+    layouts = materialize(sheet_layouts(sheet_rows))
+    with Store(spark, output).new_version() as draft:
+        folder = draft.new_file_folder("cleaned_csv")
+        in_parallel(
+            spark,
+            [
+                lambda: _export_sheets(clean_sheets(sheet_rows, layouts), layouts, folder),
+                lambda: report_files(draft, files.listing(), sheet_rows),
+            ],
+        )
+    return _exported_records(spark, folder)
 
 
 def _all_sheet_rows(spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    sheet_rows = decode_workbooks(workbook_folder(spark, source))
-    Store(spark, output).publish({"unreadable_files": unreadable_files(sheet_rows)})
+    folder = workbook_folder(spark, source)
+    sheet_rows = decode_workbooks(folder)
+    with Store(spark, output).new_version() as draft:
+        report_files(draft, folder.listing(), sheet_rows)
     return sheet_rows
 
 

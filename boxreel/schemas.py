@@ -76,6 +76,7 @@ CRITIC_FEED = Feed(
     ("url", "reviewer", "datep", "idvscore", "reviewer_normalized", "date_normalized"),
 )
 FEEDS = (LISTING_FEED, SALES_FEED, USER_FEED, CRITIC_FEED)
+FEED_NAMES = tuple(feed.name for feed in FEEDS)
 STAGING_NAMES = tuple(feed.table for feed in FEEDS)
 
 MOVIE = Table(

@@ -1,14 +1,15 @@
 """Folders of delivered files.
 
 A landing folder has a sub-folder for each feed, or holds the files directly under names that
-start with their feed. Small files may also come packed in a table, one row per file.
+start with their feed, in any case. Where the caller gives the feed, names do not matter. Small
+files may also come packed in a table, one row per file.
 """
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import Location, escape_glob
-from boxreel.functions.frames import project
-from boxreel.functions.sql import ColumnOrName
-from boxreel.runtime import scratch_folder
+from boxreel.functions.frames import aggregate, derive, project, union_all, union_labelled
+from boxreel.functions.sql import ColumnOrName, literal
+from boxreel.runtime import scratch_folder, small_table
 from boxreel.sources.store import Store
 
+# The dot of an ending for which Spark would skip a file, or take it for compressed.
+_MISREAD_ENDING = r"\.(?=(?i:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$)"
+
 
 def plain_path(uri: str) -> str:
     """SQL for a path without the percent-encoding that Spark's file metadata gives it."""
@@ -30,9 +34,19 @@ def plain_path(uri: str) -> str:
 
 
 def safe_file_name(name: ColumnOrName) -> Column:
-    """Percent-encode a name so that it stays inside its folder and Spark does not hide it."""
-    encoded = F.regexp_replace(F.url_encode(name), r"\*", "%2A")
-    return F.regexp_replace(F.regexp_replace(encoded, r"\A\.", "%2E"), r"\A_|_\z", "%5F")
+    """Escape only what would take a name out of its folder, or make Spark hide or unzip the file.
+
+    A name too long for a file system goes on in sub-folders. ``plain_file_name`` undoes all this.
+    """
+    for character in "%/\\:~\0":
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    name = F.regexp_replace(F.regexp_replace(name, rf"\A\.|{_MISREAD_ENDING}", "%2E"), r"\A_", "%5F")
+    return F.when(F.octet_length(name) > 250, F.regexp_replace(name, r"(?s)(.{60})", "$1~/~")).otherwise(name)
+
+
+def plain_file_name(name: str) -> str:
+    """SQL for the name that ``safe_file_name`` was given."""
+    return plain_path(f"replace({name}, '~/~', '')")
 
 
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
@@ -72,15 +86,36 @@ def _of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return files.where(F.col("feed").isin(*feeds)) if feeds else files
 
 
+def restore_files(packed: DataFrame, folder: str) -> None:
+    """Write a table of ``file_name``, ``feed`` and the content out as a landing folder with encoded names."""
+    (content,) = set(packed.columns) - {"file_name", "feed"}
+    feed = F.expr(r"IF(feed RLIKE r'\A[a-z]{1,60}\z', feed, '-')")
+    name = F.concat_ws("/", feed, safe_file_name("file_name"))
+    write_files(packed.withColumns({"name": name, "content": packed[content]}), folder)
+
+
 class Landing:
-    """A folder where the files of one or more feeds arrive, listed once for all of them."""
+    """A folder where the files of one or more feeds arrive, listed once for all of them, or a single file.
 
-    def __init__(self, spark: SparkSession, folder: str, extension: str = "", has_encoded_names: bool = False):
-        self._spark = spark
-        self._folder = str(Location(spark, folder))
-        self._has_encoded_names = has_encoded_names
-        self._options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{extension}"}
-        self._files = spark.read.load(escape_glob(self._folder), "binaryFile", **self._options)
+    In a folder only files with the ``extension``, in any case, are read. With a ``feed`` all files
+    belong to it, and are known by their path in the folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        extension: str = "",
+        feed: str | None = None,
+        has_encoded_names: bool = False,
+    ):
+        self._spark, self._place = spark, Location(spark, path)
+        self.is_folder = self._place.is_folder()
+        self._folder = str(self._place) if self.is_folder else posixpath.dirname(str(self._place))
+        self._extension = extension if self.is_folder else ""
+        self._feed, self._has_encoded_names = feed, has_encoded_names
+        paths = [escape_glob(str(self._place))] if self._place.exists() and not self._is_misread_file() else []
+        self._files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
     @classmethod
     def at(
@@ -89,44 +124,121 @@ class Landing:
         source: str,
         extension: str,
         packed: str,
-        feeds: Sequence[str],
+        feeds: Sequence[str] = (),
+        feed: str | None = None,
         restore_to: str | None = None,
     ) -> "Landing":
-        """The landing folder ``source``, or one restored from its packed table, by default in scratch.
-
-        The table named ``packed`` has the columns ``file_name``, ``feed`` and the content.
-        """
-        store = Store(spark, source)
-        if not store.has(packed):
-            return cls(spark, store.path, extension)
-        files = _of_feeds(store.read(packed), feeds)
-        (content,) = set(files.columns) - {"file_name", "feed"}
-        name = F.concat_ws("/", safe_file_name("feed"), safe_file_name("file_name"))
+        """The file or folder ``source``, or the ``feeds`` of its table ``packed``, restored by default in scratch."""
+        store = Store(spark, source) if Location(spark, source).is_folder() else None
+        if not (store and store.has(packed)):
+            return cls(spark, source, extension, feed)
         folder = restore_to or scratch_folder(spark, packed)
-        write_files(files.withColumns({"name": name, "content": files[content]}), folder)
+        restore_files(_of_feeds(store.read(packed), feeds), folder)
         return cls(spark, folder, has_encoded_names=True)
 
-    def file_count(self) -> int:
-        return Location(self._spark, self._folder).file_count()
+    def required(self) -> "Landing":
+        if not self._place.exists():
+            raise FileNotFoundError(f"There is no file or folder {self._place}.")
+        return self
+
+    def size(self) -> int:
+        return self._place.size()
 
     def read(self, *feeds: str) -> DataFrame:
-        """One row per file of the given feeds, or of all: feed, file_name, path, length, content."""
-        return self._described(self._files, feeds)
+        """One row per non-empty file of the given feeds, or of all: feed, file_name, path, length, content."""
+        files = self._wanted(self._files, feeds)
+        return files.union(self._renamed.read(*feeds)) if self._renamed else files
 
     def read_stream(self, *feeds: str, **options: str) -> DataFrame:
-        """The same rows as a stream, each file once."""
-        reader = self._spark.readStream.options(**self._options, **options)
-        return self._described(reader.load(escape_glob(self._folder), "binaryFile", self._files.schema), feeds)
-
-    def _described(self, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
-        """The feed comes from the file metadata, so Spark skips other feeds' files without opening them."""
-        relative = F.expr(f"substring({plain_path('_metadata.file_path')}, {len(self._folder) + 2})")
-        name = F.regexp_replace(relative, r"\A[^/]*/", "")
-        described = files.select(
-            F.regexp_extract(relative, r"\A([^/]*(?=/)|[A-Za-z]*)", 1).alias("feed"),
-            (F.url_decode(name) if self._has_encoded_names else name).alias("file_name"),
-            "path",
-            "length",
-            "content",
-        )
-        return _of_feeds(described, feeds)
+        """The same rows as a stream, each file once. Hidden files are taken to be still on their way."""
+        reader = self._spark.readStream.options(recursiveFileLookup=True, **options)
+        return self._wanted(reader.load(escape_glob(self._folder), "binaryFile", self._files.schema), feeds)
+
+    def listing(self, *feeds: str) -> DataFrame:
+        """Every file's feed, file_name and ``problem``: none, missing, other_extension, unknown_feed or empty.
+
+        ``feeds`` are those that are known; without any, all are.
+        """
+        if not self._place.exists():
+            absent = [(self._feed, posixpath.basename(str(self._place)), "missing")]
+            return small_table(self._spark, absent, "feed string, file_name string, problem string")
+        # A scan leaves out empty files, so only Spark's list of the folder has them.
+        listed = small_table(self._spark, ((uri,) for uri in self._files.inputFiles()), "uri string")
+        seen = union_labelled("seen", {"listed": listed, "scanned": project(self._files, uri="_metadata.file_path")})
+        relative = derive(seen, relative=self._relative("uri"))
+        files = self._described(aggregate(relative, ["relative"], is_empty="bool_and(seen = 'listed')"))
+        is_known = f"feed IN ({', '.join(map(literal, feeds))})" if feeds else "true"
+        problem = f"""CASE WHEN NOT has_extension THEN 'other_extension'
+            WHEN NOT {is_known} THEN 'unknown_feed' WHEN is_empty THEN 'empty' END"""
+        files = project(files, "feed", "file_name", problem=problem)
+        return files.union(self._renamed.listing(*feeds)) if self._renamed else files
+
+    def _is_misread_file(self) -> bool:
+        name = posixpath.basename(str(self._place))
+        return not self.is_folder and bool(re.search(rf"\A[._]|{_MISREAD_ENDING}", name))
+
+    @cached_property
+    def _renamed(self) -> "Landing | None":
+        """Copies, under safe names, of the few delivered files that Spark would hide or unzip."""
+        strays = [str(self._place)] if self._place.exists() and self._is_misread_file() else []
+        if self._extension:
+            ending = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self._extension)
+            strays = self._place.files(f"{{_*{ending},[!._]*/_*{ending}}}")
+        if not strays:
+            return None
+        copies = scratch_folder(self._spark, "renamed")
+        for stray in strays:
+            folder, name = posixpath.split(stray[len(self._folder) + 1 :].replace("%", "%25"))
+            safe = re.sub(rf"\A[._]|{_MISREAD_ENDING}", lambda found: f"%{ord(found[0]):02X}", name)
+            Location(self._spark, stray).copy_to(Location(self._spark, posixpath.join(copies, folder, safe)))
+        return Landing(self._spark, copies, feed=self._feed, has_encoded_names=True)
+
+    def _relative(self, uri: str) -> str:
+        one_slash = f"regexp_replace({uri}, '^([^/]*):///', '$1:/')"
+        return f"substring({plain_path(one_slash)}, {len(self._folder.rstrip('/')) + 2})"
+
+    def _described(self, files: DataFrame) -> DataFrame:
+        if self._feed is None:
+            feed = r"lower(regexp_extract(relative, r'\A([^/]*(?=/)|[A-Za-z]*)', 1))"
+            name = r"regexp_replace(relative, r'\A[^/]*/', '')"
+        else:
+            feed, name = literal(self._feed), "relative"
+        has_extension = f"endswith(lower(relative), {literal(self._extension)})"
+        name = plain_file_name(name) if self._has_encoded_names else name
+        return derive(files, feed=feed, file_name=name, has_extension=has_extension)
+
+    def _wanted(self, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
+        """Feed and extension come from the file metadata, so Spark skips other files without opening them."""
+        described = self._described(derive(files, relative=self._relative("_metadata.file_path")))
+        wanted = _of_feeds(described.where("has_extension"), feeds)
+        return wanted.select("feed", "file_name", "path", "length", "content")
+
+
+class NamedFiles:
+    """The files and folders that a caller names, each with its feed, read like one ``Landing``.
+
+    If there are several, a file's name starts with the path that it was named by, so no two are alike.
+    """
+
+    def __init__(self, spark: SparkSession, feeds_by_path: Mapping[str, str], extension: str, packed: str):
+        self._landings = {
+            path: Landing.at(spark, path, extension, packed, feed=feed) for path, feed in feeds_by_path.items()
+        }
+
+    def read(self, *feeds: str) -> DataFrame:
+        return self._together(lambda landing: landing.read(*feeds))
+
+    def listing(self, *feeds: str) -> DataFrame:
+        return self._together(lambda landing: landing.listing(*feeds))
+
+    def _together(self, rows_of: Callable[[Landing], DataFrame]) -> DataFrame:
+        def named(path: str, landing: Landing) -> DataFrame:
+            in_full = f"concat({literal(path.rstrip('/'))}, '/', file_name)" if landing.is_folder else literal(path)
+            return derive(rows_of(landing), file_name=in_full if len(self._landings) > 1 else "file_name")
+
+        return union_all(named(path, landing) for path, landing in self._landings.items())
+
+
+def skipped_files(listing: DataFrame) -> DataFrame:
+    """The files of a listing that were passed over for their name, and the ``reason``."""
+    return project(listing.where("problem IN ('other_extension', 'unknown_feed')"), "file_name", reason="problem")

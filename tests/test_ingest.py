@@ -66,7 +66,7 @@ def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path
 
 
 def test_a_stray_quote_in_a_large_file_is_quarantined_in_parts(spark, tmp_path, tiny_chunks, monkeypatch):
-    monkeypatch.setattr(delimited, "LONGEST_RECORD_BYTES", 50)
+    monkeypatch.setattr(delimited, "LONGEST_UNCLOSED_BYTES", 50)
     swallowed = 'u,"stray,a,d\n' + "u,1,a,d\n" * 30
     (tmp_path / "userreviews.csv").write_text("u,0,a,d\n" * 4 + swallowed)
     assert stage_csv_headerless(spark, str(tmp_path), str(tmp_path / "staged")).count() == 4
@@ -211,13 +211,18 @@ def test_cleaning_keeps_every_filled_row_of_the_sample(spark, sample):
 
 
 def test_tidying_a_table(spark):
-    rows = [(' "A..." ', "NULL", "|x", 1), (" ", None, "\\N", None), ('""', "", None, None)]
+    rows = [(' "A..." ', "NULL", "|x", 1), (" ", None, "\\N", None), ('"NULL"', " n/a", "|NULL", None)]
     source = Store(spark).publish(
         {"t": small_table(spark, rows, "Title string, Empty string, `Títle` string, `No. Seats` int")}
     )
     tidy = tidy_staged_table(spark, source.path, "t")
     assert tidy.columns == ["title", "title_2", "no_seats"]
-    assert rows_of(tidy) == [(None, None, None), ("A", "x", 1)]
+    assert rows_of(tidy) == [("A", "x", 1)]
+
+
+def test_no_missing_value_text_survives_tidying(spark, sample):
+    cells = {cell.upper() for row in tidy_staged_table(spark, sample).collect() for cell in row if cell is not None}
+    assert not cells & {"", "NULL", "N/A", "\\N"}
 
 
 def test_workbooks_reach_the_warehouse_once(spark, awkward, tmp_path):
