@@ -12,6 +12,14 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
+def digest_files(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the path, length and modification time of every file under ``paths``. No file is opened."""
+    if not paths:
+        return ""
+    files = spark.read.load([escape_glob(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 class Location:
     """A file or folder, local or on shared storage."""
 
@@ -35,10 +43,11 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def size(self) -> int:
-        return self._fs.getContentSummary(self._path).getLength()
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def file_count(self) -> int:
-        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+    def files(self, pattern: str) -> list[str]:
+        """The addresses of the files that match a glob inside this folder."""
+        return [status.getPath().toString() for status in self._matching(pattern) if status.isFile()]
 
     def names(self, pattern: str) -> list[str]:
         """The names inside this folder that match a glob."""
@@ -49,11 +58,9 @@ class Location:
         found = self._matching(pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def signature(self) -> str:
-        """Text that changes when files here are added, removed or replaced."""
-        summary = self._fs.getContentSummary(self._path)
-        changed = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{self}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
+    def copy_to(self, target: "Location") -> None:
+        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.frames import aggregate, project, union_labelled
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
 from boxreel.functions.sql import literal, quoted
-from boxreel.operators.joins import is_small_change, join_skewed, narrowed_to
+from boxreel.operators.joins import join_skewed, narrowed_to
 
 
 def one_row_per_key(rows: DataFrame, stored: DataFrame, key: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -33,14 +33,11 @@ def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return target.join(changes.select(*key), list(key), "anti").select(*target.columns).unionByName(changes)
 
 
-def add_totals(target: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``increments`` to a table of sums and counts, column by column and key by key."""
-    sums = {column: f"sum({quoted(column)})" for column in increments.columns if column not in key}
-    target = target.select(*key, *sums)
-    summed = aggregate(narrowed_to(target, increments, key).unionByName(increments), key, **sums)
-    if not is_small_change(increments, target, key):
-        return summed
-    return target.join(increments.select(*key), list(key), "anti").union(summed)
+def changed_totals(target: DataFrame, increments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For the keys of ``increments``, the rows of a table of sums and counts after adding them."""
+    sums = {column: f"sum({quoted(column)})" for column in target.columns if column not in key}
+    rows = narrowed_to(target, increments, key).unionByName(derive(increments, _is_new="true"), True)
+    return aggregate(rows, key, **sums, _is_changed="max(_is_new)").where("_is_changed").drop("_is_changed")
 
 
 def next_id(stored: DataFrame, column: str) -> int:

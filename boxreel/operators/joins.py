@@ -8,12 +8,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.functions.frames import aggregate, derive
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import quoted
 from boxreel.runtime import is_small, materialize_and_measure, shuffle_partitions
 
 _SLOTS_PER_PARTITION = 16
 _PIECES_PER_PARTITION = 4
+# This many words let through about one in a hundred other keys when they hold ten million.
+_BLOOM_WORDS = 1 << 21
 
 
 def _slot(key: Sequence[str], slots: int) -> str:
@@ -58,19 +60,29 @@ class KeySpread:
         return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)" if entries else "1"
 
 
-def is_small_change(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> bool:
-    """Whether the keys of ``changes`` can be broadcast while ``table`` cannot."""
-    return not is_small(table) and is_small(changes.select(*key))
+def _bloom_filtered(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` that pass a Bloom filter of the keys of ``changes``.
+
+    Each key sets a few bits of one word. The filter is a table of the words in use, so it has at
+    most ``_BLOOM_WORDS`` rows however many keys there are; with too many it only filters less.
+    """
+    typed = ", ".join(f"try_cast({quoted(name)} AS {kind})" for name, kind in table.select(*key).dtypes)
+    word = f"pmod(xxhash64({typed}), {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({typed}), {shift}) & 63))" for shift in (34, 40, 46, 52))
+    words = aggregate(project(changes, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
+    return table.join(words.hint("broadcast"), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "semi")
 
 
 def narrowed_to(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows of ``table`` whose key occurs in ``changes``.
+    """All rows of ``table`` whose key occurs in ``changes``, and perhaps those of some other keys.
 
-    A small change filters a large table as it is scanned, which spares the table's shuffle in
-    the step that follows. A large change leaves the table as it is.
+    A large table is filtered as it is scanned, by the keys themselves or, if those are many, by a
+    Bloom filter. The step that follows then shuffles about as much as there are changes.
     """
-    if not is_small_change(changes, table, key):
+    if is_small(table):
         return table
+    if not is_small(changes.select(*key)):
+        return _bloom_filtered(table, changes, key)
     return table.join(changes.select(*key), list(key), "semi").select(*table.columns)
 
 

@@ -1,5 +1,7 @@
 """The critic study: do critics' scores predict a film's opening once its budget is accounted for?"""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.frames import derive, project
@@ -10,9 +12,9 @@ from boxreel.operators.regression import net_of, trend_points
 from boxreel.operators.sampling import stratified_sample
 from boxreel.plans.studies.models import LOG_BUDGET, ScoreModels, with_logs
 from boxreel.plans.studies.scores import CRITICS, all_time_scores
-from boxreel.runtime import in_parallel, materialize
+from boxreel.runtime import in_parallel, materialize, small_table
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE
-from boxreel.sources.store import Store
+from boxreel.sources.store import Snapshot, Store
 
 MODELS = {"log_theatre_count": CRITICS.mean, "log_opening_weekend_revenue": CRITICS.mean}
 RESIDUALS = {
@@ -43,9 +45,8 @@ _FINDINGS = (
 )
 
 
-def critic_study_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The films with a critic score and positive theatres, opening revenue and budget, with their logs."""
-    films, performance, distribution, reviews = Store(spark, warehouse).read_all(
+def _dataset(warehouse: Snapshot) -> DataFrame:
+    films, performance, distribution, reviews = warehouse.read_all(
         MOVIE.name, PERFORMANCE.name, DISTRIBUTION.name, CRITICS.table
     )
     measures = ["theatre_count", "opening_weekend_revenue", "production_budget"]
@@ -60,6 +61,15 @@ def critic_study_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
     return with_logs(films.select(*MOVIE.columns).join(figures, "movie_id").join(scores, "movie_id"), *measures)
 
 
+def critic_study_dataset(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The films with a critic score and positive theatres, opening revenue and budget, with their logs."""
+    return _dataset(Store(spark, warehouse))
+
+
+def critic_models(warehouse: Snapshot) -> ScoreModels:
+    return ScoreModels(_dataset(warehouse), MODELS)
+
+
 def _moments(dataset: DataFrame) -> Moments:
     return Moments.of(dataset, [*RESIDUALS, LOG_BUDGET])
 
@@ -77,32 +87,41 @@ def _trend_lines(with_residuals: DataFrame) -> DataFrame:
     return trend_points(with_residuals.selectExpr(charts), ["chart"])
 
 
+def run_critic_study(warehouse: Snapshot, output: Store) -> DataFrame:
+    with output.new_version() as draft:
+        dataset = draft.write("critic_dataset", _dataset(warehouse))
+
+        def write_models() -> None:
+            models = ScoreModels(dataset, MODELS)
+            draft.write_all({"critic_findings": models.findings().select(*_FINDINGS), **models.reports("critic")})
+
+        def write_charts() -> None:
+            moments = _moments(dataset)
+            moments = replace(moments, table=small_table(draft.spark, moments.table.take(1), moments.table.schema))
+            residuals = net_of(dataset, moments, LOG_BUDGET, RESIDUALS)
+            charts = {
+                "critic_grid": matrix_grid(moments),
+                "critic_residuals": residuals.select("movie_id", *RESIDUALS.values()),
+                "critic_trend_lines": lambda: _trend_lines(residuals),
+            }
+            draft.write_all(charts)
+
+        in_parallel(draft.spark, [write_models, write_charts])
+    return output.read("critic_findings")
+
+
 def critic_study(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Run the critic study, and give one row of findings for theatres and one for opening revenue.
 
     Writes the dataset, its correlation grid, the data of the four charts and both model
     summaries, as tables whose names start with ``critic_``. ``n`` is the dataset's row count.
     """
-    target = Store(spark, output)
-    with target.new_version() as draft:
-        dataset = draft.write("critic_dataset", critic_study_dataset(spark, warehouse))
-        models = ScoreModels(dataset, MODELS)
-        findings, residuals = in_parallel(spark, [models.findings, lambda: _with_residuals(dataset)])
-        draft.write_all(
-            {
-                "critic_findings": findings.select(*_FINDINGS),
-                "critic_grid": matrix_grid(_moments(dataset)),
-                "critic_residuals": residuals.select("movie_id", *RESIDUALS.values()),
-                "critic_trend_lines": lambda: _trend_lines(residuals),
-                **models.reports("critic"),
-            }
-        )
-    return target.read("critic_findings")
+    return run_critic_study(Store(spark, warehouse), Store(spark, output))
 
 
 def critic_study_coefficients(spark: SparkSession, warehouse: str) -> DataFrame:
     """Coefficients of the critic study's two regressions, with standard errors, tests and 95% intervals."""
-    return ScoreModels(critic_study_dataset(spark, warehouse), MODELS).coefficients()
+    return critic_models(Store(spark, warehouse)).coefficients()
 
 
 def critic_study_model_checks(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _window_points(films: DataFrame, reviews: DataFrame, side: ScoreWindow) -> D
     windows, outcomes = list(product(first_days, last_days)), outcomes_of(side)
 
     def scores_in(first: int, last: int) -> str:
-        inside = f"IF(day_offset BETWEEN {first} AND {last}, idvscore, NULL)"
-        return f"struct({first} AS first_day, {last} AS last_day, avg({inside}) AS x, count({inside}) AS reviews)"
+        n, total = (f"sum(IF(day_offset BETWEEN {first} AND {last}, {column}, 0))" for column in ("n", "total"))
+        return f"struct({first} AS first_day, {last} AS last_day, try_divide({total}, {n}) AS x, {n} AS reviews)"
 
     in_any = side.dated_scores(reviews, films).where(f"day_offset BETWEEN {min(first_days)} AND {max(last_days)}")
     per_film = aggregate(in_any, ["movie_id"], windows=array_of(scores_in(*window) for window in windows))

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.frames import aggregate, derive, project, union_labelled
-from boxreel.operators.changes import add_totals
-from boxreel.operators.joins import join_skewed, narrowed_to
+from boxreel.operators.changes import changed_totals
+from boxreel.operators.joins import narrowed_to
 from boxreel.operators.ordering import quantile_of_totals
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.plans.warehouse.load import open_warehouse
-from boxreel.runtime import materialize
+from boxreel.runtime import in_parallel, is_small, materialize
 from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_NAMES
 from boxreel.sources.store import Store
 
@@ -41,15 +41,24 @@ class ScoreWindow:
         return replace(self, first_day=int(first_day), last_day=int(last_day))
 
     def dated_scores(self, reviews: DataFrame, films: DataFrame) -> DataFrame:
-        """All scores of known films as (movie_id, idvscore, day_offset)."""
-        scores = reviews.where("idvscore IS NOT NULL").select("movie_id", self.date_column, "idvscore")
-        dated = join_skewed(scores, films.select("movie_id", "reldate"), ["movie_id"])
-        return project(dated, "movie_id", "idvscore", day_offset=f"datediff({self.date_column}, reldate)")
+        """All scores of known films as (movie_id, n, total, day_offset), where a row stands for ``n`` of them.
+
+        Before a join that shuffles, they are summed per film and day. The calendar then bounds the
+        rows of a film, so none is a hot key.
+        """
+        days, scored = ["movie_id", self.date_column], reviews.where("idvscore IS NOT NULL")
+        releases = films.select("movie_id", "reldate")
+        if is_small(releases):
+            scores = project(scored, *days, n="1L", total="bigint(idvscore)")
+        else:
+            scores = aggregate(scored, days, n="count(*)", total="sum(idvscore)")
+        dated = scores.join(releases, "movie_id")
+        return project(dated, "movie_id", "n", "total", day_offset=f"datediff({self.date_column}, reldate)")
 
     def totals(self, reviews: DataFrame, films: DataFrame) -> DataFrame:
         """Sum and count of the window's scores per film. Unlike means, these can be added to later."""
         inside = self.dated_scores(reviews, films).where(f"day_offset BETWEEN {self.first_day} AND {self.last_day}")
-        return aggregate(inside, ["movie_id"], **{self.total: "sum(idvscore)", self.count: "count(*)"})
+        return aggregate(inside, ["movie_id"], **{self.total: "sum(total)", self.count: "sum(n)"})
 
     def with_mean(self, totals: DataFrame) -> DataFrame:
         return derive(totals, **{self.mean: f"{self.total} / {self.count}"})
@@ -111,8 +120,14 @@ def refresh_window_scores(spark: SparkSession, staging: str, warehouse: str | No
     with target.new_version() as draft:
         inserted = USER_REVIEW_LOAD.load(draft, delivery.read(USER_FEED.table), films)
         added = materialize(USERS.totals(inserted, films))
-        merged = USERS.with_mean(add_totals(old, added, ["movie_id"]))
-        draft.write_all({USER_SCORE_TABLE: merged, "user_score_changes": _score_changes(old, added)})
+        changed = USERS.with_mean(changed_totals(old.drop(USERS.mean), added, ["movie_id"]))
+        in_parallel(
+            spark,
+            [
+                lambda: draft.upsert(USER_SCORE_TABLE, changed, ["movie_id"]),
+                lambda: draft.write("user_score_changes", _score_changes(old, added)),
+            ],
+        )
         draft.notes[USER_SCORE_TABLE] = draft.fingerprint(inputs)
     return target.read("user_score_changes")
 
@@ -124,9 +139,9 @@ def score_curve_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
     days = aggregate(
         union_labelled("source", scores),
         ["source", "day_offset"],
-        reviews="count(*)",
+        reviews="sum(n)",
         films="count(DISTINCT movie_id)",
-        total="sum(idvscore)",
+        total="sum(total)",
     )
     # These windows see one row per day, so the calendar bounds them.
     so_far = "OVER (PARTITION BY source ORDER BY day_offset)"

@@ -6,6 +6,7 @@ keys not yet stored. They differ only in the declarations at the end of this mod
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from boxreel.functions.dates import day_first, strict_dmy
 from boxreel.functions.frames import derive, project
 from boxreel.functions.numbers import has_figure, integer, money, whole_count
-from boxreel.functions.sql import literal
+from boxreel.functions.sql import literal, struct_of
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
 from boxreel.operators.constraints import Table, enforce
 from boxreel.operators.joins import join_skewed, materialize_with_span, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.films import refuse_any
-from boxreel.runtime import in_parallel, materialize
+from boxreel.runtime import in_parallel, materialize, write_and_measure
 from boxreel.schemas import (
     CRITIC_FEED,
     DISTRIBUTION,
@@ -74,10 +75,13 @@ class ChildLoad:
     def readings(self) -> dict[str, Reading]:
         return {self.date_column: self.date, **self.values}
 
+    def _typed_columns(self, staged: DataFrame) -> list[Column | str]:
+        values = [reading.read(reading.source).alias(name) for name, reading in self.readings.items()]
+        return [*self.texts, *values, F.expr(struct_of(staged.columns)).alias("staged")]
+
     def typed(self, staged: DataFrame) -> DataFrame:
         """The identifying columns and values of each staged row, and the row itself as ``staged``."""
-        columns = [reading.read(reading.source).alias(name) for name, reading in self.readings.items()]
-        return staged.select(*self.texts, *columns, F.struct("*").alias("staged"))
+        return staged.select(self._typed_columns(staged))
 
     def resolve(self, staged: DataFrame, films: DataFrame) -> DataFrame:
         """Every staged row, typed and tied to its film, or else with the ``reason`` why not.
@@ -85,7 +89,10 @@ class ChildLoad:
         Only rows with a reason or with ``unreadable`` columns keep their ``staged`` text.
         """
         known = project(films, *dict.fromkeys(self.film + self.table.foreign_key), has_film="true")
-        rows = join_skewed(self.typed(staged), known, self.film, "left")
+        # Only the staged texts go through the join, with the date if it is part of the key. They are read after it.
+        dated = {name: self.date.read(self.date.source) for name in self.film if name == self.date_column}
+        joined = join_skewed(staged.withColumns(dated), known, self.film, "left")
+        rows = joined.select(*self._typed_columns(staged), *(name for name in known.columns if name not in self.film))
         lacks_key = " OR ".join(f"staged.{column} IS NULL" for column in (*self.texts, self.date.source))
         reason = f"""CASE WHEN {lacks_key} THEN 'missing_key' WHEN {self.date_column} IS NULL THEN 'bad_date'
             WHEN has_film IS NULL THEN 'unknown_film' END"""
@@ -120,7 +127,7 @@ class ChildLoad:
         inserted, *_ = in_parallel(
             draft.spark,
             [
-                lambda: draft.write(self.table.name, new, append=True),
+                lambda: self._append(draft, new, first_id),
                 lambda: draft.write(f"{self.table.name}_skipped", self._skipped(keys), append=keep_reports),
                 lambda: self._report_faults(draft, rows, append=keep_reports),
                 # The new rows were just told from the stored ones, so those need no second shuffle.
@@ -132,7 +139,18 @@ class ChildLoad:
     def _stored(self, draft: Draft) -> tuple[DataFrame, int | None]:
         """The stored rows and, if the table has ids of its own, the first free one."""
         stored = draft.read(self.table.name, if_absent=self.table.ddl)
-        return stored, next_id(stored, self.id_column) if self.id_column else None
+        if not self.id_column:
+            return stored, None
+        return stored, draft.facts(self.table.name).get("next_id") or next_id(stored, self.id_column)
+
+    def _append(self, draft: Draft, new: DataFrame, first_id: int | None) -> DataFrame:
+        """Write the new rows, and note the next free id so that the next load need not scan for it."""
+        write = partial(draft.write, self.table.name, append=True)
+        if not self.id_column:
+            return write(new)
+        inserted, seen = write_and_measure(write, new, next_id=f"nvl(max({self.id_column}) + 1, {first_id})")
+        draft.facts(self.table.name).update(seen)
+        return inserted
 
     def _report_faults(self, draft: Draft, rows: DataFrame, append: bool) -> None:
         quarantine, unreadable = f"{self.table.name}_quarantine", f"{self.table.name}_unreadable"

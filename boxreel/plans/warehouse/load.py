@@ -43,6 +43,13 @@ def open_warehouse(staging: Store, warehouse: str | None) -> Store:
     return Store(staging.spark, warehouse) if warehouse else staging.branch(WAREHOUSE_NAMES)
 
 
+def create_tables(draft: Draft, afresh: bool = False) -> None:
+    """Start the warehouse tables that are absent, or with ``afresh`` all of them, without rows."""
+    for table in WAREHOUSE_TABLES:
+        if afresh or not draft.has(table.name):
+            draft.create_empty(table.name, table.ddl)
+
+
 def control_totals(rows: DataFrame, name: str, film_key: Sequence[str] = ("movie_id",)) -> DataFrame:
     """One row to reconcile a table by: its rows, its films and the sum of its control column."""
     value = f"CAST({_CONTROL_COLUMNS.get(name, 0)} AS decimal(18,2))"
@@ -56,8 +63,8 @@ def control_totals(rows: DataFrame, name: str, film_key: Sequence[str] = ("movie
     )
 
 
-def _summary_row(draft: Draft, name: str, inserted: int = 0, updated: int = 0) -> tuple:
-    _, after, films, value_sum = control_totals(draft.read(name), name).first()
+def _summary_row(warehouse: Snapshot, name: str, inserted: int = 0, updated: int = 0) -> tuple:
+    _, after, films, value_sum = control_totals(warehouse.read(name), name).first()
     return name, after - inserted, inserted, updated, after, films, value_sum
 
 
@@ -88,17 +95,19 @@ def load_delivery(
     """Run several loads, publish their tables together, and return the ``load_summary`` written with them.
 
     ``from_empty`` ignores what the warehouse holds. If its newest version is already the result
-    of this very load, as after a stop just behind the publish, nothing is done.
+    of loading these very files, as after a stop just behind the publish, nothing is written, and
+    the summary shows the tables as they are with no changes.
     """
     feeds = sorted({load.feed.table for load in loads} | ({LISTING_FEED.table} if with_listings else set()))
-    this_load = [staging.fingerprint(feeds), [load.table.name for load in loads], strict, from_empty]
-    if warehouse.notes.get("loaded") != [warehouse.version, *this_load]:
-        with warehouse.new_version() as draft:
-            for table in WAREHOUSE_TABLES:
-                if from_empty or not draft.has(table.name):
-                    draft.create_empty(table.name, table.ddl)
-            draft.write(_SUMMARY, _load_tables(draft, staging.read_by_name(feeds), loads, strict))
-            draft.notes["loaded"] = [draft.version, *this_load]
+    children = [load.table.name for load in loads]
+    this_load = [staging.fingerprint(feeds), children, strict, from_empty]
+    if warehouse.notes.get("loaded") == [warehouse.version, *this_load]:
+        steps = [partial(_summary_row, warehouse, name) for name in (MOVIE.name, *children)]
+        return small_table(warehouse.spark, in_parallel(warehouse.spark, steps), _SUMMARY_COLUMNS)
+    with warehouse.new_version() as draft:
+        create_tables(draft, afresh=from_empty)
+        draft.write(_SUMMARY, _load_tables(draft, staging.read_by_name(feeds), loads, strict))
+        draft.notes["loaded"] = [draft.version, *this_load]
     return warehouse.read(_SUMMARY)
 
 

@@ -3,13 +3,12 @@
 A job writes into a new version folder and then adds one small manifest under ``_versions``,
 naming the folders that make up each table. Readers follow the newest manifest, so they never
 see a half-written table, an append writes only the new rows, and nothing is overwritten.
+An upsert too writes only its changes, which readers lay over the table until it is compacted.
 Tables that no manifest names are read from ``<name>.parquet``. A store has one writer at a time.
 """
 
 import copy
-import hashlib
 import json
-import posixpath
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -18,11 +17,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from boxreel.filesystem import Location, NewFolder, escape_glob
+from boxreel.filesystem import Location, NewFolder, digest_files, escape_glob
+from boxreel.functions.frames import aggregate, project, union_all
 from boxreel.runtime import in_parallel, scratch_folder, small_table, write_parquet
 
 # A table's rows, or a function that works them out.
 Output = DataFrame | Callable[[], DataFrame]
+# The manifests of a store, as a glob inside its folder.
+MANIFESTS = "_versions/[0-9]*.json"
 
 
 class Snapshot:
@@ -61,9 +63,10 @@ class Snapshot:
 
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
         """Read a table. If it is absent and ``if_absent`` gives its columns, it reads as empty."""
+        if key := self._entry(name).get("key"):
+            return self._merged(name, self._parts(name), key).where("_removed IS NULL").drop("_removed")
         if self.has(name):
-            recorded = self._entry(name).get("schema")
-            return self._read_parts(self._parts(name), recorded and StructType.fromJson(recorded))
+            return self._read_parts(self._parts(name), self.schema(name))
         if if_absent is None:
             raise FileNotFoundError(f"There is no table '{name}' in {self.path}.")
         return small_table(self.spark, [], if_absent)
@@ -76,10 +79,43 @@ class Snapshot:
         names = list(names)
         return dict(zip(names, self.read_all(*names)))
 
+    def schema(self, name: str) -> StructType | None:
+        """The columns of a table, if a job has published it."""
+        return StructType.fromJson(recorded) if (recorded := self._entry(name).get("schema")) else None
+
+    def facts(self, name: str) -> dict[str, Any]:
+        """Small facts about a table's rows, such as its next free id. They are forgotten when the rows change."""
+        return self._entry(name).get("facts", {})
+
     def fingerprint(self, names: Iterable[str]) -> str:
-        """A digest that changes when any of the named tables is rewritten or grows."""
-        signatures = [Location(self.spark, folder).signature() for name in names for folder in self.folders(name)]
-        return hashlib.sha256("\n".join(signatures).encode()).hexdigest()
+        """A digest that changes when any file of the named tables is added, removed or written again."""
+        return digest_files(self.spark, [folder for name in names for folder in self.folders(name)])
+
+    def origin(self, name: str) -> str | None:
+        """The version folder in which a table was last replaced, or None if it has only been added to."""
+        return self._entry(name).get("origin")
+
+    def additions(self, name: str, since: int) -> dict[int, list[str]]:
+        """By version, from ``since`` on, the folders in which a table's rows first came. Compaction leaves them."""
+        found, added = {}, self._entry(name).get("added")
+        while added and added["version"] >= since:
+            found[added["version"]] = [self._place(part) for part in added["parts"]]
+            earlier = added["after"] and json.loads(self._marker(added["after"]).read_text())
+            added = earlier and earlier["tables"][name]["added"]
+        return dict(sorted(found.items()))
+
+    def _marker(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{version:010d}.json")
+
+    def _merged(self, name: str, parts: Sequence[str], key: Sequence[str]) -> DataFrame:
+        """For each key its row from the last part that has it, which may say that it is ``_removed``."""
+        schema = self.schema(name).add("_removed", "boolean")
+        first, *later = (self._read_parts([part], schema) for part in parts)
+        if not later:
+            return first
+        changes = union_all(project(rows, *key, _row="struct(*)", _part=str(i)) for i, rows in enumerate(later))
+        newest = aggregate(changes, key, _row="max_by(_row, _part)").select("_row.*")
+        return newest.unionByName(first.join(union_all(later).select(*key), list(key), "anti"))
 
     def _entry(self, name: str) -> dict[str, Any]:
         return self._manifest["tables"].get(name, {})
@@ -124,42 +160,61 @@ class Draft(Snapshot):
 
     def write_routed(
         self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]], append: bool = False
-    ) -> None:
-        """Fill several tables in one pass: column ``route`` names each row's, and ``tables`` gives their columns."""
-        parts = self._write_partitions(next(iter(tables)), rows, route)
+    ) -> list[DataFrame]:
+        """``write`` several tables in one pass: column ``route`` names each row's, and ``tables`` their columns."""
+        root, written = f"{self._folder}/{next(iter(tables))}", []
+        write_parquet(rows, self._place(root), partition_by=route)
+        filled = Location(self.spark, self._place(root)).names(f"{route}=*")
         for name, columns in tables.items():
-            own = [part for part in parts if posixpath.basename(part) == f"{route}={name}"]
-            self._register(name, own, StructType([rows.schema[column] for column in columns]), append)
-
-    def replace_partitions(self, name: str, rows: DataFrame, partition: str) -> None:
-        """Rewrite a table only where ``rows`` has values of the column ``partition``, which is not kept."""
-        parts = [*self._parts(name), *self._write_partitions(name, rows, partition)]
-        newest = {posixpath.basename(part): part for part in parts}
-        self._register(name, list(newest.values()), rows.drop(partition).schema)
-        self._entry(name)["partitioned"] = True
+            parts = [f"{root}/{route}={name}"] if f"{route}={name}" in filled else []
+            self._register(name, parts, StructType([rows.schema[column] for column in columns]), append)
+            written.append(self._read_parts(parts, self.schema(name)))
+        return written
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: str = "false") -> None:
+        """Put ``rows``, one per non-null key, in the place of stored ones. Where ``removed`` holds, the key goes."""
+        schema, part = self.schema(name) or self.read(name).schema, f"{self._folder}/{name}"
+        changes = project(rows, *schema.names, _removed=f"IF({removed}, true, NULL)")
+        write_parquet(changes.to(StructType([*schema]).add("_removed", "boolean").toNullable()), self._place(part))
+        self._register(name, [*self._parts(name), part], schema)
+        self._entry(name)["key"] = list(key)
 
     def compact(self, name: str, keep: int = 0) -> None:
-        """Rewrite the many small parts that appends leave as one, but for the ``keep`` largest."""
-        if len(self._parts(name)) <= keep + 1 or self._entry(name).get("partitioned"):
+        """Rewrite the many small parts that appends leave as one, but for the ``keep`` largest.
+
+        Of a table with upserts only the first part can be kept, and only while it outweighs them.
+        """
+        parts, key, merged = self._parts(name), self._entry(name).get("key"), f"{self._folder}/{name}_compacted"
+        if len(parts) <= keep + 1:
             return
-        parts = sorted(self._parts(name), key=lambda part: -Location(self.spark, self._place(part)).size())
-        schema, merged = StructType.fromJson(self._entry(name)["schema"]), f"{self._folder}/{name}_compacted"
-        write_parquet(self._read_parts(parts[keep:], schema).hint("rebalance"), self._place(merged))
-        self._register(name, [*parts[:keep], merged], schema)
+        sizes = {part: Location(self.spark, self._place(part)).size() for part in parts}
+        if key:
+            kept = parts[:1] if keep and 2 * sizes[parts[0]] > sum(sizes.values()) else []
+            rows = self._merged(name, parts[1:], key) if kept else self.read(name)
+        else:
+            kept = sorted(parts, key=sizes.get, reverse=True)[:keep]
+            rows = self._read_parts([part for part in parts if part not in kept], self.schema(name))
+        write_parquet(rows.hint("rebalance"), self._place(merged))
+        self._entry(name)["parts"] = [*kept, merged]
 
     def new_file_folder(self, name: str) -> str:
         """A path for files that take the place of the earlier output of this name."""
         self._manifest["files"][name] = f"{self._folder}/{name}"
         return self._place(self._manifest["files"][name])
 
-    def _write_partitions(self, name: str, rows: DataFrame, column: str) -> list[str]:
-        root = f"{self._folder}/{name}"
-        write_parquet(rows, self._place(root), partition_by=column)
-        return [f"{root}/{value}" for value in Location(self.spark, self._place(root)).names(f"{column}=*")]
-
     def _register(self, name: str, parts: list[str], schema: StructType, append: bool = False) -> None:
-        earlier = self._parts(name) if append else []
-        self._manifest["tables"][name] = {"parts": earlier + parts, "schema": schema.jsonValue()}
+        last = self._entry(name).get("added") if append else None
+        self._manifest["tables"][name] = {
+            **(self._entry(name) if append else {"origin": self._folder}),
+            "parts": (self._parts(name) if append else []) + parts,
+            "added": {"version": self.version, "parts": parts, "after": last and self._version_before(last)},
+            "schema": schema.jsonValue(),
+            "facts": {},
+        }
+
+    def _version_before(self, added: dict[str, Any]) -> int | None:
+        """A table may be created empty and filled in one version."""
+        return added["version"] if added["version"] < self.version else added["after"]
 
 
 class Store(Snapshot):
@@ -167,7 +222,7 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         path = str(path).rstrip("/") if path else scratch_folder(spark, "store")
-        newest = Location(spark, f"{path}/_versions").last_match("[0-9]*.json")
+        newest = Location(spark, path).last_match(MANIFESTS)
         empty = {"version": 0, "tables": {}, "files": {}, "notes": {}}
         super().__init__(spark, path, json.loads(Location(spark, newest).read_text()) if newest else empty)
 
@@ -181,8 +236,7 @@ class Store(Snapshot):
         except Exception:
             folder.discard()
             raise
-        marker = Location(self.spark, f"{self.path}/_versions/{manifest['version']:010d}.json")
-        marker.create_text(json.dumps(manifest, indent=1))
+        self._marker(manifest["version"]).create_text(json.dumps(manifest, indent=1))
         self._manifest = manifest
 
     def publish(self, tables: Mapping[str, Output]) -> "Store":
@@ -196,7 +250,7 @@ class Store(Snapshot):
         trial = Store(self.spark)
         for name in filter(self.has, names):
             shared = [str(Location(self.spark, folder)) for folder in self.folders(name)]
-            trial._manifest["tables"][name] = {**self._entry(name), "parts": shared}
+            trial._manifest["tables"][name] = {**self._entry(name), "parts": shared, "added": None}
         return trial
 
     def retired_folders(self) -> list[str]:

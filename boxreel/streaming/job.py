@@ -1,40 +1,63 @@
-"""What every streaming job needs: table folders as streams, and an exactly-once sink."""
+"""What every streaming job needs: table folders as streams, and an exactly-once sink.
+
+A table's rows arrive in two ways. Files in a plain ``<name>.parquet`` folder come through Spark's
+file source. What jobs publish comes through a stream of the store's manifests: each added file is
+applied once, and how far that has got is published with the batch. Compaction adds no files.
+"""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from boxreel.filesystem import Location, escape_glob
+from boxreel.filesystem import Location, digest_files, escape_glob
+from boxreel.functions.frames import union_all
 from boxreel.runtime import in_parallel, scratch_scope
 from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
-from boxreel.sources.store import Draft, Store
+from boxreel.sources.store import MANIFESTS, Draft, Store
 
-# Every batch appends a folder to some tables; beyond this many, the smaller half is merged.
+# Every batch adds a folder to some tables; beyond this many, the smaller ones are merged.
 _MAX_PARTS = 32
-_RUNNING_BATCH_FILES = 1000
 _DECLARED_COLUMNS = {feed.table: feed.ddl for feed in FEEDS} | {table.name: table.ddl for table in WAREHOUSE_TABLES}
 
+# For each streamed table, what to make of its rows. A batch is the union of the results.
+Shapes = Mapping[str, Callable[[DataFrame], DataFrame]]
+Apply = Callable[[DataFrame, Draft], None]
+
+
+class SourceReplaced(RuntimeError):
+    """A table was rewritten after a stream had read from it, so its new rows cannot be told from the old."""
+
+    def __init__(self, table: str):
+        super().__init__(f"The table '{table}' was replaced under its stream. Start again with a new output folder.")
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
 
-    By default the files already there are taken in ``backlog_batches`` batches and the job ends;
-    run it again for later files. With an ``interval`` such as ``"1 minute"`` it keeps running.
+    By default the files already there are taken and the job ends; run it again for later files.
+    With an ``interval`` such as ``"1 minute"`` it keeps running. A batch holds about
+    ``batch_bytes``, or less where that would give fewer than ``backlog_batches``.
     """
 
     backlog_batches: int = 3
-    files_per_batch: int | None = None
+    batch_bytes: int = 8 << 30
     interval: str | None = None
 
-    def source_options(self, waiting_files: int) -> dict[str, str]:
-        least = _RUNNING_BATCH_FILES if self.interval else 1
-        files = self.files_per_batch or max(math.ceil(waiting_files / self.backlog_batches), least)
+    def source_options(self, waiting_bytes: int = 0, files: int | None = None) -> dict[str, str]:
+        share = math.ceil(waiting_bytes / self.backlog_batches) or 1
+        limit = self.batch_bytes if self.interval else min(self.batch_bytes, share)
+        size = {"maxFilesPerTrigger": str(files)} if files else {"maxBytesPerTrigger": str(limit)}
         # By default Spark would skip a late file whose time stamp is a week old.
-        return {"maxFilesPerTrigger": str(files), "maxFileAge": "36500d"}
+        return {**size, "maxFileAge": "36500d"}
 
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -44,64 +67,139 @@ class StreamJob:
     """One stream from the folder ``source`` into the store ``output``, which also holds its progress."""
 
     def __init__(self, spark: SparkSession, name: str, source: str, output: str | None, pace: Pace):
-        self.spark = spark
+        self.spark, self.name, self.pace = spark, name, pace
         self.source = Store(spark, source)
         self.output = Store(spark, output)
-        self.pace = pace
         self.state_folder = f"{self.output.path}/streams/{name}"
+        self._writing = threading.Lock()
 
-    def open(
-        self, streamed: Sequence[str], copied: Sequence[str] = (), created: Mapping[str, str] | None = None
-    ) -> list[DataFrame]:
-        """Read tables as streams, after giving the output the tables that it starts with.
+    def prepare(
+        self, streamed: Sequence[str] = (), copied: Sequence[str] = (), created: Mapping[str, str] | None = None
+    ) -> None:
+        """On the first run, give the output its tables: ``copied`` from the source, and ``created`` empty.
 
-        On the first run ``copied`` come from the source, and ``created`` start empty with the
-        given columns. A streamed table that is a folder of Parquet files is followed as files
-        are added. Any other is replayed from a copy in several files, which a restart finds again.
+        A ``streamed`` table that is a single file is cut into several, which a restart finds again.
         """
-        folders = {name: f"{self.source.path}/{name}.parquet" for name in streamed}
-        replayed = [name for name in streamed if not Location(self.spark, folders[name]).is_folder()]
-        to_cut = [name for name in replayed if f"{name}_replay" not in self.output.file_folders]
+        single = {name: digest_files(self.spark, [self._plain(name)]) for name in streamed if self._is_one_file(name)}
+        for name, digest in single.items():
+            if self.output.notes.get(f"{name}_replay", digest) != digest:
+                raise SourceReplaced(name)
+        to_cut = [name for name in single if f"{name}_replay" not in self.output.file_folders]
         to_copy = [name for name in copied if not self.output.has(name)]
         to_create = {name: columns for name, columns in (created or {}).items() if not self.output.has(name)}
         if to_cut or to_copy or to_create:
             with self.output.new_version() as draft:
-                steps = [partial(self._cut, draft, name) for name in to_cut]
+                steps = [partial(self._cut, draft, name, single[name]) for name in to_cut]
                 steps += [partial(self._copy, draft, name) for name in to_copy]
                 steps += [partial(draft.create_empty, name, columns) for name, columns in to_create.items()]
                 in_parallel(self.spark, steps)
-        folders |= {name: self.output.file_folders[f"{name}_replay"] for name in replayed}
-        return in_parallel(self.spark, [partial(self._follow, name, folders[name]) for name in streamed])
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, Draft], None]) -> Store:
+    def run(self, stream: DataFrame, apply: Apply) -> Store:
         """Publish one version of the output for each batch, and return the output when the stream ends."""
-        writer = stream.writeStream.foreachBatch(partial(self._apply_once, apply)).trigger(**self.pace.trigger())
-        writer.start(checkpointLocation=f"{self.state_folder}/checkpoint").awaitTermination()
+        self._start(stream, "checkpoint", partial(self._apply_once, apply, {})).awaitTermination()
         return self.output
 
-    def _apply_once(self, apply: Callable[[DataFrame, Draft], None], batch: DataFrame, batch_id: int) -> None:
-        """A batch's number is published with its tables, so one that Spark repeats after a stop is recognised."""
-        progress = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        if batch_id <= self.output.notes.get(progress, -1):
-            return
-        with scratch_scope(self.spark), self.output.new_version() as draft:
+    def follow(self, shapes: Shapes, apply: Apply) -> Store:
+        """``run`` on all the rows that the source's tables have or get."""
+        starts = [partial(self._follow_manifests, shapes, apply)] if self.source.version or self.pace.interval else []
+        plain = [name for name in shapes if self._position(self.source, name)[0] is None]
+        plain = [name for name in plain if Location(self.spark, self._plain(name)).exists()]
+        if plain:
+            starts.insert(0, partial(self._follow_files, plain, shapes, apply))
+        if not self.pace.interval:
+            for start in starts:
+                start().awaitTermination()
+            return self.output
+        queries = [start() for start in starts]
+        try:
+            while not any(query.awaitTermination(1) for query in queries):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+        return self.output
+
+    def _start(self, stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(each).trigger(**self.pace.trigger())
+        return writer.start(checkpointLocation=f"{self.state_folder}/{checkpoint}")
+
+    def _publish(self, apply: Apply, batch: DataFrame, progress: Mapping[str, Any]) -> None:
+        with self._writing, scratch_scope(self.spark), self.output.new_version() as draft:
             apply(batch, draft)
-            draft.notes[progress] = batch_id
+            draft.notes.update(progress)
             for name in draft.table_names:
                 if len(draft.folders(name)) > _MAX_PARTS:
                     draft.compact(name, keep=_MAX_PARTS // 2)
 
+    def _apply_once(self, apply: Apply, origins: Mapping[str, None], batch: DataFrame, batch_id: int) -> None:
+        """A batch's number is published with its tables, so one that Spark repeats after a stop is recognised."""
+        progress = f"stream {self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+        if batch_id > self.output.notes.get(progress, -1):
+            self._publish(apply, batch, {progress: batch_id, **origins})
+
+    def _plain(self, name: str) -> str:
+        return f"{self.source.path}/{name}.parquet"
+
+    def _is_one_file(self, name: str) -> bool:
+        place = Location(self.spark, self._plain(name))
+        return self.source.origin(name) is None and place.exists() and not place.is_folder()
+
     def _copy(self, draft: Draft, name: str) -> None:
         draft.write(name, self.source.read(name, if_absent=_DECLARED_COLUMNS[name]))
 
-    def _cut(self, draft: Draft, name: str) -> None:
-        rows = self.source.read(name)
+    def _cut(self, draft: Draft, name: str, digest: str) -> None:
+        rows = self.spark.read.parquet(escape_glob(self._plain(name)))
         per_file = math.ceil(rows.count() / self.pace.backlog_batches)
         rows.write.option("maxRecordsPerFile", per_file).parquet(draft.new_file_folder(f"{name}_replay"))
+        draft.notes[f"{name}_replay"] = digest
 
-    def _follow(self, name: str, folder: str) -> DataFrame:
-        """The files' own columns count, since an older table may lack some; an empty folder has the declared ones."""
-        path, declared = escape_glob(folder), _DECLARED_COLUMNS[name]
-        waiting = len(self.spark.read.schema(declared).parquet(path).inputFiles())
-        schema = self.spark.read.parquet(path).schema if waiting else declared
-        return self.spark.readStream.schema(schema).options(**self.pace.source_options(waiting)).parquet(path)
+    def _file_stream(self, name: str, is_plain: bool) -> DataFrame:
+        """The files' own columns count, since an older table may lack some; an empty folder has the declared ones.
+
+        A checkpoint needs the same sources in every run, so a table without plain files reads a glob that matches none.
+        """
+        folder = self.output.file_folders.get(f"{name}_replay", self._plain(name))
+        path, schema = escape_glob(folder) + ("" if is_plain else "/{-}/-"), _DECLARED_COLUMNS[name]
+        if is_plain and self.spark.read.schema(schema).parquet(path).inputFiles():
+            schema = self.spark.read.parquet(path).schema
+        options = self.pace.source_options(Location(self.spark, folder).size())
+        return self.spark.readStream.schema(schema).options(**options).parquet(path)
+
+    def _follow_files(self, plain: Sequence[str], shapes: Shapes, apply: Apply) -> StreamingQuery:
+        streams = in_parallel(self.spark, [partial(self._file_stream, name, name in plain) for name in shapes])
+        rows = union_all((shape(stream) for shape, stream in zip(shapes.values(), streams)), allow_missing=True)
+        origins = {f"{self.name} origin of {name}": None for name in plain}
+        return self._start(rows, "checkpoint", partial(self._apply_once, apply, origins))
+
+    def _position(self, source: Store, name: str) -> tuple[str | None, int, int]:
+        """A table's origin, the version that the stream has reached in it, and how many of that version's files."""
+        if self.output.notes.get(f"{self.name} origin of {name}", source.origin(name)) != source.origin(name):
+            raise SourceReplaced(name)
+        return source.origin(name), *self.output.notes.get(f"{self.name} place in {name}", (0, 0))
+
+    def _published_batches(self, source: Store, name: str) -> Iterator[tuple[Sequence[str], dict[str, Any]]]:
+        """The files that jobs have added to a table and the stream has not applied, with the progress they make."""
+        origin, reached, files_done = self._position(source, name)
+        for version, folders in source.additions(name, since=reached).items():
+            files = sorted(self._read(source, name, map(escape_glob, folders)).inputFiles())
+            size = sum(Location(self.spark, folder).size() for folder in folders)
+            done = files_done if version == reached else 0
+            for batch in batched(files[done:], max(1, len(files) * self.pace.batch_bytes // (size or 1))):
+                done += len(batch)
+                place = (version, done) if done < len(files) else (version + 1, 0)
+                yield batch, {f"{self.name} origin of {name}": origin, f"{self.name} place in {name}": place}
+
+    def _read(self, source: Store, name: str, paths: Iterable[str]) -> DataFrame:
+        return self.spark.read.load(list(paths), "parquet", source.schema(name) or _DECLARED_COLUMNS[name])
+
+    def _follow_manifests(self, shapes: Shapes, apply: Apply) -> StreamingQuery:
+        def catch_up(_manifests: DataFrame, _batch_id: int) -> None:
+            source = Store(self.spark, self.source.path)
+            for table in shapes:
+                for files, progress in self._published_batches(source, table):
+                    paths = {table: [escape_glob(unquote(file)) for file in files]}
+                    rows = (shape(self._read(source, name, paths.get(name, ()))) for name, shape in shapes.items())
+                    self._publish(apply, union_all(rows, allow_missing=True), progress)
+
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return self._start(reader.text(f"{escape_glob(self.source.path)}/{MANIFESTS}"), "manifests", catch_up)

@@ -52,9 +52,9 @@ def _file_totals(staged: DataFrame, feed: Feed) -> DataFrame:
 def stream_stage_csv(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append each CSV export to its staging table once, and give the staged totals per file."""
     job, feeds = StreamJob(spark, "stage_csv", source, output, pace), [feed.name for feed in FEEDS]
-    job.open([], created={feed.table: f"{feed.ddl}, file_name string" for feed in FEEDS})
+    job.prepare(created={feed.table: f"{feed.ddl}, file_name string" for feed in FEEDS})
     folder = export_folder(spark, source, FEEDS, restore_to=f"{job.state_folder}/files")
-    files = folder.read_stream(*feeds, **pace.source_options(folder.file_count()))
+    files = folder.read_stream(*feeds, **pace.source_options(folder.size()))
     staging = job.run(without_large_content(files), _stage_batch)
     return union_all(_file_totals(staging.read(feed.table), feed) for feed in FEEDS)
 
@@ -80,7 +80,7 @@ def _merge_latest(arrived: DataFrame, draft: Draft) -> None:
     in_parallel(
         draft.spark,
         [
-            lambda: draft.write(MOVIE.name, films),
+            lambda: draft.upsert(MOVIE.name, changes, ["movie_id"]),
             lambda: draft.write("movie_changes", changes, append=True),
             lambda: draft.write("movie_clashes", _clashing_films(films, changes, draft)),
         ],
@@ -103,9 +103,9 @@ def stream_upsert_movie(spark: SparkSession, source: str, output: str | None = N
     Films that come to share a title and date are reported in ``movie_clashes``, not rejected.
     """
     job = StreamJob(spark, "upsert_movie", source, output, pace)
-    (listings,) = job.open([LISTING_FEED.table], copied=[MOVIE.name], created=_FILM_REPORTS)
+    job.prepare([LISTING_FEED.table], copied=[MOVIE.name], created=_FILM_REPORTS)
     arrival = "struct(_metadata.file_modification_time, _metadata.file_name, _metadata.row_index)"
-    tables = job.run(derive(listings, arrival=arrival), _upsert_listings)
+    tables = job.follow({LISTING_FEED.table: partial(derive, arrival=arrival)}, _upsert_listings)
 
     versions = aggregate(tables.read("movie_versions"), ["url"], versions="count(*)")
     inserted = project(tables.read("movie_changes").where("status = 'inserted'"), "url", is_new="true")
@@ -118,7 +118,7 @@ def stream_load_user_reviews(
 ) -> DataFrame:
     """Store each film, user and day once, from the first batch that has it, and give the added reviews."""
     job = StreamJob(spark, "load_user_reviews", source, output, pace)
-    (staged,) = job.open([USER_FEED.table], copied=[USER_REVIEWS.name])
+    job.prepare([USER_FEED.table], copied=[USER_REVIEWS.name])
     films = job.source.read(MOVIE.name)
     first_id = job.output.notes.get(_FIRST_REVIEW_ID) or next_id(job.output.read(USER_REVIEWS.name), "review_id")
 
@@ -126,7 +126,8 @@ def stream_load_user_reviews(
         USER_REVIEW_LOAD.load(draft, batch, films, keep_reports=True)
         draft.notes[_FIRST_REVIEW_ID] = first_id
 
-    return job.run(staged, load).read(USER_REVIEWS.name).where(f"review_id >= {first_id}").drop("review_id")
+    reviews = job.follow({USER_FEED.table: lambda staged: staged}, load).read(USER_REVIEWS.name)
+    return reviews.where(f"review_id >= {first_id}").drop("review_id")
 
 
 def _release_reviews(stored_urls: DataFrame, batch: DataFrame, draft: Draft) -> None:
@@ -137,7 +138,8 @@ def _release_reviews(stored_urls: DataFrame, batch: DataFrame, draft: Draft) ->
     known = known.union(draft.write("listed_films", newly_listed, append=True))
 
     arrived = batch.where("NOT is_listing").drop("is_listing")
-    pending = arrived.unionByName(draft.read("waiting_reviews"))
+    # Other waiting reviews may come along. Their films are still unknown, so they go on waiting.
+    pending = arrived.unionByName(narrowed_to(draft.read("waiting_reviews"), batch, ["url"]))
     released = narrowed_to(draft.read("released_reviews"), arrived, _CRITIC_KEY)
     unseen = one_row_per_key(pending, released, _CRITIC_KEY, list(EXPERT_REVIEW_LOAD.values)).where("NOT is_stored")
     matched = materialize(join_skewed(unseen.select(pending.columns), derive(known, has_film="true"), ["url"], "left"))
@@ -145,11 +147,19 @@ def _release_reviews(stored_urls: DataFrame, batch: DataFrame, draft: Draft) ->
         draft.spark,
         [
             lambda: draft.write("released_reviews", matched.where("has_film").drop("has_film"), append=True),
-            lambda: draft.write("waiting_reviews", matched.where("has_film IS NULL").drop("has_film")),
+            lambda: draft.upsert("waiting_reviews", matched, _CRITIC_KEY, removed="has_film"),
         ],
     )
 
 
+def _listing_events(staged: DataFrame) -> DataFrame:
+    return project(read_listings(staged).where("reason IS NULL"), "url", is_listing="true")
+
+
+def _review_events(staged: DataFrame) -> DataFrame:
+    return derive(EXPERT_REVIEW_LOAD.typed(staged).dropna(subset=_CRITIC_KEY).drop("staged"), is_listing="false")
+
+
 def stream_reviews_await_film(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -159,13 +169,10 @@ def stream_reviews_await_film(
     """
     job = StreamJob(spark, "reviews_await_film", source, output, pace)
     state = {"listed_films": "url string", "waiting_reviews": _CRITIC_COLUMNS, "released_reviews": _CRITIC_COLUMNS}
-    listings, staged = job.open([LISTING_FEED.table, CRITIC_FEED.table], created=state)
+    events = {CRITIC_FEED.table: _review_events, LISTING_FEED.table: _listing_events}
+    job.prepare(list(events), created=state)
     stored_urls = materialize(job.source.read(MOVIE.name).select("url").distinct())
-    events = [
-        derive(EXPERT_REVIEW_LOAD.typed(staged).dropna(subset=_CRITIC_KEY).drop("staged"), is_listing="false"),
-        project(read_listings(listings).where("reason IS NULL"), "url", is_listing="true"),
-    ]
-    tables = job.run(union_all(events, allow_missing=True), partial(_release_reviews, stored_urls))
+    tables = job.follow(events, partial(_release_reviews, stored_urls))
 
     held = union_labelled("status", {status: tables.read(f"{status}_reviews") for status in ("released", "waiting")})
     summary = {"reviews": "count(*)", "first_date": "min(review_date)", "last_date": "max(review_date)"}

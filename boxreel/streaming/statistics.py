@@ -1,17 +1,16 @@
-"""Keep scores, volumes and tests current. Each batch adds to stored sums; nothing is recomputed."""
+"""Keep scores, volumes and tests current. Each batch adds to stored sums, and writes only those it changes."""
 
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project, union_all
 from boxreel.functions.sql import all_present, literal
-from boxreel.operators.changes import add_totals
+from boxreel.operators.changes import changed_totals
 from boxreel.operators.joins import materialize_with_span, narrowed_to
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
-from boxreel.plans.studies.scores import CRITICS, USERS
+from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.runtime import materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE, USER_FEED
@@ -24,37 +23,41 @@ _FIGURE_TABLES = (PERFORMANCE.name, DISTRIBUTION.name)
 _TEST_COLUMNS = "variable string, n bigint, r double, p double"
 _REVIEW_KEY = ["url", "reviewer", "datep"]
 _REVIEW_COLUMNS = "url string, reviewer string, datep date, idvscore int"
+_WEEK_KEY = ["url", "week_start"]
 _WEEK_COLUMNS = "url string, week_start date, reviews bigint, scored bigint, score_sum bigint, mean_score double"
 
 
 def _update_scores(films: DataFrame, batch: DataFrame, draft: Draft) -> None:
     per_side = [side.totals(batch.where(batch.source == side.source), films) for side in _SIDES]
     added = materialize(union_all(per_side, allow_missing=True))
-    totals = add_totals(draft.read("window_scores"), added, ["movie_id"])
-    draft.write("window_scores", USERS.with_mean(CRITICS.with_mean(totals)))
+    totals = changed_totals(draft.read("window_scores").drop(CRITICS.mean, USERS.mean), added, ["movie_id"])
+    draft.upsert("window_scores", USERS.with_mean(CRITICS.with_mean(totals)), ["movie_id"])
+
+
+def _sided_reviews(side: ScoreWindow, reviews: DataFrame) -> DataFrame:
+    return project(reviews, "movie_id", side.date_column, "idvscore", source=literal(side.source))
 
 
 def stream_window_scores(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each film's opening critic score and post-opening user score current in ``window_scores``."""
     job = StreamJob(spark, "window_scores", source, output, pace)
-    streams = job.open([side.table for side in _SIDES], created={"window_scores": _SCORE_COLUMNS})
-    reviews = [
-        project(stream, "movie_id", side.date_column, "idvscore", source=literal(side.source))
-        for side, stream in zip(_SIDES, streams)
-    ]
-    tables = job.run(union_all(reviews, allow_missing=True), partial(_update_scores, job.source.read(MOVIE.name)))
+    reviews = {side.table: partial(_sided_reviews, side) for side in _SIDES}
+    job.prepare(list(reviews), created={"window_scores": _SCORE_COLUMNS})
+    tables = job.follow(reviews, partial(_update_scores, job.source.read(MOVIE.name)))
     return tables.read("window_scores").select("movie_id", CRITICS.mean, CRITICS.count, USERS.mean, USERS.count)
 
 
 def _newly_paired(batch: DataFrame, draft: Draft) -> BudgetFigures:
     """The films whose second row came with this batch. Rows without a partner stay in ``waiting_figures``."""
-    pending = batch.unionByName(draft.read("waiting_figures", if_absent=batch.schema.toDDL()))
-    films = derive(
-        aggregate(pending, ["movie_id"], **{name: f"any_value({name}, true)" for name in _FIGURE_TABLES}),
-        target=f"IF({all_present(_FIGURE_TABLES)}, 'paired_figures', 'waiting_figures')",
-    )
-    draft.write_routed(films, "target", {"paired_figures": batch.columns, "waiting_figures": batch.columns})
-    return BudgetFigures.of(*(draft.read("paired_figures").select(f"{name}.*") for name in _FIGURE_TABLES))
+    batch = materialize(batch)
+    if not draft.has("waiting_figures"):
+        draft.create_empty("waiting_figures", batch.schema.toDDL())
+    pending = batch.unionByName(narrowed_to(draft.read("waiting_figures"), batch, ["movie_id"]))
+    both_rows = {name: f"any_value({name}, true)" for name in _FIGURE_TABLES}
+    films = materialize(aggregate(pending, ["movie_id"], **both_rows))
+    is_paired = all_present(_FIGURE_TABLES)
+    draft.upsert("waiting_figures", films, ["movie_id"], removed=is_paired)
+    return BudgetFigures.of(*(films.where(is_paired).select(f"{name}.*") for name in _FIGURE_TABLES))
 
 
 def _update_budget_tests(batch: DataFrame, draft: Draft) -> None:
@@ -72,9 +75,9 @@ def stream_budget_tests(spark: SparkSession, source: str, output: str | None = N
     would then keep every row for ever, this forgets a film once it has been counted.
     """
     job = StreamJob(spark, "budget_tests", source, output, pace)
-    streams = job.open(_FIGURE_TABLES, created={"budget_tests": _TEST_COLUMNS})
-    rows = [project(stream, "movie_id", **{name: "struct(*)"}) for name, stream in zip(_FIGURE_TABLES, streams)]
-    return job.run(union_all(rows, allow_missing=True), _update_budget_tests).read("budget_tests")
+    job.prepare(_FIGURE_TABLES, created={"budget_tests": _TEST_COLUMNS})
+    rows = {name: partial(project, movie_id="movie_id", **{name: "struct(*)"}) for name in _FIGURE_TABLES}
+    return job.follow(rows, _update_budget_tests).read("budget_tests")
 
 
 def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
@@ -92,7 +95,6 @@ def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
 
 
 def _update_weeks(batch: DataFrame, draft: Draft) -> None:
-    """The weekly table is kept by year, and a batch rewrites only the years that it changes."""
     added = project(
         _changed_reviews(batch, draft),
         "url",
@@ -101,11 +103,12 @@ def _update_weeks(batch: DataFrame, draft: Draft) -> None:
         scored="bigint(idvscore IS NOT NULL AND replaced_score IS NULL)",
         score_sum="nvl(idvscore, 0L) - nvl(replaced_score, 0L)",
     )
-    (years,) = added.agg(F.collect_set(F.year("week_start"))).first()
-    earlier = draft.read("weekly_reviews").where(F.year("week_start").isin(years))
-    weeks = add_totals(earlier, added, ["url", "week_start"])
-    weeks = derive(weeks, mean_score="try_divide(score_sum, scored)", year="year(week_start)")
-    draft.replace_partitions("weekly_reviews", weeks.hint("rebalance", "year"), "year")
+    weeks = changed_totals(draft.read("weekly_reviews").drop("mean_score"), added, _WEEK_KEY)
+    draft.upsert("weekly_reviews", derive(weeks, mean_score="try_divide(score_sum, scored)"), _WEEK_KEY)
+
+
+def _keyed_reviews(staged: DataFrame) -> DataFrame:
+    return USER_REVIEW_LOAD.typed(staged).drop("staged").dropna(subset=_REVIEW_KEY)
 
 
 def stream_weekly_review_volume(
@@ -116,6 +119,5 @@ def stream_weekly_review_volume(
     A review counts once, with its lowest score, so a late repeat may correct a past week.
     """
     job = StreamJob(spark, "weekly_review_volume", source, output, pace)
-    (staged,) = job.open([USER_FEED.table], created={"review_scores": _REVIEW_COLUMNS, "weekly_reviews": _WEEK_COLUMNS})
-    reviews = USER_REVIEW_LOAD.typed(staged).drop("staged").dropna(subset=_REVIEW_KEY)
-    return job.run(reviews, _update_weeks).read("weekly_reviews").drop("score_sum")
+    job.prepare([USER_FEED.table], created={"review_scores": _REVIEW_COLUMNS, "weekly_reviews": _WEEK_COLUMNS})
+    return job.follow({USER_FEED.table: _keyed_reviews}, _update_weeks).read("weekly_reviews").drop("score_sum")

@@ -44,7 +44,7 @@ def test_skewed_join_spreads_hot_keys(spark, lopsided):
 def test_a_small_change_narrows_a_large_table(spark):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert rows_of(narrowed_to(spark.range(10_000), spark.range(5, 7), ["id"])) == [(5,), (6,)]
-        assert narrowed_to(spark.range(10_000), spark.range(5_000), ["id"]).count() == 10_000
+        assert narrowed_to(spark.range(10_000), spark.range(5_000), ["id"]).count() == 5_000
 
 
 def test_row_numbers_are_dense_and_ordered(spark):

@@ -1,16 +1,17 @@
 """A small delivery into a large warehouse gives the same results, and does not shuffle the warehouse."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from boxreel.plans.studies.scores import refresh_window_scores
 from boxreel.plans.warehouse import load
 from boxreel.runtime import is_small
 from boxreel.sources.store import Store
-from boxreel.streaming import loads
+from boxreel.streaming import loads, statistics
 from boxreel.streaming.job import Pace
 from tests.awkward import awkward_tables
 from tests.expected import assert_as_expected
-from tests.support import configured, write_tables
+from tests.support import arrow_table, configured, write_tables
 
 EXTRA_FILMS = range(10_000, 50_000)
 
@@ -51,3 +52,41 @@ def test_only_the_first_batch_of_listings_checks_every_film_for_clashes(spark, f
 @pytest.mark.parametrize("job", [refresh_window_scores, loads.stream_upsert_movie, loads.stream_reviews_await_film])
 def test_narrowing_changes_no_result(spark, folder, job):
     assert_as_expected(job, job(spark, folder), folder)
+
+
+def test_a_large_delivery_shuffles_no_more_when_the_warehouse_grows_tenfold(spark, tmp_path):
+    delivery = [("u", "5", f"user {i}", "20/2/2008") for i in range(-3000, 3000)]
+
+    def cost(stored: int) -> int:
+        reviews = [(i, 1, f"user {i}", "2008-02-20", 5) for i in range(stored)]
+        tables = {"movie": [(1, "u", "T", "2008-02-10")], "user_reviews": reviews, "userreviews_raw": delivery}
+        store, before = Store(spark, write_tables(tmp_path / str(stored), **tables)), shuffled_bytes(spark)
+        assert not is_small(store.read("userreviews_raw"))
+        result = load.load_user_reviews(spark, store.path)
+        shuffled = shuffled_bytes(spark) - before
+        assert {row.reviewer for row in result.where("is_new").collect()} == {row[2] for row in delivery[:3000]}
+        return shuffled
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert cost(200_000) < 1.1 * cost(20_000)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (loads.stream_upsert_movie, "metaclean_raw", lambda i: dict(url=f"u{i}", title=f"{i}", reldate="1/2/2008")),
+        (loads.stream_reviews_await_film, "expertreviews_raw", lambda i: (f"u{i}", "K", None, "5", "k", "1/2/2008")),
+        (statistics.stream_weekly_review_volume, "userreviews_raw", lambda i: (f"u{i}", "5", "ann", "1/2/2008")),
+        (statistics.stream_window_scores, "user_reviews", lambda i: (i, i, "ann", "2008-02-20", 5)),
+        (statistics.stream_budget_tests, "performance", lambda i: (i, 1, 2, 3)),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_a_few(spark, folder, tmp_path, job, table, row):
+    write_tables(tmp_path, **{table: [row(i) for i in EXTRA_FILMS[1:5000]]})
+    job(spark, folder, str(tmp_path / "out"), Pace(backlog_batches=1))
+    earlier = set((tmp_path / "out").rglob("*.parquet"))
+    with Store(spark, folder).new_version() as draft:
+        draft.write(table, spark.createDataFrame(arrow_table(table, [row(EXTRA_FILMS[0])])), append=True)
+    job(spark, folder, str(tmp_path / "out"))
+    written = set((tmp_path / "out").rglob("*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 20

@@ -2,7 +2,15 @@ from pathlib import Path
 
 import pytest
 
-from boxreel.runtime import CHECKPOINT_SETTING, in_parallel, materialize, scratch_folder, scratch_scope
+from boxreel.runtime import (
+    CHECKPOINT_SETTING,
+    Passes,
+    in_parallel,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    small_table,
+)
 from boxreel.sources.store import Store
 from tests.support import rows_of, write_tables
 
@@ -64,3 +72,25 @@ def test_scratch_lies_in_the_shared_folder_and_scopes_free_it(spark):
         assert file.exists()
     assert not file.exists()
     assert kept.count() == 3
+
+
+def test_upserts_and_removals_read_the_same_before_and_after_compaction(spark, tmp_path):
+    store = Store(spark, tmp_path).publish({"t": spark.range(5000).selectExpr("id", "xxhash64(id) AS n")})
+    (base,) = store.folders("t")
+    for changes in ([(1, 10), (2, None), (-1, 10)], [(1, 20), (3, None)], [(2, 30), (-1, None)]):
+        with store.new_version() as draft:
+            draft.upsert("t", small_table(spark, changes, "id int, n int"), ["id"], removed="n IS NULL")
+    for keep, parts in ((9, 4), (1, 2), (0, 1)):
+        with store.new_version() as draft:
+            draft.compact("t", keep)
+        assert len(store.folders("t")) == parts and (base in store.folders("t")) == (keep > 0)
+        assert rows_of(store.read("t").where("id IN (-1, 1, 2, 3)")) == [(1, 20), (2, 30)]
+        assert store.read("t").count() == 4999
+
+
+def test_a_pass_frees_the_one_before(spark):
+    passes = Passes()
+    first, _ = passes.store(spark.range(3), n="count(*)")
+    file = Path(first.inputFiles()[0].removeprefix("file:"))
+    second, seen = passes.store(first.where("id > 0"), n="count(*)")
+    assert not file.exists() and seen["n"] == second.count() == 2

@@ -115,10 +115,22 @@ def test_a_stopped_load_publishes_nothing_and_a_finished_one_is_not_repeated(spa
     summary = rows_of(load.load_warehouse(spark, folder, folder))
     loaded = contents(spark, folder)
     assert all(len(loaded[name]) > len(before[name]) for name in before)
-    assert rows_of(load.load_warehouse(spark, folder, folder)) == summary
+    unchanged = [(name, after, 0, 0, after, *totals) for name, _, _, _, after, *totals in summary]
+    assert rows_of(load.load_warehouse(spark, folder, folder)) == unchanged
     assert contents(spark, folder) == loaded
 
 
+def test_a_delivery_overwritten_by_one_of_equal_size_is_loaded(spark, tmp_path):
+    warehouse = Store(spark, write_tables(tmp_path / "warehouse", movie=[(1, "u", "T", "2020-02-01")]))
+    part, sizes = tmp_path / "userreviews_raw.parquet" / "userreviews_raw.parquet", set()
+    for reviewer in ("ann", "bob"):
+        write_tables(part.parent, userreviews_raw=[("u", "5", reviewer, "2/2/2020")])
+        sizes.add(part.stat().st_size)
+        load.load_delivery(Store(spark, tmp_path), warehouse, [children.USER_REVIEW_LOAD], with_listings=False)
+    assert len(sizes) == 1
+    assert rows_of(warehouse.read("user_reviews"), "review_id", "reviewer") == [(1, "ann"), (2, "bob")]
+
+
 def test_refreshed_scores_equal_a_recomputation(spark, folder):
     assert not refresh_window_scores(spark, folder, folder).isEmpty()
     assert refresh_window_scores(spark, folder, folder).isEmpty()
