@@ -7,19 +7,20 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.plans import end_to_end, housekeeping
 from boxreel.plans.ingest import access, exports, staging, workbooks
-from boxreel.plans.quality import keys, matching, parsing, profiles
+from boxreel.plans.quality import keys, matching, parsing, profiles, reconciliation
 from boxreel.plans.reviews import features, raters
 from boxreel.plans.studies import budget, critic, forecasts, release, robustness, scores
 from boxreel.plans.warehouse import load, maintenance, natural_keys
 from boxreel.session import get_session
 from boxreel.sources.store import Store
+from boxreel.streaming import end_to_end as streamed_runs
 from boxreel.streaming import loads, statistics
 
 _MODULES = (
@@ -31,6 +32,7 @@ _MODULES = (
     keys,
     profiles,
     matching,
+    reconciliation,
     load,
     natural_keys,
     maintenance,
@@ -45,11 +47,12 @@ _MODULES = (
     end_to_end,
     loads,
     statistics,
+    streamed_runs,
     housekeeping,
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions that take a session first and return a DataFrame."""
 
     def is_job(function: Callable) -> bool:
@@ -58,7 +61,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and is_job(function)
@@ -66,22 +69,22 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _reader(kind: Any) -> Callable[[str], Any]:
-    """How to read an argument. Mappings and settings objects are written as JSON."""
+    """How to read an argument. Lists, mappings and settings objects are written as JSON."""
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     if is_dataclass(kind):
         return lambda text: kind(**json.loads(text))
-    if get_origin(kind) is Mapping:
+    if get_origin(kind) in (Mapping, Sequence):
         return json.loads
     return date.fromisoformat if kind is date else kind
 
 
-def _parser() -> argparse.ArgumentParser:
-    about = "Film data jobs on Spark. @FILE reads further arguments from a file, one per line."
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    about = "Data jobs on Spark. @FILE reads further arguments from a file, one per line."
     parser = argparse.ArgumentParser(prog="boxreel", description=about, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = re.sub("[`]+", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -98,11 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(_parser(modules).parse_args(arguments))
     name, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     spark = SparkSession.getActiveSession() or get_session(master)
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save:
         result = Store(spark, save).publish({name: result}).read(name)
     result.show(show, truncate=60)

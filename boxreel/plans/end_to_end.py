@@ -9,21 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.filesystem import Location
+from boxreel.filesystem import digest_files
 from boxreel.functions.dates import day_first, day_in_year
-from boxreel.functions.frames import union_all
+from boxreel.functions.frames import project, union_all, union_labelled
 from boxreel.functions.text import critic_name
 from boxreel.operators.cleaning import clean_sheets, named_values, sheet_layouts
 from boxreel.plans.ingest.staging import stage_exports
-from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, unreadable_files, workbook_folder
-from boxreel.plans.studies.budget import run_budget_study
+from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, report_files, workbook_folder
+from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests, run_budget_study
+from boxreel.plans.studies.critic import critic_models, run_critic_study
 from boxreel.plans.studies.release import release_study, run_release_study
-from boxreel.plans.studies.release_data import release_dataset
+from boxreel.plans.studies.release_data import release_dataset, release_models
 from boxreel.plans.warehouse.children import DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD, PERFORMANCE_LOAD
-from boxreel.plans.warehouse.load import load_delivery, open_warehouse
+from boxreel.plans.warehouse.load import create_tables, load_delivery, open_warehouse
 from boxreel.plans.warehouse.natural_keys import load_natural_key_warehouse, migrate_natural_key_warehouse
 from boxreel.runtime import in_parallel, scratch_folder
-from boxreel.schemas import CRITIC_FEED, SALES_FEED, Feed
+from boxreel.schemas import CRITIC_FEED, FEEDS, SALES_FEED, WAREHOUSE_TABLES, Feed
 from boxreel.sources.files import Landing
 from boxreel.sources.store import Draft, Store
 
@@ -48,12 +49,12 @@ def _staged_critic_reviews(sheets: DataFrame) -> DataFrame:
 
 
 def _stage_workbooks(draft: Draft, folder: Landing, feed: Feed) -> DataFrame:
-    """Write one feed's staging table, and return its unreadable files."""
+    """Write one feed's staging table, and return the sheet rows that it came from."""
     sheet_rows = decode_workbooks(folder, feed.name)
     cleaned = named_values(clean_sheets(sheet_rows, sheet_layouts(sheet_rows)), SHEET_COLUMNS[feed.name])
     staged = _staged_sales(cleaned) if feed is SALES_FEED else _staged_critic_reviews(cleaned)
     draft.write(feed.table, staged.select(*feed.columns, "file_name"))
-    return unreadable_files(sheet_rows)
+    return sheet_rows
 
 
 def workbooks_to_warehouse(
@@ -67,7 +68,7 @@ def workbooks_to_warehouse(
     folder, delivery = workbook_folder(spark, source, *SHEET_COLUMNS), Store(spark, staging)
     with delivery.new_version() as draft:
         steps = [partial(_stage_workbooks, draft, folder, feed) for feed in (SALES_FEED, CRITIC_FEED)]
-        draft.write("unreadable_files", union_all(in_parallel(spark, steps)))
+        report_files(draft, folder.listing(*SHEET_COLUMNS), union_all(in_parallel(spark, steps)))
     loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
     return load_delivery(delivery, open_warehouse(Store(spark, source), warehouse), loads, with_listings=False)
 
@@ -89,7 +90,7 @@ def release_study_from_csv(spark: SparkSession, source: str, output: str | None
     resumes behind its last finished stage, unless the exports have changed.
     """
     staging, warehouse, study = _stages(spark, output, "staging", "warehouse", "study")
-    run = [Location(spark, source).signature(), study.version]
+    run = [digest_files(spark, [source]), study.version]
     if staging.notes.get("staged for") != run:
         with staging.new_version() as draft:
             stage_exports(draft, source)
@@ -108,3 +109,55 @@ def release_study_natural_keys(spark: SparkSession, staging: str, output: str |
     load_natural_key_warehouse(spark, staging, natural.path)
     migrate_natural_key_warehouse(spark, natural.path, warehouse.path)
     return release_study(spark, warehouse.path, study.path)
+
+
+def _headlines(budget: DataFrame, critic: DataFrame, release: DataFrame, when: str) -> DataFrame:
+    """Each study's main test per outcome, with ``when`` at the end of the figures' names."""
+
+    def named(findings: DataFrame, outcome: str, r: str, p: str) -> DataFrame:
+        return project(findings, outcome=outcome, **{f"n_{when}": "n", f"r_{when}": r, f"p_{when}": p})
+
+    partial_tests = {"critic": critic, "release": release}
+    studies = {name: named(findings, "outcome", "partial_r", "partial_p") for name, findings in partial_tests.items()}
+    return union_labelled("study", {"budget": named(budget, "variable", "r", "p"), **studies})
+
+
+def _headlines_before(warehouse: Store) -> DataFrame:
+    given = warehouse.branch(table.name for table in WAREHOUSE_TABLES)
+    with given.new_version() as draft:
+        create_tables(draft)
+    steps = [
+        lambda: budget_tests(budget_moments(BudgetFigures.read(given).rows)),
+        lambda: critic_models(given).findings(),
+        lambda: release_models(given).findings(),
+    ]
+    return _headlines(*in_parallel(given.spark, steps), "before")
+
+
+def studies_after_delivery(
+    spark: SparkSession, staging: str, warehouse: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Load a delivery, run all three studies on the result, and show how each finding moved.
+
+    ``output`` gets the folders ``budget``, ``critic``, ``release`` and ``comparison``. The findings
+    from before are published ahead of the load, so a restart behind it still has them. Without a
+    ``warehouse`` this is a trial run on the tables beside the staging tables.
+    """
+    delivery = Store(spark, staging)
+    target = open_warehouse(delivery, warehouse)
+    budget, critic, release, comparison = _stages(spark, output, "budget", "critic", "release", "comparison")
+    run = [warehouse, delivery.fingerprint(feed.table for feed in FEEDS)]
+    is_loaded = target.notes.get("loaded", [])[:2] == [target.version, run[1]]
+    if not (is_loaded and comparison.notes.get("taken before") == [*run, target.version - 1]):
+        with comparison.new_version() as draft:
+            draft.write("findings_before", _headlines_before(target))
+            draft.notes["taken before"] = [*run, target.version]
+    load_delivery(delivery, target)
+    steps = [
+        lambda: run_budget_study(target, budget),
+        lambda: run_critic_study(target, critic),
+        lambda: run_release_study(release_dataset(target), release),
+    ]
+    after = _headlines(*in_parallel(spark, steps), "after")
+    moved = comparison.read("findings_before").join(after, ["study", "outcome"])
+    return comparison.publish({"finding_changes": moved}).read("finding_changes")

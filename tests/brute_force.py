@@ -35,6 +35,21 @@ def correlation_p(r: float, df: int) -> float:
     return t_two_sided(r * math.sqrt(df / (1 - r * r)), df)
 
 
+def omnibus(values) -> float:
+    """The normality statistic of D'Agostino, Belanger and D'Agostino (1990)."""
+    n, standard = len(values), (values - values.mean()) / values.std()
+    y = np.mean(standard**3) * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = math.sqrt(2 * (beta - 1)) - 1
+    z_skew = math.asinh(y * math.sqrt((w_squared - 1) / 2)) / math.sqrt(math.log(w_squared) / 2)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    x = (np.mean(standard**4) - 3 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    root = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / root * (2 / root + math.sqrt(1 + 4 / root**2))
+    z_kurtosis = (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) / math.sqrt(2 / (9 * a))
+    return z_skew**2 + z_kurtosis**2
+
+
 def pearson(x, y) -> float:
     return float(np.corrcoef(x, y)[0, 1])
 

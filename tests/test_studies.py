@@ -1,6 +1,7 @@
 """The studies against NumPy on the datasets that DuckDB builds."""
 
 import math
+import shutil
 from itertools import product
 
 import numpy as np
@@ -11,9 +12,9 @@ from boxreel.plans import end_to_end
 from boxreel.plans.studies import budget, critic, duckdb_sql, forecasts, release, robustness
 from boxreel.plans.studies.release_data import MODELS
 from boxreel.plans.warehouse.duckdb_sql import child_loads, film_load
-from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
+from boxreel.schemas import FEEDS, WAREHOUSE_NAMES, WAREHOUSE_TABLES
 from boxreel.sources.store import Store
-from tests.brute_force import Ols, correlation_p, floored, partial_r, pearson, staged_by_hand, t_critical
+from tests.brute_force import Ols, correlation_p, floored, omnibus, partial_r, pearson, staged_by_hand, t_critical
 from tests.support import assert_result, duck, read_pandas, rows_of, write_tables
 
 BUDGET = "log_production_budget"
@@ -163,6 +164,35 @@ def test_diagnostics(spark, folder):
     )
 
 
+def test_normality_tests(spark, sample):
+    result = {row.outcome: row for row in release.release_study_diagnostics(spark, sample).collect()}
+    assert result["log_theatre_count"].omnibus == pytest.approx(37.4639872)
+    for outcome, rows in models(dataset(sample)):
+        row = result[outcome]
+        assert row.omnibus == pytest.approx(omnibus(fitted(rows).residuals))
+        assert [row.omnibus_p, row.jarque_bera_p] == pytest.approx(np.exp([-row.omnibus / 2, -row.jarque_bera / 2]))
+
+
+def test_findings_before_and_after_a_delivery_survive_a_stop_behind_the_load(spark, sample, tmp_path, monkeypatch):
+    def headlines(folder: str) -> dict[tuple, tuple]:
+        tests = {("budget", row.variable): row[1:] for row in budget.budget_study(spark, folder).collect()}
+        for study, job in (("critic", critic.critic_study), ("release", release.release_study)):
+            findings = job(spark, folder).collect()
+            tests |= {(study, row.outcome): (row.n, row.partial_r, row.partial_p) for row in findings}
+        return tests
+
+    for name in WAREHOUSE_NAMES:
+        shutil.copy(f"{sample}/{name}.parquet", tmp_path)
+    arguments = spark, sample, str(tmp_path), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        for name in ("run_budget_study", "run_critic_study", "run_release_study"):
+            patch.setattr(end_to_end, name, lambda *_: 1 / 0)
+        end_to_end.studies_after_delivery(*arguments)
+    result, before, after = end_to_end.studies_after_delivery(*arguments), headlines(sample), headlines(str(tmp_path))
+    assert len(before) == 9 and before != after
+    assert_rows(result, [(*key, *before[key], *after[key]) for key in before])
+
+
 def test_critic_study_and_its_charts(spark, folder):
     films = dataset(folder, duckdb_sql.CRITIC_DATASET)
     result = critic.critic_study(spark, folder)
