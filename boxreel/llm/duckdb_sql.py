@@ -30,8 +30,9 @@ WITH RECURSIVE lowered AS (
 ), split AS (
     SELECT doc_id, {_WORDS} AS words FROM lowered
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest(list_transform(range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' '))) AS s
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' '))
+    ) AS s
     FROM split WHERE len(words) > 0
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles

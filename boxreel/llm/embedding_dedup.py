@@ -52,7 +52,8 @@ def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
         "node", "label", "size(vector) AS dimensions", "posexplode(code) AS (hamming_table, substring)"
     )
     shared = settle(aggregate(entries, _BUCKET, n="count(*)").where("n > 1"))
-    parted = derive(join_skewed(entries, shared, _BUCKET), parts=f"ceil(n / {tile_size})", part="pmod(node.high, parts)")
+    crowded = join_skewed(entries, shared, _BUCKET)
+    parted = derive(crowded, parts=f"ceil(n / {tile_size})", part="pmod(node.high, parts)")
     seats = project(parted, *_BUCKET, "node", "part", other="explode(sequence(0, parts - 1))")
     seated = seats.join(coded.select("node", "copies", "vector", "code"), "node")
     tiles = aggregate(

@@ -24,7 +24,7 @@ from boxreel.functions.frames import aggregate, derive, project
 from boxreel.llm.arrays import distinct, numbers, offsets_of, owners, scramble, tally
 from boxreel.llm.blocks import Blocks, Columns, Inbox
 from boxreel.llm.documents import ORDERING_ID, TEXT, per_document, texts, wrapped
-from boxreel.llm.links import DIGEST, copy_classes, link_tiles, with_components
+from boxreel.llm.links import copy_classes, link_tiles, with_components
 from boxreel.llm.scratch import settle
 from boxreel.llm.shingles import shingle_sets
 from boxreel.operators.joins import join_skewed

@@ -136,9 +136,9 @@ class KneserNey:
         )
         counts = settle(aggregate(partial_counts.where(f"gram & 255 != {START}"), ["gram"], n="sum(n_sum)"))
         lengths = range(1, order + 1)
-        rare = {f"n_{length}_{n}": f"count_if(length = {length} AND n = {n})" for length in lengths for n in range(1, 5)}
+        rare = {f"n_{size}_{n}": f"count_if(length = {size} AND n = {n})" for size in lengths for n in range(1, 5)}
         adjusted, seen = materialize_and_measure(_adjusted_counts(counts, order), **rare)
-        table = [discounts([seen[f"n_{length}_{n}"] for n in range(1, 5)]) for length in lengths]
+        table = [discounts([seen[f"n_{size}_{n}"] for n in range(1, 5)]) for size in lengths]
         discount = f"{array_of(array_of(map(literal, row)) for row in table)}[length - 1][int(least(n, 3)) - 1]"
         in_context = "OVER (PARTITION BY context)"
         estimated = derive(

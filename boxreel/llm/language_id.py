@@ -51,7 +51,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, rows in _by_language(batch):
             for portion in text_portions([rows], _TEXT_BYTES):
                 words, places, _ = _spaced_words(portion["text"])
-                yield pa.record_batch({"lang": pa.repeat(language, len(words)), "word": words, "n": np.bincount(places)})
+                counts = {"lang": pa.repeat(language, len(words)), "word": words, "n": np.bincount(places)}
+                yield pa.record_batch(counts)
 
 
 def _expect(vocabulary: Broadcast, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project, union_all
-from boxreel.llm.documents import unwrapped, wrapped
+from boxreel.llm.documents import per_document, unwrapped, wrapped
 from boxreel.llm.scratch import settle
 from boxreel.operators.ordering import running_totals
 
@@ -68,7 +68,8 @@ def _slots(gaps: DataFrame, longest: int, most: int) -> DataFrame:
     """Divide each gap that has room for several of the longest pieces. Its first slot gets what is over."""
     divided = project(gaps, "id", room="size", slots=f"greatest(1, least(size DIV {longest}, {most}))")
     divided = derive(divided, slot="explode(sequence(0, slots - 1))")
-    return project(divided, "id", "room", "slot", n="1", size=f"IF(slot = 0, room - (slots - 1) * {longest}, {longest})")
+    size = f"IF(slot = 0, room - (slots - 1) * {longest}, {longest})"
+    return project(divided, "id", "room", "slot", n="1", size=size)
 
 
 def _step(waiting: DataFrame, slots: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         state, sequences = settle(_step(state.where("kind = 'waiting'"), slots)), sequences + opened
         states.append(state)
     placed = project(union_all(states).where("kind = 'placed'"), "id", "sequence", offset=f"{capacity} - left - size")
-    return unwrapped(rows.join(placed, "id", "left"), sequence_id="sequence", offset="offset")
+    return unwrapped(rows.join(per_document(placed), "id", "left"), sequence_id="sequence", offset="offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

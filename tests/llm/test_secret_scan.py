@@ -22,7 +22,7 @@ def test_known_forms_are_counted_and_placed_in_code_points(spark, tmp_path):
     digits = "0123456789abcdef01234567"
     rows = [
         (1, f"😀é Token = \"{digits}\" AKIA{'X' * 16} API_KEY':hunter2"),
-        (2, f"password=short AKIA{'X' * 15} {digits[1:]} ſecret=longenough"),
+        (2, f"password=short AKIA{'X' * 15} {'f' * 23} ſecret=longenough"),
         (3, "secret=token=abc password: secret: abcdef"),
         (4, None),
     ]

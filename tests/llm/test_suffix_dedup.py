@@ -49,7 +49,10 @@ def test_matches_brute_force_with_odd_rows_and_crowded_anchors(spark, window, cr
 
 def test_job_matches_brute_force(spark, sample):
     expected = brute_force(read_pandas(sample, "documents")[["doc_id", "text"]].values, 50)
-    digests = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in expected]
+    digests = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    ]
     assert rows_of(dedup_substrings(spark, sample)) == digests
 
 
@@ -78,6 +81,7 @@ def test_the_interval_tree_gives_exactly_the_maximal_repeats(text, least):
         if len({data[max(at - 1, 0) : at] for at in found}) > 1
         and len({data[at + len(repeat) : at + len(repeat) + 1] for at in found}) > 1
     ]
-    lengths, counts, members = maximal_repeats(np.frombuffer(data, np.uint8), starts, len(data) - starts, starts == 0, least)
+    suffixes = starts, len(data) - starts, starts == 0
+    lengths, counts, members = maximal_repeats(np.frombuffer(data, np.uint8), *suffixes, least)
     groups = [sorted(group.tolist()) for group in np.split(members, np.cumsum(counts)[:-1])]
     assert sorted(zip(lengths.tolist(), groups)) == sorted(expected)
