@@ -14,6 +14,11 @@ LAST_ID = 2**63 - 1
 ORDERING_ID = f"nvl(bigint(doc_id), {LAST_ID}L)"
 
 
+def given(name: str, value: str, formula: str) -> str:
+    """SQL for ``formula`` with ``value`` computed once. A named column could be inlined into a lambda instead."""
+    return f"transform(array({value}), {name} -> {formula})[0]"
+
+
 def texts(docs: DataFrame, *others: str) -> DataFrame:
     """Only ``others``, ``doc_id`` and a text that is never null."""
     return project(docs, *others, doc_id="bigint(doc_id)", text=TEXT)
@@ -34,4 +39,4 @@ def unwrapped(rows: DataFrame, /, **results: str | Column) -> DataFrame:
     row = F.col("row")
     for name, result in results.items():
         row = row.withField(name, F.expr(result) if isinstance(result, str) else result)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")

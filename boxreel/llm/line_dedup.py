@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import aggregate, derive, project
-from boxreel.llm.documents import ORDERING_ID, unwrapped, wrapped
+from boxreel.functions.frames import aggregate, project
+from boxreel.llm.documents import ORDERING_ID, given, unwrapped, wrapped
 from boxreel.llm.scratch import settle
 from boxreel.operators.joins import join_skewed
 
@@ -64,14 +64,14 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         raise ValueError("A window needs at least one line.")
     spans = settle(repeated_line_spans(docs, width))
     rows = wrapped(docs, **_DOCUMENT).join(spans, list(_DOCUMENT), "left")
-    rows = derive(project(rows, "row", text="row.text", spans="nvl(spans, array())"), lines=_LINES)
+    rows = project(rows, "row", text="row.text", spans="nvl(spans, array())")
     resumes = "array_prepend(transform(spans, span -> span.last + 1), 0)"
     stops = "array_append(spans.first, size(lines))"
     kept = f"flatten(zip_with({resumes}, {stops}, (resume, stop) -> slice(lines, resume + 1, stop - resume)))"
     return unwrapped(
         rows,
-        text=rf"IF(size(spans) = 0, text, array_join({kept}, '\n'))",
-        n_lines="bigint(nvl(array_size(lines), 0))",
+        text=rf"IF(size(spans) = 0, text, array_join({given('lines', _LINES, kept)}, '\n'))",
+        n_lines=f"bigint(nvl(array_size({_LINES}), 0))",
         n_removed_lines="aggregate(spans, 0L, (total, span) -> total + span.last - span.first + 1)",
         removed_spans="spans",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import derive
 from boxreel.functions.sql import literal
-from boxreel.llm.documents import TEXT, WORD, unwrapped, wrapped
+from boxreel.llm.documents import TEXT, WORD, given, unwrapped, wrapped
 
 REPEAT_WINDOW = 5
 
@@ -63,11 +63,6 @@ RULES = (
 )
 
 
-def _given(name: str, value: str, formula: str) -> str:
-    """SQL for ``formula`` with ``value`` computed once. A named column could be inlined into a lambda instead."""
-    return f"transform(array({value}), {name} -> {formula})[0]"
-
-
 def _repeat_words() -> str:
     """SQL for how many of ``words`` lie in a window that occurs twice. Only texts with such a window are sorted."""
     window = ", ".join(f"words[i + {step}]" for step in range(REPEAT_WINDOW))
@@ -75,9 +70,9 @@ def _repeat_words() -> str:
     by_hash = "sort_array(transform(hashes, (hash, start) -> named_struct('hash', hash, 'start', start)))"
     twins = "filter(by_hash, (this, i) -> get(by_hash, i - 1).hash = this.hash OR get(by_hash, i + 1).hash = this.hash)"
     newly_covered = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, get(starts, i + 1) - start))"
-    starts = _given("by_hash", by_hash, f"sort_array({twins}.start)")
-    covered = _given("starts", starts, f"aggregate({newly_covered}, 0, (total, n) -> total + n)")
-    counted = _given("hashes", hashes, f"IF(size(array_distinct(hashes)) = size(hashes), 0, {covered})")
+    starts = given("by_hash", by_hash, f"sort_array({twins}.start)")
+    covered = given("starts", starts, f"aggregate({newly_covered}, 0, (total, n) -> total + n)")
+    counted = given("hashes", hashes, f"IF(size(array_distinct(hashes)) = size(hashes), 0, {covered})")
     return f"IF(size(words) > {REPEAT_WINDOW}, {counted}, 0)"
 
 
@@ -119,8 +114,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iter
     if unknown := {name for rule in rules for name in (rule.count, rule.per) if name} - counts.keys():
         raise ValueError(f"Rules cannot use {sorted(unknown)}; the counts are {list(counts)}.")
     fields = ", ".join(f"'{name}', bigint({formula})" for name, formula in counts.items())
-    measured = _given("lines", rf"filter(split(body, '\n'), line -> line RLIKE {WORD})", f"named_struct({fields})")
-    measured = _given("body", TEXT, _given("words", f"regexp_extract_all(body, {WORD}, 0)", measured))
+    measured = given("lines", rf"filter(split(body, '\n'), line -> line RLIKE {WORD})", f"named_struct({fields})")
+    measured = given("body", TEXT, given("words", f"regexp_extract_all(body, {WORD}, 0)", measured))
     rows = wrapped(docs, text="text").selectExpr("row", f"inline(array({measured}))")
     verdicts = ", ".join(f"IF({rule.broken()}, {literal(rule.name)}, NULL)" for rule in rules)
     rows = derive(rows, failed=f"array_compact(CAST(array({verdicts}) AS array<string>))")
