@@ -26,6 +26,7 @@ from boxreel.runtime import shuffle_partitions
 
 _LEAST_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
+_MOST_BLOCKS_PER_TASK = 16
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -101,12 +102,14 @@ class Blocks:
     """Rows with a ``doc_id`` and a non-null ``text``, dealt by hash into blocks of about ``block_bytes``.
 
     There are as many shards as blocks, so neither grows with the corpus.
+    A task works through a few, one by one.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int):
         size = aggregate(rows, [], size=f"sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}L)").first().size or 1
         parallel = min(shuffle_partitions(rows.sparkSession), math.ceil(size / _LEAST_BLOCK_BYTES))
         self.count = max(math.ceil(size / block_bytes), parallel)
+        self._tasks = math.ceil(self.count / min(self.count // parallel, _MOST_BLOCKS_PER_TASK))
         columns = packet_columns(text_bytes="int", **dict(rows.drop("text").dtypes)) + ", zipped binary"
         shape = _shaper(columns)
 
@@ -118,7 +121,7 @@ class Blocks:
         self._parcels = self._delivered(dealt.mapInArrow(wrap, columns))
 
     def _delivered(self, sent: DataFrame):
-        return sent.repartitionById(self.count, "target").groupBy("target")
+        return sent.repartitionById(self._tasks, "target").groupBy("target")
 
     def in_blocks(
         self, work: Callable[[pa.RecordBatch, Inbox], Columns], columns: str, answers: DataFrame | None = None

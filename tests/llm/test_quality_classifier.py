@@ -51,7 +51,7 @@ def test_perplexity_is_that_of_the_textbook_model(spark, as_if_large, order):
     textbook = TextbookModel(training, order)
     assert sum(textbook.probability(b" kal"[: order - 1] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     model = KneserNey.train(documents(spark, enumerate(training)), order)
-    result = rows_of(model.perplexity(documents(spark, enumerate(scored))))
+    result = rows_of(model.perplexity(documents(spark, enumerate(scored)), block_bytes=100_000))
     assert [row[1] for row in result] == [len((text or "").encode()) + 1 for text in scored]
     assert [row[2] for row in result] == pytest.approx([textbook.perplexity(text) for text in scored], rel=1e-5)
 
