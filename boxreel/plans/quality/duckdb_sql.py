@@ -158,3 +158,41 @@ URL_GROUPS = f"""
         count(*) FILTER (other IN (SELECT url FROM movie)) AS stored_films
     FROM reach GROUP BY url
 """
+
+
+def _contradictions(table: str, row_id: str, feed: str, matching: str, **readings: str) -> list[str]:
+    return [
+        f"""SELECT '{table}' AS table_name, s.{row_id} AS row_id, s.movie_id, '{column}' AS column_name,
+            s.{column}::DECIMAL(14, 2) AS stored_value, ({reading})::DECIMAL(14, 2) AS delivered_value
+        FROM {table} s JOIN movie f USING (movie_id) JOIN {feed} r ON {matching}"""
+        for column, reading in readings.items()
+    ]
+
+
+_COMPARED = [
+    *_contradictions(
+        *("performance", "movie_id", "sales_raw", f"r.title = f.title AND reldate = {strict_dmy('date_normalized')}"),
+        production_budget=money("r.production_budget"),
+        worldwide_box_office=money("r.worldwide_box_office"),
+        opening_weekend_revenue=money("opening_weekend"),
+    ),
+    *_contradictions(
+        *("distribution", "movie_id", "sales_raw", f"r.title = f.title AND reldate = {day_first('date_normalized')}"),
+        opening_weekend_revenue=money("opening_weekend"),
+        theatre_count=whole_count("r.theatre_count"),
+        avg_run_per_theatre=money("r.avg_run_per_theatre"),
+    ),
+    *_contradictions(
+        *("user_reviews", "review_id", "userreviews_raw"),
+        f"r.url = f.url AND r.reviewer = s.reviewer AND s.datep = {day_first('r.datep')}",
+        idvscore=integer("r.idvscore"),
+    ),
+    *_contradictions(
+        *("expert_reviews", "expert_review_id", "expertreviews_raw"),
+        f"""r.url = f.url AND r.reviewer_normalized = s.reviewer_normalized
+            AND review_date = {day_first("date_normalized")}""",
+        idvscore=integer("r.idvscore"),
+    ),
+]
+DELIVERY_DIFFERENCES = f"""SELECT *, count(*) AS staged_rows FROM ({" UNION ALL ".join(_COMPARED)})
+WHERE delivered_value IS NOT NULL AND delivered_value IS DISTINCT FROM stored_value GROUP BY ALL"""

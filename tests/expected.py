@@ -5,7 +5,7 @@ from boxreel.plans import end_to_end
 from boxreel.plans.ingest import access, exports, staging
 from boxreel.plans.ingest import duckdb_sql as ingest_sql
 from boxreel.plans.quality import duckdb_sql as quality_sql
-from boxreel.plans.quality import keys, matching, parsing, profiles
+from boxreel.plans.quality import keys, matching, parsing, profiles, reconciliation
 from boxreel.plans.reviews import duckdb_sql as review_sql
 from boxreel.plans.reviews import features, raters
 from boxreel.plans.studies import budget, critic, release, scores
@@ -35,6 +35,7 @@ EXPECTED = {
     profiles.describe_categorical: quality_sql.TEXT_SUMMARIES,
     profiles.score_value_counts: quality_sql.SCORE_COUNTS,
     matching.film_identity_groups: quality_sql.URL_GROUPS,
+    reconciliation.reconcile_delivery: quality_sql.DELIVERY_DIFFERENCES,
     load.load_movie: warehouse_sql.MERGED_FILMS,
     load.load_performance: warehouse_sql.MERGED_PERFORMANCE,
     load.load_distribution: warehouse_sql.MERGED_DISTRIBUTION,
