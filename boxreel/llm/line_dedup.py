@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, project
-from boxreel.llm.documents import ORDERING_ID, given, unwrapped, wrapped
+from boxreel.llm.documents import ORDERING_ID, given, per_document, unwrapped, wrapped
 from boxreel.llm.scratch import settle
 from boxreel.operators.joins import join_skewed
 
@@ -62,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     """
     if width < 1:
         raise ValueError("A window needs at least one line.")
-    spans = settle(repeated_line_spans(docs, width))
+    spans = per_document(settle(repeated_line_spans(docs, width)))
     rows = wrapped(docs, **_DOCUMENT).join(spans, list(_DOCUMENT), "left")
     rows = project(rows, "row", text="row.text", spans="nvl(spans, array())")
     resumes = "array_prepend(transform(spans, span -> span.last + 1), 0)"
