@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project
-from boxreel.functions.sql import ColumnOrName, all_present, literal, quoted
-from boxreel.runtime import materialize, materialize_and_measure
+from boxreel.functions.sql import ColumnOrName, all_present, array_of, literal, quoted
+from boxreel.runtime import materialize_and_measure
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
-_BROADCAST_RANGES = 1_000_000
+_INLINED_RANGES, _BROADCAST_RANGES = 32, 1_000_000
 
 
 def _stored_with_range(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -32,6 +32,15 @@ def _earlier_ranges(ranged: DataFrame, weight: str) -> DataFrame:
     return project(sizes, "_range", _earlier="sum(_size) OVER (PARTITION BY _range < 0 ORDER BY _range) - _size")
 
 
+def _with_earlier_rows(ranged: DataFrame, ranges: int) -> DataFrame:
+    """Add ``_earlier``, the rows in the ranges before a row's, by a join unless there are only a few ranges."""
+    offsets = _earlier_ranges(ranged, "1")
+    if ranges > _INLINED_RANGES:
+        return ranged.join(offsets.hint("broadcast") if ranges <= _BROADCAST_RANGES else offsets, "_range")
+    known = dict(offsets.collect()) if ranges > 1 else {}
+    return derive(ranged, _earlier=f"{array_of(f'{known.get(number, 0)}L' for number in range(ranges))}[_range]")
+
+
 def _led_by(carried: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:
     """Each range in a task of its own, with the rows ``carried`` into it; ``_own`` sorts those first."""
     rows = derive(ranged, _own="true").unionByName(derive(carried, _own="false"), allowMissingColumns=True)
@@ -46,12 +55,8 @@ def number_rows(rows: DataFrame, name: str, start: int = 1, order: Sequence[Colu
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged, ranges = _stored_with_range(derive(rows, _place=f"monotonically_increasing_id() % {1 << _ROW_BITS}"))
-    if ranges == 1:
-        ranged = derive(ranged, _earlier="0")
-    else:
-        offsets = materialize(_earlier_ranges(ranged, "1"))
-        ranged = ranged.join(offsets.hint("broadcast") if ranges <= _BROADCAST_RANGES else offsets, "_range")
-    return ranged.withColumn(name, F.expr(f"{start} + _earlier + _place")).drop("_range", "_place", "_earlier")
+    number = F.expr(f"{start} + _earlier + _place")
+    return _with_earlier_rows(ranged, ranges).withColumn(name, number).drop("_range", "_place", "_earlier")
 
 
 def running_totals(counts: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:

@@ -41,7 +41,8 @@ def safe_file_name(name: ColumnOrName) -> Column:
     for character in "%/\\:~\0":
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
     name = F.regexp_replace(F.regexp_replace(name, rf"\A\.|{_MISREAD_ENDING}", "%2E"), r"\A_", "%5F")
-    return F.when(F.octet_length(name) > 250, F.regexp_replace(name, r"(?s)(.{60})", "$1~/~")).otherwise(name)
+    fits = F.octet_length(name).between(1, 250)
+    return F.when(fits, name).otherwise(F.regexp_replace(name, r"(?s)(.{60}|\A\z)", "$1~/~"))
 
 
 def plain_file_name(name: str) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxreel.filesystem import Location, NewFolder, digest_files, escape_glob
-from boxreel.functions.frames import aggregate, project, union_all
+from boxreel.functions.frames import aggregate, project
 from boxreel.runtime import in_parallel, scratch_folder, small_table, write_parquet
 
 # A table's rows, or a function that works them out.
@@ -27,6 +27,10 @@ Output = DataFrame | Callable[[], DataFrame]
 MANIFESTS = "_versions/[0-9]*.json"
 
 
+def _change_schema(schema: StructType) -> StructType:
+    return StructType([*schema]).add("_removed", "boolean").add("_version", "integer").toNullable()
+
+
 class Snapshot:
     """The tables, file folders and notes of one version of a store."""
 
@@ -64,7 +68,7 @@ class Snapshot:
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
         """Read a table. If it is absent and ``if_absent`` gives its columns, it reads as empty."""
         if key := self._entry(name).get("key"):
-            return self._merged(name, self._parts(name), key).where("_removed IS NULL").drop("_removed")
+            return self._merged(name, self._parts(name), key).where("_removed IS NULL").drop("_removed", "_version")
         if self.has(name):
             return self._read_parts(self._parts(name), self.schema(name))
         if if_absent is None:
@@ -108,14 +112,10 @@ class Snapshot:
         return Location(self.spark, f"{self.path}/_versions/{version:010d}.json")
 
     def _merged(self, name: str, parts: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """For each key its row from the last part that has it, which may say that it is ``_removed``."""
-        schema = self.schema(name).add("_removed", "boolean")
-        first, *later = (self._read_parts([part], schema) for part in parts)
-        if not later:
-            return first
-        changes = union_all(project(rows, *key, _row="struct(*)", _part=str(i)) for i, rows in enumerate(later))
-        newest = aggregate(changes, key, _row="max_by(_row, _part)").select("_row.*")
-        return newest.unionByName(first.join(union_all(later).select(*key), list(key), "anti"))
+        """For each key its newest row, which may say that it is ``_removed``. Only the later parts are aggregated."""
+        first, later = (self._read_parts(some, _change_schema(self.schema(name))) for some in (parts[:1], parts[1:]))
+        newest = aggregate(project(later, *key, _row="struct(*)"), key, _row="max_by(_row, nvl(_row._version, 0))")
+        return newest.select("_row.*").unionByName(first.join(later.select(*key), list(key), "anti"))
 
     def _entry(self, name: str) -> dict[str, Any]:
         return self._manifest["tables"].get(name, {})
@@ -174,8 +174,8 @@ class Draft(Snapshot):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: str = "false") -> None:
         """Put ``rows``, one per non-null key, in the place of stored ones. Where ``removed`` holds, the key goes."""
         schema, part = self.schema(name) or self.read(name).schema, f"{self._folder}/{name}"
-        changes = project(rows, *schema.names, _removed=f"IF({removed}, true, NULL)")
-        write_parquet(changes.to(StructType([*schema]).add("_removed", "boolean").toNullable()), self._place(part))
+        changes = project(rows, *schema.names, _removed=f"IF({removed}, true, NULL)", _version=str(self.version))
+        write_parquet(changes.to(_change_schema(schema)), self._place(part))
         self._register(name, [*self._parts(name), part], schema)
         self._entry(name)["key"] = list(key)
 

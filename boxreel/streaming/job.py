@@ -101,6 +101,8 @@ class StreamJob:
 
     def follow(self, shapes: Shapes, apply: Apply) -> Store:
         """``run`` on all the rows that the source's tables have or get."""
+        if not (self.pace.interval or any(map(self.source.has, shapes))):
+            raise FileNotFoundError(f"There is no table {' or '.join(shapes)} in {self.source.path}.")
         starts = [partial(self._follow_manifests, shapes, apply)] if self.source.version or self.pace.interval else []
         plain = [name for name in shapes if self._position(self.source, name)[0] is None]
         plain = [name for name in plain if Location(self.spark, self._plain(name)).exists()]

@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,23 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def losing_shuffle_files(spark):
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_them() -> None:
+        for _ in range(STAGE_ATTEMPTS // 2):
+            if done.wait(0.3):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_them)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A folder of generated tables with the usual dirt."""

@@ -1,5 +1,7 @@
 """Streams follow what other jobs publish, through compactions, and refuse a replaced table."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -13,7 +15,7 @@ from boxreel.sources.store import Store
 from boxreel.streaming import loads, statistics
 from boxreel.streaming.end_to_end import stream_csv_to_scores
 from boxreel.streaming.job import Pace, SourceReplaced
-from tests.support import assert_result, rows_of, write_tables
+from tests.support import arrow_table, assert_result, rows_of, write_tables
 
 
 def land(folder, name: str, **records_by_feed: list[dict]) -> None:
@@ -92,6 +94,28 @@ def test_a_plain_table_is_followed_through_later_loads_until_it_is_replaced(spar
         counted()
 
 
+def test_a_running_stream_notices_a_table_that_is_published_later(spark, tmp_path):
+    tables = {"movie": [(7, "u", "T", "2020-02-01")], "user_reviews": [(1, 7, "ann", "2020-02-10", 2)]}
+    source, output = Store(spark, write_tables(tmp_path / "in", **tables)), str(tmp_path / "out")
+    late = spark.createDataFrame(arrow_table("expert_reviews", [(1, 7, "Kim", "kim", "2020-02-01", 80)]))
+
+    def wait_for(counts: list) -> None:
+        deadline, columns = time.monotonic() + 120, "users_n int, critics_n int"
+        while rows_of(Store(spark, output).read("window_scores", columns), "users_n", "critics_n") != counts:
+            assert time.monotonic() < deadline and not (running.done() and running.exception())
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(statistics.stream_window_scores, spark, source.path, output, Pace(interval="1 second"))
+        try:
+            wait_for([(1, None)])
+            source.publish({"expert_reviews": late})
+            wait_for([(1, 1)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_review_files_reach_the_scores_once_and_the_first_file_wins(spark, tmp_path):
     stored = {"user_reviews": [(5, 1, "old", "2020-02-10", 1)], "expert_reviews": []}
     warehouse = write_tables(tmp_path / "stored", movie=[(n, f"u{n}", str(n), "2020-02-01") for n in (1, 2)], **stored)

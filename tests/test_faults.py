@@ -1,7 +1,5 @@
 """Jobs give the same results when their shuffle files keep disappearing, as they do with lost executors."""
 
-import threading
-
 import pytest
 
 from boxreel.plans.quality.matching import film_identity_groups
@@ -9,24 +7,6 @@ from boxreel.plans.studies.budget import budget_study_matrices
 from boxreel.plans.warehouse.load import load_warehouse
 from boxreel.plans.warehouse.maintenance import cascade_key_update
 from tests.expected import assert_as_expected
-from tests.support import STAGE_ATTEMPTS
-
-
-@pytest.fixture
-def losing_shuffle_files(spark):
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose_them() -> None:
-        for _ in range(STAGE_ATTEMPTS // 2):
-            if done.wait(0.3):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_them)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
 
 
 @pytest.mark.parametrize("job", [load_warehouse, cascade_key_update, film_identity_groups, budget_study_matrices])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from boxreel.plans import end_to_end
 from boxreel.plans.ingest.exports import csv_export_round_trip
 from boxreel.plans.ingest.staging import append_csv_to_staging, stage_csv
 from boxreel.plans.ingest.workbooks import clean_named_workbooks, clean_sales_workbooks
@@ -84,6 +85,7 @@ def test_a_landing_folder_ignores_case_and_reports_all_it_leaves(spark, tmp_path
 
 def test_packed_workbooks_of_any_name_are_cleaned_and_read_back(spark, tmp_path):
     names = ["a", "a.xlsx", "a~", "a~.xlsx", "a.csv", ".xlsx", "_a:b/c\\d%41+*.gz", "x._COPYING_", "🎬" * 180 + ".xlsx"]
+    names += ["", "..", "line\nbreak"]
     source = write_tables(tmp_path, workbooks=[(name, "Any / Feed", BOOK) for name in names])
     expected = [(name, *record) for name in names for record in RECORDS]
     assert rows_of(clean_named_workbooks(spark, source)) == in_order(expected)
@@ -119,3 +121,18 @@ def test_a_named_file_goes_to_the_table_of_the_given_feed(spark, tmp_path):
     assert rows_of(Store(spark, staging).read("appended_files")) == [(file, 1, 0, None), (gone, 0, 0, "missing")]
     with pytest.raises(FileNotFoundError):
         stage_csv(spark, gone, staging)
+
+
+def test_a_resumed_run_stages_again_if_a_file_changed_at_equal_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "load_delivery", lambda *_, **__: 1 / 0)
+
+    def staged() -> tuple[int, list]:
+        with pytest.raises(ZeroDivisionError):
+            end_to_end.release_study_from_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        staging = Store(spark, tmp_path / "out" / "staging")
+        return staging.version, rows_of(staging.read("userreviews_raw"), "reviewer")
+
+    write_folder(tmp_path / "in", {"userreviews/a.csv": b"u,1,ann,d"})
+    assert staged() == staged() == (1, [("ann",)])
+    write_folder(tmp_path / "in", {"userreviews/a.csv": b"u,1,bob,d"})
+    assert staged() == (2, [("bob",)])

@@ -156,3 +156,9 @@ def test_estimated_quantiles_are_close_and_their_extremes_exact(spark, monkeypat
     least, *quartiles, greatest = quantile_estimates(values, "value", [0, 0.25, 0.5, 0.75, 1], []).first().quantiles
     assert (least, greatest) == (0, 1_000_000)
     assert quartiles == pytest.approx([250_000, 500_000, 750_000], abs=2_000)
+
+
+def test_rows_of_many_partitions_are_numbered_through_a_join(spark):
+    numbered = number_rows(spark.range(0, 200, numPartitions=40).where("id NOT BETWEEN 50 AND 99"), "place")
+    assert numbered.columns == ["id", "place"]
+    assert rows_of(numbered, "place") == [(place,) for place in range(1, 151)]
