@@ -48,7 +48,7 @@ def test_matches_brute_force_with_chains_ties_and_a_hot_family(spark, as_if_larg
     assert rows_of(result) == brute_force(rows, width, percent)
 
 
-def test_job_matches_its_sql(spark, sample):
+def test_job_matches_its_sql_while_shuffle_files_are_lost(spark, sample, losing_shuffle_files):
     assert_matches_sql(group_near_copies(spark, sample), sample, NEAR_COPY_GROUPS)
 
 

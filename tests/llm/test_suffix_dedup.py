@@ -47,13 +47,14 @@ def test_matches_brute_force_with_odd_rows_and_crowded_anchors(spark, window, cr
     assert in_order(found) == in_order(brute_force(rows, window))
 
 
-def test_job_matches_brute_force(spark, sample):
+def test_job_matches_brute_force_while_shuffle_files_are_lost(spark, sample, losing_shuffle_files):
+    result = rows_of(dedup_substrings(spark, sample))
     expected = brute_force(read_pandas(sample, "documents")[["doc_id", "text"]].values, 50)
     digests = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected
     ]
-    assert rows_of(dedup_substrings(spark, sample)) == digests
+    assert result == digests
 
 
 def test_a_group_lists_all_occurrences_and_not_only_neighbours(spark):
