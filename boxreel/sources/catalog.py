@@ -60,11 +60,13 @@ class Schema:
 
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], values: Mapping[str, Any]) -> DataFrame:
-    """Run SQL with ``:name`` parameters bound as values, over ``tables`` as temporary views."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    """Run a query over ``tables``, with ``:name`` parameters bound as values. The session's views stay as they are."""
+    frames = {f"table_{i}": rows for i, rows in enumerate(tables.values())}
+    if frames:
+        named = ", ".join(f"{quoted(name)} AS (TABLE {{{frame}}})" for name, frame in zip(tables, frames))
+        sql = f"WITH {named} ({sql.rstrip().rstrip(';').replace('{', '{{').replace('}', '}}')}\n)"
     try:
-        return spark.sql(sql, args=dict(values))
+        return spark.sql(sql, args=dict(values), **frames)
     except AnalysisException as error:
         if error.getCondition() != "UNBOUND_SQL_PARAMETER":
             raise

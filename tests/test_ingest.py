@@ -251,6 +251,15 @@ def test_parameters_are_values_and_must_be_given(spark, awkward):
         query_warehouse(spark, awkward, sql)
 
 
+def test_a_query_leaves_the_callers_views_alone(spark, awkward):
+    session = spark.newSession()
+    session.range(1).createTempView("movie")
+    sql = "WITH twins AS (SELECT * FROM movie WHERE title = :title) SELECT count(*), '{x}' FROM twins ORDER BY 1;"
+    assert rows_of(query_warehouse(session, awkward, sql, {"title": "Twin"})) == [(2, "{x}")]
+    assert rows_of(session.table("movie")) == [(0,)]
+    assert [table.name for table in session.catalog.listTables() if table.isTemporary] == ["movie"]
+
+
 def test_catalog_tables(spark, awkward, tmp_path):
     first, second = (rows_of(warehouse_catalog(spark, awkward, str(tmp_path))) for _ in range(2))
     assert first == second
