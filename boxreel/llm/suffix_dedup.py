@@ -66,6 +66,14 @@ def _merge_equal(content: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray)
     return kinds, example, first, last
 
 
+def _decides_removal(asked: pa.Table, asker: np.ndarray, length: np.ndarray, first_id: np.ndarray) -> np.ndarray:
+    """Which answers can remove a byte that no other does. A piece that goes whole needs only the one that says so."""
+    sizes, first, last = map(numbers, (pc.binary_length(asked["content"]), asked["first_id"], asked["last_id"]))
+    whole = (length == sizes[asker]) & (first_id < first[asker])
+    is_open = np.bincount(asker[whole], minlength=len(asked)) == 0
+    return whole | is_open[asker] & (first_id < last[asker])
+
+
 class _SharedText:
     """A block's segments that may occur in other documents, and the distinct pieces that stand for them."""
 
@@ -87,7 +95,8 @@ class _SharedText:
         routes[crowded] = window_hashes(self.data, starts[crowded], window)
         content = substrings(self.data, starts, np.where(crowded, window, lengths[source]))
         self._cut_piece, example, first, last = _merge_equal(content, first[self._cut_kind], last[self._cut_kind])
-        self.pieces = dict(zip(_REQUEST, (np.arange(len(example)), routes[example], content.take(example), first, last)))
+        pieces = np.arange(len(example)), routes[example], content.take(example), first, last
+        self.pieces = dict(zip(_REQUEST, pieces))
 
     def occurrences(self, block: Inbox) -> Iterator[dict[str, np.ndarray]]:
         """Where the repeats found in the pieces lie in the block, a bounded number at a time."""
@@ -107,10 +116,11 @@ class _SharedText:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of a search for repeats of ``window`` bytes or more."""
+    """The steps of a search for repeats of ``window`` bytes or more, to list them all or only ``for_removal``."""
 
     window: int
     crowd: int
+    for_removal: bool
 
     def count_anchors(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """How many of a block's documents hold each anchor."""
@@ -153,6 +163,9 @@ class _Search:
         piece, offset, length, opens, first_id = map(np.concatenate, zip(*self._repeats(pieces)))
         repeat_id = np.cumsum(opens) * shard.peers + shard.number
         asker, hit = _join(kinds, piece)
+        if self.for_removal:
+            needed = _decides_removal(asked, asker, length[hit], first_id[hit])
+            asker, hit, repeat_id = asker[needed], hit[needed], np.zeros_like(repeat_id)
         answers = numbers(asked["piece"])[asker], offset[hit], length[hit], repeat_id[hit], first_id[hit]
         return packets(shard.number, numbers(asked["origin"])[asker], **dict(zip(_HIT, answers)))
 
@@ -200,7 +213,7 @@ def repeat_groups(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> Da
     The columns are ``repeat_id``, ``length``, ``first_doc_id``, ``doc_id`` and ``start``, in bytes.
     The arguments and odd rows are treated as by ``remove_repeats``.
     """
-    search = _Search(min_bytes, crowd)
+    search = _Search(min_bytes, crowd, for_removal=False)
     blocks, answers = _start(search, docs)
     columns = "repeat_id bigint, length int, first_doc_id bigint, doc_id bigint, start bigint"
     return blocks.in_blocks(search.list_occurrences, columns, answers)
@@ -218,7 +231,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> D
     among them, take nothing from each other, and neither does a document from itself. Other
     columns are ignored.
     """
-    search = _Search(min_bytes, crowd)
+    search = _Search(min_bytes, crowd, for_removal=True)
     blocks, answers = _start(search, docs)
     columns = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     return blocks.in_blocks(search.remove_later, columns, answers)
