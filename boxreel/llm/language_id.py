@@ -55,12 +55,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(counts)
 
 
-def _expect(vocabulary: Broadcast, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expect(vocabulary: Vocabulary, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's expected piece counts per language, and its log-likelihood in a row of its own."""
     sums = {}
     for batch in batches:
         for language, rows in _by_language(batch):
-            for part, lattice in _lattices(vocabulary.value, rows["word"]):
+            for part, lattice in _lattices(vocabulary, rows["word"]):
                 counts, likelihood = lattice.expected_counts(tables.value[language], numbers(rows["n"])[part])
                 sums[language] = sums.get(language, 0) + np.append(likelihood, counts)
     for language, values in sums.items():
@@ -77,12 +77,12 @@ def _maximise(expected: pa.Table, languages: Sequence[str], pieces: int) -> dict
     return dict(zip(languages, ((1 - _SMOOTHING) * shares + _SMOOTHING / pieces).astype(np.float32)))
 
 
-def _predict(vocabulary: Broadcast, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(vocabulary: Vocabulary, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     languages = pa.array(list(tables.value))
     for batch in text_portions(batches, _TEXT_BYTES // max(1, len(languages) // 16)):
         words, places, offsets = _spaced_words(batch["text"])
         by_word = np.empty((len(languages), len(words)))
-        for part, lattice in _lattices(vocabulary.value, words):
+        for part, lattice in _lattices(vocabulary, words):
             by_word[:, part] = [lattice.log_likelihoods(table) for table in tables.value.values()]
         by_text = np.array([np.add.reduceat(row.take(places), offsets[:-1]) for row in by_word])
         posterior = 1 / np.exp(by_text - by_text.max(axis=0)).sum(axis=0)
@@ -113,10 +113,10 @@ class LanguageModel:
         languages = sorted(row.lang for row in words.select("lang").distinct().take(MAX_LANGUAGES + 1))
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"A model holds at most {MAX_LANGUAGES} languages.")
-        pieces, shared_vocabulary = len(vocabulary.pieces), context.broadcast(vocabulary)
+        pieces = len(vocabulary.pieces)
         tables, before = dict.fromkeys(languages, np.full(pieces, 1 / pieces)), -np.inf
         while tables:
-            expect = partial(_expect, shared_vocabulary, context.broadcast(tables))
+            expect = partial(_expect, vocabulary, context.broadcast(tables))
             by_task = words.mapInArrow(expect, "lang string, piece bigint, n double")
             expected = aggregate(by_task, ["lang", "piece"], n="sum(n)").toArrow()
             is_likelihood = pc.field("piece") == _LIKELIHOOD_ROW
@@ -137,6 +137,5 @@ class LanguageModel:
         """
         if not self.tables:
             return project(texts(docs), "doc_id", lang_pred=f"'{UNDETERMINED}'", score="0D")
-        share = docs.sparkSession.sparkContext.broadcast
-        predict = partial(_predict, share(self.vocabulary), share(self.tables))
+        predict = partial(_predict, self.vocabulary, docs.sparkSession.sparkContext.broadcast(self.tables))
         return texts(docs).mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
