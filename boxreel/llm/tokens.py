@@ -1,9 +1,10 @@
 """Turn documents into pieces of token ids that each fit one training sequence."""
 
 import os
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +14,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
-from boxreel.llm.arrays import as_binary, as_lists, numbers, offsets_of, owners, ranges, text_portions, words_of
+from boxreel.llm.arrays import (
+    as_binary,
+    as_lists,
+    bytes_of,
+    numbers,
+    offsets_of,
+    owners,
+    ranges,
+    text_portions,
+    words_of,
+)
 from boxreel.llm.documents import texts
 
 _TEXT_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 500
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = " One,  TWO\n\nÉté\t4\r\nit 's\x0bfive\x0c.\n" + " ".join(f"The{mark}" for mark in string.punctuation)
 
 # From texts to all their ids back to back, and the offsets at which each text's start and end.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -40,8 +53,17 @@ def _encode_whole(tokenizer: Tokenizer, text: pa.Array) -> tuple[np.ndarray, np.
     return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
 
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two parts per word: plain letters in lower case and the punctuation after them, or the word and nothing."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    data, offsets = bytes_of(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    stem_bytes = numbers(pc.binary_length(pc.if_else(is_plain, stems, words)))
+    return as_binary(data, np.column_stack([stem_bytes, np.diff(offsets) - stem_bytes]).ravel()).view(pa.string())
+
+
 class _WordEncoder:
-    """Encodes each distinct word once, which is many times faster than encoding whole texts."""
+    """Encodes each distinct word once, whatever its case and punctuation. That is many times faster."""
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -49,35 +71,44 @@ class _WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
-    def _learn(self, words: pa.Array) -> None:
-        calls = (_ids(self._tokenizer, "\n".join(some) + "\n") for some in batched(words.to_pylist(), _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), np.uint32)
+    def _learn(self, parts: pa.Array) -> None:
+        calls = pc.binary_join(as_lists(parts, np.bincount(np.arange(len(parts)) // _WORDS_PER_CALL)), "\n")
+        encoded = (_ids(self._tokenizer, lines + "\n") for lines in calls.to_pylist())
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
         ends = ids == self._separator
         learned = as_lists(ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1)
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, learned])
+        self._known, self._ids = pa.concat_arrays([self._known, parts]), pa.concat_arrays([self._ids, learned])
 
-    def __call__(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 8 * _TEXT_BYTES:
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts, after encoding those that are new."""
+        if len(self._known) > _REMEMBERED_WORDS or self._known.nbytes > 8 * _TEXT_BYTES:
             self._forget()
-        words, places, offsets = words_of(text)
-        met_again = numbers(pc.index_in(self._words, words).fill_null(-1))
-        known_at = np.full(len(words), -1)
+        met_again = numbers(pc.index_in(self._known, parts).fill_null(-1))
+        known_at = np.full(len(parts), -1)
         known_at[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
         new = known_at < 0
-        known_at[new] = len(self._words) + np.arange(new.sum())
-        self._learn(words.filter(new))
-        encoded = self._ids.take(known_at).take(places)
+        known_at[new] = len(self._known) + np.arange(new.sum())
+        self._learn(parts.filter(new))
+        return self._ids.take(known_at)
+
+    def __call__(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, places, offsets = words_of(text)
+        parts = pc.dictionary_encode(_stems_and_tails(words))
+        by_part = self._recall(parts.dictionary).take(parts.indices)
+        encoded = pa.ListArray.from_arrays(by_part.offsets[::2], by_part.values).take(places)
         return numbers(encoded.values), numbers(encoded.offsets)[offsets]
 
 
 def _encoder(definition: str) -> Encoder:
-    """Encode by word if the tokenizer drops white space, since the ids are then the same."""
+    """Encode by word if the tokenizer drops case and white space and splits off punctuation; the ids are the same."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, probe = Tokenizer.from_str(definition), " One,  two\n\nthree\t4\r\nit 's\x0bfive\x0c.\n"
-    by_word = [token for word in probe.split() for token in _ids(tokenizer, word)]
-    return _WordEncoder(tokenizer) if by_word == _ids(tokenizer, probe) else partial(_encode_whole, tokenizer)
+    tokenizer = Tokenizer.from_str(definition)
+    expected, by_word = _ids(tokenizer, _PROBE), _WordEncoder(tokenizer)
+    if by_word(pa.array([_PROBE]))[0].tolist() == expected:
+        return by_word
+    return partial(_encode_whole, Tokenizer.from_str(definition))
 
 
 def _cut(definition: Broadcast, size: int, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +116,8 @@ def _cut(definition: Broadcast, size: int, end_id: int, batches: Iterator[pa.Rec
     for batch in text_portions(batches, _TEXT_BYTES):
         encode = encode or _encoder(definition.value)
         ids, offsets = encode(batch["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets).astype(np.int64) + 1
+        ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+        totals = np.diff(offsets).astype(np.int64) + 1
         cuts = -(-totals // size)
         document, piece = owners(cuts), ranges(0, cuts)
         lengths = np.minimum(totals[document] - piece * size, size)
