@@ -6,6 +6,7 @@ written out first, because Spark draws their bounds from a sample.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,12 @@ def _earlier_ranges(ranged: DataFrame, weight: str) -> DataFrame:
 
 def _with_earlier_rows(ranged: DataFrame, ranges: int) -> DataFrame:
     """Add ``_earlier``, the rows in the ranges before a row's, by a join unless there are only a few ranges."""
-    offsets = _earlier_ranges(ranged, "1")
     if ranges > _INLINED_RANGES:
+        offsets = _earlier_ranges(ranged, "1")
         return ranged.join(offsets.hint("broadcast") if ranges <= _BROADCAST_RANGES else offsets, "_range")
-    known = dict(offsets.collect()) if ranges > 1 else {}
-    return derive(ranged, _earlier=f"{array_of(f'{known.get(number, 0)}L' for number in range(ranges))}[_range]")
+    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
+    offsets = accumulate((sizes.get(number, 0) for number in range(ranges - 1)), initial=0)
+    return derive(ranged, _earlier=f"{array_of(f'{offset}L' for offset in offsets)}[_range]")
 
 
 def _led_by(carried: DataFrame, ranged: DataFrame, ranges: int) -> DataFrame:

@@ -68,7 +68,7 @@ def workbooks_to_warehouse(
     folder, delivery = workbook_folder(spark, source, *SHEET_COLUMNS), Store(spark, staging)
     with delivery.new_version() as draft:
         steps = [partial(_stage_workbooks, draft, folder, feed) for feed in (SALES_FEED, CRITIC_FEED)]
-        report_files(draft, folder.listing(*SHEET_COLUMNS), union_all(in_parallel(spark, steps)))
+        report_files(draft, folder, union_all(in_parallel(spark, steps)), *SHEET_COLUMNS)
     loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
     return load_delivery(delivery, open_warehouse(Store(spark, source), warehouse), loads, with_listings=False)
 

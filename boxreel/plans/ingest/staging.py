@@ -16,7 +16,7 @@ from boxreel.operators.cleaning import clean_table, tidy_table
 from boxreel.runtime import in_parallel
 from boxreel.schemas import FEED_NAMES, FEEDS, LISTING_FEED, SALES_FEED, Feed
 from boxreel.sources.delimited import read_records
-from boxreel.sources.files import Landing, NamedFiles, skipped_files
+from boxreel.sources.files import Landing, NamedFiles, empty_files, skipped_files
 from boxreel.sources.store import Draft, Store
 
 PACKED_EXPORTS = "csv_exports"
@@ -114,7 +114,7 @@ def append_csv_to_staging(
     with target.new_version() as draft:
         records = in_parallel(spark, [partial(_append_feed, draft, one, files) for one in FEEDS])
         report = aggregate(
-            union_all([files.listing(*FEED_NAMES), *records], allow_missing=True),
+            union_all([files.listing(*FEED_NAMES), empty_files(files, *FEED_NAMES), *records], allow_missing=True),
             ["file_name"],
             records="count_if(is_loaded)",
             malformed="count_if(NOT is_loaded)",

@@ -17,7 +17,15 @@ from boxreel.operators.cleaning import clean_sheets, named_values, sheet_cells,
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, WIDE_REVIEW_BASE
 from boxreel.sources.delimited import read_records
-from boxreel.sources.files import Landing, NamedFiles, plain_file_name, safe_file_name, skipped_files, write_files
+from boxreel.sources.files import (
+    Landing,
+    NamedFiles,
+    empty_files,
+    plain_file_name,
+    safe_file_name,
+    skipped_files,
+    write_files,
+)
 from boxreel.sources.store import Draft, Store
 from boxreel.sources.workbooks import read_sheet_rows
 
@@ -35,10 +43,12 @@ def decode_workbooks(folder: Landing | NamedFiles, *feeds: str) -> DataFrame:
     return materialize(read_sheet_rows(folder.read(*feeds)))
 
 
-def report_files(draft: Draft, listing: DataFrame, sheet_rows: DataFrame) -> None:
-    """Write ``unreadable_files`` and ``skipped_files``."""
+def report_files(draft: Draft, folder: Landing | NamedFiles, sheet_rows: DataFrame, *feeds: str) -> None:
+    """Write ``unreadable_files`` and ``skipped_files``, for a job that read these feeds or all files."""
+    listing = folder.listing(*SHEET_COLUMNS) if feeds else folder.listing()
     damaged = sheet_rows.where("error IS NOT NULL").select("file_name", "error")
-    unreadable = damaged.union(listing.where("problem IN ('empty', 'missing')").select("file_name", "problem"))
+    missing = listing.where("problem = 'missing'").select("file_name", "problem")
+    unreadable = damaged.union(missing).union(empty_files(folder, *feeds))
     draft.write_all({"unreadable_files": unreadable, "skipped_files": skipped_files(listing)})
 
 
@@ -88,7 +98,7 @@ def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed:
         )
 
     with target.new_version() as draft:
-        steps = [lambda: clean(draft), lambda: report_files(draft, folder.listing(*SHEET_COLUMNS), sheet_rows)]
+        steps = [lambda: clean(draft), lambda: report_files(draft, folder, sheet_rows, feed)]
         in_parallel(spark, steps)
     return target.read(f"{feed}_clean")
 
@@ -129,7 +139,7 @@ def clean_named_workbooks(
             spark,
             [
                 lambda: _export_sheets(clean_sheets(sheet_rows, layouts), layouts, folder),
-                lambda: report_files(draft, files.listing(), sheet_rows),
+                lambda: report_files(draft, files, sheet_rows),
             ],
         )
     return _exported_records(spark, folder)
@@ -139,7 +149,7 @@ def _all_sheet_rows(spark: SparkSession, source: str, output: str | None) -> Dat
     folder = workbook_folder(spark, source)
     sheet_rows = decode_workbooks(folder)
     with Store(spark, output).new_version() as draft:
-        report_files(draft, folder.listing(), sheet_rows)
+        report_files(draft, folder, sheet_rows)
     return sheet_rows
 
 

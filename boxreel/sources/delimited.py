@@ -161,7 +161,8 @@ def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
     """
     small = project(files.where(f"length <= {WHOLE_FILE_BYTES}"), "file_name", text="string(content)")
     large = files.where(f"length > {WHOLE_FILE_BYTES}").select("path", "file_name", "length")
-    if large.isEmpty():
+    # Asking for the least takes one pass, where asking for any would try a few partitions at a time.
+    if not large.orderBy("length").take(1):
         return split_records(small, dialect)
     # Spark's line reader must be told its files by name, so those are fetched a bounded number at a time.
     large = materialize(large)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxreel.filesystem import Location, escape_glob
-from boxreel.functions.frames import aggregate, derive, project, union_all, union_labelled
+from boxreel.functions.frames import derive, project, union_all
 from boxreel.functions.sql import ColumnOrName, literal
 from boxreel.runtime import scratch_folder, small_table
 from boxreel.sources.store import Store
@@ -156,22 +156,17 @@ class Landing:
         return self._wanted(reader.load(escape_glob(self._folder), "binaryFile", self._files.schema), feeds)
 
     def listing(self, *feeds: str) -> DataFrame:
-        """Every file's feed, file_name and ``problem``: none, missing, other_extension, unknown_feed or empty.
+        """Every file's feed, file_name and ``problem``: none, missing, other_extension or unknown_feed.
 
-        ``feeds`` are those that are known; without any, all are.
+        ``feeds`` are those that are known; without any, all are. Unlike a scan, this has the empty files too.
         """
         if not self._place.exists():
             absent = [(self._feed, posixpath.basename(str(self._place)), "missing")]
             return small_table(self._spark, absent, "feed string, file_name string, problem string")
-        # A scan leaves out empty files, so only Spark's list of the folder has them.
         listed = small_table(self._spark, ((uri,) for uri in self._files.inputFiles()), "uri string")
-        seen = union_labelled("seen", {"listed": listed, "scanned": project(self._files, uri="_metadata.file_path")})
-        relative = derive(seen, relative=self._relative("uri"))
-        files = self._described(aggregate(relative, ["relative"], is_empty="bool_and(seen = 'listed')"))
         is_known = f"feed IN ({', '.join(map(literal, feeds))})" if feeds else "true"
-        problem = f"""CASE WHEN NOT has_extension THEN 'other_extension'
-            WHEN NOT {is_known} THEN 'unknown_feed' WHEN is_empty THEN 'empty' END"""
-        files = project(files, "feed", "file_name", problem=problem)
+        problem = f"CASE WHEN NOT has_extension THEN 'other_extension' WHEN NOT {is_known} THEN 'unknown_feed' END"
+        files = project(self._described(listed, "uri"), "feed", "file_name", problem=problem)
         return files.union(self._renamed.listing(*feeds)) if self._renamed else files
 
     def _is_misread_file(self) -> bool:
@@ -194,11 +189,9 @@ class Landing:
             Location(self._spark, stray).copy_to(Location(self._spark, posixpath.join(copies, folder, safe)))
         return Landing(self._spark, copies, feed=self._feed, has_encoded_names=True)
 
-    def _relative(self, uri: str) -> str:
-        one_slash = f"regexp_replace({uri}, '^([^/]*):///', '$1:/')"
-        return f"substring({plain_path(one_slash)}, {len(self._folder.rstrip('/')) + 2})"
-
-    def _described(self, files: DataFrame) -> DataFrame:
+    def _described(self, files: DataFrame, uri: str) -> DataFrame:
+        path = plain_path(f"regexp_replace({uri}, '^([^/]*):///', '$1:/')")
+        files = derive(files, relative=f"substring({path}, {len(self._folder.rstrip('/')) + 2})")
         if self._feed is None:
             feed = r"lower(regexp_extract(relative, r'\A([^/]*(?=/)|[A-Za-z]*)', 1))"
             name = r"regexp_replace(relative, r'\A[^/]*/', '')"
@@ -210,8 +203,7 @@ class Landing:
 
     def _wanted(self, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
         """Feed and extension come from the file metadata, so Spark skips other files without opening them."""
-        described = self._described(derive(files, relative=self._relative("_metadata.file_path")))
-        wanted = _of_feeds(described.where("has_extension"), feeds)
+        wanted = _of_feeds(self._described(files, "_metadata.file_path").where("has_extension"), feeds)
         return wanted.select("feed", "file_name", "path", "length", "content")
 
 
@@ -243,3 +235,9 @@ class NamedFiles:
 def skipped_files(listing: DataFrame) -> DataFrame:
     """The files of a listing that were passed over for their name, and the ``reason``."""
     return project(listing.where("problem IN ('other_extension', 'unknown_feed')"), "file_name", reason="problem")
+
+
+def empty_files(folder: Landing | NamedFiles, *feeds: str) -> DataFrame:
+    """The files of these feeds that hold no byte, with that as their ``problem``."""
+    wanted = folder.listing(*feeds).where("problem IS NULL")
+    return project(wanted.join(folder.read(*feeds), ["feed", "file_name"], "anti"), "file_name", problem="'empty'")
