@@ -6,7 +6,7 @@ for each of its distinct keys, the shard that owns a key answers, and the answer
 block. What one task sends to another is a packet: a single row of arrays. A key that a third of
 the corpus holds reaches its shard once per block, so there are no hot keys.
 
-Blocks and packets depend only on the rows, never on their order, so lost tasks can be run again.
+Blocks and packets depend only on the rows or on stored numbers, so lost tasks can be run again.
 """
 
 import math
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from boxreel.functions.frames import aggregate, derive
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.llm.arrays import as_binary, as_lists, bytes_of, numbers, runs
+from boxreel.llm.scratch import settle
 from boxreel.runtime import shuffle_partitions
 
 _LEAST_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
 _MOST_BLOCKS_PER_TASK = 16
+_ROW_HASH = "xxhash64(doc_id, text)"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -98,15 +100,23 @@ def _shaper(columns: str) -> Callable[[Columns], pa.Table]:
     return shape
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of any one row add."""
+    sized = project(rows, hash=_ROW_HASH, size=f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L")
+    equal = aggregate(sized, ["hash"], total="sum(size)", repeats="sum(size) - max(size)")
+    return tuple(aggregate(equal, [], size="nvl(sum(total), 1)", crowd="nvl(max(repeats), 0)").first())
+
+
 class Blocks:
     """Rows with a ``doc_id`` and a non-null ``text``, dealt by hash into blocks of about ``block_bytes``.
 
     There are as many shards as blocks, so neither grows with the corpus.
-    A task works through a few, one by one.
+    A task works through a few, one by one. No hash can part equal rows, so if those would overfill
+    a block, all rows are numbered and stored first, and dealt by their numbers.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int):
-        size = aggregate(rows, [], size=f"sum(octet_length(text) + {_ROW_OVERHEAD_BYTES}L)").first().size or 1
+        size, crowd = _measure(rows)
         parallel = min(shuffle_partitions(rows.sparkSession), math.ceil(size / _LEAST_BLOCK_BYTES))
         self.count = max(math.ceil(size / block_bytes), parallel)
         self._tasks = math.ceil(self.count / min(self.count // parallel, _MOST_BLOCKS_PER_TASK))
@@ -117,8 +127,10 @@ class Blocks:
             for parcels in _parcels(batches):
                 yield from shape(parcels).to_batches()
 
-        dealt = derive(rows, target=f"int(pmod(xxhash64(doc_id, text), {self.count}))", text="binary(text)")
-        self._parcels = self._delivered(dealt.mapInArrow(wrap, columns))
+        is_crowded = crowd > size / self.count / 2
+        ticket = "xxhash64(monotonically_increasing_id())" if is_crowded else _ROW_HASH
+        dealt = derive(rows, target=f"int(pmod({ticket}, {self.count}))", text="binary(text)")
+        self._parcels = self._delivered((settle(dealt) if is_crowded else dealt).mapInArrow(wrap, columns))
 
     def _delivered(self, sent: DataFrame):
         return sent.repartitionById(self._tasks, "target").groupBy("target")
