@@ -10,7 +10,7 @@ segments of the same anchor, so each shard can sort those of its own anchors:
    block of all their occurrences.
 
 Suffixes end where their segment ends, so a repeat longer than a segment is found as a chain of
-overlapping repeats. Together they cover exactly the same bytes.
+overlapping repeats. Together they cover exactly the same bytes, and ``repeat_groups`` joins them.
 """
 
 from collections.abc import Iterator
@@ -19,9 +19,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import project
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.llm.arrays import (
     as_binary,
     as_lists,
@@ -41,6 +42,7 @@ from boxreel.llm.documents import LAST_ID
 from boxreel.llm.scratch import settle
 from boxreel.llm.segments import find_segments, substrings, window_hashes
 from boxreel.llm.suffix_array import maximal_repeats
+from boxreel.operators.joins import join_skewed
 
 _BLOCK_BYTES = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 17
@@ -173,8 +175,15 @@ class _Search:
         shared = _SharedText(documents, block, self.window, self.crowd)
         found = pa.concat_tables(map(pa.table, shared.occurrences(block)))
         text = numbers(found["text"])
-        place = {"doc_id": documents["doc_id"].take(text), "start": numbers(found["start"]) - shared.offsets[text]}
-        return {"repeat_id": found["repeat_id"], "length": found["length"], "first_doc_id": found["first_id"], **place}
+        digests = np.array([xxhash.xxh3_64_intdigest(one.as_py()) for one in documents["text"]], np.uint64)
+        return {
+            "repeat_id": found["repeat_id"],
+            "length": found["length"],
+            "first_doc_id": found["first_id"],
+            "doc_id": documents["doc_id"].take(text),
+            "digest": digests.view(np.int64)[text],
+            "start": numbers(found["start"]) - shared.offsets[text],
+        }
 
     def remove_later(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
         shared = _SharedText(documents, block, self.window, self.crowd)
@@ -207,16 +216,40 @@ def _start(search: _Search, docs: DataFrame) -> tuple[Blocks, DataFrame]:
     return blocks, holders.unionByName(hits, allowMissingColumns=True)
 
 
+def _join_chains(links: DataFrame) -> DataFrame:
+    """Make one repeat of those that overlap alike in all their occurrences.
+
+    Such repeats have the same shape: the places of their occurrences, seen from the first. All
+    repeats of a shape begin in one document, which bounds the window that walks along them.
+    """
+    origins = aggregate(links, ["repeat_id"], origin="min(struct(doc_id, digest, start)).start")
+    shaped = aggregate(
+        join_skewed(links, settle(origins), ["repeat_id"]),
+        ["repeat_id", "origin", "length"],
+        shape="sum(CAST(xxhash64(doc_id, digest, start - origin) AS decimal(28)))",
+    )
+    along = "PARTITION BY shape ORDER BY origin, repeat_id"
+    reached = f"max(origin + length) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    chained = derive(derive(shaped, opens=f"nvl(origin > {reached}, true)"), chain=f"count_if(opens) OVER ({along})")
+    chains = aggregate(
+        chained, ["shape", "chain"], repeat_id="min_by(repeat_id, origin)", length="max(origin + length) - min(origin)"
+    )
+    whole = join_skewed(links.drop("length"), settle(chains.select("repeat_id", "length")), ["repeat_id"])
+    return whole.select("repeat_id", "length", "first_doc_id", "doc_id", "start")
+
+
 def repeat_groups(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
-    """Every occurrence of every maximal repeat that two documents share, the first included.
+    """The repeats that two documents share, each with all its occurrences, the first included.
 
     The columns are ``repeat_id``, ``length``, ``first_doc_id``, ``doc_id`` and ``start``, in bytes.
-    The arguments and odd rows are treated as by ``remove_repeats``.
+    A repeat runs for as long as the same places share it, whatever its length. A stretch inside
+    it that further places share is a group of its own, and may part the repeat in two. The
+    arguments and odd rows are treated as by ``remove_repeats``.
     """
     search = _Search(min_bytes, crowd, for_removal=False)
     blocks, answers = _start(search, docs)
-    columns = "repeat_id bigint, length int, first_doc_id bigint, doc_id bigint, start bigint"
-    return blocks.in_blocks(search.list_occurrences, columns, answers)
+    columns = "repeat_id bigint, length int, first_doc_id bigint, doc_id bigint, digest bigint, start bigint"
+    return _join_chains(settle(blocks.in_blocks(search.list_occurrences, columns, answers)))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:

@@ -65,9 +65,32 @@ def test_a_group_lists_all_occurrences_and_not_only_neighbours(spark):
     assert result.select("repeat_id").distinct().count() == 1
 
 
+@pytest.mark.parametrize("crowd", [4096, 2])
+def test_a_long_passage_is_one_group(spark, crowd):
+    passage = prose(1, 400)
+    rows = [(n, f"{'<' * n}{n}{passage}{n}") for n in range(5)] + [(None, passage)]
+    result = repeat_groups(documents(spark, rows), crowd=crowd)
+    expected = [(None, 0, len(passage), 0), *((n, n + 1, len(passage), 0) for n in range(5))]
+    assert rows_of(result, "doc_id", "start", "length", "first_doc_id") == expected
+    assert result.select("repeat_id").distinct().count() == 1
+
+
+def test_groups_hold_equal_bytes_and_cover_all_that_is_removed(spark):
+    texts = dict(awkward_corpus())
+    contents, covered = defaultdict(set), defaultdict(set)
+    for repeat_id, length, first_doc_id, doc_id, start in repeat_groups(documents(spark, texts.items())).collect():
+        contents[repeat_id].add(texts[doc_id].encode()[start : start + length])
+        if doc_id != first_doc_id:
+            covered[doc_id].update(range(start, start + length))
+    assert all(len(found) == 1 for found in contents.values())
+    for doc_id, _, spans, _ in brute_force(texts.items(), 50):
+        assert covered[doc_id] == {place for span in spans for place in range(*span)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 50)), (2, prose(2, 50))]])
 def test_nothing_to_remove(spark, rows):
     assert rows_of(remove_repeats(documents(spark, rows))) == list(brute_force(rows, 50))
+    assert repeat_groups(documents(spark, rows)).count() == 0
 
 
 @given(st.text("ab\0", min_size=1, max_size=30), st.integers(1, 3))
