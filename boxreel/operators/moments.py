@@ -4,15 +4,15 @@ They are gathered in one pass with partial aggregation, so a hot group costs no
 other, and they can be pooled later without going back to the rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project
-from boxreel.functions.sql import all_finite, quoted
-from boxreel.runtime import materialize
+from boxreel.functions.sql import all_finite, literal, quoted, stacked
+from boxreel.runtime import materialize, small_table, write_and_measure
 
 # A variable with less than this share of its variation left is taken as fully explained.
 NEGLIGIBLE = 1e-12
@@ -49,14 +49,18 @@ class Moments:
         layout = cls(rows, tuple(columns), tuple(by))
         value = {column: f"_value_{i}" for i, column in enumerate(columns)}
         masked = derive(rows, **{value[c]: f"IF({all_finite(columns)}, double({quoted(c)}), NULL)" for c in columns})
-        # Merging partial results leaves rounding dust, so constants are recognised by their range.
-        constant = {column: f"min({name}) = max({name})" for column, name in value.items()}
-        formulas = {"n": "count(_value_0)"}
-        for column, name in value.items():
-            formulas[layout.mean(column)] = f"IF({constant[column]}, min({name}), avg({name}))"
-        for a, b in layout.pairs:
-            formulas[layout.cross(a, b)] = f"IF({constant[a]} OR {constant[b]}, 0D, regr_sxy({value[a]}, {value[b]}))"
-        return replace(layout, table=aggregate(masked, by, **formulas, **extra))
+        return replace(layout, table=aggregate(masked, by, **layout._gathering(value), **extra))
+
+    @classmethod
+    def while_writing(
+        cls, write: Callable[[DataFrame], DataFrame], rows: DataFrame, columns: Sequence[str]
+    ) -> tuple[DataFrame, "Moments"]:
+        """What ``write`` makes of ``rows``, and their moments as one group, with no pass of their own."""
+        layout = cls(rows, tuple(columns))
+        formulas = layout._gathering({c: f"IF({all_finite(columns)}, double({quoted(c)}), NULL)" for c in columns})
+        written, seen = write_and_measure(write, rows, **formulas)
+        schema = ", ".join(f"{name} {'bigint' if name == 'n' else 'double'}" for name in formulas)
+        return written, replace(layout, table=small_table(rows.sparkSession, [[*map(seen.get, formulas)]], schema))
 
     @classmethod
     def weighted(cls, rows: DataFrame, columns: Sequence[str], weight: str, by: Sequence[str]) -> "Moments":
@@ -112,6 +116,13 @@ class Moments:
         """The same moments, computed once for several uses."""
         return replace(self, table=materialize(self.table))
 
+    def split(self, groups: Mapping[tuple, Sequence[str]], columns: Sequence[str], by: Sequence[str]) -> "Moments":
+        """Make several groups of one. ``groups`` maps the values of ``by`` to the columns that serve as ``columns``."""
+        layout = Moments(self.table, tuple(columns), tuple(by))
+        lines = [(*map(literal, labels), *self._figures(chosen)) for labels, chosen in groups.items()]
+        names = ", ".join([*map(quoted, by), *layout._figures(columns)])
+        return replace(layout, table=self.table.selectExpr(stacked(lines, names)))
+
     def pooled(self, by: Sequence[str]) -> "Moments":
         """Merge the rows that share ``by``, such as the moments of several batches."""
         formulas = self._pooling(lambda function, value: f"{function}({value})")
@@ -130,6 +141,21 @@ class Moments:
 
         return replace(self, table=project(self._anchored(shared), *self.by, **self._pooling(over_others)))
 
+    def _figures(self, columns: Sequence[str]) -> list[str]:
+        crosses = (self.cross(a, b) for a, b in combinations_with_replacement(columns, 2))
+        return ["n", *map(self.mean, columns), *crosses]
+
+    def _gathering(self, value: Mapping[str, str]) -> dict[str, str]:
+        """The moments as aggregates, given SQL for each column that is null in incomplete rows."""
+        # Merging partial results leaves rounding dust, so constants are recognised by their range.
+        constant = {column: f"min({name}) = max({name})" for column, name in value.items()}
+        formulas = {"n": f"count({value[self.columns[0]]})"}
+        for column, name in value.items():
+            formulas[self.mean(column)] = f"IF({constant[column]}, min({name}), avg({name}))"
+        for a, b in self.pairs:
+            formulas[self.cross(a, b)] = f"IF({constant[a]} OR {constant[b]}, 0D, regr_sxy({value[a]}, {value[b]}))"
+        return formulas
+
     def _anchored(self, by: Sequence[str]) -> DataFrame:
         """Add the largest part's means. Pooling works with offsets from them, so large numbers do not cancel."""
         means = map(self.mean, self.columns)

@@ -1,6 +1,6 @@
 """The critic study: do critics' scores predict a film's opening once its budget is accounted for?"""
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,15 +89,14 @@ def _trend_lines(with_residuals: DataFrame) -> DataFrame:
 
 def run_critic_study(warehouse: Snapshot, output: Store) -> DataFrame:
     with output.new_version() as draft:
-        dataset = draft.write("critic_dataset", _dataset(warehouse))
+        write = partial(draft.write, "critic_dataset")
+        dataset, moments = Moments.while_writing(write, _dataset(warehouse), [*RESIDUALS, LOG_BUDGET])
 
         def write_models() -> None:
-            models = ScoreModels(dataset, MODELS)
+            models = ScoreModels(dataset, MODELS, moments)
             draft.write_all({"critic_findings": models.findings().select(*_FINDINGS), **models.reports("critic")})
 
         def write_charts() -> None:
-            moments = _moments(dataset)
-            moments = replace(moments, table=small_table(draft.spark, moments.table.take(1), moments.table.schema))
             residuals = net_of(dataset, moments, LOG_BUDGET, RESIDUALS)
             charts = {
                 "critic_grid": matrix_grid(moments),

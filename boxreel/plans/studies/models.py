@@ -28,11 +28,13 @@ def with_logs(rows: DataFrame, *columns: str) -> DataFrame:
 class ScoreModels:
     """Several models over one dataset of films; ``scores`` maps each outcome to its score column.
 
-    The models are stacked, so one pass over the films serves them all.
+    The models are stacked, so one pass over the films serves them all. If all models use the same
+    films, the ``known`` moments of their columns spare that pass too.
     """
 
     dataset: DataFrame
     scores: Mapping[str, str]
+    known: Moments | None = None
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -43,6 +45,9 @@ class ScoreModels:
     @cached_property
     def moments(self) -> Moments:
         """A row per model, even one without films."""
+        if self.known:
+            models = {(y, x): (x, LOG_BUDGET, y) for y, x in self.scores.items()}
+            return self.known.split(models, ["x", "z", "y"], ["outcome", "score"])
         labels = small_table(self.dataset.sparkSession, self.scores.items(), "outcome string, score string")
         rows = self.rows.unionByName(labels, allowMissingColumns=True)
         return Moments.of(rows, ["x", "z", "y"], ["outcome", "score"], dataset_rows="count(movie_id)")

@@ -4,11 +4,21 @@ import pytest
 
 from boxreel.plans.quality.matching import film_identity_groups
 from boxreel.plans.studies.budget import budget_study_matrices
+from boxreel.plans.studies.critic import MODELS, critic_study
 from boxreel.plans.warehouse.load import load_warehouse
 from boxreel.plans.warehouse.maintenance import cascade_key_update
+from boxreel.sources.store import Store
 from tests.expected import assert_as_expected
 
 
 @pytest.mark.parametrize("job", [load_warehouse, cascade_key_update, film_identity_groups, budget_study_matrices])
 def test_results_survive_lost_shuffle_files(spark, sample, as_if_large, losing_shuffle_files, job):
     assert_as_expected(job, job(spark, sample), sample)
+
+
+def test_moments_taken_during_a_write_count_each_row_once(spark, sample, tmp_path, as_if_large, losing_shuffle_files):
+    findings = critic_study(spark, sample, str(tmp_path)).collect()
+    films = Store(spark, str(tmp_path)).read("critic_dataset").toPandas()
+    for finding in findings:
+        assert finding.n == len(films)
+        assert finding.r == pytest.approx(films[MODELS[finding.outcome]].astype(float).corr(films[finding.outcome]))
