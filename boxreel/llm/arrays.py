@@ -41,6 +41,11 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), f"{byte_order}u8", padded, strides=1)
 
 
+def ascii_lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return data | (data - ord("A") < 26).view(np.uint8) << 5
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers, one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -85,6 +90,12 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], lengths
 
 
+def equal_pairs(keys: np.ndarray, other_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs of equal keys, one from each side. Keys are small numbers."""
+    counts = np.bincount(other_keys, minlength=keys.max(initial=0) + 1)
+    return owners(counts[keys]), np.argsort(other_keys, kind="stable")[ranges(offsets_of(counts)[keys], counts[keys])]
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to less than ``limit`` plus the size of their last item."""
     starts, _ = runs(offsets_of(sizes)[:-1] // limit)

@@ -10,8 +10,9 @@ Blocks and packets depend only on the rows or on stored numbers, so lost tasks c
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from boxreel.runtime import shuffle_partitions
 _LEAST_BLOCK_BYTES = 256 << 10
 _ROW_OVERHEAD_BYTES = 64
 _MOST_BLOCKS_PER_TASK = 16
+_ROWS_AT_ONCE = 16
 _ROW_HASH = "xxhash64(doc_id, text)"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -38,6 +40,11 @@ def packet_columns(**kinds: str) -> str:
     return ", ".join(["target int", "origin int", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
 
 
+def with_columns(rows: DataFrame, **kinds: str) -> str:
+    """The column definitions of documents without their text, followed by those of the given types."""
+    return ", ".join(map(" ".join, {**dict(rows.drop("text").dtypes), **kinds}.items()))
+
+
 def packets(origin: int, targets: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
     """One packet per target, holding its rows of ``columns`` in their given order."""
     order = np.argsort(targets, kind="stable")
@@ -100,6 +107,17 @@ def _shaper(columns: str) -> Callable[[Columns], pa.Table]:
     return shape
 
 
+def expand_rows(rows: DataFrame, expand: Callable[[pa.StructScalar], Iterable[dict]], columns: str) -> DataFrame:
+    """Turn each row, which holds a whole group of bounded size, into any number of others."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (result for batch in batches for row in batch.to_struct_array() for result in expand(row))
+        return (pa.RecordBatch.from_pylist(some, schema) for some in batched(results, _ROWS_AT_ONCE))
+
+    return rows.mapInArrow(run, columns)
+
+
 def _measure(rows: DataFrame) -> tuple[int, int]:
     """The bytes of all rows, and the most that the repeats of any one row add."""
     sized = project(rows, hash=_ROW_HASH, size=f"octet_length(text) + {_ROW_OVERHEAD_BYTES}L")
@@ -107,19 +125,38 @@ def _measure(rows: DataFrame) -> tuple[int, int]:
     return tuple(aggregate(equal, [], size="nvl(sum(total), 1)", crowd="nvl(max(repeats), 0)").first())
 
 
-class Blocks:
+class Shards:
+    """``count`` numbered places that packets are sent to. A task works through a few of them, one by one."""
+
+    def __init__(self, count: int, parallel: int):
+        self.count = count
+        self._tasks = math.ceil(count / min(max(count // parallel, 1), _MOST_BLOCKS_PER_TASK))
+
+    def _delivered(self, sent: DataFrame):
+        return sent.repartitionById(self._tasks, "target").groupBy("target")
+
+    def in_shards(self, work: Callable[[Inbox], Columns], columns: str, requests: DataFrame) -> DataFrame:
+        """Run ``work`` on the rows of ``requests`` that have the same ``target``."""
+        shape, count = _shaper(columns), self.count
+
+        def run(received: pa.Table) -> pa.Table:
+            return shape(work(Inbox(received["target"][0].as_py(), count, received)))
+
+        return self._delivered(requests).applyInArrow(run, columns)
+
+
+class Blocks(Shards):
     """Rows with a ``doc_id`` and a non-null ``text``, dealt by hash into blocks of about ``block_bytes``.
 
-    There are as many shards as blocks, so neither grows with the corpus.
-    A task works through a few, one by one. No hash can part equal rows, so if those would overfill
-    a block, all rows are numbered and stored first, and dealt by their numbers.
+    A small corpus gets smaller blocks, down to ``least_bytes``, to keep all cores busy. There are as
+    many shards as blocks, so neither grows with the corpus. No hash can part equal rows, so if those
+    would overfill a block, all rows are numbered and stored first, and dealt by their numbers.
     """
 
-    def __init__(self, rows: DataFrame, block_bytes: int):
+    def __init__(self, rows: DataFrame, block_bytes: int, least_bytes: int = _LEAST_BLOCK_BYTES):
         size, crowd = _measure(rows)
-        parallel = min(shuffle_partitions(rows.sparkSession), math.ceil(size / _LEAST_BLOCK_BYTES))
-        self.count = max(math.ceil(size / block_bytes), parallel)
-        self._tasks = math.ceil(self.count / min(self.count // parallel, _MOST_BLOCKS_PER_TASK))
+        parallel = min(shuffle_partitions(rows.sparkSession), math.ceil(size / least_bytes))
+        super().__init__(max(math.ceil(size / block_bytes), parallel), parallel)
         columns = packet_columns(text_bytes="int", **dict(rows.drop("text").dtypes)) + ", zipped binary"
         shape = _shaper(columns)
 
@@ -132,9 +169,6 @@ class Blocks:
         dealt = derive(rows, target=f"int(pmod({ticket}, {self.count}))", text="binary(text)")
         self._parcels = self._delivered((settle(dealt) if is_crowded else dealt).mapInArrow(wrap, columns))
 
-    def _delivered(self, sent: DataFrame):
-        return sent.repartitionById(self._tasks, "target").groupBy("target")
-
     def in_blocks(
         self, work: Callable[[pa.RecordBatch, Inbox], Columns], columns: str, answers: DataFrame | None = None
     ) -> DataFrame:
@@ -151,15 +185,6 @@ class Blocks:
             return self._parcels.applyInArrow(run_alone, columns)
         return self._parcels.cogroup(self._delivered(answers)).applyInArrow(run, columns)
 
-    def in_shards(self, work: Callable[[Inbox], Columns], columns: str, requests: DataFrame) -> DataFrame:
-        """Run ``work`` on the rows of ``requests`` that have the same ``target``."""
-        shape, count = _shaper(columns), self.count
-
-        def run(received: pa.Table) -> pa.Table:
-            return shape(work(Inbox(received["target"][0].as_py(), count, received)))
-
-        return self._delivered(requests).applyInArrow(run, columns)
-
     def totals(self, count_keys: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Answers that give the corpus-wide ``total`` for the sorted hashes that each block counts."""
 

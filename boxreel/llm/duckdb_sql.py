@@ -1,6 +1,9 @@
 """What the corpus jobs return, restated for DuckDB so that tests can compare them."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED = """
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+"""
 
 # The counts behind the quality rules, without the verdict.
 TEXT_COUNTS = rf"""
@@ -25,9 +28,7 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 # Groups of documents whose three-word shingles are linked at a Jaccard similarity of 0.9.
 NEAR_COPY_GROUPS = f"""
-WITH RECURSIVE lowered AS (
-    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
-), split AS (
+WITH RECURSIVE lowered AS ({_LOWERED}), split AS (
     SELECT doc_id, {_WORDS} AS words FROM lowered
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
@@ -42,7 +43,28 @@ WITH RECURSIVE lowered AS (
 ), reach(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN links ON other = a
 )
-SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles, min(other) AS component_id,
-    (SELECT count(*) FROM links WHERE a = reach.doc_id) AS n_links
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reach.doc_id) AS n_shingles, min(other) AS component_id
 FROM reach GROUP BY doc_id
 """
+
+# Each document's probability by the counts of its words and its end, which the empty word stands for.
+UNIGRAM_SCORES = f"""
+WITH RECURSIVE checksums(doc_id, step, crc) AS (
+    SELECT doc_id, 0, 4294967295 FROM documents
+    UNION ALL
+    SELECT doc_id, step + 1, xor(fed >> 1, (fed & 1) * 3988292384) FROM (
+        SELECT *, xor(crc, IF(step % 8 = 0, ascii((doc_id::VARCHAR)[step // 8 + 1]), 0)) AS fed FROM checksums
+    ) WHERE step < 8 * length(doc_id::VARCHAR)
+), folds AS (
+    SELECT doc_id, xor(max_by(crc, step), 4294967295) % 5 = 1 AS held_out FROM checksums GROUP BY doc_id
+), tokens AS (
+    SELECT doc_id, held_out, unnest(list_append({_WORDS}, '')) AS token FROM ({_LOWERED}) JOIN folds USING (doc_id)
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (train_tokens + 0.5 * (kinds + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""

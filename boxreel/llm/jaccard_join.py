@@ -1,70 +1,80 @@
 """An exact Jaccard self-join of word shingles, by a token-group matrix (Li, Yu and Koudas, 2021).
 
-Similar documents are put into groups of bounded size, and the matrix holds each group's union of
-tokens. A document's overlap with that union bounds its overlap with every member, so a group is
-opened only for the documents whose bound reaches the threshold.
-
-The matrix is sparse, and a bound is computed only where it can qualify. Two linked documents
-share a known number of their least token hashes, their prefixes (Wang, Li and Feng, 2012). So a
-document looks up only the columns of its rarest prefix tokens, and a document with too few prefix
-tokens that occur anywhere else is settled without a look.
+1. A document is settled without a look if too many of its tokens occur nowhere else. That is tested
+   first on its least hashes (Wang, Li and Feng, 2012), then on all tokens of the distinct sets left.
+2. Similar sets are put into groups of bounded size, and linked there. The matrix holds each group's
+   union of tokens. It is sparse: a set looks up only the columns of its rarest tokens.
+3. A set's overlap with a union bounds its overlap with every member, so a group is opened only for
+   the sets whose bound reaches the threshold.
+
+A large family of near copies fills many groups that are each one component, its cores. Those are
+first linked to one hub, and groups known to be connected never meet. So the work grows with the
+family, not with its pairs, and no link that could change a component is lost.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import aggregate, derive, project
-from boxreel.llm.arrays import distinct, numbers, offsets_of, owners, scramble, tally
-from boxreel.llm.blocks import Blocks, Columns, Inbox
+from boxreel.functions.frames import aggregate, derive, project, union_all
+from boxreel.llm.arrays import bytes_of, numbers, offsets_of, scramble, tally
+from boxreel.llm.blocks import Blocks, Columns, Inbox, expand_rows, with_columns
 from boxreel.llm.documents import ORDERING_ID, TEXT, per_document, texts, wrapped
-from boxreel.llm.links import copy_classes, link_tiles, with_components
+from boxreel.llm.links import DIGEST, copy_classes, with_components
 from boxreel.llm.scratch import settle
 from boxreel.llm.shingles import shingle_sets
-from boxreel.operators.joins import join_skewed
+from boxreel.llm.token_groups import LEAST_WEIGHT, GroupMatcher, at_least
+from boxreel.operators.joins import KeySpread, join_skewed
+from boxreel.runtime import write_and_measure
 
 _BLOCK_BYTES = 12 << 20
-_GROUP_SIZE = 256
-_PROFILE = {
-    "high": "bigint",
-    "low": "bigint",
-    "family": "bigint",
-    "tokens": "array<bigint>",
-    "columns": "array<bigint>",
-    "probes": "array<bigint>",
-}
+_GROUP_SIZE = 1024
+# A group meets this many partners, or queries of this many times its capacity, in one row.
+_PARTNERS_AT_ONCE, _CAPACITIES_AT_ONCE = 1024, 8
+_PROFILE = {"high": "bigint", "low": "bigint", "tokens": "binary"}
+_PLACING = {"family": "bigint", "kin": "bigint", "tokens": "binary"}
+_LINKS = "group bigint, links array<array<bigint>>"
+_GROUP = f"""{_LINKS}, is_core boolean, members binary,
+    token_union array<bigint>, probes array<bigint>, columns array<bigint>"""
 
 
-def _incidence(members: pa.StructArray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The members' sizes, and the (member, token) cells that they fill among the sorted ``tokens``."""
-    sizes, held = numbers(pc.list_value_length(members.field("tokens"))), numbers(members.field("tokens").flatten())
-    places = tokens.searchsorted(held)
-    filled = tokens.take(places, mode="clip") == held
-    return sizes.astype(np.int64), owners(sizes)[filled], places[filled]
+def _frequencies(tokens: list[np.ndarray], block: Inbox) -> list[np.ndarray]:
+    totals = numbers(block.open("total")["total"])[np.unique(np.concatenate(tokens), return_inverse=True)[1]]
+    return np.split(totals, offsets_of([*map(len, tokens)])[1:-1])
 
 
-def _matrix(members: pa.StructArray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sizes, rows, columns = _incidence(members, tokens)
-    matrix = np.zeros((len(members), len(tokens)), np.float32 if len(tokens) < 1 << 24 else np.float64)
-    matrix[rows, columns] = 1
-    return sizes, matrix
+def _stored_sets(sets: pa.RecordBatch) -> list[np.ndarray]:
+    data, offsets = bytes_of(sets["text"])
+    return np.split(data.view(np.int64), offsets[1:-1] // 8)
+
+
+def _count_tokens(sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return tally(bytes_of(sets["text"])[0].view(np.int64))
+
+
+def _described(rows: pa.RecordBatch, sets: list[np.ndarray], names: dict[str, str], found: Iterator[tuple]) -> Columns:
+    columns = zip(*(values or [None] * len(names) for values in found))
+    carried = dict(zip(rows.column_names, rows.columns))
+    return {**carried, "id": rows["doc_id"], "size": [*map(len, sets)], **dict(zip(names, map(list, columns)))}
+
+
+def _description(rows: DataFrame, added: dict[str, str]) -> str:
+    return with_columns(rows.drop("doc_id"), id="bigint", size="bigint", **added)
 
 
 @dataclass(frozen=True)
-class _Similarity:
-    """Shingles of ``width`` words, linked from a Jaccard similarity of ``threshold``."""
+class _Sieve:
+    """Finds the sets of ``width``-word shingles that could link at ``threshold``, and which of them belong together."""
 
     width: int
     threshold: Fraction
-
-    def _least_overlap(self, size: int) -> int:
-        return -(-size * self.threshold.numerator // self.threshold.denominator)
+    capacity: int
 
     @staticmethod
     def _margin(size: int) -> int:
@@ -72,118 +82,125 @@ class _Similarity:
 
     def _prefix(self, tokens: np.ndarray) -> np.ndarray:
         """The least tokens, hashed again so that they spread over all shards."""
-        length = len(tokens) - self._least_overlap(len(tokens)) + self._margin(len(tokens))
+        length = len(tokens) - at_least(self.threshold, len(tokens)) + self._margin(len(tokens))
         return scramble(tokens[:length].view(np.uint64)).view(np.int64)
 
-    def _least_prefix_overlap(self, size: int) -> int:
-        """A prefix holds the first ``_margin`` common tokens, and no partner is smaller than the least overlap."""
-        return min(self._least_overlap(size), self._margin(self._least_overlap(size)))
-
     def count_prefixes(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         return tally(np.concatenate([self._prefix(tokens) for tokens in shingle_sets(documents["text"], self.width)]))
 
-    def _profile(self, tokens: np.ndarray, prefix: np.ndarray, frequencies: np.ndarray) -> dict:
-        """What the join needs of a document, or nothing if no other can link to it."""
-        columns, frequencies = prefix[frequencies > 1], frequencies[frequencies > 1]
-        spare = len(columns) - self._least_prefix_overlap(len(tokens))
-        if spare < 0 or not len(tokens):
-            return {}
-        rarest = np.argsort(frequencies, kind="stable")[: spare + 1]
-        # Tokens about as common as its last probe are typical of its near copies; the least names their family.
-        typical = np.abs(np.log2(frequencies / frequencies[rarest[-1]])) < 1
-        high, low = np.frombuffer(xxhash.xxh3_128_digest(tokens), np.int64)
-        return dict(zip(_PROFILE, (high, low, columns[typical][0], tokens, columns, columns[rarest])))
+    def _profile(self, tokens: np.ndarray, frequencies: np.ndarray) -> tuple:
+        """A prefix holds the first ``_margin`` common tokens, and no partner is smaller than the least overlap."""
+        overlap = at_least(self.threshold, len(tokens))
+        if not len(tokens) or np.count_nonzero(frequencies > 1) < min(overlap, self._margin(overlap)):
+            return ()
+        return *np.frombuffer(xxhash.xxh3_128_digest(tokens), np.int64), tokens.tobytes()
 
     def profiles(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
+        """Every document's size and, if another could link to it, its digest and its tokens."""
         sets = list(shingle_sets(documents["text"], self.width))
-        prefixes = [self._prefix(tokens) for tokens in sets]
-        totals = numbers(block.open("total")["total"])[np.unique(np.concatenate(prefixes), return_inverse=True)[1]]
-        found = list(map(self._profile, sets, prefixes, np.split(totals, offsets_of([*map(len, prefixes)])[1:-1])))
-        columns = {name: [profile.get(name) for profile in found] for name in _PROFILE}
-        carried = dict(zip(documents.column_names, documents.columns))
-        return {**carried, "id": documents["doc_id"], "size": [*map(len, sets)], **columns}
-
-    def compare(self, tile: pa.StructScalar, queries: pa.StructArray, members: pa.StructArray) -> np.ndarray:
-        """Bound each query against the group's union, and open the group for those that qualify."""
-        top, bottom = self.threshold.as_integer_ratio()
-        union, linked = numbers(tile["token_union"].values), np.zeros((len(queries), len(members)), bool)
-        sizes, rows, columns = _incidence(queries, union)
-        qualifying = bottom * np.bincount(rows, minlength=len(queries)) >= top * sizes
-        if qualifying.any():
-            common = union[distinct(columns[qualifying[rows]])]
-            query_sizes, asking = _matrix(queries.filter(qualifying), common)
-            member_sizes, opened = _matrix(members, common)
-            overlaps = (asking @ opened.T).astype(np.int64)
-            linked[qualifying] = bottom * overlaps >= top * (query_sizes[:, None] + member_sizes - overlaps)
-        return linked
-
-
-def _groups(sets: DataFrame, group_size: int) -> DataFrame:
-    """The rows of the matrix: each family with its token union, split by hash if it is too large for one group."""
-    sizes = aggregate(sets, ["family"], parts=f"ceil(sum(greatest(size, {group_size})) / {group_size**2})")
-    split = join_skewed(sets, settle(sizes.where("parts > 1")), ["family"], "left")
-    groups = aggregate(
-        derive(split, part="pmod(low, nvl(parts, 1))"),
-        ["family", "part"],
-        members="sort_array(collect_list(struct(node, copies, tokens)))",
-        columns="array_distinct(flatten(collect_list(columns)))",
-        probes="array_distinct(flatten(collect_list(probes)))",
-        smallest="min(size)",
-        largest="max(size)",
-    )
-    union = "sort_array(array_distinct(flatten(members.tokens)))"
-    return settle(derive(groups, token_union=union, group="monotonically_increasing_id()"))
-
-
-def _tiles(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each group with its own members as queries, and with those of each earlier group that probes its columns."""
-    top, bottom = threshold.as_integer_ratio()
-    cells = project(groups, "group", "smallest", "largest", token="explode(columns)")
-    probes = project(groups, asking="group", shortest="smallest", longest="largest", token="explode(probes)")
-    sizes_fit = f"{top} * smallest <= {bottom} * longest AND {top} * shortest <= {bottom} * largest"
-    met = join_skewed(cells, probes, ["token"]).where(f"asking < group AND {sizes_fit}")
-    pairs = settle(met.select("asking", "group").distinct())
-    sides = pairs.selectExpr("struct(asking, group) AS tile", "stack(2, asking, true, group, false) AS (group, asks)")
-    loaded = join_skewed(sides, groups.select("group", "members", "token_union"), ["group"])
-    between = aggregate(
-        loaded,
-        ["tile"],
-        members="concat(any_value(IF(asks, members, NULL), true), any_value(IF(asks, NULL, members), true))",
-        token_union="any_value(IF(asks, NULL, token_union), true)",
-        split="max(IF(asks, size(members), 0))",
-    )
-    return between.drop("tile").union(project(groups.where("size(members) > 1"), "members", "token_union", split="0"))
+        frequencies = _frequencies([self._prefix(tokens) for tokens in sets], block)
+        return _described(documents, sets, _PROFILE, map(self._profile, sets, frequencies))
+
+    def _placing(self, tokens: np.ndarray, frequencies: np.ndarray) -> tuple:
+        """A set's family is the least of its typical tokens, and its kin the least of those that fit in one group."""
+        by_rarity = np.argsort(frequencies, kind="stable")[np.count_nonzero(frequencies == 1) :]
+        if len(by_rarity) < at_least(self.threshold, len(tokens)):
+            return ()
+        shared, holders = tokens[by_rarity], frequencies[by_rarity]
+        typical = shared[np.abs(np.log2(holders / holders[len(holders) // 2])) < 1]
+        rare = shared[holders <= self.capacity // max(len(tokens), LEAST_WEIGHT)]
+        return typical.min(), rare.min() if len(rare) else None, shared.tobytes()
+
+    def placings(self, rows: pa.RecordBatch, block: Inbox) -> Columns:
+        """For each set with enough tokens that others have too: those tokens, rarest first, and where it belongs."""
+        sets = _stored_sets(rows)
+        return _described(rows, sets, _PLACING, map(self._placing, sets, _frequencies(sets, block)))
+
+
+def _similar_sets(classes: DataFrame, sieve: _Sieve) -> DataFrame:
+    """One row of ``sets`` per family. A family too large for that is parted so that kin stay together."""
+    rows = project(classes, "high", doc_id="node.id", text="tokens")
+    blocks = Blocks(rows, _BLOCK_BYTES, least_bytes=_BLOCK_BYTES // 4)
+    placings = blocks.in_blocks(sieve.placings, _description(rows, _PLACING), blocks.totals(_count_tokens))
+    sets = settle(placings.where("family IS NOT NULL"))
+    sizes = aggregate(sets, ["family"], parts=f"ceil(sum(greatest(size, {LEAST_WEIGHT})) / {sieve.capacity})")
+    parted = join_skewed(sets, settle(sizes.where("parts > 1")), ["family"], "left")
+    parted = derive(parted, part="pmod(nvl(kin, high), nvl(parts, 1))")
+    return aggregate(parted, ["family", "part"], sets="sort_array(collect_list(struct(id, high, size, tokens)))")
+
+
+def _open(groups: DataFrame, probes: DataFrame, columns: DataFrame, matcher: GroupMatcher) -> DataFrame:
+    """The links found where ``probes`` meet the ``columns`` of groups that have another ``label``."""
+
+    def with_groups(rows: DataFrame, weight: str, limit: int, stored: list[str], **gathered: str) -> DataFrame:
+        turn = f"sum({weight}) OVER (PARTITION BY group ORDER BY xxhash64(*) ROWS UNBOUNDED PRECEDING) DIV {limit}"
+        turns = aggregate(derive(rows, turn=turn), ["group", "turn"], **gathered)
+        return turns.join(groups.select("group", *stored).hint("merge"), "group")
+
+    # Size estimates do not see the explosions, so they must not lead to a broadcast.
+    met = join_skewed(probes, columns.hint("merge"), ["token"], spread=KeySpread.measure(probes, ["token"]))
+    cells = project(met.where("label != opened_label"), "group", "token", opened="explode(holders)")
+    wanted = aggregate(cells, ["group", "opened"], tokens="sort_array(collect_list(token))")
+    askers = with_groups(wanted, "1", _PARTNERS_AT_ONCE, ["members"], partners="collect_list(struct(opened, tokens))")
+    queries = expand_rows(askers, matcher.ask, "group bigint, queries binary, weight bigint")
+    limit, stored = _CAPACITIES_AT_ONCE * matcher.capacity, ["token_union", "members"]
+    asked = with_groups(queries, "weight", limit, stored, queries="collect_list(queries)")
+    return settle(expand_rows(asked, matcher.answer, _LINKS))
+
+
+def _links(similar: DataFrame, matcher: GroupMatcher) -> DataFrame:
+    """Enough (node, root) links to connect every component."""
+    groups, seen = write_and_measure(settle, expand_rows(similar, matcher.form, _GROUP), cores="count_if(is_core)")
+    found, labelled = [groups], derive(groups, label="group")
+
+    def tokens(rows: DataFrame, kind: str) -> DataFrame:
+        return project(rows, "group", "label", token=f"explode({kind})")
+
+    if seen["cores"] > 2:
+        cores = labelled.where("is_core")
+        hubs = aggregate(tokens(cores, "columns"), ["token"], opened_label="min(group)", holders="array(min(group))")
+        found.append(_open(groups, tokens(cores, "probes"), hubs, matcher))
+        # A core is named by the digest of its root, and all the roots in a hub's links are connected with it.
+        reached = project(found[-1], hub="group", core="explode(flatten(transform(links, l -> array(l[1], l[3]))))")
+        labels = aggregate(reached, ["core"], hub="min(hub)").withColumnRenamed("core", "group")
+        labelled = derive(join_skewed(groups, settle(labels), ["group"], "left"), label="nvl(hub, group)")
+    columns = aggregate(tokens(labelled, "columns"), ["token", "label"], holders="collect_list(group)")
+    found.append(_open(groups, tokens(labelled, "probes"), columns.withColumnRenamed("label", "opened_label"), matcher))
+    pairs = union_all(project(rows, link="explode(links)") for rows in found)
+    node = "named_struct('id', link[{}], 'high', link[{}])".format
+    return project(pairs, node=node(0, 1), root=node(2, 3))
 
 
 def _components(rows: DataFrame, width: int, threshold: float, group_size: int) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
-    similarity = _Similarity(width, Fraction(threshold).limit_denominator(10**6))
+    sieve = _Sieve(width, Fraction(threshold).limit_denominator(10**6), group_size * LEAST_WEIGHT)
     blocks = Blocks(rows, _BLOCK_BYTES)
-    columns = {**dict(rows.drop("doc_id", "text").dtypes), "id": "bigint", "size": "bigint", **_PROFILE}
-    frequencies = blocks.totals(similarity.count_prefixes)
-    profiles = settle(blocks.in_blocks(similarity.profiles, ", ".join(map(" ".join, columns.items())), frequencies))
-    sets = settle(copy_classes(profiles, "size", "family", "tokens", "columns", "probes"))
-    links = link_tiles(_tiles(_groups(sets, group_size), similarity.threshold), similarity.compare)
-    return with_components(profiles.drop("family", "tokens", "columns", "probes"), sets, links)
+    frequencies = blocks.totals(sieve.count_prefixes)
+    profiles = settle(blocks.in_blocks(sieve.profiles, _description(rows, _PROFILE), frequencies))
+    classes = settle(copy_classes(profiles, "tokens"))
+    links = _links(_similar_sets(classes, sieve), GroupMatcher(sieve.threshold, sieve.capacity))
+    both_ways = links.selectExpr("stack(2, node, root, root, node) AS (node, root)", "1L AS links")
+    return with_components(profiles.drop("tokens"), classes, both_ways).drop("n_links", *DIGEST)
 
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, group_size: int = _GROUP_SIZE
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id within reach by links.
 
     A document is its set of ``width``-word shingles, with A to Z in lower case; fewer words are one
-    shingle. Two link if their Jaccard similarity is ``threshold`` or more, a tie included, and no
-    link is missed. ``component_id`` is the least id within reach by links. A group holds about
-    ``group_size`` documents, or fewer long ones; this changes the work, never the result.
-
-    A null text or one without words has no shingles and links with nothing. Repeated rows link to
-    each other. A null id comes after all others, so it names a component only if that has no other.
-    Rows that share an id are still separate documents. Other columns are ignored.
+    shingle. Two link if their Jaccard similarity is ``threshold`` or more, a tie included, and the
+    components are exact. A group holds about ``group_size`` documents, or fewer long ones; this
+    changes the work, never the result.
+
+    A null text or one without words has no shingles and links with nothing. A very long text is
+    compared whole. Repeated rows link to each other. A null id comes after all others, so it names a
+    component only if that has no other. Rows that share an id are still separate documents. Other
+    columns are ignored, and no rows give none.
     """
     result = _components(texts(docs), width, threshold, group_size)
-    return project(result, doc_id="id", n_shingles="size", component_id="component_id", n_links="n_links")
+    return project(result, doc_id="id", n_shingles="size", component_id="component_id")
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:

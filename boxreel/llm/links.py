@@ -38,7 +38,8 @@ def copy_classes(rows: DataFrame, *payload: str) -> DataFrame:
     )
 
 
-def _least_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def least_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the numbered nodes of one tile, the least that the given links connect it with."""
     least = np.arange(nodes)
     while (apart := least[left] != least[right]).any():
         left, right = left[apart], right[apart]
@@ -61,7 +62,7 @@ def _compare_tiles(compare: Comparison, batches: Iterator[pa.RecordBatch]) -> It
                 right = right + split
                 np.add.at(links, start + left, copies[start + right])
                 np.add.at(links, start + right, copies[start + left])
-                roots[start : start + len(members)] = start + _least_reachable(left, right, len(members))
+                roots[start : start + len(members)] = start + least_reachable(left, right, len(members))
             start += len(members)
         found, nodes = np.flatnonzero(links), everyone.field("node")
         yield pa.record_batch({"node": nodes.take(found), "root": nodes.take(roots[found]), "links": links[found]})

@@ -1,5 +1,6 @@
 """Scratch tables that give back the disk which their shuffles took."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,15 +10,23 @@ from boxreel.runtime import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+# Per session, the setting as each running write found it. The last write to end restores the first.
+_found: dict[SparkSession, list[str]] = {}
+
 
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _lock:
+        _found.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _found[spark].pop())
+            if not _found[spark]:
+                del _found[spark]
 
 
 def settle(rows: DataFrame) -> DataFrame:

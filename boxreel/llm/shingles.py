@@ -6,7 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxreel.llm.arrays import bytes_of, distinct, eight_bytes, numbers, offsets_of, portions, ranges, scramble
+from boxreel.llm.arrays import (
+    ascii_lower,
+    bytes_of,
+    distinct,
+    eight_bytes,
+    numbers,
+    offsets_of,
+    portions,
+    ranges,
+    scramble,
+)
 
 _PORTION_BYTES = 256 << 10
 # An odd number with well-mixed bits: 2^64 divided by the golden ratio.
@@ -22,18 +32,22 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     limbs = (lengths + 7) // 8
     into_word = 8 * ranges(0, limbs)
     beyond_word = np.maximum(into_word + 8 - np.repeat(lengths, limbs), 0)
-    lowered = data | (data - ord("A") < 26).view(np.uint8) << 5
-    content = eight_bytes(lowered)[np.repeat(starts, limbs) + into_word] << (8 * beyond_word).view(np.uint64)
+    content = eight_bytes(ascii_lower(data))[np.repeat(starts, limbs) + into_word] << (8 * beyond_word).view(np.uint64)
     hashed = scramble(content + (into_word + 8 - beyond_word).view(np.uint64) * _STRIDE)
     return starts, scramble(np.add.reduceat(hashed, offsets_of(limbs)[:-1]))
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, sorted by hash. Fewer words are one shingle, and none are none."""
+def hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time: the hashes of all their words, and how many words each text has."""
     for part in portions(numbers(pc.binary_length(texts)) + 1, _PORTION_BYTES):
         data, offsets = bytes_of(pc.binary_join_element_wise(texts[part], b"", b" "))
         starts, words = _word_hashes(data)
-        counts = np.diff(starts.searchsorted(offsets))
+        yield words, np.diff(starts.searchsorted(offsets))
+
+
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """Each text's distinct runs of ``width`` words, sorted by hash. Fewer words are one shingle, and none are none."""
+    for words, counts in hashed_words(texts):
         places = offsets_of(counts + width)
         padded = np.zeros(places[-1] + width, np.uint64)
         padded[ranges(places[:-1], counts)] = words

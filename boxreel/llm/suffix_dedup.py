@@ -29,6 +29,7 @@ from boxreel.llm.arrays import (
     bytes_of,
     changes,
     distinct,
+    equal_pairs,
     numbers,
     offsets_of,
     owners,
@@ -51,12 +52,6 @@ _REQUEST = {"piece": "int", "route": "bigint", "content": "binary", "first_id":
 _HIT = {"piece": "int", "offset": "int", "length": "int", "repeat_id": "bigint", "first_id": "bigint"}
 
 
-def _join(keys: np.ndarray, other_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all pairs of equal keys, one from each side. Keys are small numbers."""
-    counts = np.bincount(other_keys, minlength=keys.max(initial=0) + 1)
-    return owners(counts[keys]), np.argsort(other_keys, kind="stable")[ranges(offsets_of(counts)[keys], counts[keys])]
-
-
 def _merge_equal(content: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number the distinct values. Gives each row's number, and per value an example row and its range of ids."""
     encoded = pc.dictionary_encode(content)
@@ -103,10 +98,10 @@ class _SharedText:
     def occurrences(self, block: Inbox) -> Iterator[dict[str, np.ndarray]]:
         """Where the repeats found in the pieces lie in the block, a bounded number at a time."""
         _, piece, offset, length, repeat_id, first_id = map(numbers, block.open(*_HIT).columns)
-        cut, hit = _join(self._cut_piece, piece)
+        cut, hit = equal_pairs(self._cut_piece, piece)
         per_segment = np.bincount(self._cut_kind[cut], minlength=len(self._kinds))[self._kinds]
         for part in [*portions(per_segment, _OCCURRENCES_AT_ONCE)] or [slice(0)]:
-            segment, found = _join(self._kinds[part], self._cut_kind[cut])
+            segment, found = equal_pairs(self._kinds[part], self._cut_kind[cut])
             yield {
                 "text": self._segments.text[part][segment],
                 "start": self._segments.start[part][segment] + self._cut_offset[cut[found]] + offset[hit[found]],
@@ -164,7 +159,7 @@ class _Search:
         pieces = pieces.append_column("first_id", [first]).append_column("last_id", [last])
         piece, offset, length, opens, first_id = map(np.concatenate, zip(*self._repeats(pieces)))
         repeat_id = np.cumsum(opens) * shard.peers + shard.number
-        asker, hit = _join(kinds, piece)
+        asker, hit = equal_pairs(kinds, piece)
         if self.for_removal:
             needed = _decides_removal(asked, asker, length[hit], first_id[hit])
             asker, hit, repeat_id = asker[needed], hit[needed], np.zeros_like(repeat_id)

@@ -27,5 +27,5 @@ def test_spread_rows_keep_their_results_while_shuffle_files_are_lost(spark, losi
     docs = crowded_corpus(spark, 5000).union(documents(spark, [(6000, COPIED)]))
     left = remove_repeats(docs).where("doc_id >= 5000")
     assert rows_of(left, "doc_id", "kept") == [(5000, COPIED.encode())] * 500 + [(6000, b"")]
-    linked = jaccard_components(docs).where("n_links > 0")
-    assert rows_of(linked, "doc_id", "component_id", "n_links") == [(5000, 5000, 500)] * 500 + [(6000, 5000, 500)]
+    linked = rows_of(jaccard_components(docs), "doc_id", "component_id")
+    assert linked == [(n, n) for n in range(1000)] + [(5000, 5000)] * 500 + [(6000, 5000)]

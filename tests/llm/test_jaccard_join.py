@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ from boxreel.llm.jaccard_join import drop_near_copies, jaccard_components
 from boxreel.llm.jobs import group_near_copies
 from boxreel.llm.shingles import shingle_sets
 from tests.llm.corpus import components, documents, edited, least_id, prose
-from tests.support import assert_matches_sql, in_order, rows_of
+from tests.support import assert_matches_sql, in_order, measured, rows_of
 
 
 def shingles(text, width):
@@ -24,10 +23,8 @@ def brute_force(rows, width, percent):
     sets = [shingles(text, width) for _, text in rows]
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
-    degrees, reach = Counter(row for link in links for row in link), components(len(rows), links)
-    return in_order(
-        (rows[n][0], len(sets[n]), least_id(rows[other][0] for other in reach[n]), degrees[n]) for n in range(len(rows))
-    )
+    reach = components(len(rows), links)
+    return in_order((row[0], len(sets[n]), least_id(rows[other][0] for other in reach[n])) for n, row in enumerate(rows))
 
 
 def awkward_corpus():
@@ -41,13 +38,30 @@ def awkward_corpus():
     return [*enumerate(texts, start=-3), (None, "one"), (None, "no id"), (None, "no id"), (900, "x"), (900, "x")]
 
 
-@pytest.mark.parametrize(("width", "percent", "group_size"), [(3, 90, 256), (5, 80, 24)])
+@pytest.mark.parametrize(("width", "percent", "group_size"), [(3, 90, 256), (5, 80, 24), (2, 70, 4)])
 def test_matches_brute_force_with_chains_ties_and_a_hot_family(spark, as_if_large, width, percent, group_size):
     rows = awkward_corpus()
     result = jaccard_components(documents(spark, rows), width, percent / 100, group_size)
     assert rows_of(result) == brute_force(rows, width, percent)
 
 
+FAMILIES = {
+    "near copies": lambda n: edited(prose(1, 120), n, 1),
+    "copies on both sides of the threshold": lambda n: edited(prose(1, 120), n, 3),
+    "a shared passage": lambda n: f"{prose(1, 72)} {prose(n + 2, 48)}",
+    "pairs with a shared passage": lambda n: edited(f"{prose(1, 72)} {prose(n // 2 + 2, 48)}", n, 1),
+}
+
+
+@pytest.mark.parametrize("family", FAMILIES)
+def test_doubling_a_family_about_doubles_the_shuffle(spark, family):
+    def shuffled(size: int) -> int:
+        docs = documents(spark, [(n, f"{FAMILIES[family](n)} own{n}") for n in range(size)])
+        return measured(spark, "shuffleBytesWritten", lambda: jaccard_components(docs).count())
+
+    assert shuffled(8000) < 2.3 * shuffled(4000)
+
+
 def test_job_matches_its_sql_while_shuffle_files_are_lost(spark, sample, losing_shuffle_files):
     assert_matches_sql(group_near_copies(spark, sample), sample, NEAR_COPY_GROUPS)
 
