@@ -121,7 +121,7 @@ class Mixer:
             given = lesson.take(rows)
             mixed = self._mixed(given)
             refined, knot, share = self._refined(given, mixed)
-            mixed_error, error = ((given.bits - _probability(odds)) * importance[rows, None] for odds in (mixed, refined))
+            mixed_error, error = (given.bits - _probability(np.stack([mixed, refined]))) * importance[rows, None]
             used = given.gates.astype(np.int64)[..., None] * self.predictors + np.arange(self.predictors)
             weights.step(np.bincount(used.ravel(), (mixed_error[..., None] * given.odds * _ODDS_STEP).ravel()))
             curves.step(np.bincount(np.ravel([knot, knot + 1]), np.ravel([(1 - share) * error, share * error])))

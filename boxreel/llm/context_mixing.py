@@ -108,7 +108,8 @@ def _testify(leave_out: int, shard: Inbox) -> Columns:
 def _evidence(shards: Shards, requests: DataFrame, counts: DataFrame, leave_out: int = 0) -> DataFrame:
     """A key's shard follows from the upper half of its hash, so all bytes of a context lie in one."""
     model = derive(counts, target=f"int(shiftright((shiftright(key, 32) + {2**31}L) * {shards.count}, 32))")
-    return shards.in_shards(partial(_testify, leave_out), packet_columns(**_EVIDENCE), requests.unionByName(model, True))
+    sent = requests.unionByName(model, allowMissingColumns=True)
+    return shards.in_shards(partial(_testify, leave_out), packet_columns(**_EVIDENCE), sent)
 
 
 def _predictions(grams: np.ndarray, order: int, asker: Inbox) -> Predictions:
@@ -191,7 +192,7 @@ class ContextMixingModel:
         return cls(counts, Mixer(numbers(mean["value"]), mixer.predictors))
 
     def score(self, docs: DataFrame, *carried: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
-        """For every row: ``carried``, ``doc_id``, ``n_bytes`` (its own and an end mark), ``bits`` and ``bits_per_byte``.
+        """For every row: ``carried``, ``doc_id``, ``n_bytes`` (with an end mark), ``bits`` and ``bits_per_byte``.
 
         ``bits`` is minus the binary logarithm of the whole text's probability, however long it is. A
         null text is empty, and has only its end to score. Ids are only carried along, and equal texts

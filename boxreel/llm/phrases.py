@@ -46,7 +46,8 @@ def _split(text: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         is_letter = _IS_LETTER.take(data)
         starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
         stops = np.bincount(starts.searchsorted(np.flatnonzero(_IS_STOP.take(data))), minlength=len(starts) + 1)
-        yield as_binary(ascii_lower(data[is_letter]), ends - starts), stops[1:] > 0, np.diff(starts.searchsorted(offsets))
+        words = as_binary(ascii_lower(data[is_letter]), ends - starts)
+        yield words, stops[1:] > 0, np.diff(starts.searchsorted(offsets))
 
 
 class _Words:
@@ -123,7 +124,8 @@ class _Search:
         return packets(self._inbox.number, self._inbox.owner_of(keys), key=keys, n=candidates.counts)
 
     def spell(self) -> Columns:
-        words, langs = self._stored["words"].values, self._stored["langs"].values.take(self._stored["word_langs"].values)
+        words = self._stored["words"].values
+        langs = self._stored["langs"].values.take(self._stored["word_langs"].values)
 
         def spelled(phrases: Phrases) -> pa.Table:
             text = pc.binary_join_element_wise(*(words.take(ids - 1) for ids in phrases.words.T), " ")
@@ -187,8 +189,8 @@ def _best_of_each_language(scored: DataFrame, top: int) -> DataFrame:
     order = "ORDER BY score DESC, a DESC, phrase"
     part = f"pmod(xxhash64(phrase), {shuffle_partitions(scored.sparkSession)})"
     for group in (f"lang, {part}", "lang"):
-        scored = derive(scored, rank=f"bigint(row_number() OVER (PARTITION BY {group} {order}))").where(f"rank <= {top}")
-    return scored
+        scored = derive(scored, rank=f"row_number() OVER (PARTITION BY {group} {order})").where(f"rank <= {top}")
+    return derive(scored, rank="bigint(rank)")
 
 
 def rank_collocations(phrases: DataFrame, top: int = 2000, nested_percent: int = 100) -> DataFrame:
@@ -211,7 +213,7 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, nested_percent: int =
     for side in "lr":
         parts = project(phrases, "lang", **{f"{side}_part": "phrase", side: "occurrences"})
         cuts = join_skewed(cuts, parts, ["lang", f"{side}_part"])
-    score = "(CAST(1000 * a AS decimal(18)) * CAST(n AS decimal(18))) DIV (CAST(l AS decimal(18)) * CAST(r AS decimal(18)))"
+    score = "((1000 * a)::decimal(18) * n::decimal(18)) DIV (l::decimal(18) * r::decimal(18))"
     weakest = aggregate(cuts, ["lang", "phrase", "a", "n"], weakest=f"min(struct({score} AS score, cut, l, r))")
     ranked = _best_of_each_language(weakest.select("*", "weakest.*").drop("weakest"), top)
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

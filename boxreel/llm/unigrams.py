@@ -43,7 +43,8 @@ def _add_up(shard: Inbox) -> Columns:
     origins, keys, counts = map(numbers, shard.open("key", "n").columns)
     _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
     totals = np.bincount(places, counts).astype(np.int64)[places]
-    return packets(shard.number, origins, total=totals, is_first=(firsts[places] == np.arange(len(keys))) & (totals > 0))
+    is_first = firsts[places] == np.arange(len(keys))
+    return packets(shard.number, origins, total=totals, is_first=is_first & (totals > 0))
 
 
 def _weigh(documents: pa.RecordBatch, block: Inbox) -> Columns:

@@ -24,7 +24,7 @@ def brute_force(rows, width, percent):
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
     reach = components(len(rows), links)
-    return in_order((row[0], len(sets[n]), least_id(rows[other][0] for other in reach[n])) for n, row in enumerate(rows))
+    return in_order((row[0], len(sets[n]), least_id(rows[one][0] for one in reach[n])) for n, row in enumerate(rows))
 
 
 def awkward_corpus():

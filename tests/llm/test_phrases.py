@@ -51,7 +51,8 @@ def collocations_by_hand(rows, min_count, top, nested_percent=100) -> list[tuple
 
 
 def awkward_corpus() -> list[tuple]:
-    chance, bits = random.Random(0), ["a ", "A\t", "b ", "é ", "É ", "😀 ", "￮ ", "x\xa0y ", ". ", "\n", "\x0b", ",", "  "]
+    chance = random.Random(0)
+    bits = ["a ", "A\t", "b ", "é ", "É ", "😀 ", "￮ ", "x\xa0y ", ". ", "\n", "\x0b", ",", "  "]
     texts = ["".join(chance.choices(bits, k=chance.randrange(120))) for _ in range(300)]
     texts += [f"rare{n} New York City is far. so far so good{n % 2}" for n in range(150)]
     rows = [(n, text, [None, "und", "en", ""][n % 4]) for n, text in enumerate(texts)]
@@ -64,7 +65,8 @@ def test_matches_brute_force_with_odd_rows_and_a_hot_phrase(spark, block_bytes):
     phrases, f = frequent_phrases(documents(spark, rows), 5, block_bytes=block_bytes), counts_by_hand(rows)
     frequent = {key: n for key, n in f.items() if key[1] and n >= 5}
     left, right = (Counter((lang, words[rest]) for lang, words in frequent) for rest in (slice(1, None), slice(-1)))
-    assert rows_of(phrases, "lang", "phrase", "occurrences", "lang_words", "left_extensions", "right_extensions") == in_order(
+    found = rows_of(phrases, "lang", "phrase", "occurrences", "lang_words", "left_extensions", "right_extensions")
+    assert found == in_order(
         (lang, " ".join(words), n, f[lang, ()], left[lang, words], right[lang, words])
         for (lang, words), n in frequent.items()
     )
@@ -98,6 +100,7 @@ def test_interval_extension_counts_every_run_of_ids(ids):
     phrases = index.words()
     for length in range(2, 6):
         expected = Counter(run for run in zip(*(ids[step:] for step in range(length))) if BREAK not in run)
-        for found in (index.left_extensions(phrases), index.right_extensions(phrases), phrases := index.longer(phrases)):
+        left, right, phrases = index.left_extensions(phrases), index.right_extensions(phrases), index.longer(phrases)
+        for found in (left, right, phrases):
             assert {tuple(run): n for run, n in zip(found.words.tolist(), found.counts) if BREAK not in run} == expected
         assert BREAK not in phrases.words
