@@ -136,6 +136,14 @@ def configured(spark, options: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def measured(spark, counter: str, action) -> int:
+    """By how much an action moves one of the local executor's counters, such as ``bytesRead``."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    before = executor.metricRegistry().counter(counter).getCount()
+    action()
+    return executor.metricRegistry().counter(counter).getCount() - before
+
+
 def sheet_xml(rows: list[list]) -> str:
     """Texts become inline strings, dates day serials, and None an absent cell."""
 
