@@ -107,6 +107,19 @@ def _shaper(columns: str) -> Callable[[Columns], pa.Table]:
     return shape
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Rows that have a ``target`` as packets. A grouped task takes those in many times faster than single rows."""
+    columns = packet_columns(**dict(rows.drop("target").dtypes))
+    shape = _shaper(columns)
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = {name: batch[name] for name in batch.column_names if name != "target"}
+            yield from shape(packets(0, numbers(batch["target"]), **contents)).to_batches()
+
+    return rows.mapInArrow(wrap, columns)
+
+
 def expand_rows(rows: DataFrame, expand: Callable[[pa.StructScalar], Iterable[dict]], columns: str) -> DataFrame:
     """Turn each row, which holds a whole group of bounded size, into any number of others."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

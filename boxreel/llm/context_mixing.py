@@ -33,7 +33,7 @@ from boxreel.llm.arrays import (
     text_portions,
 )
 from boxreel.llm.bit_mixer import Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
-from boxreel.llm.blocks import Blocks, Columns, Inbox, Shards, packet_columns, packets, with_columns
+from boxreel.llm.blocks import Blocks, Columns, Inbox, Shards, packed, packet_columns, packets, with_columns
 from boxreel.llm.documents import TEXT, texts
 from boxreel.llm.scratch import settle
 from boxreel.runtime import shuffle_partitions, write_and_measure
@@ -42,7 +42,7 @@ from boxreel.runtime import shuffle_partitions, write_and_measure
 START, END = 0xFE, 0xFF
 
 _BLOCK_BYTES, _STEP_BYTES = 16 << 20, 2 << 20
-_GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 500_000, 4096
+_GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 250_000, 4096
 _EVIDENCE = {"odds": "bigint", "confidence": "bigint"}
 
 
@@ -91,7 +91,7 @@ def _ask(grams: np.ndarray, order: int, asker: Inbox) -> Columns:
 
 def _testify(leave_out: int, shard: Inbox) -> Columns:
     """For each wanted byte, what its context says of its eight bits, without ``leave_out`` sightings of that byte."""
-    model, asked = shard.rows.select(["key", "n"]).drop_null().sort_by("key"), shard.open("wanted")
+    model, asked = shard.open("key", "n").sort_by("key"), shard.open("wanted")
     keys, running = numbers(model["key"]), offsets_of(numbers(model["n"]))
     places, wanted = pd.factorize(numbers(asked["wanted"]), sort=True)
     odds, sureness = np.zeros((2, len(wanted), 8), np.int8)
@@ -108,7 +108,7 @@ def _testify(leave_out: int, shard: Inbox) -> Columns:
 def _evidence(shards: Shards, requests: DataFrame, counts: DataFrame, leave_out: int = 0) -> DataFrame:
     """A key's shard follows from the upper half of its hash, so all bytes of a context lie in one."""
     model = derive(counts, target=f"int(shiftright((shiftright(key, 32) + {2**31}L) * {shards.count}, 32))")
-    sent = requests.unionByName(model, allowMissingColumns=True)
+    sent = requests.unionByName(packed(model), allowMissingColumns=True)
     return shards.in_shards(partial(_testify, leave_out), packet_columns(**_EVIDENCE), sent)
 
 
@@ -123,7 +123,7 @@ def _predictions(grams: np.ndarray, order: int, asker: Inbox) -> Predictions:
 
 
 def _lesson(inbox: Inbox) -> Iterator[np.ndarray]:
-    return map(numbers, inbox.rows.select(["gram", "n"]).drop_null().sort_by("gram").columns)
+    return map(numbers, inbox.open("gram", "n").sort_by("gram").columns[1:])
 
 
 def _learn(order: int, inbox: Inbox) -> Columns:
@@ -182,7 +182,7 @@ class ContextMixingModel:
             return cls(counts, mixer)
 
         shards = Shards(math.ceil(seen["grams"] / lesson_grams), shuffle_partitions(docs.sparkSession))
-        lessons = derive(grams, target=f"int(pmod(xxhash64(gram), {shards.count}))")
+        lessons = packed(derive(grams, target=f"int(pmod(xxhash64(gram), {shards.count}))"))
         requests = shards.in_shards(
             lambda lesson: _ask(next(_lesson(lesson)), order, lesson), packet_columns(wanted="bigint"), lessons
         )
