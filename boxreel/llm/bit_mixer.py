@@ -22,7 +22,7 @@ _KNOTS = 2 * _MAP_RANGE + 2
 _BITS_LEFT = np.arange(7, -1, -1)
 _UPDATES_PER_LESSON = 1024
 _WEIGHT_RATE, _MAP_RATE, _DOCUMENT_RATE = 0.03, 0.05, 0.02
-_TRAINING_DAMPING, _DOCUMENT_DAMPING = 4.0, 2000.0
+_TRAINING_DAMPING, _DOCUMENT_DAMPING = 4.0, 500.0
 _BYTES_PER_UPDATE, _DOCUMENTS_ABREAST = 64, 48
 # Log-odds beyond which a bit is certain, and still far from overflowing a float.
 _CERTAIN = np.float32(60)
@@ -126,33 +126,32 @@ class Mixer:
             weights.step(np.bincount(used.ravel(), (mixed_error[..., None] * given.odds * _ODDS_STEP).ravel()))
             curves.step(np.bincount(np.ravel([knot, knot + 1]), np.ravel([(1 - share) * error, share * error])))
 
-    def towards_truth(self, given: Predictions) -> tuple[np.ndarray, np.ndarray]:
-        """The refined log-odds of the bits that really came, and what each predictor said of them."""
-        signs = 2 * given.bits.view(np.int8) - 1
-        return signs * self._refined(given, self._mixed(given))[0], signs[..., None] * given.odds
+    def opinions(self, given: Predictions) -> np.ndarray:
+        """Two log-odds for each bit that really came: the refined mix, and the mean of the shorter contexts alone."""
+        shorter = sum(given.odds[..., predictor] * _ODDS_STEP for predictor in range(self.predictors // 2))
+        both = np.stack([self._refined(given, self._mixed(given))[0], shorter / (self.predictors // 2)], axis=1)
+        return both * (2 * given.bits.view(np.int8) - 1)[:, None]
 
 
-def adaptive_surprise(
-    refined: np.ndarray, odds: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """The nats that each document costs, given as its ``rows`` of ``Mixer.towards_truth`` from its start on.
+def adaptive_surprise(opinions: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The nats that each document costs, given as its ``rows`` of ``Mixer.opinions`` from its start on.
 
-    A document adds weights of its own to the trained ones. They begin at zero and learn from its bits
-    so far, never from later ones, so the result is a true probability and depends on no other document.
+    A last mixer belongs to the document. It begins by trusting the refined mix, and in unfamiliar
+    text leans towards the shorter contexts. It learns from the bits so far, never from later ones,
+    so the result is a true probability and depends on no other document.
     """
     totals, by_length = np.zeros(len(starts)), np.argsort(-lengths)
     for first in range(0, len(starts), _DOCUMENTS_ABREAST):
         documents = by_length[first : first + _DOCUMENTS_ABREAST]
-        weights = np.zeros((len(documents), odds.shape[2], 1), np.float32)
+        weights = np.tile(np.float32([1, 0]), (len(documents), 1))
         descent = _Descent(weights, _DOCUMENT_RATE, _DOCUMENT_DAMPING)
         for done in range(0, lengths[documents[0]], _BYTES_PER_UPDATE):
             documents, places = documents[lengths[documents] > done], done + np.arange(_BYTES_PER_UPDATE)
-            current = rows.take(starts[documents, None] + places, mode="clip")
-            inputs = odds.take(current, axis=0).astype(np.float32).reshape(len(documents), -1, odds.shape[2])
-            belief = refined.take(current, axis=0)
-            belief += (inputs @ (weights[: len(documents)] * _ODDS_STEP)).reshape(belief.shape)
+            current = opinions.take(rows.take(starts[documents, None] + places, mode="clip"), axis=0)
+            inputs = current.transpose(0, 2, 1, 3).reshape(len(documents), 2, -1)
+            belief = (weights[: len(documents), None] @ inputs).reshape(len(documents), -1, 8)
             belief[places >= lengths[documents, None]] = _CERTAIN
-            against = np.exp(-belief.clip(-_CERTAIN, _CERTAIN)).reshape(len(documents), 1, -1)
-            totals[documents] += np.log1p(against).sum(axis=(1, 2))
-            descent.step((against / (1 + against) @ inputs).transpose(0, 2, 1) * _ODDS_STEP)
+            against = np.exp(-belief.clip(-_CERTAIN, _CERTAIN)).reshape(len(documents), -1)
+            totals[documents] += np.log1p(against).sum(axis=1)
+            descent.step((inputs @ (against / (1 + against))[..., None])[..., 0])
     return totals

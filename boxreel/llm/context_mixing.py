@@ -28,6 +28,7 @@ from boxreel.llm.arrays import (
     eight_bytes,
     numbers,
     offsets_of,
+    portions,
     scramble,
     tally,
     text_portions,
@@ -140,14 +141,19 @@ def _distinct_grams(documents: pa.RecordBatch, order: int) -> np.ndarray:
 def _score(mixer: Mixer, documents: pa.RecordBatch, block: Inbox) -> Columns:
     order = mixer.predictors - 1
     grams = _distinct_grams(documents, order)
-    given, refined = _predictions(grams, order, block), np.empty((len(grams), 8), np.float32)
+    given, opinions = _predictions(grams, order, block), np.empty((len(grams), 2, 8), np.float32)
     for start in range(0, len(grams), _GRAMS_AT_ONCE):
         some = slice(start, start + _GRAMS_AT_ONCE)
-        refined[some], given.odds[some] = mixer.towards_truth(given.take(some))
-    (data, offsets), place = _framed(documents["text"], order), pd.Index(grams).get_indexer
-    rows = np.concatenate([place(stretch).astype(np.int32) for stretch in _grams(data, order)])
-    lengths = np.diff(offsets) - order
-    bits = adaptive_surprise(refined, given.odds, rows, offsets[:-1], lengths) / math.log(2)
+        opinions[some] = mixer.opinions(given.take(some))
+    place, nats = pd.Index(grams).get_indexer, []
+    lengths = numbers(pc.binary_length(documents["text"])).astype(np.int64) + 1
+    # Texts are walked side by side, so those of like length go together.
+    by_length = np.argsort(lengths)
+    for some in portions(lengths[by_length], _STEP_BYTES):
+        data, offsets = _framed(documents["text"].take(by_length[some]), order)
+        rows = np.concatenate([*map(place, _grams(data, order))])
+        nats.append(adaptive_surprise(opinions, rows, offsets[:-1], np.diff(offsets) - order))
+    bits = np.concatenate(nats)[np.argsort(by_length)] / math.log(2)
     carried = dict(zip(documents.column_names, documents.columns))
     return {**carried, "n_bytes": lengths, "bits": bits, "bits_per_byte": bits / lengths}
 

@@ -30,14 +30,15 @@ def steps(text: str | None):
 def bits_by_hand(mixer: Mixer, seen: Counter, text: str | None) -> float:
     """One bit after the other, with plain counts and no hashes, blocks or batches."""
     curves, gated = mixer.parameters[: 256 * 18].reshape(256, 18), mixer.parameters[256 * 18 :].reshape(-1, ORDER + 1)
-    total, (own, gradient), squares = 0.0, np.zeros((2, ORDER + 1)), np.full(ORDER + 1, 2000.0)
+    total, own, gradient, squares = 0.0, np.array([1.0, 0.0]), 0, 500
     for number, (contexts, bit) in enumerate(steps(text), start=1):
         zeros, ones = (np.array([seen[context, value] for context in contexts]) for value in (0, 1))
         odds = log_odds(zeros, ones) / 12
         mixed = gated[gate_terms(ORDER + 1)[confidence(zeros + ones)].sum()] @ odds
         refined = mixed + np.interp(mixed, np.arange(-8, 9), curves[int("1" + contexts[0][1], 2), :17])
-        one = 1 / (1 + math.exp(-refined - own @ odds))
-        total, gradient = total - math.log2(one if bit else 1 - one), gradient + (bit - one) * odds
+        opinions = np.array([refined, odds[:2].mean()])
+        one = 1 / (1 + math.exp(-own @ opinions))
+        total, gradient = total - math.log2(one if bit else 1 - one), gradient + (bit - one) * opinions
         if number % 512 == 0:
             squares = squares + gradient**2
             own, gradient = own + 0.02 * gradient / np.sqrt(squares), 0
@@ -73,8 +74,8 @@ def test_the_next_byte_has_probabilities_that_add_up_to_one(model):
     node = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)) - 1
     odds, gates = draw.integers(-30, 30, (255, ORDER + 1)).astype(np.int8), draw.integers(0, 5, 255)
     rows = np.column_stack([np.tile(draw.integers(0, 256, 64), (256, 1)), symbols]).ravel()
-    given, starts = model.mixer.towards_truth(Predictions(symbols, odds[node], gates[node])), 65 * np.arange(256)
-    before, after = (adaptive_surprise(*given, rows, starts, np.full(256, length)) for length in (64, 65))
+    given, starts = model.mixer.opinions(Predictions(symbols, odds[node], gates[node])), 65 * np.arange(256)
+    before, after = (adaptive_surprise(given, rows, starts, np.full(256, length)) for length in (64, 65))
     assert np.exp(before - after).sum() == pytest.approx(1, rel=1e-4)
 
 
