@@ -27,7 +27,7 @@ MAX_LANGUAGES = 512
 
 # The share of probability that is spread evenly, so that no piece is impossible in any language.
 _SMOOTHING = 1e-3
-_TEXT_BYTES, _LATTICE_BYTES = 8 << 20, 512 << 10
+_TEXT_BYTES, _LATTICE_BYTES = 8 << 20, 128 << 10
 _LIKELIHOOD_ROW = -1
 
 
@@ -116,9 +116,10 @@ class LanguageModel:
         pieces = len(vocabulary.pieces)
         tables, before = dict.fromkeys(languages, np.full(pieces, 1 / pieces)), -np.inf
         while tables:
-            expect = partial(_expect, vocabulary, context.broadcast(tables))
-            by_task = words.mapInArrow(expect, "lang string, piece bigint, n double")
+            shared = context.broadcast(tables)
+            by_task = words.mapInArrow(partial(_expect, vocabulary, shared), "lang string, piece bigint, n double")
             expected = aggregate(by_task, ["lang", "piece"], n="sum(n)").toArrow()
+            shared.unpersist()
             is_likelihood = pc.field("piece") == _LIKELIHOOD_ROW
             tables = _maximise(expected.filter(~is_likelihood), languages, pieces)
             likelihood = pc.sum(expected.filter(is_likelihood)["n"]).as_py()
@@ -133,7 +134,8 @@ class LanguageModel:
         The score is that language's posterior probability when all are equally likely beforehand.
         Of tied languages the first by name wins. A text that is null or has no letter is ``und``
         with score 0, and so is every text if no language was learned. Ids are only carried along,
-        repeated rows are each answered, and other columns are ignored. There is no shuffle.
+        repeated rows are each answered, other columns are ignored, and no rows give none. Words and
+        texts of any length are scored whole. There is no shuffle.
         """
         if not self.tables:
             return project(texts(docs), "doc_id", lang_pred=f"'{UNDETERMINED}'", score="0D")

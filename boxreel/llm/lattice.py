@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,11 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from boxreel.llm.arrays import bytes_of, owners, ranges
-
-# A word is scored in runs of this many bytes. That keeps their probabilities within a double, and
-# lets scripts without spaces be scored in parallel. Only pieces across such a cut are left out.
-RUN_BYTES = 32
+from boxreel.llm.arrays import bytes_of, owners, runs
 
 
 class Vocabulary:
@@ -41,56 +38,65 @@ class Vocabulary:
         return self._edges.get_indexer(nodes << 8 | following) + 1
 
 
-class _Arcs(NamedTuple):
-    """The runs whose bytes from ``start`` to ``end`` are a piece, and those pieces."""
+class _Step(NamedTuple):
+    """The pieces that end at one distance from the start of their word. Each of ``states`` has a run of them."""
 
-    start: int
-    end: int
-    runs: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
     pieces: np.ndarray
+    run_starts: np.ndarray
+    states: np.ndarray
 
 
 class Lattice:
-    """Every piece that occurs in some words, at every place."""
+    """Every piece that occurs in some words, at every place. A word has a state before each byte and at its end.
+
+    All words are walked side by side. Probabilities are kept as logarithms, so a word may have any length.
+    """
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
         data, offsets = bytes_of(words)
-        cuts = -(-np.diff(offsets) // RUN_BYTES)
-        self._words, self._word_of = len(words), owners(cuts)
-        firsts = offsets[self._word_of] + RUN_BYTES * ranges(0, cuts)
-        self._lengths = np.minimum(offsets[self._word_of + 1] - firsts, RUN_BYTES)
-        self._arcs: list[_Arcs] = []
-        for start in range(self._lengths.max(initial=0)):
-            alive, end = np.flatnonzero(self._lengths > start), start
-            nodes = np.zeros_like(alive)
-            while len(alive):
-                nodes, end = vocabulary.step(nodes, data[firsts[alive] + end]), end + 1
-                pieces = vocabulary.piece_at[nodes]
-                whole = np.flatnonzero(pieces >= 0)
-                self._arcs.append(_Arcs(start, end, alive[whole], pieces[whole]))
-                going_on = np.flatnonzero((nodes > 0) & (self._lengths[alive] > end))
-                alive, nodes = alive[going_on], nodes[going_on]
-
-    def _forward(self, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The summed probability of all cuts of each run up to each place, and up to its end."""
-        reached = np.zeros((RUN_BYTES + 1, len(self._lengths)))
-        reached[0] = 1
-        for start, end, runs, pieces in self._arcs:
-            reached[end][runs] += reached[start].take(runs) * probabilities.take(pieces)
-        return reached, reached[self._lengths, np.arange(len(self._lengths))]
+        word, found = owners(np.diff(offsets)), [np.zeros((3, 0), np.int64)]
+        self._ends, self._states = offsets[1:] + np.arange(len(words)), len(data) + len(words)
+        starts, ends, nodes = np.arange(len(data)), np.arange(len(data)), np.zeros(len(data), np.int64)
+        is_inside = np.append(np.diff(word) == 0, False)
+        while len(starts):
+            nodes = vocabulary.step(nodes, data[ends])
+            pieces = vocabulary.piece_at[nodes]
+            whole, going_on = np.flatnonzero(pieces >= 0), np.flatnonzero((nodes > 0) & is_inside[ends])
+            found.append([starts[whole], ends[whole] + 1, pieces[whole]])
+            starts, ends, nodes = starts[going_on], ends[going_on] + 1, nodes[going_on]
+        starts, ends, pieces = map(np.concatenate, zip(*found))
+        distances = ends - offsets[word[starts]]
+        order = np.argsort(distances << 32 | ends)
+        sources, targets = ((places + word[starts])[order] for places in (starts, ends))
+        pieces, self._steps = pieces[order], []
+        for first, last in pairwise([*runs(distances[order])[0], len(order)]):
+            arcs = sources[first:last], targets[first:last], pieces[first:last]
+            run_starts, _ = runs(targets[first:last])
+            self._steps.append(_Step(*arcs, run_starts, targets[first + run_starts]))
+
+    def _forward(self, logs: np.ndarray) -> np.ndarray:
+        """For each state, the logarithm of the summed probability of all cuts of its word up to there."""
+        reached = np.zeros(self._states)
+        for sources, _, pieces, run_starts, states in self._steps:
+            reached[states] = np.logaddexp.reduceat(reached.take(sources) + logs.take(pieces), run_starts)
+        return reached
 
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The log-probability of each word, given the probability of each piece."""
-        return np.bincount(self._word_of, np.log(self._forward(probabilities)[1]), self._words)
+        return self._forward(np.log(probabilities, dtype=float))[self._ends]
 
     def expected_counts(self, probabilities: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, float]:
-        """How often each piece is expected to be used, by the forward-backward algorithm, and the log-likelihood."""
-        reached, totals = self._forward(probabilities)
-        weights, remaining = occurrences[self._word_of], np.zeros_like(reached)
-        remaining[self._lengths, np.arange(len(totals))] = weights / totals
-        counts = np.zeros(len(probabilities))
-        for start, end, runs, pieces in reversed(self._arcs):
-            onward = probabilities.take(pieces) * remaining[end].take(runs)
-            remaining[start][runs] += onward
-            np.add.at(counts, pieces, reached[start].take(runs) * onward)
-        return counts, float(weights @ np.log(totals))
+        """How often each piece is expected to be used, and the log-likelihood.
+
+        A word's occurrences flow back from its end, and divide among the pieces by their share in each state.
+        """
+        logs, counts = np.log(probabilities, dtype=float), np.zeros(len(probabilities))
+        reached, passing = self._forward(logs), np.zeros(self._states)
+        passing[self._ends] = occurrences
+        for sources, targets, pieces, _, _ in reversed(self._steps):
+            used = passing[targets] * np.exp(reached[sources] + logs[pieces] - reached[targets])
+            passing[sources] += used
+            np.add.at(counts, pieces, used)
+        return counts, float(occurrences @ reached[self._ends])

@@ -36,6 +36,49 @@ def test_the_lattice_sums_every_segmentation():
     assert expected == pytest.approx(counts) and likelihood == pytest.approx(occurrences @ np.log(totals))
 
 
+def forward_backward(text: bytes, probabilities: np.ndarray) -> tuple[float, np.ndarray]:
+    """The textbook algorithm over one whole text: its log-probability, and the expected count of each piece."""
+    numbered = {piece: number for number, piece in enumerate(PIECES.pieces)}
+    spans = [(start, end) for start in range(len(text)) for end in range(start + 1, min(start + 8, len(text)) + 1)]
+    arcs = [(start, end, numbered[text[start:end]]) for start, end in spans if text[start:end] in numbered]
+    logs, before, after = np.log(probabilities), np.full(len(text) + 1, -np.inf), np.full(len(text) + 1, -np.inf)
+    before[0], after[-1], counts = 0, 0, np.zeros(len(probabilities))
+    for start, end, piece in arcs:
+        before[end] = np.logaddexp(before[end], before[start] + logs[piece])
+    for start, end, piece in reversed(arcs):
+        after[start] = np.logaddexp(after[start], after[end] + logs[piece])
+        counts[piece] += math.exp(before[start] + logs[piece] + after[end] - before[-1])
+    return before[-1], counts
+
+
+def test_long_words_are_summed_whole():
+    words = [b"ab" * 22, prose(1, 2000, "cc").replace(" ", "")[:10_000].encode(), b"b" * 33]
+    probabilities = np.random.default_rng(1).dirichlet(np.ones(len(PIECES.pieces)))
+    totals, counts = zip(*(forward_backward(word, probabilities) for word in words))
+    lattice = Lattice(PIECES, pa.array(words))
+    assert lattice.log_likelihoods(probabilities) == pytest.approx(totals)
+    assert lattice.expected_counts(probabilities, np.ones(3))[0] == pytest.approx(sum(counts))
+
+
+def test_training_and_scores_equal_plain_expectation_maximisation(spark):
+    training = {"aa": [prose(1, 30), prose(2, 9).upper()], "ab": [prose(3, 30), prose(4, 5, "bb")]}
+    tables, before = dict.fromkeys(training, np.full(len(PIECES.pieces), 1 / len(PIECES.pieces))), -math.inf
+    while True:
+        passes = [forward_backward(" ".join(["", *training[name]]).lower().encode(), tables[name]) for name in tables]
+        tables = {name: 0.999 * used / used.sum() + 0.001 / len(used) for name, (_, used) in zip(tables, passes)}
+        likelihood = sum(total for total, _ in passes)
+        if likelihood - before <= 0.005 * abs(likelihood):
+            break
+        before = likelihood
+    texts, expected = [prose(seed, 3) for seed in range(10, 20)], []
+    for number, text in enumerate(texts):
+        odds = np.exp([forward_backward(f" {text}".encode(), table)[0] for table in tables.values()])
+        expected.append((number, [*tables][odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4)))
+    rows = [(0, text, name) for name, some in training.items() for text in some]
+    model = LanguageModel.train(documents(spark, rows), PIECES)
+    assert rows_of(model.predict(documents(spark, enumerate(texts)))) == expected
+
+
 def test_held_out_accuracy(spark, sample):
     result = identify_languages(spark, sample).toPandas().merge(read_pandas(sample, "documents"))
     assert result.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in result.doc_id]
