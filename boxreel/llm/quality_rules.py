@@ -3,7 +3,7 @@
 The measures follow Rae et al. (2021), "Scaling Language Models", appendix A.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,21 +15,20 @@ from boxreel.llm.documents import TEXT, WORD, given, unwrapped, wrapped
 REPEAT_WINDOW = 5
 
 # The commonest function words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    """
-    a and are as at be by for from have in is it of on that the this to was with
-    als auch auf das dem den der des die ein eine für im in ist mit nicht sich und von zu
-    au dans de des du en est et la le les par pas pour que qui sur un une
-    al con de del el en es la las lo los no para por que se un una y
-    """.split()
-)
+STOP_WORDS = {
+    "en": "a and are as at be by for from have in is it of on that the this to was with".split(),
+    "de": "als auch auf das dem den der des die ein eine für im in ist mit nicht sich und von zu".split(),
+    "fr": "au dans de des du en est et la le les par pas pour que qui sur un une".split(),
+    "es": "al con de del el en es la las lo los no para por que se un una y".split(),
+}
 
 
 @dataclass(frozen=True)
 class Rule:
     """A document passes if ``count``, divided by the count ``per`` if given, lies within the bounds.
 
-    Ratios of short texts are mostly noise, so a rule applies only from ``from_words`` words on.
+    A count may miss its bound by ``slack``. That is the same at every length: it forgives a short
+    text its one odd word, and is next to nothing in a long one.
     """
 
     name: str
@@ -37,29 +36,31 @@ class Rule:
     per: str | None = None
     least: float | None = None
     most: float | None = None
-    from_words: int = 0
+    slack: float = 0
 
     def broken(self) -> str:
         """SQL for whether a document breaks the rule. A ratio over zero breaks none."""
-        value = f"try_divide({self.count}, {self.per})" if self.per else self.count
-        bounds = {"<": self.least, ">": self.most}
-        outside = [f"{value} {side} {literal(float(bound))}" for side, bound in bounds.items() if bound is not None]
-        return f"n_words >= {self.from_words} AND nvl({' OR '.join(outside) or 'false'}, false)"
+        outside = [
+            f"try_divide({self.count} {sign} {literal(self.slack)}, {self.per or 1}) {side} {literal(bound)}"
+            for sign, side, bound in (("+", "<", self.least), ("-", ">", self.most))
+            if bound is not None
+        ]
+        return f"nvl({' OR '.join(outside) or 'false'}, false)"
 
 
 RULES = (
     Rule("too_short", "n_words", least=10),
     Rule("repeated_phrases", "n_repeat_words", "n_words", most=0.2),
-    Rule("word_length", "word_chars", "n_words", least=2.5, most=12, from_words=20),
-    Rule("symbols", "n_symbols", "n_words", most=0.1, from_words=20),
-    Rule("few_letters", "n_letters", "word_chars", least=0.5, from_words=20),
+    Rule("word_length", "word_chars", "n_words", least=2.5, most=12, slack=10),
+    Rule("symbols", "n_symbols", "n_words", most=0.1, slack=2),
+    Rule("few_letters", "n_letters", "word_chars", least=0.5, slack=10),
     Rule("capitals", "n_capitals", "n_letters", most=0.5),
-    Rule("few_stop_words", "n_stop_words", "n_words", least=0.02, from_words=50),
+    Rule("few_stop_words", "n_stop_words", "n_listed_words", least=0.02, slack=1),
     Rule("stutter", "n_echo_words", "n_words", most=0.4),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
     Rule("short_lines", "n_words", "n_lines", least=3),
-    Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9, from_words=20),
-    Rule("cut_off_lines", "n_ellipsis_lines", "n_lines", most=0.5, from_words=20),
+    Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9, slack=0.25),
+    Rule("cut_off_lines", "n_ellipsis_lines", "n_lines", most=0.5, slack=0.5),
 )
 
 
@@ -80,9 +81,9 @@ def _characters(pattern: str) -> str:
     return f"length(body) - length(regexp_replace(body, r'{pattern}+', ''))"
 
 
-def _counts(stop_words: Iterable[str]) -> dict[str, str]:
-    """SQL for every count that a rule may use, over a text's ``body``, ``words`` and filled ``lines``."""
-    spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
+def _counts(stop_words: Mapping[str, Iterable[str]]) -> dict[str, str]:
+    """SQL for every count that a rule may use, over a text's ``lang``, ``body``, ``words`` and filled ``lines``."""
+    spellings = sorted({form for words in stop_words.values() for word in words for form in (word, word.capitalize())})
     return {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -90,6 +91,7 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
         "n_letters": r"length(regexp_replace(body, r'\P{L}+', ''))",
         "n_capitals": _characters(r"\p{Lu}"),
         "n_stop_words": f"size(filter(words, word -> word IN ({', '.join(map(literal, spellings or ['']))})))",
+        "n_listed_words": f"IF(lang IN ({', '.join(map(literal, stop_words)) or 'NULL'}), size(words), 0)",
         "n_echo_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_repeat_words": _repeat_words(),
         "n_lines": "size(lines)",
@@ -99,16 +101,19 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
     }
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """Add the counts of every whole text, ``failed_rules`` (their names, in table order) and ``kept``.
+def apply_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, Iterable[str]] = STOP_WORDS
+) -> DataFrame:
+    """Add the counts of every whole text, however long, ``failed_rules`` (their names, in table order) and ``kept``.
 
     ``n_repeat_words`` counts the words in five-word windows that occur at least twice, and
-    ``n_echo_words`` those equal to the word before. Lines count only if they hold a word. The
-    default stop words cover four languages; pass your own for others.
+    ``n_echo_words`` those equal to the word before. Lines count only if they hold a word.
+    ``n_listed_words`` is ``n_words`` if ``stop_words`` has a list for the row's ``lang``, and else 0.
+    So a text in another or an unknown language is never blamed for lacking them.
 
-    Rows are judged one by one, with no shuffle, so repeated rows get the same result. A null text
-    is empty, and all its counts are 0. The new columns take the place of input columns of the
-    same names.
+    Rows are judged one by one, with no shuffle, so repeated rows get the same result and no rows give
+    none. A value right at a bound passes. A null text is empty, and all its counts are 0. The new
+    columns take the place of input columns of the same names.
     """
     counts = _counts(stop_words)
     if unknown := {name for rule in rules for name in (rule.count, rule.per) if name} - counts.keys():
@@ -116,7 +121,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iter
     fields = ", ".join(f"'{name}', bigint({formula})" for name, formula in counts.items())
     measured = given("lines", rf"filter(split(body, '\n'), line -> line RLIKE {WORD})", f"named_struct({fields})")
     measured = given("body", TEXT, given("words", f"regexp_extract_all(body, {WORD}, 0)", measured))
-    rows = wrapped(docs, text="text").selectExpr("row", f"inline(array({measured}))")
+    rows = wrapped(docs, text="text", lang="string(lang)" if "lang" in docs.columns else "string(NULL)")
+    rows = rows.selectExpr("row", f"inline(array({measured}))")
     verdicts = ", ".join(f"IF({rule.broken()}, {literal(rule.name)}, NULL)" for rule in rules)
     rows = derive(rows, failed=f"array_compact(CAST(array({verdicts}) AS array<string>))")
     return unwrapped(rows, **{name: name for name in counts}, failed_rules="failed", kept="size(failed) = 0")

@@ -32,9 +32,9 @@ def test_counts_match_brute_force_on_odd_rows(spark):
 
 
 def test_a_table_of_own_rules_with_bounds_included(spark):
-    rules = [Rule("long", "n_words", most=3), Rule("stop", "n_stop_words", "n_words", least=0.5, from_words=2)]
-    rows = [(1, "x"), (2, "Og x"), (3, "og x y"), (4, "w x y z"), (5, None)]
-    assert rows_of(apply_rules(documents(spark, rows), rules, ["og"]), "doc_id", "failed_rules", "kept") == [
+    rules = [Rule("long", "n_words", most=3), Rule("stop", "n_stop_words", "n_listed_words", least=1, slack=1)]
+    rows = [(1, "x", "da"), (2, "Og x", "da"), (3, "og x y", "da"), (4, "w x y z", "da"), (5, None, "da")]
+    assert rows_of(apply_rules(documents(spark, rows), rules, {"da": ["og"]}), "doc_id", "failed_rules", "kept") == [
         (1, [], True),
         (2, [], True),
         (3, ["stop"], False),
@@ -45,6 +45,15 @@ def test_a_table_of_own_rules_with_bounds_included(spark):
         apply_rules(documents(spark, rows), [Rule("odd", "n_vowels", most=1)])
 
 
+@pytest.mark.parametrize("length", [12, 40, 400])
+def test_the_same_rules_hold_at_every_length_and_in_unlisted_languages(spark, length):
+    # The junk is made up for the test.
+    junk = " ".join(f"{word}$$" for word in prose(1, length).split())
+    rows = [(1, prose(1, length, "cc"), "ru"), (2, prose(1, length), None), (3, junk, "ru")]
+    verdicts = rows_of(apply_rules(documents(spark, rows)), "doc_id", "failed_rules")
+    assert verdicts == [(1, []), (2, []), (3, ["symbols"])]
+
+
 def test_job_matches_its_sql_and_the_labels_without_shuffle_or_python(spark, sample):
     result = check_quality_rules(spark, sample)
     assert not any(word in result._jdf.queryExecution().toString() for word in ("Exchange", "Python", "Arrow"))
