@@ -1,5 +1,11 @@
-"""Group nearly identical embeddings: retrieve by learned binary codes, then decide by the vectors themselves."""
+"""Group nearly identical embeddings: retrieve by learned binary codes, then decide by the vectors themselves.
 
+Many near copies of one vector would overfill a bucket in every table. They are taken out as a crowd,
+whose members meet once instead. Those within half the linking angle of its centre are its core: by
+the triangle inequality they all link, so they are counted and never compared with each other.
+"""
+
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,13 +18,16 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import is_finite
 from boxreel.llm.arrays import as_lists, numbers
+from boxreel.llm.documents import given
 from boxreel.llm.links import DIGEST, copy_classes, link_tiles, with_components
 from boxreel.llm.quantisation import BinaryCoder, unit_rows
 from boxreel.llm.scratch import settle
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import materialize_and_measure
+from boxreel.runtime import materialize_and_measure, write_and_measure
 
 _BUCKET = ["label", "dimensions", "hamming_table", "substring"]
+# A core keeps this far inside its radius, which is far more than a cosine is ever rounded by.
+_ROUNDING = 1e-9
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -42,19 +51,74 @@ def _rerank(threshold: float, tile: pa.StructScalar, left: pa.StructArray, right
 
     ours, theirs = (unit_rows(vectors.astype(float)) for vectors in both("vector"))
     linked = ours @ theirs.T >= threshold
-    ours, theirs = (code[:, : tile["hamming_table"].as_py()] for code in both("code"))
+    ours, theirs = (code[:, : max(tile["hamming_table"].as_py(), 0)] for code in both("code"))
     return linked & (ours[:, None] != theirs).all(axis=2)
 
 
-def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets with two or more vectors. A large one is split by hash, into a tile for every two parts."""
-    entries = coded.selectExpr(
-        "node", "label", "size(vector) AS dimensions", "posexplode(code) AS (hamming_table, substring)"
+def _entries(coded: DataFrame, *carried: str) -> DataFrame:
+    tables = "posexplode(code) AS (hamming_table, substring)"
+    return coded.selectExpr("node", "label", "size(vector) AS dimensions", tables, *carried)
+
+
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+
+
+def _unit(vector: str) -> str:
+    scaled = given("top", f"array_max(transform({vector}, x -> abs(double(x))))", f"transform({vector}, x -> x / top)")
+    return given("v", scaled, given("norm", f"sqrt({_dot('v', 'v')})", "transform(v, x -> x / norm)"))
+
+
+def _crowds(coded: DataFrame, overfull: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that link to the ``pivot`` of an overfull bucket, with their ``crowd``.
+
+    Each follows the least such pivot, and joins the crowd of the one that this follows in turn.
+    """
+    suitors = join_skewed(_entries(coded), overfull, _BUCKET).select("node", "pivot").distinct()
+    suitors = settle(derive(suitors.join(coded.drop("code"), "node"), vector=_unit("vector")))
+    pivots = project(suitors.where("node = pivot"), "pivot", towards="vector")
+    near = join_skewed(suitors, settle(pivots), ["pivot"]).where(f"{_dot('vector', 'towards')} >= {threshold}")
+    carried = {name: f"any_value({name})" for name in ("label", "copies", "vector")}
+    members = settle(aggregate(near, ["node"], leader="min(pivot.high)", is_pivot="bool_or(node = pivot)", **carried))
+    leaders = project(members.where("is_pivot"), crowd="leader", leader="node.high")
+    members = join_skewed(members, settle(leaders), ["leader"])
+    sums = aggregate(members.selectExpr("crowd", "posexplode(vector)"), ["crowd", "pos"], total="sum(col)")
+    centres = aggregate(sums, ["crowd"], centre="sort_array(collect_list(struct(pos, total))).total")
+    placed = join_skewed(members, settle(derive(centres, centre=_unit("centre"))), ["crowd"])
+    is_core = f"{_dot('vector', 'centre')} > {math.cos(math.acos(threshold) / 2) + _ROUNDING}"
+    return settle(project(placed, "node", "label", "copies", "crowd", dimensions="size(vector)", is_core=is_core))
+
+
+def _links(coded: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    compare = partial(_rerank, threshold)
+    sizes = aggregate(_entries(coded), _BUCKET, n="count(*)", high="min(node.high)").where(f"n > {tile_size}")
+    overfull, seen = write_and_measure(settle, sizes, buckets="count(*)")
+    if not seen["buckets"]:
+        return link_tiles(_tiles(_entries(coded, "0L AS clan"), coded, tile_size), compare)
+    members = _crowds(coded, overfull.join(project(coded, "high", pivot="node"), "high"), threshold)
+    in_tables = _entries(coded.join(members.select("node", "crowd"), "node", "left"), "nvl(crowd, 0) AS clan")
+    in_crowds = derive(members, hamming_table="-1", substring="crowd", clan="bigint(is_core)").select(in_tables.columns)
+    cores = members.where("is_core")
+    counted = join_skewed(cores, settle(aggregate(cores, ["crowd"], root="min(node)", total="sum(copies)")), ["crowd"])
+    compared = link_tiles(_tiles(in_tables.union(in_crowds), coded, tile_size), compare)
+    return compared.union(project(counted, "node", "root", links="total - copies"))
+
+
+def _tiles(entries: DataFrame, coded: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets with a pair to compare. Two vectors of the same ``clan`` are no such pair, unless that is 0.
+
+    A bucket is split into parts, by clan and by hash, and has a tile for every two parts.
+    """
+    bucket = f"PARTITION BY {', '.join(_BUCKET)}"
+    clans = derive(
+        aggregate(entries, [*_BUCKET, "clan"], n="count(*)", parts=f"ceil(count(*) / {tile_size})"),
+        first=f"sum(parts) OVER ({bucket} ORDER BY clan) - parts",
+        partners=f"sum(parts) OVER ({bucket}) - IF(clan = 0, 0, parts)",
     )
-    shared = settle(aggregate(entries, _BUCKET, n="count(*)").where("n > 1"))
-    crowded = join_skewed(entries, shared, _BUCKET)
-    parted = derive(crowded, parts=f"ceil(n / {tile_size})", part="pmod(node.high, parts)")
-    seats = project(parted, *_BUCKET, "node", "part", other="explode(sequence(0, parts - 1))")
+    shared = settle(clans.where("partners > IF(clan = 0 AND n = 1, 1, 0)"))
+    parted = derive(join_skewed(entries, shared, [*_BUCKET, "clan"]), other="explode(sequence(0, partners - 1))")
+    beyond_clan = "other + IF(clan != 0 AND other >= first, parts, 0)"
+    seats = project(parted, *_BUCKET, "node", part="first + pmod(node.high, parts)", other=beyond_clan)
     seated = seats.join(coded.select("node", "copies", "vector", "code"), "node")
     tiles = aggregate(
         derive(seated, lesser="least(part, other)", greater="greatest(part, other)"),
@@ -76,13 +140,13 @@ def embedding_components(
     """For every row: ``vec_id``, ``n_links``, ``component_id`` (the least id within reach) and ``kept``.
 
     Two rows link if their ``label`` is equal and the cosine of their ``embedding``, in double
-    precision, is ``threshold`` or more. No other pair links. Of pairs right at the threshold about
-    ``miss_rate`` are not found, and of closer ones fewer. The codes are learned from about
+    precision, is ``threshold`` or more, a tie included. No other pair links. Of pairs right at the
+    threshold about ``miss_rate`` are not found, and of closer ones fewer. The codes are learned from about
     ``sample_rows`` distinct vectors, never more than twice that, and every row is indexed.
 
     A null label links with nothing, and neither does a vector that is null, empty, zero, or holds
     a null or non-finite number. Vectors of different lengths never link. Repeated rows link to each
-    other. A null id comes after all others. Other columns are ignored.
+    other. A null id comes after all others. Other columns are ignored, and no rows give none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -98,6 +162,6 @@ def embedding_components(
     coder = BinaryCoder.fit(vectors, seen["vectors"], threshold, miss_rate, seed)
     with_code = StructType([*classes.schema, StructField("code", ArrayType(LongType()))])
     coded = settle(classes.mapInArrow(partial(_encode, coder), with_code))
-    links = link_tiles(_tiles(coded, tile_size), partial(_rerank, threshold))
+    links = _links(coded, threshold, tile_size)
     result = with_components(settle(rows.select("id", *DIGEST)), classes, links)
     return project(result, vec_id="id", n_links="n_links", component_id="component_id", kept="id <=> component_id")

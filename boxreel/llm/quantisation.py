@@ -10,6 +10,7 @@ MAX_TABLES = 48
 _COMPONENTS = 64
 _TOLERANCE = 2e-4
 _TRIAL_PAIRS = 5000
+_POINTS_AT_ORIGIN = 32
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -36,6 +37,12 @@ def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) ->
     return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
 
 
+def _centre(points: np.ndarray, cosine: float) -> np.ndarray:
+    """The mean of unit vectors, held back from the sphere. Near copies around a centre would get unrelated codes."""
+    mean = points.sum(axis=0) / (len(points) + _POINTS_AT_ORIGIN)
+    return mean * np.clip((1 - math.acos(cosine)) / max(np.linalg.norm(mean), _TOLERANCE), 0, 1)
+
+
 @dataclass(frozen=True)
 class BinaryCoder:
     """Gives a vector ``tables`` substrings of ``width`` bits. Vectors that share any one are candidates."""
@@ -55,7 +62,7 @@ class BinaryCoder:
         shortened, which costs more comparisons and never recall.
         """
         random, training = np.random.default_rng(seed), sample[::2]
-        widest, mean = rows.bit_length() + 2, training.mean(axis=0)
+        widest, mean = rows.bit_length() + 2, _centre(training, cosine)
         axes = np.linalg.eigh((training - mean).T @ (training - mean))[1][:, -_COMPONENTS:]
         points, rotations = (training - mean) @ axes, math.ceil(widest * MAX_TABLES / axes.shape[1])
         projection = np.hstack([axes @ learn_rotation(points, random) for _ in range(rotations)])

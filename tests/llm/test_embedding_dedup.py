@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from boxreel.llm.embedding_dedup import embedding_components
+from boxreel.llm.jobs import dedup_embeddings
 from boxreel.llm.quantisation import BinaryCoder, learn_rotation, unit_rows
 from boxreel.runtime import small_table
 from tests.llm.corpus import components
-from tests.support import rows_of
+from tests.support import measured, rows_of
 
 COLUMNS = "vec_id bigint, embedding array<float>, label int"
 
@@ -34,6 +35,29 @@ def test_recall_against_brute_force_with_a_hot_cloud(spark, as_if_large):
     assert (kept == (component == np.arange(len(units)))).all()
 
 
+def test_a_tight_cloud_is_counted_exactly_and_doubling_it_doubles_the_shuffle(spark, tmp_path):
+    def shuffled(size: int) -> int:
+        spreads = np.where(np.arange(size) < 40, 0.16, 0.04)[:, None]
+        vectors = (1 + spreads * np.random.default_rng(size).normal(size=(size, 48))).astype(np.float32)
+        table = small_table(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())], COLUMNS)
+        table.write.parquet(f"{tmp_path}/{size}/embeddings.parquet")
+        found, units = [], unit_rows(vectors.astype(float))
+        cost = measured(
+            spark, "shuffleBytesWritten", lambda: found.extend(rows_of(dedup_embeddings(spark, f"{tmp_path}/{size}")))
+        )
+        missed = (units @ units.T >= 0.98).sum(axis=1) - 1 - [n_links for _, n_links, _, _ in found]
+        assert missed.min() == 0 and missed[40:].sum() <= missed[:40].sum() <= 0.001 * 40 * size
+        return cost
+
+    assert shuffled(6000) < 2.3 * shuffled(3000)
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 1), (3, [1.0, -1.0, -1.0, -1.01], 1)]
+    table = small_table(spark, rows, COLUMNS)
+    assert rows_of(embedding_components(table, threshold=0.5), "vec_id", "n_links") == [(1, 1), (2, 1), (3, 0)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)]
