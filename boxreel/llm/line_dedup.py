@@ -58,7 +58,8 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
 
     A null text stays null and has no lines. A text with fewer than ``width`` filled lines is left
     alone, and one that loses all lines is empty. Rows equal in id and text are one document and
-    share its result. Different texts under one id are ordered by their hashes.
+    share its result. Different texts under one id are ordered by their hashes. A very long text is
+    read whole, and no rows give none.
     """
     if width < 1:
         raise ValueError("A window needs at least one line.")

@@ -121,7 +121,8 @@ def plan_mix(sizes: DataFrame, weigh: Weighing, share: float = 1.0, max_repeats:
 
     Null is a source like any other, and a null size is 0. A source without words has target 0 and
     is not taken. Rows of a source that share an id, null included, all count and are taken
-    together. No rows give an empty mix.
+    together. A very long document is taken whole or not at all, like any other. Other columns are
+    ignored, and no rows give an empty mix.
     """
     if share < 0 or max_repeats < 1:
         raise ValueError("The share cannot be negative, and a document must be allowed at least once.")

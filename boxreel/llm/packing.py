@@ -101,7 +101,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     A piece of null or zero length is in no sequence, and both results are null. Equal lengths are
     served in the order of the input, and repeated rows are each placed. The new columns take the
-    place of input columns of the same names; all others pass through.
+    place of input columns of the same names; all others pass through. No rows give none.
     """
     spark = pieces.sparkSession
     rows = settle(wrapped(pieces, id="monotonically_increasing_id()", size="bigint(length)"))

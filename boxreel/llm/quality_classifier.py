@@ -67,7 +67,8 @@ def classify_quality(
 
     Null and empty texts are rejected. Null is a language like any other, and a null id is never
     trusted. Repeated rows each count and each get the same verdict. If no trusted text is held
-    out, the threshold is null and all other texts are kept. Other columns are ignored.
+    out, the threshold is null and all other texts are kept. Other columns are ignored, and no rows
+    give none.
     """
     verdicts = _verdicts(docs, trusted, order, calibration)
     return verdicts.select("doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")

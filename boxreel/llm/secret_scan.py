@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,11 +25,10 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "random")
 
-# The tests can tell nothing about fewer than 20 symbols.
-_TOKEN, _PLAIN_TOKEN = r"[A-Za-z0-9+/_-]{20,}", r"[A-Za-z0-9]{20,}"
+_TOKEN, _PLAIN_TOKEN = r"[A-Za-z0-9+/_-]{%d,}", r"[A-Za-z0-9]{%d,}"
 # The p-values at which a stratum may be cut. No token below the first is ever reported.
 _CUTS = (0.0001, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5)
-_LENGTH_CLASSES = (20, 24, 32, 48, 64, 128)
+_LENGTH_CLASSES = (8, 12, 16, 20, 24, 32, 48, 64, 128)
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "stratum": pa.string(), "p": pa.float64()}
@@ -44,7 +44,7 @@ def _tested(match: re.Match) -> dict | None:
     return None
 
 
-def _findings(text: str) -> list[dict]:
+def _findings(text: str, shortest: int) -> list[dict]:
     """The known secrets of a text, and the tokens outside them with their test results."""
     found, unclaimed = [], bytearray(text.encode("ascii", "replace"))
     for kind, (pattern, least) in PATTERNS.items():
@@ -54,20 +54,20 @@ def _findings(text: str) -> list[dict]:
                 found.append(dict(kind=kind, start=start, end=end))
                 unclaimed[start:end] = b" " * (end - start)
     rest = unclaimed.decode()
-    for match in re.finditer(_TOKEN, rest):
+    for match in re.finditer(_TOKEN % shortest, rest):
         whole = _tested(match)
         found.append(whole)
         if not match.group().isalnum() and (not whole or whole["p"] < _CUTS[0]):
             # A key may be one part of a path or follow a readable prefix.
-            found.extend(map(_tested, re.compile(_PLAIN_TOKEN).finditer(rest, *match.span())))
+            found.extend(map(_tested, re.compile(_PLAIN_TOKEN % shortest).finditer(rest, *match.span())))
     return sorted(filter(None, found), key=lambda span: (span["start"], KINDS.index(span["kind"])))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    anything = "|".join([*(pattern for pattern, _ in PATTERNS.values()), _TOKEN])
+def _scan(shortest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    anything = "|".join([*(pattern for pattern, _ in PATTERNS.values()), _TOKEN % shortest])
     for batch in batches:
         suspects = pc.match_substring_regex(batch["text"], anything).to_pylist()
-        found = [_findings(text.as_py()) if suspect else [] for text, suspect in zip(batch["text"], suspects)]
+        found = [_findings(text.as_py(), shortest) if hit else [] for text, hit in zip(batch["text"], suspects)]
         yield pa.record_batch([batch["doc_id"], found], schema=_FINDINGS)
 
 
@@ -93,19 +93,23 @@ def _cut_by_stratum(findings: DataFrame, rate: float) -> dict[str, float]:
     return {stratum: false_discovery_cut(counts, rate) for stratum, counts in passing.items()}
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, shortest: int = 20) -> DataFrame:
     """For every row, its ``doc_id`` and ``secrets``: (kind, start, end) in code points, end exclusive.
 
     Spans cover the secret itself, not the name it is assigned to, and are ordered by start, then
-    as in ``KINDS``. Matches of ``PATTERNS`` are always reported. Any other token of 20 or more
-    symbols is tested against the alphabet that it is written in, and reported as ``random`` if it
-    passes. The bar is set over the whole corpus, for each encoding and length class, so that at
-    most ``false_discovery_rate`` of those reports are estimated to be ordinary text.
-
-    A null text is empty and has no secrets. Ids are only carried along, so null and repeated ones
-    are fine, and each repeated row is reported. Other columns are ignored.
+    as in ``KINDS``. Matches of ``PATTERNS`` are always reported. Any other token of ``shortest`` or
+    more symbols is tested against the alphabet that it is written in, and reported as ``random`` if
+    it passes; below 20 symbols the tests tell little. The bar is set over the whole corpus, for each
+    encoding and length class, so that at most ``false_discovery_rate`` of those reports are estimated
+    to be ordinary text.
+
+    A null text is empty and has no secrets, and a very long one is scanned whole. Ids are only carried
+    along, so null and repeated ones are fine, and each repeated row is reported. Other columns are
+    ignored, and no rows give none.
     """
-    findings = materialize(texts(docs).mapInArrow(_scan, from_arrow_schema(_FINDINGS)))
+    if shortest < _LENGTH_CLASSES[0]:
+        raise ValueError(f"Tokens of fewer than {_LENGTH_CLASSES[0]} symbols cannot be tested.")
+    findings = materialize(texts(docs).mapInArrow(partial(_scan, shortest), from_arrow_schema(_FINDINGS)))
     cuts = {"": 1.0} | _cut_by_stratum(findings, false_discovery_rate)
     cut = f"try_element_at(map({', '.join(f'{literal(name)}, {literal(p)}' for name, p in cuts.items())}), s.stratum)"
     reported = f"filter(found, s -> s.kind != 'random' OR s.p >= {cut})"

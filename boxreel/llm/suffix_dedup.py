@@ -256,8 +256,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> D
     which changes the work and never the result.
 
     A null text is empty. A null id comes after all others. Rows that share an id, repeated rows
-    among them, take nothing from each other, and neither does a document from itself. Other
-    columns are ignored.
+    among them, take nothing from each other, and neither does a document from itself. A very long
+    text is searched whole. Other columns are ignored, and no rows give none.
     """
     search = _Search(min_bytes, crowd, for_removal=True)
     blocks, answers = _start(search, docs)

@@ -141,7 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, piece_length: int = 2048,
     the job.
 
     A null text is empty and gives the end id alone. Ids are only carried along, each repeated row
-    gives its own pieces, and other columns are ignored. There is no shuffle.
+    gives its own pieces, other columns are ignored, and no rows give none. There is no shuffle.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     columns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

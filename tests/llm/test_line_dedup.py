@@ -2,9 +2,10 @@ import random
 
 import pytest
 
+from boxreel.llm.jobs import dedup_lines
 from boxreel.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import documents
-from tests.support import in_order, rows_of
+from tests.support import in_order, read_pandas, rows_of
 
 
 def brute_force(rows, width):
@@ -45,5 +46,16 @@ def test_matches_brute_force_with_odd_rows_and_a_hot_window(spark, as_if_large,
     assert rows_of(result, "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, width)
 
 
+def test_of_two_texts_under_one_id_exactly_one_keeps_a_shared_window(spark):
+    rows = [(1, "a\nb\nc\nx"), (1, "a\nb\nc\ny")]
+    first, second = (rows_of(remove_repeated_lines(documents(spark, some)), "text") for some in (rows, rows[::-1]))
+    assert first == second and sorted(len(text) for (text,) in first) == [1, 7]
+
+
+def test_job_matches_brute_force(spark, sample):
+    rows = list(read_pandas(sample, "documents")[["doc_id", "text"]].itertuples(index=False, name=None))
+    assert rows_of(dedup_lines(spark, sample), "doc_id", "text", "n_lines", "n_removed_lines") == brute_force(rows, 3)
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

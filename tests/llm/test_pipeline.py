@@ -45,6 +45,27 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, monk
     assert [row[0] for row in rows_of(packed.where("piece = 0"), "doc_id")] == mixed
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("line_dedup", [None, 1, 2, 3, 4, 4]),
+        ("jaccard_join", [None, 1, 2, 3, 4]),
+        ("source_mix", [None, 1, 2, 3, 4, 4]),
+        ("best_fit_packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_a_later_stage_alone_takes_the_odd_rows_that_the_first_would_drop(spark, stage, expected):
+    rows = [(None, "no id"), (1, None), (2, ""), (3, prose(3, 20_000)), *[(4, "a\nb\nc")] * 2]
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    if stage == "best_fit_packing":
+        assert rows_of(result.where("doc_id IN (1, 2)"), "length") == [(1,), (1,)]
+        result = result.where("piece = 0")
+    else:
+        assert result.columns == docs.columns and set(rows_of(result, "doc_id", "text")) == set(rows)
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

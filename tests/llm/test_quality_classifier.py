@@ -1,12 +1,14 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from boxreel.llm.jobs import score_quality
+from boxreel.llm.jobs import score_quality, trusted_ids
 from boxreel.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, KneserNey, discounts
-from boxreel.llm.quality_classifier import classify_quality, keep_fluent
+from boxreel.llm.quality_classifier import Calibration, classify_quality, keep_fluent
 from boxreel.runtime import small_table
+from boxreel.sources.store import Store
 from tests.llm.corpus import documents, prose
 from tests.support import read_pandas, rows_of
 
@@ -63,6 +65,41 @@ def test_good_documents_stay_and_most_bad_ones_go(spark, sample):
     assert result.threshold.nunique() > 1
 
 
+def test_accuracy_on_documents_that_it_has_not_seen(spark, sample):
+    folder = Store(spark, sample)
+    result = classify_quality(folder.read("documents"), trusted_ids(folder).where("doc_id % 3 != 0"))
+    unseen = result.where("doc_id % 3 = 0").toPandas().merge(read_pandas(sample, "labels"))
+    assert unseen.kept[unseen.quality == 1].mean() >= 0.97
+    assert unseen.kept[unseen.quality == 0].mean() <= 0.4
+
+
+def test_thresholds_and_verdicts_equal_those_by_hand(spark):
+    rows = [(n, prose(n, 10 + n % 30, "aa" if n % 8 else "bb"), "aa" if n % 8 else "bb") for n in range(200)]
+    docs, trusted = documents(spark, rows), spark.range(160).toDF("doc_id")
+    held_out = {row.doc_id for row in docs.where("pmod(xxhash64(text), 5) = 0 AND doc_id < 160").collect()}
+    textbook = TextbookModel([text for n, text, _ in rows[:160] if n not in held_out], 3)
+    perplexities = np.array([textbook.perplexity(text) for _, text, _ in rows])
+
+    def threshold(language: str) -> float:
+        own = [n for n in held_out if rows[n][2] == language]
+        return 1.02 * math.exp(np.quantile(np.log(perplexities[own if len(own) >= 20 else [*held_out]]).round(3), 0.5))
+
+    result = rows_of(classify_quality(docs, trusted, 3, Calibration(quantile=0.5, margin=1.02)))
+    assert [row[4] for row in result] == pytest.approx([threshold(language) for _, _, language in rows])
+    assert [row[5] for row in result] == [perplexities[n] <= threshold(language) for n, _, language in rows]
+    assert threshold("aa") != threshold("bb") and 50 < sum(row[5] for row in result) < 150
+
+
+def test_a_perplexity_right_at_the_threshold_is_kept(spark, monkeypatch):
+    def stated(_, docs, *carried):
+        return docs.selectExpr(*carried, "doc_id", "9L AS n_tokens", "IF(doc_id < 50, 1D, 1.0001D) AS perplexity")
+
+    monkeypatch.setattr(KneserNey, "perplexity", stated)
+    docs, trusted = documents(spark, [(n, f"text {n}") for n in range(51)]), spark.range(50).toDF("doc_id")
+    result = classify_quality(docs, trusted, 2, Calibration(margin=1))
+    assert rows_of(result, "doc_id", "threshold", "kept") == [(n, 1, n < 50) for n in range(51)]
+
+
 def test_odd_rows(spark):
     good = [(n, prose(n, 100), "aa" if n % 2 else None) for n in range(120)]
     unlabelled = [(None, prose(500, 100), "new"), (200, prose(501, 100), None), (200, prose(501, 100), None)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from boxreel.llm.jobs import scan_secrets
 from boxreel.llm.randomness import ALPHABETS, infer_encoding, randomness, runs_test, serial_correlation_test
 from boxreel.llm.secret_scan import false_discovery_cut, find_secrets
 from tests.llm.corpus import documents, prose
-from tests.support import rows_of
+from tests.support import read_pandas, rows_of
 
 
 def drawn(encoding: str, length: int, count: int) -> list[str]:
@@ -33,6 +34,40 @@ def test_known_forms_are_counted_and_placed_in_code_points(spark, tmp_path):
     assert rows_of(scan_secrets(spark, str(tmp_path))) == expected
 
 
+def spans_by_hand(text: str) -> list[tuple[int, int, str, int]]:
+    forms = [
+        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", "(AKIA[A-Z0-9]+)", 20),
+        ("hex", "([0-9a-f]+)", 24),
+    ]
+    return sorted(
+        (match.start(1), rank, kind, match.end(1))
+        for rank, (kind, pattern, least) in enumerate(forms)
+        for match in re.finditer(pattern, text)
+        if len(match[1]) >= least
+    )
+
+
+def test_job_matches_a_plain_scan_and_adds_only_tokens_that_pass_the_tests(spark, sample):
+    texts = dict(read_pandas(sample, "documents")[["doc_id", "text"]].values)
+    result = rows_of(scan_secrets(spark, sample))
+    assert [row[0] for row in result] == sorted(texts)
+    for doc_id, *counts, digest, spans in result:
+        known = [f"{kind}:{start}:{end}" for start, _, kind, end in spans_by_hand(texts[doc_id])]
+        assert counts == [sum(span.startswith(kind) for span in known) for kind in ("assign", "access", "hex")]
+        assert digest == hashlib.sha256(",".join(known).encode()).hexdigest()
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", spans) == known
+        for start, end in re.findall(r"random:(\d+):(\d+)", spans):
+            token = texts[doc_id][int(start) : int(end)]
+            assert randomness(token, infer_encoding(token)) >= 0.0001
+
+
+def test_shorter_keys_are_found_on_request(spark):
+    docs = documents(spark, enumerate(drawn("base62", 16, 100)))
+    usual, thorough = (find_secrets(docs, shortest=n).where("size(secrets) = 1").count() for n in (20, 16))
+    assert usual == 0 and thorough >= 95
+
+
 def test_unknown_keys_are_found_and_identifiers_are_not(spark):
     keys = drawn("base62", 32, 60) + drawn("base64", 44, 60) + drawn("base32", 26, 60) + drawn("upper_hex", 40, 60)
     chance, parts = random.Random(1), "Account Request Handler Factory Manager Service Default Session Builder".split()
