@@ -27,12 +27,22 @@ from boxreel.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the well-labelled documents rejects. Null and empty texts go too."""
+    """Drop what a model of the well-labelled documents rejects.
+
+    Null and empty texts go, a very long one is scored whole, and one right at the threshold stays. A null
+    id or language is judged like any other, and repeated rows share their verdict. Other columns pass
+    through under any name, and no rows give none.
+    """
     return keep_fluent(docs, trusted_ids(Store(spark, sf_dir)))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of three lines and keep ``n_chars`` true. A document that this leaves no word goes."""
+    """Cut repeated runs of three lines and keep ``n_chars`` true. A document that this leaves no word goes.
+
+    Null and empty texts stay as they are, and a very long one is read whole. A null id comes last, texts
+    that tie on their id are ordered by hash, and repeated rows share their result. Other columns pass
+    through under any name, and no rows give none.
+    """
     rows = wrapped(docs, doc_id="doc_id", text="text").withColumn("row", F.col("row").withField("text", F.lit("")))
     cut = remove_repeated_lines(rows).where(r"n_removed_lines = 0 OR text RLIKE r'\S'")
     recount = {"n_chars": "IF(n_removed_lines = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
@@ -40,17 +50,32 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are linked at a similarity of 0.8."""
+    """Keep one document of each group whose five-word shingles are linked at a similarity of 0.8 or more.
+
+    Null and empty texts link with nothing and stay, and a very long one is compared whole. A null id comes
+    last. Different texts that tie on a group's least id all stay, and of repeated rows one does. Other
+    columns pass through under any name, and no rows give none.
+    """
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents, or repeat them up to three times under their id, until the sources have their weights."""
+    """Drop documents, or repeat them up to three times under their id, until the sources have their weights.
+
+    Null is a source like any other. Null and empty texts weigh nothing, and a very long one is taken whole
+    or not at all. Rows of a source that tie on their id, repeated ones too, are taken together. Other
+    columns pass through under any name, and no rows give none.
+    """
     return plan_mix(word_counts(docs), cyclic_weights(SOURCE_WEIGHTS)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token pieces, with their ids and their places in sequences of 2048 tokens."""
+    """Every row's token pieces, with their ids and their places in sequences of 2048 tokens.
+
+    A null or empty text is its end token alone, and only a text longer than a sequence is cut. Pieces that
+    tie on length are served in input order, and repeated rows are each placed. Other columns are left out,
+    and no rows give none.
+    """
     return pack(derive(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)), ids_crc32="crc32(ids)"))
 
 
