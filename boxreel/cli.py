@@ -13,11 +13,11 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.plans import end_to_end, housekeeping
-from boxreel.plans.ingest import access, exports, staging, workbooks
+from boxreel.plans.ingest import access, exports, landing, staging, workbooks
 from boxreel.plans.quality import keys, matching, parsing, profiles, reconciliation
 from boxreel.plans.reviews import features, raters
-from boxreel.plans.studies import budget, critic, forecasts, release, robustness, scores
-from boxreel.plans.warehouse import load, maintenance, natural_keys
+from boxreel.plans.studies import budget, credits, critic, forecasts, release, robustness, scores
+from boxreel.plans.warehouse import archive, arranging, corrections, load, maintenance, natural_keys, orphans
 from boxreel.session import get_session
 from boxreel.sources.store import Store
 from boxreel.streaming import end_to_end as streamed_runs
@@ -26,6 +26,7 @@ from boxreel.streaming import loads, statistics
 _MODULES = (
     workbooks,
     staging,
+    landing,
     exports,
     access,
     parsing,
@@ -36,12 +37,17 @@ _MODULES = (
     load,
     natural_keys,
     maintenance,
+    corrections,
+    orphans,
+    archive,
+    arranging,
     scores,
     budget,
     critic,
     release,
     robustness,
     forecasts,
+    credits,
     features,
     raters,
     end_to_end,

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ def escape_glob(path: str) -> str:
 
 
 def digest_files(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the path, length and modification time of every file under ``paths``. No file is opened."""
+    """A digest of the path, length and modification time of the table files under ``paths``. None is opened."""
     if not paths:
         return ""
     files = spark.read.load([escape_glob(path) for path in paths], "binaryFile", recursiveFileLookup=True)
@@ -45,9 +46,16 @@ class Location:
     def size(self) -> int:
         return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def files(self, pattern: str) -> list[str]:
-        """The addresses of the files that match a glob inside this folder."""
-        return [status.getPath().toString() for status in self._matching(pattern) if status.isFile()]
+    def walk(self) -> Iterator[tuple[str, int, int]]:
+        """The address, length and modification time of this file, or of every file below this folder, one by one."""
+        listings = [self._fs.listStatusIterator(self._path)]
+        while listings:
+            if not listings[-1].hasNext():
+                listings.pop()
+            elif (status := listings[-1].next()).isDirectory():
+                listings.append(self._fs.listStatusIterator(status.getPath()))
+            else:
+                yield status.getPath().toString(), status.getLen(), status.getModificationTime()
 
     def names(self, pattern: str) -> list[str]:
         """The names inside this folder that match a glob."""
@@ -58,10 +66,6 @@ class Location:
         found = self._matching(pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def copy_to(self, target: "Location") -> None:
-        tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        tools.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -92,6 +96,18 @@ class NewFolder(Location):
         self.name = f"{label}-{uuid.uuid4().hex[:16]}"
         super().__init__(spark, f"{parent}/{self.name}")
 
+    @cached_property
+    def _without_checksums(self):
+        """A local file has a hidden file of checksums beside it, which should not follow it to its user."""
+        checked = getattr(self._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")._java_lang_class
+        return self._fs.getRawFileSystem() if checked.isInstance(self._fs) else self._fs
+
+    def hand_over(self, sub_folder: str, address: str) -> None:
+        """Move the one file of a sub-folder to another place on the same file system."""
+        source, target = self._fs.listStatus(self._new_path(self._path, sub_folder))[0], self._new_path(address)
+        if not (self._without_checksums.rename(source.getPath(), target) or self._fs.exists(target)):
+            raise OSError(f"A written file could not be named {address}.")
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 

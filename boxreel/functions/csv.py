@@ -71,10 +71,10 @@ def split_fields(record: Column, dialect: Dialect) -> Column:
 
 
 def csv_line(fields: ColumnOrName) -> Column:
-    """An array of texts as one line, with doubled quotes and ``NULL`` for missing values."""
+    """An array of texts as one line without its end, with doubled quotes and ``NULL`` for missing values."""
 
     def written(text: Column) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(F.when(matches(text, r'[^",\r\n]++'), text), in_quotes, F.lit(NULL_TOKEN))
 
-    return F.concat(F.array_join(F.transform(fields, written), ","), F.lit("\n"))
+    return F.array_join(F.transform(fields, written), ",")

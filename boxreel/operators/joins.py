@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.sql import quoted
-from boxreel.runtime import is_small, materialize_and_measure, shuffle_partitions
+from boxreel.runtime import is_small, shuffle_partitions
 
 _SLOTS_PER_PARTITION = 16
 _PIECES_PER_PARTITION = 4
@@ -135,11 +135,3 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> Da
         return join_skewed(rows, summary, by)
     (only,) = summary.collect()
     return rows.withColumns({column.name: F.lit(only[column.name]).cast(column.dataType) for column in summary.schema})
-
-
-def materialize_with_span(changes: DataFrame, day: str) -> tuple[DataFrame, str]:
-    """``materialize``, and a filter for the span of their dates, with which scans can skip whole files."""
-    number = f"unix_date({quoted(day)})"
-    changes, span = materialize_and_measure(changes, first=f"nvl(min({number}), 1)", last=f"nvl(max({number}), 0)")
-    first, last = (f"date_from_unix_date({span[end]})" for end in ("first", "last"))
-    return changes, f"{quoted(day)} BETWEEN {first} AND {last}"

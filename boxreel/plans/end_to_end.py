@@ -9,23 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.filesystem import digest_files
 from boxreel.functions.dates import day_first, day_in_year
 from boxreel.functions.frames import project, union_all, union_labelled
 from boxreel.functions.text import critic_name
 from boxreel.operators.cleaning import clean_sheets, named_values, sheet_layouts
 from boxreel.plans.ingest.staging import stage_exports
-from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, report_files, workbook_folder
+from boxreel.plans.ingest.workbooks import SHEET_COLUMNS, decode_workbooks, report_files, workbook_files
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests, run_budget_study
 from boxreel.plans.studies.critic import critic_models, run_critic_study
 from boxreel.plans.studies.release import release_study, run_release_study
 from boxreel.plans.studies.release_data import release_dataset, release_models
+from boxreel.plans.warehouse.arranging import bucket_warehouse
 from boxreel.plans.warehouse.children import DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD, PERFORMANCE_LOAD
 from boxreel.plans.warehouse.load import create_tables, load_delivery, open_warehouse
 from boxreel.plans.warehouse.natural_keys import load_natural_key_warehouse, migrate_natural_key_warehouse
 from boxreel.runtime import in_parallel, scratch_folder
 from boxreel.schemas import CRITIC_FEED, FEEDS, SALES_FEED, WAREHOUSE_TABLES, Feed
-from boxreel.sources.files import Landing
+from boxreel.sources.files import Delivery
+from boxreel.sources.inventory import Files
 from boxreel.sources.store import Draft, Store
 
 _STAGED_DATE = "dd/MM/yyyy"
@@ -48,9 +49,9 @@ def _staged_critic_reviews(sheets: DataFrame) -> DataFrame:
     return sheets.withColumns({"reviewer_normalized": critic_name("reviewer"), "date_normalized": written})
 
 
-def _stage_workbooks(draft: Draft, folder: Landing, feed: Feed) -> DataFrame:
+def _stage_workbooks(draft: Draft, files: Delivery, feed: Feed) -> DataFrame:
     """Write one feed's staging table, and return the sheet rows that it came from."""
-    sheet_rows = decode_workbooks(folder, feed.name)
+    sheet_rows = decode_workbooks(files, feed.name)
     cleaned = named_values(clean_sheets(sheet_rows, sheet_layouts(sheet_rows)), SHEET_COLUMNS[feed.name])
     staged = _staged_sales(cleaned) if feed is SALES_FEED else _staged_critic_reviews(cleaned)
     draft.write(feed.table, staged.select(*feed.columns, "file_name"))
@@ -65,10 +66,10 @@ def workbooks_to_warehouse(
     Workbooks list no films, so rows find theirs among the stored ones. Without a ``warehouse``
     this is a trial run on a branch of the warehouse tables in ``source``.
     """
-    folder, delivery = workbook_folder(spark, source, *SHEET_COLUMNS), Store(spark, staging)
+    files, delivery = workbook_files(spark, source, *SHEET_COLUMNS), Store(spark, staging)
     with delivery.new_version() as draft:
-        steps = [partial(_stage_workbooks, draft, folder, feed) for feed in (SALES_FEED, CRITIC_FEED)]
-        report_files(draft, folder, union_all(in_parallel(spark, steps)), *SHEET_COLUMNS)
+        steps = [partial(_stage_workbooks, draft, files, feed) for feed in (SALES_FEED, CRITIC_FEED)]
+        report_files(draft, files, union_all(in_parallel(spark, steps)), *SHEET_COLUMNS)
     loads = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, EXPERT_REVIEW_LOAD)
     return load_delivery(delivery, open_warehouse(Store(spark, source), warehouse), loads, with_listings=False)
 
@@ -90,7 +91,7 @@ def release_study_from_csv(spark: SparkSession, source: str, output: str | None
     resumes behind its last finished stage, unless the exports have changed.
     """
     staging, warehouse, study = _stages(spark, output, "staging", "warehouse", "study")
-    run = [digest_files(spark, [source]), study.version]
+    run = [Files.under(spark, source).fingerprint(), study.version]
     if staging.notes.get("staged for") != run:
         with staging.new_version() as draft:
             stage_exports(draft, source)
@@ -111,6 +112,16 @@ def release_study_natural_keys(spark: SparkSession, staging: str, output: str |
     return release_study(spark, warehouse.path, study.path)
 
 
+def release_study_bucketed(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
+    """Bucket a warehouse by film, and run the release study on that without a shuffle for its dataset.
+
+    ``output`` gets the folders ``warehouse`` and ``study``. Further studies can read the first.
+    """
+    bucketed, study = _stages(spark, output, "warehouse", "study")
+    bucket_warehouse(spark, warehouse, bucketed.path)
+    return release_study(spark, bucketed.path, study.path)
+
+
 def _headlines(budget: DataFrame, critic: DataFrame, release: DataFrame, when: str) -> DataFrame:
     """Each study's main test per outcome, with ``when`` at the end of the figures' names."""
 

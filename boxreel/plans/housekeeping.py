@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.runtime import in_parallel, small_table
+from boxreel.sources.layout import compact
 from boxreel.sources.store import Store
 
 
@@ -23,10 +24,10 @@ def list_outputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_tables(spark: SparkSession, folder: str, keep: int = 0) -> DataFrame:
-    """Merge the folders that appends have left in each table, but for its ``keep`` largest."""
+    """Merge the folders that appends have left in each table or each of its months, but for its ``keep`` largest."""
     store = Store(spark, folder)
     before = {name: len(store.folders(name)) for name in store.table_names}
     with store.new_version() as draft:
-        in_parallel(spark, [partial(draft.compact, name, keep) for name in before])
+        in_parallel(spark, [partial(compact, draft, name, keep) for name in before])
     counts = [(name, count, len(store.folders(name))) for name, count in before.items()]
     return small_table(spark, counts, "table_name string, folders_before int, folders_after int")

@@ -9,14 +9,14 @@ def _stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
-def _cleaned(column: str) -> str:
+def cleaned(column: str) -> str:
     one_line = _stripped(f"replace(replace({column}, chr(13), ' '), chr(10), ' ')")
     text = _stripped(f"ltrim(replace({one_line}, chr(34), ''), '|')")
     return _stripped(f"regexp_replace({text}, '[.][.]+', '', 'g')") if column == "title" else text
 
 
 CLEANED_LISTINGS = f"""
-    SELECT {", ".join(f"nullif({_cleaned(column)}, '') AS {column}" for column in LISTING_FEED.columns)}
+    SELECT {", ".join(f"nullif({cleaned(column)}, '') AS {column}" for column in LISTING_FEED.columns)}
     FROM metaclean_raw WHERE coalesce({", ".join(LISTING_FEED.columns)}) IS NOT NULL
 """
 

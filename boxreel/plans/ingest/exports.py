@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.filesystem import escape_glob
 from boxreel.functions.csv import NULL_TOKEN
 from boxreel.functions.dates import day_first
 from boxreel.functions.frames import aggregate, derive, project
@@ -12,6 +11,7 @@ from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import running_totals
 from boxreel.schemas import LISTING_FEED, SALES_FEED, WITH_HEADER
 from boxreel.sources.delimited import read_records, write_csv
+from boxreel.sources.files import Landing
 from boxreel.sources.store import Store
 
 _SORT_COLUMNS = ["title", "reldate"]
@@ -28,7 +28,7 @@ def csv_export_round_trip(
     with Store(spark, output).new_version() as draft:
         folder = draft.new_file_folder(f"{table}_csv")
         write_csv(rows, folder)
-    files = derive(spark.read.format("binaryFile").load(escape_glob(folder)), file_name="path")
+    files = Landing(spark, folder, ".csv", feed="").inventory().of()
     cells = {name: f"nullif(fields[{i}], {literal(NULL_TOKEN)})" for i, name in enumerate(rows.columns)}
     return project(read_records(files, WITH_HEADER), **cells)
 

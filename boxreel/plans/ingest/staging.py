@@ -16,7 +16,8 @@ from boxreel.operators.cleaning import clean_table, tidy_table
 from boxreel.runtime import in_parallel
 from boxreel.schemas import FEED_NAMES, FEEDS, LISTING_FEED, SALES_FEED, Feed
 from boxreel.sources.delimited import read_records
-from boxreel.sources.files import Landing, NamedFiles, empty_files, skipped_files
+from boxreel.sources.files import Delivery, Landing, named_files
+from boxreel.sources.inventory import Files
 from boxreel.sources.store import Draft, Store
 
 PACKED_EXPORTS = "csv_exports"
@@ -28,7 +29,7 @@ def export_folder(spark: SparkSession, source: str, feeds: Sequence[Feed], **opt
     return Landing.at(spark, source, ".csv", PACKED_EXPORTS, [feed.name for feed in feeds], **options).required()
 
 
-def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False) -> list[DataFrame]:
+def stage_files(draft: Draft, feed: Feed, files: Files, append: bool = False) -> list[DataFrame]:
     """Read a feed's files once into the staging table and its quarantine, and return the rows written to each."""
     quarantine = f"{feed.table}_quarantine"
     records = derive(
@@ -48,15 +49,22 @@ def stage_files(draft: Draft, feed: Feed, files: DataFrame, append: bool = False
     return draft.write_routed(routed, "target", tables, append)
 
 
-def stage_exports(draft: Draft, source: str, feeds: Sequence[Feed] = FEEDS, feed: str | None = None) -> None:
-    """Make the feeds' staging tables hold exactly the records now in ``source``."""
-    folder = export_folder(draft.spark, source, feeds, feed=feed)
+def stage_delivery(draft: Draft, delivery: Delivery, feeds: Sequence[Feed], append: bool = False) -> list[DataFrame]:
+    """Stage the files of some feeds and list those of no feed as skipped. Returns the rows staged for each feed."""
+    steps = [partial(stage_files, draft, feed, delivery.of(feed.name), append) for feed in feeds]
+    report = partial(draft.write, "skipped_files", delivery.skipped(*FEED_NAMES), append)
+    return [staged for staged, _ in in_parallel(draft.spark, [*steps, report])[:-1]]
+
 
-    def stage(staged: Feed) -> None:
-        stage_files(draft, staged, folder.read(staged.name))
+def feeds_in(delivery: Delivery, feeds: Sequence[Feed]) -> list[Feed]:
+    """Those of the feeds that a delivery has files for."""
+    names = delivery.of(*(feed.name for feed in feeds)).rows.selectExpr("collect_set(feed)").first()[0]
+    return [feed for feed in feeds if feed.name in names]
 
-    report = partial(draft.write, "skipped_files", lambda: skipped_files(folder.listing(*FEED_NAMES)))
-    in_parallel(draft.spark, [*(partial(stage, staged) for staged in feeds), report])
+
+def stage_exports(draft: Draft, source: str, feeds: Sequence[Feed] = FEEDS, feed: str | None = None) -> None:
+    """Make the feeds' staging tables hold exactly the records now in ``source``."""
+    stage_delivery(draft, export_folder(draft.spark, source, feeds, feed=feed).inventory(), feeds)
 
 
 def _stage_and_list(source: str, staging: Store, feeds: Sequence[Feed], feed: str | None = None) -> DataFrame:
@@ -89,9 +97,9 @@ def stage_csv_headerless(spark: SparkSession, source: str, staging: str | None =
     return _stage_and_list(source, Store(spark, staging), [feed for feed in FEEDS if not feed.dialect.header])
 
 
-def _append_feed(draft: Draft, feed: Feed, files: NamedFiles) -> DataFrame:
+def _append_feed(draft: Draft, feed: Feed, files: Delivery) -> DataFrame:
     """Append a feed's files, and give a row for each of their records."""
-    loaded, malformed = stage_files(draft, feed, files.read(feed.name), append=True)
+    loaded, malformed = stage_files(draft, feed, files.of(feed.name), append=True)
     return project(loaded, "file_name", is_loaded="true").union(project(malformed, "file_name", is_loaded="false"))
 
 
@@ -109,12 +117,12 @@ def append_csv_to_staging(
     and malformed records, and its problem if it is missing, empty or has no known feed. Without
     ``staging`` this is a trial run, on a branch of the staging tables in ``source``.
     """
-    files = NamedFiles(spark, {source: feed, **(more or {})}, ".csv", PACKED_EXPORTS)
+    files = named_files(spark, {source: feed, **(more or {})}, ".csv", PACKED_EXPORTS)
     target = Store(spark, staging) if staging else Store(spark, source).branch(one.table for one in FEEDS)
     with target.new_version() as draft:
         records = in_parallel(spark, [partial(_append_feed, draft, one, files) for one in FEEDS])
         report = aggregate(
-            union_all([files.listing(*FEED_NAMES), empty_files(files, *FEED_NAMES), *records], allow_missing=True),
+            union_all([files.listing(*FEED_NAMES), *records], allow_missing=True),
             ["file_name"],
             records="count_if(is_loaded)",
             malformed="count_if(NOT is_loaded)",

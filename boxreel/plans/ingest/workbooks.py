@@ -17,15 +17,7 @@ from boxreel.operators.cleaning import clean_sheets, named_values, sheet_cells,
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import CRITIC_FEED, SALES_FEED, WIDE_REVIEW_BASE
 from boxreel.sources.delimited import read_records
-from boxreel.sources.files import (
-    Landing,
-    NamedFiles,
-    empty_files,
-    plain_file_name,
-    safe_file_name,
-    skipped_files,
-    write_files,
-)
+from boxreel.sources.files import Delivery, Landing, named_files, plain_file_name, safe_file_name, write_files
 from boxreel.sources.store import Draft, Store
 from boxreel.sources.workbooks import read_sheet_rows
 
@@ -34,40 +26,40 @@ PACKED_WORKBOOKS = "workbooks"
 SHEET_COLUMNS = {SALES_FEED.name: ("year", *SALES_FEED.columns[1:-1]), CRITIC_FEED.name: WIDE_REVIEW_BASE}
 
 
-def workbook_folder(spark: SparkSession, source: str, *feeds: str, feed: str | None = None) -> Landing:
-    return Landing.at(spark, source, ".xlsx", PACKED_WORKBOOKS, feeds, feed).required()
+def workbook_files(spark: SparkSession, source: str, *feeds: str, feed: str | None = None) -> Delivery:
+    return Landing.at(spark, source, ".xlsx", PACKED_WORKBOOKS, feeds, feed).required().inventory()
 
 
-def decode_workbooks(folder: Landing | NamedFiles, *feeds: str) -> DataFrame:
+def decode_workbooks(delivery: Delivery, *feeds: str) -> DataFrame:
     """The sheet rows of the feeds' workbooks, decoded once for all later steps."""
-    return materialize(read_sheet_rows(folder.read(*feeds)))
+    return materialize(read_sheet_rows(delivery.of(*feeds).whole()))
 
 
-def report_files(draft: Draft, folder: Landing | NamedFiles, sheet_rows: DataFrame, *feeds: str) -> None:
+def report_files(draft: Draft, delivery: Delivery, sheet_rows: DataFrame, *feeds: str) -> None:
     """Write ``unreadable_files`` and ``skipped_files``, for a job that read these feeds or all files."""
-    listing = folder.listing(*SHEET_COLUMNS) if feeds else folder.listing()
     damaged = sheet_rows.where("error IS NOT NULL").select("file_name", "error")
-    missing = listing.where("problem = 'missing'").select("file_name", "problem")
-    unreadable = damaged.union(missing).union(empty_files(folder, *feeds))
-    draft.write_all({"unreadable_files": unreadable, "skipped_files": skipped_files(listing)})
+    absent = delivery.listing(*feeds).where("problem IN ('missing', 'empty')").select("file_name", "problem")
+    skipped = delivery.skipped(*SHEET_COLUMNS) if feeds else delivery.skipped()
+    draft.write_all({"unreadable_files": damaged.union(absent), "skipped_files": skipped})
 
 
-def _export_sheets(cleaned: DataFrame, layouts: DataFrame, folder: str) -> None:
+def export_sheets(cleaned: DataFrame, layouts: DataFrame, folder: str) -> None:
     """One CSV file per workbook, streamed in sheet order; a sheet's row limit bounds each file.
 
     ``a.xlsx`` gives ``a.csv``. Any other name is followed by ``~.csv``, so that no two coincide.
     """
     headers = project(layouts, "file_name", row_no="1", values="layout.column_name")
     name = F.regexp_replace(F.concat(safe_file_name("file_name"), F.lit("~.csv")), r"(?<!~)\.xlsx~(?=\.csv\z)", "")
-    lines = headers.unionByName(cleaned.drop("names")).withColumns({"name": name, "content": csv_line("values")})
-    write_files(lines.repartition("name").sortWithinPartitions("name", "row_no"), folder)
+    lines = headers.unionByName(cleaned.drop("names")).withColumns({"name": name, "line": csv_line("values")})
+    write_files(project(lines, "name", "line", line_no="row_no"), folder)
 
 
 def _exported_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files of ``_export_sheets`` back, under the names of their workbooks."""
+    """Read the files of ``export_sheets`` back, under the names of their workbooks."""
     stem = "left(file_name, length(file_name) - 4)"
     name = plain_file_name(f"IF(endswith({stem}, '~'), left({stem}, length({stem}) - 1), concat({stem}, '.xlsx'))")
-    records = read_records(derive(Landing(spark, folder, feed="").read(), file_name=name), Dialect(header=False))
+    files = Landing(spark, folder, ".csv", feed="").inventory().of()
+    records = read_records(files.with_rows(derive(files.rows, file_name=name)), Dialect(header=False))
     in_file = "OVER (PARTITION BY file_name ORDER BY position)"
     return project(
         records,
@@ -83,8 +75,8 @@ def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed:
 
     A file keeps every column that has data. The table has the feed's expected columns.
     """
-    folder, target = workbook_folder(spark, source, feed, feed=feed if any_name else None), Store(spark, output)
-    sheet_rows = decode_workbooks(folder, feed)
+    files, target = workbook_files(spark, source, feed, feed=feed if any_name else None), Store(spark, output)
+    sheet_rows = decode_workbooks(files, feed)
 
     def clean(draft: Draft) -> None:
         layouts = materialize(sheet_layouts(sheet_rows))
@@ -92,13 +84,13 @@ def _clean_workbooks(spark: SparkSession, source: str, output: str | None, feed:
         in_parallel(
             spark,
             [
-                lambda: _export_sheets(cleaned, layouts, draft.new_file_folder(f"{feed}_csv")),
+                lambda: export_sheets(cleaned, layouts, draft.new_file_folder(f"{feed}_csv")),
                 lambda: draft.write(f"{feed}_clean", named_values(cleaned, SHEET_COLUMNS[feed])),
             ],
         )
 
     with target.new_version() as draft:
-        steps = [lambda: clean(draft), lambda: report_files(draft, folder, sheet_rows, feed)]
+        steps = [lambda: clean(draft), lambda: report_files(draft, files, sheet_rows, feed)]
         in_parallel(spark, steps)
     return target.read(f"{feed}_clean")
 
@@ -130,7 +122,7 @@ def clean_named_workbooks(
 
     ``source`` and ``more`` are files or folders. Gives the records as read back from the written files.
     """
-    files = NamedFiles(spark, dict.fromkeys([source, *more], ""), ".xlsx", PACKED_WORKBOOKS)
+    files = named_files(spark, dict.fromkeys([source, *more], ""), ".xlsx", PACKED_WORKBOOKS)
     sheet_rows = decode_workbooks(files)
     layouts = materialize(sheet_layouts(sheet_rows))
     with Store(spark, output).new_version() as draft:
@@ -138,7 +130,7 @@ def clean_named_workbooks(
         in_parallel(
             spark,
             [
-                lambda: _export_sheets(clean_sheets(sheet_rows, layouts), layouts, folder),
+                lambda: export_sheets(clean_sheets(sheet_rows, layouts), layouts, folder),
                 lambda: report_files(draft, files, sheet_rows),
             ],
         )
@@ -146,10 +138,10 @@ def clean_named_workbooks(
 
 
 def _all_sheet_rows(spark: SparkSession, source: str, output: str | None) -> DataFrame:
-    folder = workbook_folder(spark, source)
-    sheet_rows = decode_workbooks(folder)
+    files = workbook_files(spark, source)
+    sheet_rows = decode_workbooks(files)
     with Store(spark, output).new_version() as draft:
-        report_files(draft, folder, sheet_rows)
+        report_files(draft, files, sheet_rows)
     return sheet_rows
 
 

@@ -194,5 +194,6 @@ _COMPARED = [
         idvscore=integer("r.idvscore"),
     ),
 ]
-DELIVERY_DIFFERENCES = f"""SELECT *, count(*) AS staged_rows FROM ({" UNION ALL ".join(_COMPARED)})
-WHERE delivered_value IS NOT NULL AND delivered_value IS DISTINCT FROM stored_value GROUP BY ALL"""
+COMPARED_CELLS = f"SELECT * FROM ({' UNION ALL '.join(_COMPARED)}) WHERE delivered_value IS NOT NULL"
+DELIVERY_DIFFERENCES = f"""SELECT *, count(*) AS staged_rows FROM ({COMPARED_CELLS})
+WHERE delivered_value IS DISTINCT FROM stored_value GROUP BY ALL"""

@@ -1,5 +1,7 @@
 """Find the films that exact matching misses or splits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.dates import day_first
@@ -19,6 +21,18 @@ def _with_folded_title(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("text", fold_title("title"))).where("text != ''")
 
 
+def near_films(reports: DataFrame, films: DataFrame, max_days: int) -> DataFrame:
+    """For distinct reports (title, day), every film whose folded title is at most one edit away and its date near."""
+    films = project(films, "movie_id", "title", day="reldate")
+    reports, films = in_parallel(films.sparkSession, [partial(_with_folded_title, rows) for rows in (reports, films)])
+    pairs = materialize(near_matches(reports, films, max_days))
+    targets = project(films, "movie_id", target_text="text", target_day="day")
+    suggestions = join_skewed(join_skewed(reports, pairs, ["text", "day"]), targets, ["target_text", "target_day"])
+    return suggestions.selectExpr(
+        "title AS sales_title", "day AS sales_date", "movie_id", "edits", "datediff(day, target_day) AS day_gap"
+    )
+
+
 def sales_near_matches(
     spark: SparkSession, staging: str, warehouse: str | None = None, max_days: int = 14
 ) -> DataFrame:
@@ -27,17 +41,10 @@ def sales_near_matches(
     A film is suggested if its folded title is at most one edit away and its date at most
     ``max_days``. All such films are listed. The warehouse defaults to ``staging``.
     """
-    films = project(Store(spark, warehouse or staging).read(MOVIE.name), "movie_id", "title", day="reldate")
+    films = Store(spark, warehouse or staging).read(MOVIE.name)
     reports = Store(spark, staging).read(SALES_FEED.table).select("title", day_first("date_normalized").alias("day"))
-    unmatched = one_row_per_key(reports.dropna(), films, ["title", "day"]).where("NOT is_stored")
-    unmatched, films = in_parallel(spark, [lambda: _with_folded_title(unmatched), lambda: _with_folded_title(films)])
-
-    pairs = materialize(near_matches(unmatched, films, max_days))
-    targets = project(films, "movie_id", target_text="text", target_day="day")
-    suggestions = join_skewed(join_skewed(unmatched, pairs, ["text", "day"]), targets, ["target_text", "target_day"])
-    return suggestions.selectExpr(
-        "title AS sales_title", "day AS sales_date", "movie_id", "edits", "datediff(day, target_day) AS day_gap"
-    )
+    names = one_row_per_key(reports.dropna(), project(films, "title", day="reldate"), ["title", "day"])
+    return near_films(names.where("NOT is_stored"), films, max_days)
 
 
 def film_identity_groups(spark: SparkSession, staging: str, warehouse: str | None = None) -> DataFrame:

@@ -4,30 +4,36 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.functions.frames import aggregate, project, union_all
+from boxreel.functions.frames import aggregate, union_labelled
 from boxreel.functions.sql import literal, stacked
 from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.plans.warehouse.children import CHILD_LOADS, ChildLoad
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import MOVIE
-from boxreel.sources.store import Store
+from boxreel.sources.layout import materialize_with_months
+from boxreel.sources.store import Snapshot, Store
 
 
 def _figures(load: ChildLoad, value: str) -> str:
     """A generator of ``column_name`` and ``value``, for each number that a load reads."""
-    numeric = [name for name in load.values if load.table.columns[name] != "string"]
-    return stacked([(literal(name), f"CAST({name} AS decimal(14,2))") for name in numeric], f"column_name, {value}")
+    cells = [(literal(name), f"CAST({name} AS decimal(14,2))") for name in load.figures]
+    return stacked(cells, f"column_name, {value}")
 
 
-def _differences(load: ChildLoad, delivery: Store, warehouse: Store) -> DataFrame:
+def stored_cells(load: ChildLoad, rows: DataFrame) -> DataFrame:
+    """The figures or scores of a load's table, one to a row: its key, ``row_id``, ``column_name``, ``stored_value``."""
+    return rows.selectExpr(*load.key, f"{load.row_id} AS row_id", _figures(load, "stored_value"))
+
+
+def compared_cells(load: ChildLoad, delivery: Snapshot, warehouse: Snapshot) -> DataFrame:
+    """Each stored cell with every distinct value that the delivery states for it, and how many rows state that."""
     accepted = load.resolve(delivery.read(load.feed.table), warehouse.read(MOVIE.name)).where("reason IS NULL")
     stated = accepted.selectExpr(*load.key, _figures(load, "delivered_value")).where("delivered_value IS NOT NULL")
-    delivered = materialize(aggregate(stated, stated.columns, staged_rows="count(*)"))
-    stored = narrowed_to(warehouse.read(load.table.name), delivered, load.key)
-    stored = stored.selectExpr(*load.key, f"{load.id_column or 'movie_id'} AS row_id", _figures(load, "stored_value"))
-    differing = join_skewed(delivered, stored, [*load.key, "column_name"]).where("NOT stored_value <=> delivered_value")
-    shown = ["row_id", "movie_id", "column_name", "stored_value", "delivered_value", "staged_rows"]
-    return project(differing, table_name=literal(load.table.name), **{name: name for name in shown})
+    counted, day = aggregate(stated, stated.columns, staged_rows="count(*)"), load.layout.day
+    delivered, months = materialize_with_months(counted, day) if day else (materialize(counted), ())
+    stored = stored_cells(load, narrowed_to(load.stored_in(warehouse, months), delivered, load.key))
+    compared = join_skewed(delivered, stored, [*load.key, "column_name"])
+    return compared.select("row_id", "movie_id", "column_name", "stored_value", "delivered_value", "staged_rows")
 
 
 def reconcile_delivery(
@@ -39,5 +45,7 @@ def reconcile_delivery(
     Without a ``warehouse``, its tables are taken from beside the staging tables.
     """
     delivery, stored = Store(spark, staging), Store(spark, warehouse or staging)
-    differences = union_all(in_parallel(spark, [partial(_differences, load, delivery, stored) for load in CHILD_LOADS]))
+    compared = in_parallel(spark, [partial(compared_cells, load, delivery, stored) for load in CHILD_LOADS])
+    cells = union_labelled("table_name", {load.table.name: rows for load, rows in zip(CHILD_LOADS, compared)})
+    differences = cells.where("NOT stored_value <=> delivered_value")
     return Store(spark, output).publish({"delivery_differences": differences}).read("delivery_differences")

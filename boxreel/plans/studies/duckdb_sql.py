@@ -2,6 +2,7 @@
 
 from boxreel.functions.duckdb_sql import average_rank, correlation_p, money, pearson, whole_count
 from boxreel.plans.warehouse.duckdb_sql import child_loads
+from boxreel.plans.ingest.duckdb_sql import cleaned
 
 
 def _window_scores(reviews: str, day: str, first: int, last: int, side: str) -> str:
@@ -185,3 +186,20 @@ _STAGE_COUNTS = " UNION ALL ".join(
 RELEASE_ATTRITION = f"""
     SELECT stage, films, lag(films, 1, films) OVER (ORDER BY stage) - films AS lost, mean_budget FROM ({_STAGE_COUNTS})
 """
+
+TRACK_RECORDS = rf"""
+    WITH texts AS (
+        SELECT url, 'actor' AS role, unnest(string_split({cleaned("castt")}, ',')) AS text FROM metaclean_raw
+        UNION ALL SELECT url, 'director', unnest(string_split({cleaned("director")}, ',')) FROM metaclean_raw
+        UNION ALL SELECT url, 'genre', unnest(string_split({cleaned("genre")}, ',')) FROM metaclean_raw
+        UNION ALL SELECT url, 'studio', {cleaned("studio")} FROM metaclean_raw
+    ), credits AS (
+        SELECT DISTINCT movie_id, role, trim(regexp_replace(text, ' +', ' ', 'g'), ' ') AS name, reldate,
+            IF(worldwide_box_office > 0, worldwide_box_office, NULL) AS revenue
+        FROM texts JOIN movie USING (url) LEFT JOIN performance USING (movie_id)
+        WHERE name NOT IN ('', 'NULL', 'null', 'N/A', '\N')
+    )
+    SELECT c.movie_id, c.role, c.name, count(e.movie_id) AS earlier_films, count(e.revenue) AS earlier_reported,
+        avg(e.revenue) AS earlier_mean_worldwide
+    FROM credits c LEFT JOIN credits e ON e.role = c.role AND e.name = c.name AND e.reldate < c.reldate GROUP BY ALL
+"""

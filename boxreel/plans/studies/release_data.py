@@ -1,13 +1,14 @@
 """The films and models of the release study."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import derive
 from boxreel.plans.studies.models import LOG_BUDGET, ScoreModels, with_logs
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
-from boxreel.runtime import materialize
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE
 from boxreel.sources.store import Snapshot
 
@@ -43,17 +44,18 @@ def film_figures(
     ``run_source`` picks one of ``RUN_LENGTHS``. By default it is the stored run length or, where
     the table has none, opening revenue per theatre.
     """
-    stored = warehouse.read_by_name([MOVIE.name, PERFORMANCE.name, DISTRIBUTION.name, *(w.table for w in windows)])
-    films = stored[MOVIE.name]
-    distribution = stored[DISTRIBUTION.name].withColumnRenamed("opening_weekend_revenue", "owr_dist")
-    performance = stored[PERFORMANCE.name].withColumnRenamed("opening_weekend_revenue", "owr_perf")
+    reads = [partial(warehouse.read, table.name) for table in (MOVIE, PERFORMANCE, DISTRIBUTION)]
+    reads += [partial(window.read, warehouse) for window in windows]
+    films, performance, distribution, *reviews = in_parallel(warehouse.spark, reads)
+    distribution = distribution.withColumnRenamed("opening_weekend_revenue", "owr_dist")
+    performance = performance.withColumnRenamed("opening_weekend_revenue", "owr_perf")
     run_source = run_source or ("stored" if "avg_run_per_theatre" in distribution.columns else "opening_per_theatre")
 
     figures = films.join(distribution, "movie_id", how).join(performance, "movie_id", how)
     figures = derive(figures, avg_run_per_theatre=RUN_LENGTHS[run_source])
     figures = figures.select(*MOVIE.columns, *_MEASURES, "owr_perf")
-    for window in windows:
-        figures = figures.join(window.scores(stored[window.table], films), "movie_id", "left")
+    for window, scored in zip(windows, reviews):
+        figures = figures.join(window.scores(scored, films), "movie_id", "left")
     return figures
 
 

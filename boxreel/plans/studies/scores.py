@@ -12,7 +12,7 @@ from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.plans.warehouse.load import open_warehouse
 from boxreel.runtime import in_parallel, is_small, materialize
 from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_NAMES
-from boxreel.sources.store import Store
+from boxreel.sources.store import Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,21 @@ class ScoreWindow:
     def total(self) -> str:
         return f"{self.source}score_sum"
 
+    @property
+    def day_table(self) -> str:
+        return f"{self.source}_score_days"
+
+    def read(self, warehouse: Snapshot) -> DataFrame:
+        """The reviews, or their ``day_sums`` if the warehouse holds those and they are current."""
+        summed = warehouse.facts(self.day_table).get("sums_up")
+        is_current = summed and summed == warehouse.fingerprint([self.table])
+        return warehouse.read(self.day_table if is_current else self.table)
+
+    def day_sums(self, reviews: DataFrame) -> DataFrame:
+        """The number ``n`` and the ``total`` of each film's scores on each day."""
+        scored = reviews.where("idvscore IS NOT NULL")
+        return aggregate(scored, ["movie_id", self.date_column], n="count(*)", total="sum(idvscore)")
+
     def between(self, first_day: int, last_day: int) -> "ScoreWindow":
         return replace(self, first_day=int(first_day), last_day=int(last_day))
 
@@ -44,14 +59,16 @@ class ScoreWindow:
         """All scores of known films as (movie_id, n, total, day_offset), where a row stands for ``n`` of them.
 
         Before a join that shuffles, they are summed per film and day. The calendar then bounds the
-        rows of a film, so none is a hot key.
+        rows of a film, so none is a hot key. Such sums may also be given in the place of the reviews.
         """
-        days, scored = ["movie_id", self.date_column], reviews.where("idvscore IS NOT NULL")
         releases = films.select("movie_id", "reldate")
-        if is_small(releases):
-            scores = project(scored, *days, n="1L", total="bigint(idvscore)")
+        if "idvscore" not in reviews.columns:
+            scores = reviews
+        elif is_small(releases):
+            scored = reviews.where("idvscore IS NOT NULL")
+            scores = project(scored, "movie_id", self.date_column, n="1L", total="bigint(idvscore)")
         else:
-            scores = aggregate(scored, days, n="count(*)", total="sum(idvscore)")
+            scores = self.day_sums(reviews)
         dated = scores.join(releases, "movie_id")
         return project(dated, "movie_id", "n", "total", day_offset=f"datediff({self.date_column}, reldate)")
 

@@ -4,9 +4,8 @@ All four loads read a date and some values, find the film, keep one row per key
 keys not yet stored. They differ only in the declarations at the end of this module.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +17,23 @@ from boxreel.functions.sql import literal, struct_of
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
 from boxreel.operators.constraints import Table, enforce
-from boxreel.operators.joins import join_skewed, materialize_with_span, narrowed_to
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.films import refuse_any
-from boxreel.runtime import in_parallel, materialize, write_and_measure
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import (
     CRITIC_FEED,
     DISTRIBUTION,
     EXPERT_REVIEWS,
+    LAYOUTS,
     PERFORMANCE,
     SALES_FEED,
     USER_FEED,
     USER_REVIEWS,
     Feed,
 )
-from boxreel.sources.store import Draft
+from boxreel.sources.layout import Layout, materialize_with_months
+from boxreel.sources.store import Draft, Snapshot
 
 
 def _is_filled(text: str) -> Column:
@@ -70,6 +71,20 @@ class ChildLoad:
     key: tuple[str, ...]
     values: Mapping[str, Reading]
     id_column: str | None = None
+    layout: Layout = Layout()
+
+    @property
+    def row_id(self) -> str:
+        return self.id_column or "movie_id"
+
+    @property
+    def figures(self) -> list[str]:
+        """The values that are numbers."""
+        return [name for name in self.values if self.table.columns[name] != "string"]
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.table.name}_quarantine"
 
     @property
     def readings(self) -> dict[str, Reading]:
@@ -86,7 +101,7 @@ class ChildLoad:
     def resolve(self, staged: DataFrame, films: DataFrame) -> DataFrame:
         """Every staged row, typed and tied to its film, or else with the ``reason`` why not.
 
-        Only rows with a reason or with ``unreadable`` columns keep their ``staged`` text.
+        The row itself comes along as ``staged``, and ``unreadable`` names its columns that could not be read.
         """
         known = project(films, *dict.fromkeys(self.film + self.table.foreign_key), has_film="true")
         # Only the staged texts go through the join, with the date if it is part of the key. They are read after it.
@@ -100,8 +115,7 @@ class ChildLoad:
             F.when(F.isnull(name) & reading.is_stated(f"staged.{reading.source}"), reading.source)
             for name, reading in self.readings.items()
         ]
-        rows = rows.withColumns({"reason": F.expr(reason), "unreadable": F.concat_ws(",", *unreadable)})
-        return derive(rows, staged="IF(reason IS NULL AND unreadable = '', NULL, staged)").drop("has_film")
+        return derive(rows, reason=reason).withColumn("unreadable", F.concat_ws(",", *unreadable)).drop("has_film")
 
     def load(
         self, draft: Draft, staged: DataFrame, films: DataFrame, strict: bool = False, keep_reports: bool = False
@@ -112,48 +126,55 @@ class ChildLoad:
         rows read with a null in place of a value, and ``_skipped`` for keys that were stored or
         repeated. They describe this load alone unless ``keep_reports`` appends them.
         """
-        (rows, in_date_span), (stored, first_id) = in_parallel(
-            draft.spark,
-            [lambda: materialize_with_span(self.resolve(staged, films), self.date_column), lambda: self._stored(draft)],
-        )
+        rows = derive(self.resolve(staged, films), staged="IF(reason IS NULL AND unreadable = '', NULL, staged)")
+        rows, months = materialize_with_months(rows, self.date_column, "reason IS NULL")
         if strict:
             refuse_any(rows.where("unreadable != ''").select("unreadable", "staged.*"), self.table.name)
+        inserted, _ = in_parallel(
+            draft.spark,
+            [
+                lambda: self.insert(draft, rows.where("reason IS NULL"), months, films, keep_reports),
+                lambda: self._report_faults(draft, rows, append=keep_reports),
+            ],
+        )
+        return inserted
 
-        accepted = rows.where("reason IS NULL")
-        rivals = stored.where(in_date_span) if self.date_column in self.key else stored
-        keys = one_row_per_key(accepted, narrowed_to(rivals, accepted, self.key), self.key, list(self.values))
+    def insert(
+        self, draft: Draft, accepted: DataFrame, months: Collection[int], films: DataFrame, keep_reports: bool
+    ) -> DataFrame:
+        """Add one of the resolved rows, which lie in ``months``, for each key that is not stored. Returns those."""
+        rivals = narrowed_to(self.stored_in(draft, months), accepted, self.key)
+        keys = one_row_per_key(accepted, rivals, self.key, list(self.values))
+        first_id = self.id_column and self._next_id(draft)
         keys = number_rows(keys, self.id_column, first_id) if self.id_column else materialize(keys)
-        new = self.table.conform(keys.where("NOT is_stored"))
-        inserted, *_ = in_parallel(
+        name, new = self.table.name, self.table.conform(keys.where("NOT is_stored"))
+        inserted, numbered, *_ = in_parallel(
             draft.spark,
             [
-                lambda: self._append(draft, new, first_id),
-                lambda: draft.write(f"{self.table.name}_skipped", self._skipped(keys), append=keep_reports),
-                lambda: self._report_faults(draft, rows, append=keep_reports),
+                lambda: self.layout.unless_set(draft, name).write(draft, name, new, append=True),
+                lambda: self.id_column and next_id(new, self.id_column),
+                lambda: draft.write(f"{name}_skipped", self._skipped(keys), append=keep_reports),
                 # The new rows were just told from the stored ones, so those need no second shuffle.
                 lambda: enforce(self.table, new, parent=films),
             ],
         )
+        if self.id_column:
+            draft.facts(name)["next_id"] = max(first_id, numbered)
         return inserted
 
-    def _stored(self, draft: Draft) -> tuple[DataFrame, int | None]:
-        """The stored rows and, if the table has ids of its own, the first free one."""
-        stored = draft.read(self.table.name, if_absent=self.table.ddl)
-        if not self.id_column:
-            return stored, None
-        return stored, draft.facts(self.table.name).get("next_id") or next_id(stored, self.id_column)
-
-    def _append(self, draft: Draft, new: DataFrame, first_id: int | None) -> DataFrame:
-        """Write the new rows, and note the next free id so that the next load need not scan for it."""
-        write = partial(draft.write, self.table.name, append=True)
-        if not self.id_column:
-            return write(new)
-        inserted, seen = write_and_measure(write, new, next_id=f"nvl(max({self.id_column}) + 1, {first_id})")
-        draft.facts(self.table.name).update(seen)
-        return inserted
+    def stored_in(self, store: Snapshot, months: Collection[int]) -> DataFrame:
+        """The stored rows that could share a key with rows of these months."""
+        if self.layout.day:
+            return self.layout.read_months(store, self.table.name, months, if_absent=self.table.ddl)
+        return store.read(self.table.name, if_absent=self.table.ddl)
+
+    def _next_id(self, draft: Draft) -> int:
+        """Each load notes the next free id, so only a table from elsewhere is scanned for it."""
+        noted = draft.facts(self.table.name).get("next_id")
+        return noted or next_id(draft.read(self.table.name, if_absent=self.table.ddl), self.id_column)
 
     def _report_faults(self, draft: Draft, rows: DataFrame, append: bool) -> None:
-        quarantine, unreadable = f"{self.table.name}_quarantine", f"{self.table.name}_unreadable"
+        quarantine, unreadable = self.quarantine, f"{self.table.name}_unreadable"
         target = f"IF(reason IS NULL, {literal(unreadable)}, {literal(quarantine)}) AS target"
         faults = rows.where("staged IS NOT NULL").selectExpr("staged.*", "reason", "unreadable", target)
         columns = rows.schema["staged"].dataType.names
@@ -208,6 +229,7 @@ USER_REVIEW_LOAD = ChildLoad(
     key=("movie_id", "reviewer", "datep"),
     values={"idvscore": Reading("idvscore", integer)},
     id_column="review_id",
+    layout=LAYOUTS[USER_REVIEWS.name],
 )
 EXPERT_REVIEW_LOAD = ChildLoad(
     EXPERT_REVIEWS,
@@ -219,5 +241,6 @@ EXPERT_REVIEW_LOAD = ChildLoad(
     key=("movie_id", "reviewer_normalized", "review_date"),
     values={"idvscore": Reading("idvscore", integer), "reviewer": Reading("reviewer")},
     id_column="expert_review_id",
+    layout=LAYOUTS[EXPERT_REVIEWS.name],
 )
 CHILD_LOADS = (PERFORMANCE_LOAD, DISTRIBUTION_LOAD, USER_REVIEW_LOAD, EXPERT_REVIEW_LOAD)

@@ -1,6 +1,9 @@
 """What the warehouse jobs return, stated in DuckDB SQL as an independent check. New ids are left out."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from boxreel.functions.duckdb_sql import day_first, integer, money, month_name, strict_dmy, tolerant_dmy, whole_count
+from boxreel.plans.quality.duckdb_sql import COMPARED_CELLS
 
 _CONTROL_COLUMNS = {
     "movie": "0",
@@ -11,12 +14,16 @@ _CONTROL_COLUMNS = {
 }
 
 
-def child_loads(films: str, keep_stored: bool, user_date: str = day_first("r.datep")) -> str:
-    """Subqueries ``loaded_<table>``: each child table after a load against ``films``, with ``is_new``."""
+def child_loads(films: str, keep_stored: bool, user_date: str = day_first("r.datep"), again: bool = False) -> str:
+    """Subqueries ``loaded_<table>``: each child table after a load against ``films``, with ``is_new``.
+
+    ``again`` loads on top of those subqueries, into ``reloaded_<table>``.
+    """
+    before, after = ("loaded_", "reloaded_") if again else ("", "loaded_")
 
     def merged(table: str, key: str, values: str, arriving: str) -> str:
-        stored = f"(SELECT * FROM {table} WHERE {keep_stored})"
-        return f"""loaded_{table} AS (
+        stored = f"(SELECT * FROM {before}{table} WHERE {keep_stored})"
+        return f"""{after}{table} AS (
             SELECT {key}, {values}, false AS is_new FROM {stored}
             UNION ALL SELECT {key}, {values}, true FROM ({arriving}) ANTI JOIN {stored} USING ({key})
             QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {values}) = 1
@@ -129,3 +136,59 @@ REPAIRED_REVIEWS = f"""
         coalesce(TRY_CAST(round(idvscore::DOUBLE, 2) AS DECIMAL(5,2)), 0)::DECIMAL(5,2) AS idvscore
     FROM expert_reviews_full
 """
+
+ARCHIVE_INDEX = f"WITH {child_loads('movie', True)} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, strftime({day}, '%Y-%m') AS month,
+            CASE WHEN NOT bool_or(is_new) THEN 'unchanged' WHEN bool_and(is_new) THEN 'created' ELSE 'extended' END
+                AS status, count(*) FILTER (NOT is_new) AS rows_before, count(*) FILTER (is_new) AS rows_inserted,
+            count(DISTINCT movie_id) AS films, min({day}) AS first_date, max({day}) AS last_date,
+            count(idvscore) AS scored_rows, coalesce(sum(idvscore), 0)::BIGINT AS score_sum
+        FROM loaded_{table} GROUP BY month"""
+    for table, day in {"user_reviews": "datep", "expert_reviews": "review_date"}.items()
+)
+
+CORRECTED_CELLS = f"""
+    SELECT table_name, row_id, movie_id, column_name, count(DISTINCT delivered_value) AS candidates,
+        CASE WHEN candidates > 1 THEN 'disputed' WHEN stored_value IS NULL THEN 'filled' ELSE 'corrected' END AS action,
+        stored_value AS old_value, IF(candidates > 1, stored_value, min(delivered_value)) AS new_value
+    FROM ({COMPARED_CELLS}) GROUP BY table_name, row_id, movie_id, column_name, stored_value
+    HAVING bool_or(delivered_value IS DISTINCT FROM stored_value)
+"""
+
+
+def _folded(title: str) -> str:
+    return rf"regexp_replace(lower(strip_accents({title})), '[^\pL\pN]', '', 'g')"
+
+
+def _bare(url: str) -> str:
+    return f"translate(rtrim(split_part(trim({url}, ' '), '?', 1), '/'), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+# Two texts are one edit apart if they agree before and behind some character of the longer one.
+RECOVERED_ROWS = f"""
+    WITH {child_loads("movie", True)}, lost_reports AS (
+        SELECT *, {_folded("title")} AS a
+        FROM (SELECT title, {day_first("date_normalized")} AS reldate FROM sales_raw
+            EXCEPT SELECT title, reldate FROM movie)
+    ), other_names AS (
+        SELECT r.title, r.reldate, min(movie_id) AS movie_id
+        FROM lost_reports r JOIN (SELECT *, {_folded("title")} AS b FROM movie) f ON abs(r.reldate - f.reldate) <= 14
+        WHERE a != '' AND b != '' AND list_bool_or([
+            a[:i] = b[:i] AND (a[i + 2:] IN (b[i + 1:], b[i + 2:]) OR a[i + 1:] = b[i + 2:]) FOR i IN range(len(a) + 1)
+        ])
+        GROUP BY ALL HAVING count(*) = 1
+        UNION ALL BY NAME
+        SELECT r.url, min(movie_id) AS movie_id
+        FROM (SELECT url FROM userreviews_raw UNION SELECT url FROM expertreviews_raw EXCEPT SELECT url FROM movie) r
+        JOIN movie f ON {_bare("r.url")} = nullif({_bare("f.url")}, '') GROUP BY ALL HAVING count(*) = 1
+    ), {child_loads("other_names", True, again=True)}
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, movie_id, {reviewer} AS reviewer, {day} AS review_date,
+        [{figures}]::DECIMAL(14,2)[] AS figures FROM reloaded_{table} WHERE is_new"""
+    for table, reviewer, day, figures in [
+        ("performance", "NULL", "NULL", "production_budget, worldwide_box_office, opening_weekend_revenue"),
+        ("distribution", "NULL", "NULL", "opening_weekend_revenue, theatre_count, avg_run_per_theatre"),
+        ("user_reviews", "reviewer", "datep", "idvscore"),
+        ("expert_reviews", "reviewer_normalized", "review_date", "idvscore"),
+    ]
+)

@@ -1,6 +1,7 @@
 """Turn staged listings into inserts and updates of the film table."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from boxreel.operators.changes import next_id, upsert
 from boxreel.operators.constraints import enforce
 from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import number_rows
-from boxreel.runtime import in_parallel, materialize
-from boxreel.schemas import MOVIE
+from boxreel.runtime import in_parallel, materialize, write_and_measure
+from boxreel.schemas import LAYOUTS, MOVIE
+from boxreel.sources.rewrite import AffectedFiles, with_id_in
 from boxreel.sources.store import Draft
 
 LISTING = ["url", "title", "reldate"]
@@ -69,11 +71,11 @@ def rejected_listings(listings: DataFrame, judged: DataFrame) -> DataFrame:
     return rows.selectExpr("staged.*", "coalesce(reason, conflict) AS reason").where("reason IS NOT NULL")
 
 
-def with_film_ids(versions: DataFrame, stored: DataFrame) -> DataFrame:
+def with_film_ids(versions: DataFrame, stored: DataFrame, first_id: int | None = None) -> DataFrame:
     """Give one listing per url its stored ``movie_id`` or a new one, and a ``status`` saying which."""
     ids = narrowed_to(project(stored, "url", stored_id="movie_id"), versions, ["url"])
     matched = versions.select(LISTING).join(ids, "url", "left")
-    return number_rows(matched, "new_id", next_id(stored, "movie_id")).selectExpr(
+    return number_rows(matched, "new_id", first_id or next_id(stored, "movie_id")).selectExpr(
         "coalesce(stored_id, new_id) AS movie_id", *LISTING, "IF(stored_id IS NULL, 'inserted', 'updated') AS status"
     )
 
@@ -86,22 +88,34 @@ class FilmLoad:
     changes: DataFrame
 
 
+def _merge_films(draft: Draft, changes: DataFrame, first_id: int) -> DataFrame:
+    """Log the changes, and write the new films and only those files again that hold an updated one."""
+    write = partial(draft.write, "movie_changes")
+    changes, seen = write_and_measure(write, changes, last_id="nvl(max(movie_id), 0)")
+    files = AffectedFiles(draft, MOVIE.name, with_id_in(changes.where("status = 'updated'"), "movie_id"))
+    files.replace(upsert(MOVIE.conform(files.rows), MOVIE.conform(changes), ["movie_id"]), LAYOUTS[MOVIE.name])
+    draft.facts(MOVIE.name)["next_id"] = max(first_id, seen["last_id"] + 1)
+    return changes
+
+
 def load_films(draft: Draft, staged: DataFrame, strict: bool = False) -> FilmLoad:
     """Upsert listings by url, writing the film table, ``movie_changes`` and ``movie_quarantine``."""
-    listings, stored = read_listings(staged), MOVIE.conform(draft.read(MOVIE.name, if_absent=MOVIE.ddl))
+    if not draft.has(MOVIE.name):
+        draft.create_empty(MOVIE.name, MOVIE.ddl)
+    listings, stored = read_listings(staged), MOVIE.conform(draft.read(MOVIE.name))
     judged = judge_candidates(listings.where("reason IS NULL"), stored)
     rejected = rejected_listings(listings, judged)
     if strict:
         refuse_any(rejected.where("reason != 'missing_key'").select(*LISTING, "reason"), MOVIE.name)
 
-    changes = with_film_ids(judged.where("conflict IS NULL AND NOT is_stored"), stored)
-    films, written_changes, *_ = in_parallel(
+    first_id = draft.facts(MOVIE.name).get("next_id") or next_id(stored, "movie_id")
+    changes = with_film_ids(judged.where("conflict IS NULL AND NOT is_stored"), stored, first_id)
+    written_changes, *_ = in_parallel(
         draft.spark,
         [
-            lambda: draft.write(MOVIE.name, upsert(stored, MOVIE.conform(changes), ["movie_id"])),
-            lambda: draft.write("movie_changes", changes),
+            lambda: _merge_films(draft, changes, first_id),
             lambda: draft.write("movie_quarantine", rejected),
             lambda: enforce(MOVIE, changes, others=stored.join(changes, "movie_id", "anti")),
         ],
     )
-    return FilmLoad(films, written_changes)
+    return FilmLoad(draft.read(MOVIE.name), written_changes)

@@ -1,7 +1,8 @@
 """Changes to stored tables: new ids, deletions and repairs.
 
 Each job writes new versions of the tables it changes to ``output``. Pass the input folder as
-the output to make them the current ones there; earlier versions keep their files.
+the output to make them the current ones there; earlier versions keep their files. Only files with
+a changed row are written again. Another output folder shares the rest with the input, and needs it.
 """
 
 from dataclasses import replace
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from boxreel.functions.dates import month_name
 from boxreel.functions.frames import aggregate, derive, project, union_labelled
 from boxreel.functions.numbers import to_decimal
-from boxreel.functions.sql import literal
 from boxreel.operators.changes import count_children, rekey
 from boxreel.operators.constraints import Table, enforce
-from boxreel.operators.joins import join_skewed
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import number_rows
-from boxreel.runtime import in_parallel, materialize
-from boxreel.schemas import MOVIE, SALES_FEED, WAREHOUSE_NAMES, WAREHOUSE_TABLES, WIDE_REVIEWS
+from boxreel.runtime import in_parallel, materialize, materialize_and_measure, small_table
+from boxreel.schemas import CHILD_TABLES, LAYOUTS, MOVIE, SALES_FEED, WAREHOUSE_NAMES, WAREHOUSE_TABLES, WIDE_REVIEWS
+from boxreel.sources.rewrite import AffectedFiles, with_id_in
 from boxreel.sources.store import Draft, Store
 
 ID_MAP = Table(
@@ -52,33 +53,50 @@ _BLOCKERS = {
 }
 
 
-def _write_with_new_ids(draft: Draft, table: Table, rows: DataFrame, every_film: DataFrame) -> None:
-    orphans = f"{table.name}_orphans"
-    target = f"IF(is_mapped, {literal(table.name)}, {literal(orphans)})"
-    routed = project(rekey(rows, every_film, "movie_id"), *rows.columns, target=target)
-    draft.write_routed(routed, "target", {table.name: rows.columns, orphans: rows.columns})
-    # Only the keys that new ids could break are checked.
-    films = project(every_film, movie_id="new_id") if table.foreign_key else None
-    enforce(replace(table, unique=()), draft.read(table.name), parent=films)
-
-
-def change_film_ids(warehouse: Store, output: Store, mapping: DataFrame) -> None:
+def _carry_ids(draft: Draft, table: Table, moves: DataFrame, films: DataFrame, sweep: bool) -> None:
+    """Apply the ``moves`` to one table, and take its orphans out. ``films`` has the ids from before."""
+    stored = draft.read(table.name)
+    suspects = stored.select("movie_id").distinct() if sweep else project(moves, movie_id="new_id")
+    strays = suspects.join(films if sweep else narrowed_to(films, suspects, ["movie_id"]), "movie_id", "anti")
+    strays, seen = materialize_and_measure(strays if table.foreign_key else strays.limit(0), strays="count(*)")
+    concerned = strays.union(moves.select("old_id"))
+    files = AffectedFiles(draft, table.name, with_id_in(concerned, "movie_id"))
+
+    orphans, others = stored.limit(0), files.rows
+    if seen["strays"]:
+        orphans, others = (join_skewed(files.rows, strays, ["movie_id"], how) for how in ("semi", "anti"))
+    draft.write(f"{table.name}_orphans", orphans.select(stored.columns))
+    if files.found:
+        moved = rekey(others, moves, "movie_id").select(stored.columns)
+        is_per_film = table.primary_key == ("movie_id",)
+        moved = files.replace(moved, LAYOUTS[table.name], unchanged_facts=() if is_per_film else ["next_id"])
+        # Only the keys that new ids could break are checked.
+        parent = draft.read(MOVIE.name) if table.foreign_key and sweep else None
+        enforce(replace(table, unique=()), moved, files.other_rows if is_per_film else None, parent)
+
+
+def change_film_ids(warehouse: Store, output: Store, mapping: DataFrame, sweep: bool = True) -> None:
     """Apply a one-to-one map of (old_id, new_id) to all five tables, and publish all or none.
 
     Films that the map leaves out keep their id. Child rows without a film go to ``<table>_orphans``.
+    Finding all of those takes a scan of every film id. Without ``sweep``, only the orphans go that a
+    new id would adopt, and a small map also reads little.
     """
-    stored, mapping = warehouse.read_by_name(WAREHOUSE_NAMES), ID_MAP.conform(mapping)
-    unchanged = project(stored[MOVIE.name], old_id="movie_id", new_id="movie_id")
+    films, mapping = warehouse.read(MOVIE.name).select("movie_id"), materialize(ID_MAP.conform(mapping))
+    enforce(ID_MAP, mapping)
     with output.new_version() as draft:
-        every_film, _ = in_parallel(
-            draft.spark,
-            [
-                lambda: draft.write(ID_MAP.name, ID_MAP.conform(rekey(unchanged, mapping, "new_id"))),
-                lambda: enforce(ID_MAP, mapping),
-            ],
-        )
-        rewrites = [partial(_write_with_new_ids, draft, t, stored[t.name], every_film) for t in WAREHOUSE_TABLES]
-        in_parallel(draft.spark, rewrites)
+        draft.share(warehouse, WAREHOUSE_NAMES)
+        known = narrowed_to(project(films, old_id="movie_id"), mapping, ["old_id"])
+        moves = draft.write(ID_MAP.name, mapping.join(known, "old_id", "semi")).where("old_id != new_id")
+        _carry_ids(draft, MOVIE, moves, films, sweep)
+        in_parallel(draft.spark, [partial(_carry_ids, draft, table, moves, films, sweep) for table in CHILD_TABLES])
+
+
+def change_film_id(spark: SparkSession, warehouse: str, old_id: int, new_id: int) -> DataFrame:
+    """Give one film another id in all five tables, in place, and show the change if there is such a film."""
+    store = Store(spark, warehouse)
+    change_film_ids(store, store, small_table(spark, [(old_id, new_id)], ID_MAP.ddl), sweep=False)
+    return store.read(ID_MAP.name)
 
 
 def cascade_key_update(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
@@ -102,25 +120,33 @@ def restrict_delete(
     spark: SparkSession, warehouse: str, output: str | None = None, released_before: date = date(2005, 1, 1)
 ) -> DataFrame:
     """Delete the old films that no figures or reviews point at, and show what blocks the others."""
-    stored = Store(spark, warehouse).read_by_name(WAREHOUSE_NAMES)
+    source = Store(spark, warehouse)
+    stored = source.read_by_name(WAREHOUSE_NAMES)
     requested = stored[MOVIE.name].where(F.col("reldate") < released_before).select("movie_id")
     counts = count_children(requested, {column: stored[name] for name, column in _BLOCKERS.items()}, "movie_id")
     verdicts = materialize(derive(counts, deleted=f"{' + '.join(_BLOCKERS.values())} = 0"))
-    Store(spark, output).publish(
-        {
-            MOVIE.name: stored[MOVIE.name].join(verdicts.where("deleted"), "movie_id", "anti"),
-            "blocked_films": verdicts.where("NOT deleted").drop("deleted"),
-        }
-    )
+    deleted = verdicts.where("deleted").select("movie_id")
+    with Store(spark, output).new_version() as draft:
+        draft.share(source, [MOVIE.name])
+        files = AffectedFiles(draft, MOVIE.name, with_id_in(deleted, "movie_id"))
+        if files.found:
+            files.replace(files.rows.join(deleted, "movie_id", "anti"), LAYOUTS[MOVIE.name], ["next_id"])
+        draft.write("blocked_films", verdicts.where("NOT deleted").drop("deleted"))
     return verdicts
 
 
 def purge_undated_sales(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
-    """Move the box-office reports without a date out of the staging table, into ``undated_sales``."""
-    reports, target = Store(spark, staging).read(SALES_FEED.table), Store(spark, output)
-    routed = derive(reports, target=f"IF(date_normalized IS NULL, 'undated_sales', {literal(SALES_FEED.table)})")
+    """Move the box-office reports without a date out of the staging table, into ``undated_sales``.
+
+    Parquet counts the nulls of each column, so files without such a report are neither read nor written.
+    """
+    target = Store(spark, output)
     with target.new_version() as draft:
-        draft.write_routed(routed, "target", {SALES_FEED.table: reports.columns, "undated_sales": reports.columns})
+        draft.share(Store(spark, staging), [SALES_FEED.table])
+        files = AffectedFiles(draft, SALES_FEED.table, lambda reports: reports.where("date_normalized IS NULL"))
+        draft.write("undated_sales", files.rows.where("date_normalized IS NULL"))
+        if files.found:
+            files.replace(files.rows.where("date_normalized IS NOT NULL"))
     kept = project(target.read(SALES_FEED.table), *SALES_FEED.columns, removed="false")
     return kept.union(project(target.read("undated_sales"), *SALES_FEED.columns, removed="true"))
 

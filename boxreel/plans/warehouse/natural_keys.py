@@ -40,7 +40,8 @@ def _without_ids(load: ChildLoad, leave_out: str | None = None) -> ChildLoad:
     values = {name: reading for name, reading in load.values.items() if name != leave_out}
     types = {**FILMS.columns, **load.table.columns}
     table = Table(load.table.name, {name: types[name] for name in (*key, *values)}, key, foreign_key=load.film)
-    return replace(load, table=table, key=key, values=values, id_column=None)
+    layout = replace(load.layout, order=key if load.layout.day else ())
+    return replace(load, table=table, key=key, values=values, id_column=None, layout=layout)
 
 
 NATURAL_KEY_LOADS = (

@@ -62,9 +62,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, file_rows: int | None = None) -> None:
     """Write a new folder. It needs no success marker, since nothing points at it until this returns."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=partition_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    (writer.option("maxRecordsPerFile", file_rows) if file_rows else writer).parquet(path, partitionBy=partition_by)
 
 
 def _stored_at(path: str, rows: DataFrame) -> DataFrame:

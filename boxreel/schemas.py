@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from boxreel.functions.csv import Dialect
 from boxreel.operators.constraints import Table
+from boxreel.sources.layout import Layout
 
 MONEY = "decimal(14,2)"
 
@@ -134,6 +135,12 @@ EXPERT_REVIEWS = Table(
 CHILD_TABLES = (PERFORMANCE, DISTRIBUTION, USER_REVIEWS, EXPERT_REVIEWS)
 WAREHOUSE_TABLES = (MOVIE, *CHILD_TABLES)
 WAREHOUSE_NAMES = tuple(table.name for table in WAREHOUSE_TABLES)
+# A review's key has its day, so a load needs only the months of its delivery. Its id splits the range of a hot film.
+LAYOUTS = {
+    **dict.fromkeys([MOVIE.name, PERFORMANCE.name, DISTRIBUTION.name], Layout(("movie_id",))),
+    USER_REVIEWS.name: Layout(("movie_id", "review_id"), day="datep"),
+    EXPERT_REVIEWS.name: Layout(("movie_id", "expert_review_id"), day="review_date"),
+}
 
 # The wide critic export has these columns, and after them one float column per word feature.
 WIDE_REVIEWS = "expert_reviews_full"

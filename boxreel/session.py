@@ -19,6 +19,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.buffer.pageSize": "2m",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.driver.memory": "8g",

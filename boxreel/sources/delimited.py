@@ -2,33 +2,22 @@
 
 Spark's CSV reader cannot split a file whose quoted fields hold line breaks, and it pads or cuts
 records of the wrong width. Here small files are read whole, with no shuffle. Large ones are
-read in chunks of lines, and only the ends of records that straddle two chunks are shuffled.
+read in chunks of lines, twice: once to learn which cuts lie inside quotes, and once for the records.
+Only the ends of records that straddle two chunks are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxreel.filesystem import escape_glob
 from boxreel.functions.csv import NULL_TOKEN, Dialect, find_records, split_fields
-from boxreel.functions.frames import aggregate, derive, project, union_all
+from boxreel.functions.frames import aggregate, derive, project
 from boxreel.functions.text import matches
-from boxreel.operators.joins import join_skewed
 from boxreel.runtime import materialize
-from boxreel.sources.files import plain_path
+from boxreel.sources.inventory import Files
 
 WHOLE_FILE_BYTES = 8 << 20
-LINES_PER_CHUNK = 5_000
 # A quote that is never closed takes the rest of its file. Beyond this, that is quarantined in several rows.
 LONGEST_UNCLOSED_BYTES = 512 << 20
-_FILES_PER_SCAN = 10_000
-_BYTE_ORDER_MARK = r"'\uFEFF'"
 
 
 def _with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
@@ -49,92 +38,66 @@ def split_records(texts: DataFrame, dialect: Dialect) -> DataFrame:
     return _with_fields(derive(records, is_first="i = 0", is_whole="true", position=position), dialect)
 
 
-def _join_lines(lines_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task reads its lines in file order, so runs of them can be joined without a shuffle."""
-    seen = 0
-    for lines in batches:
-        ends = [pc.run_end_encode(lines[origin]).run_ends for origin in ("uri", "block")]
-        cuts = np.unique(np.concatenate([np.arange(0, len(lines), lines_per_chunk), *ends]))
-        text = pc.binary_join(pa.ListArray.from_arrays(cuts, lines["value"]), "\n")
-        origins = lines.drop_columns("value").take(cuts[:-1])
-        yield origins.append_column("line", pa.array(seen + cuts[:-1])).append_column("text", text)
-        seen += len(lines)
-
+def _quoting(chunks: DataFrame, dialect: Dialect) -> DataFrame:
+    """One small row per chunk. It ``opens`` if it ends inside quotes when it starts outside them.
 
-def _chunks(files: DataFrame, paths: Sequence[str], dialect: Dialect) -> DataFrame:
-    """Runs of whole lines, ordered within their file by ``place``.
-
-    A chunk ``opens`` if it ends inside quotes when it starts outside them. When it starts inside
-    them it may end inside too, ``stays_open``, or even never end the record it is in, ``runs_on``.
+    When it starts inside them it may end inside too, ``stays_open``, or even never end the record it
+    is in, ``runs_on``.
     """
-    lines = files.sparkSession.read.text([escape_glob(path) for path in paths], lineSep="\n")
-    lines = project(lines, "value", uri="_metadata.file_path", block="_metadata.file_block_start")
-    chunks = project(
-        lines.mapInArrow(partial(_join_lines, LINES_PER_CHUNK), "uri string, block long, line long, text string"),
-        path=plain_path("uri"),
-        place="struct(block, line)",
-        text=r"concat(text, '\n')",
-    )
-    from_inside = F.concat(F.lit('"'), "text")
-    return join_skewed(chunks, files, ["path"]).withColumns(
-        {
-            "opens": ~matches("text", dialect.balanced),
-            "stays_open": ~matches(from_inside, dialect.balanced),
-            "runs_on": matches(from_inside, dialect.record),
-            "has_record": ~matches("text", r"(?:\r?\n)*+"),
-            "ends_with_return": F.endswith("text", F.lit("\r\n")),
-            "bytes": F.octet_length("text"),
-        }
-    )
+    text = F.col("content").cast("string")
+    from_inside = F.concat(F.lit('"'), text)
+    flags = {
+        "opens": ~matches(text, dialect.balanced),
+        "stays_open": ~matches(from_inside, dialect.balanced),
+        "runs_on": matches(F.concat(from_inside, F.lit("\n")), dialect.record),
+        "has_record": ~matches(text, r"(?:\r?\n)*+"),
+        "bytes": F.length("content"),
+    }
+    return chunks.withColumns(flags).drop("content")
 
 
 def _seams(chunks: DataFrame) -> DataFrame:
-    """The chunks that start a file or touch a record that straddles a cut, with that record's number.
+    """For each chunk, whether it starts its file or touches a record that straddles a cut, and that record's number.
 
     A chunk either keeps the quoting state it starts in, flips it, or ends in one state
     regardless. So the state at each cut follows from windows over one small row per chunk.
-
-    Spark's line reader drops a byte-order mark, and does not tell whether the last line had a
-    break. The file's length gives both away: its chunks are three bytes short, or one over.
     """
-    so_far, in_file = "OVER (PARTITION BY path ORDER BY place)", "OVER (PARTITION BY path)"
+    file = "PARTITION BY path, file_name"
+    so_far = f"OVER ({file} ORDER BY place)"
     steps = [
-        {"missing": f"length - sum(bytes) {in_file}", "resets": f"count_if(opens = stays_open) {so_far}"},
-        {"lost_mark": f"missing > 0 AND place = min(place) {in_file}"},
-        {"added_break": f"missing IN (-1, 2) AND place = max(place) {in_file}"},
-        {"has_record": "has_record OR lost_mark OR added_break AND ends_with_return"},
-        {"ends_open": "count_if(opens) OVER (PARTITION BY path, resets ORDER BY place) % 2 = 1"},
+        {"resets": f"count_if(opens = stays_open) {so_far}"},
+        {"ends_open": f"count_if(opens) OVER ({file}, resets ORDER BY place) % 2 = 1"},
         {"starts_open": f"lag(ends_open, 1, false) {so_far}"},
         {"tail_no": f"count_if(NOT (starts_open AND runs_on)) {so_far}"},
-        {"tail_bytes": "sum(IF(starts_open AND runs_on, bytes, 0)) OVER (PARTITION BY path, tail_no)"},
-        {"closes": f"tail_no < max(tail_no) {in_file}"},
+        {"tail_bytes": f"sum(IF(starts_open AND runs_on, bytes, 0)) OVER ({file}, tail_no)"},
+        {"closes": f"tail_no < max(tail_no) OVER ({file})"},
         {"tail": f"struct(tail_no AS number, closes OR tail_bytes <= {LONGEST_UNCLOSED_BYTES} AS is_joined)"},
         {"head": f"lag(tail) {so_far}", "starts_file": f"has_record AND count_if(has_record) {so_far} = 1"},
     ]
     for formulas in steps:
         chunks = derive(chunks, **formulas)
-    flags = ["starts_open", "ends_open", "starts_file", "lost_mark", "added_break"]
-    return chunks.where(" OR ".join(flags)).select("path", "place", "head", "tail", *flags)
+    flags = ["starts_open", "ends_open", "starts_file"]
+    return chunks.select("path", "file_name", "length", "place", "head", "tail", *flags)
 
 
 def _chunk_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """The records of each chunk. Those it shares with a neighbour are only a ``part_of`` one."""
-    lead = f"""CASE WHEN starts_open THEN '"' WHEN lost_mark THEN {_BYTE_ORDER_MARK} ELSE '' END"""
-    text = F.expr(f"concat({lead}, IF(added_break, string(substring(binary(text), 1, bytes - 1)), text))")
+    text = F.expr("""concat(IF(starts_open, '"', ''), string(content))""")
     found = chunks.withColumn("found", find_records(text, dialect))
     return derive(
         derive(found, last="size(found) - 1").selectExpr("*", "posexplode(found) AS (i, match)"),
         record="IF(starts_open AND i = 0, substring(match, 2), match)",
         part_of="CASE WHEN starts_open AND i = 0 THEN head WHEN ends_open AND i = last THEN tail END",
-        is_first="nvl(starts_file, false) AND i = 0",
+        is_first="starts_file AND i = 0",
         position="struct(place, i)",
     )
 
 
-def _large_file_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
-    chunks = chunks.join(materialize(_seams(chunks)), ["path", "place"], "left")
-    whole = _chunk_records(chunks, dialect).where("part_of IS NULL")
-    parts = _chunk_records(chunks.where("starts_open OR ends_open"), dialect).where("part_of IS NOT NULL")
+def _large_file_records(files: Files, dialect: Dialect) -> DataFrame:
+    chunks, read_again = files.chunks()
+    seams = materialize(_seams(_quoting(chunks, dialect)))
+    whole = _chunk_records(read_again(seams), dialect).where("part_of IS NULL")
+    parts = _chunk_records(read_again(seams.where("starts_open OR ends_open")), dialect).where("part_of IS NOT NULL")
     rejoined = aggregate(
         derive(parts, is_whole="part_of.is_joined", kept_apart="IF(is_whole, NULL, place)"),
         ["path", "file_name", "part_of", "is_whole", "kept_apart"],
@@ -146,29 +109,18 @@ def _large_file_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     return _with_fields(derive(whole, is_whole="true").select(columns).union(rejoined.select(columns)), dialect)
 
 
-def without_large_content(files: DataFrame) -> DataFrame:
-    """The same files, with no content fetched for those that ``read_records`` takes in chunks."""
-    large = derive(files.where(f"length > {WHOLE_FILE_BYTES}"), content="NULL")
-    return files.where(f"length <= {WHOLE_FILE_BYTES}").unionByName(large)
-
-
-def read_records(files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Like ``split_records``, for files of any size given as (file_name, path, length, content).
+def read_records(files: Files, dialect: Dialect) -> DataFrame:
+    """Like ``split_records``, for files of any size that have a ``file_name``.
 
     A record that closes its quotes comes whole however long it is, or the job fails because Spark
     cannot hold it. A quote that is never closed takes the rest of its file, which if very long comes
     in several rows, each without ``fields``.
     """
-    small = project(files.where(f"length <= {WHOLE_FILE_BYTES}"), "file_name", text="string(content)")
-    large = files.where(f"length > {WHOLE_FILE_BYTES}").select("path", "file_name", "length")
-    # Asking for the least takes one pass, where asking for any would try a few partitions at a time.
-    if not large.orderBy("length").take(1):
-        return split_records(small, dialect)
-    # Spark's line reader must be told its files by name, so those are fetched a bounded number at a time.
-    large = materialize(large)
-    pages = batched((file.path for file in large.select("path").toLocalIterator()), _FILES_PER_SCAN)
-    chunks = union_all(materialize(_chunks(large, paths, dialect)) for paths in pages)
-    return split_records(small, dialect).union(_large_file_records(chunks, dialect))
+    small = files.where(f"length <= {WHOLE_FILE_BYTES}").whole()
+    records = split_records(project(small, "file_name", text="string(content)"), dialect)
+    if files.largest <= WHOLE_FILE_BYTES:
+        return records
+    return records.union(_large_file_records(files.where(f"length > {WHOLE_FILE_BYTES}"), dialect))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:

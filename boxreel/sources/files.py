@@ -1,4 +1,4 @@
-"""Folders of delivered files.
+"""Folders of delivered files, and files written under chosen names.
 
 A landing folder has a sub-folder for each feed, or holds the files directly under names that
 start with their feed, in any case. Where the caller gives the feed, names do not matter. Small
@@ -6,31 +6,22 @@ files may also come packed in a table, one row per file.
 """
 
 import posixpath
-import re
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property, partial
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from boxreel.filesystem import Location, escape_glob
-from boxreel.functions.frames import derive, project, union_all
+from boxreel.filesystem import Location, NewFolder
+from boxreel.functions.frames import derive, project
 from boxreel.functions.sql import ColumnOrName, literal
-from boxreel.runtime import scratch_folder, small_table
+from boxreel.runtime import is_small, scratch_folder, shuffle_partitions, small_table
+from boxreel.sources.inventory import MISREAD_ENDING, Files, plain_path
 from boxreel.sources.store import Store
 
-# The dot of an ending for which Spark would skip a file, or take it for compressed.
-_MISREAD_ENDING = r"\.(?=(?i:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$)"
-
-
-def plain_path(uri: str) -> str:
-    """SQL for a path without the percent-encoding that Spark's file metadata gives it."""
-    return f"url_decode(replace({uri}, '+', '%2B'))"
+_NAMES_PER_PAGE, _RENAMES_AT_ONCE = 10_000, 8
 
 
 def safe_file_name(name: ColumnOrName) -> Column:
@@ -40,8 +31,8 @@ def safe_file_name(name: ColumnOrName) -> Column:
     """
     for character in "%/\\:~\0":
         name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    name = F.regexp_replace(F.regexp_replace(name, rf"\A\.|{_MISREAD_ENDING}", "%2E"), r"\A_", "%5F")
-    fits = F.octet_length(name).between(1, 250)
+    name = F.regexp_replace(F.regexp_replace(name, rf"\A\.|{MISREAD_ENDING}", "%2E"), r"\A_", "%5F")
+    fits = F.octet_length(name).between(1, 245)
     return F.when(fits, name).otherwise(F.regexp_replace(name, r"(?s)(.{60}|\A\z)", "$1~/~"))
 
 
@@ -50,73 +41,88 @@ def plain_file_name(name: str) -> str:
     return plain_path(f"replace({name}, '~/~', '')")
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", folder))
-
-
-def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _file_system(folder)
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    for name, parts in groupby(pieces, key=itemgetter("name")):
-        target = f"{root}/{name}"
-        unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-        system.create_dir(posixpath.dirname(target))
-        with system.open_output_stream(unfinished) as stream:
-            for part in parts:
-                stream.write(part["content"])
-        system.move(unfinished, target)
-    return iter(())
+def write_files(lines: DataFrame, folder: str) -> None:
+    """Write each ``line`` and a line break to the file of its ``name``, in the order of ``line_no``.
 
+    Spark's text writer and its commit protocol make the files, so this works wherever Spark can write,
+    and nothing of a failed or repeated task is kept. The committed files are then given their names.
+    """
+    spark, target = lines.sparkSession, Location(lines.sparkSession, folder)
+    unnamed, keyed = NewFolder(spark, posixpath.dirname(str(target)), "unnamed"), derive(lines, key="md5(name)")
+    tasks = spark.sparkContext.defaultParallelism if is_small(lines) else shuffle_partitions(spark)
+    in_order = keyed.repartition(tasks, "key").sortWithinPartitions("key", "line_no")
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write files with chosen names from the executors, which Spark's own writers cannot.
+    def give_name(file: Row) -> None:
+        unnamed.hand_over(f"key={file.key}", f"{folder}/{file.name}")
 
-    Consecutive rows with one ``name`` are the ``content`` of one file. Each file appears whole,
-    so a repeated task only writes the same bytes again.
-    """
-    location = Location(pieces.sparkSession, folder)
-    location.make_folder()
-    write = partial(_write_partition, str(location))
-    writing = project(pieces, "name", content="binary(content)").mapInArrow(write, "nothing int")
-    writing.write.format("noop").mode("append").save()
+    target.make_folder()
+    try:
+        writer = project(in_order, "key", line="string(line)").write.partitionBy("key")
+        writer.option("maxRecordsPerFile", 0).text(str(unnamed), compression="none", lineSep="\n")
+        for page in batched(keyed.select("key", "name").distinct().toLocalIterator(), _NAMES_PER_PAGE):
+            for parent in {posixpath.dirname(file.name) for file in page}:
+                Location(spark, f"{folder}/{parent}").make_folder()
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                list(pool.map(give_name, page))
+    finally:
+        unnamed.discard()
 
 
-def _of_feeds(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    return files.where(F.col("feed").isin(*feeds)) if feeds else files
+def _of_feeds(feeds: Sequence[str]) -> str:
+    return f"feed IN ({', '.join(map(literal, feeds))})" if feeds else "true"
 
 
-def restore_files(packed: DataFrame, folder: str) -> None:
-    """Write a table of ``file_name``, ``feed`` and the content out as a landing folder with encoded names."""
+def _restore(packed: DataFrame, folder: str) -> None:
     (content,) = set(packed.columns) - {"file_name", "feed"}
     feed = F.expr(r"IF(feed RLIKE r'\A[a-z]{1,60}\z', feed, '-')")
     name = F.concat_ws("/", feed, safe_file_name("file_name"))
-    write_files(packed.withColumns({"name": name, "content": packed[content]}), folder)
+    write_files(packed.select(name.alias("name"), F.lit(1).alias("line_no"), packed[content].alias("line")), folder)
+
 
+@dataclass(frozen=True)
+class Delivery:
+    """Some ``files``, each with its ``feed``, ``file_name`` and whether it ``has_extension``.
+
+    ``missing`` has the feed and name of those that were asked for and are not there.
+    """
 
+    files: Files
+    missing: Sequence[tuple[str | None, str]] = ()
+
+    def of(self, *feeds: str) -> Files:
+        """The files to read for the given feeds, or for all."""
+        return self.files.where(f"has_extension AND {_of_feeds(feeds)}")
+
+    def listing(self, *feeds: str) -> DataFrame:
+        """Every file's feed, file_name and ``problem``: none, missing, other_extension, unknown_feed or empty.
+
+        ``feeds`` are those that are known; without any, all are.
+        """
+        problem = f"""CASE WHEN NOT has_extension THEN 'other_extension' WHEN NOT {_of_feeds(feeds)} THEN 'unknown_feed'
+            WHEN length = 0 THEN 'empty' END"""
+        found = project(self.files.rows, "feed", "file_name", problem=problem)
+        absent = [(*file, "missing") for file in self.missing]
+        return found.union(small_table(found.sparkSession, absent, found.schema.toNullable())) if absent else found
+
+    def skipped(self, *feeds: str) -> DataFrame:
+        """The files that are passed over for their name, and the ``reason``."""
+        passed_over = self.listing(*feeds).where("problem IN ('other_extension', 'unknown_feed')")
+        return project(passed_over, "file_name", reason="problem")
+
+
+@dataclass(frozen=True)
 class Landing:
-    """A folder where the files of one or more feeds arrive, listed once for all of them, or a single file.
+    """A folder where the files of one or more feeds arrive, at any depth, or a single file.
 
     In a folder only files with the ``extension``, in any case, are read. With a ``feed`` all files
     belong to it, and are known by their path in the folder.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        extension: str = "",
-        feed: str | None = None,
-        has_encoded_names: bool = False,
-    ):
-        self._spark, self._place = spark, Location(spark, path)
-        self.is_folder = self._place.is_folder()
-        self._folder = str(self._place) if self.is_folder else posixpath.dirname(str(self._place))
-        self._extension = extension if self.is_folder else ""
-        self._feed, self._has_encoded_names = feed, has_encoded_names
-        paths = [escape_glob(str(self._place))] if self._place.exists() and not self._is_misread_file() else []
-        self._files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    spark: SparkSession
+    path: str
+    extension: str = ""
+    feed: str | None = None
+    is_restored: bool = False
 
     @classmethod
     def at(
@@ -134,110 +140,43 @@ class Landing:
         if not (store and store.has(packed)):
             return cls(spark, source, extension, feed)
         folder = restore_to or scratch_folder(spark, packed)
-        restore_files(_of_feeds(store.read(packed), feeds), folder)
-        return cls(spark, folder, has_encoded_names=True)
+        _restore(store.read(packed).where(_of_feeds(feeds)), folder)
+        return cls(spark, folder, is_restored=True)
 
     def required(self) -> "Landing":
-        if not self._place.exists():
-            raise FileNotFoundError(f"There is no file or folder {self._place}.")
+        if not Location(self.spark, self.path).exists():
+            raise FileNotFoundError(f"There is no file or folder {self.path}.")
         return self
 
-    def size(self) -> int:
-        return self._place.size()
-
-    def read(self, *feeds: str) -> DataFrame:
-        """One row per non-empty file of the given feeds, or of all: feed, file_name, path, length, content."""
-        files = self._wanted(self._files, feeds)
-        return files.union(self._renamed.read(*feeds)) if self._renamed else files
-
-    def read_stream(self, *feeds: str, **options: str) -> DataFrame:
-        """The same rows as a stream, each file once. Hidden files are taken to be still on their way."""
-        reader = self._spark.readStream.options(recursiveFileLookup=True, **options)
-        return self._wanted(reader.load(escape_glob(self._folder), "binaryFile", self._files.schema), feeds)
-
-    def listing(self, *feeds: str) -> DataFrame:
-        """Every file's feed, file_name and ``problem``: none, missing, other_extension or unknown_feed.
-
-        ``feeds`` are those that are known; without any, all are. Unlike a scan, this has the empty files too.
-        """
-        if not self._place.exists():
-            absent = [(self._feed, posixpath.basename(str(self._place)), "missing")]
-            return small_table(self._spark, absent, "feed string, file_name string, problem string")
-        listed = small_table(self._spark, ((uri,) for uri in self._files.inputFiles()), "uri string")
-        is_known = f"feed IN ({', '.join(map(literal, feeds))})" if feeds else "true"
-        problem = f"CASE WHEN NOT has_extension THEN 'other_extension' WHEN NOT {is_known} THEN 'unknown_feed' END"
-        files = project(self._described(listed, "uri"), "feed", "file_name", problem=problem)
-        return files.union(self._renamed.listing(*feeds)) if self._renamed else files
-
-    def _is_misread_file(self) -> bool:
-        name = posixpath.basename(str(self._place))
-        return not self.is_folder and bool(re.search(rf"\A[._]|{_MISREAD_ENDING}", name))
-
-    @cached_property
-    def _renamed(self) -> "Landing | None":
-        """Copies, under safe names, of the few delivered files that Spark would hide or unzip."""
-        strays = [str(self._place)] if self._place.exists() and self._is_misread_file() else []
-        if self._extension:
-            ending = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in self._extension)
-            strays = self._place.files(f"{{_*{ending},[!._]*/_*{ending}}}")
-        if not strays:
-            return None
-        copies = scratch_folder(self._spark, "renamed")
-        for stray in strays:
-            folder, name = posixpath.split(stray[len(self._folder) + 1 :].replace("%", "%25"))
-            safe = re.sub(rf"\A[._]|{_MISREAD_ENDING}", lambda found: f"%{ord(found[0]):02X}", name)
-            Location(self._spark, stray).copy_to(Location(self._spark, posixpath.join(copies, folder, safe)))
-        return Landing(self._spark, copies, feed=self._feed, has_encoded_names=True)
-
-    def _described(self, files: DataFrame, uri: str) -> DataFrame:
-        path = plain_path(f"regexp_replace({uri}, '^([^/]*):///', '$1:/')")
-        files = derive(files, relative=f"substring({path}, {len(self._folder.rstrip('/')) + 2})")
-        if self._feed is None:
+    def inventory(self) -> Delivery:
+        """The files that are there now, each with its ``relative`` path."""
+        place, files = Location(self.spark, self.path), Files.under(self.spark, self.path)
+        folder, extension = (str(place), self.extension) if place.is_folder() else (posixpath.dirname(str(place)), "")
+        if self.feed is None:
             feed = r"lower(regexp_extract(relative, r'\A([^/]*(?=/)|[A-Za-z]*)', 1))"
             name = r"regexp_replace(relative, r'\A[^/]*/', '')"
         else:
-            feed, name = literal(self._feed), "relative"
-        has_extension = f"endswith(lower(relative), {literal(self._extension)})"
-        name = plain_file_name(name) if self._has_encoded_names else name
-        return derive(files, feed=feed, file_name=name, has_extension=has_extension)
+            feed, name = literal(self.feed), "relative"
+        rows = derive(files.rows, relative=f"substring(path, {len(folder.rstrip('/')) + 2})")
+        rows = derive(rows, feed=feed, file_name=name, has_extension=f"endswith(lower(relative), {literal(extension)})")
+        if self.is_restored:
+            # A restored file was written as one line, and the break after it is not part of it.
+            rows = derive(rows, file_name=plain_file_name("file_name"), length="length - 1")
+        return Delivery(files.with_rows(rows), [] if place.exists() else [(self.feed, posixpath.basename(str(place)))])
 
-    def _wanted(self, files: DataFrame, feeds: Sequence[str]) -> DataFrame:
-        """Feed and extension come from the file metadata, so Spark skips other files without opening them."""
-        wanted = _of_feeds(self._described(files, "_metadata.file_path").where("has_extension"), feeds)
-        return wanted.select("feed", "file_name", "path", "length", "content")
 
-
-class NamedFiles:
-    """The files and folders that a caller names, each with its feed, read like one ``Landing``.
+def named_files(spark: SparkSession, feeds_by_path: Mapping[str, str], extension: str, packed: str) -> Delivery:
+    """The files and folders that a caller names, each with its feed.
 
     If there are several, a file's name starts with the path that it was named by, so no two are alike.
     """
-
-    def __init__(self, spark: SparkSession, feeds_by_path: Mapping[str, str], extension: str, packed: str):
-        self._landings = {
-            path: Landing.at(spark, path, extension, packed, feed=feed) for path, feed in feeds_by_path.items()
-        }
-
-    def read(self, *feeds: str) -> DataFrame:
-        return self._together(lambda landing: landing.read(*feeds))
-
-    def listing(self, *feeds: str) -> DataFrame:
-        return self._together(lambda landing: landing.listing(*feeds))
-
-    def _together(self, rows_of: Callable[[Landing], DataFrame]) -> DataFrame:
-        def named(path: str, landing: Landing) -> DataFrame:
-            in_full = f"concat({literal(path.rstrip('/'))}, '/', file_name)" if landing.is_folder else literal(path)
-            return derive(rows_of(landing), file_name=in_full if len(self._landings) > 1 else "file_name")
-
-        return union_all(named(path, landing) for path, landing in self._landings.items())
-
-
-def skipped_files(listing: DataFrame) -> DataFrame:
-    """The files of a listing that were passed over for their name, and the ``reason``."""
-    return project(listing.where("problem IN ('other_extension', 'unknown_feed')"), "file_name", reason="problem")
-
-
-def empty_files(folder: Landing | NamedFiles, *feeds: str) -> DataFrame:
-    """The files of these feeds that hold no byte, with that as their ``problem``."""
-    wanted = folder.listing(*feeds).where("problem IS NULL")
-    return project(wanted.join(folder.read(*feeds), ["feed", "file_name"], "anti"), "file_name", problem="'empty'")
+    found, missing = [], []
+    for path, feed in feeds_by_path.items():
+        delivery = Landing.at(spark, path, extension, packed, feed=feed).inventory()
+        if len(feeds_by_path) == 1:
+            return delivery
+        is_folder = Location(spark, path).is_folder()
+        in_full = f"concat({literal(path.rstrip('/'))}, '/', file_name)" if is_folder else literal(path)
+        found.append(delivery.files.with_rows(derive(delivery.files.rows, file_name=in_full)))
+        missing += [(feed, path) for _ in delivery.missing]
+    return Delivery(Files.together(found), missing)

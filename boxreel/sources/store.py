@@ -9,9 +9,10 @@ Tables that no manifest names are read from ``<name>.parquet``. A store has one
 
 import copy
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from boxreel.filesystem import Location, NewFolder, digest_files, escape_glob
 from boxreel.functions.frames import aggregate, project
 from boxreel.runtime import in_parallel, scratch_folder, small_table, write_parquet
+from boxreel.sources.buckets import read_buckets
 
 # A table's rows, or a function that works them out.
 Output = DataFrame | Callable[[], DataFrame]
@@ -62,19 +64,25 @@ class Snapshot:
         return name in self._manifest["tables"] or bool(self._parts(name))
 
     def folders(self, name: str) -> list[str]:
-        """Where a table's Parquet files lie."""
+        """Where a table's Parquet files lie. A folder that a change has replaced in part is given file by file."""
         return [self._place(part) for part in self._parts(name)]
 
     def read(self, name: str, if_absent: str | None = None) -> DataFrame:
         """Read a table. If it is absent and ``if_absent`` gives its columns, it reads as empty."""
         if key := self._entry(name).get("key"):
             return self._merged(name, self._parts(name), key).where("_removed IS NULL").drop("_removed", "_version")
+        if buckets := self.facts(name).get("buckets"):
+            return read_buckets(self.spark, *self.folders(name), self.schema(name), *buckets)
         if self.has(name):
             return self._read_parts(self._parts(name), self.schema(name))
         if if_absent is None:
             raise FileNotFoundError(f"There is no table '{name}' in {self.path}.")
         return small_table(self.spark, [], if_absent)
 
+    def read_places(self, name: str, places: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's ``folders``."""
+        return self._read_parts([*map(self._part, places)], self.schema(name))
+
     def read_all(self, *names: str) -> list[DataFrame]:
         """Read several tables, listing their files at the same time."""
         return in_parallel(self.spark, [partial(self.read, name) for name in names])
@@ -91,6 +99,16 @@ class Snapshot:
         """Small facts about a table's rows, such as its next free id. They are forgotten when the rows change."""
         return self._entry(name).get("facts", {})
 
+    def layout(self, name: str) -> dict[str, Any] | None:
+        """The settings that a table's files were written with, for later writes to keep to."""
+        return self._entry(name).get("layout")
+
+    def has_upserts(self, name: str) -> bool:
+        return "key" in self._entry(name)
+
+    def is_at(self, other: "Snapshot") -> bool:
+        return self._address == other._address
+
     def fingerprint(self, names: Iterable[str]) -> str:
         """A digest that changes when any file of the named tables is added, removed or written again."""
         return digest_files(self.spark, [folder for name in names for folder in self.folders(name)])
@@ -108,6 +126,11 @@ class Snapshot:
             added = earlier and earlier["tables"][name]["added"]
         return dict(sorted(found.items()))
 
+    def _shared(self, names: Iterable[str]) -> Iterator[tuple[str, dict[str, Any]]]:
+        for name in filter(self.has, names):
+            parts = [part if ":" in part else f"{self._address}/{part}" for part in self._parts(name)]
+            yield name, {"facts": {}, **copy.deepcopy(self._entry(name)), "parts": parts, "added": None}
+
     def _marker(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{version:010d}.json")
 
@@ -130,6 +153,13 @@ class Snapshot:
         """A part is relative to the store, or the full address of files it shares with another."""
         return part if ":" in part else f"{self.path}/{part}"
 
+    def _part(self, place: str) -> str:
+        return place.removeprefix(f"{self.path}/").removeprefix(f"{self._address}/")
+
+    @cached_property
+    def _address(self) -> str:
+        return str(Location(self.spark, self.path))
+
     def _read_parts(self, parts: Sequence[str], schema: StructType | None) -> DataFrame:
         if not parts:
             return small_table(self.spark, [], schema)
@@ -197,6 +227,31 @@ class Draft(Snapshot):
         write_parquet(rows.hint("rebalance"), self._place(merged))
         self._entry(name)["parts"] = [*kept, merged]
 
+    def new_folder(self, name: str) -> str:
+        """An unused path in this version for files of a table. ``register`` or ``rearrange`` makes them part of it."""
+        return self._place(f"{self._folder}/{name}-{uuid.uuid4().hex[:8]}")
+
+    def register(
+        self, name: str, places: Sequence[str], schema: StructType, append: bool, layout: dict[str, Any] | None
+    ) -> None:
+        """Replace a table by the rows in some folders and files, or add those."""
+        self._register(name, [*map(self._part, places)], schema, append)
+        self._entry(name)["layout"] = layout
+
+    def rearrange(self, name: str, places: Sequence[str], schema: StructType, layout: dict[str, Any] | None) -> None:
+        """Note that a table's rows, all unchanged, now lie elsewhere. Its facts hold and its streams go on."""
+        entry = self._manifest["tables"].setdefault(name, {"facts": {}})
+        entry.update(parts=[*map(self._part, places)], schema=schema.jsonValue(), layout=layout)
+        entry.pop("key", None)
+        entry["facts"].pop("buckets", None)
+
+    def share(self, source: Snapshot, names: Iterable[str]) -> None:
+        """Start with those of the named tables that ``source`` has, without copying their files."""
+        if not self.is_at(source):
+            for name, entry in source._shared(names):
+                added = {"version": self.version, "parts": entry["parts"], "after": None}
+                self._manifest["tables"][name] = {**entry, "origin": self._folder, "added": added}
+
     def new_file_folder(self, name: str) -> str:
         """A path for files that take the place of the earlier output of this name."""
         self._manifest["files"][name] = f"{self._folder}/{name}"
@@ -248,9 +303,7 @@ class Store(Snapshot):
     def branch(self, names: Iterable[str]) -> "Store":
         """A scratch store for trial runs, which starts with the named tables. It shares their files."""
         trial = Store(self.spark)
-        for name in filter(self.has, names):
-            shared = [str(Location(self.spark, folder)) for folder in self.folders(name)]
-            trial._manifest["tables"][name] = {**self._entry(name), "parts": shared, "added": None}
+        trial._manifest["tables"].update(self._shared(names))
         return trial
 
     def retired_folders(self) -> list[str]:

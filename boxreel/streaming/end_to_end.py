@@ -1,6 +1,5 @@
 """Carry review files, as they land, through staging and the warehouse into each film's window scores."""
 
-import math
 from dataclasses import replace
 from functools import partial
 
@@ -8,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.frames import aggregate, derive, union_all
 from boxreel.operators.changes import changed_totals
-from boxreel.operators.ordering import number_rows
-from boxreel.plans.ingest.staging import PACKED_EXPORTS, export_folder, stage_files
+from boxreel.plans.ingest.staging import export_folder, feeds_in, stage_delivery
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
 from boxreel.plans.warehouse.children import EXPERT_REVIEW_LOAD, USER_REVIEW_LOAD, Reading
-from boxreel.runtime import in_parallel, materialize, materialize_and_measure
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import MOVIE
-from boxreel.sources.delimited import without_large_content
-from boxreel.sources.files import Landing, restore_files
+from boxreel.sources.files import Delivery
 from boxreel.sources.store import Draft, Store
-from boxreel.streaming.job import Pace, StreamJob
+from boxreel.streaming.job import StreamJob
+from boxreel.streaming.pace import Pace
 
 SCORE_TABLE = "film_scores"
 # The usual loads, but that a key's row from the earliest file wins, whatever its score.
@@ -29,21 +27,6 @@ _FEEDS = [load.feed for load in _LOADS.values()]
 _NEW_REVIEWS = {side: f"new_{side.table}" for side in _LOADS}
 
 
-def _arriving_files(job: StreamJob, source: str) -> DataFrame:
-    """The stream of a landing folder. Packed files are restored in name order, one batch after the other."""
-    packed, names = Store(job.spark, source), [feed.name for feed in _FEEDS]
-    if not packed.has(PACKED_EXPORTS):
-        folder = export_folder(job.spark, source, _FEEDS)
-        return folder.read_stream(*names, **job.pace.source_options(folder.size()))
-    files, restored = packed.read(PACKED_EXPORTS), f"{job.state_folder}/files"
-    files = number_rows(files.where(files.feed.isin(names)), "turn", 0, ["file_name"])
-    per_batch = math.ceil(files.count() / job.pace.backlog_batches) or 1
-    for batch in range(job.pace.backlog_batches):
-        restore_files(files.where(f"turn DIV {per_batch} = {batch}").drop("turn"), restored)
-    folder = Landing(job.spark, restored, has_encoded_names=True)
-    return folder.read_stream(*names, **job.pace.source_options(files=per_batch))
-
-
 def _with_means(totals: DataFrame) -> DataFrame:
     return USERS.with_mean(CRITICS.with_mean(totals))
 
@@ -54,18 +37,17 @@ def _stored_scores(output: Store, films: DataFrame) -> DataFrame:
     return _with_means(aggregate(totals, ["movie_id"], **{name: f"sum({name})" for name in totals.columns[1:]}))
 
 
-def _carry_side(side: ScoreWindow, files: DataFrame, films: DataFrame, draft: Draft) -> DataFrame:
-    """Stage and load one feed's files, and give what they add to each film's totals."""
-    load = _LOADS[side]
-    staged, _ = stage_files(draft, load.feed, files.where(files.feed == load.feed.name), append=True)
-    inserted = load.load(draft, staged, films, keep_reports=True)
+def _carry_side(side: ScoreWindow, staged: DataFrame, films: DataFrame, draft: Draft) -> DataFrame:
+    """Load one feed's staged rows, and give what they add to each film's totals."""
+    inserted = _LOADS[side].load(draft, staged, films, keep_reports=True)
     counts = aggregate(inserted, ["movie_id"], **{_NEW_REVIEWS[side]: "count(*)"})
     return counts.unionByName(side.totals(inserted, films), allowMissingColumns=True)
 
 
-def _carry(films: DataFrame, batch: DataFrame, draft: Draft) -> None:
-    files, counts = materialize_and_measure(batch, **{feed.name: f"count_if(feed = '{feed.name}')" for feed in _FEEDS})
-    steps = [partial(_carry_side, side, files, films, draft) for side, load in _LOADS.items() if counts[load.feed.name]]
+def _carry(films: DataFrame, batch: Delivery, draft: Draft) -> None:
+    feeds, sides = feeds_in(batch, _FEEDS), dict(zip(_FEEDS, _LOADS))
+    staged = stage_delivery(draft, batch, feeds, append=True)
+    steps = [partial(_carry_side, sides[feed], rows, films, draft) for feed, rows in zip(feeds, staged)]
     if steps:
         added = materialize(union_all(in_parallel(draft.spark, steps), allow_missing=True))
         totals = changed_totals(draft.read(SCORE_TABLE).drop(CRITICS.mean, USERS.mean), added, ["movie_id"])
@@ -87,6 +69,7 @@ def stream_csv_to_scores(
     films = job.source.read(MOVIE.name)
     if not job.output.has(SCORE_TABLE):
         job.output.publish({SCORE_TABLE: _stored_scores(job.output, films)})
-    scores = job.run(without_large_content(_arriving_files(job, source)), partial(_carry, films)).read(SCORE_TABLE)
+    landing = export_folder(spark, source, _FEEDS, restore_to=f"{job.state_folder}/files")
+    scores = job.take_files(landing, partial(_carry, films)).read(SCORE_TABLE)
     every_film = films.select("movie_id").join(scores, "movie_id", "left").fillna(0, list(_NEW_REVIEWS.values()))
     return every_film.select("movie_id", *_NEW_REVIEWS.values(), CRITICS.count, CRITICS.mean, USERS.count, USERS.mean)

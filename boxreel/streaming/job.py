@@ -8,7 +8,6 @@ applied once, and how far that has got is published with the batch. Compaction a
 import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import Any
@@ -19,9 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxreel.filesystem import Location, digest_files, escape_glob
 from boxreel.functions.frames import union_all
+from boxreel.functions.sql import literal
 from boxreel.runtime import in_parallel, scratch_scope
-from boxreel.schemas import FEEDS, WAREHOUSE_TABLES
+from boxreel.schemas import FEEDS, LAYOUTS, WAREHOUSE_TABLES
+from boxreel.sources.files import Delivery, Landing
+from boxreel.sources.layout import compact
 from boxreel.sources.store import MANIFESTS, Draft, Store
+from boxreel.streaming.arrivals import Arrivals
+from boxreel.streaming.pace import Pace
 
 # Every batch adds a folder to some tables; beyond this many, the smaller ones are merged.
 _MAX_PARTS = 32
@@ -39,30 +43,6 @@ class SourceReplaced(RuntimeError):
         super().__init__(f"The table '{table}' was replaced under its stream. Start again with a new output folder.")
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How a stream is consumed.
-
-    By default the files already there are taken and the job ends; run it again for later files.
-    With an ``interval`` such as ``"1 minute"`` it keeps running. A batch holds about
-    ``batch_bytes``, or less where that would give fewer than ``backlog_batches``.
-    """
-
-    backlog_batches: int = 3
-    batch_bytes: int = 8 << 30
-    interval: str | None = None
-
-    def source_options(self, waiting_bytes: int = 0, files: int | None = None) -> dict[str, str]:
-        share = math.ceil(waiting_bytes / self.backlog_batches) or 1
-        limit = self.batch_bytes if self.interval else min(self.batch_bytes, share)
-        size = {"maxFilesPerTrigger": str(files)} if files else {"maxBytesPerTrigger": str(limit)}
-        # By default Spark would skip a late file whose time stamp is a week old.
-        return {**size, "maxFileAge": "36500d"}
-
-    def trigger(self) -> dict[str, str | bool]:
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-
 class StreamJob:
     """One stream from the folder ``source`` into the store ``output``, which also holds its progress."""
 
@@ -94,13 +74,21 @@ class StreamJob:
                 steps += [partial(draft.create_empty, name, columns) for name, columns in to_create.items()]
                 in_parallel(self.spark, steps)
 
-    def run(self, stream: DataFrame, apply: Apply) -> Store:
-        """Publish one version of the output for each batch, and return the output when the stream ends."""
-        self._start(stream, "checkpoint", partial(self._apply_once, apply, {})).awaitTermination()
+    def take_files(self, landing: Landing, apply: Callable[[Delivery, Draft], None]) -> Store:
+        """Publish one version of the output for each batch of landed files, and return the output at the end."""
+        arrivals = Arrivals(landing, f"{self.state_folder}/inventory", self.pace)
+        each = partial(self._apply_once, lambda batch, draft: apply(arrivals.delivery(batch), draft), {})
+        query = self._start(arrivals.stream(), "checkpoint", each)
+        try:
+            while query.awaitTermination(self._seconds_between_looks()) is False:
+                with scratch_scope(self.spark):
+                    arrivals.enter_new_files()
+        finally:
+            query.stop()
         return self.output
 
     def follow(self, shapes: Shapes, apply: Apply) -> Store:
-        """``run`` on all the rows that the source's tables have or get."""
+        """The same for batches of all the rows that the source's tables have or get."""
         if not (self.pace.interval or any(map(self.source.has, shapes))):
             raise FileNotFoundError(f"There is no table {' or '.join(shapes)} in {self.source.path}.")
         starts = [partial(self._follow_manifests, shapes, apply)] if self.source.version or self.pace.interval else []
@@ -121,6 +109,12 @@ class StreamJob:
                 query.stop()
         return self.output
 
+    def _seconds_between_looks(self) -> int | None:
+        if not self.pace.interval:
+            return None
+        later = f"timestamp_seconds(0) + INTERVAL {literal(self.pace.interval)}"
+        return self.spark.sql(f"SELECT greatest(unix_seconds({later}), 1)").first()[0]
+
     def _start(self, stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, int], None]) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(each).trigger(**self.pace.trigger())
         return writer.start(checkpointLocation=f"{self.state_folder}/{checkpoint}")
@@ -130,8 +124,7 @@ class StreamJob:
             apply(batch, draft)
             draft.notes.update(progress)
             for name in draft.table_names:
-                if len(draft.folders(name)) > _MAX_PARTS:
-                    draft.compact(name, keep=_MAX_PARTS // 2)
+                compact(draft, name, keep=_MAX_PARTS // 2, above=_MAX_PARTS)
 
     def _apply_once(self, apply: Apply, origins: Mapping[str, None], batch: DataFrame, batch_id: int) -> None:
         """A batch's number is published with its tables, so one that Spark repeats after a stop is recognised."""
@@ -147,7 +140,7 @@ class StreamJob:
         return self.source.origin(name) is None and place.exists() and not place.is_folder()
 
     def _copy(self, draft: Draft, name: str) -> None:
-        draft.write(name, self.source.read(name, if_absent=_DECLARED_COLUMNS[name]))
+        LAYOUTS[name].write(draft, name, self.source.read(name, if_absent=_DECLARED_COLUMNS[name]))
 
     def _cut(self, draft: Draft, name: str, digest: str) -> None:
         rows = self.spark.read.parquet(escape_glob(self._plain(name)))

@@ -11,14 +11,15 @@ from boxreel.functions.frames import aggregate, derive, project, union_all, unio
 from boxreel.functions.sql import literal
 from boxreel.operators.changes import next_id, one_row_per_key, upsert
 from boxreel.operators.joins import join_skewed, narrowed_to
-from boxreel.plans.ingest.staging import export_folder, stage_files
+from boxreel.plans.ingest.staging import export_folder, feeds_in, stage_delivery
 from boxreel.plans.warehouse.children import EXPERT_REVIEW_LOAD, USER_REVIEW_LOAD
 from boxreel.plans.warehouse.films import LISTING, TITLE_AND_DATE, read_listings, with_film_ids
-from boxreel.runtime import in_parallel, materialize, materialize_and_measure
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import CRITIC_FEED, FEEDS, LISTING_FEED, MOVIE, USER_FEED, USER_REVIEWS, Feed
-from boxreel.sources.delimited import without_large_content
+from boxreel.sources.files import Delivery
 from boxreel.sources.store import Draft
-from boxreel.streaming.job import Pace, StreamJob
+from boxreel.streaming.job import StreamJob
+from boxreel.streaming.pace import Pace
 
 _FILM_REPORTS = {
     "movie_versions": "url string, title string, reldate date",
@@ -29,13 +30,8 @@ _CRITIC_COLUMNS = "url string, reviewer_normalized string, review_date date, idv
 _FIRST_REVIEW_ID = "first streamed review id"
 
 
-def _stage_batch(batch: DataFrame, draft: Draft) -> None:
-    files, counts = materialize_and_measure(batch, **{feed.name: f"count_if(feed = '{feed.name}')" for feed in FEEDS})
-
-    def stage(feed: Feed) -> None:
-        stage_files(draft, feed, files.where(files.feed == feed.name), append=True)
-
-    in_parallel(draft.spark, [partial(stage, feed) for feed in FEEDS if counts[feed.name]])
+def _stage_batch(batch: Delivery, draft: Draft) -> None:
+    stage_delivery(draft, batch, feeds_in(batch, FEEDS), append=True)
 
 
 def _file_totals(staged: DataFrame, feed: Feed) -> DataFrame:
@@ -50,12 +46,13 @@ def _file_totals(staged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def stream_stage_csv(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Append each CSV export to its staging table once, and give the staged totals per file."""
-    job, feeds = StreamJob(spark, "stage_csv", source, output, pace), [feed.name for feed in FEEDS]
+    """Append each CSV export to its staging table once, and give the staged totals per file.
+
+    These are the files that ``stage_csv`` takes, and the others are likewise listed in ``skipped_files``.
+    """
+    job = StreamJob(spark, "stage_csv", source, output, pace)
     job.prepare(created={feed.table: f"{feed.ddl}, file_name string" for feed in FEEDS})
-    folder = export_folder(spark, source, FEEDS, restore_to=f"{job.state_folder}/files")
-    files = folder.read_stream(*feeds, **pace.source_options(folder.size()))
-    staging = job.run(without_large_content(files), _stage_batch)
+    staging = job.take_files(export_folder(spark, source, FEEDS, restore_to=f"{job.state_folder}/files"), _stage_batch)
     return union_all(_file_totals(staging.read(feed.table), feed) for feed in FEEDS)
 
 

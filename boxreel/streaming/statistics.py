@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from boxreel.functions.frames import aggregate, derive, project, union_all
 from boxreel.functions.sql import all_present, literal
 from boxreel.operators.changes import changed_totals
-from boxreel.operators.joins import materialize_with_span, narrowed_to
+from boxreel.operators.joins import narrowed_to
 from boxreel.plans.studies.budget import BudgetFigures, budget_moments, budget_tests
 from boxreel.plans.studies.scores import CRITICS, USERS, ScoreWindow
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.runtime import materialize
 from boxreel.schemas import DISTRIBUTION, MOVIE, PERFORMANCE, USER_FEED
+from boxreel.sources.layout import Layout, materialize_with_months
 from boxreel.sources.store import Draft
-from boxreel.streaming.job import Pace, StreamJob
+from boxreel.streaming.job import StreamJob
+from boxreel.streaming.pace import Pace
 
 _SIDES = (CRITICS, USERS)
 _SCORE_COLUMNS = "movie_id bigint, " + ", ".join(f"{s.total} bigint, {s.count} bigint, {s.mean} double" for s in _SIDES)
@@ -23,6 +25,7 @@ _FIGURE_TABLES = (PERFORMANCE.name, DISTRIBUTION.name)
 _TEST_COLUMNS = "variable string, n bigint, r double, p double"
 _REVIEW_KEY = ["url", "reviewer", "datep"]
 _REVIEW_COLUMNS = "url string, reviewer string, datep date, idvscore int"
+_BY_MONTH = Layout(tuple(_REVIEW_KEY), day="datep")
 _WEEK_KEY = ["url", "week_start"]
 _WEEK_COLUMNS = "url string, week_start date, reviews bigint, scored bigint, score_sum bigint, mean_score double"
 
@@ -82,8 +85,8 @@ def stream_budget_tests(spark: SparkSession, source: str, output: str | None = N
 
 def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
     """Log and return the reviews that are new or got a lower score, with the score it replaces."""
-    arrived, in_date_span = materialize_with_span(batch, "datep")
-    history = narrowed_to(draft.read("review_scores").where(in_date_span), arrived, _REVIEW_KEY)
+    arrived, months = materialize_with_months(batch, "datep")
+    history = narrowed_to(_BY_MONTH.read_months(draft, "review_scores", months, _REVIEW_COLUMNS), arrived, _REVIEW_KEY)
     reviews = aggregate(
         derive(arrived, is_old="false").union(project(history, *arrived.columns, is_old="true")),
         _REVIEW_KEY,
@@ -91,7 +94,8 @@ def _changed_reviews(batch: DataFrame, draft: Draft) -> DataFrame:
         replaced_score="min(idvscore) FILTER (WHERE is_old)",
         is_first="NOT bool_or(is_old)",
     )
-    return draft.write("review_scores", reviews.where("is_first OR NOT idvscore <=> replaced_score"), append=True)
+    changed = materialize(reviews.where("is_first OR NOT idvscore <=> replaced_score"))
+    return _BY_MONTH.write(draft, "review_scores", changed, append=True)
 
 
 def _update_weeks(batch: DataFrame, draft: Draft) -> None:

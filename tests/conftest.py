@@ -16,12 +16,28 @@ settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session("local[*]", {"spark.stage.maxConsecutiveAttempts": str(STAGE_ATTEMPTS)})
+def spark(tmp_path_factory):
+    """Tasks get a second try. The tests' folders can also be reached by addresses that only Spark can open."""
+    settings = {
+        "spark.stage.maxConsecutiveAttempts": str(STAGE_ATTEMPTS),
+        "spark.hadoop.fs.viewfs.mounttable.remote.link./tests": tmp_path_factory.getbasetemp().as_uri(),
+    }
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def remote(tmp_path) -> str:
+    """The address of ``tmp_path`` on a file system that only Spark can open."""
+    return f"viewfs://remote/tests/{tmp_path.name}"
+
+
+@pytest.fixture(params=["local", "remote"])
+def address(request, tmp_path, remote) -> str:
+    return remote if request.param == "remote" else str(tmp_path)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with configured(spark, AS_IF_LARGE):

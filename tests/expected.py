@@ -8,10 +8,10 @@ from boxreel.plans.quality import duckdb_sql as quality_sql
 from boxreel.plans.quality import keys, matching, parsing, profiles, reconciliation
 from boxreel.plans.reviews import duckdb_sql as review_sql
 from boxreel.plans.reviews import features, raters
-from boxreel.plans.studies import budget, critic, release, scores
+from boxreel.plans.studies import budget, credits, critic, release, scores
 from boxreel.plans.studies import duckdb_sql as study_sql
 from boxreel.plans.warehouse import duckdb_sql as warehouse_sql
-from boxreel.plans.warehouse import load, maintenance, natural_keys
+from boxreel.plans.warehouse import archive, corrections, load, maintenance, natural_keys, orphans
 from boxreel.streaming import duckdb_sql as stream_sql
 from boxreel.streaming import loads, statistics
 from tests.support import assert_matches_sql
@@ -47,6 +47,10 @@ EXPECTED = {
     maintenance.restrict_delete: warehouse_sql.DELETION_VERDICTS,
     maintenance.purge_undated_sales: warehouse_sql.SALES_WITH_REMOVAL_FLAG,
     maintenance.repair_expert_reviews: warehouse_sql.REPAIRED_REVIEWS,
+    archive.monthly_review_archive: warehouse_sql.ARCHIVE_INDEX,
+    corrections.apply_corrections: warehouse_sql.CORRECTED_CELLS,
+    orphans.recover_orphan_rows: warehouse_sql.RECOVERED_ROWS,
+    credits.credit_track_records: study_sql.TRACK_RECORDS,
     scores.critic_window_scores: study_sql.CRITIC_WINDOW_SCORES,
     scores.user_window_scores: study_sql.USER_WINDOW_SCORES,
     scores.refresh_window_scores: study_sql.CHANGED_USER_SCORES,

@@ -63,6 +63,23 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def write_parts(folder: Path, parts: int, **tables: list) -> str:
+    """Like ``write_tables``, with each table as a folder of files that have consecutive rows."""
+    for name, rows in tables.items():
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(parts):
+            some = rows[part * len(rows) // parts : (part + 1) * len(rows) // parts]
+            pq.write_table(arrow_table(name, some), folder / f"{name}.parquet" / f"{part}.parquet")
+    return str(folder)
+
+
+def write_folder(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def read_pandas(folder: str, name: str) -> pd.DataFrame:
     return pq.read_table(f"{folder}/{name}.parquet").to_pandas()
 

@@ -14,7 +14,8 @@ from boxreel.schemas import FEEDS
 from boxreel.sources.store import Store
 from boxreel.streaming import loads, statistics
 from boxreel.streaming.end_to_end import stream_csv_to_scores
-from boxreel.streaming.job import Pace, SourceReplaced
+from boxreel.streaming.job import SourceReplaced
+from boxreel.streaming.pace import Pace
 from tests.support import arrow_table, assert_result, rows_of, write_tables
 
 

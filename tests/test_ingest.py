@@ -20,7 +20,7 @@ from boxreel.plans.ingest.workbooks import (
 )
 from boxreel.runtime import small_table
 from boxreel.schemas import HEADERLESS, WITH_HEADER
-from boxreel.sources import delimited
+from boxreel.sources import delimited, inventory
 from boxreel.sources.catalog import Schema
 from boxreel.sources.database import Database
 from boxreel.sources.delimited import read_records, split_records
@@ -38,7 +38,8 @@ tricky_text = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 @pytest.fixture
 def tiny_chunks(monkeypatch):
     monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(delimited, "LINES_PER_CHUNK", 3)
+    monkeypatch.setattr(inventory, "LINES_PER_CHUNK", 3)
+    monkeypatch.setattr(inventory, "CHUNK_BYTES", 24)
 
 
 @pytest.mark.parametrize("dialect", [WITH_HEADER, HEADERLESS], ids=["doubled", "apostrophe"])
@@ -53,12 +54,12 @@ def test_any_text_splits_as_it_does_by_hand(spark, dialect, texts):
 
 
 @pytest.mark.parametrize("dialect", [WITH_HEADER, HEADERLESS], ids=["doubled", "apostrophe"])
-def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, tiny_chunks, dialect):
+def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, address, tiny_chunks, dialect):
     draw = random.Random(8)
     texts = {f"sales {i}+é%20[x].csv": "\n" * 5 * i + "".join(draw.choices(TRICKY, k=1500)) + "z" for i in range(4)}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    files = Landing(spark, str(tmp_path), ".csv").read("sales")
+    files = Landing(spark, address, ".csv").inventory().of("sales")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         records = rows_of(read_records(files, dialect), "file_name", "fields")
     expected = [(name, r) for name, text in texts.items() for r in csv_records(text, dialect.escape)[dialect.header :]]
@@ -77,9 +78,9 @@ def test_a_stray_quote_in_a_large_file_is_quarantined_in_parts(spark, tmp_path,
 def test_files_of_other_feeds_are_not_opened(spark, tmp_path):
     (tmp_path / "sales_1.csv").write_text("kept")
     (tmp_path / "metaclean_1.csv").write_text("gone before it is read")
-    landing = Landing(spark, str(tmp_path), ".csv")
+    delivery = Landing(spark, str(tmp_path), ".csv").inventory()
     (tmp_path / "metaclean_1.csv").unlink()
-    assert rows_of(landing.read("sales"), "file_name", "content") == [("sales_1.csv", b"kept")]
+    assert rows_of(delivery.of("sales").whole(), "file_name", "content") == [("sales_1.csv", b"kept")]
 
 
 def test_staging_matches_reading_by_hand(spark, tables):

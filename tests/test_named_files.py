@@ -12,40 +12,35 @@ from boxreel.plans.ingest.staging import append_csv_to_staging, stage_csv
 from boxreel.plans.ingest.workbooks import clean_named_workbooks, clean_sales_workbooks
 from boxreel.runtime import small_table
 from boxreel.schemas import HEADERLESS, WITH_HEADER
-from boxreel.sources import delimited, workbooks
+from boxreel.sources import delimited, inventory, workbooks
 from boxreel.sources.files import Landing
 from boxreel.sources.store import Store
 from tests.brute_force import csv_records
-from tests.support import in_order, rows_of, workbook, write_tables
+from tests.support import in_order, rows_of, workbook, write_folder, write_tables
 
 BOOK = workbook([["Title", "Empty", "Note"], ["A...", None, "NULL"], [], ['"', None, "x,y"]])
 RECORDS = [(1, ["title", "note"], ["A", None]), (2, ["title", "note"], [None, "x,y"])]
 
 
-def write_folder(folder: Path, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 @pytest.mark.parametrize("dialect", [WITH_HEADER, HEADERLESS], ids=["doubled", "apostrophe"])
-def test_both_csv_readers_give_the_same_fields_in_order(spark, tmp_path, monkeypatch, dialect):
+def test_both_csv_readers_give_the_same_fields_in_order(spark, tmp_path, address, monkeypatch, dialect):
     bodies = ["a,b\nc,é", "\na", "", "\n\n", '"q\n1\n2\n3",b\nc', 'a\n"open\n1\n2']
     texts = [mark + body + end for mark in ("", "\ufeff") for body in bodies for end in ("", "\n", "\r", "\r\n")]
-    files = Landing(spark, write_folder(tmp_path, {f"{i:02}": text.encode() for i, text in enumerate(texts)}), feed="")
+    write_folder(tmp_path, {f"{i:02}": text.encode() for i, text in enumerate(texts)})
+    files = Landing(spark, address, feed="").inventory().of()
     by_hand = [csv_records(text, dialect.escape)[dialect.header :] for text in texts]
     expected = [(f"{i:02}", record) for i, records in enumerate(by_hand) for record in records]
-    monkeypatch.setattr(delimited, "LINES_PER_CHUNK", 2)
+    monkeypatch.setattr(inventory, "LINES_PER_CHUNK", 2)
+    monkeypatch.setattr(inventory, "CHUNK_BYTES", 3)
     for limit in (3, 1000):
         monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", limit)
-        records = rows_of(delimited.read_records(files.read(), dialect), "file_name", "position", "fields")
+        records = rows_of(delimited.read_records(files, dialect), "file_name", "position", "fields")
         assert [(name, fields) for name, _, fields in records] == expected
 
 
 def test_a_record_of_many_chunks_survives_the_round_trip(spark, monkeypatch):
     monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 100)
-    monkeypatch.setattr(delimited, "LINES_PER_CHUNK", 3)
+    monkeypatch.setattr(inventory, "CHUNK_BYTES", 15)
     monkeypatch.setattr(delimited, "LONGEST_UNCLOSED_BYTES", 50)
     rows = [("long", "line\n" * 500), ("short", "x")]
     source = Store(spark).publish({"t": small_table(spark, rows, "a string, b string")})

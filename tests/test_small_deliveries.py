@@ -8,7 +8,7 @@ from boxreel.plans.warehouse import load
 from boxreel.runtime import is_small
 from boxreel.sources.store import Store
 from boxreel.streaming import loads, statistics
-from boxreel.streaming.job import Pace
+from boxreel.streaming.pace import Pace
 from tests.awkward import awkward_tables
 from tests.expected import assert_as_expected
 from tests.support import arrow_table, configured, write_tables
