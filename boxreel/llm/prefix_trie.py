@@ -24,6 +24,7 @@ from boxreel.functions.frames import aggregate, derive, project
 from boxreel.llm.arrays import as_binary, as_lists, bytes_of, numbers, offsets_of, owners, ranges, scramble
 from boxreel.llm.documents import LAST_ID, TEXT, per_document
 from boxreel.llm.scratch import settle
+from boxreel.llm.sorted_blocks import with_neighbours
 from boxreel.llm.sparse_table import SparseTable
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import number_rows
@@ -74,12 +75,11 @@ class _Prefixes:
         return as_binary(self.digest[prefixes].ravel(), np.full(len(prefixes), _DIGEST_BYTES))
 
 
-def _node_parts(with_neighbours: pa.Table) -> pa.Table:
+def _node_parts(rows: pa.Table) -> pa.Table:
     """What a block's own conversations add to each node. Its two neighbours tell which nodes go on beyond it."""
-    with_neighbours = with_neighbours.sort_by("position")
-    own = np.flatnonzero(numbers(with_neighbours["is_own"]))
-    shared = np.append(_Prefixes(with_neighbours).shared_with_previous(), -1)[own[0] : own[-1] + 2]
-    block = with_neighbours.take(own)
+    rows = rows.sort_by("position")
+    own = np.flatnonzero(numbers(rows["is_own"]))
+    block, shared = rows.take(own), np.append(_Prefixes(rows).shared_with_previous(), -1)[own[0] : own[-1] + 2]
     prefixes, ids, positions = _Prefixes(block), numbers(block["conv_id"]), numbers(block["position"])
 
     edges = SparseTable(np.concatenate([[-1], shared[1:-1], [-1]]))
@@ -175,11 +175,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, block_
     possible id. Other columns are ignored, and no rows give no nodes, not even a root.
     """
     ordered = number_rows(_paths(turns, conversations), "position", 0, ["path", "conv_id"])
-    last = max(ordered.count() - 1, 0)
-    near = ", ".join(f"least(position + {step}, {last}) DIV {block_rows}" for step in (-1, 0, 1))
-    placed = derive(ordered, block=f"explode(array_distinct(array({near})))").where("block >= 0")
-    blocks = derive(placed, is_own=f"block = position DIV {block_rows}").groupBy("block")
-    parts = settle(blocks.applyInArrow(_node_parts, _PART))
+    parts = settle(with_neighbours(ordered, block_rows).applyInArrow(_node_parts, _PART))
 
     merges = {name: f"{merge}({name})" for name, merge in _MERGES.items()}
     crossing = settle(aggregate(parts.where("is_cut"), ["node_id", "parent_id"], **merges))

@@ -10,7 +10,8 @@ segments of the same anchor, so each shard can sort those of its own anchors:
    block of all their occurrences.
 
 Suffixes end where their segment ends, so a repeat longer than a segment is found as a chain of
-overlapping repeats. Together they cover exactly the same bytes, and ``repeat_groups`` joins them.
+overlapping repeats. Together they cover exactly the same bytes, which is all that removal needs.
+``repeat_groups`` goes on from there to the repeats at their full length.
 """
 
 from collections.abc import Iterator
@@ -19,15 +20,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import aggregate, derive, project
+from boxreel.functions.frames import project
 from boxreel.llm.arrays import (
     as_binary,
     as_lists,
     bytes_of,
-    changes,
     distinct,
     equal_pairs,
     numbers,
@@ -43,13 +42,12 @@ from boxreel.llm.documents import LAST_ID
 from boxreel.llm.scratch import settle
 from boxreel.llm.segments import find_segments, substrings, window_hashes
 from boxreel.llm.suffix_array import maximal_repeats
-from boxreel.operators.joins import join_skewed
 
 _BLOCK_BYTES = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 17
 _OCCURRENCES_AT_ONCE = 1 << 19
 _REQUEST = {"piece": "int", "route": "bigint", "content": "binary", "first_id": "bigint", "last_id": "bigint"}
-_HIT = {"piece": "int", "offset": "int", "length": "int", "repeat_id": "bigint", "first_id": "bigint"}
+_HIT = {"piece": "int", "offset": "int", "length": "int", "first_id": "bigint"}
 
 
 def _merge_equal(content: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -97,7 +95,7 @@ class _SharedText:
 
     def occurrences(self, block: Inbox) -> Iterator[dict[str, np.ndarray]]:
         """Where the repeats found in the pieces lie in the block, a bounded number at a time."""
-        _, piece, offset, length, repeat_id, first_id = map(numbers, block.open(*_HIT).columns)
+        _, piece, offset, length, first_id = map(numbers, block.open(*_HIT).columns)
         cut, hit = equal_pairs(self._cut_piece, piece)
         per_segment = np.bincount(self._cut_kind[cut], minlength=len(self._kinds))[self._kinds]
         for part in [*portions(per_segment, _OCCURRENCES_AT_ONCE)] or [slice(0)]:
@@ -106,7 +104,6 @@ class _SharedText:
                 "text": self._segments.text[part][segment],
                 "start": self._segments.start[part][segment] + self._cut_offset[cut[found]] + offset[hit[found]],
                 "length": length[hit[found]],
-                "repeat_id": repeat_id[hit[found]],
                 "first_id": first_id[hit[found]],
             }
 
@@ -130,7 +127,7 @@ class _Search:
         return packets(block.number, block.owner_of(pieces["route"]), **pieces)
 
     def _repeats(self, pieces: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per occurrence of a repeat across documents: piece, offset, length, whether it opens its group, first id."""
+        """Per occurrence of a repeat across documents: its piece, offset and length, and the first id."""
         routes, first, last = (numbers(pieces[name]) for name in ("route", "first_id", "last_id"))
         data, offsets = bytes_of(pieces["content"].combine_chunks())
         sizes, (route_starts, route_sizes) = np.diff(offsets), runs(routes)
@@ -148,7 +145,7 @@ class _Search:
             latest = np.maximum.reduceat(last[piece[members]], offsets_of(counts)[:-1])
             wanted = np.repeat(earliest < latest, counts) & (place[members] >= 0)
             repeat, members = owners(counts)[wanted], members[wanted]
-            yield piece[members], offset[members], lengths[repeat], changes(repeat), earliest[repeat]
+            yield piece[members], offset[members], lengths[repeat], earliest[repeat]
 
     def find_repeats(self, shard: Inbox) -> Columns:
         asked = shard.open(*_REQUEST).sort_by("route")
@@ -157,27 +154,29 @@ class _Search:
         )
         pieces = asked.select(["route", "content"]).take(example)
         pieces = pieces.append_column("first_id", [first]).append_column("last_id", [last])
-        piece, offset, length, opens, first_id = map(np.concatenate, zip(*self._repeats(pieces)))
-        repeat_id = np.cumsum(opens) * shard.peers + shard.number
+        piece, offset, length, first_id = map(np.concatenate, zip(*self._repeats(pieces)))
         asker, hit = equal_pairs(kinds, piece)
         if self.for_removal:
             needed = _decides_removal(asked, asker, length[hit], first_id[hit])
-            asker, hit, repeat_id = asker[needed], hit[needed], np.zeros_like(repeat_id)
-        answers = numbers(asked["piece"])[asker], offset[hit], length[hit], repeat_id[hit], first_id[hit]
+            asker, hit = asker[needed], hit[needed]
+        answers = numbers(asked["piece"])[asker], offset[hit], length[hit], first_id[hit]
         return packets(shard.number, numbers(asked["origin"])[asker], **dict(zip(_HIT, answers)))
 
-    def list_occurrences(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
+    def list_passages(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
         shared = _SharedText(documents, block, self.window, self.crowd)
-        found = pa.concat_tables(map(pa.table, shared.occurrences(block)))
-        text = numbers(found["text"])
-        digests = np.array([xxhash.xxh3_64_intdigest(one.as_py()) for one in documents["text"]], np.uint64)
+        depth, opens = np.zeros(len(shared.data) + 1, np.int32), np.zeros(len(shared.data), bool)
+        for found in shared.occurrences(block):
+            np.add.at(depth, found["start"], np.int32(1))
+            np.add.at(depth, found["start"] + found["length"] - self.window + 1, np.int32(-1))
+            opens[found["start"]] = True
+        start, stop = np.flatnonzero(np.diff(np.cumsum(depth, out=depth) > 0, prepend=False)).reshape(-1, 2).T
+        text, openings = shared.offsets.searchsorted(start, "right") - 1, np.flatnonzero(opens)
+        counts = np.diff(openings.searchsorted(start), append=len(openings))
         return {
-            "repeat_id": found["repeat_id"],
-            "length": found["length"],
-            "first_doc_id": found["first_id"],
             "doc_id": documents["doc_id"].take(text),
-            "digest": digests.view(np.int64)[text],
-            "start": numbers(found["start"]) - shared.offsets[text],
+            "start": start - shared.offsets[text],
+            "content": [shared.data[first : last + self.window - 1].tobytes() for first, last in zip(start, stop)],
+            "offsets": as_lists(openings - np.repeat(start, counts), counts),
         }
 
     def remove_later(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
@@ -211,40 +210,16 @@ def _start(search: _Search, docs: DataFrame) -> tuple[Blocks, DataFrame]:
     return blocks, holders.unionByName(hits, allowMissingColumns=True)
 
 
-def _join_chains(links: DataFrame) -> DataFrame:
-    """Make one repeat of those that overlap alike in all their occurrences.
+def shared_passages(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
+    """The longest stretches of each text in which any ``min_bytes`` in a row also occur in another document.
 
-    Such repeats have the same shape: the places of their occurrences, seen from the first. All
-    repeats of a shape begin in one document, which bounds the window that walks along them.
-    """
-    origins = aggregate(links, ["repeat_id"], origin="min(struct(doc_id, digest, start)).start")
-    shaped = aggregate(
-        join_skewed(links, settle(origins), ["repeat_id"]),
-        ["repeat_id", "origin", "length"],
-        shape="sum(CAST(xxhash64(doc_id, digest, start - origin) AS decimal(28)))",
-    )
-    along = "PARTITION BY shape ORDER BY origin, repeat_id"
-    reached = f"max(origin + length) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    chained = derive(derive(shaped, opens=f"nvl(origin > {reached}, true)"), chain=f"count_if(opens) OVER ({along})")
-    chains = aggregate(
-        chained, ["shape", "chain"], repeat_id="min_by(repeat_id, origin)", length="max(origin + length) - min(origin)"
-    )
-    whole = join_skewed(links.drop("length"), settle(chains.select("repeat_id", "length")), ["repeat_id"])
-    return whole.select("repeat_id", "length", "first_doc_id", "doc_id", "start")
-
-
-def repeat_groups(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
-    """The repeats that two documents share, each with all its occurrences, the first included.
-
-    The columns are ``repeat_id``, ``length``, ``first_doc_id``, ``doc_id`` and ``start``, in bytes.
-    A repeat runs for as long as the same places share it, whatever its length. A stretch inside
-    it that further places share is a group of its own, and may part the repeat in two. The
-    arguments and odd rows are treated as by ``remove_repeats``.
+    Gives ``doc_id``, ``start``, the ``content``, and ``offsets`` in it among which are the starts of all
+    maximal repeats. The arguments and odd rows are treated as by ``remove_repeats``.
     """
     search = _Search(min_bytes, crowd, for_removal=False)
     blocks, answers = _start(search, docs)
-    columns = "repeat_id bigint, length int, first_doc_id bigint, doc_id bigint, digest bigint, start bigint"
-    return _join_chains(settle(blocks.in_blocks(search.list_occurrences, columns, answers)))
+    columns = "doc_id bigint, start bigint, content binary, offsets array<int>"
+    return blocks.in_blocks(search.list_passages, columns, answers)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
