@@ -5,6 +5,7 @@ the reversed text. The Burrows-Wheeler transform over the first holds the words
 over the second the words to its right. The text itself is not kept.
 """
 
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,17 @@ def burrows_wheeler(text: np.ndarray, depth: int) -> np.ndarray:
     """The id before each suffix of a cyclic text, with the suffixes sorted by their first ``depth`` ids.
 
     That is all the order it takes to extend phrases of up to ``depth`` words, and long repeats cost no more.
+    The sort is by radix, from the last ids to the first, with as many of them in a pass as fit in a number.
     """
-    text, bits = text.astype(np.uint64), int(text.max()).bit_length()
-    ranks, used = np.zeros_like(text), 0
-    for step in range(depth):
-        if used + bits > 64:
-            ranks, used = np.unique(ranks, return_inverse=True)[1].astype(np.uint64), len(text).bit_length()
-        ranks, used = ranks << bits | np.roll(text, -step), used + bits
-    return text[np.argsort(ranks) - 1].astype(np.int32)
+    text, order = text.astype(np.int32), np.arange(len(text))
+    id_bits, place_bits = int(text.max(initial=1)).bit_length(), len(text).bit_length()
+    for steps in reversed([*batched(range(depth), (63 - place_bits) // id_bits)]):
+        keys = np.zeros(len(text), np.int64)
+        for step in steps:
+            keys <<= id_bits
+            keys |= np.roll(text, -step)
+        order = order[np.sort(keys[order] << place_bits | np.arange(len(text))) & (1 << place_bits) - 1]
+    return np.roll(text, 1)[order]
 
 
 class Phrases(NamedTuple):

@@ -37,6 +37,7 @@ _BLOCK_BYTES, _PORTION_BYTES = 12 << 20, 512 << 10
 _IS_STOP, _IS_LETTER = np.isin(np.arange(256), [*STOPS]), ~np.isin(np.arange(256), [*STOPS, *b" \t"])
 _INDEX = """target int, forward binary, backward binary, words array<string>, keys array<bigint>,
     word_langs array<int>, langs array<string>, totals array<bigint>"""
+_ASKED = f"{packet_columns(key='bigint', n='int')}, length int, intervals array<int>"
 
 
 def _split(text: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -96,7 +97,7 @@ def _build_index(min_count: int, max_words: int, documents: pa.RecordBatch, inbo
 
 
 class _Search:
-    """A stored index, with the verdicts of the passes so far on which of its phrases are frequent."""
+    """A stored index, with the frequent phrases that earlier passes found in it and the verdicts of the last one."""
 
     def __init__(self, inbox: Inbox):
         self._inbox = inbox
@@ -113,15 +114,24 @@ class _Search:
         order = np.sort(self._inbox.owner_of(keys.view(np.int64)) << 32 | np.arange(len(keys))) & (1 << 32) - 1
         return longer.take(order), keys.view(np.int64)[order]
 
-    def _frequent(self) -> Iterator[Phrases]:
-        yield (phrases := self._index.words())
-        while (verdicts := f"frequent_{phrases.words.shape[1] + 1}") in self._inbox.rows.column_names:
-            yield (phrases := self._candidates(phrases)[0].take(numbers(self._inbox.open(verdicts)[verdicts])))
+    def _frequent(self) -> list[Phrases]:
+        """The frequent phrases of each length so far."""
+        found, rows = [self._index.words()], self._inbox.rows
+        if "intervals" in rows.column_names:
+            for level in rows.select(["length", "intervals"]).drop_null().sort_by("length").to_struct_array():
+                table = numbers(level["intervals"].values).astype(np.int64).reshape(-1, level["length"].as_py() + 3)
+                found.append(Phrases(table[:, :-3], *table[:, -3:].T))
+        if "frequent" in rows.column_names:
+            found.append(self._candidates(found[-1])[0].take(numbers(self._inbox.open("frequent")["frequent"])))
+        return found
 
     def ask(self) -> Columns:
-        *_, longest = self._frequent()
+        """Packets with the counts of the next candidates, and a row that keeps the phrases which they grew from."""
+        longest, number = self._frequent()[-1], self._inbox.number
         candidates, keys = self._candidates(longest)
-        return packets(self._inbox.number, self._inbox.owner_of(keys), key=keys, n=candidates.counts)
+        sent = packets(number, self._inbox.owner_of(keys), key=keys, n=candidates.counts)
+        kept = {"target": [number], "length": [longest.words.shape[1]], "intervals": [np.column_stack(longest).ravel()]}
+        return pa.concat_tables([pa.table(sent), pa.table(kept)], promote_options="default")
 
     def spell(self) -> Columns:
         words = self._stored["words"].values
@@ -134,10 +144,10 @@ class _Search:
         return pa.concat_tables(map(spelled, self._frequent()))
 
 
-def _judge(name: str, min_count: int, shard: Inbox) -> Columns:
+def _judge(min_count: int, shard: Inbox) -> Columns:
     origins, keys, counts = map(numbers, shard.open("key", "n").columns)
     places, _ = pd.factorize(keys)
-    return packets(shard.number, origins, **{name: (np.bincount(places, counts) >= min_count)[places]})
+    return packets(shard.number, origins, frequent=(np.bincount(places, counts) >= min_count)[places])
 
 
 def _with_extensions(counts: DataFrame) -> DataFrame:
@@ -172,11 +182,15 @@ def frequent_phrases(
     rows = derive(texts(docs, "lang"), lang=f"nvl(string(lang), '{UNKNOWN_LANGUAGE}')")
     blocks = Blocks(rows, block_bytes, least_bytes=block_bytes // 4)
     indexes = settle(blocks.in_blocks(partial(_build_index, min_count, max_words), _INDEX, blocks.totals(_count_words)))
-    searches = indexes
-    for name in (f"frequent_{length}" for length in range(2, max_words + 1)):
-        requests = blocks.in_shards(lambda block: _Search(block).ask(), packet_columns(key="bigint", n="int"), searches)
-        verdicts = blocks.in_shards(partial(_judge, name, min_count), packet_columns(**{name: "boolean"}), requests)
-        searches = searches.unionByName(settle(verdicts), allowMissingColumns=True)
+    known = searches = indexes
+    for length in range(1, max_words):
+        sent = blocks.in_shards(lambda block: _Search(block).ask(), _ASKED, searches)
+        if length > 1:
+            sent = settle(sent)
+            known = known.unionByName(sent.select("target", "length", "intervals").dropna(), allowMissingColumns=True)
+        requests = sent.select("target", "origin", "key", "n").dropna()
+        verdicts = blocks.in_shards(partial(_judge, min_count), packet_columns(frequent="boolean"), requests)
+        searches = known.unionByName(verdicts, allowMissingColumns=True)
     found = blocks.in_shards(lambda block: _Search(block).spell(), "lang string, phrase string, n bigint", searches)
     counts = settle(aggregate(found, ["lang", "phrase"], occurrences="sum(n)").where(f"occurrences >= {min_count}"))
     described = settle(_with_extensions(derive(counts, n_words="size(split(phrase, ' '))")))
