@@ -27,7 +27,7 @@ def partition_warehouse(spark: SparkSession, warehouse: str, output: str | None
 
 def _bucket(draft: Draft, name: str, rows: DataFrame, count: int) -> None:
     folder = draft.new_folder(name)
-    write_buckets(rows, folder, "movie_id", count)
+    write_buckets(rows.repartition(count, "movie_id"), folder, "movie_id", count)
     draft.rearrange(name, [folder], rows.schema, draft.layout(name))
     draft.facts(name)["buckets"] = ["movie_id", count]
 

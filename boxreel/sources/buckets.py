@@ -25,10 +25,10 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 
 
 def write_buckets(rows: DataFrame, folder: str, key: str, count: int) -> None:
-    """Write one file per bucket, sorted by the key."""
+    """Each task writes a sorted file for every bucket that it has rows of."""
     spark = rows.sparkSession
     with _catalog_entry(spark) as name:
-        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        writer = rows.write.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(name, "parquet", path=str(Location(spark, folder)))
 
 
