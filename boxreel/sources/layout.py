@@ -20,6 +20,8 @@ from boxreel.runtime import materialize_and_measure, shuffle_partitions, small_t
 from boxreel.sources.store import Draft, Snapshot
 
 _PARTITION = "months"
+# Ends the name of a shared partition that is not even half full, so that compaction can tell without opening it.
+_THIN = "_thin"
 _MONTH_NAME = r"(-?\d+)-(\d\d)"
 
 
@@ -47,7 +49,7 @@ def materialize_with_months(rows: DataFrame, day: str, condition: str = "true")
 
 def _months_in(place: str) -> range | None:
     """The months that a folder or file may hold, or None if it was not written by month."""
-    found = re.search(rf"/{_PARTITION}=([-\d]+)_([-\d]+)(/[^/]*)?\Z", place)
+    found = re.search(rf"/{_PARTITION}=([-\d]+)_([-\d]+)({_THIN})?(/[^/]*)?\Z", place)
     return found and range(month_number(found[1]), month_number(found[2]) + 1)
 
 
@@ -119,13 +121,18 @@ class Layout:
                 room = self.shared_rows
             groups[-1].append(month)
             room -= count
-        return {month: f"{month_name(group[0])}_{month_name(group[-1])}" for group in groups for month in group}
+        names = {}
+        for group in groups:
+            is_thin = 2 * sum(map(counts.get, group)) < self.shared_rows
+            names |= dict.fromkeys(group, f"{month_name(group[0])}_{month_name(group[-1])}{_THIN if is_thin else ''}")
+        return names
 
 
 def compact(draft: Draft, name: str, keep: int = 0, above: int = 0) -> None:
     """Merge a table's folders, but for the ``keep`` largest, if there are more than ``above``.
 
     In a table by month this goes month by month, so the months that no load has added to stay as they are.
+    Thin partitions are merged whatever their months.
     """
     layout, most = Layout().unless_set(draft, name), max(above, keep + 1)
     if draft.has_upserts(name) or not (layout.order or layout.day):
@@ -136,7 +143,8 @@ def compact(draft: Draft, name: str, keep: int = 0, above: int = 0) -> None:
     for place in draft.folders(name):
         for month in _months_in(place) or [None]:
             by_month[month].append(place)
-    crowded = [places for places in by_month.values() if len(places) > most]
+    thin = [place for place in draft.folders(name) if place.endswith(_THIN)]
+    crowded = [places for places in (*by_month.values(), thin) if len(places) > most]
     sizes = {place: Location(draft.spark, place).size() for place in set().union(*crowded)}
     merged = {place for places in crowded for place in sorted(places, key=sizes.get, reverse=True)[keep:]}
     if layout.day and by_month[None] and not keep:
