@@ -69,7 +69,7 @@ def _carry_ids(draft: Draft, table: Table, moves: DataFrame, films: DataFrame, s
     if files.found:
         moved = rekey(others, moves, "movie_id").select(stored.columns)
         is_per_film = table.primary_key == ("movie_id",)
-        moved = files.replace(moved, LAYOUTS[table.name], unchanged_facts=() if is_per_film else ["next_id"])
+        moved = files.replace(moved, LAYOUTS[table.name], [] if is_per_film else ["next_id"], new_keys=True)
         # Only the keys that new ids could break are checked.
         parent = draft.read(MOVIE.name) if table.foreign_key and sweep else None
         enforce(replace(table, unique=()), moved, files.other_rows if is_per_film else None, parent)

@@ -10,7 +10,7 @@ from boxreel.functions.sql import array_of, literal
 from boxreel.operators.joins import join_skewed
 from boxreel.plans.quality.matching import near_films
 from boxreel.plans.warehouse.children import CHILD_LOADS, ChildLoad
-from boxreel.plans.warehouse.load import load_delivery, open_warehouse
+from boxreel.plans.warehouse.load import open_warehouse
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import MOVIE
 from boxreel.sources.layout import materialize_with_months
@@ -51,7 +51,8 @@ def _replay(draft: Draft, load: ChildLoad, quarantine: Snapshot, max_days: int)
     held = quarantine.read(load.quarantine, if_absent=f"{load.feed.ddl}, reason string")
     orphans, films = held.where(_IS_ORPHAN).drop("reason"), draft.read(MOVIE.name)
     fits = materialize(_fitting_films(load.typed(orphans).select(*load.film).distinct(), films, max_days))
-    given = draft.write(f"{load.table.name}_resolutions", fits.where("films = 1").drop("films"), append=True)
+    given, log = fits.where("films = 1").drop("films"), f"{load.table.name}_resolutions"
+    draft.write(log, given.subtract(draft.read(log)) if draft.has(log) else given, append=True)
 
     # An ambiguous name is found too, but without an id.
     tied = load.resolve(orphans, given.unionByName(fits.where("films > 1").select(*load.film), True))
@@ -95,5 +96,7 @@ def recover_orphan_rows(
     """Load staged figures and reviews, then ``replay_quarantine``. Without a ``warehouse`` this is a trial run."""
     delivery = Store(spark, staging)
     target = open_warehouse(delivery, warehouse)
-    load_delivery(delivery, target, with_listings=False)
+    with target.new_version() as draft:
+        films = draft.read(MOVIE.name)
+        in_parallel(spark, [partial(load.load, draft, delivery.read(load.feed.table), films) for load in CHILD_LOADS])
     return _recover(target, target, max_days)

@@ -88,12 +88,16 @@ class Layout:
         draft.register(name, places, rows.schema, append, asdict(self))
         return draft.read_places(name, places)
 
-    def write_files(self, draft: Draft, name: str, rows: DataFrame) -> list[str]:
-        """Write rows for a table without adding them to it, and tell the folders that they are in."""
+    def write_files(self, draft: Draft, name: str, rows: DataFrame, in_ranges: bool = False) -> list[str]:
+        """Write rows for a table without adding them to it, and tell the folders that they are in.
+
+        Rows that come ``in_ranges`` already, as those of the table's own files do, need no shuffle to be ordered.
+        """
         folder = draft.new_folder(name)
         if not self.day:
-            arranged = rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order) if self.order else rows
-            write_parquet(arranged, folder, file_rows=self.file_rows)
+            if self.order:
+                rows = (rows if in_ranges else rows.repartitionByRange(*self.order)).sortWithinPartitions(*self.order)
+            write_parquet(rows, folder, file_rows=self.file_rows)
             return [folder]
         dated = derive(rows, _month=month_of(self.day))
         counts = dict(aggregate(dated, ["_month"], n="count(*)").collect())

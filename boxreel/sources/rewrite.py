@@ -55,11 +55,13 @@ class AffectedFiles:
     def other_rows(self) -> DataFrame:
         return self._read(self._kept)
 
-    def replace(self, rows: DataFrame, layout: Layout = Layout(), unchanged_facts: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, layout: Layout = Layout(), unchanged_facts: Sequence[str] = (), new_keys: bool = False
+    ) -> DataFrame:
         """Put ``rows`` in the place of all the rows of the affected files, and return them as written."""
         draft, name, layout = self._draft, self._name, layout.unless_set(self._draft, self._name)
         facts = {fact: value for fact, value in draft.facts(name).items() if fact in unchanged_facts}
-        written = layout.write_files(draft, name, rows)
+        written = layout.write_files(draft, name, rows, in_ranges=self.found and not new_keys)
         # If no file is replaced this is a plain append, which the table's streams can follow.
         places = self._kept + written if self.found else written
         draft.register(name, places, rows.schema, append=not self.found, layout=asdict(layout))

@@ -72,7 +72,7 @@ def test_thin_months_share_a_partition_and_a_hot_one_is_split(spark):
     with store.new_version() as draft:
         layout.write(draft, "t", rows)
     names = [place.rpartition("=")[2] for place in store.folders("t")]
-    assert names == ["0000-01_0001-02", "0001-03_0001-03", "2020-06_2020-06"]
+    assert names == ["0000-01_0001-02", "0001-03_0001-03_thin", "2020-06_2020-06"]
     assert rows_of(store.read("t")) == rows_of(rows)
     months = [layout.read_months(store, "t", [month_number(name)], "") for name in ("0001-02", "2020-06", "2020-07")]
     assert [month.count() for month in months] == [33, 900, 0]
@@ -139,10 +139,12 @@ def test_bucketed_tables_are_joined_without_an_exchange_until_they_change(spark,
     assert "Exchange" not in release_dataset(Store(spark, folder))._jdf.queryExecution().executedPlan().toString()
     dataset = release_study_dataset(spark, folder)
     assert_as_expected(release_study_dataset, dataset, folder)
+    delivery = write_tables(tmp_path / "delivery", userreviews_raw=[("u/3", "7", "new", "20/4/2022")])
     for warehouse in (folder, plain):
-        load_user_reviews(spark, warehouse, warehouse)
+        load_user_reviews(spark, delivery, warehouse)
     after = rows_of(release_study_dataset(spark, folder))
-    assert after == rows_of(release_study_dataset(spark, plain)) != rows_of(dataset)
+    assert after == rows_of(release_study_dataset(spark, plain))
+    assert after != rows_of(dataset)
 
 
 def test_the_study_on_buckets_equals_the_plain_one(spark, sample):

@@ -76,3 +76,14 @@ def test_orphans_that_fit_one_film_are_loaded_and_the_others_wait(spark, tmp_pat
         draft.write("movie", spark.createDataFrame(arrow_table("movie", [(5, "u/later", "Later", DAY)])), append=True)
     assert rows_of(replay_quarantine(spark, folder)) == [("user_reviews", 5, "cy", DAY, [6])]
     assert Store(spark, folder).read("user_reviews").select("review_id").distinct().count() == 3
+
+
+def test_a_quarantine_may_lie_in_another_folder_and_a_rerun_inserts_nothing(spark, tmp_path):
+    warehouse = write_tables(tmp_path / "warehouse", movie=[(1, "u", "One", DAY)])
+    staged = spark.createDataFrame(arrow_table("userreviews_raw", [("U/", "4", "ann", "1/2/2020")]))
+    for inserted in (1, 0):
+        held = {"user_reviews_quarantine": staged.selectExpr("*", "'unknown_film' AS reason")}
+        quarantine = Store(spark, tmp_path / "held").publish(held).path
+        assert replay_quarantine(spark, warehouse, quarantine).count() == inserted
+        assert Store(spark, quarantine).read("user_reviews_quarantine").isEmpty()
+    assert rows_of(Store(spark, warehouse).read("user_reviews_resolutions")) == [("U/", 1)]
