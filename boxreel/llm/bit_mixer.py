@@ -9,7 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from boxreel.llm.arrays import owners
+from boxreel.llm.arrays import owners, ranges
+
+# The weights that a document may give to its shorter contexts alone, which carry over better to unfamiliar text.
+LEANINGS = np.float32([0, 0.15, 0.4, 0.8])
 
 # Log-odds travel as signed bytes, in steps of this size.
 _ODDS_STEP = np.float32(1 / 12)
@@ -19,11 +22,11 @@ _CONFIDENCE_COUNTS = (1, 3, 16, 128)
 # The adaptive map has a knot at every whole log-odds up to this size.
 _MAP_RANGE = 8
 _KNOTS = 2 * _MAP_RANGE + 2
-_BITS_LEFT = np.arange(7, -1, -1)
+# For each bit of each byte, where the curve starts that the bits before it select.
+_CURVES = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)) * _KNOTS
 _UPDATES_PER_LESSON = 1024
-_WEIGHT_RATE, _MAP_RATE, _DOCUMENT_RATE = 0.03, 0.05, 0.02
-_TRAINING_DAMPING, _DOCUMENT_DAMPING = 4.0, 500.0
-_BYTES_PER_UPDATE, _DOCUMENTS_ABREAST = 64, 48
+_WEIGHT_RATE, _MAP_RATE, _DAMPING = 0.03, 0.05, 4.0
+_BYTES_PER_UPDATE = 64
 # Log-odds beyond which a bit is certain, and still far from overflowing a float.
 _CERTAIN = np.float32(60)
 
@@ -44,14 +47,14 @@ def gate_terms(predictors: int) -> np.ndarray:
 
 
 class Predictions(NamedTuple):
-    """For some ``symbols``, which are bytes, and each of their eight bits: every predictor's ``odds`` and the gate."""
+    """The ``gates`` for the eight bits of some ``symbols``, which are bytes, and per predictor their ``odds``."""
 
     symbols: np.ndarray
     odds: np.ndarray
     gates: np.ndarray
 
-    def take(self, rows: np.ndarray | slice) -> "Predictions":
-        return Predictions(*(column[rows] for column in self))
+    def take(self, rows: np.ndarray) -> "Predictions":
+        return Predictions(self.symbols[rows], self.odds[:, rows], self.gates[rows])
 
     @property
     def bits(self) -> np.ndarray:
@@ -65,14 +68,13 @@ def _probability(odds: np.ndarray) -> np.ndarray:
 class _Descent:
     """Gradient steps that shrink with the gradients seen so far (Duchi, Hazan and Singer, 2011)."""
 
-    def __init__(self, values: np.ndarray, rate: float, damping: float):
-        self._values, self._rate, self._squares = values, rate, np.full_like(values, damping)
+    def __init__(self, values: np.ndarray, rate: float):
+        self._values, self._rate, self._squares = values, rate, np.full_like(values, _DAMPING)
 
-    def step(self, gradient: np.ndarray) -> None:
-        """Move as many of the leading values as there are gradients."""
-        moved = slice(len(gradient))
-        self._squares[moved] += gradient**2
-        self._values[moved] += self._rate * gradient / np.sqrt(self._squares[moved])
+    def step(self, places: np.ndarray, pulls: np.ndarray) -> None:
+        gradient = np.bincount(places.ravel(), pulls.ravel(), len(self._values))
+        self._squares += gradient**2
+        self._values += self._rate * gradient / np.sqrt(self._squares)
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,12 @@ class Mixer:
 
     def _mixed(self, given: Predictions) -> np.ndarray:
         weights = self._weights.take(given.gates, axis=0)
-        return np.einsum("nbk,nbk->nb", weights, given.odds.astype(np.float32)) * _ODDS_STEP
+        return np.einsum("nbk,knb->nb", weights, given.odds.astype(np.float32)) * _ODDS_STEP
 
     def _refined(self, given: Predictions, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The log-odds after the map, the knot below each, and how far it lies towards the next."""
-        share, knot = np.modf(mixed.clip(-_MAP_RANGE, _MAP_RANGE) + _MAP_RANGE)
-        bits_so_far = (given.symbols.astype(np.int64)[:, None] + 256) >> (_BITS_LEFT + 1)
-        knot = bits_so_far * _KNOTS + knot.astype(np.int64)
+        place = mixed.clip(-_MAP_RANGE, _MAP_RANGE) + _MAP_RANGE
+        knot, share = _CURVES.take(given.symbols, axis=0) + place.astype(np.int64), place - np.floor(place)
         return mixed + (1 - share) * self._map.take(knot) + share * self._map.take(knot + 1), knot, share
 
     def learn(self, lesson: Predictions, counts: np.ndarray) -> None:
@@ -114,44 +115,37 @@ class Mixer:
         """
         visits = np.ceil(counts / counts.mean()).astype(np.int64)
         importance = counts / counts.mean() / visits
-        weights = _Descent(self._weights.reshape(-1), _WEIGHT_RATE, _TRAINING_DAMPING)
-        curves = _Descent(self._map, _MAP_RATE, _TRAINING_DAMPING)
+        weights, curves = _Descent(self._weights.reshape(-1), _WEIGHT_RATE), _Descent(self._map, _MAP_RATE)
         stream = np.random.default_rng(0).permutation(owners(visits))
         for rows in np.array_split(stream, min(_UPDATES_PER_LESSON, len(stream))):
             given = lesson.take(rows)
             mixed = self._mixed(given)
             refined, knot, share = self._refined(given, mixed)
             mixed_error, error = (given.bits - _probability(np.stack([mixed, refined]))) * importance[rows, None]
-            used = given.gates.astype(np.int64)[..., None] * self.predictors + np.arange(self.predictors)
-            weights.step(np.bincount(used.ravel(), (mixed_error[..., None] * given.odds * _ODDS_STEP).ravel()))
-            curves.step(np.bincount(np.ravel([knot, knot + 1]), np.ravel([(1 - share) * error, share * error])))
+            used = given.gates * np.int64(self.predictors) + np.arange(self.predictors)[:, None, None]
+            weights.step(used, mixed_error * given.odds * _ODDS_STEP)
+            curves.step(np.stack([knot, knot + 1]), np.stack([1 - share, share]) * error)
 
-    def opinions(self, given: Predictions) -> np.ndarray:
-        """Two log-odds for each bit that really came: the refined mix, and the mean of the shorter contexts alone."""
-        shorter = sum(given.odds[..., predictor] * _ODDS_STEP for predictor in range(self.predictors // 2))
-        both = np.stack([self._refined(given, self._mixed(given))[0], shorter / (self.predictors // 2)], axis=1)
-        return both * (2 * given.bits.view(np.int8) - 1)[:, None]
+    def costs(self, given: Predictions) -> np.ndarray:
+        """The nats that each byte costs, for each of the ``LEANINGS`` from the refined mix to the shorter contexts."""
+        against = 1 - 2 * given.bits.astype(np.float32)
+        refined = against * self._refined(given, self._mixed(given))[0]
+        shorter = against * given.odds[: self.predictors // 2].mean(axis=0, dtype=np.float32) * _ODDS_STEP
+        doubts = np.minimum(refined + LEANINGS[:, None, None] * (shorter - refined), _CERTAIN)
+        return np.einsum("lnb->nl", np.log1p(np.exp(doubts)))
 
 
-def adaptive_surprise(opinions: np.ndarray, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The nats that each document costs, given as its ``rows`` of ``Mixer.opinions`` from its start on.
+def adaptive_surprise(costs: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The nats of each document, from the ``Mixer.costs`` of its bytes. What lies between documents must cost nothing.
 
-    A last mixer belongs to the document. It begins by trusting the refined mix, and in unfamiliar
-    text leans towards the shorter contexts. It learns from the bits so far, never from later ones,
-    so the result is a true probability and depends on no other document.
+    The last mixing weight belongs to the document. It begins by trusting the refined mix, and after
+    every few bytes moves to the leaning that has cost least so far (Kalai and Vempala, 2005). It never
+    learns from later bytes, so the result is a true probability and depends on no other document.
     """
-    totals, by_length = np.zeros(len(starts)), np.argsort(-lengths)
-    for first in range(0, len(starts), _DOCUMENTS_ABREAST):
-        documents = by_length[first : first + _DOCUMENTS_ABREAST]
-        weights = np.tile(np.float32([1, 0]), (len(documents), 1))
-        descent = _Descent(weights, _DOCUMENT_RATE, _DOCUMENT_DAMPING)
-        for done in range(0, lengths[documents[0]], _BYTES_PER_UPDATE):
-            documents, places = documents[lengths[documents] > done], done + np.arange(_BYTES_PER_UPDATE)
-            current = opinions.take(rows.take(starts[documents, None] + places, mode="clip"), axis=0)
-            inputs = current.transpose(0, 2, 1, 3).reshape(len(documents), 2, -1)
-            belief = (weights[: len(documents), None] @ inputs).reshape(len(documents), -1, 8)
-            belief[places >= lengths[documents, None]] = _CERTAIN
-            against = np.exp(-belief.clip(-_CERTAIN, _CERTAIN)).reshape(len(documents), -1)
-            totals[documents] += np.log1p(against).sum(axis=1)
-            descent.step((inputs @ (against / (1 + against))[..., None])[..., 0])
-    return totals
+    updates = -(-lengths // _BYTES_PER_UPDATE)
+    document, turn = owners(updates), ranges(0, updates)
+    firsts = starts[document] + turn * _BYTES_PER_UPDATE
+    spent = np.column_stack([np.add.reduceat(column, firsts) for column in costs.T]).astype(float)
+    before = spent.cumsum(axis=0) - spent
+    leaders = (before - before[turn == 0][document]).argmin(axis=1)
+    return np.bincount(document, spent[np.arange(len(spent)), leaders])

@@ -28,22 +28,22 @@ from boxreel.llm.arrays import (
     eight_bytes,
     numbers,
     offsets_of,
-    portions,
     scramble,
     tally,
     text_portions,
 )
-from boxreel.llm.bit_mixer import Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
+from boxreel.llm.bit_mixer import LEANINGS, Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
 from boxreel.llm.blocks import Blocks, Columns, Inbox, Shards, packed, packet_columns, packets, with_columns
 from boxreel.llm.documents import TEXT, texts
 from boxreel.llm.scratch import settle
+from boxreel.llm.slot_tables import Places, distinct_among
 from boxreel.runtime import shuffle_partitions, write_and_measure
 
 # These bytes never occur in UTF-8, so they can mark the two ends of a text.
 START, END = 0xFE, 0xFF
 
-_BLOCK_BYTES, _STEP_BYTES = 16 << 20, 2 << 20
-_GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 250_000, 4096
+_BLOCK_BYTES, _COUNTED_BYTES, _STEP_BYTES = 16 << 20, 2 << 20, 64 << 10
+_GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 250_000, 2048
 _EVIDENCE = {"odds": "bigint", "confidence": "bigint"}
 
 
@@ -52,10 +52,10 @@ def _framed(text: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return ascii_lower(data), offsets
 
 
-def _grams(data: np.ndarray, order: int) -> Iterator[np.ndarray]:
+def _grams(data: np.ndarray, order: int, step: int = 2 * _STEP_BYTES) -> Iterator[np.ndarray]:
     """Every byte with the ``order`` before it, a stretch at a time. Those that straddle two texts end in ``START``."""
-    for start in range(0, len(data) - order, _STEP_BYTES):
-        stretch = data[start : start + _STEP_BYTES + order]
+    for start in range(0, len(data) - order, step):
+        stretch = data[start : start + step + order]
         yield (eight_bytes(stretch, ">")[:-order] >> 8 * (7 - order)).view(np.int64)
 
 
@@ -73,7 +73,7 @@ def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[pa.RecordBat
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, 2 * _BLOCK_BYTES):
-        yield from _sums(*zip(*map(tally, _grams(_framed(batch["text"], order)[0], order))))
+        yield from _sums(*zip(*map(tally, _grams(_framed(batch["text"], order)[0], order, _COUNTED_BYTES))))
 
 
 def _count_contexts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +113,18 @@ def _evidence(shards: Shards, requests: DataFrame, counts: DataFrame, leave_out:
     return shards.in_shards(partial(_testify, leave_out), packet_columns(**_EVIDENCE), sent)
 
 
-def _predictions(grams: np.ndarray, order: int, asker: Inbox) -> Predictions:
-    _, said, sureness = map(numbers, asker.open(*_EVIDENCE).columns)
-    place, terms = pd.Index(_wanted(grams, order)).get_indexer, gate_terms(order + 1)
-    odds, gates = np.empty((len(grams), 8, order + 1), np.int8), np.zeros((len(grams), 8), np.int16)
-    for predictor, places in enumerate(map(place, _context_keys(grams, order))):
-        odds[..., predictor] = said[places].view(np.int8).reshape(-1, 8)
-        gates += terms[sureness[places].view(np.int8).reshape(-1, 8)]
-    return Predictions(grams.astype(np.uint8), odds, gates)
+class _Predictors:
+    """The answers to a request for some grams."""
+
+    def __init__(self, grams: np.ndarray, order: int, asker: Inbox):
+        _, self._odds, sureness = map(numbers, asker.open(*_EVIDENCE).columns)
+        self._order, self._places = order, Places(_wanted(grams, order))
+        self._gate_terms = gate_terms(order + 1)[sureness.view(np.int8)].reshape(-1, 8)
+
+    def on(self, grams: np.ndarray) -> Predictions:
+        places = self._places.of(np.concatenate([*_context_keys(grams, self._order)])).reshape(-1, len(grams))
+        gates = self._gate_terms.take(places, axis=0).sum(axis=0, dtype=np.int16)
+        return Predictions(grams.astype(np.uint8), self._odds.take(places)[..., None].view(np.int8), gates)
 
 
 def _lesson(inbox: Inbox) -> Iterator[np.ndarray]:
@@ -129,31 +133,31 @@ def _lesson(inbox: Inbox) -> Iterator[np.ndarray]:
 
 def _learn(order: int, inbox: Inbox) -> Columns:
     (grams, counts), mixer = _lesson(inbox), Mixer.untrained(order + 1)
-    mixer.learn(_predictions(grams, order, inbox), counts)
+    mixer.learn(_Predictors(grams, order, inbox).on(grams), counts)
     places = np.arange(len(mixer.parameters))
     return {"place": places, "value": mixer.parameters, "n": np.full(len(places), counts.sum())}
 
 
+def _few_at_a_time(documents: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_framed(some["text"], order) for some in text_portions([documents], _STEP_BYTES))
+
+
 def _distinct_grams(documents: pa.RecordBatch, order: int) -> np.ndarray:
-    return distinct(np.concatenate([*map(distinct, _grams(_framed(documents["text"], order)[0], order))]))
+    return distinct_among(grams for data, _ in _few_at_a_time(documents, order) for grams in _grams(data, order))
 
 
 def _score(mixer: Mixer, documents: pa.RecordBatch, block: Inbox) -> Columns:
     order = mixer.predictors - 1
     grams = _distinct_grams(documents, order)
-    given, opinions = _predictions(grams, order, block), np.empty((len(grams), 2, 8), np.float32)
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        some = slice(start, start + _GRAMS_AT_ONCE)
-        opinions[some] = mixer.opinions(given.take(some))
-    place, nats = pd.Index(grams).get_indexer, []
-    lengths = numbers(pc.binary_length(documents["text"])).astype(np.int64) + 1
-    # Texts are walked side by side, so those of like length go together.
-    by_length = np.argsort(lengths)
-    for some in portions(lengths[by_length], _STEP_BYTES):
-        data, offsets = _framed(documents["text"].take(by_length[some]), order)
-        rows = np.concatenate([*map(place, _grams(data, order))])
-        nats.append(adaptive_surprise(opinions, rows, offsets[:-1], np.diff(offsets) - order))
-    bits = np.concatenate(nats)[np.argsort(by_length)] / math.log(2)
+    predictors, costs = _Predictors(grams, order, block), np.empty((len(grams), len(LEANINGS)), np.float32)
+    for some in (slice(start, start + _GRAMS_AT_ONCE) for start in range(0, len(grams), _GRAMS_AT_ONCE)):
+        costs[some] = mixer.costs(predictors.on(grams[some]))
+    costs[grams & 0xFF == START] = 0
+    places, nats = Places(grams), []
+    for data, offsets in _few_at_a_time(documents, order):
+        spent = costs.take(np.concatenate([*map(places.of, _grams(data, order))]), axis=0)
+        nats.append(adaptive_surprise(spent, offsets[:-1], np.diff(offsets) - order))
+    bits, lengths = np.concatenate(nats) / math.log(2), numbers(pc.binary_length(documents["text"])) + 1
     carried = dict(zip(documents.column_names, documents.columns))
     return {**carried, "n_bytes": lengths, "bits": bits, "bits_per_byte": bits / lengths}
 

@@ -5,11 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from boxreel.llm.bit_mixer import Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
+from boxreel.llm.bit_mixer import LEANINGS, Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
 from boxreel.llm.context_mixing import END, START, ContextMixingModel
 from boxreel.llm.duckdb_sql import UNIGRAM_SCORES
 from boxreel.llm.jobs import score_likelihood
+from boxreel.llm.slot_tables import Places, distinct_among
 from boxreel.llm.unigrams import unigram_scores
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, read_pandas, rows_of
@@ -30,18 +33,16 @@ def steps(text: str | None):
 def bits_by_hand(mixer: Mixer, seen: Counter, text: str | None) -> float:
     """One bit after the other, with plain counts and no hashes, blocks or batches."""
     curves, gated = mixer.parameters[: 256 * 18].reshape(256, 18), mixer.parameters[256 * 18 :].reshape(-1, ORDER + 1)
-    total, own, gradient, squares = 0.0, np.array([1.0, 0.0]), 0, 500
+    total, leader, spent = 0.0, 0, np.zeros(len(LEANINGS))
     for number, (contexts, bit) in enumerate(steps(text), start=1):
         zeros, ones = (np.array([seen[context, value] for context in contexts]) for value in (0, 1))
         odds = log_odds(zeros, ones) / 12
         mixed = gated[gate_terms(ORDER + 1)[confidence(zeros + ones)].sum()] @ odds
         refined = mixed + np.interp(mixed, np.arange(-8, 9), curves[int("1" + contexts[0][1], 2), :17])
-        opinions = np.array([refined, odds[:2].mean()])
-        one = 1 / (1 + math.exp(-own @ opinions))
-        total, gradient = total - math.log2(one if bit else 1 - one), gradient + (bit - one) * opinions
-        if number % 512 == 0:
-            squares = squares + gradient**2
-            own, gradient = own + 0.02 * gradient / np.sqrt(squares), 0
+        one = 1 / (1 + np.exp(-(1 - LEANINGS) * refined - LEANINGS * odds[:2].mean()))
+        costs = -np.log2(one if bit else 1 - one)
+        total, spent = total + costs[leader], spent + costs
+        leader = leader if number % 512 else spent.argmin()
     return total
 
 
@@ -72,10 +73,11 @@ def test_the_next_byte_has_probabilities_that_add_up_to_one(model):
     """After 64 bytes the weights have adapted. The 256 texts then differ only in their last byte."""
     draw, symbols = np.random.default_rng(0), np.arange(256, dtype=np.uint8)
     node = (np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)) - 1
-    odds, gates = draw.integers(-30, 30, (255, ORDER + 1)).astype(np.int8), draw.integers(0, 5, 255)
-    rows = np.column_stack([np.tile(draw.integers(0, 256, 64), (256, 1)), symbols]).ravel()
-    given, starts = model.mixer.opinions(Predictions(symbols, odds[node], gates[node])), 65 * np.arange(256)
-    before, after = (adaptive_surprise(given, rows, starts, np.full(256, length)) for length in (64, 65))
+    odds, gates = draw.integers(-30, 30, (ORDER + 1, 255)).astype(np.int8), draw.integers(0, 5, 255)
+    costs, start = model.mixer.costs(Predictions(symbols, odds[:, node], gates[node])), draw.integers(0, 256, 64)
+    texts = np.column_stack([np.tile(start, (256, 1)), symbols])
+    before = adaptive_surprise(costs[start], np.array([0]), np.array([64]))
+    after = adaptive_surprise(costs[texts.ravel()], 65 * np.arange(256), np.full(256, 65))
     assert np.exp(before - after).sum() == pytest.approx(1, rel=1e-4)
 
 
@@ -86,6 +88,12 @@ def test_without_training_text_a_first_byte_costs_eight_bits(spark):
     assert blank.score(nothing).count() == unigram_scores(nothing.selectExpr("*", "true AS held_out")).count() == 0
 
 
+@given(st.lists(st.integers(0, 2**56), min_size=1))
+def test_slot_tables_find_every_value(values):
+    known = distinct_among([np.array(values)] * 2)
+    assert known.tolist() == sorted(set(values)) and known[Places(known).of(np.array(values))].tolist() == values
+
+
 def test_word_scores_by_hand(spark):
     rows = [(1, "a A\xa0b"), (1, "a A\xa0b"), (None, None), (2, "A new\nÉ"), (3, "a " * 100_000)]
     result = unigram_scores(documents(spark, rows).selectExpr("*", "doc_id > 1 AS held_out"))
