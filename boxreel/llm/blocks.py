@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from boxreel.functions.frames import aggregate, derive, project
 from boxreel.llm.arrays import as_binary, as_lists, bytes_of, numbers, runs
-from boxreel.llm.scratch import settle
+from boxreel.llm.scratch import settle, settle_in_buckets
 from boxreel.runtime import shuffle_partitions
 
 _LEAST_BLOCK_BYTES = 256 << 10
@@ -45,9 +45,14 @@ def with_columns(rows: DataFrame, **kinds: str) -> str:
     return ", ".join(map(" ".join, {**dict(rows.drop("text").dtypes), **kinds}.items()))
 
 
+def by_target(targets: np.ndarray) -> np.ndarray:
+    """The order in which ``packets`` sends rows, and in which answers return. Narrow numbers sort by radix."""
+    return np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+
+
 def packets(origin: int, targets: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
     """One packet per target, holding its rows of ``columns`` in their given order."""
-    order = np.argsort(targets, kind="stable")
+    order = by_target(targets)
     starts, lengths = runs(targets[order])
     rows = pa.table(columns).take(order)
     lists = {name: as_lists(rows[name].combine_chunks(), lengths) for name in columns}
@@ -143,10 +148,10 @@ class Shards:
 
     def __init__(self, count: int, parallel: int):
         self.count = count
-        self._tasks = math.ceil(count / min(max(count // parallel, 1), _MOST_BLOCKS_PER_TASK))
+        self.tasks = math.ceil(count / min(max(count // parallel, 1), _MOST_BLOCKS_PER_TASK))
 
     def _delivered(self, sent: DataFrame):
-        return sent.repartitionById(self._tasks, "target").groupBy("target")
+        return sent.repartitionById(self.tasks, "target").groupBy("target")
 
     def in_shards(self, work: Callable[[Inbox], Columns], columns: str, requests: DataFrame) -> DataFrame:
         """Run ``work`` on the rows of ``requests`` that have the same ``target``."""
@@ -213,3 +218,23 @@ class Blocks(Shards):
 
         requests = self.in_blocks(ask, packet_columns(key="bigint", n="int"))
         return self.in_shards(add_up, packet_columns(total="int"), requests)
+
+
+class Residents:
+    """One large stored row for each block, known by its ``target``. Passes over them shuffle only what they send."""
+
+    def __init__(self, blocks: Blocks, rows: DataFrame):
+        self._count, self.rows = blocks.count, settle_in_buckets(rows, "target", blocks.tasks)
+
+    def visit(
+        self, work: Callable[[pa.StructScalar, Inbox], Iterable[Columns]], columns: str, sent: DataFrame
+    ) -> DataFrame:
+        """Run ``work`` on each resident and what was ``sent`` to it. Columns that one of its results lacks are null."""
+        schema, count = to_arrow_schema(StructType.fromDDL(columns)), self._count
+
+        def run(resident: pa.Table, received: pa.Table) -> pa.Table:
+            results = work(resident.to_struct_array()[0], Inbox(resident["target"][0].as_py(), count, received))
+            typed = [pa.table(result).cast(pa.schema(map(schema.field, result))) for result in results]
+            return pa.concat_tables([schema.empty_table(), *typed], promote_options="default")
+
+        return self.rows.groupBy("target").cogroup(sent.groupBy("target")).applyInArrow(run, columns)

@@ -1,14 +1,13 @@
-"""Count the frequent phrases of a corpus exactly, and rank them as collocations.
+"""Count all frequent phrases of a corpus, and rank them as collocations.
 
 Each block of documents becomes a stored FM-index over word ids. Phrases then grow by one word per
 pass: every index extends its intervals in both directions, the counts are summed across all of them,
 and only what is frequent in the whole corpus grows on. A phrase that is frequent overall is found
-even if no block holds it twice, and the many rare phrases never leave their index.
-
-The sums that prune go by hash, where a collision can only let a phrase through. The sums that are
-reported go by the phrases themselves.
+even if no block holds it twice. Counts travel under hashes, and a frequent phrase is spelled out by
+just one of the blocks that have it.
 """
 
+import io
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,24 +19,27 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import aggregate, derive, project, union_all
-from boxreel.llm.arrays import as_binary, as_lists, ascii_lower, bytes_of, numbers, portions, scramble
-from boxreel.llm.blocks import Blocks, Columns, Inbox, packet_columns, packets
+from boxreel.llm.arrays import as_binary, ascii_lower, bytes_of, changes, numbers, portions, scramble
+from boxreel.llm.blocks import Blocks, Columns, Inbox, Residents, by_target, packet_columns, packets
 from boxreel.llm.documents import texts
 from boxreel.llm.fm_index import BREAK, FmIndex, Phrases, burrows_wheeler
 from boxreel.llm.scratch import settle
 from boxreel.llm.shingles import hashed_words
 from boxreel.operators.joins import join_skewed
-from boxreel.runtime import shuffle_partitions
+from boxreel.runtime import shuffle_partitions, small_table
 
 # No phrase runs across one of these characters.
 STOPS = b".,;:!?\n\x0b\x0c\r"
 UNKNOWN_LANGUAGE = "und"
 
-_BLOCK_BYTES, _PORTION_BYTES = 12 << 20, 512 << 10
+_BLOCK_BYTES, _PORTION_BYTES = 8 << 20, 256 << 10
 _IS_STOP, _IS_LETTER = np.isin(np.arange(256), [*STOPS]), ~np.isin(np.arange(256), [*STOPS, *b" \t"])
-_INDEX = """target int, forward binary, backward binary, words array<string>, keys array<bigint>,
-    word_langs array<int>, langs array<string>, totals array<bigint>"""
-_ASKED = f"{packet_columns(key='bigint', n='int')}, length int, intervals array<int>"
+# A shard's verdict on a phrase is one of these or, for the block that is to report it, its total.
+_RARE, _FREQUENT = 0, -1
+_INDEX = "target int, forward binary, backward binary, vocabulary binary, langs array<string>, totals array<bigint>"
+# A pass gives three kinds of rows: the next candidates' counts, the intervals they grew from, and reports.
+_PASS = f"""{packet_columns(key="bigint", n="int")}, length int, intervals binary,
+    lang string, phrase string, n_words int, occurrences bigint"""
 
 
 def _split(text: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -51,103 +53,102 @@ def _split(text: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         yield words, stops[1:] > 0, np.diff(starts.searchsorted(offsets))
 
 
-class _Words:
-    """A block's text as ``ids``. The same letters in two languages are two words, each with a corpus-wide key."""
-
-    def __init__(self, documents: pa.RecordBatch):
-        words, is_last, counts = zip(*_split(documents["text"]))
-        spelled, languages = pc.dictionary_encode(pa.concat_arrays(words)), pc.dictionary_encode(documents["lang"])
-        self.is_last, self.langs = np.concatenate(is_last), languages.dictionary
-        language = np.repeat(numbers(languages.indices), np.concatenate(counts))
-        self.totals = np.bincount(language, minlength=len(self.langs))
-        self.ids, pairs = pd.factorize(numbers(spelled.indices).astype(np.int64) * len(self.langs) + language)
-        self.words, self.word_langs = spelled.dictionary.take(pairs // len(self.langs)), pairs % len(self.langs)
-        salts = np.array([xxhash.xxh3_64_intdigest(name) for name in self.langs.to_pylist()], np.uint64)
-        hashes = np.concatenate([salts[:0], *(some for some, _ in hashed_words(self.words))])
-        self.keys = scramble(hashes + salts[self.word_langs]).view(np.int64)
-        self.by_key = np.argsort(self.keys, kind="stable")
-
-
-def _count_words(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    block = _Words(documents)
-    return block.keys[block.by_key], np.bincount(block.ids)[block.by_key]
-
-
-def _build_index(min_count: int, max_words: int, documents: pa.RecordBatch, inbox: Inbox) -> Columns:
-    """A rare word is in no frequent phrase, so it parts the text like a stop."""
-    block = _Words(documents)
-    kept, renamed = block.by_key[numbers(inbox.open("total")["total"]) >= min_count], np.full(len(block.keys), BREAK)
-    renamed[kept] = 1 + np.arange(len(kept))
-    text = np.insert(renamed[block.ids], np.flatnonzero(block.is_last) + 1, BREAK)
-    text = np.append(text[(text != BREAK) | (np.roll(text, -1) != BREAK)], BREAK)
-    zipped = partial(pa.Codec("zstd", 1).compress, asbytes=True)
-    lists = {
-        "words": block.words.take(kept),
-        "keys": block.keys[kept],
-        "word_langs": block.word_langs[kept],
-        "langs": block.langs,
-        "totals": block.totals,
-    }
+def _zipped(values: np.ndarray) -> bytes:
+    """The same bytes of all numbers are put together, since the higher ones compress well."""
+    return pa.Codec("zstd", 1).compress(values.astype(np.int32).view(np.uint8).reshape(-1, 4).T.ravel(), asbytes=True)
+
+
+def _unzipped(stored: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(pa.input_stream(stored.as_buffer(), "zstd").read(), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view(np.int32).ravel()
+
+
+def _build_index(max_words: int, documents: pa.RecordBatch, block: Inbox) -> Columns:
+    """The same letters in two languages are two words, with an id each."""
+    words, is_last, counts = zip(*_split(documents["text"]))
+    spelled, languages = pc.dictionary_encode(pa.concat_arrays(words)), pc.dictionary_encode(documents["lang"])
+    language, kinds = np.repeat(numbers(languages.indices), np.concatenate(counts)), len(languages.dictionary)
+    ids, pairs = pd.factorize(numbers(spelled.indices).astype(np.int64) * kinds + language, size_hint=1 << 16)
+    text = np.append(np.insert(ids.astype(np.int32) + 1, np.flatnonzero(np.concatenate(is_last)) + 1, BREAK), BREAK)
+    word_langs = pa.DictionaryArray.from_arrays(pairs % kinds, languages.dictionary)
+    vocabulary, stored = pa.table({"word": spelled.dictionary.take(pairs // kinds), "lang": word_langs}), io.BytesIO()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stored, vocabulary.schema, options=options) as writer:
+        writer.write(vocabulary)
     return {
-        "target": [inbox.number],
-        "forward": [zipped(burrows_wheeler(text, max_words - 1))],
-        "backward": [zipped(burrows_wheeler(text[::-1], max_words - 1))],
-        **{name: as_lists(values, [len(values)]) for name, values in lists.items()},
+        "target": [block.number],
+        "forward": [_zipped(burrows_wheeler(text, max_words - 1))],
+        "backward": [_zipped(burrows_wheeler(text[::-1], max_words - 1))],
+        "vocabulary": [stored.getvalue()],
+        "langs": [languages.dictionary.to_pylist()],
+        "totals": [np.bincount(language, minlength=kinds)],
     }
 
 
 class _Search:
-    """A stored index, with the frequent phrases that earlier passes found in it and the verdicts of the last one."""
-
-    def __init__(self, inbox: Inbox):
-        self._inbox = inbox
-        self._stored = inbox.rows.filter(pc.is_valid(inbox.rows["forward"])).to_struct_array()[0]
-        zipped = (pa.input_stream(self._stored[name].as_buffer(), "zstd") for name in ("forward", "backward"))
-        self._index = FmIndex(*(np.frombuffer(stream.read(), np.int32) for stream in zipped))
-
-    def _candidates(self, shorter: Phrases) -> tuple[Phrases, np.ndarray]:
-        """The phrases that could be frequent, and their keys, in the order in which shards answer."""
-        longer, word_keys = self._index.longer(shorter), numbers(self._stored["keys"].values).view(np.uint64)
-        keys = np.zeros(len(longer.counts), np.uint64)
+    """A stored index, opened for one pass."""
+
+    def __init__(self, stored: pa.StructScalar, inbox: Inbox):
+        self._inbox, self._index = inbox, FmIndex(_unzipped(stored["forward"]), _unzipped(stored["backward"]))
+        reader = pa.ipc.open_stream(stored["vocabulary"].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+        self._words, self._langs = (column.combine_chunks() for column in reader.read_all().columns)
+
+    def _word_keys(self, ids: np.ndarray) -> np.ndarray:
+        """By id, a corpus-wide hash for each of the given words."""
+        used, keys = np.flatnonzero(np.bincount(ids.ravel())), np.zeros(len(self._words) + 1, np.uint64)
+        salts = np.array([xxhash.xxh3_64_intdigest(name) for name in self._langs.dictionary.to_pylist()], np.uint64)
+        hashes = np.concatenate([salts[:0], *(some for some, _ in hashed_words(self._words.take(used - 1)))])
+        keys[used] = scramble(hashes + salts[numbers(self._langs.indices)[used - 1]])
+        return keys
+
+    def candidates(self, frequent: Phrases | None) -> tuple[Phrases, np.ndarray, np.ndarray]:
+        """The phrases of one more word that could be frequent too, their keys and their shards.
+
+        The shard is a second hash, so the more shards a corpus needs, the more bits tell two phrases apart.
+        """
+        longer = self._index.longer(frequent) if frequent else self._index.words()
+        word_keys, keys = self._word_keys((frequent or longer).words), np.uint64(0)
         for ids in longer.words.T:
-            keys = scramble(keys + word_keys[ids - 1])
-        order = np.sort(self._inbox.owner_of(keys.view(np.int64)) << 32 | np.arange(len(keys))) & (1 << 32) - 1
-        return longer.take(order), keys.view(np.int64)[order]
-
-    def _frequent(self) -> list[Phrases]:
-        """The frequent phrases of each length so far."""
-        found, rows = [self._index.words()], self._inbox.rows
-        if "intervals" in rows.column_names:
-            for level in rows.select(["length", "intervals"]).drop_null().sort_by("length").to_struct_array():
-                table = numbers(level["intervals"].values).astype(np.int64).reshape(-1, level["length"].as_py() + 3)
-                found.append(Phrases(table[:, :-3], *table[:, -3:].T))
-        if "frequent" in rows.column_names:
-            found.append(self._candidates(found[-1])[0].take(numbers(self._inbox.open("frequent")["frequent"])))
-        return found
-
-    def ask(self) -> Columns:
-        """Packets with the counts of the next candidates, and a row that keeps the phrases which they grew from."""
-        longest, number = self._frequent()[-1], self._inbox.number
-        candidates, keys = self._candidates(longest)
-        sent = packets(number, self._inbox.owner_of(keys), key=keys, n=candidates.counts)
-        kept = {"target": [number], "length": [longest.words.shape[1]], "intervals": [np.column_stack(longest).ravel()]}
-        return pa.concat_tables([pa.table(sent), pa.table(kept)], promote_options="default")
-
-    def spell(self) -> Columns:
-        words = self._stored["words"].values
-        langs = self._stored["langs"].values.take(self._stored["word_langs"].values)
-
-        def spelled(phrases: Phrases) -> pa.Table:
-            text = pc.binary_join_element_wise(*(words.take(ids - 1) for ids in phrases.words.T), " ")
-            return pa.table({"lang": langs.take(phrases.words[:, 0] - 1), "phrase": text, "n": phrases.counts})
-
-        return pa.concat_tables(map(spelled, self._frequent()))
-
-
-def _judge(min_count: int, shard: Inbox) -> Columns:
+            shorter_keys, keys = keys, scramble(keys + word_keys[ids])
+        return longer, keys.view(np.int64), self._inbox.owner_of((keys + shorter_keys).view(np.int64))
+
+    def spelled(self, phrases: Phrases) -> Columns:
+        words = [self._words.take(ids - 1) for ids in phrases.words.T]
+        return {
+            "lang": self._langs.take(phrases.words[:, 0] - 1).dictionary_decode(),
+            "phrase": pc.binary_join_element_wise(*words, b" "),
+            "n_words": np.full(len(phrases.counts), len(words)),
+            "occurrences": phrases.counts,
+        }
+
+
+def _advance(max_words: int, stored: pa.StructScalar, inbox: Inbox) -> Iterator[Columns]:
+    """Take up the kept intervals, follow the verdicts since, report what they found, and ask about longer phrases."""
+    search, frequent = _Search(stored, inbox), None
+    if kept := inbox.rows.select(["length", "intervals"]).drop_null():
+        table = _unzipped(kept["intervals"][0]).astype(np.int64).reshape(kept["length"][0].as_py() + 3, -1)
+        frequent = Phrases(table[:-3].T, *table[-3:])
+    for name in (name for name in inbox.rows.column_names if name.startswith("verdict")):
+        candidates, _, shards = search.candidates(frequent)
+        verdicts = np.empty(len(shards), np.int64)
+        verdicts[by_target(shards)] = numbers(inbox.open(name)[name])
+        frequent = candidates.take(np.flatnonzero(verdicts != _RARE))
+        yield search.spelled(candidates._replace(counts=verdicts).take(np.flatnonzero(verdicts > 0)))
+    length = frequent.words.shape[1] if frequent else 0
+    if length < max_words:
+        candidates, keys, shards = search.candidates(frequent)
+        yield packets(inbox.number, shards, key=keys, n=candidates.counts.astype(np.int32))
+    if 0 < length < max_words:
+        intervals = _zipped(np.column_stack(frequent).T.ravel())
+        yield {"target": [inbox.number], "length": [length], "intervals": [intervals]}
+
+
+def _judge(name: str, min_count: int, shard: Inbox) -> Columns:
     origins, keys, counts = map(numbers, shard.open("key", "n").columns)
     places, _ = pd.factorize(keys)
-    return packets(shard.number, origins, frequent=(np.bincount(places, counts) >= min_count)[places])
+    totals, is_first = np.bincount(places, counts).astype(np.int64)[places], changes(np.maximum.accumulate(places))
+    verdicts = np.where(totals < min_count, _RARE, np.where(is_first, totals, _FREQUENT))
+    return packets(shard.number, origins, **{name: verdicts})
 
 
 def _with_extensions(counts: DataFrame) -> DataFrame:
@@ -181,20 +182,23 @@ def frequent_phrases(
         raise ValueError("A phrase must occur at least once, and may have two words or more.")
     rows = derive(texts(docs, "lang"), lang=f"nvl(string(lang), '{UNKNOWN_LANGUAGE}')")
     blocks = Blocks(rows, block_bytes, least_bytes=block_bytes // 4)
-    indexes = settle(blocks.in_blocks(partial(_build_index, min_count, max_words), _INDEX, blocks.totals(_count_words)))
-    known = searches = indexes
-    for length in range(1, max_words):
-        sent = blocks.in_shards(lambda block: _Search(block).ask(), _ASKED, searches)
-        if length > 1:
-            sent = settle(sent)
-            known = known.unionByName(sent.select("target", "length", "intervals").dropna(), allowMissingColumns=True)
+    indexes = Residents(blocks, blocks.in_blocks(partial(_build_index, max_words), _INDEX))
+    advance, found = partial(indexes.visit, partial(_advance, max_words), _PASS), []
+    known = small_table(docs.sparkSession, [], "target int, length int, intervals binary")
+    sent = advance(known)
+    for name in (f"verdict_{length}" for length in range(1, max_words + 1)):
         requests = sent.select("target", "origin", "key", "n").dropna()
-        verdicts = blocks.in_shards(partial(_judge, min_count), packet_columns(frequent="boolean"), requests)
-        searches = known.unionByName(verdicts, allowMissingColumns=True)
-    found = blocks.in_shards(lambda block: _Search(block).spell(), "lang string, phrase string, n bigint", searches)
-    counts = settle(aggregate(found, ["lang", "phrase"], occurrences="sum(n)").where(f"occurrences >= {min_count}"))
-    described = settle(_with_extensions(derive(counts, n_words="size(split(phrase, ' '))")))
-    totals = indexes.selectExpr("inline(arrays_zip(langs, totals)) AS (lang, n)")
+        verdicts = blocks.in_shards(partial(_judge, name, min_count), packet_columns(**{name: "bigint"}), requests)
+        if name == "verdict_1":
+            # Pairs of words are by far the most candidates. Their pass is not stored, only the verdicts that it needs.
+            known = known.unionByName(settle(verdicts), allowMissingColumns=True)
+            sent = advance(known)
+        else:
+            sent = settle(advance(known.unionByName(verdicts, allowMissingColumns=True)))
+            known = sent.select("target", "length", "intervals").dropna()
+            found.append(sent.select("lang", "phrase", "n_words", "occurrences").dropna())
+    described = settle(_with_extensions(union_all(found)))
+    totals = indexes.rows.selectExpr("inline(arrays_zip(langs, totals)) AS (lang, n)")
     return join_skewed(described, settle(aggregate(totals, ["lang"], lang_words="sum(n)")), ["lang"])
 
 

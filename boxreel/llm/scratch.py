@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxreel.runtime import materialize
+from boxreel.runtime import materialize, scratch_folder
+from boxreel.sources.buckets import read_buckets, write_buckets
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,3 +38,11 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
+
+
+def settle_in_buckets(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """``settle`` as a bucketed table, which can be grouped by its key any number of times without a shuffle."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "buckets")
+    with _shuffle_cleanup(spark):
+        write_buckets(rows, folder, key, count)
+    return read_buckets(spark, folder, rows.schema, key, count)
