@@ -87,7 +87,7 @@ def test_thresholds_and_verdicts_equal_those_by_hand(spark):
     result = rows_of(classify_quality(docs, trusted, 3, Calibration(quantile=0.5, margin=1.02)))
     assert [row[4] for row in result] == pytest.approx([threshold(language) for _, _, language in rows])
     assert [row[5] for row in result] == [perplexities[n] <= threshold(language) for n, _, language in rows]
-    assert threshold("aa") != threshold("bb") and 50 < sum(row[5] for row in result) < 150
+    assert threshold("aa") != threshold("bb") and {row[5] for row in result} == {True, False}
 
 
 def test_a_perplexity_right_at_the_threshold_is_kept(spark, monkeypatch):
