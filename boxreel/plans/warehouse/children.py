@@ -143,9 +143,12 @@ class ChildLoad:
         self, draft: Draft, accepted: DataFrame, months: Collection[int], films: DataFrame, keep_reports: bool
     ) -> DataFrame:
         """Add one of the resolved rows, which lie in ``months``, for each key that is not stored. Returns those."""
-        rivals = narrowed_to(self.stored_in(draft, months), accepted, self.key)
-        keys = one_row_per_key(accepted, rivals, self.key, list(self.values))
-        first_id = self.id_column and self._next_id(draft)
+
+        def winners() -> DataFrame:
+            rivals = narrowed_to(self.stored_in(draft, months), accepted, self.key)
+            return one_row_per_key(accepted, rivals, self.key, list(self.values))
+
+        keys, first_id = in_parallel(draft.spark, [winners, lambda: self.id_column and self._next_id(draft)])
         keys = number_rows(keys, self.id_column, first_id) if self.id_column else materialize(keys)
         name, new = self.table.name, self.table.conform(keys.where("NOT is_stored"))
         inserted, numbered, *_ = in_parallel(

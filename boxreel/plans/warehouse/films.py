@@ -88,14 +88,10 @@ class FilmLoad:
     changes: DataFrame
 
 
-def _merge_films(draft: Draft, changes: DataFrame, first_id: int) -> DataFrame:
-    """Log the changes, and write the new films and only those files again that hold an updated one."""
-    write = partial(draft.write, "movie_changes")
-    changes, seen = write_and_measure(write, changes, last_id="nvl(max(movie_id), 0)")
+def _merge_films(draft: Draft, changes: DataFrame) -> None:
+    """Write the new films, and only those files again that hold an updated one."""
     files = AffectedFiles(draft, MOVIE.name, with_id_in(changes.where("status = 'updated'"), "movie_id"))
     files.replace(upsert(MOVIE.conform(files.rows), MOVIE.conform(changes), ["movie_id"]), LAYOUTS[MOVIE.name])
-    draft.facts(MOVIE.name)["next_id"] = max(first_id, seen["last_id"] + 1)
-    return changes
 
 
 def load_films(draft: Draft, staged: DataFrame, strict: bool = False) -> FilmLoad:
@@ -110,12 +106,14 @@ def load_films(draft: Draft, staged: DataFrame, strict: bool = False) -> FilmLoa
 
     first_id = draft.facts(MOVIE.name).get("next_id") or next_id(stored, "movie_id")
     changes = with_film_ids(judged.where("conflict IS NULL AND NOT is_stored"), stored, first_id)
-    written_changes, *_ = in_parallel(
+    (written_changes, seen), *_ = in_parallel(
         draft.spark,
         [
-            lambda: _merge_films(draft, changes, first_id),
+            lambda: write_and_measure(partial(draft.write, "movie_changes"), changes, last_id="nvl(max(movie_id), 0)"),
+            lambda: _merge_films(draft, changes),
             lambda: draft.write("movie_quarantine", rejected),
             lambda: enforce(MOVIE, changes, others=stored.join(changes, "movie_id", "anti")),
         ],
     )
+    draft.facts(MOVIE.name)["next_id"] = max(first_id, seen["last_id"] + 1)
     return FilmLoad(draft.read(MOVIE.name), written_changes)

@@ -18,7 +18,7 @@ from boxreel.filesystem import Location, NewFolder
 from boxreel.functions.frames import derive, project
 from boxreel.functions.sql import ColumnOrName, literal
 from boxreel.runtime import is_small, scratch_folder, shuffle_partitions, small_table
-from boxreel.sources.inventory import MISREAD_ENDING, Files, plain_path
+from boxreel.sources.inventory import MISREAD_ENDING, Files, plain_path, tasks_can_open, unpack_files
 from boxreel.sources.store import Store
 
 _NAMES_PER_PAGE, _RENAMES_AT_ONCE = 10_000, 8
@@ -73,10 +73,15 @@ def _of_feeds(feeds: Sequence[str]) -> str:
 
 
 def _restore(packed: DataFrame, folder: str) -> None:
-    (content,) = set(packed.columns) - {"file_name", "feed"}
+    """Lay a packed table out as a landing folder. Spark's writer ends each file in a line break, so both ways do."""
+    (content,), place = set(packed.columns) - {"file_name", "feed"}, Location(packed.sparkSession, folder)
     feed = F.expr(r"IF(feed RLIKE r'\A[a-z]{1,60}\z', feed, '-')")
-    name = F.concat_ws("/", feed, safe_file_name("file_name"))
-    write_files(packed.select(name.alias("name"), F.lit(1).alias("line_no"), packed[content].alias("line")), folder)
+    named = packed.select(F.concat_ws("/", feed, safe_file_name("file_name")), content).toDF("name", "line")
+    place.make_folder()
+    if tasks_can_open(place):
+        unpack_files(project(named, "name", content="concat(binary(line), X'0A')"), place)
+    else:
+        write_files(derive(named, line_no="1"), folder)
 
 
 @dataclass(frozen=True)

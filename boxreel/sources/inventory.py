@@ -11,6 +11,7 @@ executors read each file where it lies.
 
 import hashlib
 import math
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from boxreel.filesystem import Location, escape_glob
+from boxreel.filesystem import Location, NewFolder, escape_glob
 from boxreel.functions.frames import aggregate, derive, project, union_all
 from boxreel.operators.joins import join_skewed
 from boxreel.runtime import materialize, materialize_and_measure, shuffle_partitions, small_table
@@ -63,12 +64,39 @@ class _Systems:
         system, base = self._connected[host]
         return system, base.rstrip("/") + path
 
-    def can_open(self, address: str) -> bool:
-        try:
-            system, path = self.locate(address)
-            return system.get_file_info(path).type != fs.FileType.NotFound
-        except (OSError, pa.ArrowException):
-            return False
+
+def tasks_can_open(place: Location) -> bool:
+    """Whether an existing file or folder is on a file system that PyArrow reaches too."""
+    try:
+        system, path = _Systems().locate(str(place))
+        return system.get_file_info(path).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def unpack_files(files: DataFrame, folder: Location) -> None:
+    """Make working copies of rows (name, content) in a folder that ``tasks_can_open``, without Spark's cost per file.
+
+    Each is written beside the folder and moved in whole, so a repeated task leaves nothing else there.
+    """
+    unfinished = NewFolder(files.sparkSession, posixpath.dirname(str(folder)), "unfinished")
+    addresses = str(folder), str(unfinished)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), (_, beside) = map(_Systems().locate, addresses)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            draft, target = f"{beside}/{uuid.uuid4().hex}", f"{root}/{file['name']}"
+            with system.open_output_stream(draft) as stream:
+                stream.write(file["content"])
+            system.create_dir(posixpath.dirname(target))
+            system.move(draft, target)
+        return iter(())
+
+    unfinished.make_folder()
+    try:
+        files.mapInArrow(write, "nothing int").collect()
+    finally:
+        unfinished.discard()
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +220,7 @@ class Files:
         place, levels = Location(spark, root), []
         if not place.exists():
             return cls(small_table(spark, [], _LISTED))
-        if not _Systems().can_open(str(place)):
+        if not tasks_can_open(place):
             pages = (materialize(small_table(spark, page, _LISTED)) for page in batched(place.walk(), _FILES_PER_PAGE))
             return cls(union_all([small_table(spark, [], _LISTED), *pages]), direct=False).stored()
         pending, folders = small_table(spark, [(str(place),)], "path string"), 1
