@@ -33,8 +33,9 @@ from boxreel.llm.arrays import (
     text_portions,
 )
 from boxreel.llm.bit_mixer import LEANINGS, Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
-from boxreel.llm.blocks import Blocks, Columns, Inbox, Shards, packed, packet_columns, packets, with_columns
+from boxreel.llm.blocks import Blocks, Columns, Inbox, Shards, packed, packet_columns, packets
 from boxreel.llm.documents import TEXT, texts
+from boxreel.llm.scorers import BLOCK_BYTES, Scoring, scored
 from boxreel.llm.scratch import settle
 from boxreel.llm.slot_tables import Places, distinct_among
 from boxreel.runtime import shuffle_partitions, write_and_measure
@@ -42,7 +43,7 @@ from boxreel.runtime import shuffle_partitions, write_and_measure
 # These bytes never occur in UTF-8, so they can mark the two ends of a text.
 START, END = 0xFE, 0xFF
 
-_BLOCK_BYTES, _COUNTED_BYTES, _STEP_BYTES = 16 << 20, 2 << 20, 64 << 10
+_COUNTED_BYTES, _STEP_BYTES = 2 << 20, 64 << 10
 _GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 250_000, 2048
 _EVIDENCE = {"odds": "bigint", "confidence": "bigint"}
 
@@ -72,7 +73,7 @@ def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[pa.RecordBat
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_portions(batches, 2 * _BLOCK_BYTES):
+    for batch in text_portions(batches, 2 * BLOCK_BYTES):
         yield from _sums(*zip(*map(tally, _grams(_framed(batch["text"], order)[0], order, _COUNTED_BYTES))))
 
 
@@ -158,8 +159,7 @@ def _score(mixer: Mixer, documents: pa.RecordBatch, block: Inbox) -> Columns:
         spent = costs.take(np.concatenate([*map(places.of, _grams(data, order))]), axis=0)
         nats.append(adaptive_surprise(spent, offsets[:-1], np.diff(offsets) - order))
     bits, lengths = np.concatenate(nats) / math.log(2), numbers(pc.binary_length(documents["text"])) + 1
-    carried = dict(zip(documents.column_names, documents.columns))
-    return {**carried, "n_bytes": lengths, "bits": bits, "bits_per_byte": bits / lengths}
+    return {"n_bytes": lengths, "bits": bits, "bits_per_byte": bits / lengths}
 
 
 @dataclass(frozen=True)
@@ -201,18 +201,21 @@ class ContextMixingModel:
         mean = settle(aggregate(mixers, ["place"], value="float(sum(value * n) / sum(n))")).toArrow().sort_by("place")
         return cls(counts, Mixer(numbers(mean["value"]), mixer.predictors))
 
-    def score(self, docs: DataFrame, *carried: str, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, *carried: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """For every row: ``carried``, ``doc_id``, ``n_bytes`` (with an end mark), ``bits`` and ``bits_per_byte``.
 
         ``bits`` is minus the binary logarithm of the whole text's probability, however long it is. A
         null text is empty, and has only its end to score. Ids are only carried along, and equal texts
         get equal scores. Other columns are ignored, and no rows give none.
         """
-        rows, order = texts(docs, *carried), self.mixer.predictors - 1
-        blocks = Blocks(rows, block_bytes, least_bytes=block_bytes // 4)
+        return scored(texts(docs, *carried), self.scorer, block_bytes=block_bytes)
+
+    def scorer(self, blocks: Blocks) -> Scoring:
+        """``score``, for blocks that other models score too."""
+        order = self.mixer.predictors - 1
         requests = blocks.in_blocks(
             lambda documents, block: _ask(_distinct_grams(documents, order), order, block),
             packet_columns(wanted="bigint"),
         )
-        columns = with_columns(rows, n_bytes="bigint", bits="double", bits_per_byte="double")
-        return blocks.in_blocks(partial(_score, self.mixer), columns, _evidence(blocks, requests, self.counts))
+        columns = {"n_bytes": "bigint", "bits": "double", "bits_per_byte": "double"}
+        return Scoring(_evidence(blocks, requests, self.counts), partial(_score, self.mixer), columns)

@@ -1,41 +1,38 @@
 """Score texts by how common their words are. Any better language model can be held against this one."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from boxreel.functions.frames import derive
-from boxreel.llm.arrays import numbers, offsets_of
-from boxreel.llm.blocks import Blocks, Columns, Inbox, packet_columns, packets, with_columns
+from boxreel.llm.arrays import distinct, numbers, offsets_of, tally
+from boxreel.llm.blocks import Blocks, Columns, Inbox, packet_columns, packets
 from boxreel.llm.documents import texts
+from boxreel.llm.scorers import Scorer, Scoring, scored
 from boxreel.llm.scratch import settle
 from boxreel.llm.shingles import hashed_words
+from boxreel.llm.slot_tables import Places
 from boxreel.runtime import write_and_measure
 
-_BLOCK_BYTES = 16 << 20
 _PSEUDO_COUNT = 0.5
 # The hash that stands for the end of a text.
 _END = 0
 
 
-class _Tokens:
-    """A block's tokens: the distinct ``keys`` in order, each token's place among them, and each document's share."""
-
-    def __init__(self, documents: pa.RecordBatch):
-        words, counts = map(np.concatenate, zip(*hashed_words(documents["text"])))
-        self.places, self.keys = pd.factorize(np.insert(words.view(np.int64), np.cumsum(counts), _END), sort=True)
-        self.lengths = counts + 1
-
-    def per_document(self, by_key: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(by_key[self.places], offsets_of(self.lengths)[:-1])
+def _tokens(documents: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few documents at a time: the hashes of their tokens, and how many each has."""
+    for words, counts in hashed_words(documents["text"]):
+        yield np.insert(words.view(np.int64), np.cumsum(counts), _END), counts + 1
 
 
 def _ask(documents: pa.RecordBatch, block: Inbox) -> Columns:
-    tokens = _Tokens(documents)
-    taught = tokens.places[np.repeat(~numbers(documents["held_out"]), tokens.lengths)]
-    counts = np.bincount(taught, minlength=len(tokens.keys))
-    return packets(block.number, block.owner_of(tokens.keys), key=tokens.keys, n=counts)
+    tokens, lengths = map(np.concatenate, zip(*_tokens(documents)))
+    keys, counts = tally(tokens)
+    held_out, surplus = tally(tokens[np.repeat(numbers(documents["held_out"]), lengths)])
+    counts[keys.searchsorted(held_out)] -= surplus
+    return packets(block.number, block.owner_of(keys), key=keys, n=counts)
 
 
 def _add_up(shard: Inbox) -> Columns:
@@ -48,38 +45,42 @@ def _add_up(shard: Inbox) -> Columns:
 
 
 def _weigh(documents: pa.RecordBatch, block: Inbox) -> Columns:
-    tokens, (_, totals, is_first) = _Tokens(documents), map(numbers, block.open("total", "is_first").columns)
-    return {
-        **dict(zip(documents.column_names, documents.columns)),
-        "n_tokens": tokens.lengths,
-        "n_known": tokens.per_document(np.sign(totals)),
-        "log_counts": tokens.per_document(np.log10(totals + _PSEUDO_COUNT)),
-        "new_kinds": np.where(np.arange(len(documents)) == 0, is_first.sum(), 0),
-    }
+    parts, (_, totals, is_first) = [*_tokens(documents)], map(numbers, block.open("total", "is_first").columns)
+    places = Places(distinct(np.concatenate([distinct(tokens) for tokens, _ in parts])))
+    figures = []
+    for tokens, lengths in parts:
+        counts, starts = totals.take(places.of(tokens)), offsets_of(lengths)[:-1]
+        sums = (np.add.reduceat(values, starts) for values in (np.sign(counts), np.log10(counts + _PSEUDO_COUNT)))
+        figures.append((lengths, *sums))
+    new_kinds = np.where(np.arange(len(documents)) == 0, is_first.sum(), 0)
+    return dict(zip(("n_tokens", "n_known", "log_counts"), map(np.concatenate, zip(*figures))), new_kinds=new_kinds)
+
+
+def _scorer(blocks: Blocks) -> Scoring:
+    requests = blocks.in_blocks(_ask, packet_columns(key="bigint", n="int"))
+    totals = blocks.in_shards(_add_up, packet_columns(total="bigint", is_first="boolean"), requests)
+    columns = {"n_tokens": "bigint", "n_known": "bigint", "log_counts": "double", "new_kinds": "bigint"}
+    return Scoring(totals, _weigh, columns)
 
 
-def unigram_scores(docs: DataFrame, *carried: str) -> DataFrame:
+def unigram_scores(docs: DataFrame, *others: Scorer) -> DataFrame:
     """Score every whole text by the counts of its tokens in the rows that are not ``held_out``.
 
     Tokens are a text's words, with A to Z in lower case and told by a 64-bit hash, and then its end.
-    Gives ``carried``, ``held_out``, ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
+    Gives ``held_out``, ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens`` and ``log10_probability``, with half a count added to each kind of token and to
-    one more for all unknown ones.
+    one more for all unknown ones. The columns of ``others`` come from the same pass.
 
     A null text is empty, and a null ``held_out`` is false. Ids are only carried along, and repeated
     rows count each time. Other columns are ignored, and no rows give none.
     """
-    rows = derive(texts(docs, *carried, "held_out"), held_out="nvl(held_out, false)")
-    blocks = Blocks(rows, _BLOCK_BYTES, least_bytes=_BLOCK_BYTES // 4)
-    requests = blocks.in_blocks(_ask, packet_columns(key="bigint", n="int"))
-    totals = blocks.in_shards(_add_up, packet_columns(total="bigint", is_first="boolean"), requests)
-    columns = with_columns(rows, n_tokens="bigint", n_known="bigint", log_counts="double", new_kinds="bigint")
+    rows = derive(texts(docs, "held_out"), held_out="nvl(held_out, false)")
     weighed, seen = write_and_measure(
         settle,
-        blocks.in_blocks(_weigh, columns, totals),
+        scored(rows, _scorer, *others),
         tokens="nvl(sum(IF(held_out, 0, n_tokens)), 0)",
         kinds="nvl(sum(new_kinds), 0)",
     )
     mass = f"log10({seen['tokens'] + _PSEUDO_COUNT * (seen['kinds'] + 1)}D)"
-    scored = derive(weighed, train_tokens=f"{seen['tokens']}L", log10_probability=f"log_counts - n_tokens * {mass}")
-    return scored.drop("log_counts", "new_kinds")
+    result = derive(weighed, train_tokens=f"{seen['tokens']}L", log10_probability=f"log_counts - n_tokens * {mass}")
+    return result.drop("log_counts", "new_kinds")
