@@ -29,7 +29,6 @@ from boxreel.llm.arrays import (
     numbers,
     offsets_of,
     scramble,
-    tally,
     text_portions,
 )
 from boxreel.llm.bit_mixer import LEANINGS, Mixer, Predictions, adaptive_surprise, confidence, gate_terms, log_odds
@@ -43,7 +42,7 @@ from boxreel.runtime import shuffle_partitions, write_and_measure
 # These bytes never occur in UTF-8, so they can mark the two ends of a text.
 START, END = 0xFE, 0xFF
 
-_COUNTED_BYTES, _STEP_BYTES = 2 << 20, 64 << 10
+_STEP_BYTES = 128 << 10
 _GRAMS_PER_LESSON, _GRAMS_AT_ONCE = 250_000, 2048
 _EVIDENCE = {"odds": "bigint", "confidence": "bigint"}
 
@@ -53,10 +52,10 @@ def _framed(text: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return ascii_lower(data), offsets
 
 
-def _grams(data: np.ndarray, order: int, step: int = 2 * _STEP_BYTES) -> Iterator[np.ndarray]:
+def _grams(data: np.ndarray, order: int) -> Iterator[np.ndarray]:
     """Every byte with the ``order`` before it, a stretch at a time. Those that straddle two texts end in ``START``."""
-    for start in range(0, len(data) - order, step):
-        stretch = data[start : start + step + order]
+    for start in range(0, len(data) - order, _STEP_BYTES):
+        stretch = data[start : start + _STEP_BYTES + order]
         yield (eight_bytes(stretch, ">")[:-order] >> 8 * (7 - order)).view(np.int64)
 
 
@@ -67,19 +66,31 @@ def _context_keys(grams: np.ndarray, order: int) -> Iterator[np.ndarray]:
         yield scramble(context.view(np.uint64)).view(np.int64) & ~0xFF | grams & 0xFF
 
 
-def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[pa.RecordBatch]:
-    rows = pa.table({"key": np.concatenate(keys), "n": np.concatenate(counts)})
-    return rows.group_by("key", use_threads=False).aggregate([("n", "sum")]).to_batches()
+def _few_at_a_time(documents: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (_framed(some["text"], order) for some in text_portions([documents], _STEP_BYTES // 2))
+
+
+def _all_grams(documents: pa.RecordBatch, order: int) -> Iterator[np.ndarray]:
+    return (grams for data, _ in _few_at_a_time(documents, order) for grams in _grams(data, order))
+
+
+def _distinct_grams(documents: pa.RecordBatch, order: int) -> np.ndarray:
+    return distinct_among(_all_grams(documents, order))
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_portions(batches, 2 * BLOCK_BYTES):
-        yield from _sums(*zip(*map(tally, _grams(_framed(batch["text"], order)[0], order, _COUNTED_BYTES))))
+        grams = _distinct_grams(batch, order)
+        counts = np.zeros(len(grams), np.int64)
+        for places in map(Places(grams).of, _all_grams(batch, order)):
+            np.add.at(counts, places, 1)
+        yield pa.record_batch({"key": grams, "n": counts})
 
 
 def _count_contexts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from _sums([*_context_keys(numbers(batch["gram"]), order)], [numbers(batch["n"])] * (order + 1))
+        for places, keys in map(pd.factorize, _context_keys(numbers(batch["gram"]), order)):
+            yield pa.record_batch({"key": keys, "n": np.bincount(places, numbers(batch["n"])).astype(np.int64)})
 
 
 def _wanted(grams: np.ndarray, order: int) -> np.ndarray:
@@ -139,14 +150,6 @@ def _learn(order: int, inbox: Inbox) -> Columns:
     return {"place": places, "value": mixer.parameters, "n": np.full(len(places), counts.sum())}
 
 
-def _few_at_a_time(documents: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_framed(some["text"], order) for some in text_portions([documents], _STEP_BYTES))
-
-
-def _distinct_grams(documents: pa.RecordBatch, order: int) -> np.ndarray:
-    return distinct_among(grams for data, _ in _few_at_a_time(documents, order) for grams in _grams(data, order))
-
-
 def _score(mixer: Mixer, documents: pa.RecordBatch, block: Inbox) -> Columns:
     order = mixer.predictors - 1
     grams = _distinct_grams(documents, order)
@@ -182,7 +185,8 @@ class ContextMixingModel:
             raise ValueError("The longest context must have from 1 to 6 bytes.")
 
         def summed(rows: DataFrame, count: partial) -> DataFrame:
-            return aggregate(rows.mapInArrow(count, "key bigint, n_sum bigint"), ["key"], n="sum(n_sum)")
+            """The counts come summed per batch, so Spark need not sum them again before the shuffle."""
+            return aggregate(rows.mapInArrow(count, "key bigint, n bigint").repartition("key"), ["key"], n="sum(n)")
 
         grams = summed(project(docs, text=f"binary({TEXT})"), partial(_count_grams, order))
         grams = project(grams.where(f"key & 255 != {START}"), "n", gram="key")
