@@ -30,7 +30,7 @@ def _stage(draft: Draft, files: Files, feed: Feed) -> DataFrame:
 
 def _clean(draft: Draft, files: Files) -> DataFrame:
     workbooks = files.where(f"top = {literal(WORKBOOK_FOLDER)}")
-    sheet_rows = materialize(read_sheet_rows(workbooks.whole()))
+    sheet_rows = materialize(read_sheet_rows(workbooks))
     empty = project(workbooks.rows.where("length = 0"), "file_name", error="'empty'")
     outcomes = project(sheet_rows, "file_name", "error", is_record="row_no > 1").unionByName(empty, True)
     readable = workbooks.rows.select("file_name").join(outcomes.where("error IS NOT NULL"), "file_name", "anti")

@@ -32,7 +32,7 @@ def workbook_files(spark: SparkSession, source: str, *feeds: str, feed: str | No
 
 def decode_workbooks(delivery: Delivery, *feeds: str) -> DataFrame:
     """The sheet rows of the feeds' workbooks, decoded once for all later steps."""
-    return materialize(read_sheet_rows(delivery.of(*feeds).whole()))
+    return materialize(read_sheet_rows(delivery.of(*feeds)))
 
 
 def report_files(draft: Draft, delivery: Delivery, sheet_rows: DataFrame, *feeds: str) -> None:

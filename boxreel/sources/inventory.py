@@ -39,7 +39,7 @@ LINES_PER_CHUNK = 5_000
 
 _FOLDERS_PER_WALK = 64
 _FILES_PER_PAGE = 10_000
-_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 64 << 10, 128 << 20
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 128 << 20
 _BATCH_BYTES, _SEARCH_BYTES = 8 << 20, 64 << 10
 _LISTED = "path string, length bigint, modified bigint"
 _LISTED_ARROW = pa.schema({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
@@ -257,6 +257,12 @@ class Files:
         """The rows of the non-empty files, with their first ``length`` bytes as ``content``."""
         return self._fetched(self.rows, _whole) if self.direct else self._scanned(_scan_whole)
 
+    def decoded(self, decode: Callable[[Iterator], Iterator[pa.RecordBatch]], columns: str) -> DataFrame:
+        """Map ``decode`` over the batches of ``whole``. Where it can, the worker that reads a file also decodes it."""
+        if not self.direct:
+            return self.whole().mapInArrow(decode, columns)
+        return self._dealt(self.rows).mapInArrow(lambda batches: decode(_fetch(_whole, batches)), columns)
+
     def chunks(self) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
         """The same with a row for each run of whole lines, where ``place`` sorts the runs of a file.
 
@@ -279,10 +285,13 @@ class Files:
             hashed = derive(self.whole(), digest="sha2(content, 256)")
         return hashed.drop("content").unionByName(derive(self.rows.where("length = 0"), digest="sha2('', 256)"))
 
-    def _fetched(self, rows: DataFrame, read: Callable[[pa.NativeFile, dict], bytes]) -> DataFrame:
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         parallel = min(shuffle_partitions(rows.sparkSession), math.ceil(self.size / _LEAST_TASK_BYTES))
-        dealt = rows.where("length > 0").repartition(max(parallel, 1 + self.size // _MOST_TASK_BYTES), *rows.columns)
-        return dealt.mapInArrow(partial(_fetch, read), StructType([*rows.schema]).add("content", "binary").toNullable())
+        return rows.where("length > 0").repartition(max(parallel, 1 + self.size // _MOST_TASK_BYTES), *rows.columns)
+
+    def _fetched(self, rows: DataFrame, read: Callable[[pa.NativeFile, dict], bytes]) -> DataFrame:
+        columns = StructType([*rows.schema]).add("content", "binary").toNullable()
+        return self._dealt(rows).mapInArrow(partial(_fetch, read), columns)
 
     def _scanned(self, scan: Callable[[DataFrameReader, Sequence[str], DataFrame], DataFrame]) -> DataFrame:
         spark, columns = self.rows.sparkSession, StructType([*self.rows.schema]).add("address", "string")

@@ -19,6 +19,8 @@ from xml.etree.ElementTree import Element
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from boxreel.sources.inventory import Files
+
 # The spreadsheet standard's built-in number formats that show a day.
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57, 58}
 # The bytes are in memory by the time they are decoded, so even an OSError can only mean a damaged file.
@@ -125,11 +127,13 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(waiting.getvalue(), options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
-def read_sheet_rows(files: DataFrame) -> DataFrame:
-    """One row per non-empty sheet row of files given as (file_name, content).
+def read_sheet_rows(files: Files | DataFrame) -> DataFrame:
+    """One row per non-empty sheet row of files that have a ``file_name``, or of a table of that and their ``content``.
 
     ``cells`` holds the texts by column, null where empty; dates read as ``yyyy-MM-dd``. A file
     that cannot be read gives a single row with only ``error`` set.
     """
     schema = "file_name string, row_no int, cells array<string>, error string"
+    if isinstance(files, Files):
+        return files.decoded(_decode, schema)
     return files.select("file_name", "content").mapInArrow(_decode, schema)
