@@ -89,34 +89,20 @@ def _crowds(coded: DataFrame, overfull: DataFrame, threshold: float) -> DataFram
     return settle(project(placed, "node", "label", "copies", "crowd", dimensions="size(vector)", is_core=is_core))
 
 
-def _links(coded: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    compare = partial(_rerank, threshold)
-    sizes = aggregate(_entries(coded), _BUCKET, n="count(*)", high="min(node.high)").where(f"n > {tile_size}")
-    overfull, seen = write_and_measure(settle, sizes, buckets="count(*)")
-    if not seen["buckets"]:
-        return link_tiles(_tiles(_entries(coded, "0L AS clan"), coded, tile_size), compare)
-    members = _crowds(coded, overfull.join(project(coded, "high", pivot="node"), "high"), threshold)
-    in_tables = _entries(coded.join(members.select("node", "crowd"), "node", "left"), "nvl(crowd, 0) AS clan")
-    in_crowds = derive(members, hamming_table="-1", substring="crowd", clan="bigint(is_core)").select(in_tables.columns)
-    cores = members.where("is_core")
-    counted = join_skewed(cores, settle(aggregate(cores, ["crowd"], root="min(node)", total="sum(copies)")), ["crowd"])
-    compared = link_tiles(_tiles(in_tables.union(in_crowds), coded, tile_size), compare)
-    return compared.union(project(counted, "node", "root", links="total - copies"))
-
-
-def _tiles(entries: DataFrame, coded: DataFrame, tile_size: int) -> DataFrame:
-    """The buckets with a pair to compare. Two vectors of the same ``clan`` are no such pair, unless that is 0.
-
-    A bucket is split into parts, by clan and by hash, and has a tile for every two parts.
-    """
+def _clans(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Split each bucket into parts, by clan and by hash. Two vectors of one ``clan`` need not meet, unless it is 0."""
     bucket = f"PARTITION BY {', '.join(_BUCKET)}"
     clans = derive(
         aggregate(entries, [*_BUCKET, "clan"], n="count(*)", parts=f"ceil(count(*) / {tile_size})"),
         first=f"sum(parts) OVER ({bucket} ORDER BY clan) - parts",
         partners=f"sum(parts) OVER ({bucket}) - IF(clan = 0, 0, parts)",
     )
-    shared = settle(clans.where("partners > IF(clan = 0 AND n = 1, 1, 0)"))
-    parted = derive(join_skewed(entries, shared, [*_BUCKET, "clan"]), other="explode(sequence(0, partners - 1))")
+    return settle(clans.where("partners > IF(clan = 0 AND n = 1, 1, 0)"))
+
+
+def _tiles(entries: DataFrame, clans: DataFrame, coded: DataFrame) -> DataFrame:
+    """A tile for every two parts of a bucket that have a pair to compare."""
+    parted = derive(join_skewed(entries, clans, [*_BUCKET, "clan"]), other="explode(sequence(0, partners - 1))")
     beyond_clan = "other + IF(clan != 0 AND other >= first, parts, 0)"
     seats = project(parted, *_BUCKET, "node", part="first + pmod(node.high, parts)", other=beyond_clan)
     seated = seats.join(coded.select("node", "copies", "vector", "code"), "node")
@@ -129,6 +115,24 @@ def _tiles(entries: DataFrame, coded: DataFrame, tile_size: int) -> DataFrame:
     return tiles.where("lesser = greater OR split BETWEEN 1 AND size(members) - 1")
 
 
+def _links(coded: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    compare = partial(_rerank, threshold)
+    sizes = aggregate(_entries(coded), _BUCKET, n="count(*)", high="min(node.high)")
+    shared, seen = write_and_measure(settle, sizes.where("n > 1"), overfull=f"count_if(n > {tile_size})")
+    if not seen["overfull"]:
+        whole = project(shared, *_BUCKET, clan="0L", first="0L", parts="1L", partners="1L")
+        return link_tiles(_tiles(_entries(coded, "0L AS clan"), whole, coded), compare)
+    overfull = shared.where(f"n > {tile_size}").join(project(coded, "high", pivot="node"), "high")
+    members = _crowds(coded, settle(overfull), threshold)
+    in_tables = _entries(coded.join(members.select("node", "crowd"), "node", "left"), "nvl(crowd, 0) AS clan")
+    in_crowds = derive(members, hamming_table="-1", substring="crowd", clan="bigint(is_core)").select(in_tables.columns)
+    entries = settle(join_skewed(in_tables, shared, _BUCKET, "semi").unionByName(in_crowds))
+    compared = link_tiles(_tiles(entries, _clans(entries, tile_size), coded), compare)
+    cores = members.where("is_core")
+    counted = join_skewed(cores, settle(aggregate(cores, ["crowd"], root="min(node)", total="sum(copies)")), ["crowd"])
+    return compared.union(project(counted, "node", "root", links="total - copies"))
+
+
 def embedding_components(
     embeddings: DataFrame,
     threshold: float = 0.98,
