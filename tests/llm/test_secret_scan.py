@@ -28,12 +28,19 @@ def test_known_forms_are_counted_and_placed_in_code_points(spark, tmp_path):
         (4, None),
     ]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    spans = {1: "assign:12:36,hex:12:36,access:38:58,assign:68:75", 2: "", 3: "assign:7:16,assign:27:33", 4: ""}
+    spans = {1: "assign:3:36,hex:12:36,access:38:58,assign:59:75", 2: "", 3: "assign:0:16,assign:17:33", 4: ""}
     counts = {1: (2, 1, 1), 2: (0, 0, 0), 3: (2, 0, 0), 4: (0, 0, 0)}
     expected = [(n, *counts[n], hashlib.sha256(spans[n].encode()).hexdigest(), spans[n]) for n in spans]
     assert rows_of(scan_secrets(spark, str(tmp_path))) == expected
 
 
+def test_the_job_places_an_assignment_at_its_name_and_the_operator_at_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, f"see passwd: 'AKIA{'X' * 16}'")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(scan_secrets(spark, str(tmp_path)), "spans") == [("assign:4:33,access:13:33",)]
+    assert rows_of(find_secrets(docs)) == [(1, [("assign", 13, 33), ("access", 13, 33)])]
+
+
 def spans_by_hand(text: str) -> list[tuple[int, int, str, int]]:
     forms = [
         ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -41,7 +48,7 @@ def spans_by_hand(text: str) -> list[tuple[int, int, str, int]]:
         ("hex", "([0-9a-f]+)", 24),
     ]
     return sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, least) in enumerate(forms)
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
