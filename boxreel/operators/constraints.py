@@ -1,7 +1,7 @@
 """Table definitions, and the not-null, unique and foreign-key checks that guard a publish."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from boxreel.functions.frames import aggregate, derive, project, union_all
 from boxreel.functions.sql import all_present, array_of, literal, quoted, stacked, struct_of
 from boxreel.operators.joins import join_skewed, narrowed_to
-from boxreel.runtime import small_table
+from boxreel.runtime import is_small, small_table
 
 _EXAMPLES_SHOWN = 5
 # When a group of equal values breaks a rule, given how many of its rows are new and how many are not.
@@ -128,8 +128,17 @@ def violations(
     return project(broken, rule=f"{names}[_rule]", offender=f"to_json({struct_of(columns)})")
 
 
+def _may_repeat(table: Table, rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether two complete keys hash alike. If none do, they are unique, and need not be shuffled to show it."""
+    typed = ", ".join(f"CAST({quoted(column)} AS {table.columns[column]})" for column in key)
+    hashes = project(rows.where(all_present(key)), hash=f"xxhash64({typed})")
+    return not aggregate(hashes, ["hash"], n="count(*)").where("n > 1").isEmpty()
+
+
 def enforce(table: Table, rows: DataFrame, others: DataFrame | None = None, parent: DataFrame | None = None) -> None:
     """Raise ``ConstraintViolation``, with a few examples, if there are ``violations``."""
+    if others is None and not is_small(rows):
+        table = replace(table, unique=tuple(key for key in table.unique if _may_repeat(table, rows, key)))
     examples = violations(table, rows, others, parent).orderBy("rule", "offender").take(_EXAMPLES_SHOWN)
     if examples:
         raise ConstraintViolation("; ".join(f"{rule}: {offender}" for rule, offender in examples))

@@ -60,8 +60,8 @@ class KeySpread:
         return f"coalesce(try_element_at(map({entries}), {_slot(key, self.slots)}), 1)" if entries else "1"
 
 
-def _bloom_filtered(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` that pass a Bloom filter of the keys of ``changes``.
+def bloom_filtered(table: DataFrame, changes: DataFrame, key: Sequence[str], how: str = "semi") -> DataFrame:
+    """The rows of ``table`` that pass a Bloom filter of the keys of ``changes``, or if ``how`` is anti the others.
 
     Each key sets a few bits of one word. The filter is a table of the words in use, so it has at
     most ``_BLOOM_WORDS`` rows however many keys there are; with too many it only filters less.
@@ -70,7 +70,7 @@ def _bloom_filtered(table: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     word = f"pmod(xxhash64({typed}), {_BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({typed}), {shift}) & 63))" for shift in (34, 40, 46, 52))
     words = aggregate(project(changes, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
-    return table.join(words.hint("broadcast"), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "semi")
+    return table.join(words.hint("broadcast"), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), how)
 
 
 def narrowed_to(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -82,7 +82,7 @@ def narrowed_to(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
     if is_small(table):
         return table
     if not is_small(changes.select(*key)):
-        return _bloom_filtered(table, changes, key)
+        return bloom_filtered(table, changes, key)
     return table.join(changes.select(*key), list(key), "semi").select(*table.columns)
 
 
@@ -110,6 +110,15 @@ def join_skewed(
     return spread.salted(rows, on).join(spread.repeated(lookup, on), [*on, "_salt"], how).drop("_salt")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``join_skewed`` of stored ``rows``. Those that a Bloom filter shows to have no match are not shuffled."""
+    if is_small(lookup) or is_small(rows):
+        return join_skewed(rows, lookup, on, "left")
+    likely, unmatched = (bloom_filtered(rows, lookup, on, how) for how in ("semi", "anti"))
+    joined = join_skewed(likely, lookup, on, "left", KeySpread.measure(rows, on))
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
 @contextmanager
 def repeated_join(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins stored ``rows`` to one lookup after another, as ``join_skewed`` would.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxreel.functions.frames import aggregate, derive, project, union_labelled
 from boxreel.operators.changes import changed_totals
-from boxreel.operators.joins import narrowed_to
+from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.ordering import quantile_of_totals
 from boxreel.plans.warehouse.children import USER_REVIEW_LOAD
 from boxreel.plans.warehouse.load import open_warehouse
-from boxreel.runtime import in_parallel, is_small, materialize
+from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import EXPERT_REVIEWS, MOVIE, USER_FEED, USER_REVIEWS, WAREHOUSE_NAMES
 from boxreel.sources.store import Snapshot, Store
 
@@ -58,18 +58,15 @@ class ScoreWindow:
     def dated_scores(self, reviews: DataFrame, films: DataFrame) -> DataFrame:
         """All scores of known films as (movie_id, n, total, day_offset), where a row stands for ``n`` of them.
 
-        Before a join that shuffles, they are summed per film and day. The calendar then bounds the
-        rows of a film, so none is a hot key. Such sums may also be given in the place of the reviews.
+        Each score is shuffled at most once, and those of a much-reviewed film are spread over several
+        tasks. The ``day_sums`` may be given in the place of the reviews; the calendar bounds a film's.
         """
         releases = films.select("movie_id", "reldate")
-        if "idvscore" not in reviews.columns:
-            scores = reviews
-        elif is_small(releases):
-            scored = reviews.where("idvscore IS NOT NULL")
-            scores = project(scored, "movie_id", self.date_column, n="1L", total="bigint(idvscore)")
+        if "idvscore" in reviews.columns:
+            scored = reviews.where("idvscore IS NOT NULL").select("movie_id", self.date_column, "idvscore")
+            dated = derive(join_skewed(scored, releases, ["movie_id"]), n="1L", total="bigint(idvscore)")
         else:
-            scores = self.day_sums(reviews)
-        dated = scores.join(releases, "movie_id")
+            dated = reviews.join(releases, "movie_id")
         return project(dated, "movie_id", "n", "total", day_offset=f"datediff({self.date_column}, reldate)")
 
     def totals(self, reviews: DataFrame, films: DataFrame) -> DataFrame:

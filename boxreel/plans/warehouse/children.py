@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxreel.functions.dates import day_first, strict_dmy
-from boxreel.functions.frames import derive, project
+from boxreel.functions.frames import derive, null_unless, project
 from boxreel.functions.numbers import has_figure, integer, money, whole_count
 from boxreel.functions.sql import literal, struct_of
 from boxreel.functions.text import is_blank
 from boxreel.operators.changes import next_id, one_row_per_key
 from boxreel.operators.constraints import Table, enforce
-from boxreel.operators.joins import join_skewed, narrowed_to
+from boxreel.operators.joins import look_up, narrowed_to
 from boxreel.operators.ordering import number_rows
 from boxreel.plans.warehouse.films import refuse_any
 from boxreel.runtime import in_parallel, materialize
@@ -106,7 +106,7 @@ class ChildLoad:
         known = project(films, *dict.fromkeys(self.film + self.table.foreign_key), has_film="true")
         # Only the staged texts go through the join, with the date if it is part of the key. They are read after it.
         dated = {name: self.date.read(self.date.source) for name in self.film if name == self.date_column}
-        joined = join_skewed(staged.withColumns(dated), known, self.film, "left")
+        joined = look_up(staged.withColumns(dated), known, self.film)
         rows = joined.select(*self._typed_columns(staged), *(name for name in known.columns if name not in self.film))
         lacks_key = " OR ".join(f"staged.{column} IS NULL" for column in (*self.texts, self.date.source))
         reason = f"""CASE WHEN {lacks_key} THEN 'missing_key' WHEN {self.date_column} IS NULL THEN 'bad_date'
@@ -117,6 +117,12 @@ class ChildLoad:
         ]
         return derive(rows, reason=reason).withColumn("unreadable", F.concat_ws(",", *unreadable)).drop("has_film")
 
+    def set_aside(self, resolved: DataFrame, is_reported: str) -> tuple[DataFrame, set[int]]:
+        """Store the key and values of accepted rows and the ``staged`` form of reported ones. Gives the months too."""
+        typed = list(dict.fromkeys([*self.key, *self.readings]))
+        rows = null_unless(resolved.select(*typed, "staged", "reason", "unreadable"), "reason IS NULL", typed)
+        return materialize_with_months(null_unless(rows, is_reported, ["staged"]), self.date_column, "reason IS NULL")
+
     def load(
         self, draft: Draft, staged: DataFrame, films: DataFrame, strict: bool = False, keep_reports: bool = False
     ) -> DataFrame:
@@ -126,8 +132,7 @@ class ChildLoad:
         rows read with a null in place of a value, and ``_skipped`` for keys that were stored or
         repeated. They describe this load alone unless ``keep_reports`` appends them.
         """
-        rows = derive(self.resolve(staged, films), staged="IF(reason IS NULL AND unreadable = '', NULL, staged)")
-        rows, months = materialize_with_months(rows, self.date_column, "reason IS NULL")
+        rows, months = self.set_aside(self.resolve(staged, films), "reason IS NOT NULL OR unreadable != ''")
         if strict:
             refuse_any(rows.where("unreadable != ''").select("unreadable", "staged.*"), self.table.name)
         inserted, _ = in_parallel(

@@ -67,8 +67,10 @@ def rejected_listings(listings: DataFrame, judged: DataFrame) -> DataFrame:
     # As a struct, a listing also matches itself when its title or date is null.
     listing = struct_of(LISTING)
     conflicts = project(judged.where("conflict IS NOT NULL"), "conflict", listing=listing)
-    rows = join_skewed(project(listings, "staged", "reason", listing=listing), conflicts, ["listing"], "left")
-    return rows.selectExpr("staged.*", "coalesce(reason, conflict) AS reason").where("reason IS NOT NULL")
+    # Staged rows are wide and conflicts few, so only the rows that may be in one go through the join.
+    usable = narrowed_to(project(listings.where("reason IS NULL"), "staged", listing=listing), conflicts, ["listing"])
+    in_conflict = join_skewed(usable, conflicts, ["listing"]).selectExpr("staged.*", "conflict AS reason")
+    return listings.where("reason IS NOT NULL").select("staged.*", "reason").union(in_conflict)
 
 
 def with_film_ids(versions: DataFrame, stored: DataFrame, first_id: int | None = None) -> DataFrame:
