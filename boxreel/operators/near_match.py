@@ -1,25 +1,37 @@
 """Pairs of dated texts that differ by at most one edit and a few days."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from boxreel.functions.frames import derive, project
-from boxreel.operators.joins import KeySpread, join_skewed
+from boxreel.functions.frames import aggregate, derive, project, union_labelled
+from boxreel.operators.joins import KeySpread, bloom_filtered, join_skewed
+from boxreel.runtime import in_parallel, materialize
 
 _SEGMENTS = 16
 
 
-def _signatures(rows: DataFrame, length_slack: int, day_slack: int, period_days: int) -> DataFrame:
-    """For each segment of a text, a hash of what surrounds it; repeated for each period near its day.
+def _halves(rows: DataFrame, length_slack: int, day_slack: int, period_days: int) -> DataFrame:
+    """For each half of a text's segments and each period near its day, a hash of the ``other`` half and the period.
 
     With ``length_slack`` the text is also cut where a slightly shorter or longer one would be.
     """
     lengths = f"sequence(greatest(length(text) - {length_slack}, 1), length(text) + {length_slack})"
-    sized = derive(rows.select("text", "day").distinct(), size=f"explode({lengths})")
-    segments = derive(derive(sized, parts=f"least(size, {_SEGMENTS})"), i="explode(sequence(0L, parts - 1))")
-    before, after = "left(text, int(size * i DIV parts))", "right(text, int(size - size * (i + 1) DIV parts))"
-    signed = project(segments, "text", "day", signature=f"xxhash64(size, i, {before}, {after})")
+    sized = derive(rows.select("text", "day"), size=f"explode({lengths})")
+    halves = derive(derive(sized, parts=f"least(size, {_SEGMENTS})"), is_first="explode(array(true, false))")
     first, last = (f"floor((unix_date(day) + {days}) / {period_days})" for days in (-day_slack, day_slack))
-    return derive(signed, period=f"explode(sequence({first}, {last}))")
+    middle = "int(size * (parts DIV 2) DIV parts)"
+    other = f"xxhash64(size, is_first, period, IF(is_first, right(text, size - {middle}), left(text, {middle})))"
+    return derive(derive(halves, period=f"explode(sequence({first}, {last}))"), other=other)
+
+
+def _signatures(halves: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each segment of the halves whose other half is ``shared``, a hash of what surrounds it."""
+    own = "filter(sequence(0L, parts - 1), i -> (i < parts DIV 2) = is_first)"
+    kept = materialize(bloom_filtered(halves, shared, ["other"]).drop("other").distinct())
+    segments = derive(kept, i=f"explode({own})")
+    before, after = "left(text, int(size * i DIV parts))", "right(text, int(size - size * (i + 1) DIV parts))"
+    return project(segments, "text", "day", "period", signature=f"xxhash64(size, i, {before}, {after})")
 
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_days: int) -> DataFrame:
@@ -27,11 +39,16 @@ def near_matches(probes: DataFrame, targets: DataFrame, max_days: int) -> DataFr
 
     One edit falls inside one segment of the target and leaves the text around it intact. So
     pairs are found by an equi-join on those surroundings and on a period of days, and only
-    texts that already agree on nearly every character are ever compared.
+    texts that already agree on nearly every character are ever compared. The edit also leaves one
+    half intact, so a text is only cut into segments if the other side has one of its halves.
     """
     period_days = 2 * max_days + 1
-    left = _signatures(probes, 1, max_days, period_days)
-    right = _signatures(targets, 0, 0, period_days).withColumnsRenamed({"text": "target_text", "day": "target_day"})
+    sides = {"probe": _halves(probes, 1, max_days, period_days), "target": _halves(targets, 0, 0, period_days)}
+    hashes = union_labelled("side", {side: halves.select("other") for side, halves in sides.items()})
+    met = aggregate(hashes, ["other"], is_shared="bool_or(side = 'probe') AND bool_or(side = 'target')")
+    shared = materialize(met.where("is_shared").select("other"))
+    left, right = in_parallel(shared.sparkSession, [partial(_signatures, halves, shared) for halves in sides.values()])
+    right = right.withColumnsRenamed({"text": "target_text", "day": "target_day"})
     # Size estimates do not see the explosions, so they must not lead to a broadcast.
     key = ["signature", "period"]
     candidates = join_skewed(left, right.hint("merge"), key, spread=KeySpread.measure(left, key)).drop(*key)

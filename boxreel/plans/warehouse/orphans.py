@@ -13,7 +13,6 @@ from boxreel.plans.warehouse.children import CHILD_LOADS, ChildLoad
 from boxreel.plans.warehouse.load import open_warehouse
 from boxreel.runtime import in_parallel, materialize
 from boxreel.schemas import MOVIE
-from boxreel.sources.layout import materialize_with_months
 from boxreel.sources.store import Draft, Snapshot, Store
 
 RECOVERED = "recovered_rows"
@@ -57,7 +56,7 @@ def _replay(draft: Draft, load: ChildLoad, quarantine: Snapshot, max_days: int)
     # An ambiguous name is found too, but without an id.
     tied = load.resolve(orphans, given.unionByName(fits.where("films > 1").select(*load.film), True))
     reason = "CASE WHEN reason IS NOT NULL THEN 'unmatched' WHEN movie_id IS NULL THEN 'ambiguous' END"
-    tied, months = materialize_with_months(derive(tied, reason=reason), load.date_column, "reason IS NULL")
+    tied, months = load.set_aside(derive(tied, reason=reason), "reason IS NOT NULL")
     inserted = load.insert(draft, tied.where("reason IS NULL"), months, films, keep_reports=True)
     unresolved = tied.where("reason IS NOT NULL").select("staged.*", "reason")
     return _shown(load, inserted), held.where(f"NOT ({_IS_ORPHAN})").unionByName(unresolved)

@@ -18,7 +18,7 @@ from boxreel.operators.ordering import exact_quantiles, number_rows, running_tot
 from boxreel.operators.sketches import distinct_estimates, frequent_values, quantile_estimates
 from boxreel.runtime import small_table
 from tests.brute_force import edit_distance
-from tests.support import configured, rows_of
+from tests.support import configured, measured, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -135,6 +135,14 @@ def test_near_matches_equal_comparing_all_pairs(spark):
     assert rows_of(found) == sorted(expected)
 
 
+def test_texts_that_share_no_half_are_not_shuffled_segment_by_segment(spark):
+    targets = spark.range(5000).selectExpr("md5(string(id)) AS text", "DATE '2020-02-01' AS day")
+    probes, found = spark.range(10).selectExpr("md5(string(id)) || 's' AS text", "DATE '2020-02-03' AS day"), []
+    moved = measured(spark, "shuffleRecordsWritten", lambda: found.extend(rows_of(near_matches(probes, targets, 5))))
+    assert [(text.removeprefix(target), edits) for text, _, target, _, edits in found] == [("s", 1)] * 10
+    assert moved < 4 * 5000
+
+
 def test_frequent_values_list_even_a_flat_column(spark):
     rows = spark.range(0, 50_000, numPartitions=3).selectExpr("id AS flat", "IF(id % 2 = 0, id % 4, NULL) AS few")
     found = rows_of(frequent_values(rows, ["flat", "few"], top=3, error=0.0005))
