@@ -49,8 +49,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return aggregate(versions, key, n_rows="sum(_copies)", n_versions="count(*)").where("n_rows > 1")
 
 
-def compare_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per candidate key, telling how far it is from being a primary key. The rows are read once."""
+def compare_keys(rows: DataFrame, candidates: Sequence[Sequence[str]], task_keys: int = 400_000) -> DataFrame:
+    """One row per candidate key, telling how far it is from being a primary key.
+
+    The rows are counted and then read once. They are dealt into as many tasks as it takes for each to
+    hold about ``task_keys`` key values at most, so a task's memory does not grow with the table.
+    """
     columns = list(dict.fromkeys(column for key in candidates for column in key))
     keys = {",".join(key): key for key in candidates}
 
@@ -59,10 +63,13 @@ def compare_keys(rows: DataFrame, candidates: Sequence[Sequence[str]]) -> DataFr
         return [f"IF({all_present(key) if c in key else 'false'}, {quoted(c)}, NULL)" for c in columns]
 
     per_candidate = [(literal(name), all_present(key), *key_value(key)) for name, key in keys.items()]
-    values = aggregate(rows, columns, n="count(*)").selectExpr(
-        "n", stacked(per_candidate, ", ".join(["candidate", "complete", *map(quoted, columns)]))
-    )
-    groups = aggregate(values, ["candidate", "complete", *columns], n="sum(n)").drop(*columns)
+    tasks = max(rows.count() * len(keys) // task_keys + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    # The partition id spreads the copies of a row, and counting within each task first shrinks the hot values.
+    task = f"int(pmod(xxhash64(spark_partition_id(), {', '.join(map(quoted, columns))}), {tasks}))"
+    dealt, value = project(rows, *columns, _task=task), ["candidate", "complete", *columns]
+    stack = stacked(per_candidate, ", ".join(map(quoted, value)))
+    parts = aggregate(dealt.repartitionById(tasks, "_task").selectExpr("_task", stack), ["_task", *value], n="count(*)")
+    groups = aggregate(parts.drop("_task").repartition(tasks, *map(quoted, value)), value, n="sum(n)").drop(*columns)
     every_candidate = small_table(rows.sparkSession, [(name, False, 0) for name in keys], groups.schema)
     counts = aggregate(
         groups.union(every_candidate),

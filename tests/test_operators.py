@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from boxreel.operators import sketches
 from boxreel.operators.changes import one_row_per_key, upsert
 from boxreel.operators.components import least_connected
-from boxreel.operators.constraints import ConstraintViolation, Table, enforce, violations
+from boxreel.operators.constraints import ConstraintViolation, Table, compare_keys, enforce, violations
 from boxreel.operators.joins import join_skewed, narrowed_to
 from boxreel.operators.near_match import near_matches
 from boxreel.operators.ordering import exact_quantiles, number_rows, running_totals, with_previous
@@ -107,6 +107,18 @@ def test_violations_name_each_broken_rule(spark):
     enforce(table, small_table(spark, [(2, None, 1), (3, None, 1)], table.ddl), others, films)
 
 
+def test_candidate_keys_of_a_larger_table_are_counted_in_more_tasks(spark):
+    def tasks(size: int) -> int:
+        rows, found = spark.range(0, size, numPartitions=2).selectExpr("id % 2 AS a", "nullif(id DIV 4, 0) AS b"), []
+        compared, pairs = compare_keys(rows, [["a"], ["a", "b"]], task_keys=200), size // 2 - 2
+        count = measured(spark, "succeededTasks", lambda: found.extend(rows_of(compared)))
+        assert found == [("a", 0, 2, 2, size - 2, size // 2, False), ("a,b", 4, pairs, pairs, pairs, 2, False)]
+        return count
+
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks(400 * cores) - tasks(100 * cores) >= 5 * cores
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(500, 800)), (2000, 2000)]
