@@ -1,8 +1,9 @@
 """The maximal repeats of a corpus at their full length, each with all its occurrences.
 
 The sharded search of ``suffix_dedup`` tells which passages documents share, and where in them a
-repeat could start. Only the suffixes that start there enter one suffix array of the distinct
-passages, which Spark sorts by range. A stack scan of each block of it walks the interval tree. The
+repeat starts. Only the suffixes that start there enter one suffix array of the distinct passages,
+and only with as many bytes as ``suffix_heads`` finds that their repeats need. Spark sorts that
+array by range. A stack scan of each block of it walks the interval tree. The
 intervals that run over the end of a block are merged, so a passage that a third of all documents
 have is no hot key. An interval is a maximal repeat if its suffixes are not all preceded alike.
 """
@@ -22,12 +23,11 @@ from boxreel.llm.scratch import settle
 from boxreel.llm.sorted_blocks import with_neighbours
 from boxreel.llm.sparse_table import SparseTable
 from boxreel.llm.suffix_array import prefix_intervals
-from boxreel.llm.suffix_dedup import shared_passages
+from boxreel.llm.suffix_dedup import NO_BYTE, shared_passages
+from boxreel.llm.suffix_heads import suffix_heads
 from boxreel.operators.joins import join_skewed
 from boxreel.operators.ordering import number_rows
 
-# Stands for the byte before a suffix that is a whole passage. No longer repeat holds such an occurrence.
-_NO_BYTE = -1
 _RANKS_AT_ONCE = 4096
 # How the figures of an interval follow from those of its parts in several blocks.
 _MERGES = {
@@ -109,19 +109,6 @@ class Repeats:
         return project(placed, "repeat_id", "length", "first_doc_id", "doc_id", start="start + offset")
 
 
-def _branching_suffixes(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The suffixes whose first ``min_bytes`` are not preceded by the same byte everywhere."""
-    before = f"IF(offset = 0, {_NO_BYTE}L, bigint(conv(hex(substring(content, offset, 1)), 16, 10)))"
-    window = f"xxhash64(substring(content, offset + 1, {min_bytes}))"
-    starts = derive(passages, offset="explode(offsets)")
-    starts = settle(project(starts, "passage", "offset", before=before, window=window))
-    windows = aggregate(starts, ["window"], differs=f"min(before) = {_NO_BYTE} OR min(before) < max(before)")
-    branching = join_skewed(starts, settle(windows.where("differs")), ["window"], "semi")
-    chosen = passages.drop("offsets").join(aggregate(branching, ["passage"], offsets="collect_list(offset)"), "passage")
-    suffixes = derive(derive(chosen, offset="explode(offsets)"), before=before, suffix="substring(content, offset + 1)")
-    return suffixes.drop("content", "offsets")
-
-
 def find_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096, block_rows: int = 1024) -> Repeats:
     """The strings of ``min_bytes`` or more that two documents share, and that no longer string occurs as often as.
 
@@ -138,17 +125,21 @@ def find_repeats(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096, block_
         first_id=f"min({ORDERING_ID})",
         last_id=f"max({ORDERING_ID})",
     )
-    suffixes = _branching_suffixes(settle(passages), min_bytes)
-    suffixes = number_rows(suffixes, "position", 0, ["suffix", "passage", "offset"])
+    # Each suffix carries its passage along, and a number is much shorter than a digest.
+    passages = settle(derive(passages, number="monotonically_increasing_id()"))
+    suffixes = suffix_heads(passages.drop("passage"), min_bytes)
+    suffixes = number_rows(suffixes, "position", 0, ["suffix", "number", "offset"])
     columns = ", ".join(f"{name} bigint" for name in ("digest", "length", *_MERGES))
-    parts = with_neighbours(suffixes, block_rows).applyInArrow(lambda block: _interval_parts(min_bytes, block), columns)
+    blocks = with_neighbours(suffixes.drop("number", "offset"), block_rows)
+    parts = blocks.applyInArrow(lambda block: _interval_parts(min_bytes, block), columns)
+    is_left_diverse = f"least_before = {NO_BYTE} OR least_before < greatest_before"
+    is_maximal = f"branches = 1 AND first_doc_id < last_doc_id AND ({is_left_diverse})"
     intervals = aggregate(
-        derive(parts, whole_from="IF(digest = 0, first, NULL)"),
+        derive(parts.where(f"digest != 0 OR ({is_maximal})"), whole_from="IF(digest = 0, first, NULL)"),
         ["digest", "whole_from", "length"],
         **{name: f"{merge}({name})" for name, merge in _MERGES.items()},
     )
-    is_left_diverse = f"least_before = {_NO_BYTE} OR least_before < greatest_before"
-    maximal = intervals.where(f"branches = 1 AND first_doc_id < last_doc_id AND ({is_left_diverse})")
-    named = derive(maximal, repeat_id="xxhash64(first, length)")
+    named = derive(intervals.where(is_maximal), repeat_id="xxhash64(first, length)")
     groups = settle(named.select("repeat_id", "length", "n_occurrences", "first_doc_id", "first", "last"))
-    return Repeats(groups, suffixes.select("position", "passage", "offset"), places.drop("content", "offsets"))
+    located = suffixes.join(passages.select("number", "passage"), "number")
+    return Repeats(groups, located.select("position", "passage", "offset"), places.drop("content", "offsets"))

@@ -48,6 +48,18 @@ _SUFFIXES_AT_ONCE = 1 << 17
 _OCCURRENCES_AT_ONCE = 1 << 19
 _REQUEST = {"piece": "int", "route": "bigint", "content": "binary", "first_id": "bigint", "last_id": "bigint"}
 _HIT = {"piece": "int", "offset": "int", "length": "int", "first_id": "bigint"}
+_PASSAGE_REQUEST = {**_REQUEST, "before": "smallint"}
+_PASSAGE_HIT = {"piece": "int", "offset": "smallint", "length": "smallint", "opens": "boolean"}
+# Stands for the byte before a string that starts a text, or that follows different bytes in different places.
+NO_BYTE = -1
+
+
+def common_byte(groups: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For groups numbered from 0, the byte that comes ``before`` all their members, or else ``NO_BYTE``."""
+    common = np.empty(groups.max(initial=-1) + 1, np.int16)
+    common[groups] = before
+    common[groups[common[groups] != before]] = NO_BYTE
+    return common
 
 
 def _merge_equal(content: pa.Array, first_ids: np.ndarray, last_ids: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -69,6 +81,16 @@ def _decides_removal(asked: pa.Table, asker: np.ndarray, length: np.ndarray, fir
     return whole | is_open[asker] & (first_id < last[asker])
 
 
+def _longest_per_start(found: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Of the nested repeats at one offset of a piece, the greatest length and whether any opens."""
+    piece, offset, length, opens = found
+    place = piece << 32 | offset
+    order = np.argsort(place)
+    starts, _ = runs(place[order])
+    merged = np.maximum.reduceat(length[order], starts), np.logical_or.reduceat(opens[order], starts)
+    return piece[order[starts]], offset[order[starts]], *merged
+
+
 class _SharedText:
     """A block's segments that may occur in other documents, and the distinct pieces that stand for them."""
 
@@ -82,6 +104,7 @@ class _SharedText:
         lengths = windows + window - 1
         content = substrings(self.data, start, lengths)
         self._kinds, example, first, last = _merge_equal(content, self.ids[text], self.ids[text])
+        before = common_byte(self._kinds, np.where(start > self.offsets[text], self.data[start - 1], np.int16(NO_BYTE)))
 
         cuts = np.where(holders[example] > crowd, windows[example], 1)
         self._cut_kind, self._cut_offset = owners(cuts), ranges(0, cuts)
@@ -90,12 +113,13 @@ class _SharedText:
         routes[crowded] = window_hashes(self.data, starts[crowded], window)
         content = substrings(self.data, starts, np.where(crowded, window, lengths[source]))
         self._cut_piece, example, first, last = _merge_equal(content, first[self._cut_kind], last[self._cut_kind])
-        pieces = np.arange(len(example)), routes[example], content.take(example), first, last
-        self.pieces = dict(zip(_REQUEST, pieces))
+        before = common_byte(self._cut_piece, np.where(self._cut_offset, self.data[starts - 1], before[self._cut_kind]))
+        pieces = np.arange(len(example)), routes[example], content.take(example), first, last, before
+        self.pieces = dict(zip(_PASSAGE_REQUEST, pieces))
 
-    def occurrences(self, block: Inbox) -> Iterator[dict[str, np.ndarray]]:
-        """Where the repeats found in the pieces lie in the block, a bounded number at a time."""
-        _, piece, offset, length, first_id = map(numbers, block.open(*_HIT).columns)
+    def occurrences(self, block: Inbox, fact: str) -> Iterator[dict[str, np.ndarray]]:
+        """Where the repeats found in the pieces lie in the block, with a ``fact`` each, a bounded number at a time."""
+        _, piece, offset, length, facts = map(numbers, block.open("piece", "offset", "length", fact).columns)
         cut, hit = equal_pairs(self._cut_piece, piece)
         per_segment = np.bincount(self._cut_kind[cut], minlength=len(self._kinds))[self._kinds]
         for part in [*portions(per_segment, _OCCURRENCES_AT_ONCE)] or [slice(0)]:
@@ -104,7 +128,7 @@ class _SharedText:
                 "text": self._segments.text[part][segment],
                 "start": self._segments.start[part][segment] + self._cut_offset[cut[found]] + offset[hit[found]],
                 "length": length[hit[found]],
-                "first_id": first_id[hit[found]],
+                fact: facts[hit[found]],
             }
 
 
@@ -116,6 +140,14 @@ class _Search:
     crowd: int
     for_removal: bool
 
+    @property
+    def request(self) -> dict[str, str]:
+        return _REQUEST if self.for_removal else _PASSAGE_REQUEST
+
+    @property
+    def hit(self) -> dict[str, str]:
+        return _HIT if self.for_removal else _PASSAGE_HIT
+
     def count_anchors(self, documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """How many of a block's documents hold each anchor."""
         segments = find_segments(*bytes_of(documents["text"]), self.window)
@@ -124,10 +156,13 @@ class _Search:
 
     def send_pieces(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
         pieces = _SharedText(documents, block, self.window, self.crowd).pieces
-        return packets(block.number, block.owner_of(pieces["route"]), **pieces)
+        return packets(block.number, block.owner_of(pieces["route"]), **{name: pieces[name] for name in self.request})
 
     def _repeats(self, pieces: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per occurrence of a repeat across documents: its piece, offset and length, and the first id."""
+        """Per occurrence of a repeat across documents: its piece, offset and length, and the last column of ``hit``.
+
+        That is the first id, or whether the repeat ``opens``: its occurrences do not all follow the same byte.
+        """
         routes, first, last = (numbers(pieces[name]) for name in ("route", "first_id", "last_id"))
         data, offsets = bytes_of(pieces["content"].combine_chunks())
         sizes, (route_starts, route_sizes) = np.diff(offsets), runs(routes)
@@ -144,31 +179,41 @@ class _Search:
             earliest = np.minimum.reduceat(first[piece[members]], offsets_of(counts)[:-1])
             latest = np.maximum.reduceat(last[piece[members]], offsets_of(counts)[:-1])
             wanted = np.repeat(earliest < latest, counts) & (place[members] >= 0)
+            if self.for_removal:
+                facts = earliest
+            else:
+                before = np.where(offset > 0, data[offsets[piece] + offset - 1], numbers(pieces["before"])[piece])
+                facts = common_byte(owners(counts), before[members]) == NO_BYTE
             repeat, members = owners(counts)[wanted], members[wanted]
-            yield piece[members], offset[members], lengths[repeat], earliest[repeat]
+            yield piece[members], offset[members], lengths[repeat], facts[repeat]
 
     def find_repeats(self, shard: Inbox) -> Columns:
-        asked = shard.open(*_REQUEST).sort_by("route")
+        asked = shard.open(*self.request).sort_by("route")
         kinds, example, first, last = _merge_equal(
             asked["content"].combine_chunks(), numbers(asked["first_id"]), numbers(asked["last_id"])
         )
         pieces = asked.select(["route", "content"]).take(example)
         pieces = pieces.append_column("first_id", [first]).append_column("last_id", [last])
-        piece, offset, length, first_id = map(np.concatenate, zip(*self._repeats(pieces)))
+        if self.for_removal:
+            found = self._repeats(pieces)
+        else:
+            pieces = pieces.append_column("before", [common_byte(kinds, numbers(asked["before"]))])
+            found = map(_longest_per_start, self._repeats(pieces))
+        piece, offset, length, facts = map(np.concatenate, zip(*found))
         asker, hit = equal_pairs(kinds, piece)
         if self.for_removal:
-            needed = _decides_removal(asked, asker, length[hit], first_id[hit])
+            needed = _decides_removal(asked, asker, length[hit], facts[hit])
             asker, hit = asker[needed], hit[needed]
-        answers = numbers(asked["piece"])[asker], offset[hit], length[hit], first_id[hit]
-        return packets(shard.number, numbers(asked["origin"])[asker], **dict(zip(_HIT, answers)))
+        answers = numbers(asked["piece"])[asker], offset[hit], length[hit], facts[hit]
+        return packets(shard.number, numbers(asked["origin"])[asker], **dict(zip(self.hit, answers)))
 
     def list_passages(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
         shared = _SharedText(documents, block, self.window, self.crowd)
         depth, opens = np.zeros(len(shared.data) + 1, np.int32), np.zeros(len(shared.data), bool)
-        for found in shared.occurrences(block):
+        for found in shared.occurrences(block, "opens"):
             np.add.at(depth, found["start"], np.int32(1))
             np.add.at(depth, found["start"] + found["length"] - self.window + 1, np.int32(-1))
-            opens[found["start"]] = True
+            opens[found["start"][found["opens"]]] = True
         start, stop = np.flatnonzero(np.diff(np.cumsum(depth, out=depth) > 0, prepend=False)).reshape(-1, 2).T
         text, openings = shared.offsets.searchsorted(start, "right") - 1, np.flatnonzero(opens)
         counts = np.diff(openings.searchsorted(start), append=len(openings))
@@ -182,7 +227,7 @@ class _Search:
     def remove_later(self, documents: pa.RecordBatch, block: Inbox) -> Columns:
         shared = _SharedText(documents, block, self.window, self.crowd)
         depth = np.zeros(len(shared.data) + 1, np.int32)
-        for found in shared.occurrences(block):
+        for found in shared.occurrences(block, "first_id"):
             later = found["first_id"] < shared.ids[found["text"]]
             np.add.at(depth, found["start"][later], np.int32(1))
             np.add.at(depth, (found["start"] + found["length"])[later], np.int32(-1))
@@ -205,16 +250,16 @@ def _start(search: _Search, docs: DataFrame) -> tuple[Blocks, DataFrame]:
         raise ValueError("The least length of a repeat must be from 8 to 1024 bytes.")
     blocks = Blocks(project(docs, doc_id="bigint(doc_id)", text="nvl(text, '')"), _BLOCK_BYTES)
     holders = settle(blocks.totals(search.count_anchors))
-    requests = blocks.in_blocks(search.send_pieces, packet_columns(**_REQUEST), holders)
-    hits = blocks.in_shards(search.find_repeats, packet_columns(**_HIT), requests)
+    requests = blocks.in_blocks(search.send_pieces, packet_columns(**search.request), holders)
+    hits = blocks.in_shards(search.find_repeats, packet_columns(**search.hit), requests)
     return blocks, holders.unionByName(hits, allowMissingColumns=True)
 
 
 def shared_passages(docs: DataFrame, min_bytes: int = 50, crowd: int = 4096) -> DataFrame:
     """The longest stretches of each text in which any ``min_bytes`` in a row also occur in another document.
 
-    Gives ``doc_id``, ``start``, the ``content``, and ``offsets`` in it among which are the starts of all
-    maximal repeats. The arguments and odd rows are treated as by ``remove_repeats``.
+    Gives ``doc_id``, ``start``, the ``content``, and the ``offsets`` in it at which maximal
+    repeats start. The arguments and odd rows are treated as by ``remove_repeats``.
     """
     search = _Search(min_bytes, crowd, for_removal=False)
     blocks, answers = _start(search, docs)

@@ -6,7 +6,7 @@ import pytest
 from boxreel.llm.jobs import list_repeated_passages
 from boxreel.llm.repeat_groups import find_repeats
 from tests.llm.corpus import documents, edited, prose
-from tests.support import rows_of
+from tests.support import measured, rows_of
 
 
 def repeats_by_hand(rows: list[tuple], least: int) -> list[tuple]:
@@ -64,6 +64,18 @@ def test_the_job_lists_a_very_long_passage_as_one_group_with_all_its_occurrences
     assert len({row[0] for row in result}) == 1
 
 
+def test_a_long_passage_with_many_short_repeats_is_not_shuffled_once_for_each(spark):
+    def shuffled(count: int) -> int:
+        lines = [random.Random(n).randbytes(40).hex() for n in range(count)]
+        docs, found = documents(spark, enumerate([*["\n".join(lines)] * 2, *lines])), []
+        moved = measured(spark, "shuffleBytesWritten", lambda: found.append(find_repeats(docs).groups))
+        assert rows_of(found[0], "length", "n_occurrences") == [*[(80, 3)] * count, (81 * count - 1, 2)]
+        return moved
+
+    # Whole suffixes would cost about sixteen times as much for four times the text.
+    assert shuffled(1200) < 6 * shuffled(300)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, prose(1, 50)), (3, prose(2, 50))]])
 def test_nothing_repeats(spark, rows):
     assert find_repeats(documents(spark, rows)).occurrences().count() == 0
